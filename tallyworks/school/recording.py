@@ -7,7 +7,7 @@ the ``check_id`` it belongs to; one that does not has a ``reason`` instead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import seconds_since_midnight
+from tallyworks.functions.times import seconds_between, seconds_since_midnight
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.operators.ordering import highest_id, number_rows, with_previous
 from tallyworks.operators.ranking import top_rows
@@ -87,6 +87,25 @@ def decide_auto_tests(screened: DataFrame, peer_reviews: DataFrame, school: Scho
     return _decided(steps.where(is_test), F.col("previous"), F.lit(ATTACHED), "no_passed_review")
 
 
+def match_reviews(calls: DataFrame) -> DataFrame:
+    """One row per Start among valid ``p2p`` calls, with what the review's next call made of it.
+
+    A verdict finishes the review, another Start abandons it, and without a next call it is open.
+    """
+    newest_first = [F.desc(column) for column in CALL_ORDER]
+    steps = with_previous(calls, REVIEW, newest_first, F.struct("status", *CALL_ORDER), "next")
+    finished = F.col("next.status") != START
+    status = F.when(finished, F.col("next.status")).when(~finished, "Abandoned").otherwise("Open")
+    return steps.where(F.col("status") == START).select(
+        "call_id",
+        *REVIEW,
+        F.col("called_at").alias("started_at"),
+        status.alias("review_status"),
+        F.when(finished, F.col("next.call_id")).alias("verdict_call_id"),
+        F.when(finished, seconds_between(F.col("called_at"), F.col("next.called_at"))).alias("duration_seconds"),
+    )
+
+
 def opened_checks(decided: DataFrame) -> DataFrame:
     """The new rows of the checks table."""
     return decided.where(F.col("result") == OPENED).select(
