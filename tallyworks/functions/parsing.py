@@ -1,7 +1,8 @@
-"""Recognising and converting the text forms of amounts, dates and times."""
+"""Recognising and converting the text forms of amounts, dates and times.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Each function takes the name of a text column and returns a Spark SQL expression, which serves both
+as the condition of a data rule and as the conversion in a ``selectExpr``.
+"""
 
 AMOUNT_PLACES = 4
 AMOUNT_TYPE = f"decimal(18,{AMOUNT_PLACES})"
@@ -10,50 +11,47 @@ AMOUNT_TYPE = f"decimal(18,{AMOUNT_PLACES})"
 AMOUNT_PATTERN = r"[0-9]{1,12}(?:\.[0-9]+)?"
 DATETIME_PATTERN = r"[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9]"
 ISO_DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-CLOCK_PATTERN = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
+CLOCK_PATTERN = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
 INTEGER_PATTERN = r"-?[0-9]+"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str) -> str:
     """Whether the whole text, including any trailing line break, fits ``pattern``."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def is_amount(text: Column) -> Column:
+def is_amount(text: str) -> str:
+    """Whether the text is an unsigned decimal of up to twelve whole digits; null for null."""
     return matches(text, AMOUNT_PATTERN)
 
 
-def to_amount(text: Column) -> Column:
+def to_amount(text: str) -> str:
     """The value, half up to four places, of a text that passes ``is_amount``."""
-    return text.try_cast(AMOUNT_TYPE)
+    return f"try_cast({text} AS {AMOUNT_TYPE})"
 
 
-def is_datetime(text: Column) -> Column:
-    """Whether the text has the day-first form and names a real day and time."""
-    return matches(text, DATETIME_PATTERN) & to_datetime(text).isNotNull()
+def is_datetime(text: str) -> str:
+    """Whether the text has the day-first form and names a real day and time; null for null."""
+    return f"({matches(text, DATETIME_PATTERN)} AND ({text} IS NULL OR {to_datetime(text)} IS NOT NULL))"
 
 
-def to_datetime(text: Column) -> Column:
-    """The zoneless timestamp of a text that passes ``is_datetime``.
+def to_datetime(text: str) -> str:
+    """The zoneless timestamp of a text that passes ``is_datetime``, cast from its ISO form."""
+    year, month, day, time = (f"substr({text}, {part})" for part in ("7, 4", "4, 2", "1, 2", "11"))
+    return f"try_cast(concat({year}, '-', {month}, '-', {day}, {time}) AS timestamp_ntz)"
 
-    Casting the ISO form is several times faster than parsing by a format.
-    """
-    iso_day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.concat(iso_day, text.substr(11, 9)).try_cast("timestamp_ntz")
 
-
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """An ISO date; null for any other text."""
-    return F.when(matches(text, ISO_DATE_PATTERN), text.try_cast("date"))
+    return f"if({matches(text, ISO_DATE_PATTERN)}, try_cast({text} AS date), NULL)"
 
 
-def parse_integer(text: Column, kind: str) -> Column:
+def parse_integer(text: str, kind: str) -> str:
     """A plain decimal integer that fits the type ``kind``; null for any other text."""
-    return F.when(matches(text, INTEGER_PATTERN), text.try_cast(kind))
+    return f"if({matches(text, INTEGER_PATTERN)}, try_cast({text} AS {kind}), NULL)"
 
 
-def parse_clock(text: Column) -> Column:
-    """Seconds since midnight of ``H:MM`` or ``H:MM:SS``; null for any other text."""
-    hours, minutes, seconds = (F.get(F.split(text, ":"), i).try_cast("int") for i in range(3))
-    total = hours * 3600 + minutes * 60 + F.coalesce(seconds, F.lit(0))
-    return F.when(matches(text, CLOCK_PATTERN), total)
+def parse_clock(text: str) -> str:
+    """Whole seconds since midnight of ``H:MM``, ``H:MM:SS`` or ``H:MM:SS.fff``; else null."""
+    since_midnight = f"try_cast('1970-01-01 ' || {text} AS timestamp_ntz) - timestamp_ntz '1970-01-01'"
+    return f"if({matches(text, CLOCK_PATTERN)}, int({since_midnight}), NULL)"

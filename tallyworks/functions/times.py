@@ -5,8 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.functions.exact import quotient
-
 SECONDS_PER_DAY = 86_400
 
 
@@ -21,12 +19,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 
 def seconds_since_midnight(timestamp: Column) -> Column:
+    """The time of day of a zoneless timestamp, in whole seconds."""
     return seconds_between(timestamp.cast("date").cast("timestamp_ntz"), timestamp).cast("int")
 
 
 def format_clock(seconds: Column) -> Column:
     """``HH:MM:SS`` for seconds since midnight, wrapping at a whole day."""
-    seconds = F.pmod(seconds, SECONDS_PER_DAY)
-    parts = (quotient(seconds, 3600), quotient(seconds, 60) % 60, seconds % 60)
-    clock = F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
-    return F.when(seconds.isNotNull(), clock)
+    on_first_day = F.timestamp_add("SECOND", F.pmod(seconds, SECONDS_PER_DAY), moment(datetime(1970, 1, 1)))
+    return F.substring(on_first_day.cast("string"), -8, 8)

@@ -1,6 +1,7 @@
-"""The models trained on a folder of Parquet tables, each into a new store in the shared folder."""
+"""The models trained on a folder of retail tables.
 
-from datetime import timedelta
+Each keeps its fitted model and quality report in ``store``, by default a new one in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,33 +9,40 @@ from tallyworks.models import churn, clusters, discount_response, recommender
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.customers import customer_metrics, purchases_of
 from tallyworks.retail.history import counted_lines, purchase_history
-from tallyworks.retail.queries import ANALYSIS_DAY, ANALYSIS_TIME
+from tallyworks.retail.settings import STANDARD, RetailSettings
 from tallyworks.sources.store import Store
 
-# Models are judged on what happened in this many days up to the analysis day.
-HORIZON_DAYS = 180
-CUTOFF = ANALYSIS_DAY - timedelta(days=HORIZON_DAYS)
 
+def customer_churn_model(
+    spark: SparkSession, folder: str, settings: RetailSettings = STANDARD, store: Store | None = None
+) -> DataFrame:
+    """Each customer's chance of not returning within the horizon, from a fit that left them out."""
+    purchases = purchases_of(Retail.open(spark, folder))
+    store = store or Store.for_run(spark, "churn")
+    return churn.train(store, purchases, settings.training_cutoff, settings.horizon_days)
 
-def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's chance of not returning within the horizon."""
-    purchases = purchases_of(Retail.from_parquet(spark, folder))
-    return churn.train(Store.for_run(spark, "churn"), purchases, CUTOFF, HORIZON_DAYS)
 
+def customer_clusters(
+    spark: SparkSession, folder: str, settings: RetailSettings = STANDARD, store: Store | None = None
+) -> DataFrame:
+    """Customer segments learned from spend, frequency and inactivity, in place of the fixed 27."""
+    metrics = customer_metrics(Retail.open(spark, folder), settings.analysis_time)
+    return clusters.train(store or Store.for_run(spark, "clusters"), metrics, settings.clusters)
 
-def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Six customer segments learned from spend, frequency and inactivity."""
-    metrics = customer_metrics(Retail.from_parquet(spark, folder), ANALYSIS_TIME)
-    return clusters.train(Store.for_run(spark, "clusters"), metrics)
 
+def cross_sell_recommender(
+    spark: SparkSession, folder: str, settings: RetailSettings = STANDARD, store: Store | None = None
+) -> DataFrame:
+    """The product groups that each customer has not bought yet and is likeliest to start buying."""
+    history = purchase_history(Retail.open(spark, folder))
+    store = store or Store.for_run(spark, "recommender")
+    return recommender.train(store, history, settings.training_cutoff, settings.recommendations)
 
-def cross_sell_recommender(spark: SparkSession, folder: str) -> DataFrame:
-    """The three product groups that each customer is likeliest to start buying."""
-    history = purchase_history(Retail.from_parquet(spark, folder))
-    return recommender.train(Store.for_run(spark, "recommender"), history, CUTOFF)
 
-
-def discount_response_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The smallest discount that changes each customer's buying."""
-    lines = counted_lines(Retail.from_parquet(spark, folder))
-    return discount_response.train(Store.for_run(spark, "discount-response"), lines, test_after=CUTOFF)
+def discount_response_model(
+    spark: SparkSession, folder: str, settings: RetailSettings = STANDARD, store: Store | None = None
+) -> DataFrame:
+    """The smallest discount at which each customer buys clearly more than they otherwise would."""
+    lines = counted_lines(Retail.open(spark, folder))
+    store = store or Store.for_run(spark, "discount-response")
+    return discount_response.train(store, lines, test_after=settings.training_cutoff)

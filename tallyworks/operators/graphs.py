@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.sources.scratch import materialize, materialize_measured
 
+# A node moves along this many edges in one pass of contraction.
+_MOVES_PER_PASS = 3
 # PageRank stores its scores, and tests them for convergence, after this many steps.
 _STEPS_PER_PASS = 6
 # One task may handle this many edges of a single node.
@@ -25,28 +27,23 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node with a ``component`` label, which is some node of the same component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to whichever of its
-    neighbours and itself has the smallest hash. Whatever its shape, the graph is expected to lose
-    a constant share of its nodes in each pass.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020) merges nodes with their neighbours
+    until no edge is left. Whatever its shape, the graph is expected to lose a constant share of
+    its nodes in each pass, so even a long chain takes only a logarithmic number of passes.
     """
-    links, seen = materialize_measured(_without_loops(both_directions(edges)), links=F.count("*"))
+    links, seen = materialize_measured(_undirected(edges), links=F.count("*"))
     contractions = []
     while seen["links"]:
-        own, neighbour = (
-            F.struct(F.xxhash64(end, F.lit(len(contractions))).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        moves = materialize(links.groupBy("source").agg(F.min(F.least(own, neighbour))["node"].alias("to")))
+        moves = _contraction(links, seed=len(contractions))
         contractions.append(moves)
         for end in ("source", "target"):
-            links = lookup(links, moves.toDF(end, "to"), [end]).withColumn(end, F.col("to")).drop("to")
-        links, seen = materialize_measured(_without_loops(links), links=F.count("*"))
+            links = lookup(links, moves.toDF(end, "to"), [end]).drop(end).withColumnRenamed("to", end)
+        links, seen = materialize_measured(_undirected(links), links=F.count("*"))
 
     # Later contractions are smaller, so they are chained from the last to the first.
     labels, *earlier = reversed([nodes.select("node", "node"), *contractions])
     for moves in earlier:
-        followed = lookup(moves.toDF("node", "to"), labels.toDF("to", "final"), ["to"], "left")
-        labels = followed.select("node", F.coalesce("final", "to"))
+        labels = _follow(moves, labels)
     return labels.toDF("node", "component")
 
 
@@ -83,8 +80,26 @@ def pagerank(
             return scores.select("node", "in_degree", (F.col("score") / seen["mean"]).alias("score"))
 
 
-def _without_loops(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("source") != F.col("target")).distinct()
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes, once."""
+    ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+    return edges.where("source != target").selectExpr(*ends).distinct()
+
+
+def _contraction(links: DataFrame, seed: int) -> DataFrame:
+    """Where each node ends up after a few steps to the smallest hash among it and its neighbours."""
+    own, neighbour = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("source", "target"))
+    step = both_directions(links).groupBy("source").agg(F.expr(f"min(least({own}, {neighbour})).node AS to"))
+    moves = step = materialize(step)
+    for _ in range(_MOVES_PER_PASS - 1):
+        moves = _follow(moves, step)
+    return materialize(moves)
+
+
+def _follow(moves: DataFrame, further: DataFrame) -> DataFrame:
+    """Chain two tables of ``(node, to)`` moves. A node stays where ``further`` does not move it."""
+    chained = lookup(moves.toDF("node", "via"), further.toDF("via", "to"), ["via"], "left")
+    return chained.selectExpr("node", "coalesce(to, via) AS to")
 
 
 def _flows(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inn
     key_types = [{key: dict(side.dtypes)[key] for key in keys} for side in (many, one)]
     if key_types[0] != key_types[1]:
         raise TypeError(f"join keys differ in type: {key_types[0]} and {key_types[1]}")
-    key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
+    key_hash = F.hash(*keys).alias(_KEY_HASH)
     joined = many.select("*", key_hash).join(one.select("*", key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
 

@@ -38,7 +38,8 @@ def number_rows(
     sizes = _per_slice(sliced, F.count("*"))
     starts = list(accumulate((size or 0 for size in sizes), initial=0))
     place_in_slice = F.col(_POSITION) % (1 << _ROW_BITS)
-    number = F.lit(starts)[F.col(_SLICE)] + place_in_slice + (after + 1)
+    slice_start = F.expr(f"array({', '.join(map(str, starts))})[{_SLICE}]")
+    number = slice_start + place_in_slice + (after + 1)
     return Numbered(sliced.withColumn(name, number).drop(_POSITION, _SLICE), starts[-1])
 
 

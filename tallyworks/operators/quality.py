@@ -11,54 +11,50 @@ from tallyworks.operators.joins import union_all
 
 @dataclass(frozen=True)
 class Rule:
-    """A named test of one column. A null value passes unless the rule is ``required``."""
+    """A named SQL condition on one column. As in a CHECK constraint, only false breaks it."""
 
     column: str
     name: str
-    test: Callable[[Column], Column]
-    required: bool = False
-
-    def holds(self) -> Column:
-        value = F.col(self.column)
-        if self.required:
-            return value.isNotNull() & self.test(value)
-        return value.isNull() | self.test(value)
+    condition: str
 
 
 def not_null(column: str) -> Rule:
-    return Rule(column, "not_null", F.isnotnull, required=True)
+    """The rule that a column must be filled."""
+    return Rule(column, "not_null", f"{column} IS NOT NULL")
+
+
+def one_of(column: str, name: str, values: Sequence[str | int]) -> Rule:
+    """The rule that a column holds one of ``values``, or null."""
+    return Rule(column, name, f"{column} IN ({', '.join(map(repr, values))})")
 
 
 def passes(rules: Sequence[Rule]) -> Column:
     """Whether a row keeps all the rules."""
-    condition = F.lit(True)
-    for rule in rules:
-        condition &= rule.holds()
-    return condition
+    return F.expr(" AND ".join(f"({rule.condition}) IS NOT FALSE" for rule in rules) or "true")
 
 
-def failing_rows(rows: DataFrame, rules: Sequence[Rule], *labels: Column) -> DataFrame:
-    """The rows that break a rule, in a layout that is the same for every table.
+def violations(rules: Sequence[Rule], quoting: str | None = None) -> Column:
+    """An array with a ``(column_name, rule, bad_value)`` entry for each rule that a row breaks.
 
-    After ``labels`` come ``record``, the whole row as JSON, and ``violations``, which has a
-    ``(column_name, rule, bad_value)`` entry for each broken rule.
+    ``quoting`` names a struct to take the bad values from, such as the row's original text.
     """
-    entries = [
-        F.when(
-            ~rule.holds(),
-            F.struct(
-                F.lit(rule.column).alias("column_name"),
-                F.lit(rule.name).alias("rule"),
-                F.col(rule.column).cast("string").alias("bad_value"),
-            ),
-        )
+    prefix = f"{quoting}." if quoting else ""
+    entries = (
+        f"""CASE WHEN NOT ({rule.condition}) THEN struct(
+            '{rule.column}' AS column_name, '{rule.name}' AS rule, string({prefix}{rule.column}) AS bad_value
+        ) END"""
         for rule in rules
-    ]
-    return rows.where(~passes(rules)).select(
-        *labels,
-        F.to_json(F.struct(*rows.columns)).alias("record"),
-        F.array_compact(F.array(*entries)).alias("violations"),
     )
+    return F.expr(f"array_compact(array({', '.join(entries)})) AS violations")
+
+
+def failing_rows(rows: DataFrame, rules: Sequence[Rule], *labels: Column) -> DataFrame:
+    """The rows that break a rule, in a layout that is the same for every table.
+
+    After ``labels`` come ``record``, the whole row as JSON, and its ``violations``.
+    """
+    record = F.expr("to_json(struct(*)) AS record")
+    return rows.where(~passes(rules)).select(*labels, record, violations(rules))
 
 
 @dataclass(frozen=True)
@@ -78,27 +74,26 @@ def key_findings(read: Callable[[str], DataFrame], key: Key) -> DataFrame:
     ``repeated_key`` or ``orphan``. Null is never a finding. One aggregate counts every value in
     all the columns, so there is no join and a hot value is summed up before the shuffle.
     """
-    places = [(key.table, key.column), *key.used_by]
+    places = dict(enumerate([(key.table, key.column), *key.used_by]))
     values = union_all(
-        read(table).select(F.col(column).alias("value"), F.lit(index).alias("place"))
-        for index, (table, column) in enumerate(places)
+        read(table).selectExpr(f"{column} AS value", f"{place} AS place")
+        for place, (table, column) in places.items()
     )
-    counts = (
-        values.dropna()
-        .groupBy("value")
-        .agg(*(F.count_if(F.col("place") == i).alias(f"rows_{i}") for i in range(len(places))))
+    counts = (F.expr(f"count_if(place = {place}) AS rows_{place}") for place in places)
+    findings = (
+        f"'{table}', '{column}', '{'orphan' if place else 'repeated_key'}', rows_{place}"
+        for place, (table, column) in places.items()
     )
-    repeated = (F.col("rows_0") > 1) & F.lit(key.unique)
-    undefined = F.col("rows_0") == 0
-    mentions = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit("orphan" if index else "repeated_key").alias("problem"),
-            F.col("value").cast("string").alias("key_value"),
-            F.when(undefined if index else repeated, F.col(f"rows_{index}")).alias("row_count"),
+    return (
+        values.where("value IS NOT NULL")
+        .groupBy("value")
+        .agg(*counts)
+        .where("rows_0 != 1" if key.unique else "rows_0 = 0")
+        .selectExpr(
+            "rows_0 AS definitions",
+            "string(value) AS key_value",
+            f"stack({len(places)}, {', '.join(findings)}) AS (table_name, column_name, problem, row_count)",
         )
-        for index, (table, column) in enumerate(places)
-    ]
-    findings = counts.where(repeated | undefined).select(F.inline(F.array(*mentions)))
-    return findings.where(F.col("row_count") > 0)
+        .where("row_count > 0 AND (problem = 'repeated_key' OR definitions = 0)")
+        .select("table_name", "column_name", "problem", "key_value", "row_count")
+    )

@@ -15,12 +15,11 @@ BALANCES = "balances"
 LEDGER = "ledger"
 
 
-def open_balances(store: Store, school: School) -> DataFrame:
+def open_balances(store: Store, school: School) -> None:
     """Start the balances from the school's ledger, unless the store has them already."""
     if BALANCES not in store:
         with store.commit() as commit:
-            commit.upsert(BALANCES, points.sum_by_pair(points.ledger_rows(school)), PAIR)
-    return store.read(BALANCES)
+            commit.upsert(BALANCES, points.opening_balances(school), PAIR)
 
 
 def credit_transfers(commit: Commit, transfers: DataFrame) -> DataFrame:

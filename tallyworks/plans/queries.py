@@ -1,103 +1,116 @@
-"""The batch jobs run on a folder of Parquet tables, each into a new store in the shared folder.
+"""The batch jobs run on a folder of tables.
 
-Every result is read back from what the job stored.
+Each writes to ``store``, by default a new one in the shared folder, and returns a result that is
+read back from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ordering import highest_id, number_rows
-from tallyworks.plans import awards, ledger, retail_marts, review_batches, school_export, school_reports
+from tallyworks.operators.ordering import highest_id
+from tallyworks.plans import (
+    awards,
+    derived_tables,
+    ledger,
+    retail_marts,
+    review_batches,
+    school_export,
+    school_reports,
+)
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.queries import ANALYSIS_DAY
-from tallyworks.school import experience, points, social
+from tallyworks.retail.settings import RetailSettings
+from tallyworks.school import experience, points
 from tallyworks.school.records import School
-from tallyworks.sources.scratch import new_run_folder
+from tallyworks.school.settings import SchoolSettings
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import parquet_tables
 
 
-def retail_refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the three retail marts, and return their control totals per product group."""
-    store = Store.for_run(spark, "retail-marts")
-    retail_marts.refresh_marts(store, Retail.from_parquet(spark, folder), ANALYSIS_DAY)
+def retail_refresh_marts(
+    spark: SparkSession, folder: str, settings: RetailSettings = RetailSettings(), store: Store | None = None
+) -> DataFrame:
+    """Rebuild the history, periods and groups marts, and return control totals per product group."""
+    store = store or Store.for_run(spark, "retail-marts")
+    retail_marts.refresh_marts(store, Retail.open(spark, folder), settings.analysis_day, settings.margin)
     return retail_marts.control_totals(store)
 
 
-def peer_export_csv(spark: SparkSession, folder: str) -> DataFrame:
+def peer_export_csv(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Export the school's ten sources as CSV, and list the records in the files."""
-    target = new_run_folder(spark, "school-export")
-    school_export.export_csv(spark, School.from_parquet(spark, folder), target)
-    return school_export.list_records(school_export.read_export(spark, target))
+    store = store or Store.for_run(spark, "school-export")
+    school_export.export_csv(spark, School.open(spark, folder), store.root)
+    return school_export.list_records(school_export.read_export(spark, store.root))
 
 
-def peer_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the seventeen standard reports, and count the rows of each."""
-    return school_reports.run_reports(Store.for_run(spark, "school-reports"), School.from_parquet(spark, folder))
+def peer_report_run(
+    spark: SparkSession, folder: str, settings: SchoolSettings = SchoolSettings(), store: Store | None = None
+) -> DataFrame:
+    """Publish the school's seventeen standard reports together, and count the rows of each."""
+    store = store or Store.for_run(spark, "school-reports")
+    return school_reports.run_reports(store, School.open(spark, folder), settings)
 
 
-def record_p2p_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Record the peer-review calls, and return what became of each."""
-    store, calls = _school_store_and_calls(spark, folder)
+def record_p2p_reviews(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Record the peer-review calls, and say whether each opened a check, closed one or was rejected."""
+    store, calls = _school_store_and_calls(spark, folder, store)
     review_batches.record_peer_reviews(store, calls)
     return review_batches.decisions(store, "p2p")
 
 
-def record_auto_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Record the calls, and return what became of each automatic test."""
-    store, calls = _school_store_and_calls(spark, folder)
+def record_auto_reviews(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Record the calls of both stages, and say which check each automatic test attached to."""
+    store, calls = _school_store_and_calls(spark, folder, store)
     review_batches.record_reviews(store, calls)
     return review_batches.decisions(store, "auto")
 
 
-def review_batch_close(spark: SparkSession, folder: str) -> DataFrame:
+def review_batch_close(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Apply all calls with their points and awards, and report on the checks that they touched."""
-    store, calls = _school_store_and_calls(spark, folder)
-    return review_batches.close_review_batch(store, "review_calls", calls)
+    store, calls = _school_store_and_calls(spark, folder, store)
+    return review_batches.close_review_batch(store, folder, calls)
 
 
-def apply_point_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the logged review starts into the ledger, and show how each pair changed."""
-    school, store = School.from_parquet(spark, folder), Store.for_run(spark, "ledger")
-    opening = ledger.open_balances(store, school)
-    ledger.apply_point_transfers(store, "check_log", school.source("p2p"), school.checks)
-    return points.ledger_changes(opening, store.read(ledger.BALANCES))
+def apply_point_transfers(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Credit a point for every logged review Start, and show how each pair's balance changed."""
+    school, store = School.open(spark, folder), store or Store.for_run(spark, "ledger")
+    ledger.open_balances(store, school)
+    ledger.apply_point_transfers(store, folder, school.source("p2p"), school.checks)
+    return points.ledger_changes(points.opening_balances(school), store.read(ledger.BALANCES))
 
 
-def append_with_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Open a ledger row for every reviewing pair without one, and mark the new rows."""
-    school, store = School.from_parquet(spark, folder), Store.for_run(spark, "ledger")
+def append_with_ids(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Open an empty ledger row for every reviewing pair without one, and mark the new rows."""
+    school, store = School.open(spark, folder), store or Store.for_run(spark, "ledger")
     ledger.open_missing_pairs(store, school)
     is_new = F.col("link_id") > highest_id(school.table("peer_links"), "link_id")
     return store.read(ledger.LEDGER).withColumn("is_new", is_new)
 
 
-def validate_xp(spark: SparkSession, folder: str) -> DataFrame:
-    """Accept or quarantine every submitted award."""
-    school, store = School.from_parquet(spark, folder), Store.for_run(spark, "awards")
-    awards.submit_awards(store, "check_log", school.source("xp"), experience.award_limits(school))
+def validate_xp(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Accept each award that is within its task's maximum and for a successful check; reject the rest."""
+    school, store = School.open(spark, folder), store or Store.for_run(spark, "awards")
+    awards.submit_awards(store, folder, school.source("xp"), experience.award_limits(school))
     return awards.judged_awards(store)
 
 
-def derive_transferred_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a ledger rebuilt from the review log, with an id for each pair."""
-    pairs = points.derive_ledger(School.from_parquet(spark, folder))
-    with Store.for_run(spark, "ledger").commit() as commit:
-        return commit.replace(ledger.LEDGER, number_rows(pairs, points.PAIR, "link_id").rows).drop("link_id")
+def derive_transferred_points(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Rebuild the points ledger from the review log, and return the points of each pair."""
+    store = store or Store.for_run(spark, "ledger")
+    return derived_tables.rebuild_ledger(store, School.open(spark, folder)).drop("link_id")
 
 
-def derive_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a recommendation for every passed peer review."""
-    with Store.for_run(spark, "recommendations").commit() as commit:
-        return commit.replace("recommendations", social.derive_recommendations(School.from_parquet(spark, folder)))
+def derive_recommendations(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Fill the recommendations table: a peer recommends whoever passed them in a peer review."""
+    store = store or Store.for_run(spark, "recommendations")
+    return derived_tables.rebuild_recommendations(store, School.open(spark, folder))
 
 
-def derive_xp(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a full award for every successful check."""
-    with Store.for_run(spark, "awards").commit() as commit:
-        return commit.replace("awards", experience.derive_awards(School.from_parquet(spark, folder)))
+def derive_xp(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Fill the awards table: every successful check earns its task's maximum."""
+    return derived_tables.rebuild_awards(store or Store.for_run(spark, "awards"), School.open(spark, folder))
 
 
-def _school_store_and_calls(spark: SparkSession, folder: str) -> tuple[Store, DataFrame]:
-    store = review_batches.open_school_store(spark, folder, new_run_folder(spark, "reviews"))
+def _school_store_and_calls(spark: SparkSession, folder: str, store: Store | None) -> tuple[Store, DataFrame]:
+    store = store or Store.for_run(spark, "reviews")
+    review_batches.start_from(store, folder)
     return store, parquet_tables(spark, folder)("review_calls")

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import union_all
-from tallyworks.operators.quality import failing_rows
+from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.quality import failing_rows, passes
 from tallyworks.retail import quality
 from tallyworks.retail.cleaning import clean, format_rules
 from tallyworks.retail.history import MONEY_TYPE
 from tallyworks.session import run_concurrently
-from tallyworks.sources.delimited import FIELD_COUNT_RULE, TSV, Dialect, locate, read_delimited
+from tallyworks.sources.delimited import FIELD_COUNT_RULE, TSV, Layout, read_delimited
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import RETAIL_SCHEMAS
@@ -24,6 +24,12 @@ BAD_VALUES = "bad_values"
 KEY_PROBLEMS = "key_problems"
 
 ANALYSIS_TIME_FILE = "analysis_time"
+# Holders and group names may come in files of their own. The main table's file then ends with
+# the linking column, and the detail file starts with it.
+DETAIL_FILES = {
+    "loyalty_cards": ("card_holders", "customer_id"),
+    "product_grid": ("product_groups", "group_id"),
+}
 
 # The column of each table whose sum serves as its control total.
 _CONTROL_AMOUNTS = {
@@ -33,13 +39,13 @@ _CONTROL_AMOUNTS = {
 }
 
 
-def load_files(store: Store, folder: str, dialect: Dialect = TSV) -> DataFrame:
+def load_files(store: Store, folder: str, layout: Layout = TSV) -> DataFrame:
     """Replace the stored tables by those in ``folder``, and return the load report.
 
     A table is the file ``<table>.tsv`` or the files in the subfolder ``<table>``. The reports
     ``BAD_VALUES`` and ``KEY_PROBLEMS`` are stored too, and say what the shops should correct.
     """
-    raw = read_raw_tables(store.spark, folder, dialect)
+    raw = read_raw_tables(store.spark, folder, layout)
     findings = {
         BAD_VALUES: quality.bad_values(quality.rule_breakers(raw.__getitem__)),
         KEY_PROBLEMS: quality.key_problems(raw.__getitem__),
@@ -49,21 +55,17 @@ def load_files(store: Store, folder: str, dialect: Dialect = TSV) -> DataFrame:
         return commit.replace(LOAD_REPORT, _load_report(raw, commit))
 
 
-def read_raw_tables(spark: SparkSession, folder: str, dialect: Dialect = TSV) -> dict[str, DataFrame]:
+def read_raw_tables(spark: SparkSession, folder: str, layout: Layout = TSV) -> dict[str, DataFrame]:
     """The five tables as text. Each is parsed once, into a scratch table that later steps scan."""
-
-    def stage(table: str) -> DataFrame:
-        path = _require(spark, folder, table, dialect)
-        return materialize(read_delimited(spark, path, RETAIL_SCHEMAS[table].names, dialect))
-
-    staged = run_concurrently(spark, [partial(stage, table) for table in RETAIL_SCHEMAS])
+    tables = [_read_table(spark, folder, table, layout) for table in RETAIL_SCHEMAS]
+    staged = run_concurrently(spark, [partial(materialize, table) for table in tables])
     return dict(zip(RETAIL_SCHEMAS, staged, strict=True))
 
 
-def read_analysis_time(spark: SparkSession, folder: str, dialect: Dialect = TSV) -> datetime:
+def read_analysis_time(spark: SparkSession, folder: str, layout: Layout = TSV) -> datetime:
     """The analysis time, from its one-line file in ``folder``."""
-    path = _require(spark, folder, ANALYSIS_TIME_FILE, dialect)
-    lines = read_delimited(spark, path, ["analysis_time"], dialect).take(2)
+    path = _require(spark, folder, ANALYSIS_TIME_FILE, layout)
+    lines = read_delimited(spark, path, ["analysis_time"], layout).take(2)
     if len(lines) != 1:
         raise ValueError(f"{path} must hold exactly one line")
     return datetime.strptime(lines[0].analysis_time, "%d.%m.%Y %H:%M:%S")
@@ -71,7 +73,7 @@ def read_analysis_time(spark: SparkSession, folder: str, dialect: Dialect = TSV)
 
 def split_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five typed tables, and a ``QUARANTINE`` of the malformed rows with their text and faults."""
-    typed = {table: clean(table, rows.where(FIELD_COUNT_RULE.holds())) for table, rows in raw.items()}
+    typed = {table: clean(table, rows.where(passes([FIELD_COUNT_RULE]))) for table, rows in raw.items()}
     malformed = union_all(
         failing_rows(rows, [FIELD_COUNT_RULE, *format_rules(table)], F.lit(table).alias("table_name"))
         for table, rows in raw.items()
@@ -79,37 +81,54 @@ def split_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return typed | {QUARANTINE: malformed}
 
 
-def _require(spark: SparkSession, folder: str, name: str, dialect: Dialect) -> str:
-    path = locate(spark, folder, name, dialect)
+def _read_table(spark: SparkSession, folder: str, table: str, layout: Layout) -> DataFrame:
+    """One table's text, completed from its detail file if the folder has one."""
+    path, columns = _require(spark, folder, table, layout), RETAIL_SCHEMAS[table].names
+    detail_file, link = DETAIL_FILES.get(table, (None, None))
+    detail_path = detail_file and layout.locate(spark, folder, detail_file)
+    if not detail_path:
+        return read_delimited(spark, path, columns, layout)
+
+    own = columns.index(link) + 1
+    details = read_delimited(spark, detail_path, [link, *columns[own:]], layout)
+    complete = passes([FIELD_COUNT_RULE])
+    first_details = details.where(complete).groupBy(link).agg(F.min(F.struct(*columns[own:])).alias("detail"))
+    rows = lookup(read_delimited(spark, path, columns[:own], layout), first_details, [link], "left")
+    if table == "loyalty_cards":
+        # A card whose holder is not on file belongs to nobody.
+        rows = rows.withColumn(link, F.when(F.isnotnull("detail"), F.col(link)))
+    return union_all([rows.select("*", "detail.*").drop("detail"), details.where(~complete)])
+
+
+def _require(spark: SparkSession, folder: str, name: str, layout: Layout) -> str:
+    path = layout.locate(spark, folder, name)
     if path is None:
-        raise FileNotFoundError(f"{folder} has neither {name}{dialect.suffix} nor a folder {name}")
+        raise FileNotFoundError(f"{folder} has no file or folder for {name}")
     return path
 
 
 def _load_report(raw: Mapping[str, DataFrame], commit: Commit) -> DataFrame:
-    """Count the rows as read, and as they arrived in the quarantine and the typed tables."""
-    rows = [commit.read(QUARANTINE).select("table_name", F.lit("quarantined").alias("state"))]
+    """Count the rows as they were read, and as they arrived in the quarantine and the typed tables."""
+    tallies = [commit.read(QUARANTINE).selectExpr("table_name", "1 AS quarantined")]
     for table, schema in RETAIL_SCHEMAS.items():
-        name = F.lit(table).alias("table_name")
-        nulls = sum(F.isnull(column).cast("int") for column in schema.names)
-        length = sum(F.coalesce(F.length(column), F.lit(0)) for column in schema.names)
-        amount = F.col(_CONTROL_AMOUNTS[table]) if table in _CONTROL_AMOUNTS else F.lit(None)
-        rows += [
-            commit.store.spark.range(1, numPartitions=1).select(name),
-            raw[table].select(name, F.lit("read").alias("state"), nulls.alias("nulls"), length.alias("length")),
-            commit.read(table).select(name, F.lit("loaded").alias("state"), amount.alias("amount")),
+        name = f"'{table}' AS table_name"
+        nulls = " + ".join(f"int({column} IS NULL)" for column in schema.names)
+        length = " + ".join(f"coalesce(length({column}), 0L)" for column in schema.names)
+        tallies += [
+            raw[table].selectExpr(name, "1 AS was_read", f"{nulls} AS nulls", f"{length} AS length"),
+            commit.read(table).selectExpr(name, "1 AS loaded", f"{_CONTROL_AMOUNTS.get(table, 'NULL')} AS amount"),
         ]
-    read, quarantined, loaded = (F.count_if(F.col("state") == state) for state in ("read", "quarantined", "loaded"))
+    every_table = commit.store.spark.tvf.explode(F.lit(list(RETAIL_SCHEMAS))).toDF("table_name")
     return (
-        union_all(rows)
+        union_all([every_table, *tallies])
         .groupBy("table_name")
         .agg(
-            read.alias("rows_read"),
-            F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_fields"),
-            F.coalesce(F.sum("length"), F.lit(0)).alias("text_length"),
-            quarantined.alias("rows_quarantined"),
-            (read - quarantined - loaded).alias("rows_repeated"),
-            loaded.alias("rows_loaded"),
+            F.expr("count(was_read) AS rows_read"),
+            F.expr("coalesce(sum(nulls), 0) AS null_fields"),
+            F.expr("coalesce(sum(length), 0) AS text_length"),
+            F.expr("count(quarantined) AS rows_quarantined"),
+            F.expr("count(was_read) - count(quarantined) - count(loaded) AS rows_repeated"),
+            F.expr("count(loaded) AS rows_loaded"),
             F.sum("amount").cast(MONEY_TYPE).alias("amount_total"),
         )
     )

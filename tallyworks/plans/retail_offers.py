@@ -8,12 +8,19 @@ from tallyworks.plans.retail_load import read_analysis_time, read_raw_tables, sp
 from tallyworks.plans.retail_marts import GROUPS, write_marts
 from tallyworks.retail.campaign import OFFER_LISTS, Campaign
 from tallyworks.retail.cleaning import Retail
+from tallyworks.retail.groups import MarginWindow
+from tallyworks.sources.delimited import TSV, Layout
 from tallyworks.sources.files import Folder
 from tallyworks.sources.store import Commit, Store
 
 
 def run_loyalty_job(
-    spark: SparkSession, input_folder: str, output_folder: str, campaign: Campaign = Campaign()
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    campaign: Campaign = Campaign(),
+    margin: MarginWindow = MarginWindow(),
+    layout: Layout = TSV,
 ) -> Store:
     """Load the files, build the marts and write the offer lists, each list to its own folder.
 
@@ -22,20 +29,20 @@ def run_loyalty_job(
     files start it all afresh.
     """
     store = Store(spark, output_folder)
-    analysis_time = read_analysis_time(spark, input_folder)
+    analysis_time = read_analysis_time(spark, input_folder, layout)
 
     def load(commit: Commit) -> None:
-        commit.replace_all(split_tables(read_raw_tables(spark, input_folder)))
+        commit.replace_all(split_tables(read_raw_tables(spark, input_folder, layout)))
 
     def marts(commit: Commit) -> None:
-        write_marts(commit, Retail(store.read), analysis_time.date())
+        write_marts(commit, Retail(store.read), analysis_time.date(), margin)
 
     def offers(commit: Commit) -> None:
         commit.replace_all(campaign.offer_lists(Retail(store.read), store.read(GROUPS), analysis_time))
 
-    files = Folder(spark, input_folder).fingerprint()
-    stages = {"load": (load, files), "marts": (marts, files), "offers": (offers, f"{files} {campaign}")}
-    for name, (run, made_from) in stages.items():
+    made_from = Folder(spark, input_folder).fingerprint()
+    for name, run, settings in (("load", load, layout), ("marts", marts, margin), ("offers", offers, campaign)):
+        made_from = f"{made_from} {settings}"
         if store.mark(name) != made_from:
             with store.commit() as commit:
                 run(commit)

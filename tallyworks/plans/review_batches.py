@@ -4,7 +4,7 @@ Each job publishes all its effects in one commit, together with the decision on
 that has a stored decision is never applied again, whichever batch it comes back in.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup, union_all
@@ -14,7 +14,7 @@ from tallyworks.school import experience, recording
 from tallyworks.school.outcomes import check_outcomes, succeeded
 from tallyworks.school.points import PAIR
 from tallyworks.school.recording import CALL_ORDER, OPENED
-from tallyworks.school.records import School
+from tallyworks.school.records import TABLES, School
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
@@ -24,17 +24,21 @@ DECISIONS = "call_decisions"
 QUARANTINE = "rejected_calls"
 BATCH_REPORTS = "batch_reports"
 
-_LINKED_TABLES = ("peers", "study_tasks", "task_checks", "check_log", "peer_links")
 
+def start_from(store: Store, folder: str) -> None:
+    """Give a store the school in ``folder`` as its first state, unless it has a school already.
 
-def open_school_store(spark: SparkSession, tables_folder: str, root: str) -> Store:
-    """A store that starts from the Parquet tables in ``tables_folder`` and leaves them untouched."""
-    store = Store(spark, root)
-    if "task_checks" not in store:
-        with store.commit() as commit:
-            for table in _LINKED_TABLES:
-                commit.link(table, f"{tables_folder}/{table}.parquet", SCHOOL_SCHEMAS[table])
-    return store
+    That folder is left untouched. Plain Parquet tables are read in place, and a store is copied.
+    """
+    if "task_checks" in store:
+        return
+    with store.commit() as commit:
+        if Store(store.spark, folder).tables():
+            school = School.open(store.spark, folder)
+            commit.replace_all({table: school.table(table) for table in TABLES})
+        else:
+            for table in TABLES:
+                commit.link(table, f"{folder}/{table}.parquet", SCHOOL_SCHEMAS[table])
 
 
 def record_peer_reviews(store: Store, calls: DataFrame) -> None:

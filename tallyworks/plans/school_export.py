@@ -1,6 +1,6 @@
 """Exporting the school's ten sources as CSV files that read back without loss."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.times import format_clock
 from tallyworks.operators.joins import union_all
-from tallyworks.school.records import SOURCES, School
+from tallyworks.school.records import SOURCES, School, Source
 from tallyworks.session import run_concurrently
-from tallyworks.sources.delimited import CSV, read_delimited, write_delimited
+from tallyworks.sources.delimited import CSV, Layout, read_delimited, write_delimited
 from tallyworks.sources.store import Store
 
 _CURRENT_EXPORT = "current_export"
@@ -19,28 +19,32 @@ _CURRENT_EXPORT = "current_export"
 
 def as_text(records: DataFrame) -> DataFrame:
     """Every value in the form it has in a file: ISO dates, plain integers and ``HH:MM:SS``."""
-    return records.select(
-        *(
-            (format_clock(F.col(name)) if name == "time_of_day" else F.col(name).cast("string")).alias(name)
-            for name in records.columns
-        )
-    )
+    if "time_of_day" in records.columns:
+        records = records.withColumn("time_of_day", format_clock(F.col("time_of_day")))
+    return records.selectExpr(*(f"string({name}) AS {name}" for name in records.columns))
 
 
-def export_csv(spark: SparkSession, school: School, folder: str) -> str:
+def export_csv(
+    spark: SparkSession, school: School, folder: str, with_ids: Collection[str] = tuple(SOURCES), layout: Layout = CSV
+) -> str:
     """Write one subfolder of CSV files per source, and return the folder that holds the ten.
 
     The files take the place of any earlier export to ``folder`` once all of them are complete.
+    Sources that are not ``with_ids`` go without their id column and in its order, so that an
+    import numbers them in the same sequence.
     """
-    name = f"export-{uuid4().hex}"
-    writes = [
-        partial(write_delimited, as_text(school.source(source)), f"{folder}/{name}/{source}", CSV)
-        for source in SOURCES
-    ]
+    export = f"export-{uuid4().hex}"
+
+    def write(source: Source) -> None:
+        records = school.source(source.name)
+        if source.name not in with_ids:
+            records = records.orderBy(source.key).select(*source.fields)
+        write_delimited(as_text(records), f"{folder}/{export}/{layout.name_of(source.name)}", layout)
+
     with Store(spark, folder).commit() as commit:
-        run_concurrently(spark, writes)
-        commit.set_mark(_CURRENT_EXPORT, name)
-    return f"{folder}/{name}"
+        run_concurrently(spark, [partial(write, source) for source in SOURCES.values()])
+        commit.set_mark(_CURRENT_EXPORT, export)
+    return f"{folder}/{export}"
 
 
 def current_export(spark: SparkSession, folder: str) -> str:
@@ -52,7 +56,7 @@ def current_export(spark: SparkSession, folder: str) -> str:
 
 
 def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The text records of each source in the latest export to ``folder``."""
+    """The text records of each source in the latest export to ``folder``, made with all ids."""
     path = current_export(spark, folder)
     return {name: read_delimited(spark, f"{path}/{name}", source.columns, CSV) for name, source in SOURCES.items()}
 

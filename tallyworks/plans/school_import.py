@@ -1,133 +1,128 @@
 """Appending a delivery of the school's CSV files to ten typed tables, one per source."""
 
-from collections.abc import Collection
-from dataclasses import replace
+from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
 from tallyworks.functions.parsing import parse_clock, parse_date, parse_integer
 from tallyworks.operators.joins import lookup, union_all
-from tallyworks.operators.quality import Rule, failing_rows, passes
+from tallyworks.operators.quality import Rule, passes, violations
 from tallyworks.school import quality
 from tallyworks.school.records import SOURCES, Source
 from tallyworks.session import run_concurrently
-from tallyworks.sources.delimited import CSV, FIELD_COUNT_RULE, Dialect, locate, read_delimited
+from tallyworks.sources.delimited import CSV, FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, read_delimited
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
 
 QUARANTINE = "rejected_records"
 ORPHANS = "orphans"
 
+# A chunk is the stretch of one file that one task reads.
+_CHUNK = ("source", "file", "first_byte")
+
 
 def import_csv(
-    store: Store, folder: str, with_ids: Collection[str] = ("checks",), dialect: Dialect = CSV
+    store: Store,
+    folder: str,
+    with_ids: Collection[str] = ("checks",),
+    layout: Layout = CSV,
+    delivery: str | None = None,
 ) -> None:
-    """Import the delivery in ``folder``, unless that was done before.
+    """Import the files in ``folder``, unless that ``delivery``, by default the folder, is in already.
 
-    A source is the file ``<source>.csv`` or the files in the subfolder ``<source>``, and may be
-    absent. Files of the sources ``with_ids`` start with the id column. Records of the others are
-    numbered in the order of file name and line, after the source's highest stored id.
+    Any source may be absent. Files of the sources ``with_ids`` start with the id column. Records
+    of the others are numbered in the order of file name and line, after the source's highest
+    stored id.
 
     Records that break a rule go to ``QUARANTINE`` and take no id. Those that point nowhere do
     load, and ``ORPHANS`` lists what is unmatched after the delivery.
     """
-    mark = f"delivery/{folder.rstrip('/')}"
-    if store.mark(mark):
+    delivery = delivery or folder.rstrip("/")
+    if store.mark(f"delivery/{delivery}"):
         return
-    files = {}
+    accepted, rejected = {}, {}
     for name, source in SOURCES.items():
-        if path := locate(store.spark, folder, name, dialect):
+        if path := layout.locate(store.spark, folder, name):
             columns = source.columns if name in with_ids else source.fields
-            files[source] = read_delimited(store.spark, path, columns, dialect)
-    if not files:
+            accepted[name], rejected[name] = _screen(source, read_delimited(store.spark, path, columns, layout))
+    if not accepted:
         raise FileNotFoundError(f"{folder} holds none of the sources {', '.join(SOURCES)}")
 
-    rejected = union_all(
-        failing_rows(text, _text_rules(source, text), F.lit(source.name).alias("source"), _file_name())
-        for source, text in files.items()
-    )
+    quarantined = union_all(rejected.values()).withColumn("delivery", F.lit(delivery))
     with store.commit() as commit:
-        run_concurrently(
-            store.spark,
-            [
-                partial(_append_records, commit, files),
-                partial(commit.append, QUARANTINE, rejected.withColumn("delivery", F.lit(folder))),
-            ],
-        )
+        writes = [partial(_append_records, commit, accepted), partial(commit.append, QUARANTINE, quarantined)]
+        run_concurrently(store.spark, writes)
         commit.replace(ORPHANS, quality.orphans(commit.read))
-        commit.set_mark(mark)
+        commit.set_mark(f"delivery/{delivery}")
 
 
-def _append_records(commit: Commit, files: dict[Source, DataFrame]) -> None:
-    """Number the good records without sorting them.
+def _screen(source: Source, text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split text records into typed ones, with their ``position``, and rejected ones with their faults.
 
-    A file is read by one task, so its records take consecutive positions. Once those are stored,
-    a single offset per file turns them into ids.
+    A record must have the right number of fields, each must parse, and the source's rules must hold.
     """
-    spark = commit.store.spark
-    accepted = materialize(union_all(_accept(source, text) for source, text in files.items()), "source")
-    offsets = materialize(_id_offsets(accepted, commit.store))
-    tables = {}
-    for source in SOURCES.values():
-        records = accepted.where(F.col("source") == source.name)
-        if source not in files:
-            records = spark.createDataFrame([], source.schema)
-        elif source.key not in files[source].columns:
-            new_id = F.col("position") + F.col("offset")
-            records = lookup(records, offsets, ["source", "file"]).withColumn(source.key, new_id)
-        tables[source.name] = records.select(*source.columns)
-    commit.append_all(tables)
-
-
-def _accept(source: Source, text: DataFrame) -> DataFrame:
     fields = [field for field in source.schema if field.name in text.columns]
-    return text.where(passes(_text_rules(source, text))).select(
-        F.lit(source.name).alias("source"),
-        _file_name(),
-        F.monotonically_increasing_id().alias("position"),
-        *(_parse(field, F.col(field.name)).alias(field.name) for field in fields),
+    names = [field.name for field in fields]
+    typed = text.selectExpr(
+        f"'{source.name}' AS source",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file",
+        "_metadata.file_block_start AS first_byte",
+        "struct(*) AS text",
+        UNSPLIT_RECORD,
+        *(f"{_parse(field)} AS {field.name}" for field in fields),
     )
-
-
-def _id_offsets(accepted: DataFrame, store: Store) -> DataFrame:
-    """Per file, what to add to a position. A source's highest id counts as a nameless first file."""
-    files = accepted.groupBy("source", "file").agg(F.count("*").alias("ids"), F.min("position").alias("start"))
-    stored = [
-        store.read(name).select(F.lit(name).alias("source"), F.col(source.key).alias("id"))
-        for name, source in SOURCES.items()
-        if name in store and source.key not in source.fields
+    rules = [
+        FIELD_COUNT_RULE,
+        *(Rule(name, "unreadable", f"text.{name} IS NULL OR {name} IS NOT NULL") for name in names),
+        *(rule for rule in quality.RULES[source.name] if rule.column in names),
     ]
-    if stored:
-        files = union_all([files, union_all(stored).groupBy("source").agg(F.max("id").alias("ids"))])
-    last_id = F.sum("ids").over(Window.partitionBy("source").orderBy("file"))
-    return files.select("source", "file", (last_id - F.col("ids") + 1 - F.col("start")).alias("offset"))
+    accepted = typed.where(passes(rules)).selectExpr(*_CHUNK, "monotonically_increasing_id() AS position", *names)
+    faults = [F.to_json("text").alias("record"), violations(rules, quoting="text")]
+    return accepted, typed.where(~passes(rules)).select("source", "file", *faults)
 
 
-def _file_name() -> Column:
-    """The name of the file that a record is in; Spark gives it with percent escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file")
-
-
-def _parse(field: StructField, text: Column) -> Column:
+def _parse(field: StructField) -> str:
     if field.name == "time_of_day":
-        return parse_clock(text)
+        return parse_clock(field.name)
     if field.dataType == DateType():
-        return parse_date(text)
-    return text if field.dataType == StringType() else parse_integer(text, field.dataType.simpleString())
+        return parse_date(field.name)
+    if field.dataType == StringType():
+        return field.name
+    return parse_integer(field.name, field.dataType.simpleString())
 
 
-def _text_rules(source: Source, text: DataFrame) -> list[Rule]:
-    """A record must have the right number of fields, each must parse, and the source's rules hold."""
+def _append_records(commit: Commit, accepted: Mapping[str, DataFrame]) -> None:
+    """Append the good records, numbering those without an id and never sorting them.
 
-    def readable(field: StructField) -> Rule:
-        return Rule(field.name, "unreadable", lambda value: _parse(field, value).isNotNull())
+    The records of a chunk have consecutive positions. Once those are stored, a single offset per
+    chunk turns them into ids.
+    """
+    staged = materialize(union_all(accepted.values()), "source")
+    offsets = materialize(_id_offsets(staged, commit.store))
+    tables = {}
+    for name, source in SOURCES.items():
+        records = staged.where(F.col("source") == name)
+        if name not in accepted:
+            records = commit.store.spark.createDataFrame([], source.schema)
+        elif source.key not in accepted[name].columns:
+            records = lookup(records, offsets, _CHUNK).withColumn(source.key, F.expr("position + id_offset"))
+        tables[name] = records.select(*source.columns)
+    commit.append_all(tables)
 
-    def once_parsed(rule: Rule) -> Rule:
-        parse = partial(_parse, source.schema[rule.column])
-        return replace(rule, test=lambda value: parse(value).isNull() | rule.test(parse(value)))
 
-    rules = [*map(readable, source.schema), *map(once_parsed, quality.RULES[source.name])]
-    return [FIELD_COUNT_RULE, *(rule for rule in rules if rule.column in text.columns)]
+def _id_offsets(staged: DataFrame, store: Store) -> DataFrame:
+    """Per chunk, what to add to a position. A source's highest id counts as a nameless first chunk."""
+    chunks = staged.groupBy(*_CHUNK).agg(F.count("*").alias("ids"), F.min("position").alias("first_position"))
+    stored_ids = [
+        store.read(name).select(F.lit(name).alias("source"), F.col(source.key).alias("id"))
+        for name, source in SOURCES.items()
+        if name in store and source.key not in source.fields
+    ]
+    if stored_ids:
+        chunks = union_all([chunks, union_all(stored_ids).groupBy("source").agg(F.max("id").alias("ids"))])
+    last_id = F.sum("ids").over(Window.partitionBy("source").orderBy("file", "first_byte"))
+    first_id = last_id - F.col("ids") + 1
+    return chunks.select(*_CHUNK, (first_id - F.col("first_position")).alias("id_offset"))

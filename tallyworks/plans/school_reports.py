@@ -7,21 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import union_all
-from tallyworks.school.records import School
-from tallyworks.school.reports import ReportSettings, standard_reports
+from tallyworks.school.records import TABLES, School
+from tallyworks.school.reports import standard_reports
+from tallyworks.school.settings import STANDARD, SchoolSettings
 from tallyworks.session import run_concurrently
 from tallyworks.sources.store import Store
 
-_INPUT_TABLES = ("peers", "study_tasks", "task_checks", "check_log", "peer_links", "time_tracking")
 
-
-def run_reports(store: Store, school: School, settings: ReportSettings = ReportSettings()) -> DataFrame:
+def run_reports(store: Store, school: School, settings: SchoolSettings = STANDARD) -> DataFrame:
     """Write every report to its own folder, and return the number of rows stored in each.
 
     The input files are listed once, up front, and the reports are published together. Readers
     thus see one complete run over one state of the school, or else the run before.
     """
-    snapshot = school.with_tables({table: school.table(table) for table in _INPUT_TABLES})
+    snapshot = school.with_tables({table: school.table(table) for table in TABLES})
     reports = standard_reports(snapshot, settings)
     with store.commit() as commit:
 

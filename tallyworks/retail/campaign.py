@@ -37,14 +37,26 @@ class Campaign:
     )
     cross_sell: CrossSellTerms = CrossSellTerms(groups=100, max_stability=1)
 
-    def offer_lists(
-        self, retail: Retail, groups: DataFrame, analysis_time: datetime
-    ) -> dict[str, DataFrame]:
-        """The four lists, under the names in ``OFFER_LISTS``."""
+    def __post_init__(self):
+        if self.first_measured_day > self.last_measured_day:
+            raise ValueError("the measured period must not end before it starts")
+        if self.receipts_per_card < 1:
+            raise ValueError("receipts_per_card must be at least 1")
+
+    def by_period_offers(self, retail: Retail, groups: DataFrame) -> DataFrame:
+        """The average-receipt offers whose target comes from the measured period."""
         measured_days = (self.first_measured_day, self.last_measured_day)
+        return offers.average_check_by_period(retail, groups, *measured_days, self.average_check)
+
+    def by_count_offers(self, retail: Retail, groups: DataFrame) -> DataFrame:
+        """The average-receipt offers whose target comes from each card's latest receipts."""
+        return offers.average_check_by_count(retail, groups, self.receipts_per_card, self.average_check)
+
+    def offer_lists(self, retail: Retail, groups: DataFrame, analysis_time: datetime) -> dict[str, DataFrame]:
+        """The four lists, under the names in ``OFFER_LISTS``."""
         lists = (
-            offers.average_check_by_period(retail, groups, *measured_days, self.average_check),
-            offers.average_check_by_count(retail, groups, self.receipts_per_card, self.average_check),
+            self.by_period_offers(retail, groups),
+            self.by_count_offers(retail, groups),
             offers.visit_frequency(retail, groups, analysis_time, self.visits),
             offers.cross_sell(retail, groups, analysis_time, self.cross_sell),
         )

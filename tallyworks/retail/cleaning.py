@@ -3,10 +3,10 @@
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import is_amount, is_datetime, to_amount, to_datetime
 from tallyworks.operators.quality import Rule, passes
+from tallyworks.sources.store import Store
 from tallyworks.sources.tables import RETAIL_SCHEMAS, TableReader, parquet_tables
 
 AMOUNT_COLUMNS = (
@@ -21,8 +21,8 @@ AMOUNT_COLUMNS = (
 DATETIME_COLUMN = "transaction_datetime"
 
 _FORMAT_RULES = [
-    *(Rule(column, "amount", is_amount) for column in AMOUNT_COLUMNS),
-    Rule(DATETIME_COLUMN, "datetime", is_datetime),
+    *(Rule(column, "amount", is_amount(column)) for column in AMOUNT_COLUMNS),
+    Rule(DATETIME_COLUMN, "datetime", is_datetime(DATETIME_COLUMN)),
 ]
 _CONVERSIONS = {**dict.fromkeys(AMOUNT_COLUMNS, to_amount), DATETIME_COLUMN: to_datetime}
 
@@ -35,10 +35,10 @@ def format_rules(table: str) -> list[Rule]:
 def clean(table: str, raw: DataFrame) -> DataFrame:
     """Leave out malformed rows, type the others and keep one copy of each resent receipt."""
     columns = [
-        _CONVERSIONS[name](F.col(name)).alias(name) if name in _CONVERSIONS else name
+        f"{_CONVERSIONS[name](name)} AS {name}" if name in _CONVERSIONS else name
         for name in RETAIL_SCHEMAS[table].names
     ]
-    typed = raw.where(passes(format_rules(table))).select(*columns)
+    typed = raw.where(passes(format_rules(table))).selectExpr(*columns)
     return typed.distinct() if table == "receipts" else typed
 
 
@@ -50,11 +50,14 @@ class Retail:
 
     @classmethod
     def from_raw(cls, read_raw: TableReader) -> "Retail":
+        """Clean each all-text table when it is first used."""
         return cls(lambda table: clean(table, read_raw(table)))
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> "Retail":
-        return cls.from_raw(parquet_tables(spark, folder))
+    def open(cls, spark: SparkSession, folder: str) -> "Retail":
+        """The tables in a folder of raw Parquet tables, or in a store that files were loaded into."""
+        store = Store(spark, folder)
+        return cls(store.read) if "receipts" in store else cls.from_raw(parquet_tables(spark, folder))
 
     @property
     def cards(self) -> DataFrame:

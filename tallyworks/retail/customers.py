@@ -54,6 +54,7 @@ def customer_totals(purchases: DataFrame, *split_by: Column | str) -> DataFrame:
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
+    """Combine ``customer_totals`` that were built from different purchases."""
     return totals.groupBy("customer_id").agg(
         F.sum("purchases").alias("purchases"),
         F.sum("priced_purchases").alias("priced_purchases"),

@@ -1,5 +1,8 @@
 """How each customer relates to each product group: affinity, churn, stability, margin, discounts.
 
+Every function takes the purchase history and returns one row per customer and group.
+``group_metrics`` computes all the metrics in one pass; the others give one for less work.
+
 Affinity, churn, stability and discount share are each one division of two whole numbers. Equal
 ratios therefore give equal doubles, and offers can rank them and compare them with limits.
 """
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ranking import top_rows
-from tallyworks.retail.history import CUSTOMER_GROUP, margin
+from tallyworks.retail.history import CUSTOMER_GROUP, RECEIPT_GROUP, margin
 
 GROUP_COLUMNS = (
     *CUSTOMER_GROUP,
@@ -28,6 +31,8 @@ MAX_MARGIN_AMOUNT = 32_767
 
 # One customer's receipts of one day are summed in this many separate parts.
 _DAY_SALTS = 16
+# The terms of a history row that add up over days and groups.
+_ADDITIVE_TERMS = ("purchases", "discounted", "margin", "margins", "paid_ratio", "paid_ratios")
 
 
 @dataclass(frozen=True)
@@ -44,113 +49,149 @@ class MarginWindow:
             raise ValueError(f"margin amount must be a whole number from 0 to {MAX_MARGIN_AMOUNT}")
 
 
-def group_metrics(
-    history: DataFrame, analysis_day: date, window: MarginWindow = MarginWindow()
-) -> DataFrame:
-    """One row per customer and group; none at all for an empty margin window.
+def group_metrics(history: DataFrame, analysis_day: date, window: MarginWindow = MarginWindow()) -> DataFrame:
+    """All the metrics; no rows at all for an empty margin window.
 
     ``GROUP_COLUMNS`` are followed by the exact terms that offers need: ``group_purchase``,
     ``min_discount``, and the sum and number of all known margins.
     """
-    first_day = analysis_day - timedelta(days=window.amount)
-    days = _daily_totals(history, F.col("transaction_date").between(first_day, analysis_day))
-    groups = _summarize_days(_with_timeline(days), analysis_day)
+    groups = _per_group(
+        _timeline(history),
+        _affinity(),
+        _churn_rate(analysis_day),
+        _stability(),
+        _margin_of_last_days(analysis_day, window.amount),
+        *_discount_metrics(),
+        F.sum("purchases").alias("group_purchase"),
+        F.min("min_discount").alias("min_discount"),
+        F.sum("margin").alias("lifetime_margin"),
+        F.sum("margins").alias("known_margins"),
+    )
     if window.mode == "receipts":
-        latest = latest_receipts_margin(history, window.amount)
+        latest = margin_by_receipts(history, window.amount)
         groups = groups.drop("group_margin").join(latest, [*CUSTOMER_GROUP]).select(*groups.columns)
     return groups.where(F.lit(window.amount > 0))
 
 
-def latest_receipts_margin(history: DataFrame, receipts: int) -> DataFrame:
-    """The margin on each customer's latest ``receipts`` receipts of each group."""
+def affinity(history: DataFrame) -> DataFrame:
+    """The share of the customer's receipts that hold the group, from its first to its last day."""
+    return _per_group(_timeline(history), _affinity())
+
+
+def churn(history: DataFrame, analysis_day: date) -> DataFrame:
+    """The time since the group was last bought, counted in its usual gaps between purchases."""
+    return _per_group(_terms(history), _churn_rate(analysis_day))
+
+
+def stability(history: DataFrame) -> DataFrame:
+    """How far the gaps between purchases stray from the usual one, on average and relative to it."""
+    return _per_group(_timeline(history), _stability())
+
+
+def margin_by_days(history: DataFrame, analysis_day: date, days: int) -> DataFrame:
+    """The margin earned from ``days`` days before the analysis day through that day."""
+    return _per_group(_terms(history), _margin_of_last_days(analysis_day, days))
+
+
+def margin_by_receipts(history: DataFrame, receipts: int) -> DataFrame:
+    """The margin on the group's latest ``receipts`` receipts, and how many there were."""
     newest_first = [F.desc("transaction_date"), F.desc("transaction_id")]
-    return (
-        top_rows(history, CUSTOMER_GROUP, newest_first, receipts)
-        .groupBy(*CUSTOMER_GROUP)
-        .agg(
-            F.count("*").cast("int").alias("receipts_used"),
-            F.coalesce(F.sum(margin()), F.lit(0)).alias("group_margin"),
-        )
+    return _per_group(
+        top_rows(_terms(history), CUSTOMER_GROUP, newest_first, receipts),
+        F.expr("int(count(*)) AS receipts_used"),
+        F.expr("coalesce(sum(margin), 0) AS group_margin"),
+    )
+
+
+def discount_use(history: DataFrame) -> DataFrame:
+    """The share of discounted receipts, the smallest discount, and the mean of paid over list value."""
+    return _per_group(_terms(history), *_discount_metrics())
+
+
+def _per_group(terms: DataFrame, *metrics: Column) -> DataFrame:
+    return terms.groupBy(*CUSTOMER_GROUP).agg(*metrics)
+
+
+def _affinity() -> Column:
+    return F.expr("sum(purchases) / (max(visits_through) - min(visits_before)) AS group_affinity_index")
+
+
+def _churn_rate(analysis_day: date) -> Column:
+    first, last = F.min("transaction_date"), F.max("transaction_date")
+    idle_days, span = F.datediff(F.lit(analysis_day), last), F.datediff(last, first) + 1
+    return (idle_days * F.sum("purchases") / span).alias("group_churn_rate")
+
+
+def _stability() -> Column:
+    """With ``n`` purchases in ``span`` days, a gap deviates by ``|gap * n - span| / span``.
+
+    Of the purchases that share a timeline row, all but the first follow a gap of zero.
+    """
+    deviations = F.expr("sum(coalesce(abs(gap * group_purchases - span), 0) + (purchases - 1) * span)")
+    mean = F.try_divide(deviations, F.max("span") * (F.sum("purchases") - 1))
+    return F.coalesce(mean, F.lit(0.0)).alias("group_stability_index")
+
+
+def _margin_of_last_days(analysis_day: date, days: int) -> Column:
+    in_window = F.col("transaction_date").between(analysis_day - timedelta(days=days), analysis_day)
+    return F.coalesce(F.sum(F.when(in_window, F.col("margin"))), F.lit(0)).alias("group_margin")
+
+
+def _discount_metrics() -> list[Column]:
+    return [
+        F.expr("sum(discounted) / sum(purchases) AS group_discount_share"),
+        F.expr("coalesce(double(min(min_discount)), 0) AS group_minimum_discount"),
+        F.expr("try_divide(sum(paid_ratio), sum(paid_ratios)) AS group_average_discount"),
+    ]
+
+
+def _terms(history: DataFrame) -> DataFrame:
+    """What each history row adds to the metrics. ``margins`` and ``paid_ratios`` count known values."""
+    paid_ratio = F.expr("try_divide(double(group_sum_paid), double(group_summ))")
+    return history.withColumns({"margin": margin(), "paid_ratio": paid_ratio}).selectExpr(
+        *RECEIPT_GROUP,
+        "1 AS purchases",
+        "int(discounted IS TRUE) AS discounted",
+        "min_discount",
+        "margin",
+        "int(group_sum_paid IS NOT NULL AND group_cost IS NOT NULL) AS margins",
+        "paid_ratio",
+        "int(paid_ratio IS NOT NULL) AS paid_ratios",
     )
 
 
-def _daily_totals(history: DataFrame, in_window: Column) -> DataFrame:
+def _daily_terms(history: DataFrame) -> DataFrame:
     """Shrink the history to a few rows per customer, day and group.
 
     After this, a customer's rows are bounded by the calendar and the catalogue, however many
     receipts they have. ``visits`` counts each receipt under just one of its groups.
     """
     day_part = ["customer_id", "transaction_date", "salt"]
-    receipt = Window.partitionBy(*day_part, "transaction_id").orderBy("group_id")
-    paid_ratio = F.try_divide(F.col("group_sum_paid").cast("double"), F.col("group_summ").cast("double"))
+    receipt = Window.partitionBy("transaction_id", *day_part).orderBy("group_id")
     return (
-        history.withColumns(
-            {
-                "salt": F.pmod(F.xxhash64("transaction_id"), _DAY_SALTS),
-                "margin": margin(),
-                "paid_ratio": paid_ratio,
-            }
-        )
+        _terms(history)
+        .withColumn("salt", F.pmod(F.xxhash64("transaction_id"), _DAY_SALTS))
         .repartition(*day_part)
-        .withColumn("opens_receipt", F.row_number().over(receipt) == 1)
+        .withColumn("visits", (F.row_number().over(receipt) == 1).cast("int"))
         .groupBy(*day_part, "group_id")
         .agg(
-            F.count("*").alias("purchases"),
-            F.count_if("opens_receipt").alias("visits"),
-            F.count_if("discounted").alias("discounted"),
+            *(F.sum(term).alias(term) for term in (*_ADDITIVE_TERMS, "visits")),
             F.min("min_discount").alias("min_discount"),
-            F.sum("margin").alias("margin"),
-            F.count("margin").alias("margins"),
-            F.sum("paid_ratio").alias("paid_ratio"),
-            F.count("paid_ratio").alias("paid_ratios"),
         )
-        .withColumn("in_window", in_window)
     )
 
 
-def _with_timeline(days: DataFrame) -> DataFrame:
-    """Add the customer's visits before and through each day, and the regularity of the group.
-
-    With ``n`` purchases in ``span`` days, a gap deviates from the usual one by
-    ``|gap * n - span| / span``. ``deviation`` sums those numerators for the row's purchases, of
-    which all but the first follow a gap of zero.
-    """
+def _timeline(history: DataFrame) -> DataFrame:
+    """The daily terms with the customer's running visits, and the group's gaps, span and purchases."""
     through_day = Window.partitionBy("customer_id").orderBy("day")
     before_day = through_day.rangeBetween(Window.unboundedPreceding, -1)
     group = Window.partitionBy(*CUSTOMER_GROUP).orderBy("day")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    timeline = {
+    running = {
         "visits_through": F.sum("visits").over(through_day),
         "visits_before": F.coalesce(F.sum("visits").over(before_day), F.lit(0)),
         "gap": F.col("day") - F.lag("day").over(group),
         "span": F.max("day").over(whole_group) - F.min("day").over(whole_group) + 1,
         "group_purchases": F.sum("purchases").over(whole_group),
     }
-    after_gap = F.abs(F.col("gap") * F.col("group_purchases") - F.col("span"))
-    deviation = F.coalesce(after_gap, F.lit(0)) + (F.col("purchases") - 1) * F.col("span")
-    return (
-        days.withColumn("day", F.unix_date("transaction_date"))
-        .withColumns(timeline)
-        .withColumn("deviation", deviation)
-    )
-
-
-def _summarize_days(days: DataFrame, analysis_day: date) -> DataFrame:
-    purchases, span, min_discount = F.sum("purchases"), F.max("span"), F.min("min_discount")
-    visits_in_period = F.max("visits_through") - F.min("visits_before")
-    idle_days = F.datediff(F.lit(analysis_day), F.max("transaction_date"))
-    stability = F.try_divide(F.sum("deviation"), span * (purchases - 1))
-    window_margin = F.sum(F.when(F.col("in_window"), F.col("margin")))
-    return days.groupBy(*CUSTOMER_GROUP).agg(
-        (purchases / visits_in_period).alias("group_affinity_index"),
-        (idle_days * purchases / span).alias("group_churn_rate"),
-        F.coalesce(stability, F.lit(0.0)).alias("group_stability_index"),
-        F.coalesce(window_margin, F.lit(0)).alias("group_margin"),
-        (F.sum("discounted") / purchases).alias("group_discount_share"),
-        F.coalesce(min_discount.cast("double"), F.lit(0.0)).alias("group_minimum_discount"),
-        F.try_divide(F.sum("paid_ratio"), F.sum("paid_ratios")).alias("group_average_discount"),
-        purchases.alias("group_purchase"),
-        min_discount.alias("min_discount"),
-        F.sum("margin").alias("lifetime_margin"),
-        F.sum("margins").alias("known_margins"),
-    )
+    return _daily_terms(history).withColumn("day", F.unix_date("transaction_date")).withColumns(running)

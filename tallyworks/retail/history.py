@@ -16,10 +16,15 @@ RECEIPT_GROUP = ("customer_id", "transaction_id", "transaction_date", "group_id"
 HISTORY_COLUMNS = (*RECEIPT_GROUP, "group_cost", "group_summ", "group_sum_paid")
 
 
+def lines_of(lines: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The lines that belong to one of the ``purchases``, with its customer, day and store."""
+    receipts = purchases.select("transaction_id", "customer_id", "transaction_date", "store_id")
+    return lookup(lines, receipts, ["transaction_id"])
+
+
 def price_lines(lines: DataFrame, purchases: DataFrame, stocked: DataFrame) -> DataFrame:
     """The lines of ``purchases`` whose SKU is in their store's assortment, with group and price."""
-    receipts = purchases.select("transaction_id", "customer_id", "transaction_date", "store_id")
-    return lookup(lookup(lines, receipts, ["transaction_id"]), stocked, ["store_id", "sku_id"])
+    return lookup(lines_of(lines, purchases), stocked, ["store_id", "sku_id"])
 
 
 def counted_lines(retail: Retail) -> DataFrame:

@@ -25,7 +25,7 @@ from tallyworks.operators.ranking import top_rows
 from tallyworks.retail import customers
 from tallyworks.retail.catalog import assortment, with_group_name
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.history import MARGIN_PLACES, counted_lines
+from tallyworks.retail.history import MARGIN_PLACES, lines_of
 
 # Discounts are offered in steps of this many percent.
 DEPTH_STEP = 5
@@ -45,6 +45,9 @@ class AverageCheckTerms:
     max_discount_share: Number
     margin_share: Number
 
+    def __post_init__(self):
+        _refuse_negative(factor=self.factor, margin_share=self.margin_share)
+
 
 @dataclass(frozen=True)
 class VisitTerms:
@@ -62,6 +65,11 @@ class VisitTerms:
     max_discount_percent: Number
     margin_percent: Number
 
+    def __post_init__(self):
+        _refuse_negative(added_visits=self.added_visits, margin_percent=self.margin_percent)
+        if self.start > self.end:
+            raise ValueError("the campaign must not end before it starts")
+
 
 @dataclass(frozen=True)
 class CrossSellTerms:
@@ -77,6 +85,9 @@ class CrossSellTerms:
     margin_percent: Number = 500
     max_sku_share: Number = 1
 
+    def __post_init__(self):
+        _refuse_negative(groups=self.groups, margin_percent=self.margin_percent)
+
 
 def average_check_by_period(
     retail: Retail, groups: DataFrame, first_day: date, last_day: date, terms: AverageCheckTerms
@@ -122,34 +133,18 @@ def visit_frequency(
     )
 
 
-def cross_sell(
-    retail: Retail, groups: DataFrame, analysis_time: datetime, terms: CrossSellTerms
-) -> DataFrame:
-    """Offers on products that the customer has tried and that earn most in their primary store."""
-    stores = customers.primary_store(customers.purchases_of(retail, analysis_time.date()))
-    eligible = groups.where(
-        F.col("min_discount").isNotNull()
-        & (F.col("group_churn_rate") <= float(terms.max_churn))
-        & (F.col("group_stability_index") < float(terms.max_stability))
-    ).join(stores.select("customer_id", F.col("primary_store").alias("store_id")), "customer_id")
+def cross_sell(retail: Retail, groups: DataFrame, analysis_time: datetime, terms: CrossSellTerms) -> DataFrame:
+    """Offers on products that the customer has tried and that earn most in their primary store.
 
-    shelf = ["store_id", "group_id"]
-    markup = F.col("retail_price") - F.col("purchase_price")
-    best_skus = top_rows(assortment(retail), shelf, [markup.desc()], keep_ties=True)
-    stocked = lookup(eligible, best_skus, shelf, "semi")
-    favourites = top_rows(stocked, ["customer_id"], _favourite_first(), terms.groups)
-
-    depth = _depth_rounded_up()
-    cover = surplus(terms.margin_percent, markup, depth * F.col("retail_price"), AMOUNT_PLACES)
-    candidates = (
-        lookup(favourites, best_skus, shelf)
-        .where((F.col("retail_price") > 0) & (cover >= 0))
-        .select("customer_id", "sku_id", "group_purchase", depth.cast("bigint").alias("offer_discount_depth"))
-    )
-    bought = counted_lines(retail).select("customer_id", "sku_id", "transaction_id")
+    Lines are narrowed to the candidate products before they meet the prices, so few are shuffled twice.
+    """
+    stocked = assortment(retail)
+    stores = customers.primary_store(customers.purchases_of(retail, analysis_time.date()))
+    candidates = _cross_sell_candidates(groups, stores, stocked, terms)
+    lines = lines_of(retail.lines, customers.purchases_of(retail))
+    tried = lookup(lookup(lines, candidates, ["customer_id", "sku_id"]), stocked, ["store_id", "sku_id"])
     offers = (
-        lookup(bought, candidates, ["customer_id", "sku_id"])
-        .groupBy(*candidates.columns)
+        tried.groupBy(*candidates.columns)
         .agg(F.count_distinct("transaction_id").alias("sku_receipts"))
         .where(F.col("sku_receipts") / F.col("group_purchase") <= float(terms.max_sku_share))
     )
@@ -199,6 +194,37 @@ def _average_check_offers(
     )
 
 
+def _cross_sell_candidates(
+    groups: DataFrame, stores: DataFrame, stocked: DataFrame, terms: CrossSellTerms
+) -> DataFrame:
+    """In each favourite group, the primary store's most marked-up products that can bear the discount."""
+    eligible = groups.where(
+        F.col("min_discount").isNotNull()
+        & (F.col("group_churn_rate") <= float(terms.max_churn))
+        & (F.col("group_stability_index") < float(terms.max_stability))
+    ).join(stores.select("customer_id", F.col("primary_store").alias("store_id")), "customer_id")
+
+    shelf = ["store_id", "group_id"]
+    markup = F.col("retail_price") - F.col("purchase_price")
+    best_skus = top_rows(stocked, shelf, [markup.desc()], keep_ties=True)
+    available = lookup(eligible, best_skus, shelf, "semi")
+    favourites = top_rows(available, ["customer_id"], _favourite_first(), terms.groups)
+
+    depth = _depth_rounded_up()
+    cover = surplus(terms.margin_percent, markup, depth * F.col("retail_price"), AMOUNT_PLACES)
+    return (
+        lookup(favourites, best_skus, shelf)
+        .where((F.col("retail_price") > 0) & (cover >= 0))
+        .select("customer_id", "sku_id", "group_purchase", depth.cast("bigint").alias("offer_discount_depth"))
+    )
+
+
+def _refuse_negative(**terms: Number) -> None:
+    for name, value in terms.items():
+        if value < 0:
+            raise ValueError(f"{name} must not be negative")
+
+
 def _favourite_first() -> list[Column]:
     return [F.desc("group_affinity_index"), F.asc("group_id")]
 

@@ -1,8 +1,6 @@
 """Checks that tell the shops what to correct in their data."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.exact import Number, as_decimal
@@ -20,20 +18,15 @@ PHONE_PATTERN = r"\+7[0-9]{10}"
 GROUP_ID_PATTERN = r"[0-9]+"
 WORDLESS_PATTERN = r"[0-9+_@.-]+"
 
-
-def _has_words(text: Column) -> Column:
-    return ~matches(text, WORDLESS_PATTERN)
-
-
 # Breaking one of these is reported, but does not keep a row out of the analytics.
 CONTENT_RULES = [
-    Rule("customer_name", "person_name", partial(matches, pattern=PERSON_NAME_PATTERN)),
-    Rule("customer_surname", "person_name", partial(matches, pattern=PERSON_NAME_PATTERN)),
-    Rule("customer_primary_email", "email", partial(matches, pattern=EMAIL_PATTERN)),
-    Rule("customer_primary_phone", "phone", partial(matches, pattern=PHONE_PATTERN)),
-    Rule("sku_name", "product_name", _has_words),
-    Rule("group_name", "product_name", _has_words),
-    Rule("group_id", "digits", partial(matches, pattern=GROUP_ID_PATTERN)),
+    Rule("customer_name", "person_name", matches("customer_name", PERSON_NAME_PATTERN)),
+    Rule("customer_surname", "person_name", matches("customer_surname", PERSON_NAME_PATTERN)),
+    Rule("customer_primary_email", "email", matches("customer_primary_email", EMAIL_PATTERN)),
+    Rule("customer_primary_phone", "phone", matches("customer_primary_phone", PHONE_PATTERN)),
+    Rule("sku_name", "product_name", f"NOT {matches('sku_name', WORDLESS_PATTERN)}"),
+    Rule("group_name", "product_name", f"NOT {matches('group_name', WORDLESS_PATTERN)}"),
+    Rule("group_id", "digits", matches("group_id", GROUP_ID_PATTERN)),
 ]
 
 # Each key, under the name of the problem that an unmatched use of it has.

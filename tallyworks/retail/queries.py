@@ -1,65 +1,81 @@
-"""The retail reports at their standard settings, each run on a folder of Parquet tables."""
+"""The retail reports, each run on a folder that ``Retail.open`` can read.
 
-from datetime import datetime, timedelta
+A *purchase* is a well-formed, dated receipt whose card belongs to a customer; a resent receipt
+counts once. Customer reports see purchases through the analysis day. The purchase history, and
+the group reports built on it, also see later ones. Ids are text, and ties between them are
+settled in text order.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.retail import baskets, customers, groups, history, offers, quality, segments
-from tallyworks.retail.campaign import Campaign
 from tallyworks.retail.cleaning import Retail
+from tallyworks.retail.history import CUSTOMER_GROUP
+from tallyworks.retail.settings import STANDARD, RetailSettings
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import parquet_tables
 
-ANALYSIS_TIME = datetime(2022, 9, 20, 12)
-ANALYSIS_DAY = ANALYSIS_TIME.date()
-CAMPAIGN = Campaign()
+
+def customer_metrics(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Each customer's average receipt, days per visit and days since the last visit."""
+    return _metrics(spark, folder, settings).select(*customers.METRIC_COLUMNS)
+
+
+def average_check_segment(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Customers by spend: the top tenth is High, the next quarter Medium and the rest Low."""
+    ranked = segments.with_average_check_segment(_metrics(spark, folder, settings))
+    return ranked.select("customer_id", "average_check", "average_check_segment")
+
+
+def frequency_segment(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Customers by days per visit: a tenth come Often, a quarter Occasionally and the rest Rarely."""
+    ranked = segments.with_frequency_segment(_metrics(spark, folder, settings))
+    return ranked.select("customer_id", "frequency", "frequency_segment")
 
 
-def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's average receipt, days between visits and days since the last one."""
-    metrics = customers.customer_metrics(Retail.from_parquet(spark, folder), ANALYSIS_TIME)
-    return metrics.select(*customers.METRIC_COLUMNS)
+def churn_segment(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Customers by visits missed: up to two is a Low risk, up to five Medium, anything else High."""
+    rated = segments.with_churn_segment(_metrics(spark, folder, settings))
+    return rated.select("customer_id", "churn_rate", "churn_segment")
 
 
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's levels of spend, frequency and churn risk, and the segment they make."""
-    metrics = customers.customer_metrics(Retail.from_parquet(spark, folder), ANALYSIS_TIME)
-    return segments.with_segments(metrics).select(*segments.SEGMENT_COLUMNS)
+def customer_segments(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Each customer's levels of spend, frequency and churn risk, and which of 27 segments they make."""
+    return segments.with_segments(_metrics(spark, folder, settings)).select(*segments.SEGMENT_COLUMNS)
 
 
-def store_share(spark: SparkSession, folder: str) -> DataFrame:
+def store_share(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """How each customer's visits divide among stores."""
-    retail = Retail.from_parquet(spark, folder)
-    return customers.store_share(customers.purchases_of(retail, ANALYSIS_DAY))
+    return customers.store_share(customers.purchases_of(Retail.open(spark, folder), settings.analysis_day))
 
 
-def primary_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's main store, following a recent move."""
-    retail = Retail.from_parquet(spark, folder)
-    return customers.primary_store(customers.purchases_of(retail, ANALYSIS_DAY))
+def primary_store(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Each customer's main store: that of their last three visits, or else their most visited."""
+    return customers.primary_store(customers.purchases_of(Retail.open(spark, folder), settings.analysis_day))
 
 
-def customers_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The full profile of every customer."""
-    return segments.customer_profiles(Retail.from_parquet(spark, folder), ANALYSIS_TIME)
+def customers_view(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """The full profile of every customer: metrics, segments and primary store."""
+    return segments.customer_profiles(Retail.open(spark, folder), settings.analysis_time)
 
 
-def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """How customers moved between segments over the last year."""
-    year_before = ANALYSIS_TIME.replace(year=ANALYSIS_TIME.year - 1)
-    return segments.segment_migration(Retail.from_parquet(spark, folder), year_before, ANALYSIS_TIME)
+def segment_migration(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """How many customers moved from each segment to each other since the earlier analysis."""
+    retail = Retail.open(spark, folder)
+    return segments.segment_migration(retail, settings.earlier_analysis_time, settings.analysis_time)
 
 
-def segment_group_margins(spark: SparkSession, folder: str) -> DataFrame:
-    """The product groups that earn the margin in each segment."""
-    return segments.segment_group_margins(Retail.from_parquet(spark, folder), ANALYSIS_TIME)
+def segment_group_margins(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """The product groups that earn the margin in each segment, best first."""
+    return segments.segment_group_margins(Retail.open(spark, folder), settings.analysis_time)
 
 
-def approx_segment_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the spend and frequency at which segments change."""
-    metrics = customers.customer_metrics(Retail.from_parquet(spark, folder), ANALYSIS_TIME)
-    return segments.approx_segment_cutoffs(metrics)
+def approx_segment_cutoffs(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Estimates of the spend and frequency at which segments change, without ranking everyone."""
+    return segments.approx_segment_cutoffs(_metrics(spark, folder, settings))
 
 
 def purchase_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,91 +84,122 @@ def purchase_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """When and how often each customer buys each product group."""
+    """When and how often each customer buys each product group, and their smallest discount."""
     return history.purchase_periods(_history(spark, folder)).drop("min_discount")
 
 
 def approx_group_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates of the customers that each product group reaches per period."""
+    """Estimates of the customers that each product group reaches per month, per year and overall."""
     return history.approx_group_reach(_history(spark, folder))
 
 
-def groups_view(spark: SparkSession, folder: str) -> DataFrame:
+def groups_view(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """Affinity, churn, stability, margin and discount use per customer and product group."""
-    return _group_metrics(Retail.from_parquet(spark, folder)).select(*groups.GROUP_COLUMNS)
+    return _group_metrics(Retail.open(spark, folder), settings).select(*groups.GROUP_COLUMNS)
 
 
-def group_margin_by_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The margin on each customer's latest five receipts of each product group."""
-    return groups.latest_receipts_margin(_history(spark, folder), receipts=5)
+def group_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of a customer's receipts that hold a group, while they were buying it."""
+    return groups.affinity(_history(spark, folder))
 
 
-def offer_average_check_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    """Offers for raising the average receipt of the measured period."""
-    retail = Retail.from_parquet(spark, folder)
-    return offers.average_check_by_period(
-        retail,
-        _group_metrics(retail),
-        CAMPAIGN.first_measured_day,
-        CAMPAIGN.last_measured_day,
-        CAMPAIGN.average_check,
-    )
+def group_churn(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """How many of their usual purchases of a group each customer has missed since the last."""
+    return groups.churn(_history(spark, folder), settings.analysis_day)
 
 
-def offer_average_check_by_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Offers for raising the average of each card's latest receipts."""
-    retail = Retail.from_parquet(spark, folder)
-    return offers.average_check_by_count(
-        retail, _group_metrics(retail), CAMPAIGN.receipts_per_card, CAMPAIGN.average_check
-    )
+def group_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How irregularly each customer buys each group; 0 for a single purchase."""
+    return groups.stability(_history(spark, folder))
+
+
+def group_margin_by_days(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """The margin earned per customer and group in the last days before the analysis."""
+    return groups.margin_by_days(_history(spark, folder), settings.analysis_day, settings.margin_days)
+
+
+def group_margin_by_transactions(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """The margin on each customer's latest receipts of each group."""
+    return groups.margin_by_receipts(_history(spark, folder), settings.margin_receipts)
 
 
-def offer_visit_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """Offers for visiting more often during the campaign."""
-    retail = Retail.from_parquet(spark, folder)
-    return offers.visit_frequency(retail, _group_metrics(retail), ANALYSIS_TIME, CAMPAIGN.visits)
+def group_discount_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraction of a customer's purchases of a group that had a discounted line."""
+    return groups.discount_use(_history(spark, folder)).select(*CUSTOMER_GROUP, "group_discount_share")
 
 
-def offer_cross_sell(spark: SparkSession, folder: str) -> DataFrame:
-    """Offers on the most profitable products of each customer's favourite groups."""
-    retail = Retail.from_parquet(spark, folder)
-    return offers.cross_sell(retail, _group_metrics(retail), ANALYSIS_TIME, CAMPAIGN.cross_sell)
+def group_minimum_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest discount, as a fraction, that each customer took in each group; 0 without any."""
+    return groups.discount_use(_history(spark, folder)).select(*CUSTOMER_GROUP, "group_minimum_discount")
 
 
-def offer_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+def group_average_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean fraction of the list value that each customer paid in each group; 1 is full price."""
+    return groups.discount_use(_history(spark, folder)).select(*CUSTOMER_GROUP, "group_average_discount")
+
+
+def offer_average_check_by_period(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Offers of a group discount for beating the average receipt of the measured period."""
+    retail = Retail.open(spark, folder)
+    return settings.campaign.by_period_offers(retail, _group_metrics(retail, settings))
+
+
+def offer_average_check_by_count(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Offers of a group discount for beating the average of each card's latest receipts."""
+    retail = Retail.open(spark, folder)
+    return settings.campaign.by_count_offers(retail, _group_metrics(retail, settings))
+
+
+def offer_visit_frequency(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Offers of a group discount for visiting more often during the campaign."""
+    retail, terms = Retail.open(spark, folder), settings.campaign.visits
+    return offers.visit_frequency(retail, _group_metrics(retail, settings), settings.analysis_time, terms)
+
+
+def offer_cross_sell(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Offers on the most profitable products of each customer's favourite groups in their store."""
+    retail, terms = Retail.open(spark, folder), settings.campaign.cross_sell
+    return offers.cross_sell(retail, _group_metrics(retail, settings), settings.analysis_time, terms)
+
+
+def offer_fulfilment(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """Which customers reached their receipt target after the measured period, and when."""
     return offers.offer_fulfilment(
-        Retail.from_parquet(spark, folder),
-        materialize(offer_average_check_by_period(spark, folder)),
-        since=CAMPAIGN.last_measured_day + timedelta(days=1),
+        Retail.open(spark, folder),
+        materialize(offer_average_check_by_period(spark, folder, settings)),
+        since=settings.campaign.last_measured_day + timedelta(days=1),
     )
 
 
-def sku_basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Products that were bought together at least three times."""
-    return baskets.basket_pairs(Retail.from_parquet(spark, folder), min_baskets=3)
+def sku_basket_pairs(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """Products that are bought together, with their lift, as candidates for cross-selling."""
+    return baskets.basket_pairs(Retail.open(spark, folder), settings.min_shared_baskets)
 
 
 def receipt_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Receipts whose total disagrees with their lines."""
-    return quality.reconcile_receipts(Retail.from_parquet(spark, folder))
+    """Receipts whose total, which customer metrics use, disagrees with the lines that group metrics use."""
+    return quality.reconcile_receipts(Retail.open(spark, folder))
 
 
-def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the rows that break a rule, and count each failing value."""
+def retail_validate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each value of the raw Parquet tables that breaks a rule, counted from the stored failing rows."""
     with Store.for_run(spark, "retail-validation").commit() as commit:
         breakers = commit.replace("rule_breakers", quality.rule_breakers(parquet_tables(spark, folder)))
     return quality.bad_values(breakers)
 
 
-def validate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated keys and ids that point nowhere."""
+def retail_validate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys, repeated prices and ids that point nowhere in the raw Parquet tables."""
     return quality.key_problems(parquet_tables(spark, folder))
 
 
+def _metrics(spark: SparkSession, folder: str, settings: RetailSettings) -> DataFrame:
+    return customers.customer_metrics(Retail.open(spark, folder), settings.analysis_time)
+
+
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.purchase_history(Retail.from_parquet(spark, folder))
+    return history.purchase_history(Retail.open(spark, folder))
 
 
-def _group_metrics(retail: Retail) -> DataFrame:
-    return groups.group_metrics(history.purchase_history(retail), ANALYSIS_DAY)
+def _group_metrics(retail: Retail, settings: RetailSettings) -> DataFrame:
+    return groups.group_metrics(history.purchase_history(retail), settings.analysis_day, settings.margin)

@@ -90,10 +90,10 @@ def with_segments(metrics: DataFrame) -> DataFrame:
 
 
 def customer_profiles(retail: Retail, analysis_time: datetime) -> DataFrame:
-    """Metrics, segments and primary store of every customer."""
-    segmented = with_segments(customers.customer_metrics(retail, analysis_time))
-    stores = customers.primary_store(customers.purchases_of(retail, analysis_time.date()))
-    return segmented.join(stores, "customer_id").select(
+    """Metrics, segments and primary store of every customer, from one scan of the receipts."""
+    purchases = customers.purchases_of(retail, analysis_time.date())
+    totals = customers.customer_totals(purchases).join(customers.primary_store(purchases), "customer_id")
+    return with_segments(customers.with_metrics(totals, analysis_time)).select(
         "customer_id", *(F.col(name).alias(f"customer_{name}") for name in _PROFILE_COLUMNS)
     )
 

@@ -19,6 +19,11 @@ def sum_by_pair(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*PAIR).agg(F.sum(_amount()).alias("points_amount"))
 
 
+def opening_balances(school: School) -> DataFrame:
+    """Each pair's balance before any of the logged reviews."""
+    return sum_by_pair(ledger_rows(school))
+
+
 def transfers(reviews: DataFrame, checks: DataFrame) -> DataFrame:
     """The points that the Start rows among the peer-review log rows ``reviews`` move, per pair."""
     starts = reviews.where(F.col("status") == START).dropna(subset="checking_peer")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import union_all
-from tallyworks.operators.quality import Key, Rule, failing_rows, key_findings, not_null
+from tallyworks.operators.quality import Key, Rule, failing_rows, key_findings, not_null, one_of
 from tallyworks.school.records import ENTRY, EXIT, SOURCES, STATUSES
 from tallyworks.sources.tables import TableReader
 
-_STATUS = Rule("status", "status", lambda status: status.isin(*STATUSES))
+_STATUS = one_of("status", "status", STATUSES)
 _LINK = [not_null("link_id"), not_null("peer1"), not_null("peer2")]
 
 RULES = {
@@ -17,7 +17,7 @@ RULES = {
     "checks": [not_null("check_id"), not_null("peer"), not_null("task"), not_null("check_date")],
     "p2p": [not_null("log_id"), not_null("check_id"), not_null("checking_peer"), _STATUS],
     "auto": [not_null("log_id"), _STATUS],
-    "xp": [not_null("log_id"), Rule("xp_amount", "not_negative", lambda amount: amount >= 0)],
+    "xp": [not_null("log_id"), Rule("xp_amount", "not_negative", "xp_amount >= 0")],
     "friend": _LINK,
     "recommend": _LINK,
     "points": _LINK,
@@ -25,7 +25,8 @@ RULES = {
         not_null("track_id"),
         not_null("peer"),
         not_null("track_date"),
-        Rule("state", "entry_or_exit", lambda state: state.isin(ENTRY, EXIT), required=True),
+        not_null("state"),
+        one_of("state", "entry_or_exit", (ENTRY, EXIT)),
     ],
 }
 

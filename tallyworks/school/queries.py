@@ -1,191 +1,193 @@
-"""The school's reports at their standard settings, each run on a folder of Parquet tables."""
+"""The school's reports, each run on a folder that ``School.open`` can read.
+
+Nicknames, titles and statuses match exactly, and a tie goes to the smallest nickname. Reports use
+the records as they are stored, including those that the validation reports object to.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.school import attendance, experience, outcomes, points, progress, quality, scorecard, social
 from tallyworks.school.records import School
-from tallyworks.school.reports import ReportSettings
+from tallyworks.school.settings import STANDARD, SchoolSettings
 from tallyworks.sources.store import Store
 
-SETTINGS = ReportSettings()
-
 
 def check_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each check succeeded, failed or is pending."""
-    return outcomes.check_outcomes(School.from_parquet(spark, folder)).select(*outcomes.OUTCOME_COLUMNS)
+    return outcomes.check_outcomes(School.open(spark, folder)).select(*outcomes.OUTCOME_COLUMNS)
 
 
 def check_success_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The overall pass and fail rates of checks."""
-    return outcomes.check_success_rates(School.from_parquet(spark, folder))
+    return outcomes.check_success_rates(School.open(spark, folder))
 
 
 def birthday_check_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The pass and fail rates of checks taken on the peer's birthday."""
-    return outcomes.birthday_check_rates(School.from_parquet(spark, folder))
+    return outcomes.birthday_check_rates(School.open(spark, folder))
 
 
 def most_checked_task_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The most attempted task of each day."""
-    return outcomes.most_checked_task_per_day(School.from_parquet(spark, folder))
+    return outcomes.most_checked_task_per_day(School.open(spark, folder))
 
 
-def lucky_days(spark: SparkSession, folder: str) -> DataFrame:
+def lucky_days(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The days with an unbroken run of successful checks."""
-    return outcomes.lucky_days(School.from_parquet(spark, folder), SETTINGS.lucky_run)
+    return outcomes.lucky_days(School.open(spark, folder), settings.lucky_run)
 
 
 def last_p2p_duration(spark: SparkSession, folder: str) -> DataFrame:
     """The length of the most recently started peer review that has finished."""
-    return outcomes.last_review_duration(School.from_parquet(spark, folder))
+    return outcomes.last_review_duration(School.open(spark, folder))
 
 
 def review_log_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The checks whose log breaks the review procedure."""
-    return outcomes.audit_review_log(School.from_parquet(spark, folder))
+    return outcomes.audit_review_log(School.open(spark, folder))
 
 
 def successful_check_xp(spark: SparkSession, folder: str) -> DataFrame:
     """Every successful check with the experience awarded for it."""
-    return experience.successful_check_xp(School.from_parquet(spark, folder))
+    return experience.successful_check_xp(School.open(spark, folder))
 
 
 def total_xp(spark: SparkSession, folder: str) -> DataFrame:
     """Each peer's experience, counting their best result per task."""
-    return experience.total_xp(School.from_parquet(spark, folder))
+    return experience.total_xp(School.open(spark, folder))
 
 
 def top_xp_peer(spark: SparkSession, folder: str) -> DataFrame:
     """The peer with the most experience."""
-    return experience.top_xp_peer(School.from_parquet(spark, folder))
+    return experience.top_xp_peer(School.open(spark, folder))
 
 
 def pair_point_balance(spark: SparkSession, folder: str) -> DataFrame:
     """One net balance of points per pair of peers."""
-    return points.pair_point_balance(School.from_parquet(spark, folder))
+    return points.pair_point_balance(School.open(spark, folder))
 
 
 def points_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each peer's net gain or loss of points."""
-    return points.points_change(School.from_parquet(spark, folder))
+    return points.points_change(School.open(spark, folder))
 
 
 def points_change_from_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each peer's net points by way of the pair balances."""
-    return points.points_change_from_pairs(School.from_parquet(spark, folder))
+    return points.points_change_from_pairs(School.open(spark, folder))
 
 
 def task_depth(spark: SparkSession, folder: str) -> DataFrame:
     """How many tasks must be passed before each task."""
-    return progress.task_depth(School.from_parquet(spark, folder))
+    return progress.task_depth(School.open(spark, folder))
 
 
-def block_completion(spark: SparkSession, folder: str) -> DataFrame:
+def block_completion(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The peers who finished a whole block of tasks, and when."""
-    return progress.block_completion(School.from_parquet(spark, folder), SETTINGS.completed_block)
+    return progress.block_completion(School.open(spark, folder), settings.completed_block)
 
 
-def block_participation(spark: SparkSession, folder: str) -> DataFrame:
+def block_participation(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The shares of peers who started each of two blocks, both, or neither."""
-    return progress.block_participation(School.from_parquet(spark, folder), *SETTINGS.compared_blocks)
+    return progress.block_participation(School.open(spark, folder), *settings.compared_blocks)
 
 
-def passed_two_not_third(spark: SparkSession, folder: str) -> DataFrame:
+def passed_two_not_third(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The peers who passed two given tasks but not a third."""
-    school = School.from_parquet(spark, folder)
-    return progress.passed_two_not_third(school, *SETTINGS.passed_tasks, SETTINGS.unpassed_task)
+    school = School.open(spark, folder)
+    return progress.passed_two_not_third(school, *settings.passed_tasks, settings.unpassed_task)
 
 
 def top_peer_by_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """The peer who has passed the most tasks."""
-    return progress.top_peer_by_tasks(School.from_parquet(spark, folder))
+    return progress.top_peer_by_tasks(School.open(spark, folder))
 
 
 def task_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many peers try and pass each task, and how long its reviews take."""
-    return progress.task_funnel(School.from_parquet(spark, folder))
+    return progress.task_funnel(School.open(spark, folder))
 
 
 def missing_prerequisites(spark: SparkSession, folder: str) -> DataFrame:
     """The attempts made before all the tasks above were passed."""
-    return progress.missing_prerequisites(School.from_parquet(spark, folder))
+    return progress.missing_prerequisites(School.open(spark, folder))
 
 
-def top_peers_by_friends(spark: SparkSession, folder: str) -> DataFrame:
+def top_peers_by_friends(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The ten peers with the most friends."""
-    return social.top_peers_by_friends(School.from_parquet(spark, folder), count=10)
+    return social.top_peers_by_friends(School.open(spark, folder), settings.most_befriended)
 
 
 def recommended_reviewer(spark: SparkSession, folder: str) -> DataFrame:
     """The reviewer whom each peer's friends recommend most."""
-    return social.recommended_reviewer(School.from_parquet(spark, folder))
+    return social.recommended_reviewer(School.open(spark, folder))
 
 
 def friend_circles(spark: SparkSession, folder: str) -> DataFrame:
     """The circles of peers that friendships connect."""
-    return social.friend_circles(School.from_parquet(spark, folder))
+    return social.friend_circles(School.open(spark, folder))
 
 
 def reviewer_reputation(spark: SparkSession, folder: str) -> DataFrame:
     """Each peer's standing as a reviewer, weighted by the standing of those who recommend them."""
-    return social.reviewer_reputation(School.from_parquet(spark, folder))
+    return social.reviewer_reputation(School.open(spark, folder))
 
 
 def peers_stayed_all_day(spark: SparkSession, folder: str) -> DataFrame:
     """For each day, the peers who came once and did not step out before leaving."""
-    return attendance.peers_stayed_all_day(School.from_parquet(spark, folder).swipes)
+    return attendance.peers_stayed_all_day(School.open(spark, folder).swipes)
 
 
-def early_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def early_arrivals(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The peers who repeatedly entered before a given time."""
-    swipes = School.from_parquet(spark, folder).swipes
-    return attendance.early_arrivals(swipes, SETTINGS.early_before, SETTINGS.early_entries)
+    swipes = School.open(spark, folder).swipes
+    return attendance.early_arrivals(swipes, settings.early_before, settings.early_entries)
 
 
-def frequent_leavers(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_leavers(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The peers who left campus repeatedly in recent days."""
-    swipes = School.from_parquet(spark, folder).swipes
-    return attendance.frequent_leavers(swipes, SETTINGS.today, SETTINGS.recent_days, SETTINGS.allowed_exits)
+    swipes = School.open(spark, folder).swipes
+    return attendance.frequent_leavers(swipes, settings.today, settings.recent_days, settings.allowed_exits)
 
 
 def early_entry_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's share of entries before noon."""
-    school = School.from_parquet(spark, folder)
+    school = School.open(spark, folder)
     return attendance.early_entry_rate_by_month(school.swipes, school.peers)
 
 
 def longest_on_campus(spark: SparkSession, folder: str) -> DataFrame:
     """For each day, the peer who spent the most time on campus."""
-    return attendance.longest_on_campus(School.from_parquet(spark, folder).swipes)
+    return attendance.longest_on_campus(School.open(spark, folder).swipes)
 
 
 def last_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """For each day, the peer who arrived last."""
-    return attendance.last_arrival(School.from_parquet(spark, folder).swipes)
+    return attendance.last_arrival(School.open(spark, folder).swipes)
 
 
-def long_absences(spark: SparkSession, folder: str) -> DataFrame:
+def long_absences(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """For each day, the peers who stepped out for more than an hour and came back."""
-    return attendance.long_absences(School.from_parquet(spark, folder).swipes, longer_than=3600)
+    return attendance.long_absences(School.open(spark, folder).swipes, settings.long_absence)
 
 
 def campus_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's highest number of peers on campus at once."""
-    return attendance.peak_occupancy(School.from_parquet(spark, folder).swipes)
+    return attendance.peak_occupancy(School.open(spark, folder).swipes)
 
 
 def peer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One line per peer with progress, experience rank, points, friends and time on campus."""
-    return scorecard.peer_scorecard(School.from_parquet(spark, folder))
+    return scorecard.peer_scorecard(School.open(spark, folder))
 
 
-def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
+def peer_validate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Store the records that break a rule, and list each failing value."""
-    breakers = quality.rule_breakers(School.from_parquet(spark, folder).source)
+    breakers = quality.rule_breakers(School.open(spark, folder).source)
     with Store.for_run(spark, "school-validation").commit() as commit:
         return quality.bad_values(commit.replace("rule_breakers", breakers))
 
 
-def validate_keys(spark: SparkSession, folder: str) -> DataFrame:
+def peer_validate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated keys, and names and ids that point nowhere."""
-    return quality.key_problems(School.from_parquet(spark, folder).source)
+    return quality.key_problems(School.open(spark, folder).source)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.joins import union_all
+from tallyworks.sources.store import Store
 from tallyworks.sources.tables import SCHOOL_SCHEMAS, TableReader, parquet_tables
 
 # The statuses of a review stage, and the states of a swipe at the campus gate.
@@ -29,6 +30,7 @@ class Source:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The id, if the source has one, and then its fields."""
         return self.fields if self.key in self.fields else (self.key, *self.fields)
 
     @property
@@ -36,6 +38,7 @@ class Source:
         return StructType([SCHOOL_SCHEMAS[self.table][column] for column in self.columns])
 
     def select_from(self, table: DataFrame) -> DataFrame:
+        """The records of this kind among the rows, or a feed of the rows, of their table."""
         return (table.where(F.col(self.tag) == self.name) if self.tag else table).select(*self.columns)
 
 
@@ -54,6 +57,7 @@ SOURCES = {
         Source("tracking", "time_tracking", "track_id", ("peer", "track_date", "time_of_day", "state")),
     )
 }
+TABLES = tuple(dict.fromkeys(source.table for source in SOURCES.values()))
 
 
 class School:
@@ -63,7 +67,13 @@ class School:
         self.table = cache(read)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> "School":
+    def open(cls, spark: SparkSession, folder: str) -> "School":
+        """The school in a folder of Parquet tables, or in a store of recorded reviews or CSV imports."""
+        store = Store(spark, folder)
+        if "task_checks" in store:
+            return cls(store.read)
+        if "checks" in store:
+            return cls.from_sources(store.read)
         return cls(parquet_tables(spark, folder))
 
     @classmethod
@@ -85,6 +95,7 @@ class School:
         return School(lambda name: tables[name] if name in tables else self.table(name))
 
     def source(self, name: str) -> DataFrame:
+        """The records of one of the ``SOURCES``."""
         return SOURCES[name].select_from(self.table(SOURCES[name].table))
 
     @property

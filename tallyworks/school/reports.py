@@ -1,32 +1,15 @@
-"""The school's seventeen standard reports and their settings."""
+"""The seventeen reports that the school publishes together."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallyworks.school import attendance, experience, outcomes, points, progress, social
 from tallyworks.school.records import School
+from tallyworks.school.settings import SchoolSettings
 
 
-@dataclass(frozen=True)
-class ReportSettings:
-    """The defaults are those of the standard run."""
-
-    completed_block: str = "DO"
-    compared_blocks: tuple[str, str] = ("C", "DO")
-    passed_tasks: tuple[str, str] = ("C3_harbor_queue", "DO1_tide_relay")
-    unpassed_task: str = "C4_maple_watch"
-    lucky_run: int = 3
-    early_before: int = 21 * 3600
-    early_entries: int = 2
-    today: date = date(2022, 9, 30)
-    recent_days: int = 550
-    allowed_exits: int = 1
-
-
-def standard_reports(school: School, settings: ReportSettings) -> dict[str, Callable[[], DataFrame]]:
+def standard_reports(school: School, settings: SchoolSettings) -> dict[str, Callable[[], DataFrame]]:
     """For each report's name, a function that builds it."""
     return {
         "pair_point_balance": lambda: points.pair_point_balance(school),

@@ -1,23 +1,20 @@
 """Comma- and tab-separated files in which every text value survives a round trip.
 
 Quoting follows RFC 4180. An unquoted empty field is null and a quoted one is the empty string.
-Fields may hold line breaks, so a file cannot be split between tasks: large tables should come as
-many files, which is how ``write_delimited`` lays them out.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.operators.quality import Rule
 from tallyworks.sources.files import Folder
 from tallyworks.sources.tables import text_schema
 
 UNSPLIT_RECORD = "unsplit_record"
-FIELD_COUNT_RULE = Rule(UNSPLIT_RECORD, "field_count", F.isnull)
+FIELD_COUNT_RULE = Rule(UNSPLIT_RECORD, "field_count", f"{UNSPLIT_RECORD} IS NULL")
 MAX_RECORDS_PER_FILE = 2_000_000
 
 # With the default marker, the empty string, Spark would also read a quoted empty field as null.
@@ -25,57 +22,68 @@ _NULL_MARKER = uuid4().hex
 
 
 @dataclass(frozen=True)
-class Dialect:
-    """How a family of delimited files is written."""
+class Layout:
+    """How a folder of delimited files is named and written.
+
+    A table is one file, or a subfolder of files, called after it unless ``names`` says otherwise.
+
+    Where fields may hold line breaks, a file cannot be split between tasks. Large tables should
+    then come as many files, as ``write_delimited`` lays them out. Turn ``multiline`` off for files
+    with one record per line, and Spark reads even a single huge one in parallel.
+    """
 
     separator: str
     header: bool
     suffix: str
     line_ending: str = "\n"
+    multiline: bool = True
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def name_of(self, table: str) -> str:
+        """What the table's file or subfolder is called, without the suffix."""
+        return self.names.get(table, table)
+
+    def locate(self, spark: SparkSession, folder: str, table: str) -> str | None:
+        """The path of the subfolder or single file that holds the table, if there is one."""
+        stem = f"{folder}/{self.name_of(table)}"
+        return next((path for path in (stem, stem + self.suffix) if Folder(spark, path).exists()), None)
 
     def options(self) -> dict[str, str | bool]:
+        """The options that Spark's CSV reader and writer have in common."""
         return {
             "sep": self.separator,
             "header": self.header,
             "lineSep": self.line_ending,
             "encoding": "UTF-8",
-            "quote": '"',
             "escape": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
 
 
-CSV = Dialect(separator=",", header=True, suffix=".csv")
-TSV = Dialect(separator="\t", header=False, suffix=".tsv")
-
-
-def locate(spark: SparkSession, folder: str, name: str, dialect: Dialect) -> str | None:
-    """The path of the subfolder or single file that holds table ``name``, if there is one."""
-    candidates = (f"{folder}/{name}", f"{folder}/{name}{dialect.suffix}")
-    return next((path for path in candidates if Folder(spark, path).exists()), None)
+CSV = Layout(separator=",", header=True, suffix=".csv")
+TSV = Layout(separator="\t", header=False, suffix=".tsv")
 
 
-def read_delimited(
-    spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], layout: Layout) -> DataFrame:
     """Read text ``columns`` by position.
 
     A record with too few or too many fields also has its raw text in ``UNSPLIT_RECORD``.
     """
     return (
         spark.read.schema(text_schema(*columns, UNSPLIT_RECORD))
-        .options(**dialect.options())
-        .options(multiLine=True, nullValue=_NULL_MARKER, emptyValue="")
+        .options(**layout.options())
+        .options(multiLine=layout.multiline, nullValue=_NULL_MARKER, emptyValue="")
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNSPLIT_RECORD, columnPruning=False)
         .csv(path)
     )
 
 
-def write_delimited(rows: DataFrame, path: str, dialect: Dialect) -> None:
-    """Write ``rows`` to a new folder."""
+def write_delimited(rows: DataFrame, path: str, layout: Layout, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a new folder, in files of a size that one task can read back."""
     (
-        rows.write.options(**dialect.options())
+        rows.write.partitionBy(*partition_by)
+        .options(**layout.options())
         .options(nullValue="", emptyValue='""', maxRecordsPerFile=MAX_RECORDS_PER_FILE)
         .csv(path)
     )

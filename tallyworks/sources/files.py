@@ -1,5 +1,7 @@
 """Small-file access on any file system that the Spark session can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 from uuid import uuid4
 
@@ -50,9 +52,22 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def new_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        child = self._to_path(self._path, f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(child)
+        child = self._new_child(prefix)
         self._fs.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._to_path(self._path, f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(child)
+        return child

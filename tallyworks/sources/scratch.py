@@ -1,7 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +12,8 @@ from tallyworks.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
@@ -28,6 +32,20 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends, rather than with the application.
+
+    Long-lived applications, such as streams, wrap each unit of work in this.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_child("scratch") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
@@ -35,7 +53,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     steps column pruning and its true size, which Spark checks before it broadcasts anything.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    folder = _scope_folder.get() or Folder(spark, shared_folder(spark)).child_until_exit("scratch")
+    path = f"{folder}/{uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -45,8 +64,3 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
     return materialize(observed), observation.get
-
-
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).new_temporary_child("scratch")

@@ -4,8 +4,8 @@ Rows are only ever written to new folders. A job then publishes one small manife
 folders of each table and the batches applied so far. Readers follow the newest manifest, so a
 run that stops midway changes nothing for them, and a restarted run can tell what is already done.
 
-One job writes to a store at a time. Nothing is deleted; ``Store.folders`` tells a retention
-policy what is still in use.
+One job writes to a store at a time. Nothing is deleted; ``Store.superseded_folders`` tells a
+retention policy what may go once older readers have finished.
 """
 
 import json
@@ -25,8 +25,8 @@ from tallyworks.session import run_concurrently
 from tallyworks.sources.files import Folder
 from tallyworks.sources.scratch import materialize, new_run_folder
 
-# This many folders of one generation are rewritten as a single folder of the next, which keeps
-# the number of folders, and of times a row is rewritten, logarithmic in the number of batches.
+# Frequent batches leave many small folders. This many of one generation are rewritten as a single
+# folder of the next, so a table keeps few folders without ever being rewritten for each batch.
 COMPACTION_FAN_IN = 8
 
 
@@ -50,6 +50,10 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return sorted(self._state["tables"])
+
     def mark(self, name: str) -> str | int | None:
         """What an earlier commit recorded under ``name``."""
         return self._state["marks"].get(name)
@@ -58,7 +62,16 @@ class Store:
         """The folders that hold the table's rows, oldest first."""
         return [self._path(part) for part in self._state["tables"][table]["parts"]]
 
+    def superseded_folders(self, table: str) -> list[str]:
+        """The table's folders that were replaced or never published. Ask while no job is writing."""
+        parent = f"{self.root}/{table}"
+        written = {f"{parent}/{name}" for name in Folder(self.spark, parent).names()}
+        return sorted(written - set(self.folders(table)))
+
     def read(self, table: str) -> DataFrame:
+        """The table's published rows; of upserted rows, the latest for each key."""
+        if table not in self:
+            raise KeyError(f"{self.root} has no table {table}")
         return self._scan(self._state["tables"][table])
 
     def matching(
@@ -92,18 +105,15 @@ class Store:
     def _path(self, part: dict) -> str:
         return part.get("linked") or f"{self.root}/{part['folder']}"
 
-    def _scan(self, table: dict, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def _scan(self, table: dict, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         paths = [self._path(part) for part in table["parts"]]
-        rows = union_all(
-            reader.parquet(path).withColumn("_age", F.lit(age))
-            for age, path in enumerate(reversed(paths))
+        if not table["keys"] or len(paths) == 1:
+            return narrow(reader.parquet(*paths))
+        versions = union_all(
+            reader.parquet(path).withColumn("_age", F.lit(age)) for age, path in enumerate(reversed(paths))
         )
-        if narrow:
-            rows = narrow(rows)
-        if table["keys"] and len(paths) > 1:
-            rows = top_rows(rows, table["keys"], ["_age"])
-        return rows.drop("_age")
+        return top_rows(narrow(versions), table["keys"], ["_age"]).drop("_age")
 
 
 class Commit:
@@ -134,8 +144,9 @@ class Commit:
         self._tables.pop(table, None)
         return self._add(table, rows, list(keys))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._add(table, rows, keys=[])
+    def append(self, table: str, rows: DataFrame, span: str | None = None) -> DataFrame:
+        """Add rows. Name the ``span`` that ``Store.matching`` will use, to keep its values together."""
+        return self._add(table, rows, [], span)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -152,11 +163,11 @@ class Commit:
         if table in self.store:
             rows = materialize(rows)
             rows = lookup(rows, self.store.matching(table, rows, keys, span), keys, "anti")
-        return self.append(table, rows)
+        return self.append(table, rows, span)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], span: str | None = None) -> DataFrame:
         """Write one row per key, superseding any stored row with the same key."""
-        return self._add(table, rows, list(keys))
+        return self._add(table, rows, list(keys), span)
 
     def accumulate(
         self,
@@ -170,9 +181,9 @@ class Commit:
         if table in self.store:
             rows = materialize(rows)
             rows = combine(rows.unionByName(self.store.matching(table, rows, keys, span)))
-        return self.upsert(table, rows, keys)
+        return self.upsert(table, rows, keys, span)
 
-    def _add(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    def _add(self, name: str, rows: DataFrame, keys: list[str], span: str | None = None) -> DataFrame:
         new_table = {"schema": rows.schema.jsonValue(), "keys": keys, "parts": []}
         table = self._tables.setdefault(name, new_table)
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table["schema"])}
@@ -180,7 +191,7 @@ class Commit:
             raise ValueError(f"{name} has columns {stored} and keys {table['keys']}")
         part = self._write(name, rows, generation=0)
         table["parts"].append(part)
-        self._compact(name, table)
+        self._compact(name, table, span)
         return self.store.spark.read.schema(rows.schema).parquet(self.store._path(part))
 
     def _write(self, name: str, rows: DataFrame, generation: int) -> dict:
@@ -188,10 +199,11 @@ class Commit:
         rows.write.parquet(self.store._path(part))
         return part
 
-    def _compact(self, name: str, table: dict) -> None:
+    def _compact(self, name: str, table: dict, span: str | None) -> None:
         newest = table["parts"][-COMPACTION_FAN_IN:]
         generation = newest[-1]["generation"]
         if [part.get("generation") for part in newest] == [generation] * COMPACTION_FAN_IN:
-            rows = self.store._scan({**table, "parts": newest}).hint("rebalance")
+            rows = self.store._scan({**table, "parts": newest})
+            rows = rows.orderBy(span, F.hash("*")) if span else rows.hint("rebalance")
             table["parts"][-COMPACTION_FAN_IN:] = [self._write(name, rows, generation + 1)]
-            self._compact(name, table)
+            self._compact(name, table, span)

@@ -10,16 +10,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.sources.scratch import scratch_scope
 from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import SCHEMAS
 
+# A backlog is worked off in batches of at most this size, so a stop loses little work.
+MAX_BATCH_BYTES = 256 * 2**30
+# By default Spark would skip a file that is dated a week before the newest it has seen.
+_NEVER_TOO_OLD = "36500d"
+
 
 def read_feed(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files that appear in a folder, or match a glob, under the table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge=_NEVER_TOO_OLD, **limit).parquet(path)
 
 
 def apply_feed(
@@ -39,7 +43,7 @@ def apply_feed(
     def apply_once(batch: DataFrame, number: int) -> None:
         last_applied = store.mark(mark)
         if last_applied is None or number > last_applied:
-            with store.commit() as commit:
+            with scratch_scope(store.spark), store.commit() as commit:
                 apply_batch(commit, batch)
                 commit.set_mark(mark, number)
 

@@ -1,6 +1,8 @@
-"""The streaming jobs run on a folder of Parquet tables until its files are drained.
+"""The streaming jobs run on a folder of Parquet tables, whose growing tables are the feeds.
 
-Each uses a new store in the shared folder, and its result is read back from there.
+Each keeps its tables and its checkpoint in ``store``, by default a new one in the shared folder.
+It works off the files that it has not seen yet and returns its stored result. Given ``every``,
+such as ``"1 minute"``, it keeps looking for new files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,53 +12,70 @@ from tallyworks.plans.ledger import BALANCES
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.customers import METRIC_COLUMNS
 from tallyworks.retail.history import HISTORY_COLUMNS
-from tallyworks.retail.queries import ANALYSIS_TIME
+from tallyworks.retail.settings import STANDARD, RetailSettings
 from tallyworks.school.records import School
 from tallyworks.sources.store import Store
 from tallyworks.streaming import retail, school
 from tallyworks.streaming.feeds import read_feed
 
 
-def stream_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer metrics, kept current from the feed of receipts."""
-    store, cards = Store.for_run(spark, "live-customers"), Retail.from_parquet(spark, folder).cards
-    retail.stream_customer_metrics(_feed(spark, folder, "receipts"), cards, ANALYSIS_TIME, store).awaitTermination()
+def stream_customer_metrics(
+    spark: SparkSession,
+    folder: str,
+    settings: RetailSettings = STANDARD,
+    store: Store | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Customer metrics, kept current from receipts that may come late or twice."""
+    store, cards = store or Store.for_run(spark, "live-customers"), Retail.open(spark, folder).cards
+    receipts = _feed(spark, folder, "receipts")
+    retail.stream_customer_metrics(receipts, cards, settings.analysis_time, store, every).awaitTermination()
     return store.read(retail.CUSTOMER_METRICS).select(*METRIC_COLUMNS)
 
 
-def stream_purchase_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The purchase history, kept current from the feeds of receipts and of their lines."""
-    store, static = Store.for_run(spark, "live-history"), Retail.from_parquet(spark, folder)
+def stream_purchase_history(
+    spark: SparkSession, folder: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """The purchase history, kept current from receipts and lines that arrive apart, in any order."""
+    store, static = store or Store.for_run(spark, "live-history"), Retail.open(spark, folder)
     receipts, lines = _feed(spark, folder, "receipts"), _feed(spark, folder, "receipt_lines")
-    retail.stream_purchase_history(receipts, lines, static, store).awaitTermination()
+    retail.stream_purchase_history(receipts, lines, static, store, every).awaitTermination()
     return store.read(retail.HISTORY).select(*HISTORY_COLUMNS)
 
 
-def stream_point_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """The points ledger, kept current from the feed of log rows."""
-    store, static = Store.for_run(spark, "live-ledger"), School.from_parquet(spark, folder)
-    school.stream_point_transfers(_feed(spark, folder, "check_log"), static, store).awaitTermination()
+def stream_point_transfers(
+    spark: SparkSession, folder: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """The balance of points of each pair of peers, kept current as reviews start."""
+    store, static = store or Store.for_run(spark, "live-ledger"), School.open(spark, folder)
+    school.stream_point_transfers(_feed(spark, folder, "check_log"), static, store, every).awaitTermination()
     return store.read(BALANCES)
 
 
-def stream_xp_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every award, accepted or quarantined on arrival."""
-    store, static = Store.for_run(spark, "live-awards"), School.from_parquet(spark, folder)
-    school.stream_xp_gate(_feed(spark, folder, "check_log"), static, store).awaitTermination()
+def stream_xp_gate(
+    spark: SparkSession, folder: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Every experience award, accepted or quarantined with its reason on arrival."""
+    store, static = store or Store.for_run(spark, "live-awards"), School.open(spark, folder)
+    school.stream_xp_gate(_feed(spark, folder, "check_log"), static, store, every).awaitTermination()
     return judged_awards(store)
 
 
-def stream_review_matching(spark: SparkSession, folder: str) -> DataFrame:
-    """Open and finished peer reviews, kept current from the feed of calls."""
-    store, static = Store.for_run(spark, "live-reviews"), School.from_parquet(spark, folder)
-    school.stream_review_matching(_feed(spark, folder, "review_calls"), static, store).awaitTermination()
+def stream_review_matching(
+    spark: SparkSession, folder: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Open, finished and abandoned peer reviews, corrected as late calls arrive."""
+    store, static = store or Store.for_run(spark, "live-reviews"), School.open(spark, folder)
+    school.stream_review_matching(_feed(spark, folder, "review_calls"), static, store, every).awaitTermination()
     return store.read(school.REVIEWS)
 
 
-def stream_campus_time(spark: SparkSession, folder: str) -> DataFrame:
-    """Each peer's daily time on campus, kept current from the feed of swipes."""
-    store = Store.for_run(spark, "live-campus")
-    school.stream_campus_time(_feed(spark, folder, "time_tracking"), store).awaitTermination()
+def stream_campus_time(
+    spark: SparkSession, folder: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Each peer's daily time on campus and whether they are inside, corrected as late swipes arrive."""
+    store = store or Store.for_run(spark, "live-campus")
+    school.stream_campus_time(_feed(spark, folder, "time_tracking"), store, every).awaitTermination()
     return store.read(school.PRESENCE)
 
 

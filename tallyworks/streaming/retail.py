@@ -12,6 +12,7 @@ from tallyworks.retail import customers, history
 from tallyworks.retail.catalog import assortment
 from tallyworks.retail.cleaning import Retail, clean, format_rules
 from tallyworks.session import run_concurrently
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import RETAIL_SCHEMAS
 from tallyworks.streaming.feeds import apply_feed
@@ -49,7 +50,7 @@ def stream_purchase_history(
     in which that receipt is new.
     """
     feeds = {"receipts": receipts, "receipt_lines": lines}
-    stocked = assortment(static)
+    stocked = materialize(assortment(static))
     receipt = ["transaction_id"]
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:

@@ -62,7 +62,7 @@ def stream_campus_time(swipes: DataFrame, store: Store, every: str | None = None
     """Upsert ``PRESENCE``, working out afresh each peer's day that a batch has a swipe for."""
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        affected = commit.append(SWIPES, batch)
+        affected = commit.append(SWIPES, batch, span="track_date")
         if SWIPES in store:
             affected = union_all([affected, store.matching(SWIPES, affected, PEER_DAY, span="track_date")])
         commit.upsert(PRESENCE, attendance.daily_presence(affected), PEER_DAY)
