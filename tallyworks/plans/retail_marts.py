@@ -28,15 +28,15 @@ def refresh_marts(store: Store, retail: Retail, analysis_day: date, window: Marg
         write_marts(commit, retail, analysis_day, window)
 
 
-def merge_delivery(store: Store, delivery: Retail) -> None:
+def merge_delivery(store: Store, delivery: Retail) -> DataFrame:
     """Merge new and late receipts, each with all its lines, into the history and the periods.
 
     Receipts that the history has already are skipped, so a delivery can safely be repeated. Only
-    new history rows and the periods that they touch are written.
+    new history rows and the periods that they touch are written, and those periods are returned.
     """
     with store.commit() as commit:
         added = commit.append_unseen(HISTORY, purchase_history(delivery), ["transaction_id"], "transaction_date")
-        commit.accumulate(PERIODS, purchase_periods(added), CUSTOMER_GROUP, merge_periods)
+        return commit.accumulate(PERIODS, purchase_periods(added), CUSTOMER_GROUP, merge_periods)
 
 
 def control_totals(store: Store) -> DataFrame:

@@ -56,6 +56,8 @@ class Layout:
             "lineSep": self.line_ending,
             "encoding": "UTF-8",
             "escape": '"',
+            # Left unset, this is the NUL character, which would then be lost next to a quote.
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }

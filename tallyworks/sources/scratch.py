@@ -59,7 +59,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, also evaluating aggregates over the rows while they are written."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))

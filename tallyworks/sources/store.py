@@ -204,6 +204,6 @@ class Commit:
         generation = newest[-1]["generation"]
         if [part.get("generation") for part in newest] == [generation] * COMPACTION_FAN_IN:
             rows = self.store._scan({**table, "parts": newest})
-            rows = rows.orderBy(span, F.hash("*")) if span else rows.hint("rebalance")
+            rows = rows.orderBy(span, F.hash(*rows.columns)) if span else rows.hint("rebalance")
             table["parts"][-COMPACTION_FAN_IN:] = [self._write(name, rows, generation + 1)]
             self._compact(name, table, span)

@@ -1,0 +1,5 @@
+"""The test suite. ``TEST_DATA_DIR`` must name the folder that holds the sample tables."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -1,26 +1,41 @@
+"""Spark sessions and folders of tables that all the tests share."""
+
 import os
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from tallyworks.session import build_session
+from tests import awkward, examples
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    from tallyworks.session import build_session
-
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # Thousands of tiny jobs run faster without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "6g",
     }
     session = build_session("tallyworks-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def scattered(spark):
+    """A session that treats tiny tables like huge ones: no broadcasts, and no merging of partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
@@ -34,3 +49,23 @@ def small_tables(data_root):
 @pytest.fixture(scope="session")
 def medium_tables(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_tables(data_root):
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def example_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("example"), **examples.SHOPS, **examples.SCHOOL)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

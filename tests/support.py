@@ -1,27 +1,40 @@
-"""Building small tables and comparing results."""
+"""Building small tables, comparing results and making jobs fail midway."""
 
 import math
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyworks.retail.cleaning import Retail
+from tallyworks.school.records import School
+from tallyworks.session import run_concurrently
+from tallyworks.sources.files import Folder
 from tallyworks.sources.tables import SCHEMAS
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def arrow_table(name, rows):
-    schema = SCHEMAS[name]
+def arrow_table(schema, rows):
+    """Tuples in column order as an Arrow table; columns left out at the end are null."""
     records = [dict(zip(schema.names, row, strict=False)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
+def frame(spark, columns, rows):
+    """A DataFrame with the DDL ``columns``."""
+    schema = spark.createDataFrame([], columns).schema
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
 def table(spark, name, rows):
-    """An input table from tuples in column order; columns left out at the end are null."""
-    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+    """One of the input tables."""
+    return frame(spark, SCHEMAS[name], rows)
 
 
 def tables(spark, **rows):
@@ -29,17 +42,46 @@ def tables(spark, **rows):
     return lambda name: table(spark, name, rows.get(name, []))
 
 
-def rows_of(frame, *columns):
-    """The frame's rows as sorted tuples."""
-    return _sorted((frame.select(*columns) if columns else frame).collect())
+def shops(spark, **rows):
+    return Retail.from_raw(tables(spark, **rows))
+
+
+def school(spark, **rows):
+    return School(tables(spark, **rows))
+
+
+def write_tables(folder, **rows):
+    """Add a file with the given rows to each table in a folder of tables, and return its path."""
+    for name, schema in SCHEMAS.items():
+        files = Path(folder, f"{name}.parquet")
+        if name in rows or not files.exists():
+            files.mkdir(parents=True, exist_ok=True)
+            number = len(list(files.iterdir()))
+            pq.write_table(arrow_table(schema, rows.get(name, [])), files / f"part-{number}.parquet")
+    return str(folder)
 
 
-def assert_same_rows(actual, expected):
+def write_files(folder, files):
+    """Write text files, given by their relative paths, and return the folder's path."""
+    for name, text in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    return str(folder)
+
+
+def rows_of(result, *columns):
+    """A DataFrame's rows as sorted tuples, nulls last."""
+    return _sorted((result.select(*columns) if columns else result).collect())
+
+
+def assert_same_rows(actual, expected, label=""):
     """Compare two collections of rows in any order; floats may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
     for found, wanted in zip(actual, expected, strict=False):
-        assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
-    assert len(actual) == len(expected)
+        assert len(found) == len(wanted), label
+        assert all(map(_same_value, found, wanted)), f"{label} {found} != {wanted}"
+    assert len(actual) == len(expected), label
 
 
 def assert_same_frames(actual, expected):
@@ -51,43 +93,67 @@ def run_sql(statement, folder):
     """Run DuckDB SQL over a folder of tables; returns Spark-style column types and the rows."""
     with duckdb.connect() as connection:
         for path in (Path(folder, f"{name}.parquet") for name in SCHEMAS):
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(statement)
         kinds = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, kinds, strict=True)), result.fetchall()
 
 
-def assert_matches_sql(frame, statement, folder):
+def assert_matches_sql(result, statement, folder):
     """Check names, types and rows against DuckDB, and return the number of rows."""
     columns, expected = run_sql(statement, folder)
-    assert frame.dtypes == columns
-    assert_same_rows(frame.collect(), expected)
+    assert result.dtypes == columns
+    assert_same_rows(result.collect(), expected, label=folder)
     return len(expected)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def assert_query_matches_sql(query, statement, cases):
+    """Check a query on several ``(session, folder)`` cases at once, and return their row counts."""
+
+    def check(session, folder):
+        return assert_matches_sql(query(session, folder), statement, folder)
+
+    return run_concurrently(cases[0][0], [partial(check, *case) for case in cases])
+
+
+def session_with(spark, settings):
+    """A session of its own with some settings changed."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
 
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()
 
-def executed_plan(frame):
-    """The physical plan after adaptive execution has run the frame."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+def executed_plan(result):
+    """The physical plan as adaptive execution ended up running it."""
+    result.collect()
+    return physical_plan(result).split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def stopped_before_commit(number=1):
+    """Expect the block to die after writing its rows, just before its ``number``-th commit is published."""
+    publish, attempts = Folder.publish_text, []
+
+    def publish_or_stop(folder, name, text):
+        attempts.append(name)
+        if len(attempts) == number:
+            raise RuntimeError("stopped for the test")
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield
 
 
 def _sorted(rows):
     def key(row):
-        return [(v is None, float(f"{v:.6g}") if isinstance(v, float) else v) for v in row]
+        return [(value is None, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
 
     return sorted(map(tuple, rows), key=key)
 
