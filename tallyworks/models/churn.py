@@ -4,8 +4,8 @@ from datetime import date, timedelta
 from functools import partial
 from math import log
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -76,12 +76,12 @@ def score(store: Store, purchases: DataFrame, today: date) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> dict:
-    """Reweighted least squares, which needs few passes. One-sided labels give their smoothed rate."""
+    """The fitted intercept and weights. Without examples of both labels, just their smoothed rate."""
     counts = dict(examples.groupBy("churned").count().collect())
     if len(counts) < 2:
         return {"intercept": log((counts.get(True, 0) + 1) / (counts.get(False, 0) + 1)), "weights": []}
     labelled = examples.select(array_to_vector("features"), F.col("churned").cast("double")).toDF("features", "label")
-    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-2).fit(labelled)
+    model = LogisticRegression(regParam=_RIDGE, maxIter=30, tol=1e-3).fit(labelled)
     return {"intercept": model.intercept, "weights": model.coefficients.toArray().tolist()}
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.models.parameters import parameter_table
+from tallyworks.operators.joins import lookup
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize_measured
 from tallyworks.sources.store import Store
@@ -32,11 +33,12 @@ def train(store: Store, metrics: DataFrame, clusters: int = 6, starts: int = 3)
 
     seeds = _best_run(points, clusters, starts) if seen["customers"] else {}
     assigned = points.withColumn("cluster_id", _nearest(seeds)["cluster_id"])
-    means = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, METRICS)).alias("centre"), F.count("*").alias("size"))
+    centre = F.array(*map(F.avg, METRICS)).alias("centre")
+    means = assigned.groupBy("cluster_id").agg(centre, F.count("*").alias("customers"))
     with store.commit() as commit:
         scaling_table = parameter_table(store.spark, scaling, "metric string, mean double, deviation double")
         commit.replace_all({SCALING: scaling_table, CENTRES: means})
-    return assigned.join(store.read(CENTRES), "cluster_id").select(
+    return lookup(assigned, store.read(CENTRES), ["cluster_id"]).select(
         "customer_id", "cluster_id", _distance(F.col("centre")).alias("distance")
     )
 
@@ -55,20 +57,18 @@ def _logarithms(metrics: DataFrame) -> DataFrame:
 
 
 def _standardize(logs: DataFrame, scaling: Sequence[Mapping]) -> DataFrame:
-    return logs.withColumns(
-        {
-            axis["metric"]: (F.col(axis["metric"]) - axis["mean"]) / axis["deviation"]
-            if axis["deviation"]
-            else F.lit(0.0)
-            for axis in scaling
-        }
-    )
+    def scaled(axis: Mapping) -> Column:
+        return (F.col(axis["metric"]) - axis["mean"]) / axis["deviation"] if axis["deviation"] else F.lit(0.0)
+
+    return logs.withColumns({axis["metric"]: scaled(axis) for axis in scaling})
 
 
 def _best_run(points: DataFrame, clusters: int, starts: int) -> dict[int, list[float]]:
     vectors = points.select(array_to_vector(F.array(*METRICS)).alias("features"))
-    runs = [partial(KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit, vectors) for seed in range(starts)]
-    best = min(run_concurrently(points.sparkSession, runs), key=lambda model: model.summary.trainingCost)
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    runs = [KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row") for seed in range(starts)]
+    models = run_concurrently(points.sparkSession, [partial(run.fit, vectors) for run in runs])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return dict(enumerate(sorted(centre.tolist() for centre in best.clusterCenters())))
 
 

@@ -1,35 +1,53 @@
 """The smallest discount that changes a customer's buying.
 
-The smallest discount a customer ever took may have been chance. Someone who ignores discounts buys
-at each depth about as often as others who shop the same group in the same store. A customer's
-``lift`` at a depth is how far they exceed that, relative to their buying at full price. Counts are
-shrunk towards no response by a gamma prior learned from all customers, and a depth is effective
-if its lift is clearly above 1.
+The smallest discount a customer ever took may have been chance, so the model asks at which depth
+they buy more than chance explains:
+
+1. Others who shop the same group in the same store show how often each depth is on offer, and so
+   how many of the customer's lines to expect at it.
+2. Observed over expected lines, shrunk by a gamma prior learned from everyone, give a rate per
+   depth. The rate at a discount over the rate at full price is the customer's preference for it.
+3. Those others respond to discounts too, so the least responsive of them set the baseline. ``lift``
+   is the preference over that baseline, and a depth is effective if its lift is clearly above 1.
 
 This is evidence from observed baskets, not from an experiment.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from itertools import pairwise
 from statistics import NormalDist
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.models.parameters import parameter_table
 from tallyworks.operators.joins import lookup
+from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Store
 
-MODEL = "discount_response_prior"
+MODEL = "discount_response_model"
 QUALITY = "discount_response_quality"
 RESPONSES = "discount_responses"
 
 # A line belongs to the first of these depths, in percent, that covers its discount.
 DEPTHS = (0, 5, 10, 15, 20, 30, 50, 100)
+# At every depth, at least this share of customers is taken to be unmoved by the discount.
+UNMOVED_SHARE = 0.25
 
 # A shelf's mix of depths is blended with this many lines of the whole chain's mix.
 _CHAIN_LINES = 20
 _MIN_PRIOR_VARIANCE = 1e-4
+_COUNTS = ("observed", "expected", "observed_at_full_price", "expected_at_full_price")
+
+
+class Fit(NamedTuple):
+    """Per depth, the weight of the prior in lines, and the preference of an unmoved customer."""
+
+    strength: Mapping[int, float]
+    baseline: Mapping[int, float]
 
 
 def train(store: Store, lines: DataFrame, test_after: date, confidence: float = 0.95) -> DataFrame:
@@ -39,54 +57,50 @@ def train(store: Store, lines: DataFrame, test_after: date, confidence: float =
     again without the lines after ``test_after``, and its findings are checked on those.
     """
     evidence = materialize(_evidence(lines, test_after))
-    everything = evidence.groupBy("customer_id", "depth").agg(*_sums("observed", "expected"))
-    earlier, later = (evidence.where(F.col("held_out") == flag).drop("held_out") for flag in (False, True))
+    everything = evidence.groupBy("customer_id", "depth").agg(*_sums(*_COUNTS))
+    earlier, later = evidence.where("NOT held_out"), evidence.where("held_out")
+    fit, trial_fit = run_concurrently(store.spark, [lambda: _fit(everything), lambda: _fit(earlier)])
+    model = [{"depth": d, "strength": fit.strength[d], "baseline": fit.baseline[d]} for d in sorted(fit.strength)]
     with store.commit() as commit:
-        prior = commit.replace(MODEL, _fit_prior(everything))
         commit.replace_all(
             {
-                RESPONSES: _responses(everything, prior, confidence),
-                QUALITY: _quality(_responses(earlier, _fit_prior(earlier), confidence), later),
+                MODEL: parameter_table(store.spark, model, "depth int, strength double, baseline double"),
+                RESPONSES: _responses(everything, fit, confidence),
+                QUALITY: _quality(_responses(earlier, trial_fit, confidence), later),
             }
         )
     return store.read(RESPONSES)
 
 
 def _sums(*columns: str) -> list[Column]:
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
 
 
 def _evidence(lines: DataFrame, test_after: date) -> DataFrame:
     """Per customer, period and depth: the lines ``observed``, and those ``expected`` of anyone else."""
-    percent = F.least(F.try_divide(F.col("sku_discount") * 100, "sku_summ"), F.lit(100))
-    bands = {f"at_{high}": (low, high) for low, high in pairwise((-1, *DEPTHS))}
+    bands = {f"at_{high}": f"percent > {low} AND percent <= {high}" for low, high in pairwise((-1, *DEPTHS))}
     counts, chain = materialize_measured(
-        lines.where(F.col("sku_discount").isNotNull() & (F.col("sku_summ") > 0))
-        .withColumns({"percent": percent.cast("double"), "held_out": F.col("transaction_date") > test_after})
+        lines.where("sku_discount IS NOT NULL AND sku_summ > 0")
+        .withColumn("percent", F.expr("least(round(100 * double(sku_discount) / sku_summ), 100)"))
+        .withColumn("held_out", F.col("transaction_date") > test_after)
         .groupBy("customer_id", "store_id", "group_id", "held_out")
-        .agg(
-            F.count("*").alias("lines"),
-            *(
-                F.count_if((F.col("percent") > low) & (F.col("percent") <= high)).alias(band)
-                for band, (low, high) in bands.items()
-            ),
-        ),
-        **{band: F.try_divide(F.sum(band), F.sum("lines")) for band in bands},
+        .agg(F.count("*").alias("lines"), *(F.expr(f"count_if({test}) AS {band}") for band, test in bands.items())),
+        **{band: F.expr(f"coalesce(sum({band}) / sum(lines), 0)") for band in bands},
     )
-    shelf = ["store_id", "group_id", "held_out"]
-    shelves = counts.groupBy(*shelf).agg(F.struct(*_sums("lines", *bands)).alias("shelf"))
 
-    def by_others(column: str, chain_share: float | None) -> Column:
-        return F.col("shelf")[column] - F.col(column) + _CHAIN_LINES * (chain_share or 0)
+    def expected(band: str) -> str:
+        by_others = f"shelf.{band} - {band} + double({_CHAIN_LINES * chain[band]})"
+        return f"sum(lines * ({by_others}) / (shelf.lines - lines + {_CHAIN_LINES}))"
 
     per_depth = [
-        F.struct(
-            F.lit(depth).alias("depth"),
-            F.sum(band).alias("observed"),
-            F.sum(F.col("lines") * (by_others(band, chain[band]) / by_others("lines", 1))).alias("expected"),
+        F.expr(
+            f"""struct({depth} AS depth, sum({band}) AS observed, {expected(band)} AS expected,
+            sum(at_0) AS observed_at_full_price, {expected("at_0")} AS expected_at_full_price)"""
         )
         for depth, band in zip(DEPTHS, bands, strict=True)
     ]
+    shelf = ["store_id", "group_id", "held_out"]
+    shelves = counts.groupBy(*shelf).agg(F.struct(*_sums("lines", *bands)).alias("shelf"))
     return (
         lookup(counts, shelves, shelf)
         .groupBy("customer_id", "held_out")
@@ -95,34 +109,50 @@ def _evidence(lines: DataFrame, test_after: date) -> DataFrame:
     )
 
 
-def _fit_prior(evidence: DataFrame) -> DataFrame:
-    """Per depth, the prior's ``strength``: the inverse of the variance that chance leaves unexplained.
+def _fit(evidence: DataFrame) -> Fit:
+    """The prior's strength is the inverse of the variance that chance leaves unexplained.
 
     The weights level off, so that a customer with very many lines counts like any other regular.
     """
-    observed, expected = F.col("observed"), F.col("expected")
-    weight = 1 / (expected + 1) ** 2
-    variance = F.try_divide(F.sum(weight * ((observed - expected) ** 2 - observed)), F.sum(weight * expected**2))
-    return evidence.groupBy("depth").agg((1 / F.greatest(variance, F.lit(_MIN_PRIOR_VARIANCE))).alias("strength"))
+    variance = F.try_divide(
+        F.expr("sum((pow(observed - expected, 2) - observed) / pow(expected + 1, 2))"),
+        F.expr("sum(pow(expected / (expected + 1), 2))"),
+    )
+    strength = dict(evidence.groupBy("depth").agg(1 / F.greatest(variance, F.lit(_MIN_PRIOR_VARIANCE))).collect())
+    unmoved = F.percentile_approx("preference", UNMOVED_SHARE)
+    return Fit(strength, dict(_with_preference(evidence, strength).groupBy("depth").agg(unmoved).collect()))
 
 
-def _responses(evidence: DataFrame, prior: DataFrame, confidence: float) -> DataFrame:
-    def at_full_price(value: Column) -> Column:
-        return F.max(F.when(F.col("depth") == 0, value)).over(Window.partitionBy("customer_id"))
+def _at_depth(values: Mapping[int, float]) -> Column:
+    by_depth = F.map_from_arrays(F.lit(list(DEPTHS)), F.lit([values.get(depth, 1.0) for depth in DEPTHS]))
+    return by_depth[F.col("depth")]
 
-    depth, shape = F.col("depth"), F.col("observed") + F.col("strength")
-    rate = shape / (F.col("expected") + F.col("strength"))
-    estimates = lookup(evidence, prior, ["depth"]).withColumns(
-        {"lift": rate / at_full_price(rate), "log_error": F.sqrt(1 / shape + 1 / at_full_price(shape))}
+
+def _with_preference(evidence: DataFrame, strength: Mapping[int, float]) -> DataFrame:
+    """Add the ``preference`` for each depth over full price, and the standard error of its logarithm."""
+    return evidence.withColumns({"prior": _at_depth(strength), "full_prior": F.lit(strength.get(0, 1.0))}).selectExpr(
+        "*",
+        "(observed_at_full_price + full_prior) / (expected_at_full_price + full_prior) AS full_price_rate",
+        "(observed + prior) / (expected + prior) / full_price_rate AS preference",
+        "sqrt(1 / (observed + prior) + 1 / (observed_at_full_price + full_prior)) AS log_error",
     )
+
+
+def _responses(evidence: DataFrame, fit: Fit, confidence: float) -> DataFrame:
+    depth = F.col("depth")
     taken = (depth > 0) & (F.col("observed") > 0)
     clear = F.log("lift") > NormalDist().inv_cdf(confidence) * F.col("log_error")
     effective = F.when(taken & clear, depth)
-    return estimates.groupBy("customer_id").agg(
-        F.sum("observed").alias("lines"),
-        F.min(F.when(taken, depth)).alias("smallest_discount_taken"),
-        F.min(effective).alias("effective_discount"),
-        F.min_by("lift", effective).alias("lift"),
+    return (
+        _with_preference(evidence, fit.strength)
+        .withColumn("lift", F.col("preference") / _at_depth(fit.baseline))
+        .groupBy("customer_id")
+        .agg(
+            F.sum("observed").alias("lines"),
+            F.min(F.when(taken, depth)).alias("smallest_discount_taken"),
+            F.min(effective).alias("effective_discount"),
+            F.min_by("lift", effective).alias("lift"),
+        )
     )
 
 
@@ -130,7 +160,8 @@ def _quality(responses: DataFrame, later: DataFrame) -> DataFrame:
     """How much more than expected customers later bought at the depth that each rule chose."""
     chosen = responses.unpivot("customer_id", ["effective_discount", "smallest_discount_taken"], "rule", "depth")
     return (
-        chosen.join(later, ["customer_id", "depth"])
+        chosen.dropna()
+        .join(later, ["customer_id", "depth"])
         .groupBy("rule")
         .agg(F.count("*").alias("customers"), F.try_divide(F.sum("observed"), F.sum("expected")).alias("later_lift"))
     )
