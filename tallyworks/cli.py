@@ -79,6 +79,13 @@ def _merge_delivery(spark: SparkSession, args: Namespace, config: Configuration)
     return retail_marts.merge_delivery(Store(spark, args.store), Retail.open(spark, args.tables))
 
 
+def _refresh_groups(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
+    """Rebuild the groups mart from the merged history, and show the marts' control totals."""
+    store = Store(spark, args.store)
+    retail_marts.refresh_groups(store, config.retail.analysis_day, config.retail.margin)
+    return retail_marts.control_totals(store)
+
+
 def _import_school(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
     """Append a delivery of the school's CSV files to a store, and list what points nowhere."""
     store = Store(spark, args.store)
@@ -133,12 +140,13 @@ def _parser() -> ArgumentParser:
     add("load-retail", _load_retail, "files", "store")
     add("loyalty", _loyalty, "files", "store")
     add("merge-delivery", _merge_delivery, "tables", "store")
+    add("refresh-groups", _refresh_groups, "store")
     for command, default in (
         (add("import-school", _import_school, "files", "store"), ["checks"]),
         (add("export-school", _export_school, "tables", "files"), list(SOURCES)),
     ):
-        help_text = f"sources whose files have the id column (default: {' '.join(default)})"
-        command.add_argument("--with-ids", nargs="*", choices=SOURCES, default=default, metavar="SOURCE", help=help_text)
+        about = f"sources whose files have the id column (default: {' '.join(default)})"
+        command.add_argument("--with-ids", nargs="*", choices=SOURCES, default=default, metavar="SOURCE", help=about)
     add("close-reviews", _close_reviews, "tables", "calls", "store")
     add("sql", _sql, "store", "statement")
     return parser

@@ -28,14 +28,16 @@ class Configuration:
         return _override(cls(), tomllib.loads(Path(path).read_text(encoding="utf-8")), "settings")
 
 
-def _override(default: T, value: object, name: str) -> T:
-    """``value`` in place of ``default``, going field by field through nested settings."""
-    if is_dataclass(default) and isinstance(value, Mapping):
-        if unknown := set(value) - {field.name for field in fields(default)}:
-            raise ValueError(f"{name} has no setting {', '.join(sorted(unknown))}")
-        changes = {key: _override(getattr(default, key), part, f"{name}.{key}") for key, part in value.items()}
-        return replace(default, **changes)
-    value = tuple(value) if isinstance(value, list) else value
-    if type(value) is not type(default) and {type(value), type(default)} != {int, float}:
-        raise ValueError(f"{name} must be a {type(default).__name__}, not {value!r}")
-    return value
+def _override(defaults: T, values: Mapping[str, object], name: str) -> T:
+    """A copy of the dataclass ``defaults`` with ``values`` in place, also within nested settings."""
+    kinds = {field.name: getattr(field.type, "__origin__", field.type) for field in fields(defaults)}
+    changes = {}
+    for key, value in values.items():
+        if key not in kinds:
+            raise ValueError(f"{name} has no setting {key}")
+        if is_dataclass(kinds[key]) and isinstance(value, Mapping):
+            value = _override(getattr(defaults, key), value, f"{name}.{key}")
+        changes[key] = tuple(value) if isinstance(value, list) else value
+        if not isinstance(changes[key], kinds[key]):
+            raise ValueError(f"{name}.{key} cannot be {value!r}")
+    return replace(defaults, **changes)

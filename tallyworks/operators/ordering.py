@@ -26,6 +26,8 @@ _ROW_BITS = 33
 
 
 class Numbered(NamedTuple):
+    """Numbered rows, and how many there are."""
+
     rows: DataFrame
     count: int
 

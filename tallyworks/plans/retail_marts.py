@@ -39,6 +39,15 @@ def merge_delivery(store: Store, delivery: Retail) -> DataFrame:
         return commit.accumulate(PERIODS, purchase_periods(added), CUSTOMER_GROUP, merge_periods)
 
 
+def refresh_groups(store: Store, analysis_day: date, window: MarginWindow = MarginWindow()) -> None:
+    """Rebuild the groups mart from the stored history, once the deliveries have been merged.
+
+    Churn and margin move with the analysis day for every customer, so this mart is never merged.
+    """
+    with store.commit() as commit:
+        commit.replace(GROUPS, group_metrics(store.read(HISTORY), analysis_day, window))
+
+
 def control_totals(store: Store) -> DataFrame:
     """Totals per product group from each of the three marts, to check them against each other."""
     history = store.read(HISTORY).groupBy("group_id").agg(F.count("*").alias("history_rows"), _paid_total())

@@ -84,6 +84,18 @@ def customer_metrics(retail: Retail, analysis_time: datetime) -> DataFrame:
     return with_metrics(customer_totals(purchases_of(retail, analysis_time.date())), analysis_time)
 
 
+def retention(purchases: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each month since."""
+    months = purchases.select("customer_id", F.trunc("transaction_date", "month").alias("month")).distinct()
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return (
+        months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("customers"))
+        .withColumn("retained_share", F.col("customers") / cohort_size)
+    )
+
+
 def store_share(purchases: DataFrame) -> DataFrame:
     """Each customer's visits per store, and their share of the visits that name a store."""
     all_visits = F.sum("visits").over(Window.partitionBy("customer_id"))

@@ -9,6 +9,7 @@ ratios therefore give equal doubles, and offers can rank them and compare them w
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,6 @@ GROUP_COLUMNS = (
 
 MAX_MARGIN_AMOUNT = 32_767
 
-# One customer's receipts of one day are summed in this many separate parts.
-_DAY_SALTS = 16
 # The terms of a history row that add up over days and groups.
 _ADDITIVE_TERMS = ("purchases", "discounted", "margin", "margins", "paid_ratio", "paid_ratios")
 
@@ -165,12 +164,16 @@ def _daily_terms(history: DataFrame) -> DataFrame:
 
     After this, a customer's rows are bounded by the calendar and the catalogue, however many
     receipts they have. ``visits`` counts each receipt under just one of its groups.
+
+    A day is summed in salted parts. More parts spread a crowded day over more tasks but leave more
+    rows for the next step; the square root of the number of tasks balances the two.
     """
+    salts = isqrt(int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     day_part = ["customer_id", "transaction_date", "salt"]
     receipt = Window.partitionBy("transaction_id", *day_part).orderBy("group_id")
     return (
         _terms(history)
-        .withColumn("salt", F.pmod(F.xxhash64("transaction_id"), _DAY_SALTS))
+        .withColumn("salt", F.pmod(F.xxhash64("transaction_id"), salts))
         .repartition(*day_part)
         .withColumn("visits", (F.row_number().over(receipt) == 1).cast("int"))
         .groupBy(*day_part, "group_id")

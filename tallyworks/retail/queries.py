@@ -62,6 +62,11 @@ def customers_view(spark: SparkSession, folder: str, settings: RetailSettings =
     return segments.customer_profiles(Retail.open(spark, folder), settings.analysis_time)
 
 
+def customer_retention(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """How many of each month's new customers come back in each later month."""
+    return customers.retention(customers.purchases_of(Retail.open(spark, folder), settings.analysis_day))
+
+
 def segment_migration(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """How many customers moved from each segment to each other since the earlier analysis."""
     retail = Retail.open(spark, folder)

@@ -1,8 +1,7 @@
 """Campus attendance, from the swipes at the gate.
 
 Within a peer's day, an entry directly followed by an exit is a visit, and an exit directly
-followed by an entry is an absence. Daily reports cover every date; filter ``track_date`` on their
-result to get one day, and Spark pushes the filter down to the scan.
+followed by an entry is an absence. Daily reports cover every date in the swipes they are given.
 """
 
 from datetime import date, timedelta

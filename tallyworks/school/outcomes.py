@@ -33,35 +33,34 @@ def check_outcomes(school: School) -> DataFrame:
     ``auto``, ``auto_rows`` and ``awards``, and the peer review's ``start_time`` and
     ``review_seconds``. Spark computes only the parts that a report goes on to use.
     """
-    stage, status, time = F.col("stage"), F.col("status"), F.col("time_of_day")
     counts = {
-        f"{name}_{label}": F.count_if((stage == name) & (status == value))
-        for name in _STAGES
-        for label, value in _STATUS_COUNTS.items()
-    } | {"auto_rows": F.count_if(stage == "auto"), "awards": F.count_if(stage == "xp")}
-    # As seconds of one day, the verdict times of a check form a bounded set.
-    verdict_time = F.when((stage == "p2p") & status.isin(SUCCESS, FAILURE), F.pmod(time, SECONDS_PER_DAY))
+        f"{stage}_{label}": f"stage = '{stage}' AND status = '{status}'"
+        for stage in _STAGES
+        for label, status in _STATUS_COUNTS.items()
+    } | {"auto_rows": "stage = 'auto'", "awards": "stage = 'xp'"}
+    is_verdict = f"({counts['p2p_successes']}) OR ({counts['p2p_failures']})"
     summary = school.log.groupBy("check_id").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        F.min(F.when((stage == "p2p") & (status == START), time)).alias("start_time"),
-        F.collect_set(verdict_time).alias("verdict_times"),
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()),
+        F.expr(f"min(if({counts['p2p_starts']}, time_of_day, NULL)) AS start_time"),
+        # As seconds of one day, the verdict times of a check form a bounded set.
+        F.expr(f"collect_set(if({is_verdict}, pmod(time_of_day, {SECONDS_PER_DAY}), NULL)) AS verdict_times"),
     )
     outcome = (
-        F.when((F.col("p2p_successes") > 0) & (F.col("auto_failures") == 0), SUCCESS)
+        F.when(F.expr("p2p_successes > 0 AND auto_failures = 0"), SUCCESS)
         .when(_any_stage_failed(), FAILURE)
         .otherwise(PENDING)
     )
-    start = F.col("start_time").cast("bigint")
-    durations = F.transform("verdict_times", lambda end: F.pmod(end - start, SECONDS_PER_DAY))
+    durations = F.expr(f"transform(verdict_times, ended -> int(pmod(bigint(ended) - start_time, {SECONDS_PER_DAY})))")
     return (
         school.checks.join(summary, "check_id", "left")
         .fillna(0, list(counts))
-        .withColumns({"outcome": outcome, "review_seconds": F.array_min(durations).cast("int")})
+        .withColumns({"outcome": outcome, "review_seconds": F.array_min(durations)})
         .drop("verdict_times")
     )
 
 
 def succeeded() -> Column:
+    """Whether a row of ``check_outcomes`` is a success."""
     return F.col("outcome") == SUCCESS
 
 
@@ -120,6 +119,30 @@ def last_review_duration(school: School) -> DataFrame:
     )
 
 
+def reviewer_agreement(school: School) -> DataFrame:
+    """Per reviewing peer: checks judged, passed, then tested automatically, and failed by that test.
+
+    Many overturned passes point to a peer who reviews too leniently.
+    """
+    verdicts = (
+        school.source("p2p")
+        .where(F.col("status").isin(SUCCESS, FAILURE) & F.isnotnull("checking_peer"))
+        .groupBy("check_id", "checking_peer")
+        .agg(F.bool_or(F.col("status") == SUCCESS).alias("let_pass"))
+    )
+    return (
+        lookup(verdicts, check_outcomes(school), ["check_id"])
+        .groupBy("checking_peer")
+        .agg(
+            F.expr("count(*) AS judged"),
+            F.expr("count_if(let_pass) AS passed"),
+            F.expr("count_if(let_pass AND auto_successes + auto_failures > 0) AS tested"),
+            F.expr("count_if(let_pass AND auto_failures > 0) AS overturned"),
+        )
+        .withColumn("overturned_percent", percentage(F.col("overturned"), F.col("tested")))
+    )
+
+
 def audit_review_log(school: School) -> DataFrame:
     """One row for each check and way in which its log breaks the review procedure."""
     problems = {
@@ -146,7 +169,7 @@ def _in_either_stage(test: Callable[[Column, Column, Column], Column]) -> Column
 
 
 def _any_stage_failed() -> Column:
-    return F.col("p2p_failures") + F.col("auto_failures") > 0
+    return F.expr("p2p_failures + auto_failures > 0")
 
 
 def _rates(passed: Column, failed: Column) -> list[Column]:

@@ -72,11 +72,21 @@ def passed_two_not_third(school: School, first: str, second: str, third: str) ->
 def attempts_per_peer(school: School) -> DataFrame:
     """Each peer's number of checks and of different tasks passed."""
     return (
-        check_outcomes(school)
-        .groupBy("peer", "task")
-        .agg(F.count("*").alias("attempts"), F.bool_or(succeeded()).alias("passed"))
+        _standings(school)
         .groupBy("peer")
-        .agg(F.sum("attempts").alias("attempts"), F.count_if("passed").alias("tasks_completed"))
+        .agg(F.sum("attempts").alias("attempts"), F.count("passed_on").alias("tasks_completed"))
+    )
+
+
+def unlocked_tasks(school: School) -> DataFrame:
+    """The tasks whose parent a peer has passed and which they have yet to pass themself."""
+    standings = materialize(_standings(school))
+    parents = standings.dropna(subset="passed_on").selectExpr("peer", "task AS parent_task", "passed_on AS unlocked_on")
+    return (
+        lookup(parents, school.tasks, ["parent_task"])
+        .join(standings, ["peer", "task"], "left")
+        .where(F.isnull("passed_on"))
+        .selectExpr("peer", "task", "unlocked_on", "coalesce(attempts, 0) AS attempts")
     )
 
 
@@ -127,13 +137,11 @@ def missing_prerequisites(school: School) -> DataFrame:
     """
     prerequisites = trees.ancestors(_curriculum(school)).toDF("task", "prerequisites")
     passes = (
-        lookup(check_outcomes(school).where(succeeded()), school.tasks, ["task"], "semi")
-        .groupBy("peer", "task")
-        .agg(F.min("check_date").alias("since"))
+        lookup(_standings(school).dropna(subset="passed_on"), school.tasks, ["task"], "semi")
         .groupBy("peer")
-        .agg(F.collect_list(F.struct("task", "since")).alias("passes"))
+        .agg(F.collect_list(F.struct("task", "passed_on")).alias("passes"))
     )
-    passed_in_time = F.filter("passes", lambda entry: entry["since"] <= F.col("check_date"))["task"]
+    passed_in_time = F.filter("passes", lambda entry: entry["passed_on"] <= F.col("check_date"))["task"]
     missing = F.coalesce(F.array_except("prerequisites", passed_in_time), "prerequisites")
     return (
         lookup(lookup(school.checks, passes, ["peer"], "left"), prerequisites, ["task"])
@@ -149,5 +157,11 @@ def missing_prerequisites(school: School) -> DataFrame:
     )
 
 
+def _standings(school: School) -> DataFrame:
+    """Per peer and task tried: the number of ``attempts``, and the day it was first ``passed_on``."""
+    first_pass = F.min(F.when(succeeded(), F.col("check_date"))).alias("passed_on")
+    return check_outcomes(school).groupBy("peer", "task").agg(F.count("*").alias("attempts"), first_pass)
+
+
 def _curriculum(school: School) -> DataFrame:
     return school.tasks.select("task", "parent_task").toDF("node", "parent")

@@ -5,6 +5,7 @@ the records as they are stored, including those that the validation reports obje
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.school import attendance, experience, outcomes, points, progress, quality, scorecard, social
 from tallyworks.school.records import School
@@ -47,6 +48,11 @@ def review_log_audit(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.audit_review_log(School.open(spark, folder))
 
 
+def reviewer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each reviewing peer passes a check, and how often the automatic test then fails it."""
+    return outcomes.reviewer_agreement(School.open(spark, folder))
+
+
 def successful_check_xp(spark: SparkSession, folder: str) -> DataFrame:
     """Every successful check with the experience awarded for it."""
     return experience.successful_check_xp(School.open(spark, folder))
@@ -113,6 +119,11 @@ def missing_prerequisites(spark: SparkSession, folder: str) -> DataFrame:
     return progress.missing_prerequisites(School.open(spark, folder))
 
 
+def unlocked_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """The tasks that each peer may take next, since when, and how often they have tried them."""
+    return progress.unlocked_tasks(School.open(spark, folder))
+
+
 def top_peers_by_friends(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The ten peers with the most friends."""
     return social.top_peers_by_friends(School.open(spark, folder), settings.most_befriended)
@@ -133,9 +144,9 @@ def reviewer_reputation(spark: SparkSession, folder: str) -> DataFrame:
     return social.reviewer_reputation(School.open(spark, folder))
 
 
-def peers_stayed_all_day(spark: SparkSession, folder: str) -> DataFrame:
+def peers_stayed_all_day(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """For each day, the peers who came once and did not step out before leaving."""
-    return attendance.peers_stayed_all_day(School.open(spark, folder).swipes)
+    return attendance.peers_stayed_all_day(_daily_swipes(spark, folder, settings))
 
 
 def early_arrivals(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
@@ -156,24 +167,24 @@ def early_entry_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return attendance.early_entry_rate_by_month(school.swipes, school.peers)
 
 
-def longest_on_campus(spark: SparkSession, folder: str) -> DataFrame:
+def longest_on_campus(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """For each day, the peer who spent the most time on campus."""
-    return attendance.longest_on_campus(School.open(spark, folder).swipes)
+    return attendance.longest_on_campus(_daily_swipes(spark, folder, settings))
 
 
-def last_arrival(spark: SparkSession, folder: str) -> DataFrame:
+def last_arrival(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """For each day, the peer who arrived last."""
-    return attendance.last_arrival(School.open(spark, folder).swipes)
+    return attendance.last_arrival(_daily_swipes(spark, folder, settings))
 
 
 def long_absences(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
-    """For each day, the peers who stepped out for more than an hour and came back."""
-    return attendance.long_absences(School.open(spark, folder).swipes, settings.long_absence)
+    """For each day, the peers who stepped out for long, by default over an hour, and came back."""
+    return attendance.long_absences(_daily_swipes(spark, folder, settings), settings.long_absence)
 
 
-def campus_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+def campus_peak_occupancy(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """Each day's highest number of peers on campus at once."""
-    return attendance.peak_occupancy(School.open(spark, folder).swipes)
+    return attendance.peak_occupancy(_daily_swipes(spark, folder, settings))
 
 
 def peer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,3 +202,8 @@ def peer_validate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def peer_validate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated keys, and names and ids that point nowhere."""
     return quality.key_problems(School.open(spark, folder).source)
+
+
+def _daily_swipes(spark: SparkSession, folder: str, settings: SchoolSettings) -> DataFrame:
+    swipes = School.open(spark, folder).swipes
+    return swipes.where(F.col("track_date") == settings.report_day) if settings.report_day else swipes

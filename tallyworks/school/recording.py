@@ -44,10 +44,12 @@ def screen_calls(calls: DataFrame, school: School) -> DataFrame:
 
 
 def valid_calls(screened: DataFrame, stage: str) -> DataFrame:
+    """The valid calls of one stage."""
     return screened.where(F.isnull("reason") & (F.col("stage") == stage))
 
 
 def invalid_calls(screened: DataFrame) -> DataFrame:
+    """The invalid calls of all stages, decided as such."""
     return screened.dropna(subset="reason").withColumn("result", F.lit(INVALID))
 
 

@@ -19,6 +19,7 @@ class SchoolSettings:
         today: The last of the recent days.
         recent_days: How many days before today count as recent.
         allowed_exits: The recent exits beyond which a peer is a frequent leaver.
+        report_day: The one day that the daily attendance reports cover, or None for all days.
         long_absence: The seconds beyond which an absence from campus is long.
         most_befriended: The length of the list of peers with the most friends.
     """
@@ -33,6 +34,7 @@ class SchoolSettings:
     today: date = date(2022, 9, 30)
     recent_days: int = 550
     allowed_exits: int = 1
+    report_day: date | None = None
     long_absence: int = 3600
     most_befriended: int = 10
 

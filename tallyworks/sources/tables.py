@@ -21,6 +21,7 @@ TEXT, INT, LONG, DATE = StringType(), IntegerType(), LongType(), DateType()
 
 
 def text_schema(*columns: str) -> StructType:
+    """A schema in which every column is a string."""
     return _schema(**dict.fromkeys(columns, TEXT))
 
 

@@ -101,4 +101,20 @@ def _school():
     }
 
 
+def _call(call_id, hour, stage, status, task="C2", checked="p7", checking="p8"):
+    return call_id, stage, checked, checking, task, status, datetime(2022, 10, 1, hour)
+
+
 SCHOOL = _school()
+MORNING_CALLS = [
+    _call(2, 9, "p2p", "Start"),
+    _call(1, 10, "p2p", "Start", task="C3", checked="p1", checking="p2"),
+    _call(3, 10, "auto", "Start"),
+    _call(4, 11, "p2p", "Success", task="unknown"),
+]
+EVENING_CALLS = [
+    MORNING_CALLS[0],
+    _call(6, 18, "p2p", "Success"),
+    _call(5, 18, "auto", "Success"),
+    _call(7, 19, "p2p", "Failure"),
+]

@@ -40,5 +40,5 @@ def test_planted_thresholds_are_recovered_and_hold_on_later_lines(spark, tmp_pat
 def test_an_effective_discount_is_one_that_the_customer_took(spark, request, tables):
     rows = queries.discount_response_model(spark, request.getfixturevalue(tables)).collect()
     assert len({row.customer_id for row in rows}) == len(rows)
-    for row in rows:
-        assert row.effective_discount is None or (row.effective_discount >= row.smallest_discount_taken and row.lift > 1)
+    responders = [row for row in rows if row.effective_discount]
+    assert all(row.effective_discount >= row.smallest_discount_taken and row.lift > 1 for row in responders)

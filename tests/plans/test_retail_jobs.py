@@ -10,7 +10,6 @@ import pytest
 from tallyworks.definitions import definition
 from tallyworks.plans import retail_load, retail_marts, retail_offers
 from tallyworks.retail.campaign import Campaign
-from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.history import HISTORY_COLUMNS
 from tallyworks.retail.offers import CrossSellTerms, VisitTerms
 from tallyworks.sources.delimited import TSV
@@ -58,8 +57,8 @@ def test_holders_and_group_names_may_come_in_files_of_their_own(spark, tmp_path)
         "product_grid.tsv": "1\tMilk\t1\n3\tLoaf\t2\n",
         "product_groups.tsv": "1\tdairy\n1\tDairy\n",
     }
-    raw = retail_load.read_raw_tables(spark, write_files(tmp_path, files), replace(TSV, names={"loyalty_cards": "Cards"}))
-    tables = retail_load.split_tables(raw)
+    layout = replace(TSV, names={"loyalty_cards": "Cards"})
+    tables = retail_load.split_tables(retail_load.read_raw_tables(spark, write_files(tmp_path, files), layout))
     cards = rows_of(tables["loyalty_cards"], "customer_card_id", "customer_id", "customer_surname")
     assert cards == [("11", "1", "Lee"), ("12", "1", "Lee"), ("21", None, None)]
     assert rows_of(tables["product_grid"]) == [("1", "Milk", "1", "Dairy"), ("3", "Loaf", "2", None)]
@@ -84,7 +83,8 @@ def test_the_loyalty_job_resumes_at_the_stage_where_it_stopped(spark, tmp_path):
         retail_offers.run_loyalty_job(spark, files, output, CAMPAIGN)
     assert retail_marts.GROUPS not in Store(spark, output)
     for _ in range(2):
-        assert rows_of(retail_offers.all_offers(retail_offers.run_loyalty_job(spark, files, output, CAMPAIGN))) == OFFERS
+        store = retail_offers.run_loyalty_job(spark, files, output, CAMPAIGN)
+        assert rows_of(retail_offers.all_offers(store)) == OFFERS
     assert [times_written(table) for table in ("receipts", retail_marts.GROUPS, "offer_cross_sell")] == [1, 2, 1]
 
     narrower = replace(CAMPAIGN, cross_sell=replace(CAMPAIGN.cross_sell, groups=1))

@@ -1,50 +1,32 @@
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
 from tallyworks.plans import ledger, queries, review_batches, school_reports
 from tallyworks.school.records import School
 from tallyworks.sources.store import Store
-from tests.examples import SCHOOL
+from tests.examples import EVENING_CALLS, MORNING_CALLS, SCHOOL
 from tests.support import rows_of, school, stopped_before_commit, table
 
 DAY = date(2022, 10, 1)
 LAST_LOG_ID = max(row[0] for row in SCHOOL["check_log"])
 
 
-def call(call_id, hour, stage, status, task="C2", checked="p7", checking="p8"):
-    return call_id, stage, checked, checking, task, status, datetime(2022, 10, 1, hour)
-
-
-MORNING = [
-    call(2, 9, "p2p", "Start"),
-    call(1, 10, "p2p", "Start", task="C3", checked="p1", checking="p2"),
-    call(3, 10, "auto", "Start"),
-    call(4, 11, "p2p", "Success", task="unknown"),
-]
-EVENING = [
-    MORNING[0],
-    call(6, 18, "p2p", "Success"),
-    call(5, 18, "auto", "Success"),
-    call(7, 19, "p2p", "Failure"),
-]
-
-
 def test_a_review_spans_batches_and_no_call_is_applied_twice(spark, tmp_path, example_tables):
     def close(batch, calls):
         store = Store(spark, str(tmp_path))
         review_batches.start_from(store, example_tables)
         return rows_of(review_batches.close_review_batch(store, batch, table(spark, "review_calls", calls)))
 
-    assert close("morning", MORNING) == [
+    assert close("morning", MORNING_CALLS) == [
         (8, "p7", "C2", DAY, True, 1, 0, "Pending", None, 1),
         (9, "p1", "C3", DAY, True, 1, 0, "Pending", None, 2),
     ]
     with stopped_before_commit():
-        close("evening", EVENING)
+        close("evening", EVENING_CALLS)
     for _ in range(2):
-        assert close("evening", EVENING) == [(8, "p7", "C2", DAY, False, 1, 1, "Success", 500, None)]
-    assert close("everything again", MORNING + EVENING) == []
+        assert close("evening", EVENING_CALLS) == [(8, "p7", "C2", DAY, False, 1, 1, "Success", 500, None)]
+    assert close("everything again", MORNING_CALLS + EVENING_CALLS) == []
 
     store = Store(spark, str(tmp_path))
     assert rows_of(School.open(spark, store.root).log.where(f"log_id > {LAST_LOG_ID}")) == [

@@ -15,7 +15,12 @@ from tests.support import rows_of, shops
 
 CHECK_TERMS = AverageCheckTerms(factor=1.2, max_churn=25, max_discount_share=16, margin_share=0.6)
 VISIT_TERMS = VisitTerms(
-    datetime(2022, 2, 1), datetime(2022, 2, 21), added_visits=1, max_churn=5, max_discount_percent=101, margin_percent=200
+    start=datetime(2022, 2, 1),
+    end=datetime(2022, 2, 21),
+    added_visits=1,
+    max_churn=5,
+    max_discount_percent=101,
+    margin_percent=200,
 )
 CROSS_SELL_TERMS = CrossSellTerms(groups=2, max_churn=5, max_stability=1, margin_percent=50)
 
@@ -41,8 +46,8 @@ def test_target_from_the_latest_receipts_of_each_card(example):
         ("1", Decimal("16.644"), "1", "Dairy", 5),
         ("2", 12, "1", "Dairy", 0),
     ]
-    strict_churn = replace(CHECK_TERMS, max_churn=16)
-    assert rows_of(offers.average_check_by_count(*example, 1, strict_churn)) == [("1", Decimal("13.56"), "1", "Dairy", 5)]
+    stricter = offers.average_check_by_count(*example, 1, replace(CHECK_TERMS, max_churn=16))
+    assert rows_of(stricter) == [("1", Decimal("13.56"), "1", "Dairy", 5)]
 
 
 def test_visit_offer(example):

@@ -10,7 +10,8 @@ from tests.awkward import ODD_TEXTS
 from tests.support import frame, rows_of, write_files
 
 SPECIAL = ['"', ",", "\t", "\n", "\r", "\\", " ", "#", "\0", "x"]
-TEXTS = [None, *ODD_TEXTS, "\\N", "long " * 30_000, *("".join(c) for n in (1, 2, 3) for c in product(SPECIAL, repeat=n))]
+MIXTURES = ["".join(characters) for length in (1, 2, 3) for characters in product(SPECIAL, repeat=length)]
+TEXTS = [None, *ODD_TEXTS, *MIXTURES, "\\N", "long " * 30_000]
 
 
 @pytest.mark.parametrize("layout", [CSV, TSV], ids=["csv", "tsv"])

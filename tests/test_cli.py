@@ -1,13 +1,15 @@
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyworks.cli import QUERIES, main
 from tallyworks.configuration import Configuration
-from tests.examples import SHOP_FILES
-from tests.plans.test_school_jobs import MORNING
+from tests.examples import MORNING_CALLS, SHOP_FILES
 from tests.support import rows_of, write_files, write_tables
 
+DOCS = Path(__file__).parents[1] / "docs"
 SETTINGS = """
 [retail]
 analysis_time = 2022-01-31 10:00:00
@@ -16,6 +18,7 @@ campaign.average_check.factor = 2
 [school]
 passed_tasks = ["C3", "DO1"]
 today = 2023-03-08
+report_day = 2021-12-02
 
 [school_files.names]
 tracking = "time_tracking"
@@ -53,6 +56,12 @@ def test_bad_settings_are_refused_before_anything_runs(tmp_path, text):
         main(["run", "task_depth", "nowhere", "--settings", f"{tmp_path}/bad.toml"])
 
 
+def test_the_documentation_has_the_true_defaults_and_every_query():
+    assert Configuration.from_file(DOCS / "settings.toml") == Configuration()
+    catalogue = (DOCS / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in catalogue] == []
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -61,6 +70,7 @@ def test_list_describes_every_query(capsys):
 def test_reports_take_their_domains_settings(run, example_tables):
     assert rows_of(run("run", "passed_two_not_third", example_tables)) == [("p6",)]
     assert rows_of(run("run", "customer_metrics", example_tables), "inactive_period") == [(10,), (16,)]
+    assert rows_of(run("run", "last_arrival", example_tables), "peer") == [("p4",)]
     with pytest.raises(SystemExit, match="takes no --store"):
         run("run", "total_xp", example_tables, "--store", "anywhere")
 
@@ -71,13 +81,14 @@ def test_from_shop_files_to_offers_and_further_reports(run, tmp_path):
     assert rows_of(run("run", "primary_store", store), "primary_store") == [("A",), ("B",)]
     assert rows_of(run("sql", store, "SELECT count(*) AS pairs FROM purchase_periods")) == [(3,)]
     assert run("merge-delivery", store, tmp_path / "marts").count() == 3
+    assert rows_of(run("refresh-groups", tmp_path / "marts"), "margin_total") == [(8,), (Decimal("15.6"),)]
 
 
 def test_from_school_files_through_reviews_to_reports(run, tmp_path, capsys, settings_file, example_tables):
     main(["export-school", example_tables, f"{tmp_path}/files", "--settings", settings_file, "--with-ids"])
     files = capsys.readouterr().out.strip()
     assert run("import-school", files, tmp_path / "imported", "--with-ids").count() == 0
-    calls = write_tables(tmp_path / "calls", review_calls=MORNING) + "/review_calls.parquet"
+    calls = write_tables(tmp_path / "calls", review_calls=MORNING_CALLS) + "/review_calls.parquet"
     assert rows_of(run("close-reviews", tmp_path / "imported", calls, tmp_path / "live"), "check_id") == [(8,), (9,)]
     assert rows_of(run("run", "check_success_rates", tmp_path / "live"), "total_checks") == [(9,)]
     assert rows_of(run("run", "frequent_leavers", tmp_path / "live")) == [("p2", 2)]

@@ -36,7 +36,7 @@ WITHOUT_DEFINITION = {
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_DEFINITION])
-def test_matches_on_sample_awkward_and_empty_tables(name, spark, scattered, medium_tables, awkward_tables, empty_tables):
+def test_matches_its_definition(name, spark, scattered, medium_tables, awkward_tables, empty_tables):
     cases = [(spark, medium_tables), (scattered, awkward_tables), (spark, empty_tables)]
     statement = definition(DEFINED_AS.get(name, name))
     sample_rows, awkward_rows, _ = assert_query_matches_sql(QUERIES[name], statement, cases)
