@@ -23,8 +23,7 @@ def units(amount: Column, places: int) -> Column:
 
 def quotient(numerator: Column, denominator: Column | int) -> Column:
     """Whole-number division towards zero; null when dividing by zero."""
-    denominator = F.lit(denominator)
-    return F.call_function("div", numerator, F.when(denominator != 0, denominator))
+    return F.call_function("div", numerator, F.nullifzero(F.lit(denominator)))
 
 
 def rounded_quotient(numerator: Column, denominator: Column | int) -> Column:

@@ -8,11 +8,12 @@ AMOUNT_PLACES = 4
 AMOUNT_TYPE = f"decimal(18,{AMOUNT_PLACES})"
 
 # The accepted forms: an unsigned decimal, DD.MM.YYYY H:MM:SS, YYYY-MM-DD, H:MM[:SS], an integer.
-AMOUNT_PATTERN = r"[0-9]{1,12}(?:\.[0-9]+)?"
-DATETIME_PATTERN = r"[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9]"
-ISO_DATE_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-CLOCK_PATTERN = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
-INTEGER_PATTERN = r"-?[0-9]+"
+# In Spark's regular expressions, \d is an ASCII digit.
+AMOUNT_PATTERN = r"\d{1,12}(?:\.\d+)?"
+DATETIME_PATTERN = r"(?!00)[0-3]\d\.(?:0[1-9]|1[0-2])\.(?!0000)\d{4} (?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d"
+ISO_DATE_PATTERN = r"\d{4}-\d\d-\d\d"
+CLOCK_PATTERN = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
+INTEGER_PATTERN = r"-?\d+"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -31,8 +32,11 @@ def to_amount(text: str) -> str:
 
 
 def is_datetime(text: str) -> str:
-    """Whether the text has the day-first form and names a real day and time; null for null."""
-    return f"({matches(text, DATETIME_PATTERN)} AND ({text} IS NULL OR {to_datetime(text)} IS NOT NULL))"
+    """Whether the text has the day-first form and names a real day and time; null for null.
+
+    Every month has 28 days, so only later days are checked against the calendar.
+    """
+    return f"({matches(text, DATETIME_PATTERN)} AND ({text} < '29' OR {to_datetime(text)} IS NOT NULL))"
 
 
 def to_datetime(text: str) -> str:

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.exact import quotient
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -25,5 +27,7 @@ def seconds_since_midnight(timestamp: Column) -> Column:
 
 def format_clock(seconds: Column) -> Column:
     """``HH:MM:SS`` for seconds since midnight, wrapping at a whole day."""
-    on_first_day = F.timestamp_add("SECOND", F.pmod(seconds, SECONDS_PER_DAY), moment(datetime(1970, 1, 1)))
-    return F.substring(on_first_day.cast("string"), -8, 8)
+    seconds = F.pmod(seconds, SECONDS_PER_DAY)
+    parts = (quotient(seconds, 3600), quotient(seconds, 60) % 60, seconds % 60)
+    hour, minute, second = (F.lpad(part.cast("string"), 2, "0") for part in parts)
+    return F.concat(hour, F.lit(":"), minute, F.lit(":"), second)

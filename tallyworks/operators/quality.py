@@ -1,12 +1,13 @@
 """Declarative checks on the values and keys of tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import union_all
+from tallyworks.sources.tables import TableReader
 
 
 @dataclass(frozen=True)
@@ -67,16 +68,18 @@ class Key:
     unique: bool = True
 
 
-def key_findings(read: Callable[[str], DataFrame], key: Key) -> DataFrame:
+def key_findings(read: TableReader, key: Key, read_uses: TableReader | None = None) -> DataFrame:
     """Repeated values of a key, and values that point to it without a match.
 
     Returns ``table_name, column_name, problem, key_value, row_count``, where ``problem`` is
     ``repeated_key`` or ``orphan``. Null is never a finding. One aggregate counts every value in
     all the columns, so there is no join and a hot value is summed up before the shuffle.
+
+    With ``read_uses``, only the pointing rows that it gives are checked, such as the newly added.
     """
     places = dict(enumerate([(key.table, key.column), *key.used_by]))
     values = union_all(
-        read(table).selectExpr(f"{column} AS value", f"{place} AS place")
+        (read_uses if place and read_uses else read)(table).selectExpr(f"{column} AS value", f"{place} AS place")
         for place, (table, column) in places.items()
     )
     counts = (F.expr(f"count_if(place = {place}) AS rows_{place}") for place in places)

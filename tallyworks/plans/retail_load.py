@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup, union_all
-from tallyworks.operators.quality import failing_rows, passes
+from tallyworks.operators.quality import passes
 from tallyworks.retail import quality
-from tallyworks.retail.cleaning import clean, format_rules
+from tallyworks.retail.cleaning import clean
 from tallyworks.retail.history import MONEY_TYPE
 from tallyworks.session import run_concurrently
 from tallyworks.sources.delimited import FIELD_COUNT_RULE, TSV, Layout, read_delimited
@@ -46,13 +46,11 @@ def load_files(store: Store, folder: str, layout: Layout = TSV) -> DataFrame:
     ``BAD_VALUES`` and ``KEY_PROBLEMS`` are stored too, and say what the shops should correct.
     """
     raw = read_raw_tables(store.spark, folder, layout)
-    findings = {
-        BAD_VALUES: quality.bad_values(quality.rule_breakers(raw.__getitem__)),
-        KEY_PROBLEMS: quality.key_problems(raw.__getitem__),
-    }
     with store.commit() as commit:
-        commit.replace_all(split_tables(raw) | findings)
-        return commit.replace(LOAD_REPORT, _load_report(raw, commit))
+        commit.replace_all(split_tables(raw) | {KEY_PROBLEMS: quality.key_problems(raw.__getitem__)})
+        breakers = union_all([commit.read(QUARANTINE), quality.misspelt_rows(raw)])
+        commit.replace_all({BAD_VALUES: quality.bad_values(breakers), LOAD_REPORT: _load_report(raw, commit)})
+    return store.read(LOAD_REPORT)
 
 
 def read_raw_tables(spark: SparkSession, folder: str, layout: Layout = TSV) -> dict[str, DataFrame]:
@@ -74,11 +72,7 @@ def read_analysis_time(spark: SparkSession, folder: str, layout: Layout = TSV) -
 def split_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five typed tables, and a ``QUARANTINE`` of the malformed rows with their text and faults."""
     typed = {table: clean(table, rows.where(passes([FIELD_COUNT_RULE]))) for table, rows in raw.items()}
-    malformed = union_all(
-        failing_rows(rows, [FIELD_COUNT_RULE, *format_rules(table)], F.lit(table).alias("table_name"))
-        for table, rows in raw.items()
-    )
-    return typed | {QUARANTINE: malformed}
+    return typed | {QUARANTINE: quality.malformed_rows(raw, FIELD_COUNT_RULE)}
 
 
 def _read_table(spark: SparkSession, folder: str, table: str, layout: Layout) -> DataFrame:

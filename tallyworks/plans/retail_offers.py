@@ -10,7 +10,7 @@ from tallyworks.retail.campaign import OFFER_LISTS, Campaign
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.groups import MarginWindow
 from tallyworks.sources.delimited import TSV, Layout
-from tallyworks.sources.files import Folder
+from tallyworks.sources.files import fingerprint
 from tallyworks.sources.store import Commit, Store
 
 
@@ -40,7 +40,7 @@ def run_loyalty_job(
     def offers(commit: Commit) -> None:
         commit.replace_all(campaign.offer_lists(Retail(store.read), store.read(GROUPS), analysis_time))
 
-    made_from = Folder(spark, input_folder).fingerprint()
+    made_from = fingerprint(spark, input_folder)
     for name, run, settings in (("load", load, layout), ("marts", marts, margin), ("offers", offers, campaign)):
         made_from = f"{made_from} {settings}"
         if store.mark(name) != made_from:

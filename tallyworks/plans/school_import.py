@@ -1,7 +1,13 @@
-"""Appending a delivery of the school's CSV files to ten typed tables, one per source."""
+"""Appending a delivery of the school's CSV files to ten typed tables, one per source.
 
-from collections.abc import Collection, Mapping
+Each file is parsed once, into a scratch table in which the good records of one *chunk*, the
+stretch of a file that one task reads, have consecutive positions. A single offset per chunk then
+turns positions into ids, so records are numbered in file order without being sorted or shuffled.
+"""
+
+from collections.abc import Collection
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +20,23 @@ from tallyworks.school import quality
 from tallyworks.school.records import SOURCES, Source
 from tallyworks.session import run_concurrently
 from tallyworks.sources.delimited import CSV, FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, read_delimited
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
 
 QUARANTINE = "rejected_records"
 ORPHANS = "orphans"
 
-# A chunk is the stretch of one file that one task reads.
 _CHUNK = ("source", "file", "first_byte")
+# Spark gives a file's name with percent escapes.
+_FILE_NAME = "url_decode(replace(file, '+', '%2B'))"
+
+
+class _Staged(NamedTuple):
+    """One source's parsed records, how many of them are good, and the highest id among those."""
+
+    records: DataFrame
+    accepted: int
+    highest_id: int | None = None
 
 
 def import_csv(
@@ -34,33 +49,39 @@ def import_csv(
     """Import the files in ``folder``, unless that ``delivery``, by default the folder, is in already.
 
     Any source may be absent. Files of the sources ``with_ids`` start with the id column. Records
-    of the others are numbered in the order of file name and line, after the source's highest
-    stored id.
+    of the others are numbered in the order of file name and line, after the source's highest id
+    so far.
 
     Records that break a rule go to ``QUARANTINE`` and take no id. Those that point nowhere do
     load, and ``ORPHANS`` lists what is unmatched after the delivery.
     """
-    delivery = delivery or folder.rstrip("/")
+    spark, delivery = store.spark, delivery or folder.rstrip("/")
     if store.mark(f"delivery/{delivery}"):
         return
-    accepted, rejected = {}, {}
+    stagings = {}
     for name, source in SOURCES.items():
-        if path := layout.locate(store.spark, folder, name):
+        if path := layout.locate(spark, folder, name):
             columns = source.columns if name in with_ids else source.fields
-            accepted[name], rejected[name] = _screen(source, read_delimited(store.spark, path, columns, layout))
-    if not accepted:
+            stagings[name] = partial(_stage, source, read_delimited(spark, path, columns, layout))
+    if not stagings:
         raise FileNotFoundError(f"{folder} holds none of the sources {', '.join(SOURCES)}")
 
-    quarantined = union_all(rejected.values()).withColumn("delivery", F.lit(delivery))
+    staged = dict(zip(stagings, run_concurrently(spark, stagings.values()), strict=True))
+    placed = union_all(part.records.select(*_CHUNK, "position", "fault") for part in staged.values())
+    offsets = materialize(_chunk_offsets(placed))
+    rejected = placed.where("fault.record IS NOT NULL").selectExpr("source", f"{_FILE_NAME} AS file", "fault.*")
     with store.commit() as commit:
-        writes = [partial(_append_records, commit, accepted), partial(commit.append, QUARANTINE, quarantined)]
-        run_concurrently(store.spark, writes)
-        commit.replace(ORPHANS, quality.orphans(commit.read))
+        appends = [partial(_append, commit, source, staged.get(name), offsets) for name, source in SOURCES.items()]
+        quarantine = partial(commit.append, QUARANTINE, rejected.withColumn("delivery", F.lit(delivery)))
+        *appended, _ = run_concurrently(spark, [*appends, quarantine])
+        added = dict(zip(SOURCES, appended, strict=True))
+        earlier_orphans = store.read(ORPHANS) if ORPHANS in store else None
+        commit.replace(ORPHANS, quality.orphans_after(commit.read, added.__getitem__, earlier_orphans))
         commit.set_mark(f"delivery/{delivery}")
 
 
-def _screen(source: Source, text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split text records into typed ones, with their ``position``, and rejected ones with their faults.
+def _stage(source: Source, text: DataFrame) -> _Staged:
+    """Type the records, and give each either its ``position`` or, if it breaks a rule, its ``fault``.
 
     A record must have the right number of fields, each must parse, and the source's rules must hold.
     """
@@ -68,7 +89,7 @@ def _screen(source: Source, text: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = [field.name for field in fields]
     typed = text.selectExpr(
         f"'{source.name}' AS source",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file",
+        "_metadata.file_name AS file",
         "_metadata.file_block_start AS first_byte",
         "struct(*) AS text",
         UNSPLIT_RECORD,
@@ -79,9 +100,15 @@ def _screen(source: Source, text: DataFrame) -> tuple[DataFrame, DataFrame]:
         *(Rule(name, "unreadable", f"text.{name} IS NULL OR {name} IS NOT NULL") for name in names),
         *(rule for rule in quality.RULES[source.name] if rule.column in names),
     ]
-    accepted = typed.where(passes(rules)).selectExpr(*_CHUNK, "monotonically_increasing_id() AS position", *names)
-    faults = [F.to_json("text").alias("record"), violations(rules, quoting="text")]
-    return accepted, typed.where(~passes(rules)).select("source", "file", *faults)
+    # The id function advances only in the rows where its branch is taken.
+    position = F.when(passes(rules), F.monotonically_increasing_id())
+    fault = F.when(~passes(rules), F.struct(F.to_json("text").alias("record"), violations(rules, quoting="text")))
+    measures = {"accepted": F.count("position")}
+    if source.has_id and source.key in names:
+        measures["highest_id"] = F.max(F.when(F.isnotnull("position"), F.col(source.key)))
+    screened = typed.select(*_CHUNK, *names, position.alias("position"), fault.alias("fault"))
+    records, seen = materialize_measured(screened, **measures)
+    return _Staged(records, **seen)
 
 
 def _parse(field: StructField) -> str:
@@ -94,35 +121,24 @@ def _parse(field: StructField) -> str:
     return parse_integer(field.name, field.dataType.simpleString())
 
 
-def _append_records(commit: Commit, accepted: Mapping[str, DataFrame]) -> None:
-    """Append the good records, numbering those without an id and never sorting them.
-
-    The records of a chunk have consecutive positions. Once those are stored, a single offset per
-    chunk turns them into ids.
-    """
-    staged = materialize(union_all(accepted.values()), "source")
-    offsets = materialize(_id_offsets(staged, commit.store))
-    tables = {}
-    for name, source in SOURCES.items():
-        records = staged.where(F.col("source") == name)
-        if name not in accepted:
-            records = commit.store.spark.createDataFrame([], source.schema)
-        elif source.key not in accepted[name].columns:
-            records = lookup(records, offsets, _CHUNK).withColumn(source.key, F.expr("position + id_offset"))
-        tables[name] = records.select(*source.columns)
-    commit.append_all(tables)
-
-
-def _id_offsets(staged: DataFrame, store: Store) -> DataFrame:
-    """Per chunk, what to add to a position. A source's highest id counts as a nameless first chunk."""
-    chunks = staged.groupBy(*_CHUNK).agg(F.count("*").alias("ids"), F.min("position").alias("first_position"))
-    stored_ids = [
-        store.read(name).select(F.lit(name).alias("source"), F.col(source.key).alias("id"))
-        for name, source in SOURCES.items()
-        if name in store and source.key not in source.fields
-    ]
-    if stored_ids:
-        chunks = union_all([chunks, union_all(stored_ids).groupBy("source").agg(F.max("id").alias("ids"))])
-    last_id = F.sum("ids").over(Window.partitionBy("source").orderBy("file", "first_byte"))
-    first_id = last_id - F.col("ids") + 1
-    return chunks.select(*_CHUNK, (first_id - F.col("first_position")).alias("id_offset"))
+def _chunk_offsets(placed: DataFrame) -> DataFrame:
+    """Per chunk, the ``shift`` from a record's position to its number, from 1, within its source."""
+    chunks = placed.groupBy(*_CHUNK).agg(F.count("position").alias("size"), F.min("position").alias("start"))
+    last_number = F.sum("size").over(Window.partitionBy("source").orderBy(F.expr(_FILE_NAME), "first_byte"))
+    return chunks.select(*_CHUNK, (last_number - F.col("size") + 1 - F.col("start")).alias("shift"))
+
+
+def _append(commit: Commit, source: Source, staged: _Staged | None, offsets: DataFrame) -> DataFrame:
+    """Append one source's good records, and note its highest id for the next delivery."""
+    if staged is None:
+        return commit.append(source.name, commit.store.spark.createDataFrame([], source.schema).limit(0))
+    records = staged.records.where("position IS NOT NULL")
+    if source.has_id:
+        mark = f"highest_id/{source.name}"
+        last_id = commit.store.mark(mark) or 0
+        if source.key in records.columns:
+            commit.set_mark(mark, max(last_id, staged.highest_id or 0))
+        else:
+            records = lookup(records, offsets, _CHUNK).withColumn(source.key, F.expr("position + shift") + last_id)
+            commit.set_mark(mark, last_id + staged.accepted)
+    return commit.append(source.name, records.select(*source.columns))

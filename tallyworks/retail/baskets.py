@@ -1,44 +1,72 @@
-"""Products that are bought together."""
+"""Products that are bought together.
 
-from pyspark.sql import DataFrame
+A basket is the set of catalogued SKUs on one receipt, so its size is bounded by the catalogue and
+not by the number of lines. Baskets of every size count, and lines are never joined to lines.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
 from tallyworks.retail.cleaning import Retail
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize_measured
 
 # A basket's pairs are counted in strips of this many first SKUs, which tasks share out.
 _STRIP = 32
+# The largest baskets are told apart by the bits of one long.
+_MAX_BITS = 63
 
 
 def basket_pairs(retail: Retail, min_baskets: int) -> DataFrame:
     """Pairs of SKUs that share at least ``min_baskets`` receipts, with their lift.
 
-    A basket is a set of catalogued SKUs, so its size is bounded by the catalogue and not by the
-    number of lines. Baskets of every size count.
+    Such a pair must be in some basket besides the ``min_baskets - 1`` largest. Those are therefore
+    never expanded into pairs: each SKU just notes which of them hold it.
     """
+    if min_baskets < 1:
+        raise ValueError("min_baskets must be at least 1")
+    baskets, seen = materialize_measured(_distinct_baskets(retail), receipts=F.sum("copies"))
+    baskets = baskets.withColumn("bit", _bit_of_largest(baskets, min(min_baskets - 1, _MAX_BITS)))
+    per_sku = baskets.select(F.explode("skus").alias("sku"), "copies", "bit").groupBy("sku").sum("copies", "bit")
+
+    pairs = _co_occurrences(baskets.where(F.col("bit") == 0))
+    for side in "ab":
+        pairs = lookup(pairs, per_sku.toDF(f"sku_{side}", f"baskets_{side}", f"bits_{side}"), [f"sku_{side}"])
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b") / F.lit(seen["receipts"])
+    return (
+        pairs.withColumn("together", F.expr("together + bit_count(bits_a & bits_b)"))
+        .where(F.col("together") >= min_baskets)
+        .select("sku_a", "sku_b", "together", "baskets_a", "baskets_b", (F.col("together") / by_chance).alias("lift"))
+    )
+
+
+def _distinct_baskets(retail: Retail) -> DataFrame:
+    """Each different basket once: an id, its sorted ``skus``, and the number of its ``copies``."""
     lines = retail.lines.select("transaction_id", "sku_id").dropna()
-    baskets = materialize(
+    return (
         lookup(lines, retail.products, ["sku_id"], "semi")
         .groupBy("transaction_id")
         .agg(F.sort_array(F.collect_set("sku_id")).alias("skus"))
         .groupBy("skus")
         .agg(F.count("*").alias("copies"))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
-    all_baskets = baskets.agg(F.sum("copies").cast("double")).scalar()
-    support = baskets.select(F.explode("skus").alias("sku"), "copies").groupBy("sku").sum("copies")
-    pairs = _co_occurrences(baskets).where(F.col("together") >= min_baskets)
-    for side in "ab":
-        pairs = lookup(pairs, support.toDF(f"sku_{side}", f"baskets_{side}"), [f"sku_{side}"])
-    lift = F.col("together") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return pairs.select("sku_a", "sku_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def _bit_of_largest(baskets: DataFrame, count: int) -> Column:
+    """A bit of its own for each of the ``count`` largest baskets without copies, and 0 for the rest."""
+    largest = baskets.where(F.col("copies") == 1).orderBy(F.size("skus").desc()).select("basket").take(count)
+    bit = F.lit(0)
+    for place, row in enumerate(largest):
+        bit = F.when(F.col("basket") == row.basket, 1 << place).otherwise(bit)
+    return bit
 
 
 def _co_occurrences(baskets: DataFrame) -> DataFrame:
-    """Count the baskets of each pair without joining lines to lines.
+    """Count the baskets of each pair.
 
-    Equal baskets are expanded once, large ones by several tasks, and pairs are summed inside the
-    task that forms them. No task shuffles more than one count per pair of the catalogue.
+    A large basket is shared among several tasks, and pairs are summed inside the task that forms
+    them. No task shuffles more than one count per pair of the catalogue.
     """
     size = F.size("skus")
     strips = (

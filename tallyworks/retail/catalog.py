@@ -7,13 +7,10 @@ from tallyworks.operators.joins import lookup
 from tallyworks.retail.cleaning import Retail
 
 
-def assortment(retail: Retail) -> DataFrame:
-    """One row per store and grouped SKU, with the price in force.
-
-    Of several price rows, the one in force has the highest purchase price, then retail price.
-    """
+def prices_in_force(retail: Retail) -> DataFrame:
+    """One row per store and SKU: of its prices, the highest purchase price, then retail price."""
     both_prices = ["sku_purchase_price", "sku_retail_price"]
-    in_force = (
+    return (
         retail.prices.dropna(subset=both_prices)
         .groupBy(F.col("transaction_store_id").alias("store_id"), "sku_id")
         .agg(
@@ -21,8 +18,16 @@ def assortment(retail: Retail) -> DataFrame:
             F.max(F.struct(*both_prices))["sku_retail_price"].alias("retail_price"),
         )
     )
-    grouped = retail.products.dropna(subset="group_id").select("sku_id", "group_id")
-    return lookup(in_force, grouped, ["sku_id"])
+
+
+def with_group(rows: DataFrame, retail: Retail) -> DataFrame:
+    """The rows whose SKU belongs to a product group, with its ``group_id``."""
+    return lookup(rows, retail.products.select("sku_id", "group_id").dropna(), ["sku_id"])
+
+
+def assortment(retail: Retail) -> DataFrame:
+    """One row per store and grouped SKU, with the price in force."""
+    return with_group(prices_in_force(retail), retail)
 
 
 def with_group_name(rows: DataFrame, retail: Retail) -> DataFrame:

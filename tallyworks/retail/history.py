@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
-from tallyworks.retail.catalog import assortment
+from tallyworks.retail.catalog import prices_in_force, with_group
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.customers import purchases_of
 
@@ -22,14 +22,18 @@ def lines_of(lines: DataFrame, purchases: DataFrame) -> DataFrame:
     return lookup(lines, receipts, ["transaction_id"])
 
 
-def price_lines(lines: DataFrame, purchases: DataFrame, stocked: DataFrame) -> DataFrame:
-    """The lines of ``purchases`` whose SKU is in their store's assortment, with group and price."""
-    return lookup(lines_of(lines, purchases), stocked, ["store_id", "sku_id"])
+def price_lines(lines: DataFrame, purchases: DataFrame, prices: DataFrame) -> DataFrame:
+    """The lines of ``purchases`` whose SKU has one of the ``prices`` in their store, with that row."""
+    return lookup(lines_of(lines, purchases), prices, ["store_id", "sku_id"])
 
 
 def counted_lines(retail: Retail) -> DataFrame:
-    """Every line that counts towards the history."""
-    return price_lines(retail.lines, purchases_of(retail), assortment(retail))
+    """Every line that counts towards the history, with its purchase, price and group.
+
+    Prices and groups are joined one by one, because Spark can judge the size of each, but not of
+    their join, before it has shuffled the lines.
+    """
+    return with_group(price_lines(retail.lines, purchases_of(retail), prices_in_force(retail)), retail)
 
 
 def summarize_lines(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ The three kinds differ on purpose in how they round the discount and how strict
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.exact import (
@@ -23,7 +23,7 @@ from tallyworks.functions.times import moment
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import top_rows
 from tallyworks.retail import customers
-from tallyworks.retail.catalog import assortment, with_group_name
+from tallyworks.retail.catalog import assortment, prices_in_force, with_group_name
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.history import MARGIN_PLACES, lines_of
 
@@ -138,13 +138,12 @@ def cross_sell(retail: Retail, groups: DataFrame, analysis_time: datetime, terms
 
     Lines are narrowed to the candidate products before they meet the prices, so few are shuffled twice.
     """
-    stocked = assortment(retail)
     stores = customers.primary_store(customers.purchases_of(retail, analysis_time.date()))
-    candidates = _cross_sell_candidates(groups, stores, stocked, terms)
-    lines = lines_of(retail.lines, customers.purchases_of(retail))
-    tried = lookup(lookup(lines, candidates, ["customer_id", "sku_id"]), stocked, ["store_id", "sku_id"])
+    candidates = _cross_sell_candidates(groups, stores, assortment(retail), terms)
+    tried = lookup(lines_of(retail.lines, customers.purchases_of(retail)), candidates, ["customer_id", "sku_id"])
     offers = (
-        tried.groupBy(*candidates.columns)
+        lookup(tried, prices_in_force(retail), ["store_id", "sku_id"])
+        .groupBy(*candidates.columns)
         .agg(F.count_distinct("transaction_id").alias("sku_receipts"))
         .where(F.col("sku_receipts") / F.col("group_purchase") <= float(terms.max_sku_share))
     )
@@ -207,14 +206,15 @@ def _cross_sell_candidates(
     shelf = ["store_id", "group_id"]
     markup = F.col("retail_price") - F.col("purchase_price")
     best_skus = top_rows(stocked, shelf, [markup.desc()], keep_ties=True)
-    available = lookup(eligible, best_skus, shelf, "semi")
-    favourites = top_rows(available, ["customer_id"], _favourite_first(), terms.groups)
+    # A customer has at most one row per SKU here.
+    group_place = F.dense_rank().over(Window.partitionBy("customer_id").orderBy(*_favourite_first()))
 
     depth = _depth_rounded_up()
     cover = surplus(terms.margin_percent, markup, depth * F.col("retail_price"), AMOUNT_PLACES)
     return (
-        lookup(favourites, best_skus, shelf)
-        .where((F.col("retail_price") > 0) & (cover >= 0))
+        lookup(eligible, best_skus, shelf)
+        .withColumn("group_place", group_place)
+        .where((F.col("group_place") <= terms.groups) & (F.col("retail_price") > 0) & (cover >= 0))
         .select("customer_id", "sku_id", "group_purchase", depth.cast("bigint").alias("offer_discount_depth"))
     )
 

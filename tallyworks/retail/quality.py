@@ -1,5 +1,7 @@
 """Checks that tell the shops what to correct in their data."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,16 +44,20 @@ KEYS = {
 }
 
 
+def malformed_rows(raw: Mapping[str, DataFrame], *more_rules: Rule) -> DataFrame:
+    """The rows of the ``raw`` tables that have an unreadable amount or datetime, with their faults."""
+    return _failing(raw, lambda table: [*more_rules, *format_rules(table)])
+
+
+def misspelt_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that break one of the ``CONTENT_RULES``. Their tables have no amounts or datetimes."""
+    return _failing(raw, lambda table: [rule for rule in CONTENT_RULES if rule.column in RETAIL_SCHEMAS[table].names])
+
+
 def rule_breakers(read_raw: TableReader) -> DataFrame:
     """Every raw row that breaks a rule, with all the rules it breaks."""
-    return union_all(
-        failing_rows(
-            read_raw(table).select(*schema.names),
-            format_rules(table) + [rule for rule in CONTENT_RULES if rule.column in schema.names],
-            F.lit(table).alias("table_name"),
-        )
-        for table, schema in RETAIL_SCHEMAS.items()
-    )
+    raw = {table: read_raw(table) for table in RETAIL_SCHEMAS}
+    return union_all([malformed_rows(raw), misspelt_rows(raw)])
 
 
 def bad_values(breakers: DataFrame) -> DataFrame:
@@ -112,3 +118,11 @@ def reconcile_receipts(retail: Retail, tolerance: Number = 0.01) -> DataFrame:
         )
         .dropna(subset="problem")
     )
+
+
+def _failing(raw: Mapping[str, DataFrame], rules_of: Callable[[str], list[Rule]]) -> DataFrame:
+    return union_all(
+        failing_rows(rows, rules_of(table), F.lit(table).alias("table_name"))
+        for table, rows in raw.items()
+        if rules_of(table)
+    )

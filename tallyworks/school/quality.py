@@ -64,10 +64,21 @@ def key_problems(read_source: TableReader) -> DataFrame:
     return _findings(read_source, SHARED_KEYS + _ROW_IDS)
 
 
-def orphans(read_source: TableReader) -> DataFrame:
-    """Only the values that point nowhere."""
-    return _findings(read_source, SHARED_KEYS).where(F.col("problem") == "orphan")
+def orphans_after(read_source: TableReader, read_added: TableReader, earlier: DataFrame | None) -> DataFrame:
+    """The values that point nowhere once some records have been added to the sources.
 
+    Only the added records are checked. The ``earlier`` orphans stay, unless an added key matches them.
+    """
+    found = [_findings(read_source, SHARED_KEYS, read_added).where(F.col("problem") == "orphan")]
+    if earlier is None:
+        return found[0]
+    for key in SHARED_KEYS:
+        points_to_key = F.concat_ws(".", "source", "column_name").isin([".".join(use) for use in key.used_by])
+        added_keys = read_added(key.table).selectExpr(f"string({key.column}) AS key_value")
+        found.append(earlier.where(points_to_key).join(added_keys, "key_value", "anti"))
+    return union_all(found).groupBy(*earlier.columns[:-1]).agg(F.sum("row_count").alias("row_count"))
 
-def _findings(read_source: TableReader, keys: list[Key]) -> DataFrame:
-    return union_all(key_findings(read_source, key) for key in keys).withColumnRenamed("table_name", "source")
+
+def _findings(read_source: TableReader, keys: list[Key], read_uses: TableReader | None = None) -> DataFrame:
+    findings = union_all(key_findings(read_source, key, read_uses) for key in keys)
+    return findings.withColumnRenamed("table_name", "source")

@@ -28,10 +28,15 @@ class Source:
     fields: tuple[str, ...]
     tag: str | None = None
 
+    @property
+    def has_id(self) -> bool:
+        """Whether records are keyed by a number of their own, rather than by one of their fields."""
+        return self.key not in self.fields
+
     @property
     def columns(self) -> tuple[str, ...]:
         """The id, if the source has one, and then its fields."""
-        return self.fields if self.key in self.fields else (self.key, *self.fields)
+        return (self.key, *self.fields) if self.has_id else self.fields
 
     @property
     def schema(self) -> StructType:

@@ -2,12 +2,17 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def fingerprint(spark: SparkSession, folder: str) -> int:
+    """A number that changes whenever a file below the folder is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
@@ -25,15 +30,8 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def fingerprint(self) -> str:
-        """A digest that changes whenever a file below the folder is added, removed or rewritten."""
-        files, descriptions = self._fs.listFiles(self._path, True), []
-        while files.hasNext():
-            file = files.next()
-            descriptions.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-        return sha256(repr(sorted(descriptions)).encode()).hexdigest()
-
     def read_text(self, name: str) -> str:
+        """The whole text of a small file in the folder."""
         stream = self._fs.open(self._to_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()

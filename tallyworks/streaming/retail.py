@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.joins import lookup, union_all
-from tallyworks.operators.quality import failing_rows
-from tallyworks.retail import customers, history
+from tallyworks.retail import customers, history, quality
 from tallyworks.retail.catalog import assortment
-from tallyworks.retail.cleaning import Retail, clean, format_rules
+from tallyworks.retail.cleaning import Retail, clean
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
@@ -78,15 +77,12 @@ def stream_purchase_history(
 
 def _admit(commit: Commit, raw: dict[str, DataFrame], cards: DataFrame) -> DataFrame:
     """Quarantine a batch's malformed rows, and store and return the purchases not seen before."""
-    malformed = union_all(
-        failing_rows(rows, format_rules(table), F.lit(table).alias("table_name")) for table, rows in raw.items()
-    )
     purchases = customers.attribute_receipts(clean("receipts", raw["receipts"]), cards)
     unseen, _ = run_concurrently(
         commit.store.spark,
         [
             lambda: commit.append_unseen(PURCHASES, purchases, ["transaction_id"], span="transaction_date"),
-            lambda: commit.append(QUARANTINE, malformed),
+            lambda: commit.append(QUARANTINE, quality.malformed_rows(raw)),
         ],
     )
     return unseen

@@ -41,7 +41,8 @@ def test_datetimes_are_day_first_and_ignore_the_time_zone(spark):
 
 
 def test_malformed_datetimes_are_recognised_and_null_is_not_one(spark):
-    malformed = [*BAD_DATETIMES, "29.02.2021 10:00:00", "01.01.0000 10:00:00", "01.01.2022 10:00:00\n"]
+    days = ["29.02.2021", "29.02.1900", "31.04.2022", "32.01.2022", "00.01.2022", "01.13.2022", "01.01.0000"]
+    malformed = [*BAD_DATETIMES, *(f"{day} 10:00:00" for day in days), "01.01.2022 10:00:00\n"]
     expected = dict.fromkeys(malformed, False) | {None: None}
     assert evaluate(spark, parsing.is_datetime("text"), expected) == expected
 

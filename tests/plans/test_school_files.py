@@ -44,13 +44,17 @@ def test_ids_continue_over_deliveries_and_bad_records_take_none(spark, tmp_path)
         "p2p/b.csv": "any header\n7,bob,Success,10:30:15\n",
         "p2p/a b+c.csv": "any header\n7,bob,Start,10:00\n7,,start,10:00\n7,bob\n7,bob,,\n",
     }
-    second = write_files(tmp_path / "second", {"p2p.csv": "any header\n9,bob,Failure,0:00\n"})
+    second = {
+        "peers.csv": "any header\nann,2000-01-01\n",
+        "checks.csv": "any header\nann,T,2022-01-02\n",
+        "p2p.csv": "any header\n9,bob,Failure,0:00\n",
+    }
     root = f"{tmp_path}/store"
     import_csv(Store(spark, root), write_files(tmp_path / "first", first))
     with stopped_before_commit():
-        import_csv(Store(spark, root), second)
+        import_csv(Store(spark, root), write_files(tmp_path / "second", second), with_ids=())
     for _ in range(2):
-        import_csv(Store(spark, root), second)
+        import_csv(Store(spark, root), f"{tmp_path}/second", with_ids=())
 
     store = Store(spark, root)
     assert rows_of(store.read("p2p")) == [
@@ -64,7 +68,12 @@ def test_ids_continue_over_deliveries_and_bad_records_take_none(spark, tmp_path)
         ("a b+c.csv", [("unsplit_record", "field_count", "7,bob")]),
         ("checks.csv", [("check_date", "unreadable", "01.01.2022"), ("check_date", "not_null", "01.01.2022")]),
     ]
-    assert ("p2p", "check_id", "orphan", "9", 1) in rows_of(store.read(school_import.ORPHANS))
+    assert rows_of(store.read("checks"), "check_id") == [(7,), (8,)]
+    assert rows_of(store.read(school_import.ORPHANS)) == [
+        ("checks", "task", "orphan", "T", 2),
+        ("p2p", "check_id", "orphan", "9", 1),
+        ("p2p", "checking_peer", "orphan", "bob", 4),
+    ]
 
 
 def test_a_file_that_many_tasks_read_is_still_numbered_in_line_order(spark, tmp_path):

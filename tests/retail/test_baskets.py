@@ -1,11 +1,14 @@
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tallyworks.retail.baskets import basket_pairs
 from tests.support import assert_same_rows, shops
 
 
-def test_large_equal_and_single_baskets_equal_brute_force(spark):
+@pytest.mark.parametrize("min_baskets", [1, 3, 4])
+def test_large_equal_and_single_baskets_equal_brute_force(spark, min_baskets):
     skus = [str(i) for i in range(100)]
     baskets = [skus, skus, skus[::2], skus[:33] * 2, ["1"], ["1", "unknown"]]
     lines = [(str(receipt), sku) for receipt, basket in enumerate(baskets) for sku in basket]
@@ -17,6 +20,13 @@ def test_large_equal_and_single_baskets_equal_brute_force(spark):
     expected = [
         (a, b, count, holding[a], holding[b], count * len(baskets) / (holding[a] * holding[b]))
         for (a, b), count in together.items()
-        if count >= 3
+        if count >= min_baskets
     ]
-    assert_same_rows(basket_pairs(retail, min_baskets=3).collect(), expected)
+    assert_same_rows(basket_pairs(retail, min_baskets).collect(), expected)
+
+
+def test_a_receipt_with_the_whole_of_a_huge_catalogue_is_counted_without_forming_its_pairs(spark):
+    skus = [str(i) for i in range(200_000)]
+    lines = [("huge", sku) for sku in skus] + [(receipt, sku) for receipt in "ab" for sku in "12"]
+    retail = shops(spark, product_grid=[(sku,) for sku in skus], receipt_lines=lines)
+    assert basket_pairs(retail, min_baskets=3).collect() == [("1", "2", 3, 3, 3, 1.0)]
