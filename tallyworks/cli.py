@@ -7,25 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.configuration import Configuration
-from tallyworks.models import queries as model_queries
-from tallyworks.plans import queries as job_queries
 from tallyworks.plans import retail_load, retail_marts, retail_offers, review_batches, school_export, school_import
-from tallyworks.retail import queries as retail_queries
+from tallyworks.registry import QUERIES, register_views, run_query
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.settings import RetailSettings
-from tallyworks.school import queries as school_queries
 from tallyworks.school.records import SOURCES, School
 from tallyworks.session import build_session
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import SCHEMAS
-from tallyworks.streaming import queries as stream_queries
-
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (retail_queries, school_queries, job_queries, stream_queries, model_queries)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -50,16 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
     """Run a report, job, stream or model on a folder of tables."""
-    query = QUERIES[args.name]
-    parameters = inspect.signature(query).parameters
     given = {"store": args.store and Store(spark, args.store), "every": args.every}
     options = {name: value for name, value in given.items() if value}
-    if unused := options.keys() - parameters.keys():
+    if unused := options.keys() - inspect.signature(QUERIES[args.name]).parameters.keys():
         raise SystemExit(f"{args.name} takes no --{min(unused)}")
-    if "settings" in parameters:
-        is_retail = isinstance(parameters["settings"].default, RetailSettings)
-        options["settings"] = config.retail if is_retail else config.school
-    return query(spark, args.tables, **options)
+    return run_query(args.name, spark, args.tables, config, **options)
 
 
 def _load_retail(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
@@ -108,10 +91,8 @@ def _close_reviews(spark: SparkSession, args: Namespace, config: Configuration)
 
 
 def _sql(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
-    """Query the tables of a store in Spark SQL; SHOW VIEWS lists them."""
-    store = Store(spark, args.store)
-    for table in store.tables():
-        store.read(table).createOrReplaceTempView(table)
+    """Query a folder's or store's tables, and any reports on them, in Spark SQL."""
+    register_views(spark, args.tables, args.reports, config)
     return spark.sql(args.statement)
 
 
@@ -148,5 +129,6 @@ def _parser() -> ArgumentParser:
         about = f"sources whose files have the id column (default: {' '.join(default)})"
         command.add_argument("--with-ids", nargs="*", choices=SOURCES, default=default, metavar="SOURCE", help=about)
     add("close-reviews", _close_reviews, "tables", "calls", "store")
-    add("sql", _sql, "store", "statement")
+    sql = add("sql", _sql, "tables", "statement")
+    sql.add_argument("--reports", nargs="+", choices=QUERIES, default=[], metavar="NAME", help="reports to be views")
     return parser

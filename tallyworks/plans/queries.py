@@ -1,7 +1,8 @@
 """The batch jobs run on a folder of tables.
 
 Each writes to ``store``, by default a new one in the shared folder, and returns a result that is
-read back from there.
+read back from there. To the jobs that apply calls, transfers or awards, the folder is one batch,
+which a store takes only once.
 """
 
 from pyspark.sql import DataFrame, SparkSession

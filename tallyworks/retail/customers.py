@@ -97,18 +97,14 @@ def retention(purchases: DataFrame) -> DataFrame:
 
 
 def store_share(purchases: DataFrame) -> DataFrame:
-    """Each customer's visits per store, and their share of the visits that name a store."""
-    all_visits = F.sum("visits").over(Window.partitionBy("customer_id"))
-    return (
-        _store_visits(purchases)
-        .dropna(subset="store_id")
-        .select(
-            "customer_id",
-            "store_id",
-            "visits",
-            (F.col("visits") / all_visits).alias("visit_share"),
-            "last_visit",
-        )
+    """Each customer's visits per store, and their share of the visits that name a store.
+
+    A house card is used in every store, so the total is joined back rather than taken in a window.
+    """
+    visits = _store_visits(purchases.where(F.isnotnull("store_id")))
+    totals = visits.groupBy("customer_id").agg(F.sum("visits").alias("all_visits"))
+    return lookup(visits, totals, ["customer_id"]).selectExpr(
+        "customer_id", "store_id", "visits", "visits / all_visits AS visit_share", "last_visit"
     )
 
 
@@ -136,7 +132,6 @@ def primary_store(purchases: DataFrame) -> DataFrame:
 
 
 def _store_visits(purchases: DataFrame) -> DataFrame:
-    """Leaves a customer with at most one row per store, however many receipts they have."""
     return purchases.groupBy("customer_id", "store_id").agg(
         F.count("*").alias("visits"), F.max("transaction_datetime").alias("last_visit")
     )

@@ -74,7 +74,7 @@ def orphans_after(read_source: TableReader, read_added: TableReader, earlier: Da
         return found[0]
     for key in SHARED_KEYS:
         points_to_key = F.concat_ws(".", "source", "column_name").isin([".".join(use) for use in key.used_by])
-        added_keys = read_added(key.table).selectExpr(f"string({key.column}) AS key_value")
+        added_keys = read_added(key.table).selectExpr(f"string({key.column}) AS key_value").distinct()
         found.append(earlier.where(points_to_key).join(added_keys, "key_value", "anti"))
     return union_all(found).groupBy(*earlier.columns[:-1]).agg(F.sum("row_count").alias("row_count"))
 

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyworks.cli import QUERIES, main
+from tallyworks.cli import main
 from tallyworks.configuration import Configuration
+from tallyworks.registry import QUERIES
 from tests.examples import MORNING_CALLS, SHOP_FILES
 from tests.support import rows_of, write_files, write_tables
 
@@ -75,6 +76,11 @@ def test_reports_take_their_domains_settings(run, example_tables):
         run("run", "total_xp", example_tables, "--store", "anywhere")
 
 
+def test_sql_joins_reports_with_input_tables(run, example_tables):
+    statement = "SELECT month(birthday) AS month, xp FROM top_xp_peer JOIN peers ON nickname = peer"
+    assert rows_of(run("sql", example_tables, statement, "--reports", "top_xp_peer")) == [(3, 650)]
+
+
 def test_from_shop_files_to_offers_and_further_reports(run, tmp_path):
     files, store = write_files(tmp_path / "files", SHOP_FILES), tmp_path / "store"
     assert ("offer_average_check_by_count", "2", "1", 20, 0) in rows_of(run("loyalty", files, store))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tallyworks.cli import QUERIES
 from tallyworks.definitions import definition
+from tallyworks.registry import QUERIES
 from tests.support import assert_query_matches_sql
 
 # Queries whose definition is named after their result instead.

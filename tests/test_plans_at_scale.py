@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tallyworks.cli import QUERIES
+from tallyworks.registry import QUERIES
 from tallyworks.school.settings import STANDARD
 from tests.support import executed_plan, physical_plan, session_with
 
