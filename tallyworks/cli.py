@@ -27,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         config = Configuration.from_file(args.settings) if args.settings else Configuration()
     except (OSError, ValueError) as error:
         parser.error(str(error))
-    result = args.action(build_session(f"tallyworks {args.command}"), args, config)
+    spark = build_session(f"tallyworks {args.command}", settings=config.spark)
+    result = args.action(spark, args, config)
     if isinstance(result, str):
         print(result)
     elif args.output:

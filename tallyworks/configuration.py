@@ -2,7 +2,7 @@
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass, replace
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 from pathlib import Path
 from typing import TypeVar
 
@@ -21,6 +21,7 @@ class Configuration:
     school: SchoolSettings = SchoolSettings()
     retail_files: Layout = TSV
     school_files: Layout = CSV
+    spark: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_file(cls, path: str) -> "Configuration":
@@ -30,7 +31,7 @@ class Configuration:
 
 def _override(defaults: T, values: Mapping[str, object], name: str) -> T:
     """A copy of the dataclass ``defaults`` with ``values`` in place, also within nested settings."""
-    kinds = {field.name: getattr(field.type, "__origin__", field.type) for field in fields(defaults)}
+    kinds = {setting.name: getattr(setting.type, "__origin__", setting.type) for setting in fields(defaults)}
     changes = {}
     for key, value in values.items():
         if key not in kinds:

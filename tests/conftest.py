@@ -8,6 +8,9 @@ from tallyworks.session import build_session
 from tests import awkward, examples
 from tests.support import write_tables
 
+# Thousands of tiny jobs run faster without the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
-        # Thousands of tiny jobs run faster without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.driver.memory": "6g",
     }
     session = build_session("tallyworks-tests", "local[*]", settings)

@@ -1,4 +1,7 @@
-"""A tiny chain of shops and a tiny school, made up for the tests, whose results can be worked out by hand."""
+"""A tiny chain of shops and a tiny school whose results can be worked out by hand.
+
+The names and contacts are made up for the tests.
+"""
 
 from datetime import date, datetime
 from itertools import count
@@ -33,25 +36,29 @@ SHOP_FILES = {"analysis_time.tsv": f"{ANALYSIS_TIME:%d.%m.%Y %H:%M:%S}\n"} | {
     f"{table}.tsv": "".join("\t".join(row) + "\n" for row in rows) for table, rows in SHOPS.items()
 }
 
+# The month and day of birth of peers p1 to p9.
 _BIRTHDAYS = ["08-03", "12-24", "04-23", "02-08", "11-28", "03-11", "08-23", "11-17", "02-12"]
 # Peer, task, day, reviewing peer, start and end of the review, its verdict, the test's verdict, XP.
 _CHECKS = [
-    ("p1", "C2", "2021-12-06", "p2", "19:00", "19:30", "Success", "Success", 500),
-    ("p2", "C3", "2021-12-24", "p3", "21:00", "21:20", "Success", "Success", 250),
-    ("p3", "C4", "2022-01-28", "p5", "22:00", "22:40", "Failure", None, None),
-    ("p4", "C5", "2022-02-08", "p1", "16:00", "16:30", "Success", "Failure", None),
-    ("p5", "C6", "2022-03-20", "p4", "12:00", "12:15", "Success", "Success", 200),
-    ("p6", "C3", "2022-06-29", "p1", "11:00", "11:30", "Success", "Success", 350),
+    ("p1", "C2", "2021-12-06", "p2", "19:22", "19:58", "Success", "Success", 500),
+    ("p2", "C3", "2021-12-24", "p3", "21:02", "21:26", "Success", "Success", 250),
+    ("p3", "C4", "2022-01-28", "p5", "22:15", "22:43", "Failure", None, None),
+    ("p4", "C5", "2022-02-08", "p1", "15:54", "16:33", "Success", "Failure", None),
+    ("p5", "C6", "2022-03-20", "p4", "12:12", "12:30", "Success", "Success", 200),
+    ("p6", "C3", "2022-06-29", "p1", "11:27", "11:55", "Success", "Success", 350),
     ("p6", "DO1", "2022-07-12", "p5", "18:40", "19:06", "Success", None, 300),
 ]
+# Peer, day, entry and exit.
 _VISITS = [
-    ("p1", "2021-11-28", "16:45", "21:15"),
+    ("p1", "2021-11-28", "16:44", "21:12"),
     ("p2", "2021-11-29", "12:15", "13:21"),
-    ("p2", "2021-11-29", "14:55", "19:30"),
-    ("p5", "2021-12-02", "15:20", "22:10"),
-    ("p4", "2021-12-02", "15:25", "22:15"),
-    ("p7", "2022-11-11", "09:50", "14:20"),
-    ("p6", "2023-03-08", "11:25", "15:10"),
+    ("p2", "2021-11-29", "14:55", "19:32"),
+    ("p3", "2021-12-01", "18:21", "23:42"),
+    ("p5", "2021-12-02", "15:22", "22:12"),
+    ("p4", "2021-12-02", "15:23", "22:13"),
+    ("p8", "2022-09-12", "14:22", "20:16"),
+    ("p7", "2022-11-11", "09:53", "14:18"),
+    ("p6", "2023-03-08", "11:24", "15:11"),
 ]
 _LINKS = {
     "points": ["p2 p1", "p3 p2", "p5 p3", "p1 p4", "p4 p5", "p6 p9"],

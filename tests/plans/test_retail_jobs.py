@@ -52,12 +52,12 @@ def test_a_load_accounts_for_every_row_and_replaces_the_one_before(spark, tmp_pa
 
 def test_holders_and_group_names_may_come_in_files_of_their_own(spark, tmp_path):
     files = SHOP_FILES | {
-        "Cards.tsv": "11\t1\n12\t1\n21\tnot on file\n",
+        "issued.tsv": "11\t1\n12\t1\n21\tnot on file\n",
         "card_holders.tsv": "1\tAnna\tLee\ta@example.org\t+70000000001\n3\tOnly\n",
         "product_grid.tsv": "1\tMilk\t1\n3\tLoaf\t2\n",
         "product_groups.tsv": "1\tdairy\n1\tDairy\n",
     }
-    layout = replace(TSV, names={"loyalty_cards": "Cards"})
+    layout = replace(TSV, names={"loyalty_cards": "issued"})
     tables = retail_load.split_tables(retail_load.read_raw_tables(spark, write_files(tmp_path, files), layout))
     cards = rows_of(tables["loyalty_cards"], "customer_card_id", "customer_id", "customer_surname")
     assert cards == [("11", "1", "Lee"), ("12", "1", "Lee"), ("21", None, None)]

@@ -5,10 +5,11 @@ from decimal import Decimal
 
 import pytest
 
-from tallyworks.school import experience, outcomes, points, progress, queries, social
+from tallyworks.school import attendance, experience, outcomes, points, progress, queries, social
 from tallyworks.school.records import School
 from tallyworks.school.reports import standard_reports
 from tallyworks.school.settings import SchoolSettings
+from tests.examples import SCHOOL
 from tests.support import rows_of, school
 
 SETTINGS = SchoolSettings(passed_tasks=("C3", "DO1"), unpassed_task="C4", lucky_run=2, today=date(2023, 3, 8))
@@ -28,13 +29,16 @@ EXPECTED = {
     ],
     "peers_stayed_all_day": [
         (date(2021, 11, 28), "p1"),
+        (date(2021, 12, 1), "p3"),
         (date(2021, 12, 2), "p4"),
         (date(2021, 12, 2), "p5"),
+        (date(2022, 9, 12), "p8"),
         (date(2022, 11, 11), "p7"),
         (date(2023, 3, 8), "p6"),
     ],
     "points_change": list(CHANGES.items()),
     "points_change_from_pairs": [(peer, change, PARTNERS[peer]) for peer, change in CHANGES.items()],
+    "most_checked_task_per_day": [(day, task, 1) for _, _, task, day in SCHOOL["task_checks"]],
     "block_completion": [("p6", date(2022, 7, 12))],
     "recommended_reviewer": [(peer, *advice) for peer, advice in ADVICE.items()],
     "block_participation": [tuple(map(Decimal, ["66.67", "11.11", "11.11", "33.33"]))],
@@ -45,7 +49,12 @@ EXPECTED = {
     "top_xp_peer": [("p6", 650)],
     "early_arrivals": [("p2", 2)],
     "frequent_leavers": [("p2", 2)],
-    "early_entry_rate_by_month": [("December", None, 0), ("March", 100, 100), ("November", None, 25)],
+    "early_entry_rate_by_month": [
+        ("December", None, 0),
+        ("March", 100, 100),
+        ("November", None, 25),
+        ("September", None, 0),
+    ],
 }
 
 
@@ -66,6 +75,13 @@ def test_other_reports_of_the_example(example):
     assert rows_of(progress.top_peer_by_tasks(example)) == [("p6", 2)]
 
 
+def test_attendance_of_the_example(example):
+    tied_day = example.swipes.where("track_date = '2021-12-02'")
+    assert rows_of(attendance.longest_on_campus(tied_day), "peer", "campus_seconds") == [("p4", 24_600)]
+    assert rows_of(attendance.last_arrival(tied_day), "peer") == [("p4",)]
+    assert rows_of(attendance.long_absences(example.swipes, longer_than=93 * 60), "peer") == [("p2",)]
+
+
 def test_only_the_award_above_its_maximum_is_rejected(example):
     vetted = experience.vet_awards(example.source("xp"), experience.award_limits(example))
     assert rows_of(vetted.where("NOT accepted"), "check_id", "reason") == [(6, "above_maximum")]
@@ -112,6 +128,19 @@ def test_a_task_passed_twice_with_equal_experience_counts_once(spark):
     assert rows_of(experience.total_xp(school(spark, task_checks=checks, check_log=awards))) == [("p", 300, 1)]
 
 
+def test_a_failed_attempt_at_the_third_task_is_no_pass(spark):
+    checks = [(check, "p", task, DAY) for check, task in enumerate("ABC")]
+    log = [(check, check, "p2p", "r", status) for check, status in enumerate(["Success", "Success", "Failure"])]
+    tried = school(spark, task_checks=checks, check_log=log)
+    assert rows_of(progress.passed_two_not_third(tried, "A", "B", "C")) == [("p",)]
+    assert rows_of(progress.passed_two_not_third(tried, "A", "C", "D")) == []
+
+
+def test_a_peer_whom_their_friends_recommend_most_gets_the_runner_up(spark):
+    links = [(9, "friend", "f", "p"), *((link, "recommend", "f", name) for link, name in enumerate("ppr"))]
+    assert rows_of(social.recommended_reviewer(school(spark, peers=[("p", DAY)], peer_links=links))) == [("p", "r", 1)]
+
+
 def test_a_pair_is_netted_in_the_direction_of_its_first_row(spark):
     ledger = [("b", "a", 1), ("a", "b", 5), ("a", "b", None), ("a", "a", 9)]
     links = [(link, "points", *row) for link, row in enumerate(ledger)]
