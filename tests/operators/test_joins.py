@@ -2,7 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup, union_all
-from tests.support import assert_same_frames, executed_plan, frame, rows_of, session_with
+from tests.support import (
+    TINY_SKEW_LIMITS,
+    assert_same_frames,
+    executed_plan,
+    frame,
+    hot_keyed_rows,
+    rows_of,
+    session_with,
+)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -18,15 +26,7 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
 
 
 def test_lookup_splits_a_hot_key_that_a_plain_join_to_an_aggregate_cannot(spark):
-    session = session_with(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        },
-    )
-    many = session.range(60_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
+    many = hot_keyed_rows(session_with(spark, TINY_SKEW_LIMITS))
     totals = many.groupBy("key").agg(F.count("*").alias("total"))
     assert "skew=true" in executed_plan(lookup(many, totals, ["key"]))
     assert "skew=true" not in executed_plan(many.join(totals, "key"))

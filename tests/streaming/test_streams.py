@@ -7,12 +7,22 @@ from random import Random
 import pytest
 
 from tallyworks.definitions import definition
+from tallyworks.operators.joins import lookup
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Store
 from tallyworks.streaming import queries
 from tallyworks.streaming.feeds import apply_feed, read_feed
 from tests import awkward
-from tests.support import assert_matches_sql, rows_of, stopped_before_commit, write_tables
+from tests.support import (
+    TINY_SKEW_LIMITS,
+    assert_matches_sql,
+    executed_plan,
+    hot_keyed_rows,
+    rows_of,
+    session_with,
+    stopped_before_commit,
+    write_tables,
+)
 
 STREAMS = [
     (queries.stream_customer_metrics, ["receipts"], "customer_metrics"),
@@ -60,6 +70,18 @@ def test_malformed_receipts_are_quarantined(spark, tmp_path):
     assert rows_of(store.read("quarantine"), "violations") == [([("transaction_summ", "amount", "12,5")],)]
 
 
+def test_a_hot_key_is_split_inside_a_batch_too(spark, tmp_path):
+    session, plans = session_with(spark, TINY_SKEW_LIMITS), []
+    hot_keyed_rows(session).write.parquet(f"{tmp_path}/feed")
+    feed = session.readStream.schema("id long, key long").parquet(f"{tmp_path}/feed")
+
+    def join_to_totals(_, batch):
+        plans.append(executed_plan(lookup(batch, batch.groupBy("key").count(), ["key"])))
+
+    apply_feed(feed, Store(session, f"{tmp_path}/store"), "join", join_to_totals).awaitTermination()
+    assert ["skew=true" in plan for plan in plans] == [True]
+
+
 def copy_peers(spark, tmp_path, **options):
     """Start a stream that appends a feed of peers to a stored table by way of a scratch table."""
     feed = read_feed(spark, "peers", f"{tmp_path}/tables/peers.parquet", files_per_batch=1)

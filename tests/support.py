@@ -17,6 +17,13 @@ from tallyworks.session import run_concurrently
 from tallyworks.sources.files import Folder
 from tallyworks.sources.tables import SCHEMAS
 
+# With these, a partition of a few kilobytes counts as oversized.
+TINY_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
+
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -32,6 +39,11 @@ def frame(spark, columns, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def hot_keyed_rows(spark):
+    """Rows of which nine in ten have the same ``key``."""
+    return spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, 0, id) AS key")
+
+
 def table(spark, name, rows):
     """One of the input tables."""
     return frame(spark, SCHEMAS[name], rows)
