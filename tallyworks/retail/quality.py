@@ -49,7 +49,7 @@ def malformed_rows(raw: Mapping[str, DataFrame], *more_rules: Rule) -> DataFrame
     return _failing(raw, lambda table: [*more_rules, *format_rules(table)])
 
 
-def misspelt_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
+def rows_with_bad_content(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The rows that break one of the ``CONTENT_RULES``. Their tables have no amounts or datetimes."""
     return _failing(raw, lambda table: [rule for rule in CONTENT_RULES if rule.column in RETAIL_SCHEMAS[table].names])
 
@@ -57,7 +57,7 @@ def misspelt_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
 def rule_breakers(read_raw: TableReader) -> DataFrame:
     """Every raw row that breaks a rule, with all the rules it breaks."""
     raw = {table: read_raw(table) for table in RETAIL_SCHEMAS}
-    return union_all([malformed_rows(raw), misspelt_rows(raw)])
+    return union_all([malformed_rows(raw), rows_with_bad_content(raw)])
 
 
 def bad_values(breakers: DataFrame) -> DataFrame:

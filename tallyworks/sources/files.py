@@ -21,7 +21,12 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which does not depend on the working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
+        """Whether there is anything, folder or file, at the path."""
         return self._fs.exists(self._path)
 
     def names(self) -> list[str]:

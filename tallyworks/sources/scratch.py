@@ -46,7 +46,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage and outlives lost executors. Being Parquet, the table also gives later
@@ -55,7 +55,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = _scope_folder.get() or Folder(spark, shared_folder(spark)).child_until_exit("scratch")
     path = f"{folder}/{uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -136,8 +136,9 @@ class Commit:
         self._marks[name] = value
 
     def link(self, table: str, path: str, schema: StructType) -> None:
-        """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self._tables[table] = {"schema": schema.jsonValue(), "keys": [], "parts": [{"linked": path}]}
+        """Start a table from existing Parquet files. They are not copied, so they must stay as they are."""
+        part = {"linked": Folder(self.store.spark, path).uri()}
+        self._tables[table] = {"schema": schema.jsonValue(), "keys": [], "parts": [part]}
 
     def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Start the table afresh. With ``keys``, it takes upserts from then on instead of appends."""

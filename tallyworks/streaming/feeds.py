@@ -36,16 +36,21 @@ def apply_feed(
     """Start applying the feed: ``every`` so often, such as ``"1 minute"``, or until it is drained.
 
     A batch's number is published with its writes, so a batch that Spark replays after a stop is
-    recognised and skipped. The stream's checkpoint lives in the store, beside those numbers.
+    recognised and skipped. The stream's checkpoint lives in the store, beside those numbers. If it
+    is lost, numbering starts again, and the job fails rather than skip or repeat rows.
     """
-    mark = f"stream/{job}"
+    owner_mark, batch_mark = f"stream/{job}/id", f"stream/{job}/batch"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        last_applied = store.mark(mark)
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.mark(owner_mark) not in (None, stream_id):
+            raise RuntimeError(f"the checkpoint of {job} in {store.root} was lost; start again with a new store")
+        last_applied = store.mark(batch_mark)
         if last_applied is None or number > last_applied:
             with scratch_scope(store.spark), store.commit() as commit:
                 apply_batch(commit, batch)
-                commit.set_mark(mark, number)
+                commit.set_mark(owner_mark, stream_id)
+                commit.set_mark(batch_mark, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

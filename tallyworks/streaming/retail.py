@@ -16,25 +16,33 @@ from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import RETAIL_SCHEMAS
 from tallyworks.streaming.feeds import apply_feed
 
-QUARANTINE = "quarantine"
-PURCHASES = "purchases"
 CUSTOMER_METRICS = "customer_metrics"
-EARLY_LINES = "early_lines"
 HISTORY = "purchase_history"
+QUARANTINE = "malformed_rows"
+# What the two jobs remember between batches.
+COUNTED_PURCHASES = "counted_purchases"
+KNOWN_PURCHASES = "known_purchases"
+EARLY_LINES = "early_lines"
+
+_RECEIPT = ("transaction_id",)
 
 
 def stream_customer_metrics(
     receipts: DataFrame, cards: DataFrame, analysis_time: datetime, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert ``CUSTOMER_METRICS`` from a feed of raw receipts."""
+    """Upsert ``CUSTOMER_METRICS`` from a feed of raw receipts.
+
+    The table keeps each customer's running totals beside their metrics, so a batch adds to those
+    and never goes back to earlier receipts.
+    """
 
     def merge(totals: DataFrame) -> DataFrame:
         return customers.with_metrics(customers.merge_totals(totals), analysis_time)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        new = _admit(commit, {"receipts": batch}, cards).where(F.col("transaction_date") <= analysis_time.date())
-        metrics = customers.with_metrics(customers.customer_totals(new), analysis_time)
-        commit.accumulate(CUSTOMER_METRICS, metrics, ["customer_id"], merge)
+        new_purchases = _admit(commit, {"receipts": batch}, cards, COUNTED_PURCHASES)
+        totals = customers.customer_totals(new_purchases.where(F.col("transaction_date") <= analysis_time.date()))
+        commit.accumulate(CUSTOMER_METRICS, customers.with_metrics(totals, analysis_time), ["customer_id"], merge)
 
     return apply_feed(receipts, store, "customer_metrics", apply_batch, every)
 
@@ -50,23 +58,22 @@ def stream_purchase_history(
     """
     feeds = {"receipts": receipts, "receipt_lines": lines}
     stocked = materialize(assortment(static))
-    receipt = ["transaction_id"]
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         raw = {table: batch.where(F.col("feed") == table).select(*RETAIL_SCHEMAS[table].names) for table in feeds}
-        new_purchases = _admit(commit, raw, static.cards)
-        new_lines = clean("receipt_lines", raw["receipt_lines"]).dropna(subset=receipt)
+        new_purchases = _admit(commit, raw, static.cards, KNOWN_PURCHASES)
+        new_lines = clean("receipt_lines", raw["receipt_lines"]).dropna(subset=_RECEIPT)
         purchases, due_lines = new_purchases, new_lines
-        if PURCHASES in store:
-            purchases = purchases.unionByName(store.matching(PURCHASES, raw["receipt_lines"], receipt))
-            due_lines = due_lines.unionByName(store.matching(EARLY_LINES, new_purchases, receipt))
+        if KNOWN_PURCHASES in store:
+            purchases = purchases.unionByName(_earlier_purchases(store, raw["receipt_lines"], new_purchases))
+            due_lines = due_lines.unionByName(store.matching(EARLY_LINES, new_purchases, _RECEIPT))
         added = history.summarize_lines(history.price_lines(due_lines, purchases, stocked))
         run_concurrently(
             store.spark,
             [
-                lambda: commit.append(EARLY_LINES, lookup(new_lines, purchases, receipt, "anti")),
+                lambda: commit.append(EARLY_LINES, lookup(new_lines, purchases, _RECEIPT, "anti")),
                 lambda: commit.accumulate(
-                    HISTORY, added, [*receipt, "group_id"], history.merge_history, span="transaction_date"
+                    HISTORY, added, [*_RECEIPT, "group_id"], history.merge_history, span="transaction_date"
                 ),
             ],
         )
@@ -75,14 +82,20 @@ def stream_purchase_history(
     return apply_feed(both, store, "purchase_history", apply_batch, every)
 
 
-def _admit(commit: Commit, raw: dict[str, DataFrame], cards: DataFrame) -> DataFrame:
+def _admit(commit: Commit, raw: dict[str, DataFrame], cards: DataFrame, seen_table: str) -> DataFrame:
     """Quarantine a batch's malformed rows, and store and return the purchases not seen before."""
     purchases = customers.attribute_receipts(clean("receipts", raw["receipts"]), cards)
     unseen, _ = run_concurrently(
         commit.store.spark,
         [
-            lambda: commit.append_unseen(PURCHASES, purchases, ["transaction_id"], span="transaction_date"),
+            lambda: commit.append_unseen(seen_table, purchases, _RECEIPT, span="transaction_date"),
             lambda: commit.append(QUARANTINE, quality.malformed_rows(raw)),
         ],
     )
     return unseen
+
+
+def _earlier_purchases(store: Store, lines: DataFrame, new_purchases: DataFrame) -> DataFrame:
+    """The stored purchases that late ``lines`` belong to, looked up once for the whole batch."""
+    late = lookup(lines.select(*_RECEIPT).distinct(), new_purchases, _RECEIPT, "anti")
+    return materialize(store.matching(KNOWN_PURCHASES, materialize(late), _RECEIPT))

@@ -1,10 +1,12 @@
 """Streams give the batch result however their rows are ordered, split and interrupted."""
 
 import os
+import shutil
 from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyworks.definitions import definition
 from tallyworks.operators.joins import lookup
@@ -12,6 +14,7 @@ from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Store
 from tallyworks.streaming import queries
 from tallyworks.streaming.feeds import apply_feed, read_feed
+from tallyworks.streaming.retail import QUARANTINE
 from tests import awkward
 from tests.support import (
     TINY_SKEW_LIMITS,
@@ -67,7 +70,7 @@ def test_malformed_receipts_are_quarantined(spark, tmp_path):
     folder = write_tables(tmp_path / "tables", receipts=[("1", "card", "12,5")])
     store = Store(spark, f"{tmp_path}/store")
     queries.stream_customer_metrics(spark, folder, store=store)
-    assert rows_of(store.read("quarantine"), "violations") == [([("transaction_summ", "amount", "12,5")],)]
+    assert rows_of(store.read(QUARANTINE), "violations") == [([("transaction_summ", "amount", "12,5")],)]
 
 
 def test_a_hot_key_is_split_inside_a_batch_too(spark, tmp_path):
@@ -103,6 +106,14 @@ def test_a_batch_that_is_replayed_after_it_was_published_is_skipped(spark, tmp_p
     assert copied_peers(spark, tmp_path) == ["a"]
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, tmp_path):
+    write_tables(tmp_path / "tables", peers=[("a",)])
+    copy_peers(spark, tmp_path).awaitTermination()
+    shutil.rmtree(tmp_path / "store/_checkpoints")
+    with pytest.raises(StreamingQueryException, match="was lost"):
+        copy_peers(spark, tmp_path).awaitTermination()
+
+
 def test_a_running_stream_takes_old_files_and_leaves_no_scratch_tables(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     scratch_before = set(shared.glob("scratch-*"))
