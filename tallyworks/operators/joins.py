@@ -2,11 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+# Values that are scattered over more ranges than this are not worth a filter.
+_MAX_RANGES = 64
 
 
 def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +28,23 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inn
     return joined.drop(_KEY_HASH)
 
 
+def within_ranges_of(probe: DataFrame, column: str) -> Column:
+    """A filter that every non-null value of the probe's ``column`` passes, and that a scan can apply.
+
+    Before a join on the column, it lets Parquet skip most of a large table that is ordered by it.
+    There is a range for each month of dates or times, or each length of ids, so that a stray
+    value does not stretch one range over everything.
+    """
+    kind, text = dict(probe.dtypes)[column], F.col(column).cast("string")
+    part = text.substr(1, 7) if kind in ("date", "timestamp_ntz") else F.length(text)
+    ends = (extreme(column).cast("string") for extreme in (F.min, F.max))
+    ranges = probe.dropna(subset=column).groupBy(part).agg(*ends).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        return F.lit(True)
+    tests = (F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in ranges)
+    return reduce(or_, tests, F.lit(False))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -17,7 +17,7 @@ GROUPS = "groups"
 
 def write_marts(commit: Commit, retail: Retail, analysis_day: date, window: MarginWindow = MarginWindow()) -> None:
     """Write the history, then the periods and groups from the history as it was written."""
-    history = commit.replace(HISTORY, purchase_history(retail))
+    history = commit.replace(HISTORY, purchase_history(retail), span="transaction_date")
     commit.replace(PERIODS, purchase_periods(history), keys=CUSTOMER_GROUP)
     commit.replace(GROUPS, group_metrics(history, analysis_day, window))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.joins import lookup, union_all, within_ranges_of
 from tallyworks.operators.ranking import top_rows
 from tallyworks.session import run_concurrently
 from tallyworks.sources.files import Folder
@@ -74,24 +74,16 @@ class Store:
             raise KeyError(f"{self.root} has no table {table}")
         return self._scan(self._state["tables"][table])
 
-    def matching(
-        self, table: str, probe: DataFrame, on: Sequence[str], span: str | None = None
-    ) -> DataFrame:
+    def matching(self, table: str, probe: DataFrame, on: Sequence[str], span: str | None = None) -> DataFrame:
         """The stored rows that agree with some row of ``probe`` in the columns ``on``.
 
         ``span`` names a date, time or id column in which such rows are known to agree too. The scan
-        is then limited to the probe's range of it, and Parquet skips the rest of the table.
+        is then limited to the probe's ranges of it, and Parquet skips the rest of the table.
         An upsert must never change a row's ``on`` or ``span`` columns.
         """
-        in_span = F.lit(True)
-        if span:
-            as_text = [extreme(span).cast("string") for extreme in (F.min, F.max)]
-            kind = probe.schema[span].dataType
-            in_span = F.col(span).between(*(F.lit(end).cast(kind) for end in probe.agg(*as_text).first()))
+        in_span = within_ranges_of(probe, span) if span else F.lit(True)
         wanted = probe.select(*on).distinct()
-        return self._scan(
-            self._state["tables"][table], lambda rows: lookup(rows.where(in_span), wanted, on, "semi")
-        )
+        return self._scan(self._state["tables"][table], lambda rows: lookup(rows.where(in_span), wanted, on, "semi"))
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -119,7 +111,8 @@ class Store:
 class Commit:
     """Unpublished writes to a store. Different tables may be written from different threads.
 
-    Each write returns a scan of the rows just written, for the job's next step to build on.
+    Each write returns a scan of the rows just written, for the job's next step to build on. Given
+    the ``span`` that ``Store.matching`` will search by, it orders each file by that column.
     """
 
     def __init__(self, store: Store, state: dict):
@@ -140,13 +133,13 @@ class Commit:
         part = {"linked": Folder(self.store.spark, path).uri()}
         self._tables[table] = {"schema": schema.jsonValue(), "keys": [], "parts": [part]}
 
-    def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, keys: Sequence[str] = (), span: str | None = None) -> DataFrame:
         """Start the table afresh. With ``keys``, it takes upserts from then on instead of appends."""
         self._tables.pop(table, None)
-        return self._add(table, rows, list(keys))
+        return self._add(table, rows, list(keys), span)
 
     def append(self, table: str, rows: DataFrame, span: str | None = None) -> DataFrame:
-        """Add rows. Name the ``span`` that ``Store.matching`` will use, to keep its values together."""
+        """Add rows to a table without keys, which is created if need be."""
         return self._add(table, rows, [], span)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -184,13 +177,13 @@ class Commit:
             rows = combine(rows.unionByName(self.store.matching(table, rows, keys, span)))
         return self.upsert(table, rows, keys, span)
 
-    def _add(self, name: str, rows: DataFrame, keys: list[str], span: str | None = None) -> DataFrame:
+    def _add(self, name: str, rows: DataFrame, keys: list[str], span: str | None) -> DataFrame:
         new_table = {"schema": rows.schema.jsonValue(), "keys": keys, "parts": []}
         table = self._tables.setdefault(name, new_table)
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table["schema"])}
         if dict(rows.dtypes) != stored or keys != table["keys"]:
             raise ValueError(f"{name} has columns {stored} and keys {table['keys']}")
-        part = self._write(name, rows, generation=0)
+        part = self._write(name, rows.sortWithinPartitions(span) if span else rows, generation=0)
         table["parts"].append(part)
         self._compact(name, table, span)
         return self.store.spark.read.schema(rows.schema).parquet(self.store._path(part))

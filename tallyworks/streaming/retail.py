@@ -66,12 +66,14 @@ def stream_purchase_history(
         purchases, due_lines = new_purchases, new_lines
         if KNOWN_PURCHASES in store:
             purchases = purchases.unionByName(_earlier_purchases(store, raw["receipt_lines"], new_purchases))
-            due_lines = due_lines.unionByName(store.matching(EARLY_LINES, new_purchases, _RECEIPT))
+            waiting = store.matching(EARLY_LINES, new_purchases, _RECEIPT, span="transaction_id")
+            due_lines = due_lines.unionByName(waiting)
         added = history.summarize_lines(history.price_lines(due_lines, purchases, stocked))
+        early = lookup(new_lines, purchases, _RECEIPT, "anti")
         run_concurrently(
             store.spark,
             [
-                lambda: commit.append(EARLY_LINES, lookup(new_lines, purchases, _RECEIPT, "anti")),
+                lambda: commit.append(EARLY_LINES, early, span="transaction_id"),
                 lambda: commit.accumulate(
                     HISTORY, added, [*_RECEIPT, "group_id"], history.merge_history, span="transaction_date"
                 ),
@@ -98,4 +100,4 @@ def _admit(commit: Commit, raw: dict[str, DataFrame], cards: DataFrame, seen_tab
 def _earlier_purchases(store: Store, lines: DataFrame, new_purchases: DataFrame) -> DataFrame:
     """The stored purchases that late ``lines`` belong to, looked up once for the whole batch."""
     late = lookup(lines.select(*_RECEIPT).distinct(), new_purchases, _RECEIPT, "anti")
-    return materialize(store.matching(KNOWN_PURCHASES, materialize(late), _RECEIPT))
+    return materialize(store.matching(KNOWN_PURCHASES, materialize(late), _RECEIPT, span="transaction_id"))

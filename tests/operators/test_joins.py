@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.joins import lookup, union_all, within_ranges_of
 from tests.support import (
     TINY_SKEW_LIMITS,
     assert_same_frames,
@@ -32,6 +32,20 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_to_an_aggregate_cannot(spark)
     assert "skew=true" not in executed_plan(many.join(totals, "key"))
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "id * id - 500",
+        "if(id % 9 = 0, NULL, repeat('é', id % 3) || id)",
+        "timestamp_ntz'2022-03-13 02:30:00.5' + make_dt_interval(int(id))",
+        "date'1999-12-31' + int(id * 100)",
+    ],
+)
+def test_ranges_cover_every_value_of_the_probe(spark, value):
+    probe = spark.range(200).selectExpr(f"{value} AS value")
+    assert_same_frames(probe.where(within_ranges_of(probe, "value")), probe.dropna())
+
+
 def test_union_all_matches_columns_by_name(spark):
     parts = [frame(spark, "a int, b int", [(1, 2)]), frame(spark, "b int", [(3,)])]
     assert rows_of(union_all(parts)) == [(1, 2), (None, 3)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.sources import store as store_module
 from tallyworks.sources.store import Store
-from tests.support import frame, physical_plan, rows_of, stopped_before_commit
+from tests.support import frame, rows_of, stopped_before_commit
 
 
 @pytest.fixture
@@ -74,11 +74,17 @@ def test_many_batches_leave_few_folders_and_the_right_rows(store, monkeypatch):
     assert len(store.folders("sums")) == len(store.folders("firsts")) == 2
 
 
-def test_matching_scans_only_the_span_of_the_probe(store):
-    days = frame(store.spark, "day date, value long", [(date(2022, 1, day), day) for day in range(1, 10)])
+def test_matching_skips_most_of_a_table_even_for_a_probe_with_a_stray_old_day(store):
+    rows = store.spark.range(1_000_000, numPartitions=1).selectExpr("id", "date'2020-01-01' + int(id % 1000) AS day")
     with store.commit() as commit:
-        commit.append("days", days)
-    found = store.matching("days", days.where("value IN (3, 5)"), ["day"], span="day")
-    assert rows_of(found, "value") == [(3,), (5,)]
-    assert "GreaterThanOrEqual(day,2022-01-03), LessThanOrEqual(day,2022-01-05)" in physical_plan(found)
-    assert store.matching("days", days.limit(0), ["day"], span="day").count() == 0
+        commit.append("rows", rows, span="day")
+    found = store.matching("rows", rows.where("id IN (0, 998, 999)"), ["id"], span="day")
+    assert rows_of(found) == [(0, date(2020, 1, 1)), (998, date(2022, 9, 25)), (999, date(2022, 9, 26))]
+    assert rows_scanned(found) < 100_000
+    assert store.matching("rows", rows.limit(0), ["id"], span="day").count() == 0
+
+
+def rows_scanned(result):
+    """How many rows the Parquet scan of an executed plan has read."""
+    plan = result._jdf.queryExecution().executedPlan().executedPlan().plan()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
