@@ -1,6 +1,7 @@
 """The command line: ``tallyworks <command>``, or the same arguments through ``spark-submit``."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -27,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         config = Configuration.from_file(args.settings) if args.settings else Configuration()
     except (OSError, ValueError) as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyworks").setLevel(logging.INFO)
     spark = build_session(f"tallyworks {args.command}", settings=config.spark)
     result = args.action(spark, args, config)
     if isinstance(result, str):
@@ -97,6 +100,17 @@ def _sql(spark: SparkSession, args: Namespace, config: Configuration) -> DataFra
     return spark.sql(args.statement)
 
 
+def _folders(spark: SparkSession, args: Namespace, config: Configuration) -> str:
+    """List a store's Parquet folders, as current or as superseded and safe to delete."""
+    store = Store(spark, args.store)
+    return "\n".join(
+        f"{state}\t{table}\t{folder}"
+        for state, folders_of in (("current", store.folders), ("superseded", store.superseded_folders))
+        for table in store.tables()
+        for folder in folders_of(table)
+    )
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -130,6 +144,7 @@ def _parser() -> ArgumentParser:
         about = f"sources whose files have the id column (default: {' '.join(default)})"
         command.add_argument("--with-ids", nargs="*", choices=SOURCES, default=default, metavar="SOURCE", help=about)
     add("close-reviews", _close_reviews, "tables", "calls", "store")
+    add("folders", _folders, "store")
     sql = add("sql", _sql, "tables", "statement")
     sql.add_argument("--reports", nargs="+", choices=QUERIES, default=[], metavar="NAME", help="reports to be views")
     return parser

@@ -25,10 +25,7 @@ def route_awards(commit: Commit, awards: DataFrame, limits: DataFrame) -> None:
 
 def submit_awards(store: Store, batch: str, awards: DataFrame, limits: DataFrame) -> None:
     """Route a named batch of awards, once however often it is given."""
-    if not store.mark(f"awards/{batch}"):
-        with store.commit() as commit:
-            route_awards(commit, awards, limits)
-            commit.set_mark(f"awards/{batch}")
+    store.apply_once(f"awards/{batch}", lambda commit: route_awards(commit, awards, limits))
 
 
 def judged_awards(store: Store) -> DataFrame:

@@ -29,10 +29,8 @@ def credit_transfers(commit: Commit, transfers: DataFrame) -> DataFrame:
 
 def apply_point_transfers(store: Store, batch: str, reviews: DataFrame, checks: DataFrame) -> None:
     """Credit the Starts in a named batch of peer-review log rows, once however often it is given."""
-    if not store.mark(f"transfers/{batch}"):
-        with store.commit() as commit:
-            credit_transfers(commit, points.transfers(reviews, checks))
-            commit.set_mark(f"transfers/{batch}")
+    transfers = points.transfers(reviews, checks)
+    store.apply_once(f"transfers/{batch}", lambda commit: credit_transfers(commit, transfers))
 
 
 def open_missing_pairs(store: Store, school: School) -> None:

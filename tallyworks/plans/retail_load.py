@@ -47,7 +47,7 @@ def load_files(store: Store, folder: str, layout: Layout = TSV) -> DataFrame:
     """
     raw = read_raw_tables(store.spark, folder, layout)
     with store.commit() as commit:
-        commit.replace_all(split_tables(raw) | {KEY_PROBLEMS: quality.key_problems(raw.__getitem__)})
+        commit.replace_all(split_tables(raw) | {KEY_PROBLEMS: quality.key_problems(raw.get)})
         breakers = union_all([commit.read(QUARANTINE), quality.rows_with_bad_content(raw)])
         commit.replace_all({BAD_VALUES: quality.bad_values(breakers), LOAD_REPORT: _load_report(raw, commit)})
     return store.read(LOAD_REPORT)

@@ -40,13 +40,10 @@ def run_loyalty_job(
     def offers(commit: Commit) -> None:
         commit.replace_all(campaign.offer_lists(Retail(store.read), store.read(GROUPS), analysis_time))
 
-    made_from = fingerprint(spark, input_folder)
-    for name, run, settings in (("load", load, layout), ("marts", marts, margin), ("offers", offers, campaign)):
-        made_from = f"{made_from} {settings}"
-        if store.mark(name) != made_from:
-            with store.commit() as commit:
-                run(commit)
-                commit.set_mark(name, made_from)
+    files = f"{fingerprint(spark, input_folder)} {layout}"
+    store.apply_once("load", load, made_from=files)
+    store.apply_once("marts", marts, made_from=f"{files} {margin}")
+    store.apply_once("offers", offers, made_from=f"{files} {margin} {campaign}")
     return store
 
 

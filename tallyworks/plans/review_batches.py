@@ -4,6 +4,8 @@ Each job publishes all its effects in one commit, together with the decision on
 that has a stored decision is never applied again, whichever batch it comes back in.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,26 +64,8 @@ def close_review_batch(store: Store, batch: str, calls: DataFrame) -> DataFrame:
 
     Returns the batch's stored report, which has a row for each check that gained a log row.
     """
-    if not store.mark(f"calls/{batch}"):
-        school = School(store.read)
-        decided, _ = run_concurrently(
-            store.spark, [lambda: _decide_new(store, calls, school), lambda: open_balances(store, school)]
-        )
-        transfers = decided.where(F.col("result") == OPENED).groupBy(*PAIR).agg(F.count("*").alias("points_amount"))
-        with store.commit() as commit:
-            checks, balances = run_concurrently(
-                store.spark,
-                [lambda: materialize(_touched_checks(decided, school)), lambda: credit_transfers(commit, transfers)],
-            )
-            report = _batch_report(checks, balances).withColumn("batch", F.lit(batch))
-            run_concurrently(
-                store.spark,
-                [
-                    lambda: _record(commit, school, decided, _accepted_awards(checks)),
-                    lambda: commit.append(BATCH_REPORTS, report),
-                ],
-            )
-            commit.set_mark(f"calls/{batch}")
+    open_balances(store, School(store.read))
+    store.apply_once(f"calls/{batch}", lambda commit: _close(commit, batch, calls))
     return store.read(BATCH_REPORTS).where(F.col("batch") == batch).drop("batch")
 
 
@@ -90,13 +74,27 @@ def decisions(store: Store, stage: str) -> DataFrame:
     return store.read(DECISIONS).where(F.col("stage") == stage).drop("stage")
 
 
+def _close(commit: Commit, batch: str, calls: DataFrame) -> None:
+    spark, school = commit.store.spark, School(commit.store.read)
+    decided = _decide_new(commit.store, calls, school)
+    transfers = decided.where(F.col("result") == OPENED).groupBy(*PAIR).agg(F.count("*").alias("points_amount"))
+    checks, balances = run_concurrently(
+        spark, [partial(materialize, _touched_checks(decided, school)), partial(credit_transfers, commit, transfers)]
+    )
+    report = _batch_report(checks, balances).withColumn("batch", F.lit(batch))
+    record_with_awards = partial(_record, commit, school, decided, _accepted_awards(checks))
+    run_concurrently(spark, [record_with_awards, partial(commit.append, BATCH_REPORTS, report)])
+
+
 def _screen_new(store: Store, calls: DataFrame, school: School) -> DataFrame:
+    """Screen the calls that have no stored decision yet."""
     if DECISIONS in store:
         calls = lookup(calls, store.matching(DECISIONS, calls, ["call_id"], span="call_id"), ["call_id"], "anti")
     return materialize(recording.screen_calls(calls, school))
 
 
 def _decide_new(store: Store, calls: DataFrame, school: School) -> DataFrame:
+    """Decide the new calls of both stages, peer reviews first."""
     screened = _screen_new(store, calls, school)
     peer_reviews = materialize(recording.decide_peer_reviews(screened, school))
     auto_tests = recording.decide_auto_tests(screened, peer_reviews, school)
@@ -143,6 +141,7 @@ def _touched_checks(decided: DataFrame, school: School) -> DataFrame:
 
 
 def _accepted_awards(checks: DataFrame) -> DataFrame:
+    """Log rows for the due awards, which are vetted like any submitted one."""
     due = checks.where("award_due").select("check_id", F.col("max_xp").alias("xp_amount"))
     vetted = experience.vet_awards(due, checks)
     return vetted.where("accepted").select("check_id", F.lit("xp").alias("stage"), "xp_amount")

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
@@ -55,9 +55,15 @@ def import_csv(
     Records that break a rule go to ``QUARANTINE`` and take no id. Those that point nowhere do
     load, and ``ORPHANS`` lists what is unmatched after the delivery.
     """
-    spark, delivery = store.spark, delivery or folder.rstrip("/")
-    if store.mark(f"delivery/{delivery}"):
-        return
+    delivery = delivery or folder.rstrip("/")
+
+    def write(commit: Commit) -> None:
+        _store_delivery(commit, delivery, _stage_files(store.spark, folder, with_ids, layout))
+
+    store.apply_once(f"delivery/{delivery}", write)
+
+
+def _stage_files(spark: SparkSession, folder: str, with_ids: Collection[str], layout: Layout) -> dict[str, _Staged]:
     stagings = {}
     for name, source in SOURCES.items():
         if path := layout.locate(spark, folder, name):
@@ -65,19 +71,23 @@ def import_csv(
             stagings[name] = partial(_stage, source, read_delimited(spark, path, columns, layout))
     if not stagings:
         raise FileNotFoundError(f"{folder} holds none of the sources {', '.join(SOURCES)}")
+    return dict(zip(stagings, run_concurrently(spark, stagings.values()), strict=True))
 
-    staged = dict(zip(stagings, run_concurrently(spark, stagings.values()), strict=True))
+
+def _store_delivery(commit: Commit, delivery: str, staged: dict[str, _Staged]) -> None:
+    """Append the good and the rejected records, then bring the orphans up to date."""
+    store = commit.store
     placed = union_all(part.records.select(*_CHUNK, "position", "fault") for part in staged.values())
     offsets = materialize(_chunk_offsets(placed))
     rejected = placed.where("fault.record IS NOT NULL").selectExpr("source", f"{_FILE_NAME} AS file", "fault.*")
-    with store.commit() as commit:
-        appends = [partial(_append, commit, source, staged.get(name), offsets) for name, source in SOURCES.items()]
-        quarantine = partial(commit.append, QUARANTINE, rejected.withColumn("delivery", F.lit(delivery)))
-        *appended, _ = run_concurrently(spark, [*appends, quarantine])
-        added = dict(zip(SOURCES, appended, strict=True))
-        earlier_orphans = store.read(ORPHANS) if ORPHANS in store else None
-        commit.replace(ORPHANS, quality.orphans_after(commit.read, added.__getitem__, earlier_orphans))
-        commit.set_mark(f"delivery/{delivery}")
+
+    appends = [partial(_append, commit, source, staged.get(name), offsets) for name, source in SOURCES.items()]
+    quarantine = partial(commit.append, QUARANTINE, rejected.withColumn("delivery", F.lit(delivery)))
+    *appended, _ = run_concurrently(store.spark, [*appends, quarantine])
+
+    added = dict(zip(SOURCES, appended, strict=True))
+    earlier_orphans = store.read(ORPHANS) if ORPHANS in store else None
+    commit.replace(ORPHANS, quality.orphans_after(commit.read, added.get, earlier_orphans))
 
 
 def _stage(source: Source, text: DataFrame) -> _Staged:

@@ -9,6 +9,7 @@ retention policy what may go once older readers have finished.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -29,6 +30,8 @@ from tallyworks.sources.scratch import materialize, new_run_folder
 # folder of the next, so a table keeps few folders without ever being rewritten for each batch.
 COMPACTION_FAN_IN = 8
 
+_log = logging.getLogger(__name__)
+
 
 class Store:
     """The published state of the tables under ``root``."""
@@ -92,8 +95,22 @@ class Store:
         state["version"] += 1
         yield Commit(self, state)
         self._manifests.publish_text(f"{state['version']:012d}.json", json.dumps(state))
+        changed = [name for name, table in state["tables"].items() if table != self._state["tables"].get(name)]
+        _log.info("published version %d of %s, with changes to %s", state["version"], self.root, sorted(changed))
         self._state = state
 
+    def apply_once(self, step: str, write: Callable[["Commit"], object], made_from: str = "done") -> None:
+        """Run ``write`` and publish it, unless the ``step`` was published before with that ``made_from``.
+
+        This is what lets a job be restarted, or a batch be sent again, without doubling anything.
+        """
+        if self.mark(step) == made_from:
+            _log.info("skipping %s, which %s has already", step, self.root)
+            return
+        with self.commit() as commit:
+            write(commit)
+            commit.set_mark(step, made_from)
+
     def _path(self, part: dict) -> str:
         return part.get("linked") or f"{self.root}/{part['folder']}"
 
@@ -124,7 +141,7 @@ class Commit:
         """The table as it will be once the commit is published."""
         return self.store._scan(self._tables[table])
 
-    def set_mark(self, name: str, value: str | int = "done") -> None:
+    def set_mark(self, name: str, value: str | int) -> None:
         """Record progress, such as a batch being applied, together with the rows it produced."""
         self._marks[name] = value
 

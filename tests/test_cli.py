@@ -81,6 +81,14 @@ def test_sql_joins_reports_with_input_tables(run, example_tables):
     assert rows_of(run("sql", example_tables, statement, "--reports", "top_xp_peer")) == [(3, 650)]
 
 
+def test_folders_tells_current_from_superseded(run, tmp_path, capsys, example_tables):
+    for _ in range(2):
+        run("run", "derive_xp", example_tables, "--store", tmp_path)
+    main(["folders", str(tmp_path)])
+    listed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert listed == [["current", "awards"], ["superseded", "awards"]]
+
+
 def test_from_shop_files_to_offers_and_further_reports(run, tmp_path):
     files, store = write_files(tmp_path / "files", SHOP_FILES), tmp_path / "store"
     assert ("offer_average_check_by_count", "2", "1", 20, 0) in rows_of(run("loyalty", files, store))
