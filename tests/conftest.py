@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.driver.memory": "6g",
     }
-    session = build_session("tallyworks-tests", "local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("tallyworks-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
