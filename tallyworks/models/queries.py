@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.models import churn, clusters, discount_response, recommender
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.customers import customer_metrics, purchases_of
+from tallyworks.retail.customers import customer_metrics
 from tallyworks.retail.history import counted_lines, purchase_history
 from tallyworks.retail.settings import STANDARD, RetailSettings
 from tallyworks.sources.store import Store
@@ -17,7 +17,7 @@ def customer_churn_model(
     spark: SparkSession, folder: str, settings: RetailSettings = STANDARD, store: Store | None = None
 ) -> DataFrame:
     """Each customer's chance of not returning within the horizon, from a fit that left them out."""
-    purchases = purchases_of(Retail.open(spark, folder))
+    purchases = Retail.open(spark, folder).purchases
     store = store or Store.for_run(spark, "churn")
     return churn.train(store, purchases, settings.training_cutoff, settings.horizon_days)
 

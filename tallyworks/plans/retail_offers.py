@@ -1,5 +1,7 @@
 """The whole loyalty job: from a folder of raw files to stored marts and four lists of offers."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +33,18 @@ def run_loyalty_job(
     store = Store(spark, output_folder)
     analysis_time = read_analysis_time(spark, input_folder, layout)
 
+    @cache
+    def loaded() -> Retail:
+        return Retail(store.read).with_stored_purchases()
+
     def load(commit: Commit) -> None:
         commit.replace_all(split_tables(read_raw_tables(spark, input_folder, layout)))
 
     def marts(commit: Commit) -> None:
-        write_marts(commit, Retail(store.read), analysis_time.date(), margin)
+        write_marts(commit, loaded(), analysis_time.date(), margin)
 
     def offers(commit: Commit) -> None:
-        commit.replace_all(campaign.offer_lists(Retail(store.read), store.read(GROUPS), analysis_time))
+        commit.replace_all(campaign.offer_lists(loaded(), store.read(GROUPS), analysis_time))
 
     files = f"{fingerprint(spark, input_folder)} {layout}"
     store.apply_once("load", load, made_from=files)

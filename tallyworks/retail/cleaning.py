@@ -3,9 +3,12 @@
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import is_amount, is_datetime, to_amount, to_datetime
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.quality import Rule, passes
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import RETAIL_SCHEMAS, TableReader, parquet_tables
 
@@ -42,11 +45,26 @@ def clean(table: str, raw: DataFrame) -> DataFrame:
     return typed.distinct() if table == "receipts" else typed
 
 
+def attribute_receipts(receipts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Purchases: the dated receipts whose card belongs to a customer."""
+    owners = cards.select("customer_card_id", "customer_id").dropna()
+    return lookup(receipts.dropna(subset="transaction_datetime"), owners, ["customer_card_id"]).select(
+        "customer_id",
+        "customer_card_id",
+        "transaction_id",
+        "transaction_summ",
+        "transaction_datetime",
+        F.col("transaction_datetime").cast("date").alias("transaction_date"),
+        F.col("transaction_store_id").alias("store_id"),
+    )
+
+
 class Retail:
-    """The five cleaned retail tables."""
+    """The five cleaned retail tables, and the purchases that they make up."""
 
-    def __init__(self, read_cleaned: TableReader):
+    def __init__(self, read_cleaned: TableReader, purchases: DataFrame | None = None):
         self._read = cache(read_cleaned)
+        self._purchases = purchases
 
     @classmethod
     def from_raw(cls, read_raw: TableReader) -> "Retail":
@@ -59,6 +77,14 @@ class Retail:
         store = Store(spark, folder)
         return cls(store.read) if "receipts" in store else cls.from_raw(parquet_tables(spark, folder))
 
+    def with_stored_purchases(self) -> "Retail":
+        """The same tables with the purchases computed once, for a job that uses them many times."""
+        return Retail(self._read, materialize(self.purchases))
+
+    @property
+    def purchases(self) -> DataFrame:
+        return attribute_receipts(self.receipts, self.cards) if self._purchases is None else self._purchases
+
     @property
     def cards(self) -> DataFrame:
         return self._read("loyalty_cards")

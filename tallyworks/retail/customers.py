@@ -17,24 +17,9 @@ METRIC_COLUMNS = ("customer_id", "purchases", "average_check", "frequency", "ina
 RECENT_PURCHASES = 3
 
 
-def attribute_receipts(receipts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Purchases: the dated receipts whose card belongs to a customer."""
-    owners = cards.select("customer_card_id", "customer_id").dropna()
-    return lookup(receipts.dropna(subset="transaction_datetime"), owners, ["customer_card_id"]).select(
-        "customer_id",
-        "customer_card_id",
-        "transaction_id",
-        "transaction_summ",
-        "transaction_datetime",
-        F.col("transaction_datetime").cast("date").alias("transaction_date"),
-        F.col("transaction_store_id").alias("store_id"),
-    )
-
-
-def purchases_of(retail: Retail, through: date | None = None) -> DataFrame:
-    """All purchases, or those up to the end of the day ``through``."""
-    purchases = attribute_receipts(retail.receipts, retail.cards)
-    return purchases.where(F.col("transaction_date") <= through) if through else purchases
+def purchases_through(retail: Retail, day: date) -> DataFrame:
+    """The purchases up to the end of ``day``."""
+    return retail.purchases.where(F.col("transaction_date") <= day)
 
 
 def latest_first() -> list[Column]:
@@ -81,7 +66,7 @@ def with_metrics(totals: DataFrame, analysis_time: datetime) -> DataFrame:
 
 def customer_metrics(retail: Retail, analysis_time: datetime) -> DataFrame:
     """Totals and metrics of every customer with a purchase up to the analysis day."""
-    return with_metrics(customer_totals(purchases_of(retail, analysis_time.date())), analysis_time)
+    return with_metrics(customer_totals(purchases_through(retail, analysis_time.date())), analysis_time)
 
 
 def retention(purchases: DataFrame) -> DataFrame:

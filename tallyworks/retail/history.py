@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import lookup
 from tallyworks.retail.catalog import prices_in_force, with_group
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.customers import purchases_of
 
 MONEY_TYPE = "decimal(28,4)"
 MARGIN_PLACES = 8
@@ -33,7 +32,7 @@ def counted_lines(retail: Retail) -> DataFrame:
     Prices and groups are joined one by one, because Spark can judge the size of each, but not of
     their join, before it has shuffled the lines.
     """
-    return with_group(price_lines(retail.lines, purchases_of(retail), prices_in_force(retail)), retail)
+    return with_group(price_lines(retail.lines, retail.purchases, prices_in_force(retail)), retail)
 
 
 def summarize_lines(lines: DataFrame) -> DataFrame:

@@ -94,16 +94,14 @@ def average_check_by_period(
 ) -> DataFrame:
     """Offers for beating the average receipt of a range of days."""
     in_range = F.col("transaction_date").between(first_day, last_day)
-    return _average_check_offers(retail, groups, customers.purchases_of(retail).where(in_range), terms)
+    return _average_check_offers(retail, groups, retail.purchases.where(in_range), terms)
 
 
 def average_check_by_count(
     retail: Retail, groups: DataFrame, receipts: int, terms: AverageCheckTerms
 ) -> DataFrame:
     """Offers for beating the average of the latest ``receipts`` receipts of each card."""
-    latest = top_rows(
-        customers.purchases_of(retail), ["customer_card_id"], customers.latest_first(), receipts
-    )
+    latest = top_rows(retail.purchases, ["customer_card_id"], customers.latest_first(), receipts)
     return _average_check_offers(retail, groups, latest, terms)
 
 
@@ -138,9 +136,9 @@ def cross_sell(retail: Retail, groups: DataFrame, analysis_time: datetime, terms
 
     Lines are narrowed to the candidate products before they meet the prices, so few are shuffled twice.
     """
-    stores = customers.primary_store(customers.purchases_of(retail, analysis_time.date()))
+    stores = customers.primary_store(customers.purchases_through(retail, analysis_time.date()))
     candidates = _cross_sell_candidates(groups, stores, assortment(retail), terms)
-    tried = lookup(lines_of(retail.lines, customers.purchases_of(retail)), candidates, ["customer_id", "sku_id"])
+    tried = lookup(lines_of(retail.lines, retail.purchases), candidates, ["customer_id", "sku_id"])
     offers = (
         lookup(tried, prices_in_force(retail), ["store_id", "sku_id"])
         .groupBy(*candidates.columns)
@@ -155,7 +153,7 @@ def cross_sell(retail: Retail, groups: DataFrame, analysis_time: datetime, terms
 def offer_fulfilment(retail: Retail, offers: DataFrame, since: date) -> DataFrame:
     """For each average-receipt offer, how many receipts from ``since`` on reached its target."""
     targets = offers.select("customer_id", "group_id", "required_check_measure")
-    later = customers.purchases_of(retail).where(F.col("transaction_date") >= since)
+    later = retail.purchases.where(F.col("transaction_date") >= since)
     qualifies = F.col("transaction_summ") >= F.col("required_check_measure")
     progress = (
         lookup(later, targets, ["customer_id"])

@@ -49,12 +49,12 @@ def customer_segments(spark: SparkSession, folder: str, settings: RetailSettings
 
 def store_share(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """How each customer's visits divide among stores."""
-    return customers.store_share(customers.purchases_of(Retail.open(spark, folder), settings.analysis_day))
+    return customers.store_share(customers.purchases_through(Retail.open(spark, folder), settings.analysis_day))
 
 
 def primary_store(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """Each customer's main store: that of their last three visits, or else their most visited."""
-    return customers.primary_store(customers.purchases_of(Retail.open(spark, folder), settings.analysis_day))
+    return customers.primary_store(customers.purchases_through(Retail.open(spark, folder), settings.analysis_day))
 
 
 def customers_view(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
@@ -64,7 +64,7 @@ def customers_view(spark: SparkSession, folder: str, settings: RetailSettings =
 
 def customer_retention(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """How many of each month's new customers come back in each later month."""
-    return customers.retention(customers.purchases_of(Retail.open(spark, folder), settings.analysis_day))
+    return customers.retention(customers.purchases_through(Retail.open(spark, folder), settings.analysis_day))
 
 
 def segment_migration(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:

@@ -91,7 +91,7 @@ def with_segments(metrics: DataFrame) -> DataFrame:
 
 def customer_profiles(retail: Retail, analysis_time: datetime) -> DataFrame:
     """Metrics, segments and primary store of every customer, from one scan of the receipts."""
-    purchases = customers.purchases_of(retail, analysis_time.date())
+    purchases = customers.purchases_through(retail, analysis_time.date())
     totals = customers.customer_totals(purchases).join(customers.primary_store(purchases), "customer_id")
     return with_segments(customers.with_metrics(totals, analysis_time)).select(
         "customer_id", *(F.col(name).alias(f"customer_{name}") for name in _PROFILE_COLUMNS)
@@ -103,7 +103,7 @@ def segment_migration(retail: Retail, earlier: datetime, later: datetime) -> Dat
     if earlier > later:
         raise ValueError("the earlier analysis time must come first")
     is_early = (F.col("transaction_date") <= earlier.date()).alias("is_early")
-    totals = materialize(customers.customer_totals(customers.purchases_of(retail, later.date()), is_early))
+    totals = materialize(customers.customer_totals(customers.purchases_through(retail, later.date()), is_early))
 
     def segments_at(seen: DataFrame, analysis_time: datetime, name: str) -> DataFrame:
         segmented = with_segments(customers.with_metrics(seen, analysis_time))

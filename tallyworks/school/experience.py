@@ -33,11 +33,10 @@ def derive_awards(school: School) -> DataFrame:
     return lookup(passed, school.tasks, ["task"]).select("check_id", F.col("max_xp").alias("xp_amount"))
 
 
-def successful_check_xp(school: School) -> DataFrame:
+def successful_check_xp(outcomes: DataFrame, awards: DataFrame) -> DataFrame:
     """Every successful check with each distinct amount that was submitted for it."""
-    amounts = school.source("xp").select("check_id", F.col("xp_amount").alias("xp")).distinct()
-    passed = check_outcomes(school).where(succeeded())
-    return lookup(amounts, passed, ["check_id"]).select("check_id", "peer", "task", "xp")
+    amounts = awards.select("check_id", F.col("xp_amount").alias("xp")).distinct()
+    return lookup(amounts, outcomes.where(succeeded()), ["check_id"]).select("check_id", "peer", "task", "xp")
 
 
 def total_xp(school: School) -> DataFrame:

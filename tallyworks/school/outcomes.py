@@ -1,7 +1,7 @@
 """Whether checks succeeded, and reports on the checks themselves.
 
 A check is one attempt at a task. A peer reviews it first (stage ``p2p``), and an automatic test
-may follow (stage ``auto``).
+may follow (stage ``auto``). Throughout the package, ``outcomes`` is the result of ``check_outcomes``.
 """
 
 from collections.abc import Callable
@@ -64,11 +64,9 @@ def succeeded() -> Column:
     return F.col("outcome") == SUCCESS
 
 
-def check_success_rates(school: School) -> DataFrame:
+def check_success_rates(outcomes: DataFrame) -> DataFrame:
     """The percentages of all checks, pending ones included, that passed and failed."""
-    return check_outcomes(school).agg(
-        F.count("*").alias("total_checks"), *_rates(succeeded(), F.col("outcome") == FAILURE)
-    )
+    return outcomes.agg(F.count("*").alias("total_checks"), *_rates(succeeded(), F.col("outcome") == FAILURE))
 
 
 def birthday_check_rates(school: School) -> DataFrame:
@@ -85,12 +83,12 @@ def most_checked_task_per_day(school: School) -> DataFrame:
     return top_rows(attempts, ["check_date"], [F.desc("attempts")], keep_ties=True)
 
 
-def lucky_days(school: School, min_run: int) -> DataFrame:
+def lucky_days(outcomes: DataFrame, min_run: int) -> DataFrame:
     """Days with at least ``min_run`` successful checks in a row; pending checks are skipped.
 
     The successes of one run are those that follow the same failure.
     """
-    finished = check_outcomes(school).where(F.col("outcome") != PENDING)
+    finished = outcomes.where(F.col("outcome") != PENDING)
     runs = with_previous(
         finished.select("check_id", "check_date", "start_time", "outcome"),
         ["check_date"],
@@ -108,11 +106,10 @@ def lucky_days(school: School, min_run: int) -> DataFrame:
     )
 
 
-def last_review_duration(school: School) -> DataFrame:
+def last_review_duration(outcomes: DataFrame) -> DataFrame:
     """The length of the finished peer review that started last."""
     return (
-        check_outcomes(school)
-        .dropna(subset="review_seconds")
+        outcomes.dropna(subset="review_seconds")
         .orderBy(F.desc("check_date"), F.desc("start_time"), F.desc("check_id"))
         .limit(1)
         .select("check_id", F.col("review_seconds").alias("duration_seconds"))

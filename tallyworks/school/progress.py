@@ -55,13 +55,12 @@ def block_participation(school: School, block1: str, block2: str) -> DataFrame:
     )
 
 
-def passed_two_not_third(school: School, first: str, second: str, third: str) -> DataFrame:
+def passed_two_not_third(outcomes: DataFrame, first: str, second: str, third: str) -> DataFrame:
     """Peers who have passed the first two tasks but not the third."""
     task = F.col("task")
     wanted = F.bool_or(task == first) & F.bool_or(task == second) & ~F.bool_or(task == third)
     return (
-        check_outcomes(school)
-        .where(succeeded() & task.isin(first, second, third))
+        outcomes.where(succeeded() & task.isin(first, second, third))
         .groupBy("peer")
         .agg(wanted.alias("wanted"))
         .where("wanted")

@@ -15,12 +15,12 @@ from tallyworks.sources.store import Store
 
 def check_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each check succeeded, failed or is pending."""
-    return outcomes.check_outcomes(School.open(spark, folder)).select(*outcomes.OUTCOME_COLUMNS)
+    return _outcomes(spark, folder).select(*outcomes.OUTCOME_COLUMNS)
 
 
 def check_success_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The overall pass and fail rates of checks."""
-    return outcomes.check_success_rates(School.open(spark, folder))
+    return outcomes.check_success_rates(_outcomes(spark, folder))
 
 
 def birthday_check_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,12 +35,12 @@ def most_checked_task_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def lucky_days(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The days with an unbroken run of successful checks."""
-    return outcomes.lucky_days(School.open(spark, folder), settings.lucky_run)
+    return outcomes.lucky_days(_outcomes(spark, folder), settings.lucky_run)
 
 
 def last_p2p_duration(spark: SparkSession, folder: str) -> DataFrame:
     """The length of the most recently started peer review that has finished."""
-    return outcomes.last_review_duration(School.open(spark, folder))
+    return outcomes.last_review_duration(_outcomes(spark, folder))
 
 
 def review_log_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,8 @@ def reviewer_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def successful_check_xp(spark: SparkSession, folder: str) -> DataFrame:
     """Every successful check with the experience awarded for it."""
-    return experience.successful_check_xp(School.open(spark, folder))
+    school = School.open(spark, folder)
+    return experience.successful_check_xp(outcomes.check_outcomes(school), school.source("xp"))
 
 
 def total_xp(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,8 +101,7 @@ def block_participation(spark: SparkSession, folder: str, settings: SchoolSettin
 
 def passed_two_not_third(spark: SparkSession, folder: str, settings: SchoolSettings = STANDARD) -> DataFrame:
     """The peers who passed two given tasks but not a third."""
-    school = School.open(spark, folder)
-    return progress.passed_two_not_third(school, *settings.passed_tasks, settings.unpassed_task)
+    return progress.passed_two_not_third(_outcomes(spark, folder), *settings.passed_tasks, settings.unpassed_task)
 
 
 def top_peer_by_tasks(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,6 +204,10 @@ def peer_validate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.key_problems(School.open(spark, folder).source)
 
 
+def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.check_outcomes(School.open(spark, folder))
+
+
 def _daily_swipes(spark: SparkSession, folder: str, settings: SchoolSettings) -> DataFrame:
     swipes = School.open(spark, folder).swipes
     return swipes.where(F.col("track_date") == settings.report_day) if settings.report_day else swipes

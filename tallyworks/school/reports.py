@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from tallyworks.school import attendance, experience, outcomes, points, progress, social
 from tallyworks.school.records import School
 from tallyworks.school.settings import SchoolSettings
+from tallyworks.sources.scratch import materialize
 
 
 def standard_reports(school: School, settings: SchoolSettings) -> dict[str, Callable[[], DataFrame]]:
-    """For each report's name, a function that builds it."""
+    """For each report's name, a function that builds it. The outcomes that they share are computed now."""
+    decided = materialize(outcomes.check_outcomes(school).select(*outcomes.OUTCOME_COLUMNS))
     return {
         "pair_point_balance": lambda: points.pair_point_balance(school),
-        "successful_check_xp": lambda: experience.successful_check_xp(school),
+        "successful_check_xp": lambda: experience.successful_check_xp(decided, school.source("xp")),
         "peers_stayed_all_day": lambda: attendance.peers_stayed_all_day(school.swipes),
         "points_change": lambda: points.points_change(school),
         "points_change_from_pairs": lambda: points.points_change_from_pairs(school),
@@ -23,10 +25,10 @@ def standard_reports(school: School, settings: SchoolSettings) -> dict[str, Call
         "block_participation": lambda: progress.block_participation(school, *settings.compared_blocks),
         "birthday_check_rates": lambda: outcomes.birthday_check_rates(school),
         "passed_two_not_third": lambda: progress.passed_two_not_third(
-            school, *settings.passed_tasks, settings.unpassed_task
+            decided, *settings.passed_tasks, settings.unpassed_task
         ),
         "task_depth": lambda: progress.task_depth(school),
-        "lucky_days": lambda: outcomes.lucky_days(school, settings.lucky_run),
+        "lucky_days": lambda: outcomes.lucky_days(decided, settings.lucky_run),
         "top_xp_peer": lambda: experience.top_xp_peer(school),
         "early_arrivals": lambda: attendance.early_arrivals(
             school.swipes, settings.early_before, settings.early_entries

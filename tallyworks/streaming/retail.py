@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.retail import customers, history, quality
 from tallyworks.retail.catalog import assortment
-from tallyworks.retail.cleaning import Retail, clean
+from tallyworks.retail.cleaning import Retail, attribute_receipts, clean
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
@@ -75,7 +75,7 @@ def stream_purchase_history(
             [
                 lambda: commit.append(EARLY_LINES, early, span="transaction_id"),
                 lambda: commit.accumulate(
-                    HISTORY, added, [*_RECEIPT, "group_id"], history.merge_history, span="transaction_date"
+                    HISTORY, added, history.RECEIPT_GROUP, history.merge_history, span="transaction_date"
                 ),
             ],
         )
@@ -86,7 +86,7 @@ def stream_purchase_history(
 
 def _admit(commit: Commit, raw: dict[str, DataFrame], cards: DataFrame, seen_table: str) -> DataFrame:
     """Quarantine a batch's malformed rows, and store and return the purchases not seen before."""
-    purchases = customers.attribute_receipts(clean("receipts", raw["receipts"]), cards)
+    purchases = attribute_receipts(clean("receipts", raw["receipts"]), cards)
     unseen, _ = run_concurrently(
         commit.store.spark,
         [

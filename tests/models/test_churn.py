@@ -6,7 +6,6 @@ import pytest
 from tallyworks.definitions import standalone
 from tallyworks.models import churn, queries
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.customers import purchases_of
 from tallyworks.sources.store import Store
 from tests.support import assert_matches_sql, frame
 
@@ -35,7 +34,7 @@ def test_held_out_scores_are_calibrated_and_as_good_as_idle_days(spark, tmp_path
     assert probability.mean() == pytest.approx(churned.mean(), abs=0.02)
     assert dict(store.read(churn.QUALITY).select("predictor", "roc_area").collect()) == pytest.approx(areas, abs=1e-3)
 
-    later = churn.score(store, purchases_of(Retail.open(spark, large_tables)), date(2022, 9, 20)).collect()
+    later = churn.score(store, Retail.open(spark, large_tables).purchases, date(2022, 9, 20)).collect()
     assert len(later) > len(churned)
     assert all(0 <= row.churn_probability <= 1 for row in later)
 

@@ -56,7 +56,7 @@ def test_primary_store_follows_a_move_after_three_visits(spark):
         for customer, stores in visits.items()
         for day, store in enumerate(stores, start=1)
     ]
-    assert rows_of(customers.primary_store(customers.purchases_of(one_card_each(spark, receipts)))) == [
+    assert rows_of(customers.primary_store(one_card_each(spark, receipts).purchases)) == [
         ("gap", "A", "recent"),
         ("moved", "B", "recent"),
         ("moving", "A", "share"),

@@ -69,8 +69,9 @@ def test_standard_report_of_the_example(example, name):
 
 
 def test_other_reports_of_the_example(example):
-    assert rows_of(outcomes.check_success_rates(example)) == [(7, Decimal("71.43"), Decimal("28.57"))]
-    assert rows_of(outcomes.last_review_duration(example)) == [(7, 26 * 60)]
+    decided = outcomes.check_outcomes(example)
+    assert rows_of(outcomes.check_success_rates(decided)) == [(7, Decimal("71.43"), Decimal("28.57"))]
+    assert rows_of(outcomes.last_review_duration(decided)) == [(7, 26 * 60)]
     assert rows_of(social.top_peers_by_friends(example, 3)) == [("p1", 2, 1), ("p2", 2, 2), ("p3", 2, 3)]
     assert rows_of(progress.top_peer_by_tasks(example)) == [("p6", 2)]
 
@@ -113,13 +114,14 @@ def test_outcome_rule(spark):
 
 def test_a_failure_breaks_a_lucky_run_and_a_pending_check_does_not(scattered):
     logs = {"S": ["p2p Success"], "F": ["p2p Failure"], "-": []}
-    assert rows_of(outcomes.lucky_days(checks_with(scattered, [logs[c] for c in "SSFSS-SSFSSS"]), 3)) == [(DAY, 4)]
+    decided = outcomes.check_outcomes(checks_with(scattered, [logs[letter] for letter in "SSFSS-SSFSSS"]))
+    assert rows_of(outcomes.lucky_days(decided, min_run=3)) == [(DAY, 4)]
 
 
 def test_a_review_may_pass_midnight(spark):
     log = [(1, 1, "p2p", "r", "Start", 86_000), (2, 1, "p2p", "r", "Success", 200), (3, 1, "p2p", "r", "Failure", 900)]
     late = school(spark, task_checks=[(1, "p", "T", DAY)], check_log=log)
-    assert rows_of(outcomes.last_review_duration(late)) == [(1, 600)]
+    assert rows_of(outcomes.last_review_duration(outcomes.check_outcomes(late))) == [(1, 600)]
 
 
 def test_a_task_passed_twice_with_equal_experience_counts_once(spark):
@@ -131,7 +133,7 @@ def test_a_task_passed_twice_with_equal_experience_counts_once(spark):
 def test_a_failed_attempt_at_the_third_task_is_no_pass(spark):
     checks = [(check, "p", task, DAY) for check, task in enumerate("ABC")]
     log = [(check, check, "p2p", "r", status) for check, status in enumerate(["Success", "Success", "Failure"])]
-    tried = school(spark, task_checks=checks, check_log=log)
+    tried = outcomes.check_outcomes(school(spark, task_checks=checks, check_log=log))
     assert rows_of(progress.passed_two_not_third(tried, "A", "B", "C")) == [("p",)]
     assert rows_of(progress.passed_two_not_third(tried, "A", "C", "D")) == []
 
