@@ -30,12 +30,15 @@ class Layout:
     Where fields may hold line breaks, a file cannot be split between tasks. Large tables should
     then come as many files, as ``write_delimited`` lays them out. Turn ``multiline`` off for files
     with one record per line, and Spark reads even a single huge one in parallel.
+
+    Without a ``line_ending``, a file's first line break is taken for it. That is safe only after a
+    header, since the first break of a record might be inside a field.
     """
 
     separator: str
     header: bool
     suffix: str
-    line_ending: str = "\n"
+    line_ending: str | None = None
     multiline: bool = True
     names: Mapping[str, str] = field(default_factory=dict)
 
@@ -50,10 +53,9 @@ class Layout:
 
     def options(self) -> dict[str, str | bool]:
         """The options that Spark's CSV reader and writer have in common."""
-        return {
+        options = {
             "sep": self.separator,
             "header": self.header,
-            "lineSep": self.line_ending,
             "encoding": "UTF-8",
             "escape": '"',
             # Left unset, this is the NUL character, which would then be lost next to a quote.
@@ -61,10 +63,11 @@ class Layout:
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
+        return options | {"lineSep": self.line_ending} if self.line_ending else options
 
 
 CSV = Layout(separator=",", header=True, suffix=".csv")
-TSV = Layout(separator="\t", header=False, suffix=".tsv")
+TSV = Layout(separator="\t", header=False, suffix=".tsv", line_ending="\n")
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], layout: Layout) -> DataFrame:

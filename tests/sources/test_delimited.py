@@ -30,13 +30,22 @@ def test_records_with_the_wrong_number_of_fields_are_marked(spark, tmp_path):
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_windows_line_endings_and_any_header(spark, tmp_path, multiline):
+@pytest.mark.parametrize("line_ending", [None, "\r\n"], ids=["detected", "declared"])
+def test_windows_line_endings_and_any_header(spark, tmp_path, line_ending, multiline):
     write_files(tmp_path, {"t.csv": 'First,"Second"\r\n1,x\r\n2,""\r\n3,\r\n'})
-    layout = replace(CSV, line_ending="\r\n", multiline=multiline)
+    layout = replace(CSV, line_ending=line_ending, multiline=multiline)
     rows = read_delimited(spark, f"{tmp_path}/t.csv", ["a", "b"], layout)
     assert rows_of(rows, "a", "b") == [("1", "x"), ("2", ""), ("3", None)]
 
 
+def test_a_byte_order_mark_a_stray_quote_and_no_final_line_break_do_no_harm(spark, tmp_path):
+    write_files(tmp_path, {"t.tsv": '\ufeff1\t12" pizza\n2\t'})
+    assert rows_of(read_delimited(spark, f"{tmp_path}/t.tsv", ["a", "b"], TSV)) == [
+        ("1", '12" pizza', None),
+        ("2", None, None),
+    ]
+
+
 def test_a_table_is_a_file_or_a_folder_under_its_configured_name(spark, tmp_path):
     folder = write_files(tmp_path, {"one.csv": "", "many/part-0.csv": "", "Other.csv": ""})
     layout = replace(CSV, names={"renamed": "Other"})
