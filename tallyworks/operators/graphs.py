@@ -1,17 +1,21 @@
 """Graph algorithms over ``nodes`` (column ``node``) and ``edges`` (``source``, ``target``).
 
-They use only joins and aggregates that combine on the map side, never a list of a node's
-neighbours, so a node may take part in any share of the edges.
+A node's edges are never gathered in one place, so a node may take part in any share of them.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.sources.scratch import materialize, materialize_measured
 
-# A node moves along this many edges in one pass of contraction.
-_MOVES_PER_PASS = 3
+# A task holds this many Arrow batches of edges at a time, of 10,000 rows each by default.
+BATCHES_PER_PIECE = 100
 # PageRank stores its scores, and tests them for convergence, after this many steps.
 _STEPS_PER_PASS = 6
 # One task may handle this many edges of a single node.
@@ -27,9 +31,10 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node with a ``component`` label, which is some node of the same component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020) merges nodes with their neighbours
-    until no edge is left. Whatever its shape, the graph is expected to lose a constant share of
-    its nodes in each pass, so even a long chain takes only a logarithmic number of passes.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): until no edge is left, each
+    node moves to the node of smallest hash that it can see. Whatever its shape, the graph is expected
+    to lose a constant share of its nodes in each pass. Here a node sees not just its neighbours but
+    all that it reaches within one task's piece of the edges, which saves most of the late passes.
     """
     links, seen = materialize_measured(_undirected(edges), links=F.count("*"))
     contractions = []
@@ -87,13 +92,28 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _contraction(links: DataFrame, seed: int) -> DataFrame:
-    """Where each node ends up after a few steps to the smallest hash among it and its neighbours."""
-    own, neighbour = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)" for end in ("source", "target"))
-    step = both_directions(links).groupBy("source").agg(F.expr(f"min(least({own}, {neighbour})).node AS to"))
-    moves = step = materialize(step)
-    for _ in range(_MOVES_PER_PASS - 1):
-        moves = _follow(moves, step)
-    return materialize(moves)
+    """Each node with the one it moves ``to``: that of smallest hash in reach within any piece."""
+    piece_size = BATCHES_PER_PIECE
+
+    def smallest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while piece := list(islice(batches, piece_size)):
+            ends = pa.concat_arrays([batch[end] for end in ("source", "target") for batch in piece])
+            codes = ends.field("node").dictionary_encode().indices.to_numpy()
+            nodes = ends.take(np.unique(codes, return_index=True)[1])
+            by_hash = np.argsort(nodes.field("hash").to_numpy())
+            source, target = np.argsort(by_hash)[codes].reshape(2, -1)
+
+            # Hook each edge's higher root onto its lower one, then point every node at its root.
+            root = np.arange(len(nodes))
+            while (root[source] != root[target]).any():
+                np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes.field("node").take(by_hash), "to": nodes.take(by_hash[root])})
+
+    hashed = links.selectExpr(*(f"struct(xxhash64({seed}, {c}) AS hash, {c} AS node) AS {c}" for c in links.columns))
+    reached = hashed.mapInArrow(smallest_in_reach, hashed.selectExpr("source.node", "target AS to").schema)
+    return materialize(reached.groupBy("node").agg(F.min("to")["node"].alias("to")))
 
 
 def _follow(moves: DataFrame, further: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from tallyworks.operators import graphs
 from tests import brute_force
-from tests.support import frame
+from tests.support import frame, session_with
 
 NODES = list(range(400))
 # A long chain, a hub, a closed ring, a repeated and mirrored edge, and a loop. The rest are alone.
@@ -21,9 +21,11 @@ def graph(spark, edges):
     return frame(spark, "node long", [(node,) for node in NODES]), frame(spark, "source long, target long", edges)
 
 
-@pytest.mark.parametrize("edges", [EDGES, []], ids=["mixed", "no edges"])
-def test_components_equal_brute_force(spark, edges):
-    labels = dict(graphs.connected_components(*graph(spark, edges)).collect())
+@pytest.mark.parametrize(("edges", "batch_size"), [(EDGES, 1000), (EDGES, 8), ([], 8)], ids=["whole", "cut", "none"])
+def test_components_equal_brute_force(spark, monkeypatch, edges, batch_size):
+    monkeypatch.setattr(graphs, "BATCHES_PER_PIECE", 3)
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
+    labels = dict(graphs.connected_components(*graph(session, edges)).collect())
     found = {node: {other for other in NODES if labels[other] == labels[node]} for node in NODES}
     assert found == brute_force.components(NODES, edges)
 
