@@ -32,11 +32,11 @@ def basket_pairs(retail: Retail, min_baskets: int) -> DataFrame:
     pairs = _co_occurrences(baskets.where(F.col("bit") == 0))
     for side in "ab":
         pairs = lookup(pairs, per_sku.toDF(f"sku_{side}", f"baskets_{side}", f"bits_{side}"), [f"sku_{side}"])
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b") / F.lit(seen["receipts"])
+    lift = F.expr("double(together)") * F.lit(seen["receipts"]) / F.expr("double(baskets_a) * baskets_b")
     return (
         pairs.withColumn("together", F.expr("together + bit_count(bits_a & bits_b)"))
         .where(F.col("together") >= min_baskets)
-        .select("sku_a", "sku_b", "together", "baskets_a", "baskets_b", (F.col("together") / by_chance).alias("lift"))
+        .select("sku_a", "sku_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
     )
 
 

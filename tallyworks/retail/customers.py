@@ -5,7 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.exact import from_hundredths, rounded_quotient
+from tallyworks.functions.exact import from_hundredths, rounded_quotient, units
+from tallyworks.functions.parsing import AMOUNT_PLACES
 from tallyworks.functions.times import SECONDS_PER_DAY, moment, seconds_between
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import top_rows
@@ -51,13 +52,15 @@ def merge_totals(totals: DataFrame) -> DataFrame:
 
 def with_metrics(totals: DataFrame, analysis_time: datetime) -> DataFrame:
     """Add the average receipt, the days per visit and the days since the last visit."""
+    # Dividing two whole numbers makes equal averages come out as the same double.
+    spend_units = units(F.col("spend"), AMOUNT_PLACES).cast("double")
     active_days = F.datediff("last_visit", "first_visit")
     idle_seconds = seconds_between(F.col("last_visit"), moment(analysis_time))
     idle_hundredths = rounded_quotient(idle_seconds * 100, SECONDS_PER_DAY)
     return totals.withColumns(
         {
             "active_days": active_days,
-            "average_check": F.try_divide(F.col("spend").cast("double"), "priced_purchases"),
+            "average_check": F.try_divide(spend_units, F.col("priced_purchases") * 10**AMOUNT_PLACES),
             "frequency": active_days / F.col("purchases"),
             "inactive_period": from_hundredths(idle_hundredths, precision=12),
         }

@@ -3,11 +3,13 @@ from decimal import Decimal
 
 import pytest
 
-from tallyworks.retail import groups, history
+from tallyworks.definitions import standalone
+from tallyworks.retail import groups, history, queries
 from tallyworks.retail.groups import MarginWindow
+from tallyworks.retail.settings import RetailSettings
 from tallyworks.sources.scratch import materialize
 from tests.examples import ANALYSIS_TIME, SHOPS
-from tests.support import assert_same_rows, rows_of, shops
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, shops
 
 DAY = ANALYSIS_TIME.date()
 
@@ -65,6 +67,16 @@ def test_margin_windows(example_history, window, margins):
     assert [margin for _, _, margin in rows] == margins
 
 
+def test_the_view_by_receipts_differs_only_in_its_margin(scattered, awkward_tables):
+    expected = standalone(
+        "-- uses: groups_view, group_margin_by_transactions\n"
+        "SELECT g.* REPLACE (latest.group_margin AS group_margin) "
+        "FROM groups_view g JOIN group_margin_by_transactions latest USING (customer_id, group_id)"
+    )
+    view = queries.groups_view(scattered, awkward_tables, RetailSettings(margin=MarginWindow("receipts", 5)))
+    assert_matches_sql(view, expected, awkward_tables)
+
+
 @pytest.mark.parametrize(("mode", "amount"), [("weeks", 1), ("days", -1), ("days", 32_768), ("receipts", 1.5)])
 def test_other_margin_windows_are_refused(mode, amount):
     with pytest.raises(ValueError, match="margin"):
