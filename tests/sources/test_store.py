@@ -26,7 +26,7 @@ def test_tables_and_marks_are_published_together_or_not_at_all(store):
         commit.replace("a", pairs(store, ("old", 1)))
     with stopped_before_commit(), store.commit() as commit:
         commit.replace_all({"a": pairs(store, ("new", 2)), "b": pairs(store)})
-        commit.set_mark("batch")
+        commit.set_mark("batch", 1)
     for reader in (store, reopened(store)):
         assert (reader.tables(), reader.mark("batch"), rows_of(reader.read("a"))) == (["a"], None, [("old", 1)])
 
