@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.configuration import Configuration
+from tallyworks.models.scoring import score_customers
 from tallyworks.plans import retail_load, retail_marts, retail_offers, review_batches, school_export, school_import
 from tallyworks.registry import QUERIES, register_views, run_query
 from tallyworks.retail.cleaning import Retail
@@ -73,6 +74,11 @@ def _refresh_groups(spark: SparkSession, args: Namespace, config: Configuration)
     return retail_marts.control_totals(store)
 
 
+def _score(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
+    """Apply the model that was trained into a store to the customers of the analysis day."""
+    return score_customers(Store(spark, args.store), Retail.open(spark, args.tables), config.retail)
+
+
 def _import_school(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
     """Append a delivery of the school's CSV files to a store, and list what points nowhere."""
     store = Store(spark, args.store)
@@ -137,6 +143,7 @@ def _parser() -> ArgumentParser:
     add("loyalty", _loyalty, "files", "store")
     add("merge-delivery", _merge_delivery, "tables", "store")
     add("refresh-groups", _refresh_groups, "store")
+    add("score", _score, "tables", "store")
     for command, default in (
         (add("import-school", _import_school, "files", "store"), ["checks"]),
         (add("export-school", _export_school, "tables", "files"), list(SOURCES)),

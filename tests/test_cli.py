@@ -7,6 +7,7 @@ import pytest
 from tallyworks.cli import main
 from tallyworks.configuration import Configuration
 from tallyworks.registry import QUERIES
+from tallyworks.sources.store import Store
 from tests.examples import MORNING_CALLS, SHOP_FILES
 from tests.support import rows_of, write_files, write_tables
 
@@ -89,6 +90,20 @@ def test_folders_tells_current_from_superseded(run, tmp_path, capsys, example_ta
     assert listed == [["current", "awards"], ["superseded", "awards"]]
 
 
+@pytest.mark.parametrize(
+    ("model", "result"),
+    [
+        ("customer_churn_model", "churn_probability"),
+        ("customer_clusters", "cluster_id"),
+        ("cross_sell_recommender", "score"),
+    ],
+)
+def test_a_stored_model_scores_other_customers(spark, run, tmp_path, awkward_tables, example_tables, model, result):
+    QUERIES[model](spark, awkward_tables, store=Store(spark, str(tmp_path / "model")))
+    scored = run("score", example_tables, tmp_path / "model").dropna(subset=result)
+    assert {row.customer_id for row in scored.collect()} == {"1", "2"}
+
+
 def test_from_shop_files_to_offers_and_further_reports(run, tmp_path):
     files, store = write_files(tmp_path / "files", SHOP_FILES), tmp_path / "store"
     assert ("offer_average_check_by_count", "2", "1", 20, 0) in rows_of(run("loyalty", files, store))
