@@ -13,7 +13,7 @@ _MAX_RANGES = 64
 
 
 def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join in which a hot key of ``many`` is always split over several tasks.
+    """Equi-join in which a hot key of ``many`` can be split over several tasks.
 
     Spark broadcasts a side if its size allows, and otherwise shuffles both. Adaptive execution
     then splits oversized partitions, but only if the join shares its partitioning with no other
