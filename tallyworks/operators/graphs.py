@@ -18,8 +18,6 @@ from tallyworks.sources.scratch import materialize, materialize_measured
 BATCHES_PER_PIECE = 100
 # PageRank stores its scores, and tests them for convergence, after this many steps.
 _STEPS_PER_PASS = 6
-# One task may handle this many edges of a single node.
-MAX_UNSPLIT_DEGREE = 1_000_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -52,6 +50,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
+def merge_roots(root: np.ndarray, source: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Add edges to a small graph inside a task. ``root`` is the smallest node connected to each node."""
+    root = root.copy()
+    # Hook each edge's higher root onto its lower one, then point every node at its root.
+    while (root[source] != root[target]).any():
+        np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
@@ -64,15 +73,13 @@ def pagerank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance above 0")
-    flows, graph = materialize_measured(_flows(nodes, edges), max_degree=F.max("degree"))
-    # A plain join keeps the scores' partitioning and saves a shuffle, but cannot split a node.
-    join = lookup if (graph["max_degree"] or 0) > MAX_UNSPLIT_DEGREE else DataFrame.join
+    flows = materialize(_flows(nodes, edges))
     change = F.col("score") - F.col("previous")
     scores = nodes.withColumn("score", F.lit(1.0))
     while True:
         for _ in range(_STEPS_PER_PASS):
             scores = (
-                join(flows, scores.select(F.col("node").alias("source"), "score"), ["source"])
+                lookup(flows, scores.select(F.col("node").alias("source"), "score"), ["source"])
                 .groupBy(F.col("target").alias("node"))
                 .agg(
                     F.count("degree").alias("in_degree"),
@@ -101,14 +108,7 @@ def _contraction(links: DataFrame, seed: int) -> DataFrame:
             codes = ends.field("node").dictionary_encode().indices.to_numpy()
             nodes = ends.take(np.unique(codes, return_index=True)[1])
             by_hash = np.argsort(nodes.field("hash").to_numpy())
-            source, target = np.argsort(by_hash)[codes].reshape(2, -1)
-
-            # Hook each edge's higher root onto its lower one, then point every node at its root.
-            root = np.arange(len(nodes))
-            while (root[source] != root[target]).any():
-                np.minimum.at(root, np.maximum(root[source], root[target]), np.minimum(root[source], root[target]))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = merge_roots(np.arange(len(nodes)), *np.argsort(by_hash)[codes].reshape(2, -1))
             yield pa.record_batch({"node": nodes.field("node").take(by_hash), "to": nodes.take(by_hash[root])})
 
     hashed = links.selectExpr(*(f"struct(xxhash64({seed}, {c}) AS hash, {c} AS node) AS {c}" for c in links.columns))

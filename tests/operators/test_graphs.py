@@ -36,8 +36,7 @@ def test_pagerank_is_within_its_tolerance(spark, edges):
     assert dict(scores.select("node", "score").collect()) == pytest.approx(brute_force.pagerank(NODES, edges), rel=0.01)
 
 
-def test_pagerank_is_the_same_when_hubs_are_split(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "MAX_UNSPLIT_DEGREE", 5)
+def test_pagerank_follows_the_damping(spark):
     scores = dict(graphs.pagerank(*graph(spark, EDGES), damping=0.4).select("node", "score").collect())
     assert scores == pytest.approx(brute_force.pagerank(NODES, EDGES, damping=0.4), rel=0.01)
 
