@@ -8,8 +8,8 @@ linear time to fill, and stays true when bytes are appended or later bytes chang
 
 from array import array
 from base64 import b64decode
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
+from itertools import accumulate, filterfalse
 from os.path import commonprefix
 from pathlib import Path
 
@@ -38,6 +38,7 @@ class BytePairCodec:
         self.tokens = list(tokens)
         self._longest = max(map(len, self.tokens), default=0)
         self._splitter = regex.compile(pattern)
+        self._too_new = _too_new_characters()
         self._halves: dict[int, tuple[int, int]] = {}
         self._merges: dict[tuple[int, int], int] = {}
         self._matcher = ahocorasick.Automaton()
@@ -76,12 +77,16 @@ class BytePairCodec:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text."""
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
         split = [self._splitter.findall(text) for text in texts]
-        self._learn(set().union(*split).difference(self._memo))
+        distinct = set().union(*split)
+        if not self._too_new.isdisjoint("".join(filterfalse(str.isascii, distinct))):
+            split = self._split_without_new_characters(texts)
+            distinct = set().union(*split)
+        self._learn(distinct.difference(self._memo))
         encoded = [b"".join(map(self._memo.__getitem__, pieces)) for pieces in split]
         ids = np.frombuffer(b"".join(encoded), np.intc)
         offsets = np.cumsum([0, *map(len, encoded)]) // ids.itemsize
@@ -116,6 +121,11 @@ class BytePairCodec:
         around = data[offsets[first] : low].decode() + replacement + data[high : offsets[last]].decode()
         return ids[:first] + self.encode([around]).values.to_pylist() + ids[last:]
 
+    def _split_without_new_characters(self, texts: Sequence[str]) -> list[list[str]]:
+        masks = dict.fromkeys(map(ord, self._too_new), "?")
+        matches = (self._splitter.finditer(text.translate(masks)) for text in texts)
+        return [[text[slice(*match.span())] for match in own] for text, own in zip(texts, matches, strict=True)]
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces. In sorted order, each keeps the table of the prefix it shares with the last."""
         last_tokens, previous = [], b""
@@ -192,3 +202,10 @@ def edited(ids: Column | str, start: Column, end: Column, replacement: Column, c
         return pa.array((row[0] if None in row else codec.edit(*row) for row in edits), pa.list_(pa.int32()))
 
     return edit(ids, start, end, replacement)
+
+
+def _too_new_characters() -> frozenset[str]:
+    """The letters and numbers that ``regex`` knows, but Unicode 16, which tiktoken and Arrow follow, does not."""
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    return frozenset(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
