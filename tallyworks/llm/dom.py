@@ -1,5 +1,6 @@
 """Reading a web page, however malformed, into a flat tree of elements and runs of text."""
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -23,6 +24,8 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("caption", "td", "th", "tr"),
 }
+# Python refuses to read numbers of thousands of digits. Eight are already beyond Unicode.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node:
@@ -37,7 +40,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The page's nodes in page order. The first is the body, and ``parent`` is an index into the list."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
     return builder.nodes
 
