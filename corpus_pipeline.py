@@ -29,7 +29,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repeat themselves or are unlike the trusted ones."""
-    return passing_documents(docs, fit_ratio(docs, read_table(spark, sf_dir, "labels").where("quality = 1")))
+    return passing_documents(docs, fit_ratio(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,23 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import uniform
-from tallyworks.llm.tasks import sum_over_tasks, text_chunks, whole_text
+from tallyworks.llm.tasks import map_texts, sum_over_tasks, text_chunks, whole_text
 from tallyworks.llm.words import Words, earlier, hash_strings, ngram_hashes, scramble, split_words
 
+# Copies are recognised by this many marks. A group is large if the corpus could not hold this many like it.
+_MARKS, _LARGE_GROUPS = 9, 5_000
+
 
 @dataclass(frozen=True)
 class NgramSettings:
     """The n-grams of 1 to ``max_order`` words are hashed into ``2 ** bucket_bits`` buckets.
 
-    The target is fitted on at most ``max_trusted`` documents, chosen by a hash of their id; the raw
-    model always counts every document. Each target bucket gets ``smoothing`` extra counts, and each raw
+    The target is fitted on at most ``max_labels`` labelled documents, chosen by a hash of their id; the
+    raw model always counts every document. Each target bucket gets ``smoothing`` extra counts, and each raw
     bucket the same share of its total, so that an n-gram with little evidence has a ratio near 1.
     """
 
     max_order: int = 2
     bucket_bits: int = 18
     smoothing: float = 8.0
-    max_trusted: int = 200_000
+    max_labels: int = 200_000
 
     def buckets(self, words: Words) -> np.ndarray:
         """The buckets of the n-grams that end with each word, one row for each kind of n-gram."""
@@ -57,35 +60,58 @@ class NgramRatio:
         return words.sum_per_text(per_word) / np.maximum(words.per_text, 1)
 
 
-def fit_ratio(docs: DataFrame, trusted: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramRatio:
-    """Count both models in one pass over ``docs``; ``trusted`` lists the target's ``doc_id`` values.
+def fit_ratio(docs: DataFrame, labels: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramRatio:
+    """Count both models over ``docs``. The trusted ones are those with a ``quality`` of 1 in ``labels``.
 
-    Without any trusted text there is no evidence, and every ratio is 1.
+    A large group of exact or near copies counts as one document, unless they are labelled 0. Otherwise a
+    clean text would be rejected just for being frequent. Without trusted text, every ratio is 1.
     """
-    size = 1 << settings.bucket_bits
+    size, (marks, bearers) = 1 << settings.bucket_bits, _frequent_marks(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(2 * size, np.int64)
+        counts = np.zeros(2 * size)
         for chunk in text_chunks(batches):
-            words = split_words(chunk["text"])
-            is_trusted = chunk["is_trusted"].to_numpy(zero_copy_only=False)[words.owners]
-            np.add.at(counts, (settings.buckets(words) + size * is_trusted).ravel(), 1)
+            words, quality = split_words(chunk["text"]), chunk["quality"].fill_null(-1).to_numpy()
+            sharing = bearers.take(pc.index_in(_marks(words).ravel(), marks)).fill_null(1).to_numpy()
+            copies = np.where(quality == 0, 1, np.median(sharing.reshape(len(chunk), -1), axis=1))
+            for buckets in settings.buckets(words) + size * (quality == 1)[words.owners]:
+                np.add.at(counts, buckets, (1 / copies)[words.owners])
         return counts
 
-    sample = F.broadcast(_bounded_sample(trusted, settings.max_trusted).withColumn("is_trusted", F.lit(True)))
-    flagged = docs.select("doc_id", "text").join(sample, "doc_id", "left")
-    flagged = flagged.select(F.isnotnull("is_trusted").alias("is_trusted"), whole_text())
-    others, target = sum_over_tasks(flagged, count, (2, size), np.int64)
+    sample = F.broadcast(_bounded_sample(labels, settings.max_labels))
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left").select("quality", whole_text())
+    others, target = sum_over_tasks(labelled, count, (2, size), np.float64)
     raw = others + target
     expected = raw * (target.sum() / max(raw.sum(), 1))
     log_ratios = np.log((target + settings.smoothing) / (expected + settings.smoothing))
     return NgramRatio(settings, log_ratios.astype(np.float32))
 
 
-def _bounded_sample(trusted: DataFrame, bound: int) -> DataFrame:
-    """At most ``bound`` ids. They are thinned out first, so that few reach the task that takes the top."""
-    ids, draw = trusted.select("doc_id").dropna().distinct(), uniform("trusted", 0, "doc_id")
-    return ids.where(draw * ids.count() <= 2 * bound).orderBy(draw, "doc_id").limit(bound)
+def _bounded_sample(labels: DataFrame, bound: int) -> DataFrame:
+    """At most ``bound`` labels. They are thinned out first, so that few reach the task that takes the top."""
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    draw = uniform("labels", 0, "doc_id")
+    return known.where(draw * known.count() <= 2 * bound).orderBy(draw, "doc_id").limit(bound)
+
+
+def _marks(words: Words) -> np.ndarray:
+    """A few MinHash values of each text's runs of five words. Near copies have most of them in common."""
+    runs = ngram_hashes(hash_strings(words.spellings)[words.codes], words.places(), 5)
+    has_words, starts = words.per_text > 0, np.cumsum(words.per_text) - words.per_text
+    marks = np.zeros((len(starts), _MARKS), np.uint64)
+    for column, multiplier in enumerate(scramble(np.arange(_MARKS)) | np.uint64(1)):
+        marks[has_words, column] = np.minimum.reduceat(runs * multiplier, starts[has_words])
+    return marks.view(np.int64)
+
+
+def _frequent_marks(docs: DataFrame) -> list[pa.ChunkedArray]:
+    """The marks of large groups, at most ``_MARKS * _LARGE_GROUPS``, and the number of documents that bear each."""
+
+    def mark(texts: pa.Array) -> list[list[list[int]]]:
+        return [_marks(split_words(texts)).tolist()]
+
+    bearers = map_texts(docs, [], mark, "marks array<long>").select(F.explode("marks").alias("mark")).groupBy("mark")
+    return bearers.count().where(F.col("count") > max(1, docs.count() // _LARGE_GROUPS)).toArrow().columns
 
 
 def _shapes(spellings: pa.Array, cores: pa.Array) -> np.ndarray:

@@ -69,7 +69,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measures and verdict. The documents labelled as good are the trusted text."""
     docs = read_table(spark, folder, "documents")
-    verdicts = judge_documents(docs, fit_ratio(docs, read_table(spark, folder, "labels").where("quality = 1")))
+    verdicts = judge_documents(docs, fit_ratio(docs, read_table(spark, folder, "labels")))
     return verdicts.select(*verdicts.drop("log_ratio").columns, "log_ratio")
 
 

@@ -31,7 +31,7 @@ def select_like_labels(
     belong to no document are ignored. Repeated rows are separate documents with the same key, and ties
     go to the smaller id. Other columns are ignored, and no rows give no rows.
     """
-    ratio = fit_ratio(docs, labels.where("quality = 1"), settings)
+    ratio = fit_ratio(docs, labels, settings)
     weighted = materialize(importance_weights(docs, ratio))
     return gumbel_top_k(weighted, estimate_target_size(weighted, labels) if size is None else size, seed)
 
