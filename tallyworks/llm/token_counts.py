@@ -30,8 +30,8 @@ class UnigramCounter:
     """Counts the pieces in the segmentation of highest total score.
 
     Ties are settled as SentencePiece and the ``tokenizers`` library settle them: of equally good ways
-    to end a prefix, the longest last piece wins. Scores are added in double precision. An unknown
-    character counts its UTF-8 bytes with ``byte_fallback``; without, a run of them counts once.
+    to end a prefix, the longest last piece wins. Scores are added in double precision, as in the latter.
+    An unknown character counts its UTF-8 bytes with ``byte_fallback``; without, a run of them counts once.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool, normalize: Callable[[str], str] = str):
