@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
+# A filter has this many bits for each of its values, up to this many 64-bit words (8 MB).
+_BITS_PER_VALUE, _MAX_FILTER_WORDS = 64, 1 << 20
 
 
 def uniform(purpose: str, seed: int, *columns: Column | str) -> Column:
@@ -33,3 +35,21 @@ def rows_with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is among the ``chosen``, with their columns as they are."""
     ids = chosen.select(F.col("doc_id").alias("chosen_id"))
     return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
+
+
+def might_be_among(column: str, values: DataFrame) -> Column:
+    """A test that all of a one-column table's ``values`` pass, and few others unless there are many millions.
+
+    It looks a hash up in a bitmap of bounded size. Before a join, it keeps most unmatched rows out of the shuffle.
+    """
+    words = min(values.count() * _BITS_PER_VALUE // 64 + 1, _MAX_FILTER_WORDS)
+
+    def word_and_bit(name: str) -> tuple[Column, Column]:
+        return F.expr(f"int(pmod(xxhash64({name}), {words})) AS word"), F.expr(f"shiftleft(1L, hash({name}) & 63)")
+
+    word, bit = word_and_bit(values.columns[0])
+    empty = values.sparkSession.range(words).selectExpr("int(id)", "0L")
+    filled = values.select(word, bit.alias("bits")).union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    word, bit = word_and_bit(column)
+    return F.get(bitmap, word).bitwiseAND(bit) != 0

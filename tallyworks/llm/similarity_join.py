@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyworks.llm.chosen_paths import PathSettings, candidate_edges
-from tallyworks.llm.columns import rows_with_ids
+from tallyworks.llm.columns import might_be_among, rows_with_ids
 from tallyworks.llm.shingles import shingle_sets, similarities, sketches
 from tallyworks.llm.tasks import map_groups, map_texts, text_chunks, whole_text
 from tallyworks.operators.graphs import connected_components, merge_roots
@@ -50,7 +50,8 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, settings: PathSe
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     neighbours = connected_components(nodes, edges).withColumnRenamed("node", "id")
     neighbours = materialize(neighbours.join(sets.select("id", "copies", "n_shingles"), "id"))
-    linked = _classes(materialize(_verify(_tiles(neighbours, docs), shingle_words, settings.threshold)))
+    tiles = _tiles(neighbours, docs.where(might_be_among("doc_id", neighbours.select("id"))))
+    linked = _classes(materialize(_verify(tiles, shingle_words, settings.threshold)))
 
     by_digest = sets.join(linked, "id", "left").selectExpr(
         "digest", "coalesce(class_id, id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
