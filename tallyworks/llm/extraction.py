@@ -37,6 +37,9 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _PROSE = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
 _PARTS_OF_PROSE = frozenset("dd dt figcaption li tbody tfoot thead".split())
 
+# Paragraphs beside the main heading count this many times, so that a short article beats unnamed comments.
+_TITLED_WEIGHT = 4
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -98,8 +101,7 @@ class _Page:
         """The runs of text in and around the subtree whose children's densities have the highest sum."""
         if not self.chars[0]:
             return []
-        blocks = sorted(index for index in self.children if self.nodes[index].tag in BLOCKS)
-        path = [max(blocks, key=lambda index: sum(self.density[child] for child in self.children[index]))]
+        path = [max(self._candidates(), key=self._density_sum)]
         while path[-1]:
             path.append(self.nodes[path[-1]].parent)
         threshold = min(self.density[index] for index in path)
@@ -109,27 +111,46 @@ class _Page:
         for index, node in enumerate(self.nodes):
             within = index in roots or taken[node.parent]
             taken[index] = within and not self.is_furniture[index] and not self._is_link_list(index, threshold)
-        return [node for node, is_taken in zip(self.nodes, taken, strict=True) if is_taken and node.tag is None]
+        return [run for index, run in enumerate(self.nodes) if run.text and (taken[index] or run.text.isspace())]
+
+    def _candidates(self) -> list[int]:
+        """The blocks with text; only those in an ``article`` element if it is the one with the main heading."""
+        articles = [0] * len(self.nodes)
+        for index, node in enumerate(self.nodes):
+            articles[index] = articles[node.parent] or index * (node.tag == "article")
+        titled = {articles[index] for index in self.children if self._is_main_heading(index)} - {0}
+        blocks = (index for index in self.children if self.nodes[index].tag in BLOCKS)
+        return sorted(index for index in blocks if not titled or articles[index] in titled)
+
+    def _density_sum(self, index: int) -> float:
+        children, weight = self.children[index], _TITLED_WEIGHT if self._has_main_heading(index) else 1
+        return sum(self.density[child] * (weight if self.nodes[child].tag == "p" else 1) for child in children)
+
+    def _is_main_heading(self, index: int) -> bool:
+        return self.nodes[index].tag == "h1" and not self.link_chars[index]
+
+    def _has_main_heading(self, index: int) -> bool:
+        return any(map(self._is_main_heading, self.children.get(index, ())))
 
     def _article_roots(self, path: list[int], threshold: float) -> set[int]:
         """Widen the densest subtree along its path to the body, while its siblings continue the text."""
         if declared := next((index for index in path if self.nodes[index].tag == "article"), None):
             return {declared}
-        roots = {path[0]}
+        roots, has_title = {path[0]}, self._has_main_heading(path[0])
         for index in path[:-1]:
             siblings = [other for other in self.children[self.nodes[index].parent] if other != index]
-            alike = [other for other in siblings if self._kind(other) == self._kind(index)]
+            parts = [other for other in siblings if self._continues(other, index)]
             prose = [other for other in siblings if self._is_prose(other)]
             if self.nodes[index].tag in _PARTS_OF_PROSE:
-                roots.update(siblings)
-            elif self._is_prose(index) or any(self.density[other] >= threshold for other in alike + prose):
-                is_named = self._kind(index) not in (("div", None), ("td", None), ("tr", None))
-                roots.update(prose, (other for other in alike if is_named or self._rivals(other, index, threshold)))
-            elif siblings:
-                titles = [other for other in siblings if other < index and self._is_title(other)]
-                roots.update(titles)
-                if len(titles) < len(siblings):
-                    break
+                added = siblings
+            elif self._is_prose(index) or any(self.density[other] >= threshold for other in parts + prose):
+                added = parts + prose
+            else:
+                added = [other for other in siblings if other < index and not has_title and self._is_title(other)]
+                if len(added) < len(siblings):
+                    return roots.union(added)
+            roots.update(added)
+            has_title = has_title or any(map(self._is_title, added))
         return roots
 
     def _kind(self, index: int) -> tuple[str | None, str | None]:
@@ -144,13 +165,15 @@ class _Page:
     def _is_title(self, index: int) -> bool:
         while self.nodes[index].tag not in HEADINGS and len(self.children.get(index, ())) == 1:
             index = self.children[index][0]
-        return self.nodes[index].tag in HEADINGS and not self.link_chars[index]
+        return (self.nodes[index].tag in HEADINGS or self._has_main_heading(index)) and not self.link_chars[index]
 
-    def _rivals(self, index: int, densest: int, threshold: float) -> bool:
-        """Whether a box that nothing names is dense and long enough to be a further part of the article."""
-        return self.density[index] >= max(threshold, self.density[densest] / 2) and (
-            3 * self.chars[index] >= self.chars[densest]
-        )
+    def _continues(self, box: int, article: int) -> bool:
+        """Whether a sibling is named like the article's box, or else is made of paragraphs and long enough."""
+        is_alike = self._kind(box) == self._kind(article)
+        if is_alike and self._kind(box) not in (("div", None), ("td", None), ("tr", None)):
+            return True
+        paragraphs = [self.chars[child] for child in self.children.get(box, ()) if self.nodes[child].tag == "p"]
+        return len(paragraphs) > 1 and sum(paragraphs) >= self.chars[article] / (3 if is_alike else 1)
 
     def _is_link_list(self, index: int, threshold: float) -> bool:
         tag = self.nodes[index].tag
@@ -160,15 +183,17 @@ class _Page:
 
 def _classify(nodes: list[Node]) -> tuple[list[bool], list[bool]]:
     """For each node, whether it lies in furniture and whether it lies in a link."""
-    is_furniture, in_link, in_article = ([False] * len(nodes) for _ in range(3))
+    is_furniture, in_link, in_article, in_code = ([False] * len(nodes) for _ in range(4))
     wrappers = _page_wrappers(nodes)
     for index, node in enumerate(nodes):
         tag, parent = node.tag, node.parent
-        if is_furniture[parent] or (tag and index not in wrappers and _declares_furniture(node, in_article[parent])):
+        is_exempt = tag is None or index in wrappers or (tag == "span" and in_code[parent])
+        if is_furniture[parent] or (not is_exempt and _declares_furniture(node, in_article[parent])):
             is_furniture[index] = True
         else:
             in_link[index] = in_link[parent] or (tag == "a" and "href" in node.attributes)
-            in_article[index] = in_article[parent] or tag == "article"
+            in_article[index] = in_article[parent] or tag in ("article", "main")
+            in_code[index] = in_code[parent] or tag in ("code", "pre")
     return is_furniture, in_link
 
 

@@ -18,6 +18,7 @@ BODY, TEXT = f"<p>{A}</p><p>Short.</p><p>{B}</p><p>{C}</p>", f"{A}\nShort.\n{B}\
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 REMARKS = "".join(f'<div><a href="/u">reader</a><p>{prose(n, 25)}</p></div>' for n in range(4, 8))
 LONG_REMARKS = f"<article><p>{prose(9, 900)}</p></article>" * 3
+SCRAPS = "<p>|</p>|<a href=1>|</a>|<div>|</div>|<article>|<li>|<td>|<h1>|<nav>|<![x|<!--|&#|<|x| |<b/>".split("|")
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title</h1></header>
@@ -33,6 +34,8 @@ LAYOUTS = {
     "title apart": f"<div>{MENU}</div><div><div><h1>Title</h1></div><div><div>{BODY}</div></div></div>",
     "split by an advert": f"""<div><h1>Title</h1><div class="x"><p>{A}<p>Short.</div><div class="y">Buy it now</div>
         <div class="x"><p>{B}<p>{C}</div></div><div>{MENU}</div>""",
+    "lead apart": f"""{MENU}<div><div class="x"><h1>Title</h1><p>{A}</div>
+        <div class="y"><p>Short.<p>{B}<p>{C}</div></div>""",
     "sections": f"<div><h1>Title</h1><section><p>{A}<p>Short.</section><section><p>{B}<p>{C}</section></div>{MENU}",
     "bare body": f"{MENU}<h1>Title</h1>{BODY}<div>{MENU}</div>",
     "line breaks": f"<div>{MENU}</div><div><h2>Title</h2>{A}<br><br>Short.<br>{B}<hr>{C}</div>",
@@ -49,16 +52,28 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> A&amp;B &lt;p&gt;\n\t&#233;&#x20AC;&nbsp; un<i>bro</i>ken <a href=x>link</a>. <p><b>open<br><p>end"
-    assert main_text(page) == "A&B <p> é€ unbroken link.\nopen\nend"
+    page = "<article><p> A&amp;B &lt;p&gt;\n\t&#233;&#x20AC;&nbsp; un<i>bro</i>ken <a href=x>link</a>. "
+    assert main_text(page + "<p><b>open<br><p>end") == "A&B <p> é€ unbroken link.\nopen\nend"
 
 
-@pytest.mark.parametrize("inner", ["<blockquote><p>{0}<p>{0}</blockquote>", "<ul><li>{0}<li>{0}</ul>", "<table><tr><td>{0}<td>{0}</table>"])
+@pytest.mark.parametrize(
+    "inner", ["<blockquote><p>{0}<p>{0}</blockquote>", "<ul><li>{0}<li>{0}</ul>", "<table><tr><td>{0}<td>{0}</table>"]
+)
 def test_a_dense_quotation_list_or_table_does_not_displace_its_article(inner):
     page = f"<div>{MENU}</div><div><h1>Title</h1><p>Lead.</p>{inner.format(C)}<p>End.</p></div>"
     assert main_text(page) == f"Title\nLead.\n{C}\n{C}\nEnd."
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_a_short_article_under_the_main_heading_beats_longer_unnamed_boxes(box):
+    page = f"<div>{prose(8, 30)}</div><{box}><h1>Title</h1><p>{B}</p></{box}><div>{REMARKS}</div><div>{A}</div>"
+    assert main_text(page) == f"Title\n{B}"
+
+
+def test_comments_in_code_are_part_of_the_article():
+    assert main_text('<article><pre>x = 1 <span class="comment"># one</span></pre></article>') == "x = 1 # one"
+
+
 def test_links_lower_the_composite_density():
     base = math.log(100 / 80 * 20 + 0.5 * 100 + math.e)
     assert composite_density(100, 4, 20, 1, 0.5) == pytest.approx(25 * math.log(5 * 4) / math.log(base))
@@ -71,7 +86,7 @@ def test_of_equally_dense_articles_the_first_is_taken():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <a href=1> </a> <div> </div> <li> <td> <h1> <nav> <![x <!-- &# < x <b/>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert all(block and block == " ".join(block.split()) for block in text.splitlines())
