@@ -2,14 +2,16 @@
 
 Documents with equal sets are first collapsed into one. Chosen paths then connect the sets that may be
 similar into neighbourhoods, and each neighbourhood is verified exactly, a tile of bounded size at a
-time. Links are counted where they are found, so they never become rows.
+time. Links are counted where they are found, so they never become rows. In a large neighbourhood, the
+sets so close to its centre that all their pairs must be links form a *core*, whose pairs are skipped.
 """
 
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -18,11 +20,14 @@ from tallyworks.llm.columns import might_be_among, rows_with_ids
 from tallyworks.llm.shingles import shingle_sets, similarities, sketches
 from tallyworks.llm.tasks import map_groups, map_texts, text_chunks, whole_text
 from tallyworks.operators.graphs import connected_components, merge_roots
-from tallyworks.operators.joins import lookup
-from tallyworks.sources.scratch import materialize
+from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.ranking import top_rows
+from tallyworks.sources.scratch import materialize, materialize_measured
 
 # A neighbourhood is cut into blocks of about this many sets or shingles. A tile is a pair of blocks.
 BLOCK_SETS, _BLOCK_SHINGLES = 1024, 1 << 19
+# A centre has the shingles that most of this many members have.
+_CENTRE_SAMPLE = 9
 _TILE = ["component", "low", "high"]
 
 
@@ -50,8 +55,9 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, settings: PathSe
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     neighbours = connected_components(nodes, edges).withColumnRenamed("node", "id")
     neighbours = materialize(neighbours.join(sets.select("id", "copies", "n_shingles"), "id"))
-    tiles = _tiles(neighbours, docs.where(might_be_among("doc_id", neighbours.select("id"))))
-    linked = _classes(materialize(_verify(tiles, shingle_words, settings.threshold)))
+    members = _with_cores(_with_texts(neighbours, docs), shingle_words, settings.threshold)
+    verified = _verify(_tiles(members), shingle_words, settings.threshold)
+    linked = _classes(materialize(union_all([verified, _links_within_cores(members)])))
 
     by_digest = sets.join(linked, "id", "left").selectExpr(
         "digest", "coalesce(class_id, id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
@@ -73,28 +79,88 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(docs, ["doc_id"], sign, "digest binary, n_shingles long, sketch binary")
 
 
-def _tiles(neighbours: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each set's text, once for every tile (``low`` and ``high`` block) that its own ``block`` is part of."""
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / _BLOCK_SHINGLES))
-    sized = lookup(neighbours, neighbours.groupBy("component").agg(blocks.alias("blocks")), ["component"])
+def _blocks_for(is_counted: Column) -> Column:
+    """The aggregate that says how many blocks the counted sets need."""
+    shingles = F.sum(F.when(is_counted, F.col("n_shingles")))
+    return F.ceil(F.greatest(F.count_if(is_counted) / BLOCK_SETS, shingles / _BLOCK_SHINGLES))
+
+
+def _with_texts(neighbours: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add whether each set's neighbourhood ``is_large``, and the set's ``text``."""
+    sizes = neighbours.groupBy("component").agg((_blocks_for(F.lit(True)) > 1).alias("is_large"))
+    texts = docs.where(might_be_among("doc_id", neighbours.select("id"))).withColumnRenamed("doc_id", "id")
+    return lookup(neighbours, sizes, ["component"]).join(texts, "id").dropDuplicates(["id"])
+
+
+def _with_cores(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Add whether each set is ``in_core``.
+
+    Two sets that together lack m of a centre's c shingles and have e others have a similarity of at
+    least ``(c - m) / (c + e)``. A set is in the core if it uses up less than half of what that allows.
+    """
+
+    def find_centres(samples: pa.RecordBatch, sizes: np.ndarray) -> tuple[pa.Array, list[bytes]]:
+        sets = _sets_of(samples, shingle_words)
+        tallies = (np.unique(np.concatenate(list(islice(sets, size))), return_counts=True) for size in sizes)
+        centres = [seen[2 * counts > size].tobytes() for (seen, counts), size in zip(tallies, sizes, strict=True)]
+        return samples["component"].take(np.cumsum(sizes) - 1), centres
+
+    def is_close(centre: np.ndarray, own: np.ndarray) -> bool:
+        common = len(np.intersect1d(centre, own, assume_unique=True))
+        return len(centre) - common + threshold * (len(own) - common) < (1 - threshold) * len(centre) / 2
+
+    @F.arrow_udf("boolean")
+    def in_core(centres: pa.Array, texts: pa.Array) -> pa.Array:
+        unpacked = (np.frombuffer(centre.as_py(), np.uint64) for centre in centres)
+        return pa.array(map(is_close, unpacked, _sets_of(pa.record_batch({"text": texts}), shingle_words)), pa.bool_())
+
+    members, seen = materialize_measured(members, any_large=F.bool_or("is_large"))
+    small = members.where("NOT is_large").withColumn("in_core", F.lit(False))
+    if not seen["any_large"]:
+        return small
+    large = members.where("is_large")
+    drawn = large.select("component", F.xxhash64("id").alias("draw"), "text")
+    samples = top_rows(drawn, ["component"], ["draw"], _CENTRE_SAMPLE)
+    centres = map_groups(samples, ["component"], find_centres, "component long, centre binary")
+    judged = lookup(large, centres, ["component"]).withColumn("in_core", in_core("centre", "text")).drop("centre")
+    return union_all([small, materialize(judged)])
+
+
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    core = members.where("in_core").select("component", "id", "copies")
+    totals = core.groupBy("component").agg(F.sum("copies").alias("documents"), F.min("id").alias("root"))
+    return lookup(core, totals, ["component"]).selectExpr("id", "documents - copies AS links", "root")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each set's text, once for every tile (``low`` and ``high`` block) that its own ``block`` is part of.
+
+    The blocks of the core come after those of the ``fringe``, and no tile pairs two of them.
+    """
+    in_core = F.col("in_core")
+    blocks = members.groupBy("component").agg(_blocks_for(~in_core).alias("fringe"), _blocks_for(in_core).alias("core"))
     return (
-        sized.join(docs.withColumnRenamed("doc_id", "id"), "id")
-        .dropDuplicates(["id"])
-        .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        lookup(members, blocks, ["component"])
+        .withColumn("block", F.expr("if(in_core, fringe, 0) + pmod(xxhash64(id), if(in_core, core, fringe))"))
+        .where("fringe > 0")
+        .withColumn("other", F.expr("explode(sequence(0, if(in_core, fringe, fringe + core) - 1))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*_TILE, "block", "id", "copies", "text")
     )
 
 
+def _sets_of(rows: pa.RecordBatch, shingle_words: int) -> Iterator[np.ndarray]:
+    return chain.from_iterable(shingle_sets(chunk["text"], shingle_words) for chunk in text_chunks([rows]))
+
+
 def _verify(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """For each tile and each set with a link in it: the documents it ``links`` to, and a ``root`` it reaches."""
 
     def verify(rows: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         ids, copies, block, low, high = (rows[name].to_numpy() for name in ("id", "copies", "block", "low", "high"))
-        stream = chain.from_iterable(shingle_sets(chunk["text"], shingle_words) for chunk in text_chunks([rows]))
-        links, roots = np.zeros(len(rows), np.int64), ids.copy()
+        stream, links, roots = _sets_of(rows, shingle_words), np.zeros(len(rows), np.int64), ids.copy()
         for tile in np.split(np.arange(len(rows)), np.cumsum(sizes)[:-1]):
-            sets = [next(stream) for _ in tile]
+            sets = list(islice(stream, len(tile)))
             left, right = (np.flatnonzero(block[tile] == side[tile]) for side in (low, high))
             if low[tile[0]] == high[tile[0]]:
                 is_link = np.triu(similarities(sets, sets) >= threshold, 1)

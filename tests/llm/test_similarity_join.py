@@ -44,6 +44,11 @@ def test_large_groups_shared_passages_and_chains_equal_brute_force(spark, monkey
     assert rows_of(found) == brute_force_classes(texts)
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    docs = spark.range(40_000).selectExpr("id AS doc_id", f"concat('{prose(0, 60)} ', id) AS text")
+    assert rows_of(similarity_classes(docs).groupBy("class_id", "n_links").count()) == [(0, 39_999, 40_000)]
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     pairs = [(prose(seed, 54), " ".join(prose(seed, 54).split()[: 44 - seed % 2])) for seed in range(2_000)]
     linked = similarity_classes(documents(spark, [text for pair in pairs for text in pair])).where("n_links = 1")
@@ -60,7 +65,8 @@ def test_more_recall_and_deeper_splits_take_more_runs():
 
 def test_null_short_long_and_repeated_documents(spark):
     long = prose(0, 200_000)
-    docs = documents(spark, [None, " ", "a b", "a  b\n", "b a", long, altered(long, 0, 99), long[:700_000] + prose(1, 99_000)])
+    same_start = long[:700_000] + prose(1, 99_000)
+    docs = documents(spark, [None, " ", "a b", "a  b\n", "b a", long, altered(long, 0, 99), same_start])
     docs = docs.union(docs.where("doc_id = 2")).union(docs.where("doc_id = 4").replace(4, None, "doc_id"))
     expected = [(0, 0, 1), (1, 0, 1), (2, 2, 1), (3, 2, 1), (4, 4, 0), (5, 5, 1), (6, 5, 1), (7, 7, 0)]
     assert rows_of(similarity_classes(docs)) == expected
