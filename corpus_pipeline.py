@@ -8,6 +8,8 @@ together, and become one with the near duplicates. A null source is mixed like a
 never cut, further columns pass through whatever their names, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tallyworks.llm.quality_rules import passing_documents
 from tallyworks.llm.queries import SOURCE_WEIGHTS, read_table, standard_codec
 from tallyworks.llm.resampling import select_like_labels
 from tallyworks.llm.similarity_join import drop_near_duplicates
+from tallyworks.session import build_session
 from tallyworks.sources.scratch import materialize
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)

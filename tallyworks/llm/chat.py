@@ -81,6 +81,7 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     said = F.concat("text", F.lit(template.end))
     written = F.concat(F.lit(template.start), "role", F.lit(template.separator), said)
     span = F.struct((F.col("end") - F.length(said)).alias("start"), "end")
+    in_sequence = F.sort_array(F.collect_list(F.struct("end", written.alias("text"))))
     return (
         turns.withColumn("is_repeat", F.lag(identity).over(in_order).eqNullSafe(identity))
         .where(~F.col("is_repeat"))
@@ -88,7 +89,7 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         .groupBy(*_PART)
         .agg(
             F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("end", written.alias("text"))))["text"], "").alias("text"),
+            F.array_join(in_sequence["text"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("trained_spans"),
             F.bool_or(_has_marker("role", template) | _has_marker("text", template)).alias("has_markers"),
         )

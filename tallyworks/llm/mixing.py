@@ -66,9 +66,9 @@ def mix_sources(
     sampled = materialize(sampled)
 
     is_chosen = F.col("fits") | F.col("row").eqNullSafe(F.col("closing_row"))
-    return lookup(sampled, _closing_rows(sampled), ["origin"], "left").select(
-        "doc_id", "origin.source", "size", "source_size", "target", (F.col("epochs") + is_chosen.cast("int")).alias("times")
-    )
+    times = F.col("epochs") + is_chosen.cast("int")
+    closed = lookup(sampled, _closing_rows(sampled), ["origin"], "left")
+    return closed.select("doc_id", "origin.source", "size", "source_size", "target", times.alias("times"))
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:

@@ -22,7 +22,11 @@ EXAMPLE_NGRAMS = 128
 
 
 def select_like_labels(
-    docs: DataFrame, labels: DataFrame, size: int | None = None, settings: NgramSettings = NgramSettings(), seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    size: int | None = None,
+    settings: NgramSettings = NgramSettings(),
+    seed: int = 0,
 ) -> DataFrame:
     """Sample ``size`` documents like those whose ``quality`` in ``labels`` is 1; by default, all that are.
 

@@ -37,7 +37,8 @@ def test_any_texts_encode_as_in_tiktoken_and_decode_back(name, texts):
 def test_every_character_splits_as_in_tiktoken():
     codec, expected = codecs()
     texts = [f"{chr(point)}'s" for point in range(0x34000) if not 0xD800 <= point < 0xE000]
-    assert [text for text, ids in zip(texts, codec.encode(texts).to_pylist(), strict=True) if ids != expected(text)] == []
+    encoded = codec.encode(texts).to_pylist()
+    assert [text for text, ids in zip(texts, encoded, strict=True) if ids != expected(text)] == []
 
 
 def test_the_table_holds_every_prefix_as_bytes_are_appended():

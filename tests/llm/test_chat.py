@@ -22,8 +22,8 @@ def test_maximal_conversations_equal_brute_force(scattered, turns_per_part):
     logs = [tuple((dice.choice("ua"), dice.choice("xy")) for _ in range(dice.randint(1, 5))) for _ in range(300)]
     rows = [(c, c % 3 + place * (1 + c % 2), *turn) for c, log in enumerate(logs) for place, turn in enumerate(log)]
     maximal = {log for log in logs if not any(other != log and other[: len(log)] == log for other in logs)}
-    found = {}
-    for conv_id, _, text in rows_of(format_conversations(turns(scattered, rows), PLAIN, turns_per_part), "conv_id", "part", "text"):
+    found, parts = {}, format_conversations(turns(scattered, rows), PLAIN, turns_per_part)
+    for conv_id, _, text in rows_of(parts, "conv_id", "part", "text"):
         found[conv_id] = found.get(conv_id, "") + text
     assert found == {logs.index(log): "".join(f"[{role}:{text}]" for role, text in log) for log in maximal}
 

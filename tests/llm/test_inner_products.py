@@ -60,7 +60,8 @@ def test_pruning_leaves_few_products_to_verify(monkeypatch, vectors):
 def test_null_broken_ragged_huge_and_repeated_vectors(spark):
     rows = [(1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [1e30, 0.0]), (None, [1.0, 1.0])] * 2
     rows += [(5, None), (6, [None, 1.0]), (7, [float("nan"), 1.0]), (8, [float("-inf"), 1.0])]
-    vectors = with_clashing_columns(quantize(with_clashing_columns(frame(spark, "vec_id long, embedding array<float>", rows))))
+    embeddings = with_clashing_columns(frame(spark, "vec_id long, embedding array<float>", rows))
+    vectors = with_clashing_columns(quantize(embeddings))
     found = top_inner_products(vectors.where("vec_id = 1"), vectors, 5)
     assert rows_of(found) == [(1, 1, 4, 2**63 - 1), (1, 2, 2, 256 * 128), (1, 3, 3, 0)]
     assert top_inner_products(vectors.limit(0), vectors, 5).count() == 0

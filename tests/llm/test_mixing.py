@@ -48,8 +48,8 @@ def test_quality_weights_the_fractional_epoch_of_a_source_in_many_slices(scatter
 
 
 def test_null_empty_long_and_repeated_documents(spark):
-    rows = [(1, "a", "w " * 500_000), (2, "a", None), (3, "b", ""), (4, "unnamed", "w " * 500_008), *[(5, None, "w")] * 2]
-    docs = corpus_of(spark, [*rows, (None, None, "w w")])
+    rows = [(1, "a", "w " * 500_000), (2, "a", None), (3, "b", ""), (4, "unnamed", "w " * 500_008)]
+    docs = corpus_of(spark, [*rows, *[(5, None, "w")] * 2, (None, None, "w w")])
     mix = mix_sources(docs, {"a": 1, "b": 1, None: 1}, quality=F.lit(float("nan")))
     assert rows_of(mix, "doc_id", "size", "target", "times") == [
         (1, 500_000, 1_000_000, 2),

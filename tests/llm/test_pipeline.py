@@ -9,7 +9,8 @@ from tests.support import rows_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    texts = [*map(prose, range(60)), *map(junk, range(15)), None, "", prose(7, 40) + " " + prose(7, 40), prose(3), prose(4) + " baba"]
+    texts = [*map(prose, range(60)), *map(junk, range(15)), None, ""]
+    texts += [prose(7, 40) + " " + prose(7, 40), prose(3), prose(4) + " baba"]
     docs = documents(spark, texts).selectExpr("*", "if(doc_id < 20, 'small', NULL) AS source")
     docs = docs.union(docs.where("doc_id = 5")).union(docs.where("doc_id = 6").replace(6, None, "doc_id"))
     labels(spark, [*((n, 1) for n in range(30)), (60, 0), (61, 0), (62, 0)]).write.parquet(f"{tmp_path}/labels.parquet")

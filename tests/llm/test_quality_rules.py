@@ -19,8 +19,10 @@ def test_base_measures_match_their_sql(spark, corpus):
 
 def test_ratios_are_those_of_two_smoothed_multinomials_in_which_copies_count_once(spark):
     texts, settings = [prose(0), prose(1), junk(2), prose(3)], NgramSettings(bucket_bits=9, smoothing=2)
-    ratio = fit_ratio(documents(spark, texts + texts[3:] * 3), labels(spark, [(0, 1), (1, 1), (1, 1), (2, 0), (None, 1)]), settings)
-    target, raw = (np.bincount(settings.buckets(split_words(pa.array(t))).ravel(), minlength=512) for t in (texts[:2], texts))
+    known = labels(spark, [(0, 1), (1, 1), (1, 1), (2, 0), (None, 1)])
+    ratio = fit_ratio(documents(spark, texts + texts[3:] * 3), known, settings)
+    buckets = (settings.buckets(split_words(pa.array(counted))) for counted in (texts[:2], texts))
+    target, raw = (np.bincount(own.ravel(), minlength=512) for own in buckets)
     target, raw = target + 2, raw + 2 * raw.sum() / target.sum()
     assert ratio.log_ratios == pytest.approx(np.log(target / target.sum() / (raw / raw.sum())), abs=1e-6)
 
@@ -35,7 +37,8 @@ def test_held_out_labels_are_predicted(spark, medium_tables, max_labels):
 
 
 def test_a_clean_corpus_is_kept_whole_with_all_its_columns(spark):
-    docs = documents(spark, [*map(prose, range(100)), *[prose(100)] * 30, *(f"{prose(101)} {prose(n, 2)}" for n in range(60))])
+    copies = [prose(100)] * 30 + [f"{prose(101)} {prose(n, 2)}" for n in range(60)]
+    docs = documents(spark, [*map(prose, range(100)), *copies])
     kept = passing_documents(docs, fit_ratio(docs, labels(spark, [(n, 1) for n in range(40)])))
     assert kept.schema == docs.schema and rows_of(kept) == rows_of(docs)
 
@@ -45,5 +48,6 @@ def test_limits_nulls_and_repeats_without_any_trusted_text(spark):
     rows = [(1, at_limit), (1, at_limit), (2, at_limit[:-3]), (3, prose(0, 10)), (4, prose(0, 9)), (None, None)]
     docs = frame(spark, "doc_id long, text string", rows)
     verdicts = judge_documents(docs, fit_ratio(docs, labels(spark, [])))
-    assert rows_of(verdicts, "doc_id", "kept") == [(1, True), (1, True), (2, False), (3, True), (4, False), (None, False)]
+    expected = [(1, True), (1, True), (2, False), (3, True), (4, False), (None, False)]
+    assert rows_of(verdicts, "doc_id", "kept") == expected
     assert judge_documents(docs.limit(0), fit_ratio(docs.limit(0), labels(spark, [(1, 1)]))).count() == 0

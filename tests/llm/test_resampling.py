@@ -17,7 +17,8 @@ def test_held_out_labels_are_predicted(spark, medium_tables):
 
 def test_draws_follow_the_weights_and_not_the_partitions(spark, scattered):
     def sample(session, partitions):
-        weighted = session.range(0, 60_000, 1, partitions).selectExpr("id AS doc_id", "ln(1 + id % 2 * 2) AS log_weight")
+        ids = session.range(60_000, numPartitions=partitions)
+        weighted = ids.selectExpr("id AS doc_id", "ln(1 + id % 2 * 2) AS log_weight")
         return rows_of(gumbel_top_k(weighted, 2_000).where("kept"), "doc_id")
 
     drawn = sample(spark, 2)
@@ -27,7 +28,13 @@ def test_draws_follow_the_weights_and_not_the_partitions(spark, scattered):
 
 @pytest.mark.parametrize(
     ("known", "size"),
-    [([(0, 0), (4, 1)], 3), ([(0, 0), (1, 0), (2, 0), (3, 1)], 2), ([(4, 1)], 5), ([(0, 1), (4, 0)], 5), ([(1, None)], 5)],
+    [
+        ([(0, 0), (4, 1)], 3),
+        ([(0, 0), (1, 0), (2, 0), (3, 1)], 2),
+        ([(4, 1)], 5),
+        ([(0, 1), (4, 0)], 5),
+        ([(1, None)], 5),
+    ],
 )
 def test_the_sample_size_is_cut_between_bad_and_good_labels(spark, known, size):
     weighted = frame(spark, "doc_id long, log_weight double", list(enumerate([-100.0, -70.0, -20.0, 0.0, 5.0, None])))

@@ -14,7 +14,8 @@ from tests.llm.support import run_corpus_sql
 from tests.support import frame, rows_of
 
 # Few different scores make many ties.
-VOCABULARIES = st.dictionaries(st.text(f"ab{SPACE}", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1)
+SCORES = st.sampled_from([-1.0, -2.0, -3.0])
+VOCABULARIES = st.dictionaries(st.text(f"ab{SPACE}", min_size=1, max_size=3), SCORES, min_size=1)
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
