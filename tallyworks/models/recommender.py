@@ -1,150 +1,142 @@
 """The product groups that a customer is likely to start buying.
 
-The model is a ridge regression of each group's purchases on those of all the other groups, which
-has a closed form (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). It needs
-one pass over the customers, and its size depends on the number of groups alone.
+Customers are divided by k-means into a few *tastes*, by what they have bought. A customer's score
+for a group is the share of their taste that buys it. The centres have a fixed size, as groups are
+hashed into them, and the scores are a table with a row per taste and group, so there may be any
+number of groups.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.models.parameters import parameter_table
-from tallyworks.sources.scratch import materialize
+from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.ordering import number_rows
+from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Store
 
 MODEL = "recommender_model"
+TASTES = "recommender_tastes"
 QUALITY = "recommender_quality"
 RECOMMENDATIONS = "recommendations"
 
-# The model has a weight for every two groups, and each task holds all of it.
-MAX_GROUPS = 4096
+_DIMENSIONS = 256
+# The taste under which the shares of all customers together are kept.
+_EVERYONE = -1
+# A taste's shares start from those of everyone, with the weight of this many customers.
+_PRIOR_CUSTOMERS = 20
 
 
-def train(store: Store, history: DataFrame, cutoff: date, count: int = 3, ridge: float = 100) -> DataFrame:
+def train(store: Store, history: DataFrame, cutoff: date, count: int = 3, tastes: int = 16) -> DataFrame:
     """Learn from the history through ``cutoff``, and return ``count`` new groups per customer.
 
     The stored quality report has the hits among later purchases, beside those of recommending
     the most-bought groups to everyone.
     """
-    profiles = materialize(_profiles(history, cutoff))
-    groups = _groups_by_popularity(profiles)
-    inverse = np.linalg.inv(_gram_matrix(profiles, groups) + ridge * np.eye(len(groups)))
-    weights = np.eye(len(groups)) - inverse / np.diag(inverse)
-    model = [{"position": i, "group_id": group, "weights": weights[i].tolist()} for i, group in enumerate(groups)]
+    pairs = materialize(_purchases_per_group(history, cutoff))
+    bought = pairs.where("purchases > 0")
+    profiles, seen = materialize_measured(_profiles(bought), customers=F.count("*"))
+    centres = _fit_centres(profiles, tastes) if seen["customers"] else [[0.0] * _DIMENSIONS]
+    customers = materialize(profiles.select("customer_id", _nearest(centres).alias("taste")))
     with store.commit() as commit:
-        picks = commit.replace(RECOMMENDATIONS, _best_new_groups(profiles, groups, weights, count))
-        commit.replace_all(
-            {
-                MODEL: parameter_table(store.spark, model, "position int, group_id string, weights array<double>"),
-                QUALITY: _quality(profiles, picks, groups, count),
-            }
-        )
+        records = [{"taste": taste, "centre": centre} for taste, centre in enumerate(centres)]
+        commit.replace(TASTES, parameter_table(store.spark, records, "taste int, centre array<double>"))
+        model = commit.replace(MODEL, _rankings(bought, customers, len(centres)))
+        picks = commit.replace(RECOMMENDATIONS, _best_new_groups(bought, customers, model, count))
+        most_bought = _best_new_groups(bought, customers.withColumn("taste", F.lit(_EVERYONE)), model, count)
+        later = lookup(pairs.where("purchases = 0"), customers, ["customer_id"], "semi")
+        commit.replace(QUALITY, _quality(later, model, picks, most_bought))
     return picks
 
 
 def recommend(store: Store, history: DataFrame, today: date, count: int = 3) -> DataFrame:
     """Apply the stored model to the history through ``today``."""
-    model = sorted(store.read(MODEL).collect())
-    weights = np.array([row.weights for row in model])
-    return _best_new_groups(_profiles(history, today), [row.group_id for row in model], weights, count)
+    bought = materialize(_purchases_per_group(history, today).where("purchases > 0"))
+    centres = [centre for _, centre in sorted(store.read(TASTES).collect())]
+    customers = _profiles(bought).select("customer_id", _nearest(centres).alias("taste"))
+    return _best_new_groups(bought, customers, store.read(MODEL), count)
 
 
-def _profiles(history: DataFrame, cutoff: date) -> DataFrame:
-    """Per customer, the groups ``bought`` through the cutoff, and those first bought ``later``."""
-    purchases = F.col("purchases")
-    liking = F.struct("group_id", F.log1p(purchases).alias("liking"))
+def _purchases_per_group(history: DataFrame, cutoff: date) -> DataFrame:
+    """Each customer's purchases of each group through the cutoff; 0 for a group first bought later."""
+    in_time = F.col("transaction_date") <= cutoff
+    return history.groupBy("customer_id", "group_id").agg(F.count_if(in_time).alias("purchases"))
+
+
+def _profiles(bought: DataFrame) -> DataFrame:
+    """Each customer's ``likings``: a sparse vector of length 1, as a map from dimension to value."""
+    length = F.sqrt(F.sum(F.col("liking") ** 2)).alias("length")
     return (
-        history.groupBy("customer_id", "group_id")
-        .agg(F.count_if(F.col("transaction_date") <= cutoff).alias("purchases"))
+        bought.groupBy("customer_id", F.pmod(F.hash("group_id"), _DIMENSIONS).alias("dimension"))
+        .agg(F.log1p(F.sum("purchases")).alias("liking"))
         .groupBy("customer_id")
-        .agg(
-            F.collect_list(F.when(purchases > 0, liking)).alias("bought"),
-            F.collect_list(F.when(purchases == 0, F.col("group_id"))).alias("later"),
-        )
-        .where(F.size("bought") > 0)
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("dimension", "liking")))).alias("raw"), length)
+        .select("customer_id", F.transform_values("raw", lambda _, liking: liking / F.col("length")).alias("likings"))
     )
 
 
-def _groups_by_popularity(profiles: DataFrame) -> list[str]:
-    buyers = profiles.select(F.inline("bought")).groupBy("group_id").count()
-    groups = [row.group_id for row in buyers.orderBy(F.desc("count"), "group_id").take(MAX_GROUPS + 1)]
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"the recommender handles at most {MAX_GROUPS} product groups")
-    return groups
-
-
-def _matrix_reader(groups: list[str]) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function that turns a batch of profiles into a matrix of customers by groups."""
-
-    def read(batch: pa.RecordBatch) -> np.ndarray:
-        entries = batch["bought"].flatten()
-        rows = pc.list_parent_indices(batch["bought"])
-        columns = pc.index_in(entries.field("group_id"), pa.array(groups, pa.string())).fill_null(len(groups))
-        # Groups that the model does not know land in a spare last column.
-        matrix = np.zeros((batch.num_rows, len(groups) + 1))
-        matrix[rows.to_numpy(), columns.to_numpy()] = entries.field("liking").to_numpy()
-        return matrix[:, :-1]
-
-    return read
-
-
-def _gram_matrix(profiles: DataFrame, groups: list[str]) -> np.ndarray:
-    """Each task sums the products of its own customers, and Spark adds up the tasks' cells."""
-    read, size = _matrix_reader(groups), len(groups)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((matrix.T @ matrix for matrix in map(read, batches)), np.zeros((size, size))).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "product": total[cells]})
+def _fit_centres(profiles: DataFrame, tastes: int) -> list[list[float]]:
+    dense = F.expr(f"transform(sequence(0, {_DIMENSIONS - 1}), dimension -> coalesce(likings[dimension], 0))")
+    vectors = materialize(profiles.select(array_to_vector(dense).alias("features")))
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    fitted = KMeans(k=tastes, seed=0, tol=0.005, solver="row").fit(vectors)
+    return sorted(centre.tolist() for centre in fitted.clusterCenters())
 
-    parts = profiles.select("bought").mapInArrow(partial_sums, "cell long, product double")
-    cells, products = parts.groupBy("cell").sum("product").toArrow().columns
-    gram = np.zeros(size * size)
-    gram[cells.to_numpy()] = products.to_numpy()
-    return gram.reshape(size, size)
 
-
-def _best_new_groups(profiles: DataFrame, groups: list[str], weights: np.ndarray, count: int) -> DataFrame:
-    read = _matrix_reader(groups)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            likings = read(batch)
-            scores = np.where(likings > 0, -np.inf, likings @ weights)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            customer, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            group = best[customer, place]
-            yield pa.record_batch(
-                {
-                    "customer_id": batch["customer_id"].take(customer),
-                    "place": pa.array(place + 1, pa.int32()),
-                    "group_id": pa.array(groups, pa.string()).take(group),
-                    "score": scores[customer, group],
-                }
-            )
-
-    schema = "customer_id string, place int, group_id string, score double"
-    return profiles.select("customer_id", "bought").mapInArrow(pick, schema)
-
-
-def _quality(profiles: DataFrame, picks: DataFrame, by_popularity: list[str], count: int) -> DataFrame:
-    def hits(recommended: Column) -> Column:
-        return F.count_if(F.arrays_overlap("later", recommended))
-
-    popular = F.slice(F.array_except(F.lit(by_popularity), "bought.group_id"), 1, count)
-    picked = picks.groupBy("customer_id").agg(F.collect_list("group_id").alias("picked"))
-    return (
-        profiles.where(F.arrays_overlap("later", F.lit(by_popularity)))
-        .join(picked, "customer_id")
-        .agg(
-            F.count("*").alias("test_customers"),
-            hits(F.col("picked")).alias("model_hits"),
-            hits(popular).alias("most_bought_hits"),
-        )
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The number of the centre that is nearest to the ``likings``."""
+    distances = (
+        f"""aggregate(
+            map_entries(likings),
+            {sum(value * value for value in centre)}D,
+            (total, entry) -> total - 2 * entry.value * array({", ".join(f"{value}D" for value in centre)})[entry.key]
+        )"""
+        for centre in centres
+    )
+    options = (f"struct({distance} AS distance, {taste} AS taste)" for taste, distance in enumerate(distances))
+    return F.expr(f"array_min(array({', '.join(options)})).taste")
+
+
+def _rankings(bought: DataFrame, customers: DataFrame, tastes: int) -> DataFrame:
+    """For each taste and for everyone, every group's ``score`` and its ``rank`` from 1."""
+    sizes = dict.fromkeys(range(_EVERYONE, tastes), 0) | dict(customers.groupBy("taste").count().collect())
+    every_taste = F.map_from_arrays(F.lit([*sizes]), F.lit([*sizes.values()]))
+    by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("buyers")
+    prior = _PRIOR_CUSTOMERS * F.col("all_buyers") / max(sum(sizes.values()), 1)
+    score = (F.expr("coalesce(buyers[taste], 0)") + prior) / (F.col("customers") + _PRIOR_CUSTOMERS)
+    scores = (
+        lookup(bought, customers, ["customer_id"])
+        .groupBy("group_id", "taste")
+        .count()
+        .groupBy("group_id")
+        .agg(by_taste, F.sum("count").alias("all_buyers"))
+        .select("*", F.explode(every_taste).alias("taste", "customers"))
+        .select("taste", "group_id", score.alias("score"))
     )
+    numbered, rows = number_rows(scores, ["taste", F.desc("score"), "group_id"], "rank", after=-1)
+    return numbered.withColumn("rank", F.col("rank") % max(rows // len(sizes), 1) + 1)
+
+
+def _best_new_groups(bought: DataFrame, customers: DataFrame, model: DataFrame, count: int) -> DataFrame:
+    """The first ranks of each customer's taste that are not among those of the groups they bought."""
+    ranked = lookup(lookup(bought, customers, ["customer_id"]), model, ["taste", "group_id"], "left")
+    taken = F.collect_list("rank")
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.count("rank") + count), taken), 1, count)
+    wanted = ranked.groupBy("customer_id", "taste").agg(F.posexplode(free).alias("index", "rank"))
+    return lookup(wanted, model, ["taste", "rank"]).selectExpr("customer_id", "index + 1 AS place", "group_id", "score")
+
+
+def _quality(later: DataFrame, model: DataFrame, picks: DataFrame, most_bought: DataFrame) -> DataFrame:
+    """How many customers start on a known group later, and how many on one from each list."""
+    findings = {
+        "test_customers": lookup(later, model.where(F.col("taste") == _EVERYONE), ["group_id"], "semi"),
+        "model_hits": later.join(picks, ["customer_id", "group_id"], "semi"),
+        "most_bought_hits": later.join(most_bought, ["customer_id", "group_id"], "semi"),
+    }
+    tagged = union_all(rows.select("customer_id", F.lit(name).alias("finding")) for name, rows in findings.items())
+    return tagged.distinct().agg(*(F.count_if(F.col("finding") == name).alias(name) for name in findings))

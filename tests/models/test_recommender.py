@@ -54,3 +54,12 @@ def test_everyone_gets_their_best_unbought_groups_and_the_stored_model_agrees(sp
         assert len({group for _, group, _ in picks[customer]} & unbought) == len(scores)
         assert scores == sorted(filter(isfinite, scores), reverse=True)
     assert_same_frames(recommender.recommend(store, purchase_history(spark, folder), STANDARD.training_cutoff), trained)
+
+
+def test_there_may_be_any_number_of_groups(spark, tmp_path):
+    history = spark.range(40_000).selectExpr(
+        "string(id % 1999) AS customer_id", "string(id % 10000) AS group_id", "date '2022-01-01' AS transaction_date"
+    )
+    picks = recommender.train(Store(spark, str(tmp_path)), history, STANDARD.training_cutoff)
+    assert rows_of(picks.groupBy("place").count()) == [(1, 1999), (2, 1999), (3, 1999)]
+    assert picks.join(history, ["customer_id", "group_id"]).count() == 0
