@@ -4,11 +4,13 @@ Quoting follows RFC 4180. An unquoted empty field is null and a quoted one is th
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import union_all
 from tallyworks.operators.quality import Rule
 from tallyworks.sources.files import Folder
 from tallyworks.sources.tables import text_schema
@@ -17,8 +19,17 @@ UNSPLIT_RECORD = "unsplit_record"
 FIELD_COUNT_RULE = Rule(UNSPLIT_RECORD, "field_count", f"{UNSPLIT_RECORD} IS NULL")
 MAX_RECORDS_PER_FILE = 2_000_000
 
-# With the default marker, the empty string, Spark would also read a quoted empty field as null.
-_NULL_MARKER = uuid4().hex
+# The address of a row's file, and where the stretch of it that one task reads begins.
+_ORIGIN = ("_metadata.file_path AS file", "_metadata.file_block_start AS first_byte")
+_READ_OPTIONS = {
+    # With the default marker, the empty string, Spark would also read a quoted empty field as null.
+    "nullValue": uuid4().hex,
+    "emptyValue": "",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": UNSPLIT_RECORD,
+    "columnPruning": False,
+    "recursiveFileLookup": True,
+}
 
 
 @dataclass(frozen=True)
@@ -26,20 +37,13 @@ class Layout:
     """How a folder of delimited files is named and written.
 
     A table is one file, or a subfolder of files, called after it unless ``names`` says otherwise.
-
-    Where fields may hold line breaks, a file cannot be split between tasks. Large tables should
-    then come as many files, as ``write_delimited`` lays them out. Turn ``multiline`` off for files
-    with one record per line, and Spark reads even a single huge one in parallel.
-
-    Without a ``line_ending``, a file's first line break is taken for it. That is safe only after a
-    header, since the first break of a record might be inside a field.
+    Files are written with the ``line_ending``. When they are read, each may have its own.
     """
 
     separator: str
     header: bool
     suffix: str
-    line_ending: str | None = None
-    multiline: bool = True
+    line_ending: str = "\n"
     names: Mapping[str, str] = field(default_factory=dict)
 
     def name_of(self, table: str) -> str:
@@ -51,11 +55,18 @@ class Layout:
         stem = f"{folder}/{self.name_of(table)}"
         return next((path for path in (stem, stem + self.suffix) if Folder(spark, path).exists()), None)
 
+    def require(self, spark: SparkSession, folder: str, table: str) -> str:
+        """Like ``locate``, for a table that must be there."""
+        if path := self.locate(spark, folder, table):
+            return path
+        raise FileNotFoundError(f"{folder} has no file or folder for {table}")
+
     def options(self) -> dict[str, str | bool]:
         """The options that Spark's CSV reader and writer have in common."""
-        options = {
+        return {
             "sep": self.separator,
             "header": self.header,
+            "lineSep": self.line_ending,
             "encoding": "UTF-8",
             "escape": '"',
             # Left unset, this is the NUL character, which would then be lost next to a quote.
@@ -63,25 +74,55 @@ class Layout:
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
-        return options | {"lineSep": self.line_ending} if self.line_ending else options
 
 
 CSV = Layout(separator=",", header=True, suffix=".csv")
-TSV = Layout(separator="\t", header=False, suffix=".tsv", line_ending="\n")
+TSV = Layout(separator="\t", header=False, suffix=".tsv")
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], layout: Layout) -> DataFrame:
-    """Read text ``columns`` by position.
+    """Read text ``columns`` by position from a file, or from all files below a folder.
 
     A record with too few or too many fields also has its raw text in ``UNSPLIT_RECORD``.
     """
-    return (
-        spark.read.schema(text_schema(*columns, UNSPLIT_RECORD))
-        .options(**layout.options())
-        .options(multiLine=layout.multiline, nullValue=_NULL_MARKER, emptyValue="")
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNSPLIT_RECORD, columnPruning=False)
-        .csv(path)
-    )
+    return read_with_origin(spark, path, columns, layout, F.lit(True)).drop("file", "first_byte")
+
+
+def read_with_origin(
+    spark: SparkSession, path: str, columns: Sequence[str], layout: Layout, is_wanted: Column
+) -> DataFrame:
+    """``read_delimited`` with each record's ``file`` and ``first_byte``, for the files that a test of ``file`` picks.
+
+    Many tasks share a file. Only one in which a quoted field holds a line break is read by a single
+    task, since its records cannot be told apart from the middle. A parallel scan finds those first.
+    """
+    schema, lines = text_schema(*columns, UNSPLIT_RECORD), read_lines(spark, path).where(is_wanted)
+    whole_files = _unsplittable_files(lines, layout)
+    is_split = ~F.col("file").isin([*whole_files])
+
+    def read_csv(line_ending: str, multiline: bool) -> DataFrame:
+        options = replace(layout, line_ending=line_ending).options() | _READ_OPTIONS | {"multiLine": multiline}
+        if not multiline:
+            del options["lineSep"]
+        return spark.read.schema(schema).options(**options).csv(path).selectExpr("*", *_ORIGIN).where(is_wanted)
+
+    if layout.header:
+        parts = [read_csv("\n", multiline=False).where(is_split)]
+    else:
+        # Spark's splitting CSV reader would skip a line of nothing but tabs, which is a record of nulls.
+        line = F.expr(r"trim(TRAILING '\r' FROM line)")
+        record = F.from_csv(line, schema.toDDL(), replace(layout, line_ending="\n").options() | _READ_OPTIONS)
+        records = lines.where(is_split & (line != "")).withColumn("record", record)
+        parts = [records.select("record.*", "file", "first_byte")]
+    for ending in sorted(set(whole_files.values())):
+        files = [file for file, own_ending in whole_files.items() if own_ending == ending]
+        parts.append(read_csv(ending, multiline=True).where(F.col("file").isin(files)))
+    return union_all(parts)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` up to a line feed, with its ``file`` and ``first_byte``."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr("value AS line", *_ORIGIN)
 
 
 def write_delimited(rows: DataFrame, path: str, layout: Layout, partition_by: Sequence[str] = ()) -> None:
@@ -92,3 +133,45 @@ def write_delimited(rows: DataFrame, path: str, layout: Layout, partition_by: Se
         .options(nullValue="", emptyValue='""', maxRecordsPerFile=MAX_RECORDS_PER_FILE)
         .csv(path)
     )
+
+
+def _unsplittable_files(lines: DataFrame, layout: Layout) -> dict[str, str]:
+    """The files with a line that is not a whole record, each with the line ending of its first record."""
+    separator = "".join(rf"\x{{{ord(character):x}}}" for character in layout.separator)
+    quoted_rest = '(?:[^"]++|"")*+"'
+    one_field = rf'(?:"{quoted_rest}|[^"\r{separator}][^\r{separator}]*+|)'
+    record_rest = rf"(?:{separator}{one_field})*+\r?\z"
+    line = F.col("line")
+    has_no_inner_return = F.instr(line, "\r").isin(F.lit(0), F.length(line))
+    is_record = (has_no_inner_return & ~line.contains('"')) | line.rlike(rf"\A{one_field}{record_rest}")
+    if layout.header:
+        # The splitting CSV reader skips blank lines and breaks lines at any carriage return.
+        is_record &= ~line.rlike(r"\A(?!\r\z)[\x00-\x20]+\z") & has_no_inner_return
+    ends_record = line.contains('"') & line.rlike(rf"\A{quoted_rest}{record_rest}")
+
+    # Both a line's place and what matters about it fit one number, which keeps the aggregate cheap.
+    mark = F.monotonically_increasing_id() * 4 + is_record.cast("int") * 2 + line.endswith("\r").cast("int")
+    stretches = (
+        lines.select("file", "first_byte", mark.alias("mark"), ends_record.alias("ends_record"))
+        .groupBy("file", "first_byte")
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("bit_and(mark) & 2 > 0 AS splittable"),
+            F.expr("min(mark) AS first"),
+            F.expr("max(mark) AS last"),
+            F.expr("min(mark) FILTER (WHERE ends_record) AS closing"),
+        )
+    )
+    files = stretches.groupBy("file").agg(
+        F.expr("sum(lines)"),
+        F.expr("min_by(first, first_byte)"),
+        F.expr("min_by(closing, first_byte) FILTER (WHERE closing IS NOT NULL)"),
+        F.expr("max_by(last, first_byte)"),
+        F.expr("bool_and(splittable) AS splittable"),
+    )
+    endings = {}
+    for file, count, first, closing, last, _ in files.where("NOT splittable").collect():
+        # A first line that opens a field can look like one that closes it. The last line ends a record too.
+        record_end = first if first & 2 else last if closing in (None, first) else closing
+        endings[file] = "\r" if count == 1 else "\r\n" if record_end & 1 else "\n"
+    return endings

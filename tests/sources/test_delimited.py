@@ -4,10 +4,11 @@ from dataclasses import replace
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.sources.delimited import CSV, TSV, UNSPLIT_RECORD, read_delimited, write_delimited
 from tests.awkward import ODD_TEXTS
-from tests.support import frame, rows_of, write_files
+from tests.support import assert_same_rows, frame, rows_of, session_with, write_files
 
 SPECIAL = ['"', ",", "\t", "\n", "\r", "\\", " ", "#", "\0", "x"]
 MIXTURES = ["".join(characters) for length in (1, 2, 3) for characters in product(SPECIAL, repeat=length)]
@@ -15,8 +16,10 @@ TEXTS = [None, *ODD_TEXTS, *MIXTURES, "\\N", "long " * 30_000]
 
 
 @pytest.mark.parametrize("layout", [CSV, TSV], ids=["csv", "tsv"])
-def test_every_text_survives_a_round_trip(spark, tmp_path, layout):
-    records = [record for text in TEXTS for record in ((text, None), (None, text), (text, text))]
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_every_text_survives_a_round_trip(spark, tmp_path, layout, line_breaks):
+    texts = [text for text in TEXTS if line_breaks or "\n" not in (text or "")]
+    records = [record for text in texts for record in ((text, None), (None, text), (text, text))]
     rows = frame(spark, "a string, b string", [*records, ("a", "b")])
     write_delimited(rows, f"{tmp_path}/table", layout)
     read = read_delimited(spark, f"{tmp_path}/table", ["a", "b"], layout)
@@ -29,13 +32,31 @@ def test_records_with_the_wrong_number_of_fields_are_marked(spark, tmp_path):
     assert {row.a: row[UNSPLIT_RECORD] for row in rows} == {"1": None, "3": "3", "4": "4\t5\t6"}
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-@pytest.mark.parametrize("line_ending", [None, "\r\n"], ids=["detected", "declared"])
-def test_windows_line_endings_and_any_header(spark, tmp_path, line_ending, multiline):
-    write_files(tmp_path, {"t.csv": 'First,"Second"\r\n1,x\r\n2,""\r\n3,\r\n'})
-    layout = replace(CSV, line_ending=line_ending, multiline=multiline)
-    rows = read_delimited(spark, f"{tmp_path}/t.csv", ["a", "b"], layout)
-    assert rows_of(rows, "a", "b") == [("1", "x"), ("2", ""), ("3", None)]
+@pytest.mark.parametrize("layout", [CSV, TSV], ids=["csv", "tsv"])
+def test_each_file_may_have_its_own_line_ending_and_any_header(spark, tmp_path, layout):
+    files, expected = {}, []
+    for number, (ending, text) in enumerate([*product(["\n", "\r\n"], ["x", "x\ny", "x\r\ny"]), ("\r", "x")]):
+        records = ['First,"Second"'] * layout.header + [f'{number},"{text}"', '8,""', "9,"]
+        files[f"{number}.txt"] = "".join(record.replace(",", layout.separator) + ending for record in records)
+        expected += [(str(number), text), ("8", ""), ("9", None)]
+    rows = read_delimited(spark, write_files(tmp_path, files), ["a", "b"], layout)
+    assert_same_rows(rows.select("a", "b").collect(), expected)
+
+
+@pytest.mark.parametrize("layout", [CSV, TSV], ids=["csv", "tsv"])
+def test_many_tasks_share_a_file_without_losing_records_of_nulls(spark, tmp_path, layout):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "4096"})
+    text = "a,b\n" * layout.header + ',\n , \n"say ""hi""",12" pizza\n' * 2_000
+    folder = write_files(tmp_path, {"t": text.replace(",", layout.separator)})
+    rows = read_delimited(session, folder, ["a", "b"], layout)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 10
+    counts = rows_of(rows.groupBy("a", "b").count())
+    assert counts == [(" ", " ", 2_000), ('say "hi"', '12" pizza', 2_000), (None, None, 2_000)]
+
+
+def test_a_record_of_nulls_survives_under_a_header_too(spark, tmp_path):
+    rows = read_delimited(spark, write_files(tmp_path, {"t": "a\tb\n\t\n"}), ["a", "b"], replace(TSV, header=True))
+    assert rows_of(rows) == [(None, None, None)]
 
 
 def test_a_byte_order_mark_a_stray_quote_and_no_final_line_break_do_no_harm(spark, tmp_path):
