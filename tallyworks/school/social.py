@@ -7,9 +7,14 @@ from tallyworks.operators import graphs
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.operators.ranking import top_rows
 from tallyworks.school.records import SUCCESS, School
+from tallyworks.sources.scratch import materialize, materialize_measured
 
-# A peer who recommends more names than this is a hub. The value affects cost only, never results.
-HUB_RECOMMENDATIONS = 32
+# Friends fall into tiers by the power of this that their number of recommended names reaches.
+# The value affects cost only, never results.
+HUB_RECOMMENDATIONS = 64
+# The recommendations of one friend are multiplied out in parts of about this many.
+_PART_SIZE = 256
+_NAME = "recommended_peer"
 
 
 def derive_recommendations(school: School) -> DataFrame:
@@ -45,40 +50,45 @@ def top_peers_by_friends(school: School, count: int) -> DataFrame:
 def recommended_reviewer(school: School, hub_size: int = HUB_RECOMMENDATIONS) -> DataFrame:
     """For every peer, the other peer whom their friends recommend most often.
 
-    Joining each follower of a hub to all the hub's recommendations would be quadratic, so a peer's
-    largest hub is not expanded. A name that only the hub recommends cannot beat the hub's own
-    favourite. It is therefore enough to add the hub's votes to the names that other friends put
-    forward and to the hub's top two, one of whom may be the peer.
+    Joining each follower of a hub to all the hub's recommendations would be quadratic. So votes are
+    counted tier by tier, from the friends who recommend most, and once for all peers who have the same
+    friends in the tiers so far. A name that a tier does not recommend cannot overtake the top two of
+    the tiers before, one of whom may be the peer. Only those two and the tier's own names contend.
     """
     follows = school.source("friend").groupBy("peer1", "peer2").count().toDF("friend", "peer", "links")
-    recommendations = school.source("recommend").groupBy("peer1", "peer2").count()
-    advice = recommendations.toDF("friend", "recommended_peer", "times")
-
-    hub_sizes = advice.groupBy("friend").count().where(F.col("count") > hub_size)
-    hubs = top_rows(lookup(follows, hub_sizes, ["friend"]), ["peer"], [F.desc("count"), "friend"]).select(
-        "peer", F.col("friend").alias("hub"), F.col("links").alias("hub_links")
-    )
-    hub_advice = lookup(advice, hub_sizes, ["friend"], "semi").withColumnRenamed("friend", "hub")
-    favourites = top_rows(hub_advice, ["hub"], [F.desc("times"), "recommended_peer"], count=2)
-
-    other_friends = lookup(follows, hubs, ["peer"], "left").where(~F.col("friend").eqNullSafe(F.col("hub")))
-    ballots = union_all(
-        [
-            lookup(other_friends, advice, ["friend"]).withColumn("votes", F.col("links") * F.col("times")),
-            lookup(hubs, favourites, ["hub"]).withColumn("votes", F.lit(0)),
-        ]
-    )
-    contenders = (
-        ballots.where(F.col("recommended_peer") != F.col("peer"))
-        .groupBy(*hubs.columns, "recommended_peer")
-        .agg(F.sum("votes").alias("votes"))
+    advice = school.source("recommend").groupBy("peer1", "peer2").count().toDF("friend", _NAME, "times")
+    sizes = advice.groupBy("friend").agg(
+        F.floor(F.log(float(max(hub_size, 2)), F.count("*"))).alias("tier"),
+        F.ceil(F.count("*") / _PART_SIZE).alias("parts"),
     )
-    hub_votes = F.coalesce(F.col("hub_links") * F.col("times"), F.lit(0))
-    tally = lookup(contenders, hub_advice, ["hub", "recommended_peer"], "left").select(
-        "peer", "recommended_peer", (F.col("votes") + hub_votes).alias("votes")
-    )
-    winners = top_rows(tally, ["peer"], [F.desc("votes"), "recommended_peer"])
-    return school.peers.select("peer").join(winners, "peer", "left").fillna({"votes": 0})
+    follows, seen = materialize_measured(lookup(follows, sizes, ["friend"]), tiers=F.collect_set("tier"))
+    advice = lookup(advice, sizes, ["friend"]).withColumn("part", F.pmod(F.xxhash64(_NAME), "parts"))
+
+    hub_tiers = sorted(set(seen["tiers"] or ()) - {0}, reverse=True)
+    # A sum of 96-bit hashes stands for a peer's friends in one tier.
+    friend = F.xxhash64("friend", "links").cast("decimal(20,0)") * (1 << 32) + F.hash("friend", "links")
+    digests = (F.sum(F.when(F.col("tier") == tier, friend).otherwise(0)).alias(f"hubs_{tier}") for tier in hub_tiers)
+    peers = follows.groupBy("peer").agg(F.count("*").alias("friends"), *digests)
+    peers = materialize(peers) if hub_tiers else peers
+
+    keys, tallies, leaders = [], [], None
+    for tier in [*hub_tiers, 0]:
+        above, keys = keys, [*keys, f"hubs_{tier}" if tier else "peer"]
+        speakers = peers.groupBy(*keys).agg(F.min("peer").alias("peer")) if tier else peers.select(*keys)
+        in_tier = F.col("tier") == tier
+        votes = _votes(lookup(follows.where(in_tier), speakers, ["peer"]), advice.where(in_tier), keys, spread=tier > 0)
+        contenders = votes
+        if leaders is not None:
+            carried = lookup(speakers, leaders, above).select(*keys, _NAME, F.lit(0).alias("votes"))
+            contenders = union_all([votes, carried]).groupBy(*keys, _NAME).agg(F.sum("votes").alias("votes"))
+        for tally in tallies:
+            earlier = lookup(contenders, tally.withColumnRenamed("votes", "more"), tally.columns[:-1], "left")
+            contenders = earlier.selectExpr(*keys, _NAME, "votes + coalesce(more, 0) AS votes")
+        tallies.append(votes)
+        leaders = top_rows(contenders, keys, [F.desc("votes"), _NAME], count=2)
+
+    winners = top_rows(contenders.where(F.col(_NAME) != F.col("peer")), ["peer"], [F.desc("votes"), _NAME])
+    return school.peers.join(winners, "peer", "left").select("peer", _NAME, "votes").fillna({"votes": 0})
 
 
 def friend_circles(school: School) -> DataFrame:
@@ -94,6 +104,15 @@ def reviewer_reputation(school: School) -> DataFrame:
     return ranks.select(F.col("node").alias("peer"), F.col("in_degree").alias("recommenders"), "score")
 
 
+def _votes(follows: DataFrame, advice: DataFrame, keys: list[str], spread: bool) -> DataFrame:
+    """Each name's ``votes`` per ``keys``. A hub's few input rows make many, so they are spread over all tasks."""
+    part, tasks = ["friend", "part"], int(follows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    follows = follows.select(*keys, "friend", "links", F.expr("explode(sequence(0, parts - 1)) AS part"))
+    ballots = follows.repartition(tasks, *part).join(advice, part) if spread else lookup(follows, advice, part)
+    votes = ballots.groupBy(*keys, _NAME).agg(F.expr("sum(links * times) AS votes"))
+    return materialize(votes) if spread else votes
+
+
 def _nodes(school: School) -> DataFrame:
     return school.peers.select(F.col("peer").alias("node"))
 

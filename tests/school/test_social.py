@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -6,7 +7,7 @@ from tallyworks.definitions import definition
 from tallyworks.school import queries, social
 from tallyworks.school.records import School
 from tests import brute_force
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql, school
 
 
 @pytest.fixture(params=["medium_tables", "awkward_tables"])
@@ -26,6 +27,29 @@ def test_the_recommended_reviewer_does_not_depend_on_who_counts_as_a_hub(spark,
     assert_matches_sql(advice, definition("recommended_reviewer"), folder)
 
 
+def test_votes_over_several_tiers_of_hubs_equal_a_plain_count(spark):
+    dice, names = Random(0), [f"p{i:02}" for i in range(60)]
+    advice = [(name, dice.choice(names)) for rank, name in enumerate(names) for _ in range(90 // (rank + 1))]
+    follows = [(names[int(60 * dice.random() ** 3)], dice.choice(names)) for _ in range(200)]
+    links = [(0, kind, *link) for kind, pairs in (("friend", follows), ("recommend", advice)) for link in pairs]
+    expected = []
+    for peer in names:
+        friends = [friend for friend, follower in follows if follower == peer]
+        votes = Counter(name for friend in friends for by, name in advice if by == friend and name != peer)
+        expected.append((peer, *min(votes.items(), key=lambda vote: (-vote[1], vote[0]), default=(None, 0))))
+    found = social.recommended_reviewer(school(spark, peers=[(name,) for name in names], peer_links=links), hub_size=3)
+    assert rows_of(found) == expected
+
+
+def test_three_huge_hubs_are_not_multiplied_out(spark):
+    peers = spark.range(50_000).selectExpr("string(id) AS nickname")
+    links = peers.selectExpr("nickname", "explode(array('a', 'b', 'c')) AS hub").selectExpr(
+        "0L AS link_id", "stack(2, 'friend', 'recommend') AS kind", "hub AS peer1", "nickname AS peer2"
+    )
+    found = social.recommended_reviewer(School({"peers": peers, "peer_links": links}.get))
+    assert rows_of(found.groupBy("recommended_peer", "votes").count()) == [("0", 3, 49_999), ("1", 3, 1)]
+
+
 def test_circles_equal_brute_force(spark, folder):
     circles = brute_force.components(*peers_and_links(folder, "friend"))
     expected = sorted((peer, min(members), len(members)) for peer, members in circles.items())
