@@ -1,4 +1,4 @@
-"""The first rows of each group, without sending a whole group to one task."""
+"""The first and the middle rows of each group, without sending a whole group to one task."""
 
 from collections.abc import Sequence
 
@@ -33,3 +33,15 @@ def top_rows(
         salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), _SALTS))
         rows = cut(salted, [*keys, _SALT]).drop(_SALT)
     return cut(rows, keys)
+
+
+def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Each key's median of a column with a bounded number of distinct values, such as seconds of a day.
+
+    Rows are counted per key and value first, so a key's task sees each value once.
+    """
+    counts = rows.dropna(subset=value).groupBy(key, value).agg(F.count("*").alias("rows"))
+    group = Window.partitionBy(key)
+    places = {"last": F.sum("rows").over(group.orderBy(value)), "total": F.sum("rows").over(group)}
+    middle = counts.withColumns(places).where("2 * (last - rows) <= total AND total <= 2 * last")
+    return middle.groupBy(key).agg(F.avg(value).alias(name))

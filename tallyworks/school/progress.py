@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.exact import percentage
 from tallyworks.operators import trees
 from tallyworks.operators.joins import lookup
+from tallyworks.operators.ranking import exact_median
 from tallyworks.school.outcomes import check_outcomes, succeeded
 from tallyworks.school.records import School
 from tallyworks.sources.scratch import materialize
@@ -123,8 +124,7 @@ def task_funnel(school: School) -> DataFrame:
             F.count_if("passed_first").alias("passed_first_try"),
         )
     )
-    # The exact median keeps one counter per distinct value, and a day has only so many seconds.
-    medians = checks.groupBy("task").agg(F.median("review_seconds").alias("median_review_seconds"))
+    medians = exact_median(checks, "task", "review_seconds", "median_review_seconds")
     return school.tasks.select("task").join(counts, "task", "left").fillna(0).join(medians, "task", "left")
 
 
