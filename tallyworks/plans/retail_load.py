@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.joins import union_all
 from tallyworks.operators.quality import passes
 from tallyworks.retail import quality
 from tallyworks.retail.cleaning import clean
@@ -24,12 +24,6 @@ BAD_VALUES = "bad_values"
 KEY_PROBLEMS = "key_problems"
 
 ANALYSIS_TIME_FILE = "analysis_time"
-# Holders and group names may come in files of their own. The main table's file then ends with
-# the linking column, and the detail file starts with it.
-DETAIL_FILES = {
-    "loyalty_cards": ("card_holders", "customer_id"),
-    "product_grid": ("product_groups", "group_id"),
-}
 
 # The column of each table whose sum serves as its control total.
 _CONTROL_AMOUNTS = {
@@ -55,14 +49,18 @@ def load_files(store: Store, folder: str, layout: Layout = TSV) -> DataFrame:
 
 def read_raw_tables(spark: SparkSession, folder: str, layout: Layout = TSV) -> dict[str, DataFrame]:
     """The five tables as text. Each is parsed once, into a scratch table that later steps scan."""
-    tables = [_read_table(spark, folder, table, layout) for table in RETAIL_SCHEMAS]
-    staged = run_concurrently(spark, [partial(materialize, table) for table in tables])
+
+    def stage(table: str) -> DataFrame:
+        path = layout.require(spark, folder, table)
+        return materialize(read_delimited(spark, path, RETAIL_SCHEMAS[table].names, layout))
+
+    staged = run_concurrently(spark, [partial(stage, table) for table in RETAIL_SCHEMAS])
     return dict(zip(RETAIL_SCHEMAS, staged, strict=True))
 
 
 def read_analysis_time(spark: SparkSession, folder: str, layout: Layout = TSV) -> datetime:
     """The analysis time, from its one-line file in ``folder``."""
-    path = _require(spark, folder, ANALYSIS_TIME_FILE, layout)
+    path = layout.require(spark, folder, ANALYSIS_TIME_FILE)
     lines = read_delimited(spark, path, ["analysis_time"], layout).take(2)
     if len(lines) != 1:
         raise ValueError(f"{path} must hold exactly one line")
@@ -75,32 +73,6 @@ def split_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return typed | {QUARANTINE: quality.malformed_rows(raw, FIELD_COUNT_RULE)}
 
 
-def _read_table(spark: SparkSession, folder: str, table: str, layout: Layout) -> DataFrame:
-    """One table's text, completed from its detail file if the folder has one."""
-    path, columns = _require(spark, folder, table, layout), RETAIL_SCHEMAS[table].names
-    detail_file, link = DETAIL_FILES.get(table, (None, None))
-    detail_path = detail_file and layout.locate(spark, folder, detail_file)
-    if not detail_path:
-        return read_delimited(spark, path, columns, layout)
-
-    own = columns.index(link) + 1
-    details = read_delimited(spark, detail_path, [link, *columns[own:]], layout)
-    complete = passes([FIELD_COUNT_RULE])
-    first_details = details.where(complete).groupBy(link).agg(F.min(F.struct(*columns[own:])).alias("detail"))
-    rows = lookup(read_delimited(spark, path, columns[:own], layout), first_details, [link], "left")
-    if table == "loyalty_cards":
-        # A card whose holder is not on file belongs to nobody.
-        rows = rows.withColumn(link, F.when(F.isnotnull("detail"), F.col(link)))
-    return union_all([rows.select("*", "detail.*").drop("detail"), details.where(~complete)])
-
-
-def _require(spark: SparkSession, folder: str, name: str, layout: Layout) -> str:
-    path = layout.locate(spark, folder, name)
-    if path is None:
-        raise FileNotFoundError(f"{folder} has no file or folder for {name}")
-    return path
-
-
 def _load_report(raw: Mapping[str, DataFrame], commit: Commit) -> DataFrame:
     """Count the rows as they were read, and as they arrived in the quarantine and the typed tables."""
     tallies = [commit.read(QUARANTINE).selectExpr("table_name", "1 AS quarantined")]

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import union_all
 from tallyworks.plans.retail_load import read_analysis_time, read_raw_tables, split_tables
 from tallyworks.plans.retail_marts import GROUPS, write_marts
+from tallyworks.plans.retail_split_load import is_split, write_split_tables
+from tallyworks.retail import outreach
 from tallyworks.retail.campaign import OFFER_LISTS, Campaign
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.groups import MarginWindow
+from tallyworks.retail.history import with_stored_lines
 from tallyworks.sources.delimited import TSV, Layout
 from tallyworks.sources.files import fingerprint
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
 
+HELD_BACK = "held_back_offers"
+
 
 def run_loyalty_job(
     spark: SparkSession,
@@ -24,7 +30,7 @@ def run_loyalty_job(
     margin: MarginWindow = MarginWindow(),
     layout: Layout = TSV,
 ) -> Store:
-    """Load the files, build the marts and write the offer lists, each list to its own folder.
+    """Load the files of either layout, build the marts and write the offer lists, each list to its own folder.
 
     Every stage is published with a note of what it was made from. A restarted run resumes at the
     first unfinished stage, a new campaign on the same files only rewrites the offers, and changed
@@ -35,10 +41,13 @@ def run_loyalty_job(
 
     @cache
     def loaded() -> Retail:
-        return Retail(store.read).with_stored_purchases()
+        return with_stored_lines(Retail.from_store(store))
 
     def load(commit: Commit) -> None:
-        commit.replace_all(split_tables(read_raw_tables(spark, input_folder, layout)))
+        if is_split(spark, input_folder, layout):
+            write_split_tables(commit, input_folder, layout)
+        else:
+            commit.replace_all(split_tables(read_raw_tables(spark, input_folder, layout)))
 
     def marts(commit: Commit) -> None:
         write_marts(commit, loaded(), analysis_time.date(), margin)
@@ -55,12 +64,14 @@ def run_loyalty_job(
 
 def all_offers(store: Store) -> DataFrame:
     """The four stored lists as one, with each offer's reward, target and discount."""
-    offers = union_all(store.read(name).withColumn("offer", F.lit(name)) for name in OFFER_LISTS)
-    target = F.coalesce("required_check_measure", "required_transactions_count")
-    return offers.select(
-        "offer",
-        "customer_id",
-        F.coalesce("group_id", "sku_id").alias("reward_id"),
-        target.cast("decimal(24,4)").alias("target_value"),
-        "offer_discount_depth",
-    )
+    return outreach.combine_lists({name: store.read(name) for name in OFFER_LISTS}).drop("is_product", "reward_name")
+
+
+def write_send_lists(store: Store, offers: DataFrame, holders: DataFrame) -> DataFrame:
+    """Replace each list's ``send_<list>`` table of ready offers and the ``HELD_BACK`` table, and return them all."""
+    addressed = materialize(outreach.address_offers(offers.drop("is_product"), holders))
+    is_ready = F.col("status") == outreach.READY
+    lists = {f"send_{name}": addressed.where(is_ready & (F.col("offer") == name)) for name in OFFER_LISTS}
+    with store.commit() as commit:
+        commit.replace_all(lists | {HELD_BACK: addressed.where(~is_ready)})
+    return union_all(map(store.read, [*lists, HELD_BACK]))

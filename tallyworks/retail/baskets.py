@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
 from tallyworks.retail.cleaning import Retail
-from tallyworks.sources.scratch import materialize_measured
+from tallyworks.sources.scratch import materialize, materialize_measured
 
 # A basket's pairs are counted in strips of this many first SKUs, which tasks share out.
-_STRIP = 32
+_STRIP = 256
 # The largest baskets are told apart by the bits of one long.
 _MAX_BITS = 63
 
@@ -20,12 +20,13 @@ _MAX_BITS = 63
 def basket_pairs(retail: Retail, min_baskets: int) -> DataFrame:
     """Pairs of SKUs that share at least ``min_baskets`` receipts, with their lift.
 
-    Such a pair must be in some basket besides the ``min_baskets - 1`` largest. Those are therefore
-    never expanded into pairs: each SKU just notes which of them hold it.
+    SKUs that are in fewer baskets than that are dropped first. And such a pair must be in some basket
+    besides the ``min_baskets - 1`` largest. Those are therefore never expanded into pairs: each SKU
+    just notes which of them hold it.
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
-    baskets, seen = materialize_measured(_distinct_baskets(retail), receipts=F.sum("copies"))
+    baskets, seen = materialize_measured(_distinct_baskets(retail, min_baskets), receipts=F.sum("copies"))
     baskets = baskets.withColumn("bit", _bit_of_largest(baskets, min(min_baskets - 1, _MAX_BITS)))
     per_sku = baskets.select(F.explode("skus").alias("sku"), "copies", "bit").groupBy("sku").sum("copies", "bit")
 
@@ -40,13 +41,15 @@ def basket_pairs(retail: Retail, min_baskets: int) -> DataFrame:
     )
 
 
-def _distinct_baskets(retail: Retail) -> DataFrame:
-    """Each different basket once: an id, its sorted ``skus``, and the number of its ``copies``."""
+def _distinct_baskets(retail: Retail, min_baskets: int) -> DataFrame:
+    """Each different basket once: an id, its sorted ``skus`` that are frequent enough, and its ``copies``."""
     lines = retail.lines.select("transaction_id", "sku_id").dropna()
+    items = materialize(lookup(lines, retail.products, ["sku_id"], "semi").distinct())
+    frequent = items.groupBy("sku_id").agg((F.count("*") >= min_baskets).alias("is_frequent"))
     return (
-        lookup(lines, retail.products, ["sku_id"], "semi")
+        lookup(items, materialize(frequent), ["sku_id"])
         .groupBy("transaction_id")
-        .agg(F.sort_array(F.collect_set("sku_id")).alias("skus"))
+        .agg(F.sort_array(F.collect_list(F.when(F.col("is_frequent"), F.col("sku_id")))).alias("skus"))
         .groupBy("skus")
         .agg(F.count("*").alias("copies"))
         .withColumn("basket", F.monotonically_increasing_id())
@@ -65,18 +68,21 @@ def _bit_of_largest(baskets: DataFrame, count: int) -> Column:
 def _co_occurrences(baskets: DataFrame) -> DataFrame:
     """Count the baskets of each pair.
 
-    A large basket is shared among several tasks, and pairs are summed inside the task that forms
-    them. No task shuffles more than one count per pair of the catalogue.
+    Only a large basket is shuffled, to be shared among several tasks. Pairs are summed inside the task
+    that forms them, so no task shuffles more than one count per pair of the catalogue.
     """
-    size = F.size("skus")
+    size, tasks = F.size("skus"), int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strips = (
-        baskets.where(size > 1)
+        baskets.where(size > _STRIP)
         .withColumn("start", F.explode(F.sequence(F.lit(1), size - 1, F.lit(_STRIP))))
         .select(F.slice("skus", F.col("start"), size).alias("skus"), "copies")
-        .repartition("skus")
+        .repartition(tasks, "skus")
     )
     return (
-        strips.select("*", F.posexplode(F.slice("skus", 1, _STRIP)).alias("index", "sku_a"))
+        baskets.where(size.between(2, _STRIP))
+        .select("skus", "copies")
+        .union(strips)
+        .select("*", F.posexplode(F.slice("skus", 1, _STRIP)).alias("index", "sku_a"))
         .select("sku_a", F.explode(F.slice("skus", F.col("index") + 2, size)).alias("sku_b"), "copies")
         .groupBy("sku_a", "sku_b")
         .agg(F.sum("copies").alias("together"))

@@ -20,14 +20,9 @@ def prices_in_force(retail: Retail) -> DataFrame:
     )
 
 
-def with_group(rows: DataFrame, retail: Retail) -> DataFrame:
-    """The rows whose SKU belongs to a product group, with its ``group_id``."""
-    return lookup(rows, retail.products.select("sku_id", "group_id").dropna(), ["sku_id"])
-
-
 def assortment(retail: Retail) -> DataFrame:
-    """One row per store and grouped SKU, with the price in force."""
-    return with_group(prices_in_force(retail), retail)
+    """One row per store and grouped SKU, with its ``group_id`` and the price in force."""
+    return lookup(prices_in_force(retail), retail.products.select("sku_id", "group_id").dropna(), ["sku_id"])
 
 
 def with_group_name(rows: DataFrame, retail: Retail) -> DataFrame:

@@ -1,5 +1,6 @@
 """From the shops' all-text tables to the typed tables that the analytics read."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,28 +22,34 @@ AMOUNT_COLUMNS = (
     "sku_purchase_price",
     "sku_retail_price",
 )
-DATETIME_COLUMN = "transaction_datetime"
+DATETIME_COLUMNS = ("transaction_datetime", "analysis_time")
 
 _FORMAT_RULES = [
     *(Rule(column, "amount", is_amount(column)) for column in AMOUNT_COLUMNS),
-    Rule(DATETIME_COLUMN, "datetime", is_datetime(DATETIME_COLUMN)),
+    *(Rule(column, "datetime", is_datetime(column)) for column in DATETIME_COLUMNS),
 ]
-_CONVERSIONS = {**dict.fromkeys(AMOUNT_COLUMNS, to_amount), DATETIME_COLUMN: to_datetime}
+_CONVERSIONS = dict.fromkeys(AMOUNT_COLUMNS, to_amount) | dict.fromkeys(DATETIME_COLUMNS, to_datetime)
 
 
 def format_rules(table: str) -> list[Rule]:
     """The rules a row must keep for its amounts and datetime to be readable."""
-    return [rule for rule in _FORMAT_RULES if rule.column in RETAIL_SCHEMAS[table].names]
+    return format_rules_for(RETAIL_SCHEMAS[table].names)
+
+
+def format_rules_for(columns: Sequence[str]) -> list[Rule]:
+    """The rules for the amounts and datetimes among ``columns``."""
+    return [rule for rule in _FORMAT_RULES if rule.column in columns]
+
+
+def typed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The text ``columns`` of well-formed rows, with amounts and datetimes converted."""
+    return rows.selectExpr(*(f"{_CONVERSIONS.get(name, str)(name)} AS {name}" for name in columns))
 
 
 def clean(table: str, raw: DataFrame) -> DataFrame:
     """Leave out malformed rows, type the others and keep one copy of each resent receipt."""
-    columns = [
-        f"{_CONVERSIONS[name](name)} AS {name}" if name in _CONVERSIONS else name
-        for name in RETAIL_SCHEMAS[table].names
-    ]
-    typed = raw.where(passes(format_rules(table))).selectExpr(*columns)
-    return typed.distinct() if table == "receipts" else typed
+    rows = typed(raw.where(passes(format_rules(table))), RETAIL_SCHEMAS[table].names)
+    return rows.distinct() if table == "receipts" else rows
 
 
 def attribute_receipts(receipts: DataFrame, cards: DataFrame) -> DataFrame:
@@ -60,11 +67,11 @@ def attribute_receipts(receipts: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 class Retail:
-    """The five cleaned retail tables, and the purchases that they make up."""
+    """The five cleaned retail tables, and any ``stored`` tables that were derived from them."""
 
-    def __init__(self, read_cleaned: TableReader, purchases: DataFrame | None = None):
+    def __init__(self, read_cleaned: TableReader, **stored: DataFrame):
         self._read = cache(read_cleaned)
-        self._purchases = purchases
+        self.stored = stored
 
     @classmethod
     def from_raw(cls, read_raw: TableReader) -> "Retail":
@@ -75,15 +82,30 @@ class Retail:
     def open(cls, spark: SparkSession, folder: str) -> "Retail":
         """The tables in a folder of raw Parquet tables, or in a store that files were loaded into."""
         store = Store(spark, folder)
-        return cls(store.read) if "receipts" in store else cls.from_raw(parquet_tables(spark, folder))
+        return cls.from_store(store) if "receipts" in store else cls.from_raw(parquet_tables(spark, folder))
+
+    @classmethod
+    def from_store(cls, store: Store) -> "Retail":
+        """The loaded tables. If they came with registers, those name the groups and say who is a customer."""
+
+        def read(table: str) -> DataFrame:
+            rows = store.read(table)
+            if table == "loyalty_cards" and "customer_name" not in rows.columns:
+                return lookup(rows, store.read("card_holders"), ["customer_id"])
+            if table == "product_grid" and "group_name" not in rows.columns:
+                names = store.read("sku_groups").groupBy("group_id").agg(F.min("group_name").alias("group_name"))
+                return lookup(rows, names, ["group_id"], "left")
+            return rows
+
+        return cls(read)
 
-    def with_stored_purchases(self) -> "Retail":
-        """The same tables with the purchases computed once, for a job that uses them many times."""
-        return Retail(self._read, materialize(self.purchases))
+    def storing(self, name: str, derived: DataFrame) -> "Retail":
+        """The same tables with a derived one computed once, for a job that uses it many times."""
+        return Retail(self._read, **self.stored | {name: materialize(derived)})
 
     @property
     def purchases(self) -> DataFrame:
-        return attribute_receipts(self.receipts, self.cards) if self._purchases is None else self._purchases
+        return self.stored["purchases"] if "purchases" in self.stored else attribute_receipts(self.receipts, self.cards)
 
     @property
     def cards(self) -> DataFrame:

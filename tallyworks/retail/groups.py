@@ -9,13 +9,12 @@ ratios therefore give equal doubles, and offers can rank them and compare them w
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ranking import top_rows
-from tallyworks.retail.history import CUSTOMER_GROUP, RECEIPT_GROUP, margin
+from tallyworks.retail.history import CUSTOMER_GROUP, DAY_PART, RECEIPT_GROUP, in_day_parts, margin
 
 GROUP_COLUMNS = (
     *CUSTOMER_GROUP,
@@ -144,11 +143,12 @@ def _discount_metrics() -> list[Column]:
     ]
 
 
-def _terms(history: DataFrame) -> DataFrame:
+def _terms(history: DataFrame, *carried: str) -> DataFrame:
     """What each history row adds to the metrics. ``margins`` and ``paid_ratios`` count known values."""
     paid_ratio = F.expr("try_divide(double(group_sum_paid), double(group_summ))")
     return history.withColumns({"margin": margin(), "paid_ratio": paid_ratio}).selectExpr(
         *RECEIPT_GROUP,
+        *carried,
         "1 AS purchases",
         "int(discounted IS TRUE) AS discounted",
         "min_discount",
@@ -164,19 +164,12 @@ def _daily_terms(history: DataFrame) -> DataFrame:
 
     After this, a customer's rows are bounded by the calendar and the catalogue, however many
     receipts they have. ``visits`` counts each receipt under just one of its groups.
-
-    A day is summed in salted parts. More parts spread a crowded day over more tasks but leave more
-    rows for the next step; the square root of the number of tasks balances the two.
     """
-    salts = isqrt(int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    day_part = ["customer_id", "transaction_date", "salt"]
-    receipt = Window.partitionBy("transaction_id", *day_part).orderBy("group_id")
+    receipt = Window.partitionBy("transaction_id", *DAY_PART).orderBy("group_id")
     return (
-        _terms(history)
-        .withColumn("salt", F.pmod(F.xxhash64("transaction_id"), salts))
-        .repartition(*day_part)
+        _terms(history if "salt" in history.columns else in_day_parts(history), "salt")
         .withColumn("visits", (F.row_number().over(receipt) == 1).cast("int"))
-        .groupBy(*day_part, "group_id")
+        .groupBy(*DAY_PART, "group_id")
         .agg(
             *(F.sum(term).alias(term) for term in (*_ADDITIVE_TERMS, "visits")),
             F.min("min_discount").alias("min_discount"),

@@ -1,10 +1,12 @@
 """Purchase history: what each receipt cost and earned per product group."""
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
-from tallyworks.retail.catalog import prices_in_force, with_group
+from tallyworks.retail.catalog import assortment
 from tallyworks.retail.cleaning import Retail
 
 MONEY_TYPE = "decimal(28,4)"
@@ -12,30 +14,40 @@ MARGIN_PLACES = 8
 
 CUSTOMER_GROUP = ("customer_id", "group_id")
 RECEIPT_GROUP = ("customer_id", "transaction_id", "transaction_date", "group_id")
+DAY_PART = ("customer_id", "transaction_date", "salt")
 HISTORY_COLUMNS = (*RECEIPT_GROUP, "group_cost", "group_summ", "group_sum_paid")
 
 
-def lines_of(lines: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The lines that belong to one of the ``purchases``, with its customer, day and store."""
-    receipts = purchases.select("transaction_id", "customer_id", "transaction_date", "store_id")
-    return lookup(lines, receipts, ["transaction_id"])
-
-
 def price_lines(lines: DataFrame, purchases: DataFrame, prices: DataFrame) -> DataFrame:
     """The lines of ``purchases`` whose SKU has one of the ``prices`` in their store, with that row."""
-    return lookup(lines_of(lines, purchases), prices, ["store_id", "sku_id"])
+    receipts = purchases.select("transaction_id", "customer_id", "transaction_date", "store_id")
+    return lookup(lookup(lines, receipts, ["transaction_id"]), prices, ["store_id", "sku_id"])
 
 
 def counted_lines(retail: Retail) -> DataFrame:
-    """Every line that counts towards the history, with its purchase, price and group.
+    """Every line that counts towards the history, with its purchase, price and group."""
+    if "counted_lines" in retail.stored:
+        return retail.stored["counted_lines"]
+    return price_lines(retail.lines, retail.purchases, assortment(retail).drop("retail_price"))
+
 
-    Prices and groups are joined one by one, because Spark can judge the size of each, but not of
-    their join, before it has shuffled the lines.
+def with_stored_lines(retail: Retail) -> Retail:
+    """The same tables with the purchases and the counted lines computed once, for a job that returns to them."""
+    retail = retail.storing("purchases", retail.purchases)
+    return retail.storing("counted_lines", counted_lines(retail))
+
+
+def in_day_parts(rows: DataFrame) -> DataFrame:
+    """Partition rows by customer, day and a ``salt`` that is the same for all rows of a receipt.
+
+    More salts spread a crowded day over more tasks but leave more rows for the next step; the square
+    root of the number of tasks balances the two.
     """
-    return with_group(price_lines(retail.lines, retail.purchases, prices_in_force(retail)), retail)
+    salts = isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn("salt", F.pmod(F.xxhash64("transaction_id"), salts)).repartition(*DAY_PART)
 
 
-def summarize_lines(lines: DataFrame) -> DataFrame:
+def summarize_lines(lines: DataFrame, *carried: str) -> DataFrame:
     """One history row per receipt and group of the priced ``lines``.
 
     Besides the three sums, a row says whether any line was discounted and by how little, so that
@@ -43,7 +55,7 @@ def summarize_lines(lines: DataFrame) -> DataFrame:
     round any discount to a step of five percent exactly.
     """
     discount, list_value = F.col("sku_discount"), F.col("sku_summ")
-    return lines.groupBy(*RECEIPT_GROUP).agg(
+    return lines.groupBy(*RECEIPT_GROUP, *carried).agg(
         F.sum(F.col("purchase_price") * F.col("sku_amount")).alias("group_cost"),
         F.sum(list_value).alias("group_summ"),
         F.sum("sku_summ_paid").alias("group_sum_paid"),
@@ -68,6 +80,11 @@ def purchase_history(retail: Retail) -> DataFrame:
     return summarize_lines(counted_lines(retail))
 
 
+def history_in_day_parts(retail: Retail) -> DataFrame:
+    """The history as ``in_day_parts`` would partition it, which saves the group metrics a shuffle."""
+    return summarize_lines(in_day_parts(counted_lines(retail)), "salt")
+
+
 def margin() -> Column:
     """What a history row earned. Narrowing the cost keeps all its places in the difference."""
     return F.col("group_sum_paid") - F.col("group_cost").cast(f"decimal(37,{MARGIN_PLACES})")

@@ -23,9 +23,9 @@ from tallyworks.functions.times import moment
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ranking import top_rows
 from tallyworks.retail import customers
-from tallyworks.retail.catalog import assortment, prices_in_force, with_group_name
+from tallyworks.retail.catalog import assortment, with_group_name
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.history import MARGIN_PLACES, lines_of
+from tallyworks.retail.history import MARGIN_PLACES, counted_lines
 
 # Discounts are offered in steps of this many percent.
 DEPTH_STEP = 5
@@ -134,13 +134,12 @@ def visit_frequency(
 def cross_sell(retail: Retail, groups: DataFrame, analysis_time: datetime, terms: CrossSellTerms) -> DataFrame:
     """Offers on products that the customer has tried and that earn most in their primary store.
 
-    Lines are narrowed to the candidate products before they meet the prices, so few are shuffled twice.
+    This returns to the lines that the ``groups`` were made of; see ``history.with_stored_lines``.
     """
     stores = customers.primary_store(customers.purchases_through(retail, analysis_time.date()))
     candidates = _cross_sell_candidates(groups, stores, assortment(retail), terms)
-    tried = lookup(lines_of(retail.lines, retail.purchases), candidates, ["customer_id", "sku_id"])
     offers = (
-        lookup(tried, prices_in_force(retail), ["store_id", "sku_id"])
+        lookup(counted_lines(retail), candidates, ["customer_id", "sku_id"])
         .groupBy(*candidates.columns)
         .agg(F.count_distinct("transaction_id").alias("sku_receipts"))
         .where(F.col("sku_receipts") / F.col("group_purchase") <= float(terms.max_sku_share))

@@ -6,11 +6,12 @@ the group reports built on it, also see later ones. Ids are text, and ties betwe
 settled in text order.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.retail import baskets, customers, groups, history, offers, quality, segments
+from tallyworks.retail import baskets, customers, groups, history, offers, outreach, quality, segments
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.history import CUSTOMER_GROUP
 from tallyworks.retail.settings import STANDARD, RetailSettings
@@ -103,9 +104,15 @@ def groups_view(spark: SparkSession, folder: str, settings: RetailSettings = STA
     return _group_metrics(Retail.open(spark, folder), settings).select(*groups.GROUP_COLUMNS)
 
 
+def groups_view_by_receipts(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """The group metrics, with the margin taken over the customer's latest receipts of each group."""
+    by_receipts = groups.MarginWindow("receipts", settings.margin_receipts)
+    return groups_view(spark, folder, replace(settings, margin=by_receipts))
+
+
 def group_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """The share of a customer's receipts that hold a group, while they were buying it."""
-    return groups.affinity(_history(spark, folder))
+    return groups.affinity(history.history_in_day_parts(Retail.open(spark, folder)))
 
 
 def group_churn(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
@@ -115,7 +122,7 @@ def group_churn(spark: SparkSession, folder: str, settings: RetailSettings = STA
 
 def group_stability(spark: SparkSession, folder: str) -> DataFrame:
     """How irregularly each customer buys each group; 0 for a single purchase."""
-    return groups.stability(_history(spark, folder))
+    return groups.stability(history.history_in_day_parts(Retail.open(spark, folder)))
 
 
 def group_margin_by_days(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
@@ -163,10 +170,16 @@ def offer_visit_frequency(spark: SparkSession, folder: str, settings: RetailSett
 
 def offer_cross_sell(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """Offers on the most profitable products of each customer's favourite groups in their store."""
-    retail, terms = Retail.open(spark, folder), settings.campaign.cross_sell
+    retail, terms = history.with_stored_lines(Retail.open(spark, folder)), settings.campaign.cross_sell
     return offers.cross_sell(retail, _group_metrics(retail, settings), settings.analysis_time, terms)
 
 
+def offer_budget(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """What each offer list would cost in discounts, per product group, before it is sent."""
+    retail = history.with_stored_lines(Retail.open(spark, folder))
+    return outreach.offer_budget(retail, outreach.campaign_offers(retail, settings))
+
+
 def offer_fulfilment(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """Which customers reached their receipt target after the measured period, and when."""
     return offers.offer_fulfilment(
@@ -207,4 +220,4 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _group_metrics(retail: Retail, settings: RetailSettings) -> DataFrame:
-    return groups.group_metrics(history.purchase_history(retail), settings.analysis_day, settings.margin)
+    return groups.group_metrics(history.history_in_day_parts(retail), settings.analysis_day, settings.margin)

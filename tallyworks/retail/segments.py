@@ -1,7 +1,9 @@
 """The 27 customer segments: three levels each of spend, visit frequency and churn risk."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ SEGMENT_COLUMNS = (
     "churn_segment",
     "segment",
 )
+_KEY_TYPE = "struct<whole: bigint, fraction: double, customer_id: string>"
 _PROFILE_COLUMNS = (
     "average_check",
     "average_check_segment",
@@ -47,19 +50,13 @@ _PROFILE_COLUMNS = (
 
 
 def with_average_check_segment(metrics: DataFrame) -> DataFrame:
-    """Rank customers by average receipt, highest first and unknown before all.
-
-    The average is compared as a whole part and a remainder, so that equal averages always tie.
-    """
-    spend, receipts = units(F.col("spend"), AMOUNT_PLACES), F.col("priced_purchases")
-    remainder = F.try_divide(F.try_mod(spend, receipts).cast("double"), receipts)
-    order = [quotient(spend, receipts).desc_nulls_first(), remainder.desc()]
-    return _with_rank_level(metrics, order, "average_check_segment", list(CHECK_LEVELS))
+    """Rank customers by average receipt, highest first and unknown before all."""
+    return _with_rank_levels(metrics, _by_average_check())
 
 
 def with_frequency_segment(metrics: DataFrame) -> DataFrame:
     """Rank customers by days per visit, fewest first."""
-    return _with_rank_level(metrics, [F.asc("frequency")], "frequency_segment", list(FREQUENCY_LEVELS))
+    return _with_rank_levels(metrics, _by_frequency())
 
 
 def with_churn_segment(metrics: DataFrame) -> DataFrame:
@@ -81,12 +78,8 @@ def with_segments(metrics: DataFrame) -> DataFrame:
         + _level_value("frequency_segment", FREQUENCY_LEVELS)
         + _level_value("churn_segment", CHURN_LEVELS)
     )
-    return (
-        metrics.transform(with_average_check_segment)
-        .transform(with_frequency_segment)
-        .transform(with_churn_segment)
-        .withColumn("segment", number)
-    )
+    ranked = _with_rank_levels(metrics, _by_average_check(), _by_frequency())
+    return with_churn_segment(ranked).withColumn("segment", number)
 
 
 def customer_profiles(retail: Retail, analysis_time: datetime) -> DataFrame:
@@ -170,15 +163,45 @@ def approx_segment_cutoffs(metrics: DataFrame, accuracy: int = 10_000) -> DataFr
     return metrics.agg(F.array(*cutoffs).alias("cutoffs")).select(F.inline("cutoffs"))
 
 
-def _with_rank_level(
-    metrics: DataFrame, best_first: list[Column], name: str, levels: list[str]
-) -> DataFrame:
-    ranked, total = number_rows(metrics, [*best_first, "customer_id"], "position")
-    last_top, last_middle = (total * percent // 100 for percent in TOP_PERCENTS)
-    top, middle, rest = levels
-    position = F.col("position")
-    level = F.when(position <= last_top, top).when(position <= last_middle, middle).otherwise(rest)
-    return ranked.withColumn(name, level).drop("position")
+class _Ranking(NamedTuple):
+    """A column of three ``levels``, and a sort ``key`` that is smallest for the best customer."""
+
+    column: str
+    levels: Sequence[str]
+    key: Column
+
+
+def _by_average_check() -> _Ranking:
+    """The average is compared as a whole part and a remainder, so that equal averages always tie."""
+    spend, receipts = units(F.col("spend"), AMOUNT_PLACES), F.col("priced_purchases")
+    remainder = F.try_divide(F.try_mod(spend, receipts).cast("double"), receipts)
+    return _Ranking("average_check_segment", list(CHECK_LEVELS), _key(-quotient(spend, receipts), -remainder))
+
+
+def _by_frequency() -> _Ranking:
+    return _Ranking("frequency_segment", list(FREQUENCY_LEVELS), _key(F.lit(0).cast("long"), F.col("frequency")))
+
+
+def _key(whole: Column, fraction: Column) -> Column:
+    return F.struct(whole.alias("whole"), fraction.alias("fraction"), "customer_id")
+
+
+def _with_rank_levels(metrics: DataFrame, *rankings: _Ranking) -> DataFrame:
+    """Only the keys are sorted, of all rankings at once. The last key of each level then labels the rows."""
+    metrics = materialize(metrics)
+    keys = metrics.select(F.posexplode(F.array(*(ranking.key for ranking in rankings))).alias("ranking", "key"))
+    numbered, count = number_rows(keys, ["ranking", "key"], "position")
+    total = count // len(rankings)
+    ends = [[place * total + total * percent // 100 for percent in TOP_PERCENTS] for place in range(len(rankings))]
+    found = numbered.where(F.col("position").isin(sum(ends, []))).collect()
+    last_keys = {(row.ranking, row.position): row.key for row in found}
+    for place, (column, levels, key) in enumerate(rankings):
+        level = F.lit(levels[-1])
+        for end, name in reversed(list(zip(ends[place], levels, strict=False))):
+            if last := last_keys.get((place, end)):
+                level = F.when(key <= F.struct(*map(F.lit, last)).cast(_KEY_TYPE), name).otherwise(level)
+        metrics = metrics.withColumn(column, level)
+    return metrics
 
 
 def _level_value(column: str, values: dict[str, int]) -> Column:

@@ -55,6 +55,12 @@ RETAIL_SCHEMAS = {
     ),
 }
 
+# The registers of card holders and product groups. A ``record_id`` only tells rows apart.
+REGISTER_SCHEMAS = {
+    "card_holders": _schema(record_id=LONG, **dict.fromkeys(RETAIL_SCHEMAS["loyalty_cards"].names[1:], TEXT)),
+    "sku_groups": _schema(record_id=LONG, group_id=TEXT, group_name=TEXT),
+}
+
 # A ``time_of_day`` is in seconds since midnight.
 SCHOOL_SCHEMAS = {
     "peers": _schema(nickname=TEXT, birthday=DATE),
@@ -82,7 +88,7 @@ SCHOOL_SCHEMAS = {
     ),
 }
 
-SCHEMAS = RETAIL_SCHEMAS | SCHOOL_SCHEMAS
+SCHEMAS = RETAIL_SCHEMAS | REGISTER_SCHEMAS | SCHOOL_SCHEMAS
 
 
 def parquet_tables(spark: SparkSession, folder: str) -> TableReader:

@@ -55,7 +55,7 @@ class Dice(Random):
 
 
 def tables(seed=1):
-    """The rows of all twelve tables."""
+    """The rows of all fourteen tables."""
     return _shops(Dice(seed)) | _school(Dice(seed))
 
 
@@ -85,6 +85,9 @@ def _shops(dice):
         name, group_name = dice.pick(["Milk", "12-3"], ODD_TEXTS, 0.5), dice.pick(["Dairy", "bread"], [None, ""])
         return sku, name, dice.pick(["2", "10", "07", "7", "G7"]), group_name
 
+    def numbered(records):
+        return [(record_id, *record) for record_id, record in enumerate(records)]
+
     def price():
         prices = dice.amount("10", "20", "60"), dice.amount("100", "110", "20", "61")
         return dice.pick(stores), dice.pick(skus, [None, "lost"]), *prices
@@ -95,6 +98,8 @@ def _shops(dice):
         "receipt_lines": dice.resent([*(line() for _ in range(1800)), ()]),
         "product_grid": [product(sku) for sku in skus],
         "store_prices": dice.resent([*(price() for _ in range(220)), ()]),
+        "card_holders": numbered(dice.resent([*((dice.choice(customers), *holder()) for _ in range(45)), ()])),
+        "sku_groups": numbered(dice.resent([("2", "Dairy"), ("2", "12-3"), ("G7", "two\nlines"), ("07", None), ()])),
     }
 
 

@@ -8,15 +8,18 @@ from pathlib import Path
 import pytest
 
 from tallyworks.definitions import definition
-from tallyworks.plans import retail_load, retail_marts, retail_offers
+from tallyworks.plans import retail_load, retail_marts, retail_offers, retail_split_load
 from tallyworks.retail.campaign import Campaign
+from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.history import HISTORY_COLUMNS
 from tallyworks.retail.offers import CrossSellTerms, VisitTerms
+from tallyworks.retail.queries import offer_budget
+from tallyworks.retail.settings import RetailSettings
 from tallyworks.sources.delimited import TSV
 from tallyworks.sources.store import Store
 from tests import awkward
 from tests.examples import ANALYSIS_TIME, SHOP_FILES, SHOPS
-from tests.support import assert_matches_sql, rows_of, shops, stopped_before_commit, write_files
+from tests.support import assert_matches_sql, frame, rows_of, shops, stopped_before_commit, table, write_files
 
 CAMPAIGN = Campaign(
     first_measured_day=date(2022, 1, 1),
@@ -50,19 +53,72 @@ def test_a_load_accounts_for_every_row_and_replaces_the_one_before(spark, tmp_pa
     assert ("receipt_lines", "unknown_receipt", "4", "", 1) in rows_of(store.read(retail_load.KEY_PROBLEMS))
 
 
-def test_holders_and_group_names_may_come_in_files_of_their_own(spark, tmp_path):
+def test_the_eight_file_load_enforces_keys_and_accounts_for_every_row(spark, tmp_path):
+    anna, cardless = "1\tAnna\tLee\t\t+70000000001\n", "5\tX\t\t\t\n"
+    conflicting = "2\tIvan\t\t\t\n" * 2 + "2\tOleg\t\t\t\n"
     files = SHOP_FILES | {
-        "issued.tsv": "11\t1\n12\t1\n21\tnot on file\n",
-        "card_holders.tsv": "1\tAnna\tLee\ta@example.org\t+70000000001\n3\tOnly\n",
-        "product_grid.tsv": "1\tMilk\t1\n3\tLoaf\t2\n",
-        "product_groups.tsv": "1\tdairy\n1\tDairy\n",
+        "card_holders.tsv": anna * 2 + conflicting + "\t\t\t\t\n" + cardless + "3\tOnly\n",
+        "issued.tsv": "11\t1\n12\t1\n21\t2\n31\t\n",
+        "product_grid.tsv": "1\tMilk\t1\n3\tLoaf\tG2\n",
+        "sku_groups.tsv": "1\tdairy\n1\tDairy\nG7\t12\n",
+        "receipts.tsv": "1\t11\t2.5\t\tA\n" * 2 + "2\t11\t2,5\t\tA\n",
+        "store_prices.tsv": "A\t1\t6\t10\n" * 2,
+        "receipt_lines.tsv": "",
     }
-    layout = replace(TSV, names={"loyalty_cards": "issued"})
-    tables = retail_load.split_tables(retail_load.read_raw_tables(spark, write_files(tmp_path, files), layout))
-    cards = rows_of(tables["loyalty_cards"], "customer_card_id", "customer_id", "customer_surname")
-    assert cards == [("11", "1", "Lee"), ("12", "1", "Lee"), ("21", None, None)]
-    assert rows_of(tables["product_grid"]) == [("1", "Milk", "1", "Dairy"), ("3", "Loaf", "2", None)]
-    assert rows_of(tables[retail_load.QUARANTINE], "violations.bad_value") == [(["3\tOnly"],)]
+    layout, output = replace(TSV, names={"loyalty_cards": "issued"}), f"{tmp_path}/store"
+    for _ in range(2):
+        report = retail_split_load.load_split_files(spark, write_files(tmp_path / "files", files), output, layout)
+    assert rows_of(report) == [
+        ("analysis_time", 1, 0, 0, 1, 0, 19, 0, 0, 0),
+        ("card_holders", 8, 5, 1, 2, 22, 62, 2, 1, 0),
+        ("loyalty_cards", 4, 0, 0, 4, 1, 11, 0, 0, 1),
+        ("product_grid", 2, 0, 0, 2, 0, 13, 0, 1, 1),
+        ("receipt_lines", 0, 0, 0, 0, 0, 0, 0, 0, 0),
+        ("receipts", 3, 1, 1, 1, 3, 21, 1, 1, 0),
+        ("sku_groups", 3, 0, 0, 3, 0, 16, 0, 1, 0),
+        ("store_prices", 2, 0, 0, 2, 0, 10, 0, 0, 0),
+    ]
+    store, retail = Store(spark, output), Retail.open(spark, output)
+    assert rows_of(store.read("card_holders"), "customer_id") == [("1",), ("5",)]
+    assert rows_of(store.read("analysis_time")) == [(ANALYSIS_TIME,)]
+    repeated = [("card_holders", "1", 2, 1), ("card_holders", "2", 3, 2), ("receipts", "1", 2, 1)]
+    assert rows_of(store.read(retail_split_load.REPEATED_KEYS)) == repeated
+    reasons = [rules for (rules,) in rows_of(store.read(retail_split_load.QUARANTINE), "violations.rule")]
+    assert reasons == [["amount"], ["conflicting_key"], ["conflicting_key"], ["field_count"], ["not_null"]]
+    assert rows_of(retail.cards, "customer_card_id", "customer_surname") == [("11", "Lee"), ("12", "Lee")]
+    assert rows_of(retail.products, "sku_id", "group_name") == [("1", "Dairy"), ("3", None)]
+
+
+def test_offers_are_sent_only_to_one_reachable_holder(spark, tmp_path):
+    holders = [
+        *((record, "ready", "A", None, "a@example.org", "12") for record in (1, 2)),
+        (3, "no_contact", "Bo", "Ng", "b@example", "+7000000000"),
+        (4, "conflicting_holder", "Cy", "Ng", None, "+70000000001"),
+        (5, "conflicting_holder", "Cy", None, None, "+70000000001"),
+    ]
+    customers = ["conflicting_holder", "no_contact", "no_holder", "ready"]
+    offers = frame(spark, "offer string, customer_id string", [("offer_cross_sell", name) for name in customers])
+    for _ in range(2):
+        store = Store(spark, str(tmp_path))
+        addressed = retail_offers.write_send_lists(store, offers, table(spark, "card_holders", holders))
+    assert rows_of(addressed.drop("offer")) == [
+        ("conflicting_holder", None, None, None, None, "conflicting_holder"),
+        ("no_contact", "Bo", "Ng", None, None, "no_contact"),
+        ("no_holder", None, None, None, None, "no_holder"),
+        ("ready", "A", None, "a@example.org", None, "ready"),
+    ]
+    assert [store.read(name).count() for name in ("send_offer_cross_sell", retail_offers.HELD_BACK)] == [1, 3]
+
+
+def test_the_budget_redeems_each_offer_once_at_its_usual_value(spark, example_tables):
+    budget = offer_budget(spark, example_tables, RetailSettings(analysis_time=ANALYSIS_TIME, campaign=CAMPAIGN))
+    assert rows_of(budget) == [
+        ("offer_average_check_by_count", "1", "Dairy", 2, 2, 15 + 10, 0.75),
+        ("offer_average_check_by_period", "1", "Dairy", 1, 1, 15, 0.75),
+        ("offer_cross_sell", "1", "Dairy", 1, 1, 20, 2),
+        ("offer_cross_sell", "2", "Bread", 1, 1, (10 + 5) / 2, 1.5),
+        ("offer_visit_frequency", "1", "Dairy", 1, 1, 15, 1.5),
+    ]
 
 
 def test_missing_files_and_an_ambiguous_analysis_time_are_refused(spark, tmp_path):

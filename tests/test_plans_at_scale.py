@@ -7,14 +7,16 @@ from datetime import date
 import pytest
 
 from tallyworks.registry import QUERIES
+from tallyworks.retail import cleaning
 from tallyworks.school.settings import STANDARD
+from tallyworks.sources.scratch import materialize
 from tests.support import executed_plan, physical_plan, session_with
 
 # Reports that are one lazy plan, and the most shuffles each may take when nothing fits a broadcast.
 SHUFFLE_BUDGETS = {
     "customer_metrics": 4,
     "purchase_history": 11,
-    "groups_view": 13,
+    "groups_view": 12,
     "group_churn": 12,
     "receipt_reconciliation": 3,
     "check_outcomes": 2,
@@ -65,3 +67,15 @@ def test_one_days_report_reads_only_that_day(huge, small_tables):
 def test_both_rankings_of_stores_share_one_scan_of_the_receipts(huge, small_tables):
     plan = executed_plan(QUERIES["primary_store"](huge, small_tables))
     assert plan.count("receipts.parquet") == 1
+
+
+def test_cross_selling_parses_the_lines_once(huge, small_tables, monkeypatch):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(cleaning, "materialize", noting_plan)
+    plans.append(physical_plan(QUERIES["offer_cross_sell"](huge, small_tables)))
+    assert [sum(plan.count(f"{table}.parquet") for plan in plans) for table in ("receipt_lines", "receipts")] == [1, 1]
