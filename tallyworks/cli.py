@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.configuration import Configuration
 from tallyworks.models.scoring import score_customers
-from tallyworks.plans import retail_load, retail_marts, retail_offers, review_batches, school_export, school_import
+from tallyworks.plans import (
+    retail_load,
+    retail_marts,
+    retail_offers,
+    retail_split_load,
+    review_batches,
+    school_export,
+    school_import,
+    school_run,
+)
 from tallyworks.registry import QUERIES, register_views, run_query
 from tallyworks.retail.cleaning import Retail
 from tallyworks.school.records import SOURCES, School
@@ -38,7 +47,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif args.output:
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=60)
+        _in_order(result, args.order_by).show(args.rows, truncate=60)
+
+
+def _in_order(result: DataFrame, order: str | None) -> DataFrame:
+    """Order rows for printing, by all columns unless told otherwise. Spark keeps only the top rows, without a sort."""
+    return result.sparkSession.sql(f"SELECT * FROM {{result}} ORDER BY {order or 'ALL'}", result=result)
 
 
 def _run(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
@@ -52,6 +66,8 @@ def _run(spark: SparkSession, args: Namespace, config: Configuration) -> DataFra
 
 def _load_retail(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
     """Load the shops' tab-separated files into a store, and account for every row."""
+    if retail_split_load.is_split(spark, args.files, config.retail_files):
+        return retail_split_load.load_split_files(spark, args.files, args.store, config.retail_files)
     return retail_load.load_files(Store(spark, args.store), args.files, config.retail_files)
 
 
@@ -96,8 +112,17 @@ def _close_reviews(spark: SparkSession, args: Namespace, config: Configuration)
     """Apply a Parquet batch of review calls to a store, which starts from the school's tables."""
     store = Store(spark, args.store)
     review_batches.start_from(store, args.tables)
-    calls = spark.read.schema(SCHEMAS["review_calls"]).parquet(args.calls)
-    return review_batches.close_review_batch(store, args.calls, calls)
+    return review_batches.close_review_batch(store, _calls(spark, args.calls))
+
+
+def _school(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
+    """Go from the school's files and review calls to its reports and a new export."""
+    calls, options = _calls(spark, args.calls), (config.school, args.with_ids, config.school_files)
+    return school_run.reconcile(spark, school_run.run_school_job(spark, args.files, calls, args.folder, *options))
+
+
+def _calls(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["review_calls"]).parquet(path)
 
 
 def _sql(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
@@ -134,6 +159,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--settings", metavar="FILE", help="TOML file of settings that differ from the defaults")
         command.add_argument("--output", metavar="FOLDER", help="new folder to write the whole result to as Parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to print when there is no --output")
+        command.add_argument("--order-by", metavar="SQL", help='the order of printed rows, for example "xp DESC"')
         return command
 
     run = add("run", _run, "name", "tables")
@@ -146,6 +172,7 @@ def _parser() -> ArgumentParser:
     add("score", _score, "tables", "store")
     for command, default in (
         (add("import-school", _import_school, "files", "store"), ["checks"]),
+        (add("school", _school, "files", "calls", "folder"), ["checks"]),
         (add("export-school", _export_school, "tables", "files"), list(SOURCES)),
     ):
         about = f"sources whose files have the id column (default: {' '.join(default)})"

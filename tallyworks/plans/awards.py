@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import union_all
+from tallyworks.operators.joins import lookup, union_all
 from tallyworks.school.experience import vet_awards
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
@@ -13,7 +13,10 @@ REJECTED = "rejected_awards"
 
 
 def route_awards(commit: Commit, awards: DataFrame, limits: DataFrame) -> None:
-    """Append each award to the one table or, with its reason, to the other."""
+    """Append each award to the one table or, with its reason, to the other, unless its ``log_id`` is in either."""
+    if ACCEPTED in commit.store:
+        judged = (commit.store.matching(table, awards, ["log_id"], span="log_id") for table in (ACCEPTED, REJECTED))
+        awards = lookup(awards, union_all(judged), ["log_id"], "anti")
     vetted = materialize(vet_awards(awards, limits))
     commit.append_all(
         {
@@ -23,9 +26,10 @@ def route_awards(commit: Commit, awards: DataFrame, limits: DataFrame) -> None:
     )
 
 
-def submit_awards(store: Store, batch: str, awards: DataFrame, limits: DataFrame) -> None:
-    """Route a named batch of awards, once however often it is given."""
-    store.apply_once(f"awards/{batch}", lambda commit: route_awards(commit, awards, limits))
+def submit_awards(store: Store, awards: DataFrame, limits: DataFrame) -> None:
+    """Route a batch of awards in a commit of its own."""
+    with store.commit() as commit:
+        route_awards(commit, awards, limits)
 
 
 def judged_awards(store: Store) -> DataFrame:

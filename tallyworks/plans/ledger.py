@@ -4,33 +4,45 @@ from pyspark.sql import DataFrame
 
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordering import highest_id, with_new_ids
+from tallyworks.plans.totals import RunningTotals
 from tallyworks.school import points
 from tallyworks.school.points import PAIR
-from tallyworks.school.records import School
+from tallyworks.school.records import CREDITED_STARTS, School
 from tallyworks.sources.store import Commit, Store
+from tallyworks.sources.tables import SCHOOL_SCHEMAS
 
 # One row per ordered pair, with its balance.
-BALANCES = "balances"
+BALANCES = RunningTotals("balances", PAIR, points.sum_by_pair)
 # The ledger as recorded, one row per link id.
 LEDGER = "ledger"
 
 
 def open_balances(store: Store, school: School) -> None:
     """Start the balances from the school's ledger, unless the store has them already."""
-    if BALANCES not in store:
+    if BALANCES.table not in store:
         with store.commit() as commit:
-            commit.upsert(BALANCES, points.opening_balances(school), PAIR)
+            BALANCES.reset(commit, points.opening_balances(school))
 
 
-def credit_transfers(commit: Commit, transfers: DataFrame) -> DataFrame:
-    """Add per-pair points to the balances, and return the new balances of those pairs."""
-    return commit.accumulate(BALANCES, transfers, PAIR, points.sum_by_pair)
+def admit_starts(commit: Commit, starts: DataFrame) -> DataFrame:
+    """Note the ``starts`` whose ``log_id`` is new to the store as credited, and return their points per pair.
 
+    If the store holds a school, its ``peer_links`` gain a ledger row for each of those pairs, so that
+    reports and exports see the points.
+    """
+    transfers = points.points_of(commit.append_unseen(CREDITED_STARTS, starts, ["log_id"], span="log_id"))
+    if "peer_links" in commit.store:
+        last_id = highest_id(commit.store.read("peer_links"), "link_id")
+        entries = transfers.toDF("peer1", "peer2", "points_amount")
+        links = with_new_ids(entries, SCHOOL_SCHEMAS["peer_links"], ["peer1", "peer2"], last_id, {"kind": "points"})
+        commit.append("peer_links", links)
+    return transfers
 
-def apply_point_transfers(store: Store, batch: str, reviews: DataFrame, checks: DataFrame) -> None:
-    """Credit the Starts in a named batch of peer-review log rows, once however often it is given."""
-    transfers = points.transfers(reviews, checks)
-    store.apply_once(f"transfers/{batch}", lambda commit: credit_transfers(commit, transfers))
+
+def apply_point_transfers(store: Store, reviews: DataFrame, checks: DataFrame) -> None:
+    """Credit the Starts among peer-review log rows, each once however often and wherever it is given."""
+    with store.commit() as commit:
+        BALANCES.upsert(commit, admit_starts(commit, points.paying_starts(reviews, checks)))
 
 
 def open_missing_pairs(store: Store, school: School) -> None:

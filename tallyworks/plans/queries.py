@@ -1,8 +1,8 @@
 """The batch jobs run on a folder of tables.
 
 Each writes to ``store``, by default a new one in the shared folder, and returns a result that is
-read back from there. To the jobs that apply calls, transfers or awards, the folder is one batch,
-which a store takes only once.
+read back from there. A store takes each call, review Start and award once, by its id, so the
+jobs that apply them can be given a folder again, under any name, and apply only what is new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,12 @@ from tallyworks.plans import (
     derived_tables,
     ledger,
     retail_marts,
+    retail_offers,
     review_batches,
     school_export,
     school_reports,
 )
+from tallyworks.retail import history, outreach
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.settings import RetailSettings
 from tallyworks.school import experience, points
@@ -36,6 +38,16 @@ def retail_refresh_marts(
     return retail_marts.control_totals(store)
 
 
+def offer_send_list(
+    spark: SparkSession, folder: str, settings: RetailSettings = RetailSettings(), store: Store | None = None
+) -> DataFrame:
+    """Give every offer its holder's name and usable contacts, and hold back those that cannot be delivered."""
+    source, store = Store(spark, folder), store or Store.for_run(spark, "send-lists")
+    holders = (source.read if source.tables() else parquet_tables(spark, folder))("card_holders")
+    offers = outreach.campaign_offers(history.with_stored_lines(Retail.open(spark, folder)), settings)
+    return retail_offers.write_send_lists(store, offers, holders)
+
+
 def peer_export_csv(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Export the school's ten sources as CSV, and list the records in the files."""
     store = store or Store.for_run(spark, "school-export")
@@ -68,15 +80,15 @@ def record_auto_reviews(spark: SparkSession, folder: str, store: Store | None =
 def review_batch_close(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Apply all calls with their points and awards, and report on the checks that they touched."""
     store, calls = _school_store_and_calls(spark, folder, store)
-    return review_batches.close_review_batch(store, folder, calls)
+    return review_batches.close_review_batch(store, calls)
 
 
 def apply_point_transfers(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Credit a point for every logged review Start, and show how each pair's balance changed."""
     school, store = School.open(spark, folder), store or Store.for_run(spark, "ledger")
     ledger.open_balances(store, school)
-    ledger.apply_point_transfers(store, folder, school.source("p2p"), school.checks)
-    return points.ledger_changes(points.opening_balances(school), store.read(ledger.BALANCES))
+    ledger.apply_point_transfers(store, school.uncredited_reviews(), school.checks)
+    return points.ledger_changes(points.opening_balances(school), ledger.BALANCES.read(store))
 
 
 def append_with_ids(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
@@ -90,7 +102,7 @@ def append_with_ids(spark: SparkSession, folder: str, store: Store | None = None
 def validate_xp(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Accept each award that is within its task's maximum and for a successful check; reject the rest."""
     school, store = School.open(spark, folder), store or Store.for_run(spark, "awards")
-    awards.submit_awards(store, folder, school.source("xp"), experience.award_limits(school))
+    awards.submit_awards(store, school.source("xp"), experience.award_limits(school))
     return awards.judged_awards(store)
 
 

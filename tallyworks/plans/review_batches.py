@@ -4,15 +4,13 @@ Each job publishes all its effects in one commit, together with the decision on
 that has a stored decision is never applied again, whichever batch it comes back in.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.operators.ordering import highest_id, with_new_ids
-from tallyworks.plans.ledger import credit_transfers, open_balances
-from tallyworks.school import experience, recording
+from tallyworks.plans.ledger import BALANCES, admit_starts, open_balances
+from tallyworks.school import experience, points, recording
 from tallyworks.school.outcomes import check_outcomes, succeeded
 from tallyworks.school.points import PAIR
 from tallyworks.school.recording import CALL_ORDER, OPENED
@@ -24,7 +22,8 @@ from tallyworks.sources.tables import SCHOOL_SCHEMAS
 
 DECISIONS = "call_decisions"
 QUARANTINE = "rejected_calls"
-BATCH_REPORTS = "batch_reports"
+# For each call that took effect when a batch was closed, its check as it then stood.
+EFFECTS = "call_effects"
 
 
 def start_from(store: Store, folder: str) -> None:
@@ -59,14 +58,15 @@ def record_reviews(store: Store, calls: DataFrame) -> None:
         _record(commit, school, _decide_new(store, calls, school))
 
 
-def close_review_batch(store: Store, batch: str, calls: DataFrame) -> DataFrame:
-    """Record a named batch, move its points and award the checks that it leaves successful.
+def close_review_batch(store: Store, calls: DataFrame) -> DataFrame:
+    """Record the calls that are new, move their points and award the checks that they leave successful.
 
-    Returns the batch's stored report, which has a row for each check that gained a log row.
+    Returns a row for each check that any of the ``calls`` added a log row to, now or in an earlier run.
     """
     open_balances(store, School(store.read))
-    store.apply_once(f"calls/{batch}", lambda commit: _close(commit, batch, calls))
-    return store.read(BATCH_REPORTS).where(F.col("batch") == batch).drop("batch")
+    with store.commit() as commit:
+        _close(commit, calls)
+    return _report(store, calls)
 
 
 def decisions(store: Store, stage: str) -> DataFrame:
@@ -74,16 +74,20 @@ def decisions(store: Store, stage: str) -> DataFrame:
     return store.read(DECISIONS).where(F.col("stage") == stage).drop("stage")
 
 
-def _close(commit: Commit, batch: str, calls: DataFrame) -> None:
-    spark, school = commit.store.spark, School(commit.store.read)
+def _close(commit: Commit, calls: DataFrame) -> None:
+    school = School(commit.store.read)
     decided = _decide_new(commit.store, calls, school)
-    transfers = decided.where(F.col("result") == OPENED).groupBy(*PAIR).agg(F.count("*").alias("points_amount"))
-    checks, balances = run_concurrently(
-        spark, [partial(materialize, _touched_checks(decided, school)), partial(credit_transfers, commit, transfers)]
-    )
-    report = _batch_report(checks, balances).withColumn("batch", F.lit(batch))
-    record_with_awards = partial(_record, commit, school, decided, _accepted_awards(checks))
-    run_concurrently(spark, [record_with_awards, partial(commit.append, BATCH_REPORTS, report)])
+    checks = materialize(_touched_checks(decided, school))
+    batch = (commit.store.mark(EFFECTS) or 0) + 1
+    commit.set_mark(EFFECTS, batch)
+
+    def record_with_points() -> None:
+        logged = _record(commit, school, decided, _accepted_awards(checks))
+        BALANCES.upsert(commit, admit_starts(commit, points.paying_starts(logged.where("stage = 'p2p'"), checks)))
+
+    effects = lookup(decided.select("call_id", "stage", "result", "checking_peer", "check_id"), checks, ["check_id"])
+    effects = effects.withColumn("batch", F.lit(batch))
+    run_concurrently(commit.store.spark, [record_with_points, lambda: commit.append(EFFECTS, effects, span="call_id")])
 
 
 def _screen_new(store: Store, calls: DataFrame, school: School) -> DataFrame:
@@ -101,39 +105,29 @@ def _decide_new(store: Store, calls: DataFrame, school: School) -> DataFrame:
     return union_all([recording.invalid_calls(screened), peer_reviews, materialize(auto_tests)])
 
 
-def _record(commit: Commit, school: School, decided: DataFrame, *more_entries: DataFrame) -> None:
-    """Write the effects of the calls. Log ids follow call order, and any further entries come last."""
+def _record(commit: Commit, school: School, decided: DataFrame, *more_entries: DataFrame) -> DataFrame:
+    """Write the effects of the calls, and return the new log rows: in call order, then any further entries."""
 
-    def append_log() -> None:
+    def append_log() -> DataFrame:
         entries = union_all([recording.log_entries(decided), *more_entries])
         order = [*(F.asc_nulls_last(column) for column in CALL_ORDER), "check_id"]
         last_id = highest_id(school.log, "log_id")
-        commit.append("check_log", with_new_ids(entries, SCHOOL_SCHEMAS["check_log"], order, last_id))
+        return commit.append("check_log", with_new_ids(entries, SCHOOL_SCHEMAS["check_log"], order, last_id))
 
     other_tables = {
         "task_checks": recording.opened_checks(decided),
         DECISIONS: decided.select("call_id", "stage", "result", "check_id"),
         QUARANTINE: decided.dropna(subset="reason").drop("check_id"),
     }
-    run_concurrently(commit.store.spark, [append_log, lambda: commit.append_all(other_tables)])
+    return run_concurrently(commit.store.spark, [append_log, lambda: commit.append_all(other_tables)])[0]
 
 
 def _touched_checks(decided: DataFrame, school: School) -> DataFrame:
     """The checks that the calls add log rows to, as they stand afterwards."""
     entries = recording.log_entries(decided)
-    stage, is_opening = F.col("stage"), F.col("result") == OPENED
-    activity = (
-        decided.dropna(subset="check_id")
-        .groupBy("check_id")
-        .agg(
-            F.bool_or(is_opening).alias("is_new"),
-            F.max(F.when(is_opening, F.col("checking_peer"))).alias("opened_by"),
-            F.count_if(stage == "p2p").alias("p2p_rows_added"),
-            F.count_if(stage == "auto").alias("auto_rows_added"),
-        )
-    )
-    checks = union_all([school.checks, recording.opened_checks(decided)]).join(activity, "check_id")
-    log = union_all([lookup(school.log, activity, ["check_id"], "semi"), entries])
+    touched = entries.select("check_id").distinct()
+    checks = union_all([school.checks, recording.opened_checks(decided)]).join(touched, "check_id")
+    log = union_all([lookup(school.log, touched, ["check_id"], "semi"), entries])
     outcomes = check_outcomes(school.with_tables({"task_checks": checks, "check_log": log}))
     return lookup(outcomes, school.tasks, ["task"], "left").select(
         *checks.columns, "outcome", "max_xp", (succeeded() & (F.col("awards") == 0)).alias("award_due")
@@ -147,17 +141,19 @@ def _accepted_awards(checks: DataFrame) -> DataFrame:
     return vetted.where("accepted").select("check_id", F.lit("xp").alias("stage"), "xp_amount")
 
 
-def _batch_report(checks: DataFrame, balances: DataFrame) -> DataFrame:
-    pair_points = balances.select(*PAIR, "points_amount").toDF("opened_by", "peer", "pair_points")
-    return lookup(checks, pair_points, ["opened_by", "peer"], "left").select(
-        "check_id",
-        "peer",
-        "task",
-        "check_date",
-        "is_new",
-        "p2p_rows_added",
-        "auto_rows_added",
-        "outcome",
-        F.when(F.col("award_due"), F.col("max_xp")).alias("xp_awarded"),
-        "pair_points",
+def _report(store: Store, calls: DataFrame) -> DataFrame:
+    stage, is_opening = F.col("stage"), F.col("result") == OPENED
+    checks = (
+        store.matching(EFFECTS, calls, ["call_id"], span="call_id")
+        .groupBy("check_id", "peer", "task", "check_date")
+        .agg(
+            F.bool_or(is_opening).alias("is_new"),
+            F.count_if(stage == "p2p").alias("p2p_rows_added"),
+            F.count_if(stage == "auto").alias("auto_rows_added"),
+            F.max_by("outcome", "batch").alias("outcome"),
+            F.max(F.when(F.col("award_due"), F.col("max_xp"))).alias("xp_awarded"),
+            F.max(F.when(is_opening, F.col("checking_peer"))).alias("opened_by"),
+        )
     )
+    pair_points = BALANCES.read(store).select(*PAIR, "points_amount").toDF("opened_by", "peer", "pair_points")
+    return lookup(checks, pair_points, ["opened_by", "peer"], "left").select(*checks.columns[:-1], "pair_points")

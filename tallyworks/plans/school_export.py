@@ -1,8 +1,8 @@
 """Exporting the school's ten sources as CSV files that read back without loss."""
 
-from collections.abc import Collection, Mapping
+import re
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from tallyworks.operators.joins import union_all
 from tallyworks.school.records import SOURCES, School, Source
 from tallyworks.session import run_concurrently
 from tallyworks.sources.delimited import CSV, Layout, read_delimited, write_delimited
-from tallyworks.sources.store import Store
+from tallyworks.sources.files import Folder
 
-_CURRENT_EXPORT = "current_export"
+# This file says whether the folder holds one whole export.
+STATE_FILE, _COMPLETE, _REPLACING = "_export_state", "complete\n", "replacing\n"
 
 
 def as_text(records: DataFrame) -> DataFrame:
@@ -27,38 +28,39 @@ def as_text(records: DataFrame) -> DataFrame:
 def export_csv(
     spark: SparkSession, school: School, folder: str, with_ids: Collection[str] = tuple(SOURCES), layout: Layout = CSV
 ) -> str:
-    """Write one subfolder of CSV files per source, and return the folder that holds the ten.
+    """Write each source as numbered CSV files in ``<folder>/<source>``, and return the folder.
 
-    The files take the place of any earlier export to ``folder`` once all of them are complete.
+    All files are staged first, and only then take the place of an earlier export's. No path is removed:
+    a numbered file that is no longer needed keeps just its header, and other files are left alone.
     Sources that are not ``with_ids`` go without their id column and in its order, so that an
     import numbers them in the same sequence.
     """
-    export = f"export-{uuid4().hex}"
-
-    def write(source: Source) -> None:
-        records = school.source(source.name)
-        if source.name not in with_ids:
-            records = records.orderBy(source.key).select(*source.fields)
-        write_delimited(as_text(records), f"{folder}/{export}/{layout.name_of(source.name)}", layout)
-
-    with Store(spark, folder).commit() as commit:
-        run_concurrently(spark, [partial(write, source) for source in SOURCES.values()])
-        commit.set_mark(_CURRENT_EXPORT, export)
-    return f"{folder}/{export}"
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """Where the latest complete export to ``folder`` is."""
-    name = Store(spark, folder).mark(_CURRENT_EXPORT)
-    if name is None:
+    root = Folder(spark, folder)
+    columns = {name: source.columns if name in with_ids else source.fields for name, source in SOURCES.items()}
+    with root.temporary_child("_staging") as staging:
+
+        def stage(source: Source) -> None:
+            records = school.source(source.name)
+            if source.name not in with_ids:
+                records = records.orderBy(source.key)
+            write_delimited(as_text(records.select(*columns[source.name])), f"{staging}/{source.name}", layout)
+
+        run_concurrently(spark, [partial(stage, source) for source in SOURCES.values()])
+        root.write_text(STATE_FILE, _REPLACING)
+        for name in SOURCES:
+            staged, target = Folder(spark, f"{staging}/{name}"), Folder(spark, f"{folder}/{layout.name_of(name)}")
+            _put_in_place(staged, target, columns[name], layout)
+        root.write_text(STATE_FILE, _COMPLETE)
+    return folder
+
+
+def read_export(spark: SparkSession, folder: str, names: Collection[str] = tuple(SOURCES)) -> dict[str, DataFrame]:
+    """The text records of the named sources in a complete export that was made with all ids."""
+    root = Folder(spark, folder)
+    if STATE_FILE not in root.names() or root.read_text(STATE_FILE) != _COMPLETE:
         raise FileNotFoundError(f"{folder} holds no complete export")
-    return f"{folder}/{name}"
-
-
-def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The text records of each source in the latest export to ``folder``, made with all ids."""
-    path = current_export(spark, folder)
-    return {name: read_delimited(spark, f"{path}/{name}", source.columns, CSV) for name, source in SOURCES.items()}
+    reads = [partial(read_delimited, spark, f"{folder}/{name}", SOURCES[name].columns, CSV) for name in names]
+    return dict(zip(names, run_concurrently(spark, reads), strict=True))
 
 
 def list_records(text_sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,3 +73,14 @@ def list_records(text_sources: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, records in text_sources.items()
     )
+
+
+def _put_in_place(staged: Folder, target: Folder, columns: Sequence[str], layout: Layout) -> None:
+    parts = [name for name in staged.names() if name.startswith("part-")]
+    numbered = [f"part-{number:06d}{layout.suffix}" for number in range(len(parts))]
+    for part, name in zip(parts, numbered, strict=True):
+        staged.move(part, target, name)
+    header = layout.separator.join(columns) + layout.line_ending if layout.header else ""
+    for name in set(target.names()) - set(numbered):
+        if re.fullmatch(rf"part-\d{{6}}{re.escape(layout.suffix)}", name):
+            target.write_text(name, header)

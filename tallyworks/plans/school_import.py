@@ -5,10 +5,13 @@ stretch of a file that one task reads, have consecutive positions. A single offs
 turns positions into ids, so records are numbered in file order without being sorted or shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
@@ -19,16 +22,29 @@ from tallyworks.operators.quality import Rule, passes, violations
 from tallyworks.school import quality
 from tallyworks.school.records import SOURCES, Source
 from tallyworks.session import run_concurrently
-from tallyworks.sources.delimited import CSV, FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, read_delimited
+from tallyworks.sources.delimited import CSV, FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, read_lines, read_with_origin
+from tallyworks.sources.files import Folder
 from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
 
 QUARANTINE = "rejected_records"
 ORPHANS = "orphans"
+IMPORTED_FILES = "imported_files"
 
 _CHUNK = ("source", "file", "first_byte")
-# Spark gives a file's name with percent escapes.
-_FILE_NAME = "url_decode(replace(file, '+', '%2B'))"
+# Spark gives a file's address with percent escapes.
+_FILE_PATH = "url_decode(replace(file, '+', '%2B'))"
+
+
+class DeliveredFile(NamedTuple):
+    """A file of a source: its address, size and time, its ``name`` within the source, and a digest of its lines."""
+
+    source: str
+    file: str
+    size: int
+    modified: int
+    name: str
+    digest: int
 
 
 class _Staged(NamedTuple):
@@ -44,34 +60,71 @@ def import_csv(
     folder: str,
     with_ids: Collection[str] = ("checks",),
     layout: Layout = CSV,
-    delivery: str | None = None,
+    delivery: str = "",
 ) -> None:
-    """Import the files in ``folder``, unless that ``delivery``, by default the folder, is in already.
+    """Import the files in ``folder`` that the store does not have yet; see ``unseen_files``.
 
     Any source may be absent. Files of the sources ``with_ids`` start with the id column. Records
-    of the others are numbered in the order of file name and line, after the source's highest id
+    of the others are numbered in the order of file path and line, after the source's highest id
     so far.
 
     Records that break a rule go to ``QUARANTINE`` and take no id. Those that point nowhere do
     load, and ``ORPHANS`` lists what is unmatched after the delivery.
     """
-    delivery = delivery or folder.rstrip("/")
-
-    def write(commit: Commit) -> None:
-        _store_delivery(commit, delivery, _stage_files(store.spark, folder, with_ids, layout))
-
-    store.apply_once(f"delivery/{delivery}", write)
-
-
-def _stage_files(spark: SparkSession, folder: str, with_ids: Collection[str], layout: Layout) -> dict[str, _Staged]:
-    stagings = {}
-    for name, source in SOURCES.items():
-        if path := layout.locate(spark, folder, name):
-            columns = source.columns if name in with_ids else source.fields
-            stagings[name] = partial(_stage, source, read_delimited(spark, path, columns, layout))
-    if not stagings:
+    spark, files = store.spark, unseen_files(store, folder, layout, delivery)
+    if not files:
+        return
+
+    def stage(name: str) -> _Staged:
+        source, is_new = SOURCES[name], F.col("file").isin([new.file for new in files if new.source == name])
+        columns = source.columns if name in with_ids else source.fields
+        return _stage(source, read_with_origin(spark, layout.require(spark, folder, name), columns, layout, is_new))
+
+    names, number = sorted({new.source for new in files}), (store.mark(IMPORTED_FILES) or 0) + 1
+    staged = run_concurrently(spark, [partial(stage, name) for name in names])
+    records = pa.Table.from_pylist([new._asdict() | {"delivery": delivery, "number": number} for new in files])
+    with store.commit() as commit:
+        _store_delivery(commit, delivery or folder, dict(zip(names, staged, strict=True)))
+        commit.append(IMPORTED_FILES, spark.createDataFrame(records).coalesce(1))
+        commit.set_mark(IMPORTED_FILES, number)
+
+
+def unseen_files(store: Store, folder: str, layout: Layout = CSV, delivery: str = "") -> list[DeliveredFile]:
+    """The files in ``folder`` that are still to be imported.
+
+    A file is known by its full address, size and modification time, so one that is rewritten is a new
+    file. But if all files of an earlier import turn up again with the same names and lines, wherever
+    that is, they are taken for a copy. To load equal files anew, give them another ``delivery`` name.
+    """
+    spark = store.spark
+    paths = {name: path for name in SOURCES if (path := layout.locate(spark, folder, name))}
+    if not paths:
         raise FileNotFoundError(f"{folder} holds none of the sources {', '.join(SOURCES)}")
-    return dict(zip(stagings, run_concurrently(spark, stagings.values()), strict=True))
+    imported = store.read(IMPORTED_FILES).collect() if IMPORTED_FILES in store else []
+    known = {(old.file, old.size, old.modified) for old in imported}
+    listings = run_concurrently(spark, [partial(_unknown_files, spark, *source, known) for source in paths.items()])
+    files = {(new.source, new.name, new.size, new.digest): new for listing in listings for new in listing}
+
+    contents = defaultdict(set)
+    for old in imported:
+        if old.delivery == delivery:
+            contents[old.number].add((old.source, old.name, old.size, old.digest))
+    copies = set().union(*(earlier for earlier in contents.values() if earlier <= files.keys()))
+    return [new for content, new in files.items() if content not in copies]
+
+
+def _unknown_files(spark: SparkSession, source: str, path: str, known: Collection[tuple]) -> list[DeliveredFile]:
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.*")
+    listed = listing.selectExpr("file_path", "file_size", "unix_millis(file_modification_time)").collect()
+    if not (unknown := [file for file in listed if file not in known]):
+        return []
+    lines = read_lines(spark, path).where(F.col("file").isin([file.file_path for file in unknown]))
+    digests = dict(lines.groupBy("file").agg(F.sum(F.hash("line"))).collect())
+    root = Folder(spark, path).uri()
+    return [
+        DeliveredFile(source, *file, unquote(file.file_path).removeprefix(root), digests.get(file.file_path, 0))
+        for file in unknown
+    ]
 
 
 def _store_delivery(commit: Commit, delivery: str, staged: dict[str, _Staged]) -> None:
@@ -79,7 +132,8 @@ def _store_delivery(commit: Commit, delivery: str, staged: dict[str, _Staged]) -
     store = commit.store
     placed = union_all(part.records.select(*_CHUNK, "position", "fault") for part in staged.values())
     offsets = materialize(_chunk_offsets(placed))
-    rejected = placed.where("fault.record IS NOT NULL").selectExpr("source", f"{_FILE_NAME} AS file", "fault.*")
+    file_name = f"substring_index({_FILE_PATH}, '/', -1) AS file"
+    rejected = placed.where("fault.record IS NOT NULL").selectExpr("source", file_name, "fault.*")
 
     appends = [partial(_append, commit, source, staged.get(name), offsets) for name, source in SOURCES.items()]
     quarantine = partial(commit.append, QUARANTINE, rejected.withColumn("delivery", F.lit(delivery)))
@@ -99,9 +153,9 @@ def _stage(source: Source, text: DataFrame) -> _Staged:
     names = [field.name for field in fields]
     typed = text.selectExpr(
         f"'{source.name}' AS source",
-        "_metadata.file_name AS file",
-        "_metadata.file_block_start AS first_byte",
-        "struct(*) AS text",
+        "file",
+        "first_byte",
+        f"struct({', '.join(names)}, {UNSPLIT_RECORD}) AS text",
         UNSPLIT_RECORD,
         *(f"{_parse(field)} AS {field.name}" for field in fields),
     )
@@ -134,7 +188,7 @@ def _parse(field: StructField) -> str:
 def _chunk_offsets(placed: DataFrame) -> DataFrame:
     """Per chunk, the ``shift`` from a record's position to its number, from 1, within its source."""
     chunks = placed.groupBy(*_CHUNK).agg(F.count("position").alias("size"), F.min("position").alias("start"))
-    last_number = F.sum("size").over(Window.partitionBy("source").orderBy(F.expr(_FILE_NAME), "first_byte"))
+    last_number = F.sum("size").over(Window.partitionBy("source").orderBy(F.expr(_FILE_PATH), "first_byte"))
     return chunks.select(*_CHUNK, (last_number - F.col("size") + 1 - F.col("start")).alias("shift"))
 
 

@@ -1,0 +1,48 @@
+"""A stored aggregate that small batches can add to without reading it."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tallyworks.sources.store import Commit, Store
+
+# Deltas wait until there is one for about this many stored rows.
+ROWS_PER_DELTA = 16
+
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """A ``table`` with one row per key; ``combine`` folds several partial rows of a key into one."""
+
+    table: str
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+
+    @property
+    def deltas(self) -> str:
+        """The table of partial rows that are not folded in yet."""
+        return f"{self.table}_deltas"
+
+    def read(self, store: Store) -> DataFrame:
+        """The current totals, waiting deltas included."""
+        totals = store.read(self.table)
+        return self.combine(totals.unionByName(store.read(self.deltas))) if store.mark(self.deltas) else totals
+
+    def reset(self, commit: Commit, totals: DataFrame) -> None:
+        """Start afresh from the given totals."""
+        stored = commit.replace(self.table, totals, self.keys)
+        commit.replace(self.deltas, stored.limit(0))
+        commit.set_mark(self.table, stored.count())
+        commit.set_mark(self.deltas, 0)
+
+    def upsert(self, commit: Commit, partial: DataFrame) -> None:
+        """Add one partial row per key to the table at once. This scans the table."""
+        commit.accumulate(self.table, partial, self.keys, self.combine)
+
+    def add(self, commit: Commit, partial: DataFrame) -> None:
+        """Append partial rows as deltas, and fold the deltas in once they are many enough to pay for the scan."""
+        waiting = (commit.store.mark(self.deltas) or 0) + commit.append(self.deltas, partial).count()
+        commit.set_mark(self.deltas, waiting)
+        if waiting and waiting * ROWS_PER_DELTA >= (commit.store.mark(self.table) or 0):
+            self.reset(commit, self.combine(commit.read(self.table).unionByName(commit.read(self.deltas))))

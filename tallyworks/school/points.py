@@ -20,20 +20,25 @@ def sum_by_pair(entries: DataFrame) -> DataFrame:
 
 
 def opening_balances(school: School) -> DataFrame:
-    """Each pair's balance before any of the logged reviews."""
+    """Each pair's balance in the ledger, before any of the reviews that are not credited yet."""
     return sum_by_pair(ledger_rows(school))
 
 
-def transfers(reviews: DataFrame, checks: DataFrame) -> DataFrame:
-    """The points that the Start rows among the peer-review log rows ``reviews`` move, per pair."""
+def paying_starts(reviews: DataFrame, checks: DataFrame) -> DataFrame:
+    """The ``log_id`` and pair of each Start among the peer-review log rows ``reviews`` that moves a point."""
     starts = reviews.where(F.col("status") == START).dropna(subset="checking_peer")
-    return _count_by_pair(starts, checks)
+    return _with_checked_peer(starts, checks).select("log_id", *PAIR)
+
+
+def points_of(reviews: DataFrame) -> DataFrame:
+    """One point for each row, per pair."""
+    return reviews.groupBy(*PAIR).agg(F.count("*").alias("points_amount"))
 
 
 def derive_ledger(school: School) -> DataFrame:
     """The ledger rebuilt from the log alone: a point for each check that a peer had a hand in."""
     reviews = school.source("p2p").select("check_id", "checking_peer").dropna().distinct()
-    return _count_by_pair(reviews, school.checks)
+    return points_of(_with_checked_peer(reviews, school.checks))
 
 
 def ledger_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -85,7 +90,8 @@ def net_points(entries: DataFrame) -> DataFrame:
 
 def current_balances(school: School) -> DataFrame:
     """``net_points`` of the ledger and of all the transfers logged since."""
-    return net_points(union_all([ledger_rows(school), transfers(school.source("p2p"), school.checks)]))
+    transfers = points_of(paying_starts(school.uncredited_reviews(), school.checks))
+    return net_points(union_all([ledger_rows(school), transfers]))
 
 
 def points_change(school: School) -> DataFrame:
@@ -103,9 +109,9 @@ def _amount() -> Column:
     return F.coalesce("points_amount", F.lit(0))
 
 
-def _count_by_pair(reviews: DataFrame, checks: DataFrame) -> DataFrame:
+def _with_checked_peer(reviews: DataFrame, checks: DataFrame) -> DataFrame:
     reviewed = checks.select("check_id", F.col("peer").alias("checked_peer"))
-    return lookup(reviews, reviewed, ["check_id"]).groupBy(*PAIR).agg(F.count("*").alias("points_amount"))
+    return lookup(reviews, reviewed, ["check_id"])
 
 
 def _for_every_peer(school: School, figures: DataFrame) -> DataFrame:

@@ -89,16 +89,21 @@ def decide_auto_tests(screened: DataFrame, peer_reviews: DataFrame, school: Scho
     return _decided(steps.where(is_test), F.col("previous"), F.lit(ATTACHED), "no_passed_review")
 
 
-def match_reviews(calls: DataFrame) -> DataFrame:
-    """One row per Start among valid ``p2p`` calls, with what the review's next call made of it.
+def starts_with_next_call(calls: DataFrame) -> DataFrame:
+    """The Starts among valid ``p2p`` calls, each with the ``next`` call of the same two peers and task."""
+    newest_first = [F.desc(column) for column in CALL_ORDER]
+    steps = with_previous(calls, REVIEW, newest_first, F.struct("status", *CALL_ORDER), "next")
+    return steps.where(F.col("status") == START)
+
+
+def describe_reviews(starts: DataFrame) -> DataFrame:
+    """What its next call made of each Start.
 
     A verdict finishes the review, another Start abandons it, and without a next call it is open.
     """
-    newest_first = [F.desc(column) for column in CALL_ORDER]
-    steps = with_previous(calls, REVIEW, newest_first, F.struct("status", *CALL_ORDER), "next")
     finished = F.col("next.status") != START
     status = F.when(finished, F.col("next.status")).when(~finished, "Abandoned").otherwise("Open")
-    return steps.where(F.col("status") == START).select(
+    return starts.select(
         "call_id",
         *REVIEW,
         F.col("called_at").alias("started_at"),

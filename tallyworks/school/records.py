@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import union_all
+from tallyworks.operators.joins import lookup, union_all
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import SCHOOL_SCHEMAS, TableReader, parquet_tables
 
@@ -16,6 +16,8 @@ from tallyworks.sources.tables import SCHOOL_SCHEMAS, TableReader, parquet_table
 START, SUCCESS, FAILURE = "Start", "Success", "Failure"
 STATUSES = (START, SUCCESS, FAILURE)
 ENTRY, EXIT = 1, 2
+# The stored table of the review Starts whose points have been transferred.
+CREDITED_STARTS = "credited_starts"
 
 
 @dataclass(frozen=True)
@@ -66,17 +68,18 @@ TABLES = tuple(dict.fromkeys(source.table for source in SOURCES.values()))
 
 
 class School:
-    """One state of the school's tables."""
+    """One state of the school's tables. ``credited`` has the ``log_id`` of the Starts that its ledger includes."""
 
-    def __init__(self, read: TableReader):
+    def __init__(self, read: TableReader, credited: DataFrame | None = None):
         self.table = cache(read)
+        self._credited = credited
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "School":
         """The school in a folder of Parquet tables, or in a store of recorded reviews or CSV imports."""
         store = Store(spark, folder)
         if "task_checks" in store:
-            return cls(store.read)
+            return cls(store.read, store.read(CREDITED_STARTS) if CREDITED_STARTS in store else None)
         if "checks" in store:
             return cls.from_sources(store.read)
         return cls(parquet_tables(spark, folder))
@@ -97,12 +100,17 @@ class School:
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "School":
         """The same school with some tables replaced."""
-        return School(lambda name: tables[name] if name in tables else self.table(name))
+        return School(lambda name: tables[name] if name in tables else self.table(name), self._credited)
 
     def source(self, name: str) -> DataFrame:
         """The records of one of the ``SOURCES``."""
         return SOURCES[name].select_from(self.table(SOURCES[name].table))
 
+    def uncredited_reviews(self) -> DataFrame:
+        """The peer-review log rows, without the Starts whose points are in the ledger already."""
+        reviews = self.source("p2p")
+        return reviews if self._credited is None else lookup(reviews, self._credited, ["log_id"], "anti")
+
     @property
     def peers(self) -> DataFrame:
         return self.table("peers").withColumnRenamed("nickname", "peer")

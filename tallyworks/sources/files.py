@@ -17,7 +17,9 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
+        self._to_path = self._hadoop.Path
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,15 +47,27 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Refuses to replace an existing one."""
-        draft = self._to_path(self._path, f"draft-{uuid4().hex}")
-        target = self._to_path(self._path, name)
-        stream = self._fs.create(draft, False)
+        draft, target = f"draft-{uuid4().hex}", self._to_path(self._path, name)
+        self.write_text(draft, text)
+        if self._fs.exists(target) or not self._fs.rename(self._to_path(self._path, draft), target):
+            raise FileExistsError(target.toString())
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make the text the whole content of a small file."""
+        stream = self._fs.create(self._to_path(self._path, name), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(target.toString())
+
+    def move(self, name: str, folder: "Folder", new_name: str) -> None:
+        """Make a file of this folder the content of ``new_name`` in another folder of the same file system."""
+        rename = getattr(self._hadoop, "Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._fs.mkdirs(folder._path)
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._to_path(self.uri(), name), self._to_path(folder.uri(), new_name), options)
 
     def child_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""

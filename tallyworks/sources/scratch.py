@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,15 +17,14 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder. Only a local session may name none, and then gets one until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_folder().name}"
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
@@ -64,3 +64,8 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
     return materialize(observed), observation.get
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tallyworks-", ignore_cleanup_errors=True)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyworks.plans import school_import
-from tallyworks.plans.school_export import current_export, export_csv
+from tallyworks.plans.school_export import export_csv
 from tallyworks.plans.school_import import import_csv
 from tallyworks.school.records import SOURCES, TABLES, School
 from tallyworks.sources.delimited import CSV
@@ -26,16 +26,35 @@ def test_an_export_imports_back_to_the_same_school(spark, tmp_path):
         assert_same_frames(imported.table(table), original.table(table))
 
 
-def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
+def test_only_a_complete_export_replaces_the_files_of_the_one_before(spark, tmp_path):
+    many = school(spark, peer_links=[(link, "friend", "old", "old") for link in range(50)])
     friends = school(spark, peer_links=[(9, "friend", "a", "b"), (2, "friend", "c", "d")])
-    layout = replace(CSV, names={"friend": "friends"})
-    export_csv(spark, school(spark), str(tmp_path))
-    latest = export_csv(spark, friends, str(tmp_path), with_ids=(), layout=layout)
-    with stopped_before_commit():
-        export_csv(spark, school(spark), str(tmp_path))
-    assert current_export(spark, str(tmp_path)) == latest
-    assert [file.read_text() for file in Path(latest).glob("friends/*.csv")] == ["peer1,peer2\nc,d\na,b\n"]
-    assert [file.read_text() for file in Path(latest).glob("xp/*.csv")] == ["check_id,xp_amount\n"]
+    broken = many.with_tables({"peers": spark.range(1).selectExpr("raise_error('stop') nickname", "null birthday")})
+    layout, folder = replace(CSV, names={"friend": "friends"}), write_files(tmp_path, {"xp/_notes.txt": "mine"})
+    export_csv(spark, many.with_tables({"peer_links": many.table("peer_links").repartition(3)}), folder, layout=layout)
+    export_csv(spark, friends, folder, with_ids=(), layout=layout)
+    with pytest.raises(Exception, match="stop"):
+        export_csv(spark, broken, folder, layout=layout)
+
+    texts = [file.read_text() for file in sorted(tmp_path.glob("friends/*.csv"))]
+    assert texts == ["peer1,peer2\nc,d\na,b\n", "peer1,peer2\n", "peer1,peer2\n"]
+    assert rows_of(spark.read.csv(f"{folder}/friends", header=True)) == [("a", "b"), ("c", "d")]
+    assert [file.read_text() for file in tmp_path.glob("xp/*.csv")] == ["check_id,xp_amount\n"]
+    assert not any(b"old" in file.read_bytes() for file in tmp_path.rglob("*.csv"))
+    assert Path(folder, "xp/_notes.txt").read_text() == "mine"
+
+
+def test_new_files_in_a_known_folder_load_and_a_copy_elsewhere_does_not(spark, tmp_path):
+    def load(folder, files, **options):
+        import_csv(Store(spark, f"{tmp_path}/store"), write_files(tmp_path / folder, files), **options)
+        return rows_of(Store(spark, f"{tmp_path}/store").read("xp"), "log_id", "check_id")
+
+    first = {"xp/day=1/part.csv": "check,xp\n1,0\n2,0\n", "xp/day=2/part.csv": "check,xp\n3,0\n4,0\n"}
+    equal_file = {"xp/day=3/part.csv": first["xp/day=2/part.csv"]}
+    assert load("in box", first) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert load("in box", equal_file)[4:] == [(5, 3), (6, 4)]
+    assert len(load("copy", first | equal_file)) == 6
+    assert len(load("again", first, delivery="meant as new")) == 10
 
 
 def test_ids_continue_over_deliveries_and_bad_records_take_none(spark, tmp_path):
@@ -80,7 +99,7 @@ def test_a_file_that_many_tasks_read_is_still_numbered_in_line_order(spark, tmp_
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1024"})
     files = write_files(tmp_path / "files", {"xp.csv": "check,xp\n" + "".join(f"{i},0\n" for i in range(1, 2001))})
     store = Store(session, f"{tmp_path}/store")
-    import_csv(store, files, layout=replace(CSV, multiline=False))
+    import_csv(store, files)
     assert rows_of(store.read("xp")) == [(i, i, 0) for i in range(1, 2001)]
 
 

@@ -1,43 +1,45 @@
-from datetime import date
-
 import pytest
 
 from tallyworks.plans import ledger, queries, review_batches, school_reports
+from tallyworks.plans.school_export import export_csv
+from tallyworks.plans.school_run import reconcile, run_school_job
+from tallyworks.school.queries import peer_scorecard, points_change
 from tallyworks.school.records import School
 from tallyworks.sources.store import Store
-from tests.examples import EVENING_CALLS, MORNING_CALLS, SCHOOL
-from tests.support import rows_of, school, stopped_before_commit, table
+from tests.examples import EVENING_CALLS, MORNING_CALLS, SCHOOL, day
+from tests.support import rows_of, school, stopped_before_commit, table, write_files, write_tables
 
-DAY = date(2022, 10, 1)
+DAY = day("06-04")
 LAST_LOG_ID = max(row[0] for row in SCHOOL["check_log"])
 
 
-def test_a_review_spans_batches_and_no_call_is_applied_twice(spark, tmp_path, example_tables):
-    def close(batch, calls):
-        store = Store(spark, str(tmp_path))
-        review_batches.start_from(store, example_tables)
-        return rows_of(review_batches.close_review_batch(store, batch, table(spark, "review_calls", calls)))
+def test_a_review_spans_batches_and_no_call_is_applied_twice(spark, tmp_path):
+    def close(folder):
+        return rows_of(queries.review_batch_close(spark, folder, Store(spark, f"{tmp_path}/store")))
 
-    assert close("morning", MORNING_CALLS) == [
-        (8, "p7", "C2", DAY, True, 1, 0, "Pending", None, 1),
-        (9, "p1", "C3", DAY, True, 1, 0, "Pending", None, 2),
-    ]
+    folder = write_tables(tmp_path / "tables", **SCHOOL, review_calls=MORNING_CALLS)
+    still_open = (10, "ada", "C_trees", DAY, True, 1, 0, "Pending", None, 4)
+    assert close(folder) == [(9, "fay", "C_basics", DAY, True, 1, 0, "Pending", None, 1), still_open]
+    write_tables(folder, review_calls=EVENING_CALLS)
     with stopped_before_commit():
-        close("evening", EVENING_CALLS)
-    for _ in range(2):
-        assert close("evening", EVENING_CALLS) == [(8, "p7", "C2", DAY, False, 1, 1, "Success", 500, None)]
-    assert close("everything again", MORNING_CALLS + EVENING_CALLS) == []
+        close(folder)
+    copy = write_tables(tmp_path / "copy", **SCHOOL, review_calls=MORNING_CALLS + EVENING_CALLS)
+    for path in (folder, copy):
+        assert close(path) == [(9, "fay", "C_basics", DAY, True, 2, 1, "Success", 100, 1), still_open]
 
-    store = Store(spark, str(tmp_path))
+    store = Store(spark, f"{tmp_path}/store")
     assert rows_of(School.open(spark, store.root).log.where(f"log_id > {LAST_LOG_ID}")) == [
-        (LAST_LOG_ID + 1, 8, "p2p", "p8", "Start", 9 * 3600, None),
-        (LAST_LOG_ID + 2, 9, "p2p", "p2", "Start", 10 * 3600, None),
-        (LAST_LOG_ID + 3, 8, "auto", None, "Success", 18 * 3600, None),
-        (LAST_LOG_ID + 4, 8, "p2p", "p8", "Success", 18 * 3600, None),
-        (LAST_LOG_ID + 5, 8, "xp", None, None, None, 500),
+        (LAST_LOG_ID + 1, 9, "p2p", "eli", "Start", 9 * 3600, None),
+        (LAST_LOG_ID + 2, 10, "p2p", "ben", "Start", 10 * 3600, None),
+        (LAST_LOG_ID + 3, 9, "auto", None, "Success", 18 * 3600, None),
+        (LAST_LOG_ID + 4, 9, "p2p", "eli", "Success", 18 * 3600, None),
+        (LAST_LOG_ID + 5, 9, "xp", None, None, None, 100),
     ]
-    assert store.read("task_checks").count() == 9
-    assert {("p8", "p7", 1), ("p2", "p1", 2), ("p3", "p2", 1)} <= set(rows_of(store.read(ledger.BALANCES)))
+    assert store.read("task_checks").count() == 10
+    assert {("eli", "fay", 1), ("ben", "ada", 4), ("cyd", "dov", 2)} <= set(rows_of(ledger.BALANCES.read(store)))
+    assert [change for _, change in rows_of(points_change(spark, store.root))] == [-7, 3, 2, -2, 5, -1]
+    balances = rows_of(peer_scorecard(spark, store.root), "peer", "points_balance")
+    assert [balance for _, balance in balances] == [-8, 3, 2, -2, 6, -1]
     assert rows_of(store.read(review_batches.QUARANTINE), "call_id", "result", "reason") == [
         (3, "unmatched", "no_passed_review"),
         (4, "invalid", "unknown_task"),
@@ -65,6 +67,45 @@ def test_running_a_job_again_changes_nothing(spark, tmp_path, awkward_tables, jo
     assert run() == run()
 
 
+@pytest.mark.parametrize(
+    ("job", "entry", "new_row"),
+    [
+        (queries.apply_point_transfers, (99, 7, "p2p", "fay", "Start"), ("fay", "dov", 0, 1, 1, "inserted")),
+        (queries.validate_xp, (99, 7, "xp", None, None, None, 81), (99, 7, 81, False, "above_maximum")),
+    ],
+    ids=["transfers", "awards"],
+)
+def test_log_rows_are_recognised_by_id_and_not_by_path(spark, tmp_path, example_tables, job, entry, new_row):
+    def run(folder):
+        return rows_of(job(spark, folder, Store(spark, f"{tmp_path}/store")))
+
+    first, copy = run(example_tables), write_tables(tmp_path / "copy", **SCHOOL)
+    assert run(copy) == first
+    assert run(write_tables(copy, check_log=[entry])) == [*first, new_row]
+
+
+def test_the_whole_job_shows_later_calls_once_and_refuses_later_files(spark, tmp_path):
+    def run(calls):
+        folders = run_school_job(spark, files, table(spark, "review_calls", calls), f"{tmp_path}/output")
+        return rows_of(reconcile(spark, folders))
+
+    files = export_csv(spark, school(spark, **SCHOOL), f"{tmp_path}/files", with_ids=["checks"])
+    with stopped_before_commit(2):
+        run(MORNING_CALLS)
+    assert run(MORNING_CALLS)[-1] == ("fay", 0, -1, 1, 0, 1, -1)
+    assert run(MORNING_CALLS + EVENING_CALLS) == [
+        ("ada", -6, -7, 2, 410, 5, -7),
+        ("ben", 2, 3, 1, 90, 2, 3),
+        ("cyd", 2, 2, 1, 0, 1, 2),
+        ("dov", -2, -2, 1, 80, 1, -2),
+        ("eli", 4, 5, 2, 0, 0, 5),
+        ("fay", 0, -1, 1, 100, 1, -1),
+    ]
+    write_files(files, {"xp/late.csv": "check,xp\n1,1\n"})
+    with pytest.raises(ValueError, match="late.csv came after"):
+        run([])
+
+
 def test_a_report_run_that_stops_leaves_the_run_before(spark, tmp_path, example_tables):
     counts = school_reports.run_reports(Store(spark, str(tmp_path)), School.open(spark, example_tables))
     with stopped_before_commit():
@@ -72,4 +113,4 @@ def test_a_report_run_that_stops_leaves_the_run_before(spark, tmp_path, example_
     store = Store(spark, str(tmp_path))
     assert {name: store.read(name).count() for name in store.tables()} == dict(counts.collect())
     assert len(store.tables()) == 17
-    assert rows_of(store.read("top_xp_peer")) == [("p6", 650)]
+    assert rows_of(store.read("top_xp_peer")) == [("ada", 410)]

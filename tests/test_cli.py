@@ -18,9 +18,9 @@ analysis_time = 2022-01-31 10:00:00
 campaign.average_check.factor = 2
 
 [school]
-passed_tasks = ["C3", "DO1"]
-today = 2023-03-08
-report_day = 2021-12-02
+passed_tasks = ["C_basics", "DO_shell"]
+today = 2024-06-03
+report_day = 2024-05-13
 
 [school_files.names]
 tracking = "time_tracking"
@@ -46,7 +46,7 @@ def run(spark, tmp_path_factory, settings_file):
 
 def test_a_settings_file_changes_only_what_it_names(settings_file):
     config = Configuration.from_file(settings_file)
-    assert (config.school.passed_tasks, config.school.today) == (("C3", "DO1"), date(2023, 3, 8))
+    assert (config.school.passed_tasks, config.school.today) == (("C_basics", "DO_shell"), date(2024, 6, 3))
     assert config.retail.campaign.average_check.factor == 2
     assert config.retail.campaign.visits == Configuration().retail.campaign.visits
 
@@ -70,16 +70,22 @@ def test_list_describes_every_query(capsys):
 
 
 def test_reports_take_their_domains_settings(run, example_tables):
-    assert rows_of(run("run", "passed_two_not_third", example_tables)) == [("p6",)]
+    assert rows_of(run("run", "passed_two_not_third", example_tables)) == [("ada",)]
     assert rows_of(run("run", "customer_metrics", example_tables), "inactive_period") == [(10,), (16,)]
-    assert rows_of(run("run", "last_arrival", example_tables), "peer") == [("p4",)]
+    assert rows_of(run("run", "last_arrival", example_tables), "peer") == [("ben",)]
     with pytest.raises(SystemExit, match="takes no --store"):
         run("run", "total_xp", example_tables, "--store", "anywhere")
 
 
 def test_sql_joins_reports_with_input_tables(run, example_tables):
     statement = "SELECT month(birthday) AS month, xp FROM top_xp_peer JOIN peers ON nickname = peer"
-    assert rows_of(run("sql", example_tables, statement, "--reports", "top_xp_peer")) == [(3, 650)]
+    assert rows_of(run("sql", example_tables, statement, "--reports", "top_xp_peer")) == [(5, 410)]
+
+
+@pytest.mark.parametrize(("order", "first"), [([], "ada"), (["--order-by", "points_change DESC"], "eli")])
+def test_printed_rows_are_ordered(spark, capsys, example_tables, order, first):
+    main(["run", "points_change", example_tables, "--rows", "1", *order])
+    assert first in capsys.readouterr().out
 
 
 def test_folders_tells_current_from_superseded(run, tmp_path, capsys, example_tables):
@@ -118,6 +124,6 @@ def test_from_school_files_through_reviews_to_reports(run, tmp_path, capsys, set
     files = capsys.readouterr().out.strip()
     assert run("import-school", files, tmp_path / "imported", "--with-ids").count() == 0
     calls = write_tables(tmp_path / "calls", review_calls=MORNING_CALLS) + "/review_calls.parquet"
-    assert rows_of(run("close-reviews", tmp_path / "imported", calls, tmp_path / "live"), "check_id") == [(8,), (9,)]
-    assert rows_of(run("run", "check_success_rates", tmp_path / "live"), "total_checks") == [(9,)]
-    assert rows_of(run("run", "frequent_leavers", tmp_path / "live")) == [("p2", 2)]
+    assert rows_of(run("close-reviews", tmp_path / "imported", calls, tmp_path / "live"), "check_id") == [(9,), (10,)]
+    assert rows_of(run("run", "check_success_rates", tmp_path / "live"), "total_checks") == [(10,)]
+    assert rows_of(run("run", "frequent_leavers", tmp_path / "live")) == [("ada", 3)]
