@@ -30,7 +30,7 @@ def stream_customer_metrics(
     store, cards = store or Store.for_run(spark, "live-customers"), Retail.open(spark, folder).cards
     receipts = _feed(spark, folder, "receipts")
     retail.stream_customer_metrics(receipts, cards, settings.analysis_time, store, every).awaitTermination()
-    return store.read(retail.CUSTOMER_METRICS).select(*METRIC_COLUMNS)
+    return retail.live_metrics(settings.analysis_time).read(store).select(*METRIC_COLUMNS)
 
 
 def stream_purchase_history(
@@ -49,7 +49,7 @@ def stream_point_transfers(
     """The balance of points of each pair of peers, kept current as reviews start."""
     store, static = store or Store.for_run(spark, "live-ledger"), School.open(spark, folder)
     school.stream_point_transfers(_feed(spark, folder, "check_log"), static, store, every).awaitTermination()
-    return store.read(BALANCES)
+    return BALANCES.read(store)
 
 
 def stream_xp_gate(

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.joins import lookup, union_all, within_ranges_of
+from tallyworks.plans.totals import RunningTotals
 from tallyworks.retail import customers, history, quality
 from tallyworks.retail.catalog import assortment
 from tallyworks.retail.cleaning import Retail, attribute_receipts, clean
 from tallyworks.session import run_concurrently
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import RETAIL_SCHEMAS
 from tallyworks.streaming.feeds import apply_feed
@@ -19,6 +20,7 @@ from tallyworks.streaming.feeds import apply_feed
 CUSTOMER_METRICS = "customer_metrics"
 HISTORY = "purchase_history"
 QUARANTINE = "malformed_rows"
+ANALYSIS_TIME_MARK = "customer_metrics/analysis_time"
 # What the two jobs remember between batches.
 COUNTED_PURCHASES = "counted_purchases"
 KNOWN_PURCHASES = "known_purchases"
@@ -27,23 +29,38 @@ EARLY_LINES = "early_lines"
 _RECEIPT = ("transaction_id",)
 
 
+def live_metrics(analysis_time: datetime) -> RunningTotals:
+    """The stored customer metrics. Their rows hold the customers' totals too, so partial ones add up."""
+
+    def merge(totals: DataFrame) -> DataFrame:
+        return customers.with_metrics(customers.merge_totals(totals), analysis_time)
+
+    return RunningTotals(CUSTOMER_METRICS, ["customer_id"], merge)
+
+
 def stream_customer_metrics(
     receipts: DataFrame, cards: DataFrame, analysis_time: datetime, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert ``CUSTOMER_METRICS`` from a feed of raw receipts.
+    """Keep the ``live_metrics`` current from a feed of raw receipts.
 
-    The table keeps each customer's running totals beside their metrics, so a batch adds to those
-    and never goes back to earlier receipts.
+    A batch adds to the totals and never goes back to earlier receipts. Only a start with another
+    analysis time than the last does: it rebuilds the metrics from all the purchases seen so far.
     """
+    metrics = live_metrics(analysis_time)
 
-    def merge(totals: DataFrame) -> DataFrame:
-        return customers.with_metrics(customers.merge_totals(totals), analysis_time)
+    def metrics_of(purchases: DataFrame) -> DataFrame:
+        in_time = purchases.where(F.col("transaction_date") <= analysis_time.date())
+        return customers.with_metrics(customers.customer_totals(in_time), analysis_time)
+
+    def rebuild(commit: Commit) -> None:
+        no_receipts = clean("receipts", store.spark.createDataFrame([], receipts.schema).limit(0))
+        seen = store.read(COUNTED_PURCHASES) if COUNTED_PURCHASES in store else attribute_receipts(no_receipts, cards)
+        metrics.reset(commit, metrics_of(seen))
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        new_purchases = _admit(commit, {"receipts": batch}, cards, COUNTED_PURCHASES)
-        totals = customers.customer_totals(new_purchases.where(F.col("transaction_date") <= analysis_time.date()))
-        commit.accumulate(CUSTOMER_METRICS, customers.with_metrics(totals, analysis_time), ["customer_id"], merge)
+        metrics.add(commit, metrics_of(_admit(commit, {"receipts": batch}, cards, COUNTED_PURCHASES)))
 
+    store.apply_once(ANALYSIS_TIME_MARK, rebuild, made_from=analysis_time.isoformat())
     return apply_feed(receipts, store, "customer_metrics", apply_batch, every)
 
 
@@ -63,19 +80,20 @@ def stream_purchase_history(
         raw = {table: batch.where(F.col("feed") == table).select(*RETAIL_SCHEMAS[table].names) for table in feeds}
         new_purchases = _admit(commit, raw, static.cards, KNOWN_PURCHASES)
         new_lines = clean("receipt_lines", raw["receipt_lines"]).dropna(subset=_RECEIPT)
-        purchases, due_lines = new_purchases, new_lines
+        purchases, due_lines, released = new_purchases, new_lines, 0
         if KNOWN_PURCHASES in store:
             purchases = purchases.unionByName(_earlier_purchases(store, raw["receipt_lines"], new_purchases))
             waiting = store.matching(EARLY_LINES, new_purchases, _RECEIPT, span="transaction_id")
-            due_lines = due_lines.unionByName(waiting)
+            waiting, seen = materialize_measured(waiting, lines=F.count("*"))
+            due_lines, released = due_lines.unionByName(waiting), seen["lines"]
         added = history.summarize_lines(history.price_lines(due_lines, purchases, stocked))
         early = lookup(new_lines, purchases, _RECEIPT, "anti")
         run_concurrently(
             store.spark,
             [
-                lambda: commit.append(EARLY_LINES, early, span="transaction_id"),
+                lambda: _keep_waiting(commit, early, released),
                 lambda: commit.accumulate(
-                    HISTORY, added, history.RECEIPT_GROUP, history.merge_history, span="transaction_date"
+                    HISTORY, added, history.RECEIPT_GROUP, history.merge_history, span="transaction_id"
                 ),
             ],
         )
@@ -90,13 +108,27 @@ def _admit(commit: Commit, raw: dict[str, DataFrame], cards: DataFrame, seen_tab
     unseen, _ = run_concurrently(
         commit.store.spark,
         [
-            lambda: commit.append_unseen(seen_table, purchases, _RECEIPT, span="transaction_date"),
+            lambda: commit.append_unseen(seen_table, purchases, _RECEIPT, span="transaction_id"),
             lambda: commit.append(QUARANTINE, quality.malformed_rows(raw)),
         ],
     )
     return unseen
 
 
+def _keep_waiting(commit: Commit, early: DataFrame, released: int) -> None:
+    """Add to the early lines. Once most of the table has been counted, it is rewritten without those."""
+    stored_mark, counted_mark = f"{EARLY_LINES}/stored", f"{EARLY_LINES}/counted"
+    stored = (commit.store.mark(stored_mark) or 0) + commit.append(EARLY_LINES, early, span="transaction_id").count()
+    counted = (commit.store.mark(counted_mark) or 0) + released
+    if 2 * counted > stored:
+        lines = commit.read(EARLY_LINES)
+        known = commit.read(KNOWN_PURCHASES).where(within_ranges_of(lines, "transaction_id"))
+        commit.replace(EARLY_LINES, lookup(lines, known, _RECEIPT, "anti"), span="transaction_id")
+        stored, counted = stored - counted, 0
+    commit.set_mark(stored_mark, stored)
+    commit.set_mark(counted_mark, counted)
+
+
 def _earlier_purchases(store: Store, lines: DataFrame, new_purchases: DataFrame) -> DataFrame:
     """The stored purchases that late ``lines`` belong to, looked up once for the whole batch."""
     late = lookup(lines.select(*_RECEIPT).distinct(), new_purchases, _RECEIPT, "anti")

@@ -4,31 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.joins import lookup, union_all
-from tallyworks.operators.ranking import top_rows
+from tallyworks.operators.joins import lookup, union_all, within_ranges_of
 from tallyworks.plans.awards import route_awards
-from tallyworks.plans.ledger import credit_transfers, open_balances
+from tallyworks.plans.ledger import BALANCES, admit_starts, open_balances
 from tallyworks.school import attendance, experience, points, recording
 from tallyworks.school.attendance import PEER_DAY
 from tallyworks.school.recording import CALL_ORDER, REVIEW
-from tallyworks.school.records import SOURCES, School
-from tallyworks.sources.scratch import materialize
+from tallyworks.school.records import SOURCES, START, School
+from tallyworks.session import run_concurrently
+from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
 from tallyworks.streaming.feeds import apply_feed
 
 CALLS = "valid_calls"
 INVALID_CALLS = "invalid_calls"
+OPEN_STARTS = "open_starts"
 REVIEWS = "reviews"
 SWIPES = "swipes"
 PRESENCE = "daily_presence"
 
+_CALL = (*REVIEW, *CALL_ORDER, "status")
+
 
 def stream_point_transfers(log: DataFrame, school: School, store: Store, every: str | None = None) -> StreamingQuery:
     """Credit each review Start in a feed of log rows to the stored balances."""
     open_balances(store, school)
 
     def apply_batch(commit: Commit, reviews: DataFrame) -> None:
-        credit_transfers(commit, points.transfers(reviews, school.checks))
+        checks = school.checks.where(within_ranges_of(reviews, "check_id"))
+        BALANCES.add(commit, admit_starts(commit, points.paying_starts(reviews, checks)))
 
     return apply_feed(SOURCES["p2p"].select_from(log), store, "point_transfers", apply_batch, every)
 
@@ -44,16 +48,31 @@ def stream_xp_gate(log: DataFrame, school: School, store: Store, every: str | No
 
 
 def stream_review_matching(calls: DataFrame, school: School, store: Store, every: str | None = None) -> StreamingQuery:
-    """Upsert ``REVIEWS``, one row per Start, from calls that come late, twice or out of order."""
+    """Upsert ``REVIEWS``, one row per Start, from calls that come late, twice or out of order.
+
+    A batch reads only the calls since the day of its earliest one, and the Starts that are still open. For that,
+    each stored call notes the Start just before it, if there is one.
+    """
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         screened = materialize(recording.screen_calls(batch, school))
         commit.append_unseen(INVALID_CALLS, recording.invalid_calls(screened), ["call_id"], span="call_id")
-        valid = recording.valid_calls(screened, "p2p").select(*REVIEW, *CALL_ORDER, "status")
-        affected = commit.append_unseen(CALLS, valid, ["call_id"], span="called_at")
+        recent = recording.valid_calls(screened, "p2p").select(*_CALL)
+        earlier_starts = other_open_starts = recent.limit(0)
         if CALLS in store:
-            affected = union_all([affected, _stored_neighbours(store, affected)])
-        commit.upsert(REVIEWS, recording.match_reviews(affected), ["call_id"])
+            recent, earlier_starts, other_open_starts = _with_stored_neighbours(store, recent)
+        starts = materialize(recording.starts_with_next_call(union_all([recent, earlier_starts]).distinct()))
+        before = starts.select("next.call_id", F.struct(*CALL_ORDER).alias("start_before")).dropna()
+        noted = recent.join(before, "call_id", "left").withColumn("called_on", F.col("called_at").cast("date"))
+        still_open = union_all([other_open_starts, starts.where("next IS NULL").select(*_CALL)])
+        run_concurrently(
+            store.spark,
+            [
+                lambda: commit.upsert(REVIEWS, recording.describe_reviews(starts), ["call_id"]),
+                lambda: commit.upsert(CALLS, noted, ["called_on", "call_id"], span="called_on"),
+                lambda: commit.replace(OPEN_STARTS, still_open),
+            ],
+        )
 
     return apply_feed(calls.where(F.col("stage") == "p2p"), store, "review_matching", apply_batch, every)
 
@@ -70,10 +89,13 @@ def stream_campus_time(swipes: DataFrame, store: Store, every: str | None = None
     return apply_feed(attendance.timed_swipes(swipes), store, "campus_time", apply_batch, every)
 
 
-def _stored_neighbours(store: Store, new_calls: DataFrame) -> DataFrame:
-    """The stored calls that new ones can be paired with: those since, and the last one before."""
-    earliest = new_calls.groupBy(*REVIEW).agg(F.min("called_at").alias("earliest_new"))
-    stored = lookup(store.read(CALLS), earliest, REVIEW)
-    is_before = F.col("called_at") < F.col("earliest_new")
-    last_before = top_rows(stored.where(is_before), REVIEW, [F.desc(column) for column in CALL_ORDER])
-    return union_all([stored.where(~is_before), last_before]).drop("earliest_new")
+def _with_stored_neighbours(store: Store, calls: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The calls with their reviews' stored calls since; the Starts that those may end; all other open Starts."""
+    earliest = calls.groupBy(*REVIEW).agg(F.min("called_at").alias("earliest"))
+    # Parquet can skip rows by a date, but not by a time without a zone.
+    earliest, seen = materialize_measured(earliest, day=F.min("earliest").cast("date").cast("string"))
+    stored = store.read(CALLS).where(F.col("called_on") >= F.lit(seen["day"]).cast("date"))
+    since = materialize(lookup(stored, earliest, REVIEW).where("called_at >= earliest"))
+    noted = since.dropna(subset="start_before").select(*REVIEW, "start_before.*", F.lit(START).alias("status"))
+    touched, others = (lookup(store.read(OPEN_STARTS), earliest, REVIEW, how) for how in ("semi", "anti"))
+    return union_all([calls, since.select(*_CALL)]).distinct(), union_all([noted, touched]), others

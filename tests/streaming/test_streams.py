@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,15 +11,19 @@ from pyspark.errors import StreamingQueryException
 
 from tallyworks.definitions import definition
 from tallyworks.operators.joins import lookup
+from tallyworks.retail.queries import customer_metrics
+from tallyworks.retail.settings import RetailSettings
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Store
 from tallyworks.streaming import queries
 from tallyworks.streaming.feeds import apply_feed, read_feed
-from tallyworks.streaming.retail import QUARANTINE
+from tallyworks.streaming.retail import EARLY_LINES, QUARANTINE
 from tests import awkward
+from tests.examples import SHOPS
 from tests.support import (
     TINY_SKEW_LIMITS,
     assert_matches_sql,
+    assert_same_frames,
     executed_plan,
     hot_keyed_rows,
     rows_of,
@@ -65,6 +70,73 @@ def test_awards_in_batches_are_judged_like_all_at_once(spark, tmp_path, awkward_
     assert_matches_sql(result, definition("validate_xp"), awkward_tables)
 
 
+def numbered_rows(numbers):
+    """For each number, a row of each feed with keys of its own; later numbers come later."""
+    return {
+        "receipts": [(f"{n:04}", str(n), "5", "01.01.2022 10:00:00", "A") for n in numbers],
+        "receipt_lines": [(f"{n:04}", "1", "1", "5", "5", "0") for n in numbers],
+        "check_log": [(n, n, "p2p", "r", "Start") for n in numbers],
+        "review_calls": [(n, "p2p", "p", "p", "T", "Start", datetime(2022, 1, 1) + timedelta(n)) for n in numbers],
+    }
+
+
+@pytest.mark.parametrize(("stream", "feeds", "defined_as"), STREAMS[:4], ids=[name for _, _, name in STREAMS[:4]])
+def test_a_small_batch_does_not_read_the_earlier_state(spark, tmp_path, stream, feeds, defined_as):
+    static = {
+        "loyalty_cards": [(str(n), str(n)) for n in range(501)],
+        "task_checks": [(n, str(n), "T", date(2022, 1, 1)) for n in range(501)],
+        "peers": [("p",)],
+        "study_tasks": [("T",)],
+    }
+    folder, root = write_tables(tmp_path / "tables", **SHOPS | static | numbered_rows(range(500))), tmp_path / "store"
+    stream(spark, folder, store=Store(spark, str(root)))
+    # With their pages corrupted for the test, files can be skipped by their statistics but not read.
+    state = {file: file.read_bytes() for file in root.glob("*/*/*.parquet") if "open_starts" not in file.parts}
+    for file, content in state.items():
+        pages = len(content) - 12 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + b"\xff" * pages + content[4 + pages :])
+        file.with_name(f".{file.name}.crc").unlink()
+    write_tables(folder, **{feed: numbered_rows([500])[feed] for feed in feeds})
+    result = stream(spark, folder, store=Store(spark, str(root)))
+    for file, content in state.items():
+        file.write_bytes(content)
+    assert assert_matches_sql(result, definition(defined_as), folder) == 501
+
+
+def test_metrics_follow_the_analysis_time_when_it_moves(spark, tmp_path, example_tables):
+    for day in (12, 31):
+        settings = RetailSettings(analysis_time=datetime(2022, 1, day))
+        live = queries.stream_customer_metrics(spark, example_tables, settings, Store(spark, str(tmp_path)))
+        assert_same_frames(live, customer_metrics(spark, example_tables, settings))
+
+
+def test_late_calls_correct_the_reviews_around_them(spark, tmp_path):
+    def call(call_id, day, status):
+        return call_id, "p2p", "p", "p", "T", status, datetime(2022, 1, day)
+
+    batches = [
+        [call(1, 1, "Start"), call(2, 9, "Success"), call(3, 20, "Start")],
+        [call(4, 5, "Start"), call(2, 9, "Success")],
+        [call(5, 22, "Failure"), call(6, 23, "Success"), call(7, 24, "Start")],
+    ]
+    static, feeds = {"peers": [("p",)], "study_tasks": [("T",)]}, [{"review_calls": calls} for calls in batches]
+    reviews = run_in_batches(spark, tmp_path, queries.stream_review_matching, static, feeds)
+    assert rows_of(reviews, "call_id", "review_status", "verdict_call_id", "duration_seconds") == [
+        (1, "Abandoned", None, None),
+        (3, "Failure", 5, 2 * 86_400),
+        (4, "Success", 2, 4 * 86_400),
+        (7, "Open", None, None),
+    ]
+
+
+def test_early_lines_are_retired_once_their_receipts_have_come(spark, tmp_path):
+    folder = write_tables(tmp_path / "tables", **SHOPS | {"receipts": []})
+    for receipts in ([], SHOPS["receipts"][:3]):
+        store = Store(spark, f"{tmp_path}/store")
+        queries.stream_purchase_history(spark, write_tables(folder, receipts=receipts), store)
+    assert rows_of(store.read(EARLY_LINES), "transaction_id") == [("4",)]
+
+
 def test_malformed_receipts_are_quarantined(spark, tmp_path):
     # The corrupted amount is made up for the test.
     folder = write_tables(tmp_path / "tables", receipts=[("1", "card", "12,5")])
