@@ -41,6 +41,8 @@ def scattered(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", 2)
     return os.environ["TEST_DATA_DIR"]
 
 

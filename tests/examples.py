@@ -4,7 +4,6 @@ The names and contacts are made up for the tests.
 """
 
 from datetime import date, datetime
-from itertools import count
 
 ANALYSIS_TIME = datetime(2022, 1, 31, 10)
 
@@ -36,34 +35,31 @@ SHOP_FILES = {"analysis_time.tsv": f"{ANALYSIS_TIME:%d.%m.%Y %H:%M:%S}\n"} | {
     f"{table}.tsv": "".join("\t".join(row) + "\n" for row in rows) for table, rows in SHOPS.items()
 }
 
-# The month and day of birth of peers p1 to p9.
-_BIRTHDAYS = ["08-03", "12-24", "04-23", "02-08", "11-28", "03-11", "08-23", "11-17", "02-12"]
-# Peer, task, day, reviewing peer, start and end of the review, its verdict, the test's verdict, XP.
+# Peer, task, day in 2024, reviewing peer, start and end of the review, its verdict, the test's verdict, XP.
 _CHECKS = [
-    ("p1", "C2", "2021-12-06", "p2", "19:22", "19:58", "Success", "Success", 500),
-    ("p2", "C3", "2021-12-24", "p3", "21:02", "21:26", "Success", "Success", 250),
-    ("p3", "C4", "2022-01-28", "p5", "22:15", "22:43", "Failure", None, None),
-    ("p4", "C5", "2022-02-08", "p1", "15:54", "16:33", "Success", "Failure", None),
-    ("p5", "C6", "2022-03-20", "p4", "12:12", "12:30", "Success", "Success", 200),
-    ("p6", "C3", "2022-06-29", "p1", "11:27", "11:55", "Success", "Success", 350),
-    ("p6", "DO1", "2022-07-12", "p5", "18:40", "19:06", "Success", None, 300),
+    ("ada", "C_basics", "05-13", "ben", "09:00", "09:30", "Success", "Success", 100),
+    ("ben", "C_basics", "05-13", "ada", "10:00", "10:20", "Success", None, 90),
+    ("cyd", "C_lists", "05-13", "ada", "11:00", "11:45", "Failure", None, None),
+    ("ada", "C_lists", "05-14", "cyd", "14:00", "14:10", "Success", "Failure", None),
+    ("ada", "C_lists", "05-14", "dov", "16:00", "16:40", "Success", "Success", 160),
+    ("ada", "DO_shell", "05-14", "ben", "18:00", "18:25", "Success", None, 150),
+    ("dov", "SQL", "06-03", "eli", "08:15", "08:30", "Success", "Success", 80),
+    ("ben", "C_trees", "06-03", "ada", "12:00", None, None, None, None),
 ]
-# Peer, day, entry and exit.
+# Peer, day in 2024, entry and exit.
 _VISITS = [
-    ("p1", "2021-11-28", "16:44", "21:12"),
-    ("p2", "2021-11-29", "12:15", "13:21"),
-    ("p2", "2021-11-29", "14:55", "19:32"),
-    ("p3", "2021-12-01", "18:21", "23:42"),
-    ("p5", "2021-12-02", "15:22", "22:12"),
-    ("p4", "2021-12-02", "15:23", "22:13"),
-    ("p8", "2022-09-12", "14:22", "20:16"),
-    ("p7", "2022-11-11", "09:53", "14:18"),
-    ("p6", "2023-03-08", "11:24", "15:11"),
+    ("ada", "05-13", "08:30", "12:00"),
+    ("ada", "05-13", "13:30", "17:00"),
+    ("ben", "05-13", "09:45", "16:45"),
+    ("cyd", "05-13", "09:45", "12:15"),
+    ("ada", "05-14", "13:00", "19:00"),
+    ("dov", "06-03", "08:00", "09:00"),
+    ("eli", "06-03", "21:30", "23:00"),
 ]
 _LINKS = {
-    "points": ["p2 p1", "p3 p2", "p5 p3", "p1 p4", "p4 p5", "p6 p9"],
-    "friend": ["p1 p2", "p2 p1", "p1 p3", "p3 p1", "p2 p3", "p3 p2", "p4 p5", "p5 p4", "p6 p9", "p9 p6"],
-    "recommend": ["p1 p2", "p2 p3", "p4 p1", "p5 p4", "p6 p9"],
+    "points": [("ben", "ada", 3), ("ada", "ben", 1), ("cyd", "dov", 2), ("eli", "ada", 4)],
+    "friend": [("ada", "ben"), ("ben", "ada"), ("ada", "cyd"), ("cyd", "ada"), ("dov", "ada")],
+    "recommend": [("ben", "dov"), ("cyd", "dov"), ("dov", "eli"), ("ada", "ben"), ("ada", "eli")],
 }
 
 
@@ -73,49 +69,60 @@ def clock(text):
     return 3600 * hours + 60 * minutes
 
 
+def day(text):
+    """The day ``MM-DD`` of the school's year."""
+    return date.fromisoformat(f"2024-{text}")
+
+
 def _school():
-    ids, checks, log = count(1), [], []
-    for check, (peer, task, day, by, start, end, review, test, xp) in enumerate(_CHECKS, start=1):
-        checks.append((check, peer, task, date.fromisoformat(day)))
-        steps = [("p2p", by, "Start", clock(start)), ("p2p", by, review, clock(end))]
+    checks, log = [], []
+    for check, (peer, task, when, by, start, end, review, test, xp) in enumerate(_CHECKS, start=1):
+        checks.append((check, peer, task, day(when)))
+        log.append((check, "p2p", by, "Start", clock(start)))
+        if review:
+            log.append((check, "p2p", by, review, clock(end)))
         if test:
-            steps += [("auto", None, "Start", clock(end) + 60), ("auto", None, test, clock(end) + 120)]
+            log += [(check, "auto", None, "Start", clock(end) + 60), (check, "auto", None, test, clock(end) + 120)]
         if xp:
-            steps.append(("xp", None, None, None, xp))
-        log += [(next(ids), check, *step) for step in steps]
-    return {
-        "peers": [(f"p{i}", date.fromisoformat(f"2000-{day}")) for i, day in enumerate(_BIRTHDAYS, start=1)],
-        "study_tasks": [
-            ("C2", None, 500),
-            ("C3", "C2", 250),
-            ("C4", "C3", 300),
-            ("C5", "C3", 350),
-            ("C6", "C5", 200),
-            ("DO1", "C3", 300),
-        ],
-        "task_checks": checks,
+            log.append((check, "xp", None, None, None, xp))
+    unnumbered = {
         "check_log": log,
-        "peer_links": [
-            (next(ids), kind, *pair.split(), 1 if kind == "points" else None)
-            for kind, pairs in _LINKS.items()
-            for pair in pairs
-        ],
+        "peer_links": [(kind, *link) for kind, links in _LINKS.items() for link in links],
         "time_tracking": [
-            (next(ids), peer, date.fromisoformat(day), clock(time), state)
-            for peer, day, *times in _VISITS
+            (peer, day(when), clock(time), state)
+            for peer, when, *times in _VISITS
             for state, time in enumerate(times, start=1)
         ],
     }
+    return {
+        "peers": [
+            ("ada", date(2001, 5, 14)),
+            ("ben", date(1999, 5, 2)),
+            ("cyd", date(2003, 10, 30)),
+            ("dov", date(2000, 1, 19)),
+            ("eli", date(2002, 6, 7)),
+            ("fay", date(1998, 9, 25)),
+        ],
+        "study_tasks": [
+            ("C_basics", None, 100),
+            ("C_lists", "C_basics", 160),
+            ("C_trees", "C_lists", 240),
+            ("DO_shell", "C_basics", 120),
+            ("SQL", None, 80),
+        ],
+        "task_checks": checks,
+        **{name: [(number, *row) for number, row in enumerate(rows, start=1)] for name, rows in unnumbered.items()},
+    }
 
 
-def _call(call_id, hour, stage, status, task="C2", checked="p7", checking="p8"):
-    return call_id, stage, checked, checking, task, status, datetime(2022, 10, 1, hour)
+def _call(call_id, hour, stage, status, task="C_basics", checked="fay", checking="eli"):
+    return call_id, stage, checked, checking, task, status, datetime(2024, 6, 4, hour)
 
 
 SCHOOL = _school()
 MORNING_CALLS = [
     _call(2, 9, "p2p", "Start"),
-    _call(1, 10, "p2p", "Start", task="C3", checked="p1", checking="p2"),
+    _call(1, 10, "p2p", "Start", task="C_trees", checked="ada", checking="ben"),
     _call(3, 10, "auto", "Start"),
     _call(4, 11, "p2p", "Success", task="unknown"),
 ]

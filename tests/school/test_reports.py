@@ -5,55 +5,108 @@ from decimal import Decimal
 
 import pytest
 
+from tallyworks.registry import QUERIES
 from tallyworks.school import attendance, experience, outcomes, points, progress, queries, social
 from tallyworks.school.records import School
 from tallyworks.school.reports import standard_reports
 from tallyworks.school.settings import SchoolSettings
-from tests.examples import SCHOOL
+from tests.examples import day
 from tests.support import rows_of, school
 
-SETTINGS = SchoolSettings(passed_tasks=("C3", "DO1"), unpassed_task="C4", lucky_run=2, today=date(2023, 3, 8))
+SETTINGS = SchoolSettings(
+    passed_tasks=("C_basics", "DO_shell"), unpassed_task="C_trees", lucky_run=2, today=day("06-03")
+)
 DAY = date(2022, 1, 1)
-CHANGES = {f"p{i}": 0 for i in range(1, 10)} | {"p6": 1, "p9": -1}
-PARTNERS = dict(zip(CHANGES, [2, 2, 2, 2, 2, 1, 0, 0, 1], strict=True))
-ADVICE = dict.fromkeys(CHANGES, (None, 0)) | {"p1": ("p3", 1), "p3": ("p2", 1), "p5": ("p1", 1)}
+FIRST, SECOND, THIRD = day("05-13"), day("05-14"), day("06-03")
+PEERS = ["ada", "ben", "cyd", "dov", "eli", "fay"]
+CHANGES = [-6, 2, 2, -2, 4, 0]
 
 EXPECTED = {
-    "pair_point_balance": [(f"p{a}", f"p{b}", 1) for a, b in ("14", "21", "32", "45", "53", "69")],
+    "pair_point_balance": [("ben", "ada", 2), ("cyd", "dov", 2), ("eli", "ada", 4)],
     "successful_check_xp": [
-        (1, "p1", "C2", 500),
-        (2, "p2", "C3", 250),
-        (5, "p5", "C6", 200),
-        (6, "p6", "C3", 350),
-        (7, "p6", "DO1", 300),
+        (1, "ada", "C_basics", 100),
+        (2, "ben", "C_basics", 90),
+        (5, "ada", "C_lists", 160),
+        (6, "ada", "DO_shell", 150),
+        (7, "dov", "SQL", 80),
     ],
-    "peers_stayed_all_day": [
-        (date(2021, 11, 28), "p1"),
-        (date(2021, 12, 1), "p3"),
-        (date(2021, 12, 2), "p4"),
-        (date(2021, 12, 2), "p5"),
-        (date(2022, 9, 12), "p8"),
-        (date(2022, 11, 11), "p7"),
-        (date(2023, 3, 8), "p6"),
+    "peers_stayed_all_day": [(FIRST, "ben"), (FIRST, "cyd"), (SECOND, "ada"), (THIRD, "dov"), (THIRD, "eli")],
+    "points_change": list(zip(PEERS, CHANGES, strict=True)),
+    "points_change_from_pairs": list(zip(PEERS, CHANGES, [2, 1, 1, 1, 1, 0], strict=True)),
+    "most_checked_task_per_day": [
+        (FIRST, "C_basics", 2),
+        (SECOND, "C_lists", 2),
+        (THIRD, "C_trees", 1),
+        (THIRD, "SQL", 1),
     ],
-    "points_change": list(CHANGES.items()),
-    "points_change_from_pairs": [(peer, change, PARTNERS[peer]) for peer, change in CHANGES.items()],
-    "most_checked_task_per_day": [(day, task, 1) for _, _, task, day in SCHOOL["task_checks"]],
-    "block_completion": [("p6", date(2022, 7, 12))],
-    "recommended_reviewer": [(peer, *advice) for peer, advice in ADVICE.items()],
-    "block_participation": [tuple(map(Decimal, ["66.67", "11.11", "11.11", "33.33"]))],
-    "birthday_check_rates": [(50, 50)],
-    "passed_two_not_third": [("p6",)],
-    "task_depth": [("C2", 0), ("C3", 1), ("C4", 2), ("C5", 2), ("C6", 3), ("DO1", 2)],
-    "lucky_days": [],
-    "top_xp_peer": [("p6", 650)],
-    "early_arrivals": [("p2", 2)],
-    "frequent_leavers": [("p2", 2)],
-    "early_entry_rate_by_month": [
-        ("December", None, 0),
-        ("March", 100, 100),
-        ("November", None, 25),
-        ("September", None, 0),
+    "block_completion": [("ada", SECOND)],
+    "recommended_reviewer": [
+        *(("ada", "dov", 2), ("ben", "eli", 1), ("cyd", "ben", 1)),
+        *((peer, None, 0) for peer in PEERS[3:]),
+    ],
+    "block_participation": [tuple(map(Decimal, ["50", "16.67", "16.67", "50"]))],
+    "birthday_check_rates": [(Decimal("33.33"), Decimal("33.33"))],
+    "passed_two_not_third": [("ada",)],
+    "task_depth": [("C_basics", 0), ("C_lists", 1), ("C_trees", 2), ("DO_shell", 1), ("SQL", 0)],
+    "lucky_days": [(FIRST, 2), (SECOND, 2)],
+    "top_xp_peer": [("ada", 410)],
+    "early_arrivals": [("ada", 3)],
+    "frequent_leavers": [("ada", 3)],
+    "early_entry_rate_by_month": [("June", 0, 50), ("May", 50, 60)],
+}
+OTHER_QUERIES = {
+    "peer_scorecard": [
+        ("ada", 4, 3, 410, 1, -7, 3, 46_800),
+        ("ben", 2, 1, 90, 2, 2, 1, 25_200),
+        ("cyd", 1, 0, 0, 4, 2, 1, 9_000),
+        ("dov", 1, 1, 80, 3, -2, 1, 3_600),
+        ("eli", 0, 0, 0, 4, 5, 0, 5_400),
+        ("fay", 0, 0, 0, 4, 0, 0, 0),
+    ],
+    "task_funnel": [
+        ("C_basics", 2, 2, 2, 2, 1_500),
+        ("C_lists", 3, 2, 1, 0, 2_400),
+        ("C_trees", 1, 1, 0, 0, None),
+        ("DO_shell", 1, 1, 1, 1, 1_500),
+        ("SQL", 1, 1, 1, 1, 900),
+    ],
+    "missing_prerequisites": [(3, "cyd", "C_lists", 1, "C_basics"), (8, "ben", "C_trees", 1, "C_lists")],
+    "unlocked_tasks": [("ada", "C_trees", SECOND, 0), ("ben", "C_lists", FIRST, 0), ("ben", "DO_shell", FIRST, 0)],
+    "reviewer_agreement": [
+        ("ada", 2, 1, 0, 0, None),
+        ("ben", 2, 2, 1, 0, 0),
+        ("cyd", 1, 1, 1, 1, 100),
+        ("dov", 1, 1, 1, 0, 0),
+        ("eli", 1, 1, 1, 0, 0),
+    ],
+    "derive_transferred_points": [
+        *(("ada", "ben", 2), ("ada", "cyd", 1), ("ben", "ada", 2)),
+        *(("cyd", "ada", 1), ("dov", "ada", 1), ("eli", "dov", 1)),
+    ],
+    "derive_recommendations": [
+        *((2, "ada", "ben"), (7, "ben", "ada"), (12, "ada", "cyd")),
+        *((16, "ada", "dov"), (21, "ada", "ben"), (24, "dov", "eli")),
+    ],
+    "derive_xp": [(1, 100), (2, 100), (5, 160), (6, 120), (7, 80)],
+    "apply_point_transfers": [
+        ("ada", "ben", 1, 2, 3, "updated"),
+        ("ada", "cyd", 0, 1, 1, "inserted"),
+        ("ben", "ada", 3, 2, 5, "updated"),
+        ("cyd", "ada", 0, 1, 1, "inserted"),
+        ("cyd", "dov", 2, 0, 2, "unchanged"),
+        ("dov", "ada", 0, 1, 1, "inserted"),
+        ("eli", "ada", 4, 0, 4, "unchanged"),
+        ("eli", "dov", 0, 1, 1, "inserted"),
+    ],
+    "append_with_ids": [
+        (1, "ben", "ada", 3, False),
+        (2, "ada", "ben", 1, False),
+        (3, "cyd", "dov", 2, False),
+        (4, "eli", "ada", 4, False),
+        (15, "ada", "cyd", 0, True),
+        (16, "cyd", "ada", 0, True),
+        (17, "dov", "ada", 0, True),
+        (18, "eli", "dov", 0, True),
     ],
 }
 
@@ -68,19 +121,24 @@ def test_standard_report_of_the_example(example, name):
     assert rows_of(standard_reports(example, SETTINGS)[name]()) == EXPECTED[name]
 
 
+@pytest.mark.parametrize("name", OTHER_QUERIES)
+def test_other_query_of_the_example(spark, example_tables, name):
+    assert rows_of(QUERIES[name](spark, example_tables)) == OTHER_QUERIES[name]
+
+
 def test_other_reports_of_the_example(example):
     decided = outcomes.check_outcomes(example)
-    assert rows_of(outcomes.check_success_rates(decided)) == [(7, Decimal("71.43"), Decimal("28.57"))]
-    assert rows_of(outcomes.last_review_duration(decided)) == [(7, 26 * 60)]
-    assert rows_of(social.top_peers_by_friends(example, 3)) == [("p1", 2, 1), ("p2", 2, 2), ("p3", 2, 3)]
-    assert rows_of(progress.top_peer_by_tasks(example)) == [("p6", 2)]
+    assert rows_of(outcomes.check_success_rates(decided)) == [(8, Decimal("62.5"), 25)]
+    assert rows_of(outcomes.last_review_duration(decided)) == [(7, 15 * 60)]
+    assert rows_of(social.top_peers_by_friends(example, 3)) == [("ada", 3, 1), ("ben", 1, 2), ("cyd", 1, 3)]
+    assert rows_of(progress.top_peer_by_tasks(example)) == [("ada", 3)]
 
 
 def test_attendance_of_the_example(example):
-    tied_day = example.swipes.where("track_date = '2021-12-02'")
-    assert rows_of(attendance.longest_on_campus(tied_day), "peer", "campus_seconds") == [("p4", 24_600)]
-    assert rows_of(attendance.last_arrival(tied_day), "peer") == [("p4",)]
-    assert rows_of(attendance.long_absences(example.swipes, longer_than=93 * 60), "peer") == [("p2",)]
+    tied_day = example.swipes.where(f"track_date = '{FIRST}'")
+    assert rows_of(attendance.longest_on_campus(tied_day), "peer", "campus_seconds") == [("ada", 7 * 3600)]
+    assert rows_of(attendance.last_arrival(tied_day), "peer") == [("ben",)]
+    assert rows_of(attendance.long_absences(example.swipes, longer_than=89 * 60), "peer") == [("ada",)]
 
 
 def test_only_the_award_above_its_maximum_is_rejected(example):
@@ -112,6 +170,22 @@ def test_outcome_rule(spark):
     assert rows_of(found, "check_id", "outcome") == list(enumerate(outcome for _, outcome in cases))
 
 
+def test_the_audit_names_each_breach_of_the_procedure(spark):
+    cases = [
+        (["p2p Start", "p2p Success", "auto Start", "auto Success", "xp -"], []),
+        ([], ["no_start"]),
+        (["p2p Start", "p2p Start"], ["repeated_start", "unfinished"]),
+        (["p2p Start", "p2p Failure", "p2p Failure", "auto start"], ["repeated_verdict", "test_without_pass"]),
+        (["p2p Start", "p2p Success", "p2p Failure"], ["conflicting_verdicts", "missing_award", "repeated_verdict"]),
+        (["p2p Start", "p2p Success", "auto Start", "xp -", "xp -"], ["repeated_award", "unfinished"]),
+    ]
+    found = outcomes.audit_review_log(checks_with(spark, [log for log, _ in cases]))
+    assert rows_of(found) == [(check, problem) for check, (_, problems) in enumerate(cases) for problem in problems]
+    log = [(1, 1, "p2p", "p", "Start"), (2, 1, "p2p", "p", "Failure")]
+    own_review = school(spark, task_checks=[(1, "p", "T", DAY)], check_log=log)
+    assert rows_of(outcomes.audit_review_log(own_review)) == [(1, "self_review")]
+
+
 def test_a_failure_breaks_a_lucky_run_and_a_pending_check_does_not(scattered):
     logs = {"S": ["p2p Success"], "F": ["p2p Failure"], "-": []}
     decided = outcomes.check_outcomes(checks_with(scattered, [logs[letter] for letter in "SSFSS-SSFSSS"]))

@@ -4,7 +4,7 @@ import pytest
 
 from tallyworks.definitions import definition
 from tallyworks.registry import QUERIES
-from tests.support import assert_query_matches_sql, run_sql
+from tests.support import assert_query_matches_sql, rows_of
 
 # Queries whose definition is named after their result instead.
 DEFINED_AS = {
@@ -33,7 +33,7 @@ WITHOUT_DEFINITION = {
     "cross_sell_recommender",
     "discount_response_model",
 }
-# What must hold in every row of a result, whatever the input. These check the definitions themselves.
+# What must hold in every row of a result, whatever the input.
 INVARIANTS = [
     ("customer_segments", "segment BETWEEN 1 AND 27"),
     ("store_share", "abs(sum(visit_share) OVER (PARTITION BY customer_id) - 1) < 1e-9"),
@@ -41,7 +41,7 @@ INVARIANTS = [
     ("groups_view", "group_affinity_index > 0 AND group_affinity_index <= 1 AND group_discount_share <= 1"),
     ("offer_average_check_by_period", "offer_discount_depth % 5 = 0 AND count(*) OVER (PARTITION BY customer_id) = 1"),
     ("offer_cross_sell", "offer_discount_depth % 5 = 0 AND offer_discount_depth > 0"),
-    ("mart_control_totals", "purchases = history_rows"),
+    ("retail_refresh_marts", "purchases = history_rows"),
     ("block_participation", "round(started_block1 + started_block2 - started_both_blocks + started_no_blocks) = 100"),
     ("campus_peak_occupancy", "peak_peers BETWEEN 1 AND visitors"),
     ("task_funnel", "attempts >= peers_tried AND peers_tried >= peers_passed AND peers_passed >= passed_first_try"),
@@ -58,5 +58,5 @@ def test_matches_its_definition(name, spark, scattered, medium_tables, awkward_t
 
 
 @pytest.mark.parametrize(("name", "invariant"), INVARIANTS, ids=[name for name, _ in INVARIANTS])
-def test_invariant(name, invariant, awkward_tables):
-    assert run_sql(f"SELECT DISTINCT {invariant} FROM ({definition(name)})", awkward_tables)[1] == [(True,)]
+def test_invariant(spark, name, invariant, awkward_tables):
+    assert set(rows_of(QUERIES[name](spark, awkward_tables).selectExpr(invariant))) == {(True,)}
