@@ -7,7 +7,9 @@ outcome of the model, and are told apart within it by a join with their counts.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.maxent import BRANCHES, MaxentModel
+from tallyworks.llm.maxent import BRANCHES, MaxentModel, zero_weights
 from tallyworks.llm.tasks import map_texts, sum_over_tasks, text_chunks, whole_text
 from tallyworks.llm.words import Words, split_words
 from tallyworks.operators.joins import lookup
@@ -25,32 +27,55 @@ from tallyworks.sources.scratch import materialize, materialize_measured
 END = "\n"
 _MAX_SHORTLIST_BYTES = 64
 # A task hands its counts on once it has gathered this many.
-_COUNTS_PER_FLUSH = 1 << 19
+_COUNTS_PER_FLUSH = 1 << 20
+# Small partitions are merged until a task learns from about this many tokens before it sends its weights.
+TOKENS_PER_TASK = 1 << 22
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """The size of the shortlist and of each feature's hash table, and how training proceeds.
 
-    Every document is learned from once, in one of the ``rounds``. In a round, each task starts from
+    Every document is learned from once, in one of the ``cycles``. In a cycle, each task starts from
     the shared weights and descends on its own texts; then their changes are averaged row by row.
     """
 
     shortlist_size: int = 1 << 17
     row_bits: int = 16
-    rounds: int = 4
+    cycles: int = 4
     learning_rate: float = 0.3
 
 
+@dataclass(frozen=True)
+class Predictor:
+    """The part of a model that tasks hold. The last of the ``masses`` is that of all tokens not in the shortlist."""
+
+    shortlist: pa.ChunkedArray
+    masses: np.ndarray
+    weights: np.ndarray
+
+    @cached_property
+    def maxent(self) -> MaxentModel:
+        return MaxentModel(self.masses, self.weights)
+
+    @cached_property
+    def _places(self) -> dict[str, int]:
+        return {token: place for place, token in enumerate(self.shortlist.to_numpy())}
+
+    def outcomes(self, tokens: Words) -> np.ndarray:
+        """Each token's place in the shortlist, or the place after its end."""
+        places = map(self._places.get, tokens.spellings.to_numpy(zero_copy_only=False), repeat(len(self.shortlist)))
+        return np.fromiter(places, np.intp, len(tokens.spellings))[tokens.codes]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every ``token`` and its count ``n``; ``shortlist`` has those that ``maxent`` predicts."""
+    """``counts`` has every ``token`` of the training texts and its count ``n``."""
 
     counts: DataFrame
     tokens: int
     distinct_tokens: int
-    shortlist: pa.Table
-    maxent: MaxentModel
+    predictor: Predictor
 
 
 def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LanguageModel:
@@ -59,15 +84,14 @@ def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingS
     tokens, distinct = seen["tokens"] or 0, seen["distinct"]
     shortlist = _shortlist(counts, settings.shortlist_size)
     masses = shortlist["n"].to_numpy() + 1.0
-    maxent = MaxentModel.untrained(np.append(masses, tokens + distinct + 1 - masses.sum()), settings.row_bits)
+    masses = np.append(masses, tokens + distinct + 1 - masses.sum())
+    predictor = Predictor(shortlist["token"], masses, zero_weights(settings.row_bits))
 
-    texts = docs.select(whole_text())
-    # A task then learns from as much text as a partition holds, which keeps the exchanged weights few.
-    tasks = max(1, math.ceil(texts.rdd.getNumPartitions() / settings.rounds))
-    for turn in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), settings.rounds) == turn).coalesce(tasks)
-        maxent = _trained_further(maxent, shortlist["token"], share, settings.learning_rate)
-    return LanguageModel(counts, tokens, distinct, shortlist, maxent)
+    tasks = tokens // settings.cycles // TOKENS_PER_TASK + 1
+    for cycle in range(settings.cycles):
+        share = docs.where(F.pmod(F.xxhash64("text"), settings.cycles) == cycle).select(whole_text())
+        predictor = _trained_further(predictor, share.coalesce(tasks), settings.learning_rate)
+    return LanguageModel(counts, tokens, distinct, predictor)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -77,18 +101,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram model. Both spread their probability over the training tokens and one unknown token. A null
     or empty text is just an end token. Repeated rows are repeated, and other columns are ignored.
     """
-    shortlist, maxent = model.shortlist["token"], model.maxent
-    log_counts = np.append(np.log10(model.shortlist["n"].to_numpy() + 1.0), 0.0)
+    predictor = model.predictor
+    log_counts = np.append(np.log10(predictor.masses[:-1]), 0.0)
 
     def score(texts: pa.Array) -> list:
         tokens = _tokens(texts)
-        outcomes = _outcomes(tokens, shortlist)
-        is_rare = outcomes == len(shortlist)
+        outcomes = predictor.outcomes(tokens)
+        is_rare = outcomes == len(predictor.shortlist)
         offsets = np.cumsum([0, *tokens.sum_per_text(is_rare)], dtype=np.int32)
         return [
             tokens.per_text,
             tokens.sum_per_text(log_counts[outcomes]),
-            tokens.sum_per_text(maxent.log_gains(outcomes, tokens.places())) / math.log(10),
+            tokens.sum_per_text(predictor.maxent.log_gains(outcomes, tokens.places())) / math.log(10),
             pa.ListArray.from_arrays(offsets, tokens.spellings.take(tokens.codes[is_rare])),
         ]
 
@@ -137,12 +161,6 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(pa.concat_arrays([words.spellings, pa.array([END], texts.type)]), codes, owners, words.per_text + 1)
 
 
-def _outcomes(tokens: Words, shortlist: pa.ChunkedArray) -> np.ndarray:
-    """Each token's place in the shortlist, or the place after its end."""
-    places = pc.index_in(tokens.spellings, shortlist).fill_null(len(shortlist))
-    return places.to_numpy().astype(np.int64)[tokens.codes]
-
-
 def _shortlist(counts: DataFrame, size: int) -> pa.Table:
     """The most frequent tokens, ordered by their endings so that alike words come to share classes."""
     # A coarse histogram gives a count to filter by, so that the search for the top sees few rows.
@@ -156,16 +174,17 @@ def _shortlist(counts: DataFrame, size: int) -> pa.Table:
     return top.take(pc.sort_indices(pc.utf8_reverse(top["token"]))).combine_chunks()
 
 
-def _trained_further(shared: MaxentModel, shortlist: pa.ChunkedArray, texts: DataFrame, rate: float) -> MaxentModel:
-    """One round: each row of weights moves by the tasks' changes, averaged by how often they visited it."""
+def _trained_further(shared: Predictor, texts: DataFrame, rate: float) -> Predictor:
+    """One cycle: a row of weights moves by the mean of the tasks' changes, with more say for more visits."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own, visits = MaxentModel(shared.tree, shared.weights.copy()), np.zeros(len(shared.weights), np.int64)
+        own = MaxentModel(shared.masses, shared.weights)
         for chunk in text_chunks(batches):
             tokens = _tokens(chunk["text"])
-            own.learn(_outcomes(tokens, shortlist), tokens.places(), visits, rate)
-        say = visits.astype(np.float32)[:, None]
-        return np.hstack([(own.weights - shared.weights) * say, say])
+            own.learn(shared.outcomes(tokens), tokens.places(), rate)
+        say = np.log1p(own.visits, dtype=np.float32)[:, None]
+        return np.hstack([(own.weights - shared.weights) * say, say], dtype=np.float16)
 
     sums = sum_over_tasks(texts, descend, (len(shared.weights), BRANCHES + 1), np.float32)
-    return MaxentModel(shared.tree, shared.weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1))
+    changes = sums[:, :-1] / np.maximum(sums[:, -1:], math.log(2))
+    return replace(shared, weights=(shared.weights + changes).astype(np.float16))

@@ -15,19 +15,21 @@ from tallyworks.llm.words import earlier, places_within, scramble
 BRANCHES = 16
 # The last word, the last two, the one before the last, and the top classes of the last three.
 FEATURES = 4
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 1024
 _MAX_LOGIT = 40.0
 # A row's step shrinks as if it had been visited this often before, and by this much per visit in a batch.
 _PRIOR_VISITS = 16
 _BATCH_DAMPING = 0.1
 # The odd number nearest to 2 ** 32 divided by the golden ratio.
-_ROW_MULTIPLIER = np.uint32(0x9E3779B9)
+_MULTIPLIER = np.uint32(0x9E3779B9)
 
 
 class ClassTree(NamedTuple):
-    """``paths`` has each outcome's steps as ``class * BRANCHES + branch``, padded with -1."""
+    """An outcome's path is ``depth`` of the ``steps`` from its ``first``, each ``class * BRANCHES + branch``."""
 
-    paths: np.ndarray
+    steps: np.ndarray
+    first: np.ndarray
+    depth: np.ndarray
     log_shares: np.ndarray
 
     @classmethod
@@ -46,74 +48,93 @@ class ClassTree(NamedTuple):
             shares.append(np.bincount(steps, mass, len(sizes) * BRANCHES).reshape(-1, BRANCHES) / totals[:, None])
             members = np.bincount(steps)
             outcomes, sizes = outcomes[members[steps] > 1], members[members > 1]
+        paths = np.stack(levels, axis=1)
+        depth = np.count_nonzero(paths >= 0, axis=1)
         with np.errstate(divide="ignore"):
-            return cls(np.stack(levels, axis=1), np.log(np.concatenate(shares)).astype(np.float32))
+            return cls(paths[paths >= 0], np.cumsum(depth) - depth, depth, _aligned(np.log(np.concatenate(shares))))
 
 
-class MaxentModel:
-    """The weights, and the sparse arithmetic on a chunk's ``outcomes`` with their ``places`` in their texts."""
+class _Prediction(NamedTuple):
+    """For every step of some tokens: each feature's row, the branches' odds, their sum, and the own branch's cell."""
 
-    def __init__(self, tree: ClassTree, weights: np.ndarray):
-        self.tree, self.weights = tree, weights
+    token_starts: np.ndarray
+    steps: np.ndarray
+    rows: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    cells: np.ndarray
 
-    @classmethod
-    def untrained(cls, masses: np.ndarray, row_bits: int) -> "MaxentModel":
-        """The unigram model of the outcomes' ``masses``, with ``2 ** row_bits`` rows for each feature."""
-        return cls(ClassTree.balanced(masses), np.zeros((FEATURES << row_bits, BRANCHES), np.float32))
+
+class MaxentModel:
+    """A task's own copy of the weights, and the sparse arithmetic on ``outcomes`` with their ``places`` in texts."""
+
+    def __init__(self, masses: np.ndarray, weights: np.ndarray):
+        self.tree, self.weights = ClassTree.balanced(masses), _aligned(weights)
+        self.visits = np.zeros(len(weights), np.uint32)
+        self._word_codes = scramble(np.arange(len(masses))).astype(np.uint32)
+        self._class_codes = scramble(self.tree.steps[self.tree.first]).astype(np.uint32)
 
     def log_gains(self, outcomes: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For each token, the natural logarithm of its probability over its unigram probability."""
         contexts, gains = self._contexts(outcomes, places), np.zeros(len(outcomes))
         for start in range(0, len(outcomes), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            tokens, steps, _, odds, totals = self._predict(outcomes[batch], contexts[:, batch])
-            chosen = odds.ravel()[_cells(steps)] / totals
-            gains[batch] = np.bincount(tokens, np.log(chosen) - self.tree.log_shares.ravel()[steps])
+            token_starts, steps, _, odds, totals, cells = self._predict(outcomes[batch], contexts[:, batch])
+            per_step = np.log(odds.take(cells) / totals) - self.tree.log_shares.take(steps)
+            gains[batch] = np.add.reduceat(per_step, token_starts)
         return gains
 
-    def learn(self, outcomes: np.ndarray, places: np.ndarray, visits: np.ndarray, rate: float) -> None:
-        """Take gradient steps on the log likelihood, counting each row's ``visits`` to shrink its steps."""
+    def learn(self, outcomes: np.ndarray, places: np.ndarray, rate: float) -> None:
+        """Take gradient steps on the log likelihood. A row's steps shrink with its ``visits``."""
         contexts = self._contexts(outcomes, places)
-        # NumPy scatters fast only into one dimension, and twice as fast with two weights to a cell.
-        pairs, within_row = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        # NumPy scatters fast only into one dimension, and a complex number moves two weights at a time.
+        columns = self.weights.view(np.complex64).T
         for batch in _interleaved_batches(len(outcomes)):
-            _, steps, rows_by_feature, odds, totals = self._predict(outcomes[batch], contexts[:, batch])
-            gradient = odds / -totals[:, None]
-            gradient.ravel()[_cells(steps)] += 1
-            offsets = np.tile(within_row, len(steps))
+            _, _, rows_by_feature, odds, totals, cells = self._predict(outcomes[batch], contexts[:, batch])
+            odds.ravel()[cells] -= totals
+            gradient, scale = odds.view(np.complex64).T.copy(), -rate / totals
             for rows in rows_by_feature:
-                before = visits[rows]
-                np.add.at(visits, rows, 1)
-                after = visits[rows]
-                rates = rate / (np.sqrt(after + _PRIOR_VISITS) + _BATCH_DAMPING * (after - before))
-                cells = np.repeat(rows * len(within_row), len(within_row)) + offsets
-                np.add.at(pairs, cells, (gradient * rates.astype(np.float32)[:, None]).view(np.complex64).ravel())
+                before = self.visits.take(rows)
+                np.add.at(self.visits, rows, np.uint32(1))
+                after = self.visits.take(rows)
+                damping = np.sqrt(after + _PRIOR_VISITS, dtype="f4") + _BATCH_DAMPING * (after - before).astype("f4")
+                rates = (scale / damping).astype(np.complex64)
+                for column, changes in zip(columns, gradient, strict=True):
+                    np.add.at(column, rows, changes * rates)
 
     def _contexts(self, outcomes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        last, second = (earlier(outcomes + 1, places, distance) for distance in (1, 2))
-        top_classes = self.tree.paths[outcomes, 0] + 1
-        recent = sum(earlier(top_classes, places, distance) << 8 * (distance - 1) for distance in (1, 2, 3))
-        return scramble(np.stack([last, (last << 32) + second, second, recent])).astype(np.uint32)
-
-    def _predict(self, outcomes: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Every step on the tokens' paths: its token, its code, its rows, its branches' odds and their sum."""
-        paths = self.tree.paths.take(outcomes, axis=0).ravel()
-        taken = np.flatnonzero(paths >= 0)
-        tokens, steps = taken // self.tree.paths.shape[1], paths[taken]
-        classes = steps // BRANCHES
-        per_feature = len(self.weights) // FEATURES
-        hashes = (contexts.take(tokens, axis=1) ^ classes.astype(np.uint32)) * _ROW_MULTIPLIER
+        words, classes = self._word_codes.take(outcomes), self._class_codes.take(outcomes)
+        last, second = (earlier(words, places, distance) for distance in (1, 2))
+        near, middle, far = (earlier(classes, places, distance) for distance in (1, 2, 3))
+        return np.stack([last, last * _MULTIPLIER + second, second, (near * _MULTIPLIER + middle) * _MULTIPLIER + far])
+
+    def _predict(self, outcomes: np.ndarray, contexts: np.ndarray) -> _Prediction:
+        depth = self.tree.depth.take(outcomes)
+        starts, every_step = np.cumsum(depth) - depth, np.arange(depth.sum())
+        steps = self.tree.steps.take(np.repeat(self.tree.first.take(outcomes) - starts, depth) + every_step)
+        classes, per_feature = steps // BRANCHES, len(self.weights) // FEATURES
+        hashes = (np.repeat(contexts, depth, axis=1) ^ classes.view(np.uint32)) * _MULTIPLIER
         rows = (hashes >> np.uint32(33 - per_feature.bit_length())) + per_feature * np.arange(FEATURES)[:, None]
         logits = self.tree.log_shares.take(classes, axis=0)
         for feature_rows in rows:
             logits += self.weights.take(feature_rows, axis=0)
-        odds = np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-        return tokens, steps, rows, odds, np.einsum("ij->i", odds)
+        odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        cells = steps + (every_step - classes) * BRANCHES
+        return _Prediction(starts, steps, rows, odds, odds @ np.ones(BRANCHES, np.float32), cells)
+
+
+def zero_weights(row_bits: int) -> np.ndarray:
+    """The weights of the unigram model, in the half precision in which weights are kept and sent."""
+    return np.zeros((FEATURES << row_bits, BRANCHES), np.float16)
 
 
-def _cells(steps: np.ndarray) -> np.ndarray:
-    """Where each step's own branch lies in a flattened table with one row per step."""
-    return np.arange(0, len(steps) * BRANCHES, BRANCHES) + steps % BRANCHES
+def _aligned(rows: np.ndarray) -> np.ndarray:
+    """A single-precision copy in which each row is one cache line. Fetching rows is most of the model's work."""
+    space = np.empty(rows.size + BRANCHES, np.float32)
+    start = -space.ctypes.data // space.itemsize % BRANCHES
+    aligned = space[start : start + rows.size].reshape(rows.shape)
+    aligned[:] = rows
+    return aligned
 
 
 def _interleaved_batches(tokens: int) -> Iterator[slice]:

@@ -81,25 +81,26 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """Add up the array of fixed ``shape`` that ``summarise`` makes of each partition.
 
-    Executors add the arrays block by block in a tree, so only the total reaches the caller.
+    Executors add the arrays block by block in a tree, so only the total reaches the caller. An array
+    travels in its own type, which may be narrower than the ``dtype`` of the sums.
     """
-    columns = "block int, branch int, cells binary"
+    columns = "block int, branch int, kind string, cells binary"
 
     def as_batch(block: int, branch: int, cells: np.ndarray) -> pa.RecordBatch:
         ids = {"block": pa.array([block], pa.int32()), "branch": pa.array([branch // FAN_IN], pa.int32())}
-        return pa.record_batch({**ids, "cells": [cells.tobytes()]})
+        return pa.record_batch({**ids, "kind": [cells.dtype.str], "cells": [cells.tobytes()]})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, cells in enumerate(np.array_split(summarise(batches).astype(dtype, copy=False).ravel(), _BLOCKS)):
+        for block, cells in enumerate(np.array_split(summarise(batches).ravel(), _BLOCKS)):
             if cells.any():
                 yield as_batch(block, TaskContext.get().partitionId(), cells)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for block, branch, cells in zip(*batch.columns, strict=True):
+            for block, branch, kind, cells in zip(*batch.columns, strict=True):
                 key = block.as_py(), branch.as_py()
-                sums[key] = sums.get(key, 0) + np.frombuffer(cells.as_buffer(), dtype)
+                sums[key] = sums.get(key, 0) + np.frombuffer(cells.as_buffer(), kind.as_py()).astype(dtype)
         return (as_batch(*key, cells) for key, cells in sums.items())
 
     terms = rows.rdd.getNumPartitions()
@@ -109,6 +110,6 @@ def sum_over_tasks(
         terms = -(-terms // FAN_IN)
     total = np.zeros(shape, dtype)
     parts = np.array_split(total.reshape(-1), _BLOCKS)
-    for block, _, cells in blocks.collect():
-        parts[block] += np.frombuffer(cells, dtype)
+    for block, _, kind, cells in blocks.collect():
+        parts[block] += np.frombuffer(cells, kind)
     return total

@@ -25,7 +25,9 @@ class Words(NamedTuple):
 
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per word within each text."""
-        return np.bincount(self.owners, values, len(self.per_text))
+        sums, has_words = np.zeros(len(self.per_text)), self.per_text > 0
+        sums[has_words] = np.add.reduceat(values, (np.cumsum(self.per_text) - self.per_text)[has_words], dtype=float)
+        return sums
 
     def places(self) -> np.ndarray:
         """Each word's place in its text, from 0."""

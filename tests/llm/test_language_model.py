@@ -4,10 +4,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from tallyworks.llm import queries
+from tallyworks.llm import language_model, queries
 from tallyworks.llm.definitions import UNIGRAM_SCORES_SQL
 from tallyworks.llm.language_model import TrainingSettings, score_documents, train_language_model
-from tallyworks.llm.maxent import MaxentModel
+from tallyworks.llm.maxent import MaxentModel, zero_weights
 from tests.llm.support import documents, run_corpus_sql
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -33,9 +33,10 @@ def test_held_out_documents_are_likelier_than_under_the_unigram_model(spark, med
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.9
 
 
-def test_word_order_is_learned_over_several_tasks(spark):
+def test_word_order_is_learned_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 10_000)
     training = documents(spark, [" ".join(chain(seed)) for seed in range(400)]).repartition(6)
-    model = train_language_model(training, TrainingSettings(row_bits=12, rounds=2))
+    model = train_language_model(training, TrainingSettings(row_bits=12, cycles=2))
     unseen = chain(1000)
     texts = [" ".join(words) for words in (unseen, Random(0).sample(unseen, len(unseen)))]
     ordered, shuffled = rows_of(score_documents(documents(spark, texts), model))
@@ -46,8 +47,8 @@ def test_word_order_is_learned_over_several_tasks(spark):
 @pytest.mark.parametrize("size", [1, 16, 17, 700])
 def test_a_trained_models_probabilities_add_up_to_one(size):
     masses, dice = 1000 / np.arange(1, size + 1), np.random.default_rng(0)
-    model = MaxentModel.untrained(masses, row_bits=8)
-    model.learn(dice.integers(size, size=9000), np.arange(9000) % 50, np.zeros(len(model.weights), np.int64), 0.3)
+    model = MaxentModel(masses, zero_weights(row_bits=8))
+    model.learn(dice.integers(size, size=9000), np.arange(9000) % 50, 0.3)
     texts = np.column_stack([np.tile(dice.integers(size, size=3), (size, 1)), np.arange(size)])
     gains = model.log_gains(texts.ravel(), np.tile(np.arange(4), size))[3::4]
     assert np.exp(gains) @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
@@ -55,7 +56,7 @@ def test_a_trained_models_probabilities_add_up_to_one(size):
 
 @pytest.mark.parametrize("shortlist_size", [1, 100])
 def test_words_beyond_the_shortlist_keep_their_counts(spark, shortlist_size):
-    model = train_language_model(documents(spark, ["a A a b É", "b"]), TrainingSettings(shortlist_size, 8, rounds=1))
+    model = train_language_model(documents(spark, ["a A a b É", "b"]), TrainingSettings(shortlist_size, 8, cycles=1))
     docs = frame(spark, "doc_id long, text string", [(1, "B é É a"), (1, "B é É a"), (None, None)])
     mixed, end_only = math.log10(3 * 1 * 2 * 4 * 3 / 13**5), math.log10(3 / 13)
     found = score_documents(docs, model).drop("score").collect()
@@ -63,6 +64,6 @@ def test_words_beyond_the_shortlist_keep_their_counts(spark, shortlist_size):
 
 
 def test_without_training_text_every_token_is_unknown(spark):
-    model = train_language_model(documents(spark, []), TrainingSettings(row_bits=8, rounds=1))
+    model = train_language_model(documents(spark, []), TrainingSettings(row_bits=8, cycles=1))
     assert rows_of(score_documents(documents(spark, ["a b"]), model)) == [(0, 3, 0, 0, 0)]
     assert score_documents(documents(spark, []), model).count() == 0
