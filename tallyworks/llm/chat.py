@@ -49,7 +49,7 @@ def format_conversations(
     cleaned = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part"),
-        "turn",
+        F.expr("bigint(turn) AS turn"),
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )

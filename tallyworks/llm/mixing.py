@@ -84,7 +84,7 @@ def _with_keys(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
     sized = docs.select(
         "doc_id",
         "text",
-        F.struct(F.isnull("source").alias("is_null"), "source").alias("origin"),
+        F.struct(F.isnull("source").alias("is_null"), F.expr("string(source) AS source")).alias("origin"),
         F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
         F.lit(quality).cast("double").alias("quality"),
     )

@@ -22,7 +22,7 @@ FAN_IN = 512
 
 def whole_text(column: str = "text") -> Column:
     """A text column as tasks get it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias("text")
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
