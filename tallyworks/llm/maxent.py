@@ -34,15 +34,12 @@ class ClassTree(NamedTuple):
 
     @classmethod
     def balanced(cls, masses: np.ndarray) -> "ClassTree":
-        """Cut the outcomes, in the given order, into ever smaller classes of about equal mass."""
+        """Cut the outcomes, in the given order, into ever smaller classes, so that frequent ones have short paths."""
         levels, shares = [], []
         outcomes, sizes = np.arange(len(masses)), np.array([len(masses)])
         while len(outcomes):
             mass, classes = masses[outcomes], np.repeat(np.arange(len(sizes)), sizes)
-            totals = np.bincount(classes, mass)
-            middles = (np.cumsum(mass) - mass / 2 - (np.cumsum(totals) - totals)[classes]) / totals[classes]
-            by_mass = np.clip((BRANCHES * middles).astype(int), 0, BRANCHES - 1)
-            steps = classes * BRANCHES + np.where(sizes[classes] <= BRANCHES, places_within(sizes), by_mass)
+            totals, steps = np.bincount(classes, mass), classes * BRANCHES + _branches(mass, classes, sizes)
             levels.append(np.full(len(masses), -1, np.int32))
             levels[-1][outcomes] = steps + sum(share.size for share in shares)
             shares.append(np.bincount(steps, mass, len(sizes) * BRANCHES).reshape(-1, BRANCHES) / totals[:, None])
@@ -117,6 +114,8 @@ class MaxentModel:
         rows = (hashes >> np.uint32(33 - per_feature.bit_length())) + per_feature * np.arange(FEATURES)[:, None]
         logits = self.tree.log_shares.take(classes, axis=0)
         for feature_rows in rows:
+            # Reading one cell of each row first lets the processor fetch many rows at once.
+            self.weights.take(feature_rows * BRANCHES)
             logits += self.weights.take(feature_rows, axis=0)
         odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
         cells = steps + (every_step - classes) * BRANCHES
@@ -128,6 +127,31 @@ def zero_weights(row_bits: int) -> np.ndarray:
     return np.zeros((FEATURES << row_bits, BRANCHES), np.float16)
 
 
+def _branches(mass: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each outcome's branch within its class.
+
+    The heaviest get a branch of their own, while the step that this saves them outweighs the longer paths
+    of the others. Those are cut into runs of equal mass, or of equal number if one more step then ends them.
+    """
+
+    def before_and_total(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals = np.bincount(classes, values)
+        return np.cumsum(values) - values - (np.cumsum(totals) - totals)[classes], totals[classes]
+
+    order, rank, size = np.lexsort((-mass, classes)), places_within(sizes), sizes[classes]
+    heavier, total = before_and_total(mass[order])
+    free = np.maximum(BRANCHES - 1 - rank, 1)
+    pays = mass[order] * np.log(BRANCHES) > (total - heavier - mass[order]) * np.log1p(1 / free)
+    alone = size <= BRANCHES
+    alone[order] |= (rank < BRANCHES - 1) & (pays | (size - rank - 1 <= free * BRANCHES))
+
+    place, taken = before_and_total(alone.astype(float))
+    weight = np.where(size - taken <= (BRANCHES - taken) * BRANCHES, 1, mass) * ~alone
+    start, rest = before_and_total(weight)
+    shared = taken + (BRANCHES - taken) * (start + weight / 2) / np.where(alone, 1, rest)
+    return np.where(alone, place, np.clip(shared, taken, BRANCHES - 1)).astype(int)
+
+
 def _aligned(rows: np.ndarray) -> np.ndarray:
     """A single-precision copy in which each row is one cache line. Fetching rows is most of the model's work."""
     space = np.empty(rows.size + BRANCHES, np.float32)
