@@ -1,7 +1,7 @@
 """Reading a web page, however malformed, into a flat tree of elements and runs of text."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -14,6 +14,8 @@ BLOCKS = HEADINGS | frozenset(
 # Elements without content or end tag, and those whose tags say nothing about the structure.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IGNORED = frozenset("body head html".split())
+# Inline elements whose end tag leaves open the blocks that began inside them.
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDED_BY = {
     "dd": ("dd", "dt"),
@@ -50,8 +52,9 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.nodes = [Node("body", 0)]
         self._open = [0]
-        self._open_blocks = ["body"]
-        self._open_tags = Counter()
+        self._open_blocks = [0]
+        self._awaiting_end = defaultdict(list)
+        self._ended_early = set()
         self._block = 0
 
     def handle_starttag(self, tag, attrs):
@@ -59,22 +62,33 @@ class _TreeBuilder(HTMLParser):
             self._block += tag in ("br", "hr")
             return
         if tag in BLOCKS:
-            while (inner := self._open_blocks[-1]) in _ENDED_BY.get(tag, ()) or _holds_only_text(inner, tag):
+            while _is_ended_by(inner := self.nodes[self._open_blocks[-1]].tag, tag):
                 self.handle_endtag(inner)
-            self._open_blocks.append(tag)
+            self._open_blocks.append(len(self.nodes))
             self._block += 1
         elif tag == "a":
             self.handle_endtag(tag)
         self.nodes.append(Node(tag, self._open[-1], dict(attrs)))
         self._open.append(len(self.nodes) - 1)
-        self._open_tags[tag] += 1
+        self._awaiting_end[tag].append(self._open[-1])
 
     def handle_endtag(self, tag):
-        closed = None if self._open_tags.get(tag) else tag
-        while closed != tag:
-            closed = self.nodes[self._open.pop()].tag
-            self._open_tags[closed] -= 1
-            if closed in BLOCKS:
+        awaiting = self._awaiting_end.get(tag)
+        if not awaiting:
+            self._block += tag in ("br", "p")
+        elif tag in _FORMATTING and awaiting[-1] < self._open_blocks[-1]:
+            # It closes with those blocks. They may hold the rest of the page, so it no longer counts as a link.
+            self.nodes[awaiting[-1]].attributes.pop("href", None)
+            self._ended_early.add(awaiting.pop())
+        else:
+            self._close(awaiting[-1])
+
+    def _close(self, element: int) -> None:
+        while self._open[-1] >= element or self._open[-1] in self._ended_early:
+            closed = self._open.pop()
+            if closed not in self._ended_early:
+                self._awaiting_end[self.nodes[closed].tag].pop()
+            if closed == self._open_blocks[-1]:
                 self._open_blocks.pop()
                 self._block += 1
 
@@ -90,5 +104,5 @@ class _TreeBuilder(HTMLParser):
         return j
 
 
-def _holds_only_text(inner: str, starting: str) -> bool:
-    return inner == "p" or (inner in HEADINGS and starting != "div")
+def _is_ended_by(inner: str, starting: str) -> bool:
+    return inner == "p" or (inner in HEADINGS and starting != "div") or inner in _ENDED_BY.get(starting, ())

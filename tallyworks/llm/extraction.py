@@ -20,7 +20,7 @@ from tallyworks.llm.tasks import map_texts
 _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-# Elements, ARIA roles, and words of a class or id that declare page furniture.
+# Elements, ARIA roles, and words of a class, id or microdata property that declare page furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
@@ -220,11 +220,12 @@ def _declares_furniture(element: Node, in_article: bool) -> bool:
     attributes = element.attributes
     if not attributes:
         return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in _FURNITURE_ROLES:
+    roles = (attributes.get("role") or "").lower().split()
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _FURNITURE_ROLES.intersection(roles):
         return True
     # The id of a heading is usually made from its words.
     anchor = None if element.tag in HEADINGS else attributes.get("id")
-    for name in f"{attributes.get('class') or ''} {anchor or ''}".split():
+    for name in f"{attributes.get('class') or ''} {attributes.get('itemprop') or ''} {anchor or ''}".split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if _FURNITURE_WORDS.intersection(words) - own_header and words[0] not in _DESCRIBING_WORDS:
             return True

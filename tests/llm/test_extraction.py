@@ -19,6 +19,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in rang
 REMARKS = "".join(f'<div><a href="/u">reader</a><p>{prose(n, 25)}</p></div>' for n in range(4, 8))
 LONG_REMARKS = f"<article><p>{prose(9, 900)}</p></article>" * 3
 SCRAPS = "<p>|</p>|<a href=1>|</a>|<div>|</div>|<article>|<li>|<td>|<h1>|<nav>|<![x|<!--|&#|<|x| |<b/>".split("|")
+SCRAPS += ["<b>", "</b>", "<span>", "</span>", "</br>"]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title</h1></header>
@@ -40,6 +41,13 @@ LAYOUTS = {
     "bare body": f"{MENU}<h1>Title</h1>{BODY}<div>{MENU}</div>",
     "line breaks": f"<div>{MENU}</div><div><h2>Title</h2>{A}<br><br>Short.<br>{B}<hr>{C}</div>",
     "links in the article": f"<article><h1>Title</h1>{BODY}<div><h3>More</h3>{MENU}</div></article>",
+    "bold that ends in an advert": f"""<b><div><h1>Title</h1><div class="ad">Buy</b> it now</div>{BODY}</div>""",
+    "link left open": f"""<a href=top><div class="sidebar">{MENU}<p>{A}</div><div><h1>Title</h1>{BODY}</div>""",
+    "link left open around all": f"<a href=top><div><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div></div>",
+    "font that ends in the article": f"<font><article><h1>Title</h1></font>{BODY}</article>",
+    "paragraph left open": f"<article><h1>Title</h1><noscript><p>Turn scripts on</noscript>{BODY}</article>",
+    "roles and microdata": f"""<article><h1>Title</h1><div role="Navigation menu">Go elsewhere</div>
+        <div itemprop="articleBody">{BODY}</div><div itemprop="comment"><p>{A}</div></article>""",
     "hidden parts": f"""<article><h1>Title</h1><script>x = "</p>" < 1</script><style>p {{}}</style><!-- <p>no -->
         <p hidden>no</p><div style="display: none">no</div><form>no</form><noscript>no</noscript>{BODY}</article>""",
 }
@@ -70,6 +78,14 @@ def test_a_short_article_under_the_main_heading_beats_longer_unnamed_boxes(box):
     assert main_text(page) == f"Title\n{B}"
 
 
+def test_blocks_of_malformed_markup_end_where_a_browser_ends_them():
+    assert main_text("<article><font><p>one</font> two</p>three</br>four</p>five") == "one two\nthree\nfour\nfive"
+
+
+def test_many_formatting_tags_may_end_deep_inside_blocks():
+    assert main_text("<b>" * 20_000 + "<div>" * 20_000 + "one" + "</b>" * 20_000 + " two") == "one two"
+
+
 def test_comments_in_code_are_part_of_the_article():
     assert main_text('<article><pre>x = 1 <span class="comment"># one</span></pre></article>') == "x = 1 # one"
 
