@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A task remembers the encodings of pieces up to about this many bytes of memory.
 _MEMO_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 160
+# It also remembers, for up to this many pairs of tokens, whether one can follow the other.
+_MEMO_PAIRS = 1 << 18
 
 
 class BytePairCodec:
@@ -44,6 +46,7 @@ class BytePairCodec:
         self._matcher = ahocorasick.Automaton()
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
+        self._verdicts: dict[int, bool] = {}
         ids = {token: rank for rank, token in enumerate(self.tokens) if token}
         if any(bytes([byte]) not in ids for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
@@ -63,25 +66,29 @@ class BytePairCodec:
 
     def extend(self, last_tokens: list[int], data: bytes) -> None:
         """Complete the table for ``data``, whose entry ``i`` is the last token of its first ``i + 1`` bytes."""
-        known = len(last_tokens)
+        known, verdicts, n_ids = len(last_tokens), self._verdicts, len(self.tokens)
         for end, (token, size) in self._matcher.iter(data.decode("latin-1"), max(0, known - self._longest)):
-            if end == known and (size > end or self._can_follow(last_tokens[end - size], token)):
-                last_tokens.append(token)
-                known += 1
+            if end == known:
+                is_valid = size > end or verdicts.get(last_tokens[end - size] * n_ids + token)
+                if is_valid or (is_valid is None and self._judge(last_tokens[end - size], token)):
+                    last_tokens.append(token)
+                    known += 1
 
     def read_off(self, last_tokens: list[int]) -> list[int]:
         """The encoding of the longest prefix in a table."""
-        ids, end = [], len(last_tokens)
+        ids, end, tokens = [], len(last_tokens), self.tokens
         while end:
-            ids.append(last_tokens[end - 1])
-            end -= len(self.tokens[ids[-1]])
+            ids.append(token := last_tokens[end - 1])
+            end -= len(tokens[token])
         return ids[::-1]
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        split = [self._splitter.findall(text) for text in texts]
+        # Frequent pieces are met early, so the latest are the ones to forget.
+        while self._memo_bytes > _MEMO_BYTES:
+            piece, packed = self._memo.popitem()
+            self._memo_bytes -= len(piece.encode()) + len(packed) + _BYTES_PER_ENTRY
+        split = [self._splitter.findall(text, concurrent=False) for text in texts]
         distinct = set().union(*split)
         if not self._too_new.isdisjoint("".join(filterfalse(str.isascii, distinct))):
             split = self._split_without_new_characters(texts)
@@ -147,6 +154,13 @@ class BytePairCodec:
                 return
         raise ValueError(f"token {rank} is not a merge of two earlier tokens")
 
+    def _judge(self, left: int, right: int) -> bool:
+        """Work out and remember whether one token can follow another."""
+        if len(self._verdicts) >= _MEMO_PAIRS:
+            self._verdicts.clear()
+        self._verdicts[left * len(self.tokens) + right] = verdict = self._can_follow(left, right)
+        return verdict
+
     def _can_follow(self, left: int, right: int) -> bool:
         """Whether BPE leaves two tokens as they are when their bytes are put together.
 

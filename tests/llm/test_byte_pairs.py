@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyworks.llm import queries
+from tallyworks.llm import byte_pairs, queries
 from tallyworks.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, decoded, edited, encode_documents
-from tests.llm.support import ODD_TEXTS, run_corpus_sql
+from tests.llm.support import ODD_TEXTS, prose, run_corpus_sql
 from tests.support import frame, rows_of
 
 TEXTS = st.text() | st.text(" \n\t'sdtea0é-= \x1c", max_size=60)
@@ -41,6 +41,15 @@ def test_every_character_splits_as_in_tiktoken():
     assert [text for text, ids in zip(texts, encoded, strict=True) if ids != expected(text)] == []
 
 
+def test_full_memos_stay_bounded_and_change_no_ids(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_MEMO_BYTES", 2_000)
+    monkeypatch.setattr(byte_pairs, "_MEMO_PAIRS", 10)
+    codec, expected = queries.standard_codec(), codecs()[1]
+    for text in [*map(prose, range(5)), *ODD_TEXTS[1:], prose(0), ""]:
+        assert codec.encode([text]).to_pylist() == [expected(text)]
+    assert 0 < len(codec._memo) < 13 and len(codec._verdicts) <= 10
+
+
 def test_the_table_holds_every_prefix_as_bytes_are_appended():
     (codec, expected), word, table = codecs(), "aaaaaaaaacounterrevolutionariesssssssss", []
     for end in range(1, len(word) + 1):
