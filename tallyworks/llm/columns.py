@@ -1,6 +1,7 @@
 """Building blocks in DataFrame functions alone: repeatable random draws, running totals and filters."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ _FRACTION_BITS = 52
 _BITS_PER_VALUE, _MAX_FILTER_WORDS = 64, 1 << 20
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """The text with A to Z in lower case, and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def uniform(purpose: str, seed: int, *columns: Column | str) -> Column:
     """A draw strictly between 0 and 1 that depends only on its arguments, so a retried task repeats it."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}/{seed}"), *columns), 64 - _FRACTION_BITS)

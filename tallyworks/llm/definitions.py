@@ -55,3 +55,21 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+URL_RULES_SQL = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+        ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), addresses AS (
+    SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS rest,
+        split_part(split_part(rest, '?', 1), '#', 1) AS place,
+        translate(split_part(place, '/', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        place[length(host) + 1:] AS path
+    FROM pages
+)
+SELECT page_id, addresses.host, addresses.path, rules.host || rules.path AS rule, verdict
+FROM addresses LEFT JOIN rules
+    ON (addresses.host = rules.host OR ends_with(addresses.host, '.' || rules.host))
+    AND starts_with(addresses.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""

@@ -17,9 +17,17 @@ from tallyworks.llm.quality_rules import judge_documents
 from tallyworks.llm.resampling import select_like_labels
 from tallyworks.llm.similarity_join import similarity_classes
 from tallyworks.llm.token_counts import UnigramCounter, count_tokens
+from tallyworks.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 # The weights that are dealt out in turn to the sources.
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    UrlRule(ALLOW, "com"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,6 +114,11 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     return select_like_labels(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by a rule or else by its likeness to those ruled on."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
 def _tokenizer_file(folder: str | None, name: str) -> Path:
     if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
         raise ValueError("name the folder of tokenizer files, or set TOKENIZER_DIR")

@@ -44,6 +44,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes[is_word].astype(np.intp), owners, np.bincount(owners, minlength=len(texts)))
 
 
+def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of non-null strings, one string after another, and the length of each."""
+    codes = np.frombuffer("".join(strings.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
+    return codes, pc.utf8_length(strings).to_numpy().astype(np.int64)
+
+
 def places_within(sizes: np.ndarray) -> np.ndarray:
     """Count from 0 within each of some consecutive runs, given their sizes."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
