@@ -15,12 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import uniform
-from tallyworks.llm.tasks import map_texts, sum_over_tasks, text_chunks, whole_text
+from tallyworks.llm.tasks import sum_over_tasks, text_chunks, whole_text
 from tallyworks.llm.words import Words, earlier, hash_strings, ngram_hashes, scramble, split_words
 
-# Copies are recognised by this many marks. A group is large if the corpus could not hold this many like it.
-_MARKS, _LARGE_GROUPS = 9, 5_000
-
 
 @dataclass(frozen=True)
 class NgramSettings:
@@ -29,22 +26,30 @@ class NgramSettings:
     The target is fitted on at most ``max_labels`` labelled documents, chosen by a hash of their id; the
     raw model always counts every document. Each target bucket gets ``smoothing`` extra counts, and each raw
     bucket the same share of its total, so that an n-gram with little evidence has a ratio near 1.
+
+    The phrases of a much-copied text are frequent in the raw corpus, which counts against it even if it is
+    clean. To spare such texts, the target can borrow the share ``borrowed_phrases`` of its model of phrases
+    (two words or more) from the raw corpus. No phrase's ratio is then below that share, at any number of
+    copies, while foreign words and shapes still count in full.
     """
 
     max_order: int = 2
     bucket_bits: int = 18
     smoothing: float = 8.0
     max_labels: int = 200_000
+    borrowed_phrases: float = 0.0
 
     def buckets(self, words: Words) -> np.ndarray:
-        """The buckets of the n-grams that end with each word, one row for each kind of n-gram."""
+        """The buckets of the n-grams that end with each word, a row per kind. Phrases get the odd buckets."""
         places = words.places()
         cores = pc.ascii_trim(words.spellings, punctuation)
         meanings = hash_strings(pc.utf8_lower(cores))[words.codes]
         shapes = scramble(2 * _shapes(words.spellings, cores)[words.codes] + (meanings == earlier(meanings, places, 1)))
         orders = range(1, self.max_order + 1)
         hashes = np.stack([ngram_hashes(units, places, order) for units in (meanings, shapes) for order in orders])
-        return (hashes >> np.uint64(64 - self.bucket_bits)).view(np.int64)
+        buckets = (hashes >> np.uint64(64 - self.bucket_bits)).view(np.int64) & ~1
+        buckets[1 : self.max_order] += 1
+        return buckets
 
 
 @dataclass(frozen=True)
@@ -63,28 +68,25 @@ class NgramRatio:
 def fit_ratio(docs: DataFrame, labels: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramRatio:
     """Count both models over ``docs``. The trusted ones are those with a ``quality`` of 1 in ``labels``.
 
-    A large group of exact or near copies counts as one document, unless they are labelled 0. Otherwise a
-    clean text would be rejected just for being frequent. Without trusted text, every ratio is 1.
+    Every row counts, copies and rows without an id too. Without trusted text, every ratio is 1.
     """
-    size, (marks, bearers) = 1 << settings.bucket_bits, _frequent_marks(docs)
+    size = 1 << settings.bucket_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(2 * size)
+        counts = np.zeros(2 * size, np.int64)
         for chunk in text_chunks(batches):
-            words, quality = split_words(chunk["text"]), chunk["quality"].fill_null(-1).to_numpy()
-            sharing = bearers.take(pc.index_in(_marks(words).ravel(), marks)).fill_null(1).to_numpy()
-            copies = np.where(quality == 0, 1, np.median(sharing.reshape(len(chunk), -1), axis=1))
-            for buckets in settings.buckets(words) + size * (quality == 1)[words.owners]:
-                np.add.at(counts, buckets, (1 / copies)[words.owners])
+            words, is_trusted = split_words(chunk["text"]), chunk["quality"].fill_null(0).to_numpy() == 1
+            np.add.at(counts, (settings.buckets(words) + size * is_trusted[words.owners]).ravel(), 1)
         return counts
 
     sample = F.broadcast(_bounded_sample(labels, settings.max_labels))
     labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left").select("quality", whole_text())
-    others, target = sum_over_tasks(labelled, count, (2, size), np.float64)
+    others, target = sum_over_tasks(labelled, count, (2, size), np.int64)
     raw = others + target
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    log_ratios = np.log((target + settings.smoothing) / (expected + settings.smoothing))
-    return NgramRatio(settings, log_ratios.astype(np.float32))
+    ratios = (target + settings.smoothing) / (expected + settings.smoothing)
+    ratios[1::2] += settings.borrowed_phrases * (1 - ratios[1::2])
+    return NgramRatio(settings, np.log(ratios).astype(np.float32))
 
 
 def _bounded_sample(labels: DataFrame, bound: int) -> DataFrame:
@@ -94,26 +96,6 @@ def _bounded_sample(labels: DataFrame, bound: int) -> DataFrame:
     return known.where(draw * known.count() <= 2 * bound).orderBy(draw, "doc_id").limit(bound)
 
 
-def _marks(words: Words) -> np.ndarray:
-    """A few MinHash values of each text's runs of five words. Near copies have most of them in common."""
-    runs = ngram_hashes(hash_strings(words.spellings)[words.codes], words.places(), 5)
-    has_words, starts = words.per_text > 0, np.cumsum(words.per_text) - words.per_text
-    marks = np.zeros((len(starts), _MARKS), np.uint64)
-    for column, multiplier in enumerate(scramble(np.arange(_MARKS)) | np.uint64(1)):
-        marks[has_words, column] = np.minimum.reduceat(runs * multiplier, starts[has_words])
-    return marks.view(np.int64)
-
-
-def _frequent_marks(docs: DataFrame) -> list[pa.ChunkedArray]:
-    """The marks of large groups, at most ``_MARKS * _LARGE_GROUPS``, and the number of documents that bear each."""
-
-    def mark(texts: pa.Array) -> list[list[list[int]]]:
-        return [_marks(split_words(texts)).tolist()]
-
-    bearers = map_texts(docs, [], mark, "marks array<long>").select(F.explode("marks").alias("mark")).groupBy("mark")
-    return bearers.count().where(F.col("count") > max(1, docs.count() // _LARGE_GROUPS)).toArrow().columns
-
-
 def _shapes(spellings: pa.Array, cores: pa.Array) -> np.ndarray:
     """A number for each word's case and kind of characters, and for the signs around it."""
     signs = pa.array(list(punctuation))

@@ -47,14 +47,18 @@ def judge_documents(
     The measures are ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier line), ``n_repeat_words`` (words in a window that the text
     has more than once) and ``log_ratio``. A null or empty text measures 0 throughout, and a value equal
-    to its limit passes. Repeated rows get the same verdict, and other columns are ignored.
+    to its limit passes. Repeated rows get the same verdict. Other columns are ignored, and no rows give no rows.
     """
     measured = docs.select(*keep, _measures(ratio, rules).alias("_measures"))
     return measured.select(*keep, "_measures.*", *rules.verdicts(F.col("_measures")))
 
 
 def passing_documents(docs: DataFrame, ratio: NgramRatio, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that are kept, with all their columns and without a shuffle."""
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns and without a shuffle.
+
+    Texts are judged whole, and null and empty ones go. Repeated rows stay or go together, a null id makes
+    no difference, and no rows give no rows.
+    """
     _, kept = rules.verdicts(_measures(ratio, rules))
     return docs.where(kept)
 

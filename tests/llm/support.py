@@ -1,9 +1,12 @@
 """Small corpora for the tests. All their texts, the deliberately broken ones too, are made up."""
 
+import math
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 from random import Random
+from string import punctuation
 
 import duckdb
 
@@ -13,6 +16,8 @@ from tests.support import frame
 CLASHING = """_measures _whole_text block chosen_id class_id component digest end id ids is_trusted kept key length
     log_ratio n n_words origin part path place quality rank row score shard size slice target times token""".split()
 
+SPAM = "buy cheap pills online now at the best price and click here to win a casino bonus with free money today"
+
 ODD_TEXTS = [
     None,
     "",
@@ -43,6 +48,26 @@ def junk(seed):
     return " ".join(map(spoil, prose(seed).split()))
 
 
+def plain_log_ratios(texts, trusted, smoothing=8):
+    """Each ASCII text's mean log ratio, from exact counts of its words, its shapes and the pairs of both."""
+
+    def ngrams(text):
+        found, last_meaning, last_shape = [], None, None
+        for word in words_of(text):
+            core, edges = word.strip(punctuation), [sign * (sign in punctuation) for sign in (word[0], word[-1])]
+            case = core.islower(), core.isupper(), core.isalpha(), core.isdigit()
+            meaning, shape = core.lower(), (min(len(word) - len(core), 3), *case, *edges, core.lower() == last_meaning)
+            found += enumerate([meaning, (last_meaning, meaning), shape, (last_shape, shape)])
+            last_meaning, last_shape = meaning, shape
+        return found
+
+    grams = list(map(ngrams, texts))
+    raw, target = (Counter(gram for place in places for gram in grams[place]) for places in (range(len(texts)), trusted))
+    share = target.total() / raw.total()
+    logs = {gram: math.log((target[gram] + smoothing) / (n * share + smoothing)) for gram, n in raw.items()}
+    return [sum(map(logs.get, own)) / max(len(own), 1) for own in grams]
+
+
 def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'clash' AS {name}" for name in CLASHING), "1 AS `odd.name`")
 

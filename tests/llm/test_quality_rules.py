@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from tallyworks.llm.definitions import BASE_QUALITY_SQL
 from tallyworks.llm.ngram_ratio import NgramSettings, fit_ratio
 from tallyworks.llm.quality_rules import judge_documents, passing_documents
 from tallyworks.llm.words import split_words
-from tests.llm.support import documents, junk, labels, prose, run_corpus_sql
+from tests.llm.support import SPAM, documents, junk, labels, plain_log_ratios, prose, run_corpus_sql
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -17,16 +19,35 @@ def test_base_measures_match_their_sql(spark, corpus):
     assert not any(row.kept and row.base_failed for row in verdicts)
 
 
-def test_ratios_are_those_of_two_smoothed_multinomials_in_which_copies_count_once(spark):
-    texts, settings = [prose(0), prose(1), junk(2), prose(3)], NgramSettings(bucket_bits=9, smoothing=2)
+def test_ratios_are_those_of_two_smoothed_multinomials_in_which_every_copy_counts(spark):
+    texts, settings = [prose(0), prose(1), junk(2), *[prose(3)] * 4], NgramSettings(bucket_bits=9, smoothing=2)
     known = labels(spark, [(0, 1), (1, 1), (1, 1), (2, 0), (None, 1)])
-    ratio = fit_ratio(documents(spark, texts + texts[3:] * 3), known, settings)
+    ratio = fit_ratio(documents(spark, texts), known, settings)
     buckets = (settings.buckets(split_words(pa.array(counted))) for counted in (texts[:2], texts))
     target, raw = (np.bincount(own.ravel(), minlength=512) for own in buckets)
     target, raw = target + 2, raw + 2 * raw.sum() / target.sum()
     assert ratio.log_ratios == pytest.approx(np.log(target / target.sum() / (raw / raw.sum())), abs=1e-6)
 
 
+def test_ratios_and_verdicts_equal_those_of_exact_counts(spark):
+    texts = [*map(prose, range(60)), *map(junk, range(15)), *[SPAM] * 40]
+    docs, expected = documents(spark, texts), plain_log_ratios(texts, range(30))
+    ratio = fit_ratio(docs, labels(spark, [(n, 1) for n in range(30)]))
+    _, log_ratios, kept = zip(*rows_of(judge_documents(docs, ratio), "doc_id", "log_ratio", "kept"), strict=True)
+    # The few n-grams that share a bucket account for the tolerance.
+    assert list(log_ratios) == pytest.approx(expected, abs=0.02)
+    assert list(kept) == [log_ratio >= math.log(3 / 4) for log_ratio in expected]
+
+
+@pytest.mark.parametrize("borrowed_phrases", [0, 0.75])
+def test_a_thousand_unlabelled_copies_of_spam_are_rejected(spark, medium_tables, borrowed_phrases):
+    spam = spark.range(-1_000, 0).selectExpr("id AS doc_id", f"'{SPAM}' AS text")
+    docs = queries.read_table(spark, medium_tables, "documents").select("doc_id", "text").union(spam)
+    known, settings = queries.read_table(spark, medium_tables, "labels"), NgramSettings(borrowed_phrases=borrowed_phrases)
+    verdicts = judge_documents(spam, fit_ratio(docs, known, settings))
+    assert rows_of(verdicts.groupBy("base_failed", "kept").count()) == [(False, False, 1_000)]
+
+
 @pytest.mark.parametrize("max_labels", [60, 200_000])
 def test_held_out_labels_are_predicted(spark, medium_tables, max_labels):
     docs, known = (queries.read_table(spark, medium_tables, name) for name in ("documents", "labels"))
@@ -36,10 +57,11 @@ def test_held_out_labels_are_predicted(spark, medium_tables, max_labels):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
-def test_a_clean_corpus_is_kept_whole_with_all_its_columns(spark):
+def test_with_borrowed_phrases_a_clean_corpus_of_copies_is_kept_whole_with_all_its_columns(spark):
     copies = [prose(100)] * 30 + [f"{prose(101)} {prose(n, 2)}" for n in range(60)]
     docs = documents(spark, [*map(prose, range(100)), *copies])
-    kept = passing_documents(docs, fit_ratio(docs, labels(spark, [(n, 1) for n in range(40)])))
+    known = labels(spark, [(n, 1) for n in range(40)])
+    kept = passing_documents(docs, fit_ratio(docs, known, NgramSettings(borrowed_phrases=0.75)))
     assert kept.schema == docs.schema and rows_of(kept) == rows_of(docs)
 
 

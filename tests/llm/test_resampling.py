@@ -3,8 +3,10 @@ import math
 import pytest
 
 from tallyworks.llm import queries
-from tallyworks.llm.resampling import estimate_target_size, gumbel_top_k, select_like_labels
-from tests.llm.support import documents, junk, labels, prose
+from tallyworks.llm.columns import uniform
+from tallyworks.llm.ngram_ratio import NgramSettings
+from tallyworks.llm.resampling import EXAMPLE_NGRAMS, estimate_target_size, gumbel_top_k, select_like_labels
+from tests.llm.support import SPAM, documents, junk, labels, plain_log_ratios, prose
 from tests.support import frame, rows_of
 
 
@@ -15,6 +17,18 @@ def test_held_out_labels_are_predicted(spark, medium_tables):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_weights_and_ranks_equal_a_plain_computation_in_which_mass_spam_comes_last(spark):
+    texts = [*map(prose, range(200)), *map(junk, range(15)), *[SPAM] * 1_000]
+    known = labels(spark, [*((n, 1) for n in range(100)), (200, 0), (201, 0), (202, 0)])
+    result = select_like_labels(documents(spark, texts), known, settings=NgramSettings(bucket_bits=21))
+    rows = sorted(result.withColumn("draw", uniform("resampling", 0, "doc_id")).collect())
+    expected = plain_log_ratios(texts, range(100))
+    assert [row.log_weight / EXAMPLE_NGRAMS for row in rows] == pytest.approx(expected, abs=0.02)
+    rows.sort(key=lambda row: math.log(-math.log(row.draw)) - row.log_weight)
+    assert [row.rank for row in rows] == list(range(1, len(texts) + 1))
+    assert sorted(row.doc_id for row in rows if row.kept) == list(range(200))
+
+
 def test_draws_follow_the_weights_and_not_the_partitions(spark, scattered):
     def sample(session, partitions):
         ids = session.range(60_000, numPartitions=partitions)
