@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.byte_pairs import encode_documents
 from tallyworks.llm.columns import rows_with_ids
 from tallyworks.llm.mixing import mix_sources, repeat_documents
-from tallyworks.llm.ngram_ratio import fit_ratio
+from tallyworks.llm.ngram_ratio import NgramSettings, fit_ratio
 from tallyworks.llm.quality_rules import passing_documents
 from tallyworks.llm.queries import SOURCE_WEIGHTS, read_table, standard_codec
 from tallyworks.llm.resampling import select_like_labels
@@ -24,15 +24,19 @@ from tallyworks.llm.similarity_join import drop_near_duplicates
 from tallyworks.session import build_session
 from tallyworks.sources.scratch import materialize
 
+# The filters come before the duplicates are removed, so they must not reject a clean text for being copied.
+NGRAMS = NgramSettings(borrowed_phrases=0.75)
+
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws as being like those labelled good."""
-    return rows_with_ids(docs, select_like_labels(docs, read_table(spark, sf_dir, "labels")).where("kept"))
+    selection = select_like_labels(docs, read_table(spark, sf_dir, "labels"), settings=NGRAMS)
+    return rows_with_ids(docs, selection.where("kept"))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repeat themselves or are unlike the trusted ones."""
-    return passing_documents(docs, fit_ratio(docs, read_table(spark, sf_dir, "labels")))
+    return passing_documents(docs, fit_ratio(docs, read_table(spark, sf_dir, "labels"), NGRAMS))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
