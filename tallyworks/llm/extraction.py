@@ -1,11 +1,10 @@
 """The main text of web pages, by composite text density (Sun, Song and Liao, 2011).
 
-Density tells prose from menus and link lists, but not an article from a long reader comment or a
-notice. So whatever the markup itself declares to be page furniture is set aside first.
+The article is the subtree whose children's densities have the highest sum, with whatever continues it
+at the threshold of its path to the body. Text counts for less where ``furniture`` doubts it.
 """
 
 import math
-import re
 from collections.abc import Sequence
 from itertools import groupby
 from operator import attrgetter
@@ -14,34 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyworks.llm.dom import BLOCKS, HEADINGS, Node, parse
+from tallyworks.llm.furniture import DECLARED, PARTS_OF_PROSE, PLAIN, PROSE, SUSPECTED, UNREAD, Outline
 from tallyworks.llm.tasks import map_texts
 
-# Elements whose content is not text for the reader.
-_UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-# Elements, ARIA roles, and words of a class, id or microdata property that declare page furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs byline comment
-    comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login masthead
-    menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# A class that starts with one of these describes a layout or a topic, as in "has-sidebar" or "tag-cookies".
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-# Elements that articles are written in.
-_PROSE = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
-_PARTS_OF_PROSE = frozenset("dd dt figcaption li tbody tfoot thead".split())
-
 # Paragraphs beside the main heading count this many times, so that a short article beats unnamed comments.
-_TITLED_WEIGHT = 4
-
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+TITLED_WEIGHT = 4
+# To be the article, declared furniture must outweigh a plain paragraph of this many characters.
+_SENTENCE_CHARS = 50
 
 
 def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
@@ -49,7 +27,8 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks. The text is empty if the html is null or holds no article. A page is read
-    whole at any length or depth. Repeated rows are repeated in the result, and other columns are ignored.
+    whole at any length or depth, and of equal density sums the first wins. Repeated rows are repeated in
+    the result. Other columns are ignored, and no rows give no rows.
     """
 
     def extract(pages: pa.Array) -> list[list[str]]:
@@ -59,72 +38,94 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
 
 
 def main_text(html: str) -> str:
-    """The article of one page. Of subtrees with equal density sums, the first is the article."""
+    """The article of one page."""
     nodes = parse(html)
-    runs = _Page(nodes).article_runs()
+    outline = Outline(nodes)
+    page = DensityTree(nodes, outline.weights, outline.in_link)
+    if (densest := page.densest_subtree()) is None:
+        return ""
+    runs = DensityTree(nodes, page.settled_weights(densest), outline.in_link).runs_around(densest)
     blocks = ("".join(run.text for run in block) for _, block in groupby(runs, attrgetter("block")))
     return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 
-def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, page_link_share: float) -> float:
-    """Characters per tag, weighted down by the share of both that are links. A zero divisor counts as 1."""
-    tags = tags or 1
-    base = math.log(chars / (chars - link_chars or 1) * link_chars + page_link_share * chars + math.e)
-    return chars / tags * math.log(chars / (link_chars or 1) * tags / (link_tags or 1), base)
+def composite_density(chars: float, tags: float, link_chars: float, link_tags: float, page_link_share: float) -> float:
+    """Characters per tag, weighted down by the share of both that are links. No divisor is less than 1."""
+    tags = max(tags, 1)
+    base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_link_share * chars + math.e)
+    return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
-class _Page:
-    """The counts and densities of a page's nodes, as lists in page order."""
+class DensityTree:
+    """The counts and densities of a page's nodes, in page order. A node counts towards its parent by its weight."""
 
-    def __init__(self, nodes: list[Node]):
-        self.nodes = nodes
-        self.is_furniture, in_link = _classify(nodes)
-        self.chars, self.link_chars, tags, link_tags = ([0] * len(nodes) for _ in range(4))
+    def __init__(self, nodes: list[Node], weights: list[float], in_link: list[bool]):
+        self.nodes, self.weights = nodes, weights
+        self.chars, self.link_chars, tags, link_tags = ([0.0] * len(nodes) for _ in range(4))
         self.children: dict[int, list[int]] = {}
         for index in range(len(nodes) - 1, 0, -1):
-            node = nodes[index]
-            if node.tag is None and not self.is_furniture[index]:
+            node, weight = nodes[index], weights[index]
+            if node.tag is None and weight:
                 self.chars[index] = len(node.text.strip())
                 self.link_chars[index] = self.chars[index] * in_link[index]
             if self.chars[index]:
-                self.chars[node.parent] += self.chars[index]
-                self.link_chars[node.parent] += self.link_chars[index]
-                tags[node.parent] += tags[index] + (node.tag is not None)
-                link_tags[node.parent] += link_tags[index] + (node.tag == "a")
+                self.chars[node.parent] += weight * self.chars[index]
+                self.link_chars[node.parent] += weight * self.link_chars[index]
+                tags[node.parent] += weight * (tags[index] + (node.tag is not None))
+                link_tags[node.parent] += weight * (link_tags[index] + (node.tag == "a"))
                 self.children.setdefault(node.parent, []).append(index)
 
-        link_share = (self.link_chars[0] or 1) / (self.chars[0] or 1)
+        self.link_share = max(self.link_chars[0], 1) / max(self.chars[0], 1)
         counts = zip(self.chars, tags, self.link_chars, link_tags, strict=True)
-        self.density = [composite_density(*count, link_share) if count[0] else 0.0 for count in counts]
+        self.density = [composite_density(*count, self.link_share) if count[0] >= 1 else 0.0 for count in counts]
 
-    def article_runs(self) -> list[Node]:
-        """The runs of text in and around the subtree whose children's densities have the highest sum."""
-        if not self.chars[0]:
+    def densest_subtree(self) -> int | None:
+        """The block with the highest density sum, each sum counting by the lowest weight on the block's path."""
+        lowest = self.weights.copy()
+        for index, node in enumerate(self.nodes):
+            lowest[index] = min(lowest[index], lowest[node.parent])
+        blocks = sorted(index for index in self.children if self.nodes[index].tag in BLOCKS)
+        sums = {index: lowest[index] * self._density_sum(index) for index in blocks}
+        sentence = composite_density(_SENTENCE_CHARS, 1, 0, 0, self.link_share)
+        return max((i for i in blocks if lowest[i] > DECLARED or sums[i] >= sentence), key=sums.get, default=None)
+
+    def settled_weights(self, densest: int) -> list[float]:
+        """Weights of all or nothing. Off the article's path, a suspected box stays if it is prose or dense enough."""
+        path, threshold = self._path_and_threshold(densest)
+        on_path, settled = set(path), [PLAIN] * len(self.nodes)
+        for index, (node, weight) in enumerate(zip(self.nodes, self.weights, strict=True)):
+            stays = weight == PLAIN or index in on_path
+            if weight == SUSPECTED and not stays:
+                is_prose = any(self.nodes[part].tag in PROSE for part in (index, *self.children[index]))
+                has_few_links = 4 * self.link_chars[index] < self.chars[index]
+                stays = (is_prose and has_few_links) or weight * self._density_sum(index) >= threshold
+            settled[index] = settled[node.parent] if stays else UNREAD
+        return settled
+
+    def runs_around(self, densest: int) -> list[Node]:
+        """The runs of text in a subtree and in what continues it, without lists of links."""
+        if not self.chars[densest]:
             return []
-        path = [max(self._candidates(), key=self._density_sum)]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
-        threshold = min(self.density[index] for index in path)
-
+        path, threshold = self._path_and_threshold(densest)
         roots = self._article_roots(path, threshold)
         taken = [0 in roots] * len(self.nodes)
         for index, node in enumerate(self.nodes):
             within = index in roots or taken[node.parent]
-            taken[index] = within and not self.is_furniture[index] and not self._is_link_list(index, threshold)
+            taken[index] = within and self.weights[index] > 0 and not self._is_link_list(index, threshold)
         return [run for index, run in enumerate(self.nodes) if run.text and (taken[index] or run.text.isspace())]
 
-    def _candidates(self) -> list[int]:
-        """The blocks with text; only those in an ``article`` element if it is the one with the main heading."""
-        articles = [0] * len(self.nodes)
-        for index, node in enumerate(self.nodes):
-            articles[index] = articles[node.parent] or index * (node.tag == "article")
-        titled = {articles[index] for index in self.children if self._is_main_heading(index)} - {0}
-        blocks = (index for index in self.children if self.nodes[index].tag in BLOCKS)
-        return sorted(index for index in blocks if not titled or articles[index] in titled)
+    def _path_and_threshold(self, index: int) -> tuple[list[int], float]:
+        path = [index]
+        while path[-1]:
+            path.append(self.nodes[path[-1]].parent)
+        return path, min(self.density[index] for index in path)
 
     def _density_sum(self, index: int) -> float:
-        children, weight = self.children[index], _TITLED_WEIGHT if self._has_main_heading(index) else 1
-        return sum(self.density[child] * (weight if self.nodes[child].tag == "p" else 1) for child in children)
+        titled = TITLED_WEIGHT if self._has_main_heading(index) else 1
+        return sum(
+            self.density[child] * self.weights[child] * (titled if self.nodes[child].tag == "p" else 1)
+            for child in self.children[index]
+        )
 
     def _is_main_heading(self, index: int) -> bool:
         return self.nodes[index].tag == "h1" and not self.link_chars[index]
@@ -133,17 +134,21 @@ class _Page:
         return any(map(self._is_main_heading, self.children.get(index, ())))
 
     def _article_roots(self, path: list[int], threshold: float) -> set[int]:
-        """Widen the densest subtree along its path to the body, while its siblings continue the text."""
-        if declared := next((index for index in path if self.nodes[index].tag == "article"), None):
-            return {declared}
-        roots, has_title = {path[0]}, self._has_main_heading(path[0])
-        for index in path[:-1]:
+        """Widen the densest subtree along its path to the body, while its siblings continue the text.
+
+        Within the same ``article`` element they always do, and beyond it only a title does.
+        """
+        roots, has_title = {path[0]}, self._has_main_heading(path[0]) or self._is_title(self.children[path[0]][-1])
+        articles = (depth for depth, index in enumerate(path) if self.nodes[index].tag == "article")
+        article_depth = next(articles, -1)
+        for depth, index in enumerate(path[:-1]):
             siblings = [other for other in self.children[self.nodes[index].parent] if other != index]
             parts = [other for other in siblings if self._continues(other, index)]
             prose = [other for other in siblings if self._is_prose(other)]
-            if self.nodes[index].tag in _PARTS_OF_PROSE:
+            goes_on = self._is_prose(index) or any(self.density[other] >= threshold for other in parts + prose)
+            if self.nodes[index].tag in PARTS_OF_PROSE or depth < article_depth:
                 added = siblings
-            elif self._is_prose(index) or any(self.density[other] >= threshold for other in parts + prose):
+            elif goes_on and article_depth < 0:
                 added = parts + prose
             else:
                 added = [other for other in siblings if other < index and not has_title and self._is_title(other)]
@@ -160,7 +165,7 @@ class _Page:
 
     def _is_prose(self, index: int) -> bool:
         tag = self.nodes[index].tag
-        return tag in _PROSE or tag not in BLOCKS
+        return tag in PROSE or tag not in BLOCKS
 
     def _is_title(self, index: int) -> bool:
         while self.nodes[index].tag not in HEADINGS and len(self.children.get(index, ())) == 1:
@@ -179,54 +184,3 @@ class _Page:
         tag = self.nodes[index].tag
         is_box = tag in BLOCKS and tag not in HEADINGS and tag not in ("p", "li", "td", "th", "tr")
         return is_box and 2 * self.link_chars[index] > self.chars[index] and self.density[index] < max(threshold, 1)
-
-
-def _classify(nodes: list[Node]) -> tuple[list[bool], list[bool]]:
-    """For each node, whether it lies in furniture and whether it lies in a link."""
-    is_furniture, in_link, in_article, in_code = ([False] * len(nodes) for _ in range(4))
-    wrappers = _page_wrappers(nodes)
-    for index, node in enumerate(nodes):
-        tag, parent = node.tag, node.parent
-        is_exempt = tag is None or index in wrappers or (tag == "span" and in_code[parent])
-        if is_furniture[parent] or (not is_exempt and _declares_furniture(node, in_article[parent])):
-            is_furniture[index] = True
-        else:
-            in_link[index] = in_link[parent] or (tag == "a" and "href" in node.attributes)
-            in_article[index] = in_article[parent] or tag in ("article", "main")
-            in_code[index] = in_code[parent] or tag in ("code", "pre")
-    return is_furniture, in_link
-
-
-def _page_wrappers(nodes: list[Node]) -> set[int]:
-    """The elements that hold the main heading or ``main`` element and most of the page's paragraphs.
-
-    Whatever they are called, such as a form around the whole page, they are not furniture.
-    """
-    chars, holds_main = [0] * len(nodes), set()
-    for index in range(len(nodes) - 1, 0, -1):
-        node = nodes[index]
-        chars[node.parent] += chars[index] + (len(node.text) if nodes[node.parent].tag == "p" else 0)
-        if node.tag not in _UNREAD and (index in holds_main or node.tag in ("h1", "main")):
-            holds_main.update((index, node.parent))
-    wrapping = ("article", "div", "form", "main", "section")
-    return {index for index in holds_main if nodes[index].tag in wrapping and 2 * chars[index] > chars[0]}
-
-
-def _declares_furniture(element: Node, in_article: bool) -> bool:
-    """Whether an element's tag or attributes say that it is no part of the article."""
-    own_header = {"header"} if in_article else set()
-    if element.tag in _UNREAD or (element.tag in _FURNITURE_TAGS and element.tag not in own_header):
-        return True
-    attributes = element.attributes
-    if not attributes:
-        return False
-    roles = (attributes.get("role") or "").lower().split()
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _FURNITURE_ROLES.intersection(roles):
-        return True
-    # The id of a heading is usually made from its words.
-    anchor = None if element.tag in HEADINGS else attributes.get("id")
-    for name in f"{attributes.get('class') or ''} {attributes.get('itemprop') or ''} {anchor or ''}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _FURNITURE_WORDS.intersection(words) - own_header and words[0] not in _DESCRIBING_WORDS:
-            return True
-    return bool(_HIDING_STYLE.search(attributes.get("style") or ""))

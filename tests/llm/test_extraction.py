@@ -3,13 +3,16 @@
 import html
 import math
 import re
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyworks.llm import queries
-from tallyworks.llm.extraction import composite_density, extract_main_text, main_text
+from tallyworks.llm.dom import BLOCKS, parse
+from tallyworks.llm.extraction import TITLED_WEIGHT, DensityTree, composite_density, extract_main_text, main_text
+from tallyworks.llm.furniture import Outline
 from tests.llm.support import prose, run_corpus_sql, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -48,6 +51,17 @@ LAYOUTS = {
     "paragraph left open": f"<article><h1>Title</h1><noscript><p>Turn scripts on</noscript>{BODY}</article>",
     "roles and microdata": f"""<article><h1>Title</h1><div role="Navigation menu">Go elsewhere</div>
         <div itemprop="articleBody">{BODY}</div><div itemprop="comment"><p>{A}</div></article>""",
+    "topic in the class": f'{MENU}<h1>Title</h1><article class="post topic-social">{BODY}</article>',
+    "layout in the class": f"""<div>{prose(8, 20)}</div><div class="content-sidebar-wrap">
+        <div><h2>Title</h2>{BODY}</div><div class="sidebar"><p>{prose(9, 300)}</div></div>""",
+    "wrapper named like furniture": f'<div>{B}</div><div class="sidebar-left"><div><h2>Title</h2>{BODY}</div></div>',
+    "form around a lesser title": f"<form><div>{MENU}</div><div><h2>Title</h2>{BODY}</div></form><div>{B}</div>",
+    "comments under a heading": f"<div><h1>Title</h1>{BODY}</div><div><h3>Comments</h3><p>{A}<p>{C}</div>",
+    "comments to the end": f"<article><h1>Title</h1>{BODY}<h2>2 replies:</h2><p>{A}<div>{B}</div></article>",
+    "signed comments inside": f"<article><h1>Title</h1>{BODY}<div>{REMARKS}</div></article>",
+    "named comments inside": f'<div><h1>Title</h1>{BODY}<div><div id="discussion">{LONG_REMARKS}</div></div></div>',
+    "suspected boxes inside": f"""<div><h1>Title</h1><div class="share-it">Tell your friends</div>{BODY}
+        <div class="related-reading"><p>See also <a href=1>this other page</a></div></div>""",
     "hidden parts": f"""<article><h1>Title</h1><script>x = "</p>" < 1</script><style>p {{}}</style><!-- <p>no -->
         <p hidden>no</p><div style="display: none">no</div><form>no</form><noscript>no</noscript>{BODY}</article>""",
 }
@@ -59,6 +73,70 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page) == f"Title\n{TEXT}"
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    "section",
+    [
+        '<section id="discussion"><h2>Related work</h2><p>{}</section>',
+        '<section id="side-effects"><h2 class="header">Related work</h2><p>{}</section>',
+        '<div id="related-work"><h2>Related work</h2><p>{}</div>',
+        '<div class="social-history"><p>Related work<p>{}</div>',
+    ],
+)
+def test_a_name_deletes_neither_a_section_nor_words_in_a_sentence(box, section):
+    sentence = 'The <span class="share-price">42 dollar</span> price, <i class="ad">AD</i> 1900.'
+    page = f"{MENU}<{box}><h1>Title</h1>{BODY}{section.format(sentence)}</{box}>"
+    assert main_text(page) == f"Title\n{TEXT}\nRelated work\nThe 42 dollar price, AD 1900."
+
+
+def test_dense_prose_is_the_article_whatever_its_box_is_called():
+    assert main_text(f'<div>{MENU}</div><div class="sidebar">{BODY}</div><div class="ad">{B}</div>') == TEXT
+
+
+def random_boxes(dice, depth):
+    def leaf():
+        text = prose(dice.random(), dice.choice([1, 5, 60]))
+        return dice.choice(["<p>{}</p>", "<h1>{}</h1>", "<p>{0}<a href=1>{0}</a></p>", "{}<br>", MENU]).format(text)
+
+    parts = [random_boxes(dice, depth - 1) if depth and dice.random() < 0.6 else leaf() for _ in range(4)]
+    return f"<div>{''.join(parts[: dice.randint(1, 4)])}</div>"
+
+
+def densest_by_recursion(nodes):
+    def children(index):
+        return [child for child in range(1, len(nodes)) if nodes[child].parent == index]
+
+    def counts(index):
+        if nodes[index].tag is None:
+            chars = len(nodes[index].text.strip())
+            return chars, 0, chars * (nodes[nodes[index].parent].tag == "a"), 0
+        own = [(0, nodes[child].tag is not None, 0, nodes[child].tag == "a") for child in children(index)]
+        return tuple(map(sum, zip(*own, *map(counts, children(index)), strict=True)))
+
+    def density_sum(index):
+        tags = {child: nodes[child].tag for child in children(index)}
+        weights = {"p": TITLED_WEIGHT} if "h1" in tags.values() else {}
+        return sum(composite_density(*counts(child), link_share) * weights.get(tag, 1) for child, tag in tags.items())
+
+    link_share = max(counts(0)[2], 1) / counts(0)[0]
+    return max((index for index, node in enumerate(nodes) if node.tag in BLOCKS), key=density_sum)
+
+
+def test_the_densest_subtree_is_that_of_a_plain_recursion():
+    for seed in range(100):
+        nodes = parse(random_boxes(Random(seed), 3))
+        outline = Outline(nodes)
+        assert DensityTree(nodes, outline.weights, outline.in_link).densest_subtree() == densest_by_recursion(nodes)
+
+
+def test_density_finds_the_sample_articles_without_help_from_the_markup(medium_tables):
+    pages = [page for (page,) in run_corpus_sql("SELECT html FROM pages", medium_tables)]
+    texts = list(map(main_text, pages))
+    assert [main_text(page.replace("article>", "div>")) for page in pages] == texts
+    bare = [re.sub(r"(article|footer|nav)>", "div>", page).replace(' class="ad"', "") for page in pages]
+    assert sum(main_text(page) == text for page, text in zip(bare, texts, strict=True)) > 0.95 * len(pages)
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> A&amp;B &lt;p&gt;\n\t&#233;&#x20AC;&nbsp; un<i>bro</i>ken <a href=x>link</a>. "
     assert main_text(page + "<p><b>open<br><p>end") == "A&B <p> é€ unbroken link.\nopen\nend"
