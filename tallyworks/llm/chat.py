@@ -28,43 +28,41 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 10_000
-) -> DataFrame:
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render each conversation of ``turns`` (``conv_id, turn, role, text``) that no other one extends.
 
-    Returns ``conv_id, part, n_turns, text``, the ``trained_spans`` (code points from 0, end excluded) of
+    Returns ``conv_id, n_turns, text``, the ``trained_spans`` (code points from 0, end excluded) of
     what the trained role says, and ``has_markers``, which is true if a turn itself contains a marker.
 
     Conversations are compared by roles and texts in turn order; the turn numbers need not agree. Of
-    equal conversations, that with the smallest id stays. A conversation is one row, with ``part`` 0,
-    unless its turn numbers reach ``turns_per_part``: then it goes on in further rows, and nothing is cut.
+    equal conversations, that with the smallest id stays. A conversation is always one row, and
+    its texts are never cut.
 
     Rows without a ``conv_id`` are left out, and repeated rows count once. A null text is empty, a null
     role is the template's unknown role, and a null turn comes first. Different rows with the same turn
     number all stay, ordered by their hash. Other columns are ignored, and no rows give no rows.
     """
-    if turns_per_part < 1:
-        raise ValueError("a part must hold at least one turn")
     cleaned = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.expr(f"greatest(turn, 0) div {turns_per_part}").alias("part"),
         F.expr("bigint(turn) AS turn"),
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     content = F.concat_ws(":", F.length("role"), "role", "text")
     cleaned = cleaned.withColumn("digest", F.unhex(F.md5(content)))
-    prefixes = materialize(_prefix_hashes(cleaned.select(*_PART, *_TURN_ORDER).distinct()))
-    kept_parts = lookup(prefixes.select(_PART).distinct(), _maximal(prefixes), ["conv_id"], "left_semi")
-    return _render(cleaned.join(kept_parts, _PART, "left_semi"), template)
+    prefixes = materialize(_prefix_hashes(cleaned.select("conv_id", *_TURN_ORDER).distinct()))
+    return _render(cleaned.join(_maximal(prefixes), "conv_id", "left_semi"), template)
 
 
 def _prefix_hashes(digests: DataFrame) -> DataFrame:
-    """The rolling hash of each conversation up to each turn: a sum of 96-bit hashes of place and content."""
-    placed = with_running_total(materialize(digests), *_PART, _TURN_ORDER, F.lit(1), "place")
+    """The rolling hash of each conversation up to each turn: a sum of 96-bit hashes of place and content.
+
+    The sums are taken in range slices, so a long conversation is spread over many tasks.
+    """
+    sliced = digests.repartitionByRange("conv_id", *_TURN_ORDER).withColumn("part", F.spark_partition_id())
+    placed = with_running_total(materialize(sliced), *_PART, _TURN_ORDER, F.lit(1), "place")
     term = F.xxhash64("place", "digest").cast("decimal(20,0)") * (1 << 32) + F.hash("place", "digest")
-    return with_running_total(placed, *_PART, _TURN_ORDER, term, "prefix").select(*_PART, "place", "prefix")
+    return with_running_total(placed, *_PART, _TURN_ORDER, term, "prefix").select("conv_id", "place", "prefix")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -76,7 +74,7 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
 
 
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    in_order = Window.partitionBy(*_PART).orderBy(*_TURN_ORDER)
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
     identity = F.struct(*_TURN_ORDER)
     said = F.concat("text", F.lit(template.end))
     written = F.concat(F.lit(template.start), "role", F.lit(template.separator), said)
@@ -86,7 +84,7 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         turns.withColumn("is_repeat", F.lag(identity).over(in_order).eqNullSafe(identity))
         .where(~F.col("is_repeat"))
         .withColumn("end", F.sum(F.length(written)).over(in_order))
-        .groupBy(*_PART)
+        .groupBy("conv_id")
         .agg(
             F.count("*").alias("n_turns"),
             F.array_join(in_sequence["text"], "").alias("text"),

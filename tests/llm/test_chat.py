@@ -16,15 +16,16 @@ def turns(spark, rows):
     return with_clashing_columns(frame(spark, "conv_id long, turn long, role string, text string", rows))
 
 
-@pytest.mark.parametrize("turns_per_part", [2, 10_000])
-def test_maximal_conversations_equal_brute_force(scattered, turns_per_part):
+@pytest.mark.parametrize("spacing", [1, 1_700_000_000])
+def test_maximal_conversations_equal_brute_force_however_turns_are_numbered(scattered, spacing):
     dice = Random(1)
-    logs = [tuple((dice.choice("ua"), dice.choice("xy")) for _ in range(dice.randint(1, 5))) for _ in range(300)]
-    rows = [(c, c % 3 + place * (1 + c % 2), *turn) for c, log in enumerate(logs) for place, turn in enumerate(log)]
+    sizes = [*(dice.randint(1, 5) for _ in range(300)), 2_000]
+    logs = [tuple((dice.choice("ua"), dice.choice("xy")) for _ in range(size)) for size in sizes]
+    logs.append(logs[-1][:1_500])
+    rows = [(c, 9_997 + c % 3 + place * spacing, *turn) for c, log in enumerate(logs) for place, turn in enumerate(log)]
     maximal = {log for log in logs if not any(other != log and other[: len(log)] == log for other in logs)}
-    found, parts = {}, format_conversations(turns(scattered, rows), PLAIN, turns_per_part)
-    for conv_id, _, text in rows_of(parts, "conv_id", "part", "text"):
-        found[conv_id] = found.get(conv_id, "") + text
+    texts = rows_of(format_conversations(turns(scattered, rows), PLAIN), "conv_id", "text")
+    assert len(texts) == len(found := dict(texts))
     assert found == {logs.index(log): "".join(f"[{role}:{text}]" for role, text in log) for log in maximal}
 
 
