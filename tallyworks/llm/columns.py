@@ -6,6 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.ranking import top_rows
+
 _FRACTION_BITS = 52
 # A filter has this many bits for each of its values, up to this many 64-bit words (8 MB).
 _BITS_PER_VALUE, _MAX_FILTER_WORDS = 64, 1 << 20
@@ -43,6 +45,11 @@ def rows_with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
 
 
+def one_row_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each value of the ``keys``, the same one of its rows on every run, told apart by the struct ``row``."""
+    return top_rows(rows, keys, [F.xxhash64(F.col("row").cast("string"))])
+
+
 def might_be_among(column: str, values: DataFrame) -> Column:
     """A test that all of a one-column table's ``values`` pass, and few others unless there are many millions.
 

@@ -2,15 +2,16 @@
 
 A source is first taken whole as many times as fit its target. The rest of the target is a weighted
 sample without replacement (Efraimidis and Spirakis, 2006): documents are sorted by an exponential
-draw divided by their quality, and taken while their running size is within the budget.
+draw divided by their quality, and taken while their running size is within the budget. From the
+first document that does not fit, the sample goes on in the same order with those that still do.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.columns import uniform, with_running_total
+from tallyworks.llm.columns import one_row_each, uniform, with_running_total
 from tallyworks.llm.words import WORD_PATTERN
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordering import number_rows
@@ -19,6 +20,7 @@ from tallyworks.sources.scratch import materialize
 # Runs of signs that prose rarely has, and how much one per word lowers a document's quality.
 _SIGNS = r"[#*$%&|<>{}\\^~=_]+|[!?]{2,}"
 _SIGN_PENALTY = 10
+_DRAW_ORDER = ["key", "doc_id", "fingerprint", "row"]
 
 
 def plainness(text: Column, size: Column) -> Column:
@@ -41,13 +43,14 @@ def mix_sources(
     stops at ``max_epochs`` times its source, and the excess goes to the others. ``quality`` is an
     expression over ``docs``; the default is ``plainness``.
 
-    Returns ``doc_id, source, size, source_size, target, times``, sizes being words. Documents are taken
-    whole at any length, so a source misses its target by at most half of one document.
+    Returns ``doc_id, source, size, source_size, target, times``, sizes being words, then the sampling ``key``
+    and a ``fingerprint`` of source and text. Documents are taken whole at any length. Once none fits any
+    more, the first that would bring the source nearer to its target is added.
 
     A null source is a source of its own, and the last. A null or empty text has size 0 and is taken
-    only in complete epochs. A quality that is null, NaN or not above 0 sorts last. Ties go to the smaller
-    id, and repeated rows are separate documents. Other columns are ignored, and no rows give no rows.
-    The result depends on the ``seed`` but not on the partitioning.
+    only in complete epochs. A document whose quality is null, NaN or not above 0 is sampled only if all
+    better ones are. Ties go to the smaller id, and repeated rows are separate documents. Other columns are
+    ignored, and no rows give no rows. The result depends on the ``seed`` but not on the partitioning.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget_share < 0 or max_epochs < 1:
@@ -58,25 +61,33 @@ def mix_sources(
     # Range bounds are sampled, so only stored slices stay the same when a task is retried.
     sliced = sized.repartitionByRange("origin", "key", "doc_id")
     sliced = materialize(sliced.withColumns({"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
-    ranked = with_running_total(sliced, "origin", "slice", ["key", "doc_id", "size", "row"], F.col("size"), "reach")
+    ranked = with_running_total(sliced, "origin", "slice", _DRAW_ORDER, F.col("size"), "reach")
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.col("target") - epochs * F.col("source_size")
     fits = (F.col("reach") <= budget) & (F.col("size") > 0)
     sampled = lookup(ranked, sources, ["origin"]).withColumns({"epochs": epochs, "budget": budget, "fits": fits})
     sampled = materialize(sampled)
 
-    is_chosen = F.col("fits") | F.col("row").eqNullSafe(F.col("closing_row"))
-    times = F.col("epochs") + is_chosen.cast("int")
+    is_chosen = F.col("fits") | F.coalesce(F.array_contains("closing_rows", F.col("row")), F.lit(False))
+    times = (F.col("epochs") + is_chosen.cast("int")).alias("times")
     closed = lookup(sampled, _closing_rows(sampled), ["origin"], "left")
-    return closed.select("doc_id", "origin.source", "size", "source_size", "target", times.alias("times"))
+    return closed.select("doc_id", "origin.source", "size", "source_size", "target", times, "key", "fingerprint")
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as many times as ``mix_sources`` takes its ``doc_id``."""
-    times = mix.groupBy("doc_id").agg(F.sum("times").cast("int").alias("times")).where("times > 0")
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    taken = rows.join(times, F.col("id") == F.col("doc_id")).dropDuplicates(["id"])
-    return taken.select(F.inline(F.array_repeat("row", F.col("times"))))
+    """The rows of ``docs`` with all their columns, each as many times as their ``mix_sources`` takes it.
+
+    A row is known by its id, source and text, any of which may be null. Of rows that agree in all three,
+    the same one stands for all on every run. Texts are never cut, and no rows give no rows.
+    """
+    times = mix.groupBy(F.struct("doc_id", "fingerprint").alias("document")).agg(F.sum("times").alias("times"))
+    rows = docs.select(F.struct("doc_id", _fingerprint()).alias("document"), F.struct("*").alias("row"))
+    taken = one_row_each(rows.join(times.where("times > 0"), "document"), ["document"])
+    return taken.select(F.inline(F.array_repeat("row", F.col("times").cast("int"))))
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64(F.isnull("source"), "source", "text").alias("fingerprint")
 
 
 def _with_keys(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
@@ -84,6 +95,7 @@ def _with_keys(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
     sized = docs.select(
         "doc_id",
         "text",
+        _fingerprint(),
         F.struct(F.isnull("source").alias("is_null"), F.expr("string(source) AS source")).alias("origin"),
         F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
         F.lit(quality).cast("double").alias("quality"),
@@ -91,8 +103,9 @@ def _with_keys(docs: DataFrame, quality: Column | None, seed: int) -> DataFrame:
     if quality is None:
         sized = sized.withColumn("quality", plainness(F.col("text"), F.col("size")))
     usable = F.greatest(F.nanvl("quality", F.lit(0.0)), F.lit(0.0))
-    key = F.coalesce(F.try_divide(-F.log(uniform("mixing", seed, "doc_id")), usable), F.lit(float("inf")))
-    return sized.select("doc_id", "origin", "size", key.alias("key"))
+    draw = -F.log(uniform("mixing", seed, "doc_id", "fingerprint"))
+    key = F.coalesce(F.try_divide(draw, usable), F.lit(float("inf")))
+    return sized.select("doc_id", "fingerprint", "origin", "size", key.alias("key"))
 
 
 def _weighted_sources(sized: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
@@ -119,9 +132,36 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
 
 
 def _closing_rows(sampled: DataFrame) -> DataFrame:
-    """For each source, the one further document that comes nearest to filling its budget, if any helps."""
-    gap = F.max("budget") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0))
-    left_out = lookup(sampled.where(~F.col("fits")), sampled.groupBy("origin").agg(gap.alias("gap")), ["origin"])
-    miss = F.abs(F.col("gap") - F.col("size"))
-    nearest = F.min(F.struct(miss, "key", "doc_id", "size", "row"))["row"]
-    return left_out.where(miss < F.col("gap")).groupBy("origin").agg(nearest.alias("closing_row"))
+    """For each source, the ``closing_rows`` that fill the gap between its prefix and its budget.
+
+    The gap is smaller than one document, and of each size only as many can fit as it has room for. So the
+    rows that one task goes through are bounded by the longest document, however large the source.
+    """
+    fits, size, is_worthless = F.col("fits"), F.col("size"), F.col("key") == float("inf")
+    gaps = sampled.groupBy("origin").agg(
+        (F.max("budget") - F.sum(F.when(fits, size).otherwise(0))).alias("gap"),
+        F.bool_or(~fits & (size > 0) & ~is_worthless).alias("has_better"),
+    )
+    waiting = lookup(sampled.where(~fits & (size > 0)), gaps, ["origin"])
+    waiting = waiting.where((size < 2 * F.col("gap")) & ~(is_worthless & F.col("has_better")))
+    for group in (["origin", "size", "slice"], ["origin", "size"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*_DRAW_ORDER))
+        waiting = waiting.withColumn("place", place).where("(place - 1) * size <= gap")
+
+    def take_if_it_fits(state: Column, document: Column) -> Column:
+        rows = F.array_append(state["rows"], document["row"])
+        taken = F.struct((state["gap"] - document["size"]).alias("gap"), rows.alias("rows"))
+        return F.when(document["size"] <= state["gap"], taken).otherwise(state)
+
+    def comes_nearer(document: Column) -> Column:
+        return (document["size"] < 2 * F.col("filled.gap")) & ~F.array_contains("filled.rows", document["row"])
+
+    queue = F.sort_array(F.collect_list(F.struct(*_DRAW_ORDER, "size"))).alias("queue")
+    unfilled = F.struct("gap", F.array().cast("array<long>").alias("rows"))
+    return (
+        waiting.groupBy("origin", "gap")
+        .agg(queue)
+        .withColumn("filled", F.aggregate("queue", unfilled, take_if_it_fits))
+        .withColumn("nearer", F.slice(F.filter("queue", comes_nearer)["row"], 1, 1))
+        .select("origin", F.concat("filled.rows", "nearer").alias("closing_rows"))
+    )

@@ -39,6 +39,45 @@ def test_the_sample_comes_near_its_targets_in_whole_epochs_first(spark, scattere
     assert not any(word in physical_plan(result) for word in ("Python", "Arrow", "Pandas"))
 
 
+def plain_picks(rows):
+    """How often one source's rows are taken, by a sort and a running sum."""
+    rows = sorted(rows, key=lambda row: (row.key, row.doc_id))
+    epochs, gap = divmod(rows[0].target, rows[0].source_size)
+    times = {row.doc_id: epochs for row in rows}
+    for row in rows:
+        if 0 < row.size <= gap:
+            times[row.doc_id], gap = epochs + 1, gap - row.size
+    for row in [row for row in rows if times[row.doc_id] == epochs and 0 < row.size < 2 * gap][:1]:
+        times[row.doc_id] += 1
+    return times
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "medium_tables", "large_tables"])
+def test_picks_equal_a_plain_sort_and_come_near_every_target(scattered, request, tables):
+    by_source, docs = defaultdict(list), queries.read_table(scattered, request.getfixturevalue(tables), "documents")
+    for row in mix_sources(docs, queries.SOURCE_WEIGHTS).collect():
+        by_source[row.source].append(row)
+    for rows in by_source.values():
+        assert {row.doc_id: row.times for row in rows} == plain_picks(rows)
+        miss = abs(sum(row.times * row.size for row in rows) - rows[0].target)
+        # A source of ten documents can be held only to the size of one of them.
+        assert miss <= (0.05 * rows[0].target if len(rows) > 10 else max(row.size for row in rows) / 2)
+
+
+def test_a_document_that_does_not_fit_is_passed_over_but_not_for_a_worthless_one(spark):
+    sizes_and_qualities = [(500, 1e9), *[(40, 1.0)] * 7, (10, 0.0)]
+    rows = [(number, "s", "w " * size, quality) for number, (size, quality) in enumerate(sizes_and_qualities)]
+    docs = frame(spark, "doc_id long, source string, text string, grade double", rows)
+    mix = mix_sources(docs, {"s": 1}, budget_share=90 / 790, quality=F.col("grade"))
+    assert rows_of(mix.where("times > 0"), "size") == [(40,), (40,)]
+
+
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    docs = corpus_of(spark, [(1, "s", "one"), (1, "s", "two"), (None, "s", "three"), (None, "s", "four")])
+    repeated = repeat_documents(docs, mix_sources(docs, {"s": 1}, budget_share=2))
+    assert rows_of(repeated) == rows_of(docs.union(docs))
+
+
 def test_quality_weights_the_fractional_epoch_of_a_source_in_many_slices(scattered):
     docs = scattered.range(30_000).selectExpr("id AS doc_id", "'hot' AS source", "'w' AS text", "id % 3 AS grade")
     mix = mix_sources(docs, {"hot": 1}, budget_share=0.05, quality=F.col("grade") ** 2)
@@ -61,7 +100,7 @@ def test_null_empty_long_and_repeated_documents(spark):
     ]
     repeated = repeat_documents(docs, mix)
     assert repeated.dtypes == docs.dtypes
-    assert rows_of(repeated.groupBy("doc_id").count()) == [(1, 2), (2, 2), (5, 6)]
+    assert rows_of(repeated.groupBy("doc_id").count()) == [(1, 2), (2, 2), (5, 6), (None, 3)]
     assert mix_sources(docs.limit(0), (1,)).count() == 0
 
 
