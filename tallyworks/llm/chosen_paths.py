@@ -67,20 +67,21 @@ class PathSettings:
         return np.array([math.comb(size, n) * same**n * (1 - same) ** (size - n) for n in range(size + 1)], float)
 
 
-def candidate_edges(sets: DataFrame, settings: PathSettings) -> DataFrame:
-    """Edges (``source``, ``target``) that connect all ``sets`` (``id``, ``sketch``) that may be similar.
+def candidate_cells(sets: DataFrame, settings: PathSettings) -> DataFrame:
+    """``cell, id``: two of the ``sets`` (``id``, ``sketch``) may be similar if they share a cell.
 
-    A bucket gives fewer edges than it has members, never its pairs. If buckets had to be split deeper
+    A cell is a cluster of agreeing sketches in a small bucket, or a large bucket that is mostly alike.
+    So a bucket gives at most a row per member, never its pairs. If buckets had to be split deeper
     than planned, further runs follow until the recall holds at that depth too.
     """
-    edges, runs, depth = [], 0, _PLANNED_DEPTH
+    cells, runs, depth = [], 0, _PLANNED_DEPTH
     while (needed := settings.runs_needed(depth)) > runs:
         roots = F.sequence(F.lit(runs).cast("long"), F.lit(needed - 1))
         large = sets.select("id", roots.alias("paths"), "sketch")
         for reached in range(_SPLITS_PER_PASS, _LAST_DEPTH + 1, _SPLITS_PER_PASS):
             members, seen = materialize_measured(_shared_buckets(_split(large, settings), sets), size=F.max("size"))
             is_small = F.col("size") <= settings.small_bucket
-            edges.append(_brute_force(members.where(is_small), settings))
+            cells.append(_brute_force(members.where(is_small), settings))
             depth = max(depth, reached)
             if (seen["size"] or 0) <= settings.small_bucket:
                 break
@@ -88,12 +89,12 @@ def candidate_edges(sets: DataFrame, settings: PathSettings) -> DataFrame:
             verdicts = _mean_similarities(members.where(~is_small)).withColumn("alike", F.col("mean") >= limit)
             verdicts, seen = materialize_measured(verdicts, all_alike=F.bool_and("alike"))
             judged = lookup(members.where(~is_small), verdicts, ["path"])
-            edges.append(judged.where("alike").selectExpr("id AS source", "first_id AS target"))
+            cells.append(judged.where("alike").selectExpr("path AS cell", "id"))
             if seen["all_alike"]:
                 break
             large = judged.where("NOT alike").select("id", F.array("path").alias("paths"), "sketch")
         runs = needed
-    return union_all(edges)
+    return union_all(cells).distinct()
 
 
 def _split(members: DataFrame, settings: PathSettings) -> DataFrame:
@@ -115,27 +116,27 @@ def _split(members: DataFrame, settings: PathSettings) -> DataFrame:
 
 
 def _shared_buckets(paths: DataFrame, sets: DataFrame) -> DataFrame:
-    """The members of buckets with several sets. Only they get their sketch, and their bucket's size and first id."""
-    shared = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("first_id")).where("size > 1")
+    """The members of buckets with several sets. Only they get their sketch, and their bucket's size."""
+    shared = paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
     return lookup(lookup(paths, shared, ["path"]), sets.select("id", "sketch"), ["id"])
 
 
 def _brute_force(members: DataFrame, settings: PathSettings) -> DataFrame:
-    """Compare all sketches within each bucket, and give edges that span those that agree enough."""
+    """Compare all sketches within each bucket. A cluster is named by its members, so runs that find it agree."""
     min_agreement = settings.min_agreement()
 
-    def span(buckets: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids, first_rows, nodes = np.unique(buckets["id"].to_numpy(), return_index=True, return_inverse=True)
-        tokens, root = unpack_sketches(buckets["sketch"].take(first_rows)), np.arange(len(ids))
+    def cluster(buckets: pa.RecordBatch, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, tokens, root = buckets["id"].to_numpy(), unpack_sketches(buckets["sketch"]), np.arange(len(buckets))
         for pairs in _pairs_within(sizes):
-            pairs = nodes[pairs]
             one, other = pairs[:, root[pairs[0]] != root[pairs[1]]]
             agree = np.count_nonzero(tokens[one] == tokens[other], axis=1) >= min_agreement
             root = merge_roots(root, one[agree], other[agree])
-        moved = root != np.arange(len(ids))
-        return ids[moved], ids[root[moved]]
+        names = np.zeros(len(ids), np.uint64)
+        np.add.at(names, root, scramble(ids))
+        rows = np.flatnonzero(np.bincount(root)[root] > 1)
+        return names.view(np.int64)[root[rows]], ids[rows]
 
-    return map_groups(members.select("path", "id", "sketch"), ["path"], span, "source long, target long")
+    return map_groups(members.select("path", "id", "sketch"), ["path"], cluster, "cell long, id long")
 
 
 def _mean_similarities(members: DataFrame) -> DataFrame:

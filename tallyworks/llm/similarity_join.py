@@ -1,9 +1,11 @@
 """Joining documents whose sets of word shingles have a high Jaccard similarity.
 
-Documents with equal sets are first collapsed into one. Chosen paths then connect the sets that may be
-similar into neighbourhoods, and each neighbourhood is verified exactly, a tile of bounded size at a
-time. Links are counted where they are found, so they never become rows. In a large neighbourhood, the
-sets so close to its centre that all their pairs must be links form a *core*, whose pairs are skipped.
+Documents with equal sets are first collapsed into one. Chosen paths then put the sets that may be similar
+into cells, and overlapping cells form neighbourhoods, which are cut into blocks of bounded size. A set is
+verified exactly against the blocks in which it has a cellmate, so the work follows its candidates and not
+the size of its neighbourhood. Links are counted where they are found, and never become rows. In a large
+neighbourhood, the sets so close to its centre that all their pairs must be links form a *core*, whose
+pairs are skipped.
 """
 
 from collections.abc import Iterator
@@ -15,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyworks.llm.chosen_paths import PathSettings, candidate_edges
-from tallyworks.llm.columns import might_be_among, rows_with_ids
+from tallyworks.llm.chosen_paths import PathSettings, candidate_cells
+from tallyworks.llm.columns import might_be_among, one_row_each
 from tallyworks.llm.shingles import shingle_sets, similarities, sketches
 from tallyworks.llm.tasks import map_groups, map_texts, text_chunks, whole_text
 from tallyworks.operators.graphs import connected_components, merge_roots
@@ -28,7 +30,9 @@ from tallyworks.sources.scratch import materialize, materialize_measured
 BLOCK_SETS, _BLOCK_SHINGLES = 1024, 1 << 19
 # A centre has the shingles that most of this many members have.
 _CENTRE_SAMPLE = 9
-_TILE = ["component", "low", "high"]
+# Neighbourhoods grow in this many passes, each of which more than doubles them along a chain of revisions.
+_MERGING_PASSES = 4
+_TILE = ["low", "high"]
 
 
 def similarity_classes(docs: DataFrame, shingle_words: int = 5, settings: PathSettings = PathSettings()) -> DataFrame:
@@ -40,35 +44,48 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, settings: PathSe
 
     Whole texts are compared, word for word and with their case. A text with too few words is one shingle,
     so it matches only the same words; null and blank texts match each other. Rows without an id are left
-    out, and rows with the same id count as one. Other columns are ignored, and no rows give no rows.
+    out. Rows with the same id are one document, whose text is that of smallest hash. Other columns are
+    ignored, and no rows give no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), whole_text()).where("doc_id IS NOT NULL")
-    signed = materialize(_signatures(docs, shingle_words).dropDuplicates(["doc_id"]))
+    return _join(docs, shingle_words, settings).drop("version")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, settings: PathSettings = PathSettings()) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each of the ``similarity_classes``: that of the smallest id.
+
+    Rows without an id are dropped, and of null and blank texts one stays. Of rows with the same id, one with
+    the text that was compared stays, the same on every run. Texts are never cut, and no rows give no rows.
+    """
+    firsts = _join(docs, shingle_words, settings).where("doc_id = class_id").select("doc_id", "version")
+    rows = docs.select(*_identity(), F.struct("*").alias("row")).join(firsts, firsts.columns, "left_semi")
+    return one_row_each(rows, firsts.columns).select("row.*")
+
+
+def _identity() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("version")
+
+
+def _join(docs: DataFrame, shingle_words: int, settings: PathSettings) -> DataFrame:
+    docs = docs.select(*_identity(), whole_text()).where("doc_id IS NOT NULL")
+    signed = materialize(top_rows(_signatures(docs, shingle_words), ["doc_id"], ["version"]))
     sets = materialize(
         signed.groupBy("digest").agg(
             F.min("doc_id").alias("id"),
+            F.min_by("version", "doc_id").alias("version"),
             F.count("*").alias("copies"),
             *(F.first(column).alias(column) for column in ("n_shingles", "sketch")),
         )
     )
-    edges = materialize(candidate_edges(sets, settings).distinct())
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    neighbours = connected_components(nodes, edges).withColumnRenamed("node", "id")
-    neighbours = materialize(neighbours.join(sets.select("id", "copies", "n_shingles"), "id"))
+    cells = materialize(candidate_cells(sets, settings))
+    neighbours = materialize(_neighbourhoods(cells).join(sets.select("id", "version", "copies", "n_shingles"), "id"))
     members = _with_cores(_with_texts(neighbours, docs), shingle_words, settings.threshold)
-    verified = _verify(_tiles(members), shingle_words, settings.threshold)
+    verified = _verify(_tiles(members, cells), shingle_words, settings.threshold)
     linked = _classes(materialize(union_all([verified, _links_within_cores(members)])))
 
     by_digest = sets.join(linked, "id", "left").selectExpr(
         "digest", "coalesce(class_id, id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    return lookup(signed.select("doc_id", "digest"), by_digest, ["digest"]).drop("digest")
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, settings: PathSettings = PathSettings()) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each similarity class: that of the smallest id."""
-    firsts = similarity_classes(docs, shingle_words, settings).where("doc_id = class_id").select("doc_id")
-    return rows_with_ids(docs, firsts).dropDuplicates(["doc_id"])
+    return lookup(signed.select("doc_id", "version", "digest"), by_digest, ["digest"]).drop("digest")
 
 
 def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -76,7 +93,29 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
         sets = shingle_sets(texts, shingle_words)
         return [list(map(xxh3_128_digest, sets)), list(map(len, sets)), [row.tobytes() for row in sketches(sets)]]
 
-    return map_texts(docs, ["doc_id"], sign, "digest binary, n_shingles long, sketch binary")
+    return map_texts(docs, ["doc_id", "version"], sign, "digest binary, n_shingles long, sketch binary")
+
+
+def _neighbourhoods(cells: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``area`` that is its neighbourhood.
+
+    In each pass, the areas merge that see the same smallest hash in their cells.
+    """
+
+    def moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+        followed = lookup(rows, moves, ["area"], "left")
+        return followed.withColumn("area", F.coalesce("leader", "area")).drop("leader")
+
+    seats = cells.selectExpr("cell", "id AS area")
+    labels = cells.select("id").distinct().withColumn("area", F.col("id"))
+    for seed in range(_MERGING_PASSES):
+        leaders = seats.groupBy("cell").agg(F.expr(f"min(xxhash64({seed}, area)) leader"), F.expr("count(*) n"))
+        seen_leaders = lookup(seats, leaders.where("n > 1"), ["cell"]).groupBy("area")
+        moves, seen = materialize_measured(seen_leaders.agg(F.min("leader").alias("leader")), moves=F.count("*"))
+        if not seen["moves"]:
+            break
+        seats, labels = materialize(moved(seats, moves).distinct()), moved(labels, moves)
+    return labels
 
 
 def _blocks_for(is_counted: Column) -> Column:
@@ -87,9 +126,9 @@ def _blocks_for(is_counted: Column) -> Column:
 
 def _with_texts(neighbours: DataFrame, docs: DataFrame) -> DataFrame:
     """Add whether each set's neighbourhood ``is_large``, and the set's ``text``."""
-    sizes = neighbours.groupBy("component").agg((_blocks_for(F.lit(True)) > 1).alias("is_large"))
+    sizes = neighbours.groupBy("area").agg((_blocks_for(F.lit(True)) > 1).alias("is_large"))
     texts = docs.where(might_be_among("doc_id", neighbours.select("id"))).withColumnRenamed("doc_id", "id")
-    return lookup(neighbours, sizes, ["component"]).join(texts, "id").dropDuplicates(["id"])
+    return lookup(neighbours, sizes, ["area"]).join(texts, ["id", "version"]).dropDuplicates(["id", "version"])
 
 
 def _with_cores(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -103,7 +142,7 @@ def _with_cores(members: DataFrame, shingle_words: int, threshold: float) -> Dat
         sets = _sets_of(samples, shingle_words)
         tallies = (np.unique(np.concatenate(list(islice(sets, size))), return_counts=True) for size in sizes)
         centres = [seen[2 * counts > size].tobytes() for (seen, counts), size in zip(tallies, sizes, strict=True)]
-        return samples["component"].take(np.cumsum(sizes) - 1), centres
+        return samples["area"].take(np.cumsum(sizes) - 1), centres
 
     def is_close(centre: np.ndarray, own: np.ndarray) -> bool:
         common = len(np.intersect1d(centre, own, assume_unique=True))
@@ -119,33 +158,45 @@ def _with_cores(members: DataFrame, shingle_words: int, threshold: float) -> Dat
     if not seen["any_large"]:
         return small
     large = members.where("is_large")
-    drawn = large.select("component", F.xxhash64("id").alias("draw"), "text")
-    samples = top_rows(drawn, ["component"], ["draw"], _CENTRE_SAMPLE)
-    centres = map_groups(samples, ["component"], find_centres, "component long, centre binary")
-    judged = lookup(large, centres, ["component"]).withColumn("in_core", in_core("centre", "text")).drop("centre")
+    drawn = large.select("area", F.xxhash64("id").alias("draw"), "text")
+    samples = top_rows(drawn, ["area"], ["draw"], _CENTRE_SAMPLE)
+    centres = map_groups(samples, ["area"], find_centres, "area long, centre binary")
+    judged = lookup(large, centres, ["area"]).withColumn("in_core", in_core("centre", "text")).drop("centre")
     return union_all([small, materialize(judged)])
 
 
 def _links_within_cores(members: DataFrame) -> DataFrame:
-    core = members.where("in_core").select("component", "id", "copies")
-    totals = core.groupBy("component").agg(F.sum("copies").alias("documents"), F.min("id").alias("root"))
-    return lookup(core, totals, ["component"]).selectExpr("id", "documents - copies AS links", "root")
+    core = members.where("in_core").select("area", "id", "copies")
+    totals = core.groupBy("area").agg(F.sum("copies").alias("documents"), F.min("id").alias("root"))
+    return lookup(core, totals, ["area"]).selectExpr("id", "documents - copies AS links", "root")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Each set's text, once for every tile (``low`` and ``high`` block) that its own ``block`` is part of.
+def _tiles(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each set's text, once for every tile (``low``, ``high``) of its own ``block`` and that of a cellmate.
 
-    The blocks of the core come after those of the ``fringe``, and no tile pairs two of them.
+    A core stands in for all its blocks until a set's cells are merged, and is never paired with itself.
     """
     in_core = F.col("in_core")
-    blocks = members.groupBy("component").agg(_blocks_for(~in_core).alias("fringe"), _blocks_for(in_core).alias("core"))
-    return (
-        lookup(members, blocks, ["component"])
-        .withColumn("block", F.expr("if(in_core, fringe, 0) + pmod(xxhash64(id), if(in_core, core, fringe))"))
-        .where("fringe > 0")
-        .withColumn("other", F.expr("explode(sequence(0, if(in_core, fringe, fringe + core) - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "id", "copies", "text")
+    blocks = members.groupBy("area").agg(_blocks_for(~in_core).alias("fringe"), _blocks_for(in_core).alias("core"))
+    seats = (
+        lookup(members, materialize(blocks), ["area"])
+        .withColumn("region", F.xxhash64("area", "in_core"))
+        .withColumn("number", F.expr("pmod(xxhash64(id), if(in_core, core, fringe))"))
+        .withColumn("block", F.xxhash64("region", "number"))
+    )
+    seated = materialize(cells.join(seats.select("id", "in_core", "core", "region", "number", "block"), "id"))
+    mates = seated.selectExpr(
+        "cell", "region AS other_region", "if(in_core, 0, number) AS first", "if(in_core, core - 1, number) AS last"
+    )
+    is_elsewhere = F.expr("region != other_region OR number NOT BETWEEN first AND last")
+    routes = lookup(seated, mates.distinct(), ["cell"]).where(is_elsewhere)
+    away = (
+        seats.join(routes.select("id", "other_region", "first", "last").distinct(), "id")
+        .withColumn("other_number", F.explode(F.sequence("first", "last")))
+        .withColumn("other", F.xxhash64("other_region", "other_number"))
+    )
+    return union_all([seats.where(~in_core).withColumn("other", F.col("block")), away]).selectExpr(
+        "least(block, other) AS low", "greatest(block, other) AS high", "block", "id", "copies", "text"
     )
 
 

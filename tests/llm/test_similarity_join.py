@@ -2,13 +2,15 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyworks.llm import queries, similarity_join
 from tallyworks.llm.chosen_paths import PathSettings
 from tallyworks.llm.similarity_join import drop_near_duplicates, similarity_classes
 from tests import brute_force
 from tests.llm.support import documents, prose, run_corpus_sql, words_of
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def brute_force_classes(texts):
@@ -49,6 +51,34 @@ def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark
     assert rows_of(similarity_classes(docs).groupBy("class_id", "n_links").count()) == [(0, 39_999, 40_000)]
 
 
+def test_the_work_on_a_chain_of_revisions_grows_with_its_length(spark, monkeypatch):
+    tiles, observations = similarity_join._tiles, []
+
+    def observed_tiles(*arguments):
+        observations.append(Observation())
+        return tiles(*arguments).observe(observations[-1], F.count("*").alias("texts"))
+
+    monkeypatch.setattr(similarity_join, "_tiles", observed_tiles)
+    # Each text is the one before it moved on by two words, and so is linked to its two neighbours only.
+    text = "array_join(transform(sequence(2 * id, 2 * id + 33), word -> string(word)), ' ') AS text"
+    for size in (25_000, 100_000):
+        classes = similarity_classes(spark.range(size).selectExpr("id AS doc_id", text))
+        links = dict(classes.groupBy("n_links").count().collect())
+        assert max(links) == 2 and links[2] >= 0.998 * size
+    short, long = (observation.get["texts"] for observation in observations)
+    assert long < 4.4 * short and long < 2 * 100_000
+
+
+def test_an_id_with_two_texts_has_the_same_one_in_any_row_order(spark):
+    rows = [(1, prose(1), "a"), (1, prose(2), "b"), (1, prose(1), "c"), (1, prose(2), "d")]
+    rows += [(2, prose(1), "e"), (3, prose(2), "f")]
+    one, other = (
+        rows_of(drop_near_duplicates(frame(spark, "doc_id long, text string, note string", ordered).coalesce(1)))
+        for ordered in (rows, rows[::-1])
+    )
+    assert one == other and sorted(text for _, text, _ in one) == sorted([prose(1), prose(2)])
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     pairs = [(prose(seed, 54), " ".join(prose(seed, 54).split()[: 44 - seed % 2])) for seed in range(2_000)]
     linked = similarity_classes(documents(spark, [text for pair in pairs for text in pair])).where("n_links = 1")
