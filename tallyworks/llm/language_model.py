@@ -1,15 +1,14 @@
 """Training a maximum-entropy language model on a corpus, and scoring documents with it.
 
 Tokens are the words with A to Z in lower case, and one end token per text. All tokens are counted in
-a table. The most frequent form a shortlist of bounded size, which tasks hold; the others share one
-outcome of the model, and are told apart within it by a join with their counts.
+a table. As a context, every token is known by its own hash. As an outcome, each of the most frequent
+stands alone, and the others fall into hashed classes, within which a join with their counts tells them apart.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +16,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.maxent import BRANCHES, MaxentModel, zero_weights
+from tallyworks.llm.maxent import BRANCHES, MaxentModel, Tokens, zero_weights
 from tallyworks.llm.tasks import map_texts, sum_over_tasks, text_chunks, whole_text
-from tallyworks.llm.words import Words, split_words
+from tallyworks.llm.words import Words, hash_strings, split_words
 from tallyworks.operators.joins import lookup
 from tallyworks.sources.scratch import materialize, materialize_measured
 
 # The end token is white space, so it equals no word.
 END = "\n"
-_MAX_SHORTLIST_BYTES = 64
+# Tokens share classes by this many of their last characters.
+_ENDING = 16
 # A task hands its counts on once it has gathered this many.
 _COUNTS_PER_FLUSH = 1 << 20
-# Small partitions are merged until a task learns from about this many tokens before it sends its weights.
+# A task learns from about this many tokens before it sends its weights.
 TOKENS_PER_TASK = 1 << 22
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The size of the shortlist and of each feature's hash table, and how training proceeds.
+    """How many tokens are outcomes alone, how many classes hold the rest, and the size of each feature's table.
 
     Every document is learned from once, in one of the ``cycles``. In a cycle, each task starts from
     the shared weights and descends on its own texts; then their changes are averaged row by row.
@@ -44,13 +44,14 @@ class TrainingSettings:
     row_bits: int = 16
     cycles: int = 4
     learning_rate: float = 0.3
+    tail_classes: int = 1 << 12
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """The part of a model that tasks hold. The last of the ``masses`` is that of all tokens not in the shortlist."""
+    """The part of a model that tasks hold. The ``masses`` of the ``shortlist`` of hashes precede the tail's."""
 
-    shortlist: pa.ChunkedArray
+    shortlist: np.ndarray
     masses: np.ndarray
     weights: np.ndarray
 
@@ -58,14 +59,11 @@ class Predictor:
     def maxent(self) -> MaxentModel:
         return MaxentModel(self.masses, self.weights)
 
-    @cached_property
-    def _places(self) -> dict[str, int]:
-        return {token: place for place, token in enumerate(self.shortlist.to_numpy())}
-
-    def outcomes(self, tokens: Words) -> np.ndarray:
-        """Each token's place in the shortlist, or the place after its end."""
-        places = map(self._places.get, tokens.spellings.to_numpy(zero_copy_only=False), repeat(len(self.shortlist)))
-        return np.fromiter(places, np.intp, len(tokens.spellings))[tokens.codes]
+    def encode(self, tokens: Words) -> Tokens:
+        """The tokens as the model sees them."""
+        hashes = hash_strings(tokens.spellings)
+        outcomes = _outcomes(hashes, self.shortlist, len(self.masses))
+        return Tokens(outcomes[tokens.codes], hashes.astype(np.uint32)[tokens.codes], tokens.places())
 
 
 @dataclass(frozen=True)
@@ -79,18 +77,23 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> LanguageModel:
-    """Learn from the whole ``text`` of every row. With no rows, every token is unknown and certain."""
+    """Learn from the whole ``text`` of every row, null being empty. With no rows, every token is unknown and certain.
+
+    A text's hash decides its cycle, its task and its turn there, so the order and partitioning of the rows
+    make no difference. Repeated rows count again, and other columns are ignored.
+    """
     counts, seen = materialize_measured(count_words(docs), tokens=F.sum("n"), distinct=F.count("*"))
     tokens, distinct = seen["tokens"] or 0, seen["distinct"]
     shortlist = _shortlist(counts, settings.shortlist_size)
-    masses = shortlist["n"].to_numpy() + 1.0
-    masses = np.append(masses, tokens + distinct + 1 - masses.sum())
-    predictor = Predictor(shortlist["token"], masses, zero_weights(settings.row_bits))
+    tail_classes = min(settings.tail_classes, distinct - len(shortlist) + 1)
+    predictor = Predictor(shortlist, _masses(counts, shortlist, tail_classes), zero_weights(settings.row_bits))
 
     tasks = tokens // settings.cycles // TOKENS_PER_TASK + 1
+    texts = docs.select(F.xxhash64("text").alias("draw"), whole_text())
     for cycle in range(settings.cycles):
-        share = docs.where(F.pmod(F.xxhash64("text"), settings.cycles) == cycle).select(whole_text())
-        predictor = _trained_further(predictor, share.coalesce(tasks), settings.learning_rate)
+        share = texts.where(F.pmod("draw", settings.cycles) == cycle)
+        share = share.repartitionById(tasks, F.pmod(F.hash("draw"), tasks)).sortWithinPartitions("draw")
+        predictor = _trained_further(predictor, share.select("text"), tasks, settings.learning_rate)
     return LanguageModel(counts, tokens, distinct, predictor)
 
 
@@ -98,21 +101,22 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for every row of ``docs``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the add-one
-    unigram model. Both spread their probability over the training tokens and one unknown token. A null
-    or empty text is just an end token. Repeated rows are repeated, and other columns are ignored.
+    unigram model. The latter spreads its probability over the training tokens and one unknown token, and
+    the model has an unknown token in each hashed class. A null or empty text is just an end token. Repeated
+    rows are repeated. Other columns are ignored, and no rows give no rows.
     """
     predictor = model.predictor
-    log_counts = np.append(np.log10(predictor.masses[:-1]), 0.0)
+    log_counts = np.log10(predictor.masses) * (np.arange(len(predictor.masses)) < len(predictor.shortlist))
 
     def score(texts: pa.Array) -> list:
         tokens = _tokens(texts)
-        outcomes = predictor.outcomes(tokens)
-        is_rare = outcomes == len(predictor.shortlist)
+        encoded = predictor.encode(tokens)
+        is_rare = encoded.outcomes >= len(predictor.shortlist)
         offsets = np.cumsum([0, *tokens.sum_per_text(is_rare)], dtype=np.int32)
         return [
             tokens.per_text,
-            tokens.sum_per_text(log_counts[outcomes]),
-            tokens.sum_per_text(predictor.maxent.log_gains(outcomes, tokens.places())) / math.log(10),
+            tokens.sum_per_text(log_counts[encoded.outcomes]),
+            tokens.sum_per_text(predictor.maxent.log_gains(encoded)) / math.log(10),
             pa.ListArray.from_arrays(offsets, tokens.spellings.take(tokens.codes[is_rare])),
         ]
 
@@ -122,12 +126,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"))
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     base = F.col("log_counts") + F.coalesce("rare_counts", F.lit(0.0)) - F.col("n_tokens") * log_total
+    further_unknowns = F.col("n_tokens") * (math.log10(predictor.masses.sum()) - log_total)
     return partial.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         F.expr("n_tokens - n_rare + coalesce(known, 0) AS n_known"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") - further_unknowns).alias("score"),
     )
 
 
@@ -161,30 +166,50 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(pa.concat_arrays([words.spellings, pa.array([END], texts.type)]), codes, owners, words.per_text + 1)
 
 
-def _shortlist(counts: DataFrame, size: int) -> pa.Table:
-    """The most frequent tokens, ordered by their endings so that alike words come to share classes."""
+def _shortlist(counts: DataFrame, size: int) -> np.ndarray:
+    """The hashes of the most frequent tokens, ordered by their endings so that alike words come to share classes."""
     # A coarse histogram gives a count to filter by, so that the search for the top sees few rows.
-    eligible = counts.where(F.octet_length("token") <= _MAX_SHORTLIST_BYTES)
-    histogram = eligible.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
+    histogram = counts.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*")).collect()
     cut, above = 0, 0
     for _, lowest, members in sorted(histogram, reverse=True):
         if above < size:
             cut, above = lowest, above + members
-    top = eligible.where(F.col("n") >= cut).orderBy(F.desc("n"), "token").limit(size).toArrow()
-    return top.take(pc.sort_indices(pc.utf8_reverse(top["token"]))).combine_chunks()
+    top = counts.where(F.col("n") >= cut).orderBy(F.desc("n"), "token").limit(size)
+    endings = top.withColumn("ending", F.reverse(F.right("token", F.lit(_ENDING))))
+    hashed = map_texts(endings, ["ending"], lambda tokens: [hash_strings(tokens).view(np.int64)], "hash long", "token")
+    return hashed.toArrow().sort_by([("ending", "ascending"), ("hash", "ascending")])["hash"].to_numpy().view(np.uint64)
+
+
+def _outcomes(hashes: np.ndarray, shortlist: np.ndarray, outcomes: int) -> np.ndarray:
+    """Each hash's place in the shortlist, or else its class among the places that follow."""
+    classes = len(shortlist) + (hashes % np.uint64(outcomes - len(shortlist))).astype(np.int32)
+    return pc.coalesce(pc.index_in(hashes, pa.array(shortlist)), classes).to_numpy().astype(np.intp)
 
 
-def _trained_further(shared: Predictor, texts: DataFrame, rate: float) -> Predictor:
+def _masses(counts: DataFrame, shortlist: np.ndarray, tail_classes: int) -> np.ndarray:
+    """The add-one counts of each outcome's tokens, with an unknown token in each class of the tail."""
+    outcomes = len(shortlist) + tail_classes
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        masses = np.zeros(outcomes, np.int64)
+        for batch in batches:
+            np.add.at(masses, _outcomes(hash_strings(batch["token"]), shortlist, outcomes), batch["n"].to_numpy() + 1)
+        return masses
+
+    return sum_over_tasks(counts, add_up, (outcomes,), np.float64) + (np.arange(outcomes) >= len(shortlist))
+
+
+def _trained_further(shared: Predictor, texts: DataFrame, tasks: int, rate: float) -> Predictor:
     """One cycle: a row of weights moves by the mean of the tasks' changes, with more say for more visits."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         own = MaxentModel(shared.masses, shared.weights)
         for chunk in text_chunks(batches):
-            tokens = _tokens(chunk["text"])
-            own.learn(shared.outcomes(tokens), tokens.places(), rate)
+            own.learn(shared.encode(_tokens(chunk["text"])), rate)
         say = np.log1p(own.visits, dtype=np.float32)[:, None]
         return np.hstack([(own.weights - shared.weights) * say, say], dtype=np.float16)
 
-    sums = sum_over_tasks(texts, descend, (len(shared.weights), BRANCHES + 1), np.float32)
+    # Halves add up exactly in doubles, so the order in which tasks finish leaves no trace.
+    sums = sum_over_tasks(texts, descend, (len(shared.weights), BRANCHES + 1), np.float64, tasks)
     changes = sums[:, :-1] / np.maximum(sums[:, -1:], math.log(2))
     return replace(shared, weights=(shared.weights + changes).astype(np.float16))

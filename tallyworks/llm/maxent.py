@@ -51,6 +51,14 @@ class ClassTree(NamedTuple):
             return cls(paths[paths >= 0], np.cumsum(depth) - depth, depth, _aligned(np.log(np.concatenate(shares))))
 
 
+class Tokens(NamedTuple):
+    """For each token of some texts: the outcome that it is predicted as, a hash of its spelling, and its place."""
+
+    outcomes: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
+
+
 class _Prediction(NamedTuple):
     """For every step of some tokens: each feature's row, the branches' odds, their sum, and the own branch's cell."""
 
@@ -63,17 +71,16 @@ class _Prediction(NamedTuple):
 
 
 class MaxentModel:
-    """A task's own copy of the weights, and the sparse arithmetic on ``outcomes`` with their ``places`` in texts."""
+    """A task's own copy of the weights, and the sparse arithmetic on batches of tokens."""
 
     def __init__(self, masses: np.ndarray, weights: np.ndarray):
         self.tree, self.weights = ClassTree.balanced(masses), _aligned(weights)
         self.visits = np.zeros(len(weights), np.uint32)
-        self._word_codes = scramble(np.arange(len(masses))).astype(np.uint32)
         self._class_codes = scramble(self.tree.steps[self.tree.first]).astype(np.uint32)
 
-    def log_gains(self, outcomes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def log_gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, the natural logarithm of its probability over its unigram probability."""
-        contexts, gains = self._contexts(outcomes, places), np.zeros(len(outcomes))
+        outcomes, contexts, gains = tokens.outcomes, self._contexts(tokens), np.zeros(len(tokens.outcomes))
         for start in range(0, len(outcomes), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             token_starts, steps, _, odds, totals, cells = self._predict(outcomes[batch], contexts[:, batch])
@@ -81,9 +88,9 @@ class MaxentModel:
             gains[batch] = np.add.reduceat(per_step, token_starts)
         return gains
 
-    def learn(self, outcomes: np.ndarray, places: np.ndarray, rate: float) -> None:
+    def learn(self, tokens: Tokens, rate: float) -> None:
         """Take gradient steps on the log likelihood. A row's steps shrink with its ``visits``."""
-        contexts = self._contexts(outcomes, places)
+        outcomes, contexts = tokens.outcomes, self._contexts(tokens)
         # NumPy scatters fast only into one dimension, and a complex number moves two weights at a time.
         columns = self.weights.view(np.complex64).T
         for batch in _interleaved_batches(len(outcomes)):
@@ -99,8 +106,8 @@ class MaxentModel:
                 for column, changes in zip(columns, gradient, strict=True):
                     np.add.at(column, rows, changes * rates)
 
-    def _contexts(self, outcomes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        words, classes = self._word_codes.take(outcomes), self._class_codes.take(outcomes)
+    def _contexts(self, tokens: Tokens) -> np.ndarray:
+        words, classes, places = tokens.hashes, self._class_codes.take(tokens.outcomes), tokens.places
         last, second = (earlier(words, places, distance) for distance in (1, 2))
         near, middle, far = (earlier(classes, places, distance) for distance in (1, 2, 3))
         return np.stack([last, last * _MULTIPLIER + second, second, (near * _MULTIPLIER + middle) * _MULTIPLIER + far])

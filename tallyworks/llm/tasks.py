@@ -77,12 +77,17 @@ def map_groups(
 
 
 def sum_over_tasks(
-    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...], dtype: type
+    rows: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+    dtype: type,
+    partitions: int | None = None,
 ) -> np.ndarray:
     """Add up the array of fixed ``shape`` that ``summarise`` makes of each partition.
 
     Executors add the arrays block by block in a tree, so only the total reaches the caller. An array
-    travels in its own type, which may be narrower than the ``dtype`` of the sums.
+    travels in its own type, which may be narrower than the ``dtype`` of the sums. Give the number of
+    ``partitions`` of shuffled rows, since finding it out would run their shuffle once more.
     """
     columns = "block int, branch int, kind string, cells binary"
 
@@ -103,7 +108,7 @@ def sum_over_tasks(
                 sums[key] = sums.get(key, 0) + np.frombuffer(cells.as_buffer(), kind.as_py()).astype(dtype)
         return (as_batch(*key, cells) for key, cells in sums.items())
 
-    terms = rows.rdd.getNumPartitions()
+    terms = partitions or rows.rdd.getNumPartitions()
     blocks = rows.mapInArrow(split, columns)
     while terms > 1:
         blocks = blocks.repartition("block", "branch").mapInArrow(add, columns)

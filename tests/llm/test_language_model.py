@@ -1,13 +1,16 @@
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tallyworks.llm import language_model, queries
 from tallyworks.llm.definitions import UNIGRAM_SCORES_SQL
 from tallyworks.llm.language_model import TrainingSettings, score_documents, train_language_model
-from tallyworks.llm.maxent import MaxentModel, zero_weights
+from tallyworks.llm.maxent import BRANCHES, FEATURES, MaxentModel, Tokens, zero_weights
+from tallyworks.llm.words import scramble
 from tests.llm.support import documents, run_corpus_sql
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -21,6 +24,51 @@ def chain(seed):
     return words
 
 
+def as_tokens(outcomes, places):
+    return Tokens(outcomes, scramble(outcomes).astype(np.uint32), places)
+
+
+def plain_score(words, predictor, counts):
+    """The log10 probability of a text, one token, one softmax and one weight row at a time."""
+    tree, shortlist, rows = predictor.maxent.tree, predictor.shortlist.tolist(), len(predictor.weights) // FEATURES
+    total, codes, classes, golden = 0.0, [0, 0], [0, 0, 0], 0x9E3779B9
+    for token in [*words, language_model.END]:
+        code = xxh3_64_intdigest(token.encode())
+        hashed_class = len(shortlist) + code % (len(predictor.masses) - len(shortlist))
+        outcome = shortlist.index(code) if code in shortlist else hashed_class
+        path = tree.steps[tree.first[outcome] :][: tree.depth[outcome]]
+        class_context = (classes[-1] * golden + classes[-2]) * golden + classes[-3]
+        for group, branch in (divmod(step, BRANCHES) for step in path.tolist()):
+            logits = tree.log_shares[group].astype(float)
+            for feature, context in enumerate([codes[-1], codes[-1] * golden + codes[-2], codes[-2], class_context]):
+                logits += predictor.weights[feature * rows + ((context ^ group) * golden % 2**32) * rows // 2**32]
+            total += math.log10(math.exp(logits[branch]) / np.exp(logits).sum())
+        total += math.log10((counts[token] + 1) / predictor.masses[outcome])
+        codes.append(code)
+        classes.append(int(scramble(path[:1])[0]))
+    return total
+
+
+@pytest.mark.parametrize("shortlist_size", [5, 100])
+def test_scores_equal_a_plain_softmax_and_show_word_order_beyond_the_shortlist_too(spark, shortlist_size):
+    texts = [chain(seed) for seed in range(400)]
+    settings = TrainingSettings(shortlist_size, row_bits=12, cycles=2)
+    model = train_language_model(documents(spark, list(map(" ".join, texts))), settings)
+    counts = Counter(token for words in texts for token in [*words, language_model.END])
+    unseen = [chain(1000), [], ["w1", "strange", "w" * 500, "w8"]]
+    scores = [row[-1] for row in rows_of(score_documents(documents(spark, list(map(" ".join, unseen))), model))]
+    assert scores == pytest.approx([plain_score(words, model.predictor, counts) for words in unseen], rel=1e-5)
+    assert 10 ** (-scores[0] / 201) < 6
+
+
+def test_the_model_does_not_depend_on_the_order_or_partitioning_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_TASK", 3_000)
+    texts, settings = [" ".join(chain(seed)) for seed in range(100)], TrainingSettings(row_bits=8, cycles=2)
+    one = train_language_model(documents(spark, texts), settings)
+    other = train_language_model(documents(spark, texts[::-1]).repartition(5), settings)
+    assert one.predictor.weights.any() and (one.predictor.weights == other.predictor.weights).all()
+
+
 def test_counts_and_base_scores_match_their_sql(spark, corpus):
     scores = queries.language_model_scores(spark, corpus).collect()
     assert_same_rows([row[:6] for row in scores], run_corpus_sql(UNIGRAM_SCORES_SQL, corpus))
@@ -48,9 +96,9 @@ def test_word_order_is_learned_over_several_tasks(spark, monkeypatch):
 def test_a_trained_models_probabilities_add_up_to_one(size):
     masses, dice = 1000 / np.arange(1, size + 1), np.random.default_rng(0)
     model = MaxentModel(masses, zero_weights(row_bits=8))
-    model.learn(dice.integers(size, size=9000), np.arange(9000) % 50, 0.3)
+    model.learn(as_tokens(dice.integers(size, size=9000), np.arange(9000) % 50), 0.3)
     texts = np.column_stack([np.tile(dice.integers(size, size=3), (size, 1)), np.arange(size)])
-    gains = model.log_gains(texts.ravel(), np.tile(np.arange(4), size))[3::4]
+    gains = model.log_gains(as_tokens(texts.ravel(), np.tile(np.arange(4), size)))[3::4]
     assert np.exp(gains) @ masses / masses.sum() == pytest.approx(1, abs=1e-5)
 
 
