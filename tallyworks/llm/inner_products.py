@@ -5,25 +5,33 @@ at a cosine of ``t / (|q| * l)`` or more. Above 1, this local threshold rules ou
 shorter ones. Where it is high, it confines the candidates' coordinates to narrow ranges; elsewhere
 only their lengths can prune. Whatever is left is verified by exact products.
 
-The same bound prunes the shuffle: all queries first meet the shard of the longest vectors, and each is
-then sent only to the shards that can still beat its k-th score.
+The candidates are sorted by length and stored once, and never shuffled again. Waves of queries pass over
+them from the longest, in ever larger stretches. After each stretch a query's floor rises to its k-th score,
+so only about as many scores leave the next stretch as left this one.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.words import places_within
+from tallyworks.operators.joins import union_all
+from tallyworks.operators.ordering import number_rows
+from tallyworks.operators.ranking import top_rows
 from tallyworks.sources.scratch import materialize, materialize_measured
 
-# Lengths fall into this many classes per doubling, so about a thousand cover all vectors of longs.
-_CLASSES_PER_DOUBLING = 16
+# Each stretch of candidates reaches this many times as far as the one before.
+_STRETCH_GROWTH = 16
+# A task meets a bucket with this many queries at a time.
+_BLOCK_ROWS = 4_096
+# Products are taken pair by pair while fewer than this share of pairs survive; beyond, a matrix product is faster.
+_SPARSE_SHARE = 1 / 16
 # A bucket ends where lengths drop below this share of its longest, within these numbers of vectors.
 _BUCKET_SPREAD, _MIN_BUCKET, _MAX_BUCKET = 0.9, 32, 512
 # From this local threshold on, a query prunes by its few largest coordinates.
@@ -31,6 +39,7 @@ _COORDINATE_THRESHOLD, _FOCUS_COORDINATES = 0.8, 3
 # Bounds are computed in floating point, and widened by this much so that rounding prunes no tie.
 _SLACK = 1e-6
 _LONG = np.iinfo(np.int64)
+_SCORES = "query_id long, vec_id long, score long"
 
 
 def quantize(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
@@ -48,70 +57,65 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     exclude_own_id: bool = True,
-    shard_rows: int = 16_384,
-    block_rows: int = 4_096,
+    first_stretch: int = 16_384,
+    wave_rows: int = 32_768,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` candidates of highest inner product with each query.
 
-    Both tables are as ``quantize`` gives them. A task meets a block of about ``block_rows`` queries with
-    a shard of about ``shard_rows`` candidates, however many vectors are equal.
+    Both tables are as ``quantize`` gives them. At most ``wave_rows`` queries are broadcast at a time, so
+    lower that for vectors of many hundred components. Neither size changes the result.
 
-    Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. Repeated rows
-    count once. A shorter vector is padded with zeros, and a score beyond the range of a long is held at
-    its end. Other columns are ignored, and either table being empty gives no rows.
+    Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. Of rows with the
+    same id, the first vector in sort order counts. A shorter vector is padded with zeros, and a score beyond
+    the range of a long is held at its end. Other columns are ignored, and an empty table gives no rows.
     """
-    if min(k, shard_rows, block_rows) < 1:
-        raise ValueError("k and the sizes of shards and blocks must be at least 1")
-    candidates = materialize(_with_length(candidates))
-    queries, seen = materialize_measured(_with_length(queries), rows=F.count("*"))
-    blocks = max(1, -(-seen["rows"] // block_rows))
-
-    # Classes are laid out from the longest, and a class's vectors are spread over its stretch by hash.
-    sizes = dict(candidates.groupBy(_length_class(F.col("length"))).count().collect())
-    top = max(sizes, default=0) + 1
-    at_least = list(accumulate(sizes.get(length_class, 0) for length_class in range(top, -1, -1)))[::-1]
-    rows_from = F.expr(f"array({', '.join(f'{rows}L' for rows in at_least)})")
-    own = _length_class(F.col("length"))
-    place = rows_from[own + 1] + F.pmod(F.xxhash64("vec_id"), rows_from[own] - rows_from[own + 1])
-    shards = candidates.select(F.floor(place / shard_rows).alias("shard"), "vec_id", "vector")
-
-    def search(routed: DataFrame, first: int, last: int) -> DataFrame:
-        return _search_tiles(routed, shards.where(F.col("shard").between(first, last)), blocks, k, exclude_own_id)
-
-    found = materialize(search(queries.withColumns({"shard": F.lit(0), "floor": F.lit(None)}), 0, 0))
-    kth_score = F.when(F.count("*") == k, F.min("score"))
-    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
-    shortest = F.greatest(F.try_divide("floor", "length") * (1 - _SLACK), F.lit(0.0))
-    reach = F.floor((rows_from[F.least(_length_class(shortest), F.lit(top))] - 1) / shard_rows)
-    further = queries.join(floors, "vec_id", "left").withColumn("reach", reach).where("reach > 0")
-    further, seen = materialize_measured(further, reach=F.max("reach"))
-    if seen["reach"]:
-        routed = further.withColumn("shard", F.explode(F.sequence(F.lit(1), "reach")))
-        found = found.unionByName(search(routed, 1, seen["reach"]))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    if min(k, first_stretch, wave_rows) < 1:
+        raise ValueError("k and the sizes of stretches and waves must be at least 1")
+    spark, queries = queries.sparkSession, number_rows(_with_length(queries), ["vec_id"], "place")
+    placed = number_rows(_with_length(candidates), [F.desc("length"), "vec_id"], "place")
+    stored, seen = materialize_measured(placed.rows, width=F.max(F.size("vector")))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
+    nothing = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
+
+    def search_wave(wave: _Vectors) -> DataFrame:
+        found, floors, start = nothing, np.full(len(wave.ids), _LONG.min), 0
+        shared = spark.sparkContext.broadcast(wave)
+        while start < placed.count:
+            end, shortest = max(first_stretch, start * _STRETCH_GROWTH), (floors / np.maximum(wave.lengths, 1)).min()
+            stretch = stored.where(F.col("place").between(start + 1, end))
+            stretch = stretch.where(F.col("length") >= float(shortest) * (1 - _SLACK))
+            scores = union_all([found, _scores_from(stretch, shared, floors.copy(), k, exclude_own_id)])
+            found = materialize(scores.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k))
+            kth = found.where(F.col("rank") == k).toArrow()
+            floors[np.searchsorted(wave.ids, kth["query_id"].to_numpy())], start = kth["score"].to_numpy(), end
+        shared.destroy()
+        return found
+
+    starts = range(0, queries.count, wave_rows)
+    waves = (queries.rows.where(F.col("place").between(start + 1, start + wave_rows)) for start in starts)
+    vectors = (_Vectors.of(wave.toArrow().sort_by("vec_id"), seen["width"] or 1) for wave in waves)
+    return union_all([nothing, *map(search_wave, vectors)])
 
 
 def _with_length(vectors: DataFrame) -> DataFrame:
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return vectors.select("vec_id", "vector", F.sqrt(squares).alias("length")).dropna()
+    distinct = top_rows(vectors.select(F.col("vec_id").cast("long"), "vector").dropna(), ["vec_id"], ["vector"])
+    return distinct.withColumn("length", F.sqrt(squares))
 
 
-def _length_class(length: Column) -> Column:
-    return F.floor(_CLASSES_PER_DOUBLING * F.log2(length + 1)).cast("int")
+def _scores_from(candidates: DataFrame, wave: Broadcast, floors: np.ndarray, k: int, exclude_own_id: bool) -> DataFrame:
+    """For each query of the wave and each task, the best ``k`` scores from the query's floor up."""
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (slice(first, first + _BLOCK_ROWS) for first in range(0, len(floors), _BLOCK_ROWS))
+        searches = [_Search(wave.value.take(block), floors[block].copy(), k, exclude_own_id) for block in blocks]
+        for batch in batches:
+            for bucket in _buckets(_Vectors.of(batch, wave.value.matrix.shape[1])):
+                for own in searches:
+                    own.meet(bucket)
+        return (own.scores() for own in searches)
 
-def _search_tiles(routed: DataFrame, shards: DataFrame, blocks: int, k: int, exclude_own_id: bool) -> DataFrame:
-    """For each query and each ``shard`` that it is routed to, the best ``k`` scores from its ``floor`` up."""
-
-    def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _search_shard(queries, candidates, k, exclude_own_id)
-
-    columns = ("bigint(shard)", "bigint(block)", "bigint(vec_id) AS id", "vector AS components")
-    in_blocks = routed.withColumn("block", F.pmod(F.hash("vec_id"), blocks)).selectExpr(*columns, "bigint(floor)")
-    copies = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).selectExpr(*columns)
-    tiles = in_blocks.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
-    return tiles.applyInArrow(search, "query_id long, vec_id long, score long")
+    return candidates.select("vec_id", "vector").mapInArrow(search, _SCORES)
 
 
 class _Vectors(NamedTuple):
@@ -120,11 +124,12 @@ class _Vectors(NamedTuple):
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, width: int) -> "_Vectors":
-        sizes = pc.list_value_length(table["components"]).to_numpy()
-        matrix = np.zeros((len(table), width), np.int64)
-        matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(table["components"]).to_numpy()
-        return cls(table["id"].to_numpy(), matrix, np.linalg.norm(matrix, axis=1))
+    def of(cls, rows: pa.Table | pa.RecordBatch, width: int) -> "_Vectors":
+        """The vectors, padded or cut to the candidates' width. Components beyond it would only meet zeros."""
+        components = pc.list_slice(rows["vector"], 0, width)
+        sizes, matrix = pc.list_value_length(components).to_numpy(), np.zeros((len(rows), width), np.int64)
+        matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(components).to_numpy()
+        return cls(rows["vec_id"].to_numpy(), matrix, np.linalg.norm(matrix, axis=1))
 
     def take(self, rows: np.ndarray | slice) -> "_Vectors":
         return _Vectors(*(column[rows] for column in self))
@@ -133,36 +138,38 @@ class _Vectors(NamedTuple):
         return self.matrix / np.maximum(self.lengths, 1)[:, None]
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    block, shard = (table.take(np.unique(table["id"].to_numpy(), return_index=True)[1]) for table in (block, shard))
-    width = max(pc.max(pc.list_value_length(table["components"])).as_py() or 1 for table in (block, shard))
-    queries, floors = _Vectors.of(block, width), block["floor"].fill_null(_LONG.min).to_numpy().copy()
-    # A score equal to a query's floor counts only with an id up to this one.
-    tie_ids = np.full(len(block), _LONG.max)
-    best = np.empty((3, 0), np.int64)
+class _Search:
+    """A block of queries, and the best candidates that each has met."""
+
+    def __init__(self, queries: _Vectors, floors: np.ndarray, k: int, exclude_own_id: bool):
+        self.queries, self.floors, self.k, self.exclude_own_id = queries, floors, k, exclude_own_id
+        # A score equal to a query's floor counts only with an id up to this one.
+        self.tie_ids = np.full(len(floors), _LONG.max)
+        self.best = np.empty((3, 0), np.int64)
 
-    for bucket in _buckets(_Vectors.of(shard, width)):
+    def meet(self, bucket: _Vectors) -> None:
+        """Prune the bucket for each query in the way that its local threshold suits, and verify what is left."""
+        queries, floors, best = self.queries, self.floors, self.best
         thresholds = np.where(floors > 0, floors / np.maximum(queries.lengths * bucket.lengths[0], 1), -1) - _SLACK
-        if (thresholds > 1).all():
-            break
         by_length = np.flatnonzero(thresholds < _COORDINATE_THRESHOLD)
         by_coordinates = np.flatnonzero((thresholds >= _COORDINATE_THRESHOLD) & (thresholds <= 1))
         for rows, prune in ((by_length, _long_enough), (by_coordinates, _within_coordinate_ranges)):
             asking = queries.take(rows)
-            survivors = bucket.take(prune(asking, bucket, thresholds[rows]).any(axis=0))
-            scores = _exact_products(asking, survivors)
-            floor = floors[rows, None]
-            wins = (scores > floor) | ((scores == floor) & (survivors.ids <= tie_ids[rows, None]))
-            if exclude_own_id:
-                wins &= asking.ids[:, None] != survivors.ids
-            asker, winner = np.nonzero(wins)
-            best = np.hstack([best, [rows[asker], survivors.ids[winner], scores[wins]]])
-
-        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
-        ranks = places_within(np.bincount(best[0]))
-        full, kth_ids, kth_scores = best[:, ranks == k - 1]
-        floors[full], tie_ids[full], best = kth_scores, kth_ids, best[:, ranks < k]
-    return pa.table({"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]})
+            askers, places, scores = _verify(asking, bucket, prune(asking, bucket, thresholds[rows]), floors[rows])
+            askers, ids = rows[askers], bucket.ids[places]
+            wins = (scores > floors[askers]) | (ids <= self.tie_ids[askers])
+            if self.exclude_own_id:
+                wins &= queries.ids[askers] != ids
+            best = np.hstack([best, [askers[wins], ids[wins], scores[wins]]])
+        if best.size > self.best.size:
+            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+            ranks = places_within(np.bincount(best[0]))
+            full, kth_ids, kth_scores = best[:, ranks == self.k - 1]
+            floors[full], self.tie_ids[full], self.best = kth_scores, kth_ids, best[:, ranks < self.k]
+
+    def scores(self) -> pa.RecordBatch:
+        askers, ids, scores = self.best
+        return pa.record_batch({"query_id": self.queries.ids[askers], "vec_id": ids, "score": scores})
 
 
 def _buckets(vectors: _Vectors) -> Iterator[_Vectors]:
@@ -196,9 +203,21 @@ def _within_coordinate_ranges(queries: _Vectors, bucket: _Vectors, thresholds: n
     return feasible
 
 
-def _exact_products(queries: _Vectors, candidates: _Vectors) -> np.ndarray:
-    """All products. Doubles are exact for integers below 2 ** 53; beyond, Python's integers take over."""
-    if queries.lengths.max(initial=0) * candidates.lengths.max(initial=0) < 2**52:
-        return (queries.matrix.astype(float) @ candidates.matrix.astype(float).T).astype(np.int64)
-    products = queries.matrix.astype(object) @ candidates.matrix.astype(object).T
-    return np.clip(products, _LONG.min, _LONG.max).astype(np.int64)
+def _verify(queries: _Vectors, bucket: _Vectors, feasible: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The query, the candidate and the exact score of each feasible pair that reaches the query's floor."""
+    # Doubles are exact for integers below 2 ** 53; beyond, Python's integers take over.
+    kind = float if queries.lengths.max(initial=0) * bucket.lengths[0] < 2**52 else object
+    if np.count_nonzero(feasible) < _SPARSE_SHARE * feasible.size:
+        askers, places = np.nonzero(feasible)
+        scores = _products(queries.matrix[askers, None], bucket.matrix[places, :, None], kind).ravel()
+        reach = scores >= floors[askers]
+        return askers[reach], places[reach], scores[reach]
+    rows, columns = np.flatnonzero(feasible.any(axis=1)), np.flatnonzero(feasible.any(axis=0))
+    scores = _products(queries.matrix[rows], bucket.matrix[columns].T, kind)
+    askers, places = np.nonzero(scores >= floors[rows, None])
+    return rows[askers], columns[places], scores[askers, places]
+
+
+def _products(left: np.ndarray, right: np.ndarray, kind: type) -> np.ndarray:
+    products = left.astype(kind) @ right.astype(kind)
+    return (np.clip(products, _LONG.min, _LONG.max) if kind is object else products).astype(np.int64)

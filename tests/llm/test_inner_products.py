@@ -5,8 +5,9 @@ import pytest
 from tallyworks.llm import inner_products, queries
 from tallyworks.llm.definitions import NEAREST_VECTORS_SQL
 from tallyworks.llm.inner_products import quantize, top_inner_products
+from tallyworks.sources.scratch import materialize
 from tests.llm.support import run_corpus_sql, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 
 def brute_force(vectors, every, k):
@@ -36,25 +37,42 @@ CASES = {
 
 
 @pytest.mark.parametrize("case", CASES)
-def test_many_shards_and_blocks_equal_brute_force(scattered, case):
+def test_several_stretches_and_waves_equal_brute_force(scattered, case):
     vectors = frame(scattered, "vec_id long, vector array<long>", list(enumerate(CASES[case].tolist())))
-    found = top_inner_products(vectors.where("vec_id % 9 = 0"), vectors, 4, shard_rows=200, block_rows=8)
+    found = top_inner_products(vectors.where("vec_id % 9 = 0"), vectors, 4, first_stretch=20, wave_rows=40)
     assert rows_of(found) == brute_force(CASES[case], 9, 4)
 
 
 @pytest.mark.parametrize("vectors", [spread_lengths(20_000, 8), on_a_sphere(20_000)], ids=["length", "coordinates"])
 def test_pruning_leaves_few_products_to_verify(monkeypatch, vectors):
-    verified, products = [], inner_products._exact_products
-
-    def counted(asking, candidates):
-        verified.append(len(asking.ids) * len(candidates.ids))
-        return products(asking, candidates)
-
-    monkeypatch.setattr(inner_products, "_exact_products", counted)
-    shard = pa.table({"id": range(len(vectors)), "components": vectors.tolist()})
-    found = inner_products._search_shard(shard.slice(0, 1).append_column("floor", [[-(10**9)]]), shard, 3, True)
-    assert found["vec_id"].to_pylist() == [other for _, _, other, _ in brute_force(vectors, len(vectors), 3)]
-    assert sum(verified) < len(vectors) / 10
+    verified, products = [], inner_products._products
+
+    def counted(*factors):
+        verified.append(products(*factors))
+        return verified[-1]
+
+    monkeypatch.setattr(inner_products, "_products", counted)
+    stored = inner_products._Vectors.of(pa.table({"vec_id": range(len(vectors)), "vector": vectors.tolist()}), 8)
+    search = inner_products._Search(stored.take(slice(None, None, 50)), np.full(400, -(10**15)), 3, True)
+    for bucket in inner_products._buckets(stored):
+        search.meet(bucket)
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(400), np.arange(400) * 50] = -(10**15)
+    assert search.scores()["vec_id"].to_pylist() == np.argsort(-scores, kind="stable")[:, :3].ravel().tolist()
+    assert sum(found.size for found in verified) < scores.size / 20
+
+
+def test_no_wave_shuffles_a_vector(scattered, monkeypatch):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(inner_products, "materialize", noting_plan)
+    vectors = frame(scattered, "vec_id long, vector array<long>", list(enumerate(on_a_sphere(40).tolist())))
+    assert rows_of(top_inner_products(vectors, vectors, 2, wave_rows=5)) == brute_force(on_a_sphere(40), 1, 2)
+    assert len(plans) == 8 and not any("Exchange" in plan.partition("MapInArrow")[2] for plan in plans)
 
 
 def test_null_broken_ragged_huge_and_repeated_vectors(spark):
