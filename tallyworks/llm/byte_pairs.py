@@ -184,7 +184,8 @@ def encode_documents(
     """The ``keep`` columns and token ``ids`` of every row; with ``round_trip``, also the ids' ``decoded`` bytes.
 
     A null or empty ``text`` has no ids, and special tokens are ordinary text. Texts and words of any
-    length are encoded whole. Repeated rows are repeated in the result, and other columns are ignored.
+    length are encoded whole. Repeated rows are repeated in the result. Other columns are ignored, and
+    no rows give no rows.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame, counter: UnigramCounter, keep: Sequence[str] =
     """The ``keep`` columns of every row, and the ``n_tokens`` of its whole ``text``.
 
     A null or empty text has 0 tokens, and no start or end token is counted. Repeated rows are repeated
-    in the result, and other columns are ignored.
+    in the result. Other columns are ignored, and no rows give no rows.
     """
 
     def count(texts: pa.Array) -> list[list[int]]:

@@ -4,7 +4,7 @@ import corpus_pipeline
 from tallyworks.llm import queries
 from tallyworks.llm.byte_pairs import decoded
 from tallyworks.sources.scratch import materialize
-from tests.llm.support import documents, junk, labels, prose
+from tests.llm.support import SPAM, documents, junk, labels, prose
 from tests.support import rows_of
 
 
@@ -31,6 +31,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(restored) == sorted((doc_id, texts[doc_id]) for doc_id in mixed.elements())
 
 
+def test_a_very_long_text_and_one_of_many_clean_copies_arrive_whole_but_no_spam(spark, tmp_path):
+    texts = [*map(prose, range(60)), prose(60, 150_000), *[prose(61)] * 100, *[SPAM] * 3_000]
+    documents(spark, texts).selectExpr("*", "'all' AS source").write.parquet(f"{tmp_path}/documents.parquet")
+    labels(spark, [(n, 1) for n in range(50)]).write.parquet(f"{tmp_path}/labels.parquet")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    restored = encoded.select("doc_id", decoded("ids", queries.standard_codec()).cast("string"))
+    assert rows_of(restored) == list(enumerate(texts[:62]))
+
+
 def test_no_documents_give_no_rows(spark, tmp_path, small_tables):
     for name in ("documents", "labels"):
         queries.read_table(spark, small_tables, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
