@@ -62,7 +62,8 @@ def plain_log_ratios(texts, trusted, smoothing=8):
         return found
 
     grams = list(map(ngrams, texts))
-    raw, target = (Counter(gram for place in places for gram in grams[place]) for places in (range(len(texts)), trusted))
+    raw = Counter(gram for own in grams for gram in own)
+    target = Counter(gram for place in trusted for gram in grams[place])
     share = target.total() / raw.total()
     logs = {gram: math.log((target[gram] + smoothing) / (n * share + smoothing)) for gram, n in raw.items()}
     return [sum(map(logs.get, own)) / max(len(own), 1) for own in grams]

@@ -43,8 +43,8 @@ def test_ratios_and_verdicts_equal_those_of_exact_counts(spark):
 def test_a_thousand_unlabelled_copies_of_spam_are_rejected(spark, medium_tables, borrowed_phrases):
     spam = spark.range(-1_000, 0).selectExpr("id AS doc_id", f"'{SPAM}' AS text")
     docs = queries.read_table(spark, medium_tables, "documents").select("doc_id", "text").union(spam)
-    known, settings = queries.read_table(spark, medium_tables, "labels"), NgramSettings(borrowed_phrases=borrowed_phrases)
-    verdicts = judge_documents(spam, fit_ratio(docs, known, settings))
+    known = queries.read_table(spark, medium_tables, "labels")
+    verdicts = judge_documents(spam, fit_ratio(docs, known, NgramSettings(borrowed_phrases=borrowed_phrases)))
     assert rows_of(verdicts.groupBy("base_failed", "kept").count()) == [(False, False, 1_000)]
 
 
