@@ -1,7 +1,6 @@
 """Exporting the school's ten sources as CSV files that read back without loss."""
 
-import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,9 @@ from tallyworks.functions.times import format_clock
 from tallyworks.operators.joins import union_all
 from tallyworks.school.records import SOURCES, School, Source
 from tallyworks.session import run_concurrently
-from tallyworks.sources.delimited import CSV, Layout, read_delimited, write_delimited
+from tallyworks.sources.delimited import CSV, Layout, read_written, write_delimited
 from tallyworks.sources.files import Folder
+from tallyworks.sources.publishing import publish_parts
 
 # This file says whether the folder holds one whole export.
 STATE_FILE, _COMPLETE, _REPLACING = "_export_state", "complete\n", "replacing\n"
@@ -30,36 +30,44 @@ def export_csv(
 ) -> str:
     """Write each source as numbered CSV files in ``<folder>/<source>``, and return the folder.
 
-    All files are staged first, and only then take the place of an earlier export's. No path is removed:
-    a numbered file that is no longer needed keeps just its header, and other files are left alone.
+    All files are staged first, and only then do tasks put them in the place of an earlier export's.
+    Meanwhile ``STATE_FILE`` says so, and neither ``read_export`` nor an import accepts the folder. A
+    numbered file that is no longer needed keeps just its header, and other files are left alone.
+
     Sources that are not ``with_ids`` go without their id column and in its order, so that an
     import numbers them in the same sequence.
     """
     root = Folder(spark, folder)
     columns = {name: source.columns if name in with_ids else source.fields for name, source in SOURCES.items()}
+    headers = {layout.name_of(name): layout.header_line(fields) for name, fields in columns.items()}
     with root.temporary_child("_staging") as staging:
 
         def stage(source: Source) -> None:
             records = school.source(source.name)
             if source.name not in with_ids:
                 records = records.orderBy(source.key)
-            write_delimited(as_text(records.select(*columns[source.name])), f"{staging}/{source.name}", layout)
+            text = as_text(records.select(*columns[source.name]))
+            write_delimited(text, f"{staging}/{layout.name_of(source.name)}", layout)
 
         run_concurrently(spark, [partial(stage, source) for source in SOURCES.values()])
         root.write_text(STATE_FILE, _REPLACING)
-        for name in SOURCES:
-            staged, target = Folder(spark, f"{staging}/{name}"), Folder(spark, f"{folder}/{layout.name_of(name)}")
-            _put_in_place(staged, target, columns[name], layout)
+        publish_parts(spark, folder, staging.rpartition("/")[2], headers, layout.suffix)
         root.write_text(STATE_FILE, _COMPLETE)
     return folder
 
 
+def refuse_unfinished_export(spark: SparkSession, folder: str) -> None:
+    """Raise an error if an export is replacing the folder's files, or stopped while it was."""
+    if Folder(spark, f"{folder}/{STATE_FILE}").exists() and Folder(spark, folder).read_text(STATE_FILE) != _COMPLETE:
+        raise FileNotFoundError(f"{folder} holds no complete export")
+
+
 def read_export(spark: SparkSession, folder: str, names: Collection[str] = tuple(SOURCES)) -> dict[str, DataFrame]:
     """The text records of the named sources in a complete export that was made with all ids."""
     root = Folder(spark, folder)
     if STATE_FILE not in root.names() or root.read_text(STATE_FILE) != _COMPLETE:
         raise FileNotFoundError(f"{folder} holds no complete export")
-    reads = [partial(read_delimited, spark, f"{folder}/{name}", SOURCES[name].columns, CSV) for name in names]
+    reads = [partial(read_written, spark, f"{folder}/{name}", SOURCES[name].columns, CSV) for name in names]
     return dict(zip(names, run_concurrently(spark, reads), strict=True))
 
 
@@ -73,14 +81,3 @@ def list_records(text_sources: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, records in text_sources.items()
     )
-
-
-def _put_in_place(staged: Folder, target: Folder, columns: Sequence[str], layout: Layout) -> None:
-    parts = [name for name in staged.names() if name.startswith("part-")]
-    numbered = [f"part-{number:06d}{layout.suffix}" for number in range(len(parts))]
-    for part, name in zip(parts, numbered, strict=True):
-        staged.move(part, target, name)
-    header = layout.separator.join(columns) + layout.line_ending if layout.header else ""
-    for name in set(target.names()) - set(numbered):
-        if re.fullmatch(rf"part-\d{{6}}{re.escape(layout.suffix)}", name):
-            target.write_text(name, header)

@@ -1,59 +1,19 @@
-"""Appending a delivery of the school's CSV files to ten typed tables, one per source.
+"""Appending a delivery of the school's CSV files to ten typed tables, one per source."""
 
-Each file is parsed once, into a scratch table in which the good records of one *chunk*, the
-stretch of a file that one task reads, have consecutive positions. A single offset per chunk then
-turns positions into ids, so records are numbered in file order without being sorted or shuffled.
-"""
-
-from collections import defaultdict
 from collections.abc import Collection
 from functools import partial
-from typing import NamedTuple
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField
 
-from tallyworks.functions.parsing import parse_clock, parse_date, parse_integer
-from tallyworks.operators.joins import lookup, union_all
-from tallyworks.operators.quality import Rule, passes, violations
+from tallyworks.operators.ordering import highest_id
+from tallyworks.plans.deliveries import IMPORTED_FILES, ORPHANS, QUARANTINE, Delivery, receive
 from tallyworks.school import quality
 from tallyworks.school.records import SOURCES, Source
 from tallyworks.session import run_concurrently
-from tallyworks.sources.delimited import CSV, FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, read_lines, read_with_origin
-from tallyworks.sources.files import Folder
-from tallyworks.sources.scratch import materialize, materialize_measured
+from tallyworks.sources.delimited import CSV, Layout
 from tallyworks.sources.store import Commit, Store
 
-QUARANTINE = "rejected_records"
-ORPHANS = "orphans"
-IMPORTED_FILES = "imported_files"
-
-_CHUNK = ("source", "file", "first_byte")
-# Spark gives a file's address with percent escapes.
-_FILE_PATH = "url_decode(replace(file, '+', '%2B'))"
-
-
-class DeliveredFile(NamedTuple):
-    """A file of a source: its address, size and time, its ``name`` within the source, and a digest of its lines."""
-
-    source: str
-    file: str
-    size: int
-    modified: int
-    name: str
-    digest: int
-
-
-class _Staged(NamedTuple):
-    """One source's parsed records, how many of them are good, and the highest id among those."""
-
-    records: DataFrame
-    accepted: int
-    highest_id: int | None = None
-
 
 def import_csv(
     store: Store,
@@ -62,147 +22,34 @@ def import_csv(
     layout: Layout = CSV,
     delivery: str = "",
 ) -> None:
-    """Import the files in ``folder`` that the store does not have yet; see ``unseen_files``.
+    """Import the records in ``folder`` that the store does not have yet; see ``deliveries.receive``.
 
     Any source may be absent. Files of the sources ``with_ids`` start with the id column. Records
     of the others are numbered in the order of file path and line, after the source's highest id
-    so far.
+    so far. To load a folder that equals an earlier one anew, give it a ``delivery`` name.
 
     Records that break a rule go to ``QUARANTINE`` and take no id. Those that point nowhere do
     load, and ``ORPHANS`` lists what is unmatched after the delivery.
     """
-    spark, files = store.spark, unseen_files(store, folder, layout, delivery)
-    if not files:
+    if (received := receive(store, folder, with_ids, layout, delivery)) is None:
         return
-
-    def stage(name: str) -> _Staged:
-        source, is_new = SOURCES[name], F.col("file").isin([new.file for new in files if new.source == name])
-        columns = source.columns if name in with_ids else source.fields
-        return _stage(source, read_with_origin(spark, layout.require(spark, folder, name), columns, layout, is_new))
-
-    names, number = sorted({new.source for new in files}), (store.mark(IMPORTED_FILES) or 0) + 1
-    staged = run_concurrently(spark, [partial(stage, name) for name in names])
-    records = pa.Table.from_pylist([new._asdict() | {"delivery": delivery, "number": number} for new in files])
     with store.commit() as commit:
-        _store_delivery(commit, delivery or folder, dict(zip(names, staged, strict=True)))
-        commit.append(IMPORTED_FILES, spark.createDataFrame(records).coalesce(1))
-        commit.set_mark(IMPORTED_FILES, number)
-
-
-def unseen_files(store: Store, folder: str, layout: Layout = CSV, delivery: str = "") -> list[DeliveredFile]:
-    """The files in ``folder`` that are still to be imported.
-
-    A file is known by its full address, size and modification time, so one that is rewritten is a new
-    file. But if all files of an earlier import turn up again with the same names and lines, wherever
-    that is, they are taken for a copy. To load equal files anew, give them another ``delivery`` name.
-    """
-    spark = store.spark
-    paths = {name: path for name in SOURCES if (path := layout.locate(spark, folder, name))}
-    if not paths:
-        raise FileNotFoundError(f"{folder} holds none of the sources {', '.join(SOURCES)}")
-    imported = store.read(IMPORTED_FILES).collect() if IMPORTED_FILES in store else []
-    known = {(old.file, old.size, old.modified) for old in imported}
-    listings = run_concurrently(spark, [partial(_unknown_files, spark, *source, known) for source in paths.items()])
-    files = {(new.source, new.name, new.size, new.digest): new for listing in listings for new in listing}
-
-    contents = defaultdict(set)
-    for old in imported:
-        if old.delivery == delivery:
-            contents[old.number].add((old.source, old.name, old.size, old.digest))
-    copies = set().union(*(earlier for earlier in contents.values() if earlier <= files.keys()))
-    return [new for content, new in files.items() if content not in copies]
-
-
-def _unknown_files(spark: SparkSession, source: str, path: str, known: Collection[tuple]) -> list[DeliveredFile]:
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.*")
-    listed = listing.selectExpr("file_path", "file_size", "unix_millis(file_modification_time)").collect()
-    if not (unknown := [file for file in listed if file not in known]):
-        return []
-    lines = read_lines(spark, path).where(F.col("file").isin([file.file_path for file in unknown]))
-    digests = dict(lines.groupBy("file").agg(F.sum(F.hash("line"))).collect())
-    root = Folder(spark, path).uri()
-    return [
-        DeliveredFile(source, *file, unquote(file.file_path).removeprefix(root), digests.get(file.file_path, 0))
-        for file in unknown
-    ]
-
-
-def _store_delivery(commit: Commit, delivery: str, staged: dict[str, _Staged]) -> None:
-    """Append the good and the rejected records, then bring the orphans up to date."""
-    store = commit.store
-    placed = union_all(part.records.select(*_CHUNK, "position", "fault") for part in staged.values())
-    offsets = materialize(_chunk_offsets(placed))
-    file_name = f"substring_index({_FILE_PATH}, '/', -1) AS file"
-    rejected = placed.where("fault.record IS NOT NULL").selectExpr("source", file_name, "fault.*")
-
-    appends = [partial(_append, commit, source, staged.get(name), offsets) for name, source in SOURCES.items()]
-    quarantine = partial(commit.append, QUARANTINE, rejected.withColumn("delivery", F.lit(delivery)))
-    *appended, _ = run_concurrently(store.spark, [*appends, quarantine])
-
-    added = dict(zip(SOURCES, appended, strict=True))
-    earlier_orphans = store.read(ORPHANS) if ORPHANS in store else None
-    commit.replace(ORPHANS, quality.orphans_after(commit.read, added.get, earlier_orphans))
-
-
-def _stage(source: Source, text: DataFrame) -> _Staged:
-    """Type the records, and give each either its ``position`` or, if it breaks a rule, its ``fault``.
-
-    A record must have the right number of fields, each must parse, and the source's rules must hold.
-    """
-    fields = [field for field in source.schema if field.name in text.columns]
-    names = [field.name for field in fields]
-    typed = text.selectExpr(
-        f"'{source.name}' AS source",
-        "file",
-        "first_byte",
-        f"struct({', '.join(names)}, {UNSPLIT_RECORD}) AS text",
-        UNSPLIT_RECORD,
-        *(f"{_parse(field)} AS {field.name}" for field in fields),
-    )
-    rules = [
-        FIELD_COUNT_RULE,
-        *(Rule(name, "unreadable", f"text.{name} IS NULL OR {name} IS NOT NULL") for name in names),
-        *(rule for rule in quality.RULES[source.name] if rule.column in names),
-    ]
-    # The id function advances only in the rows where its branch is taken.
-    position = F.when(passes(rules), F.monotonically_increasing_id())
-    fault = F.when(~passes(rules), F.struct(F.to_json("text").alias("record"), violations(rules, quoting="text")))
-    measures = {"accepted": F.count("position")}
-    if source.has_id and source.key in names:
-        measures["highest_id"] = F.max(F.when(F.isnotnull("position"), F.col(source.key)))
-    screened = typed.select(*_CHUNK, *names, position.alias("position"), fault.alias("fault"))
-    records, seen = materialize_measured(screened, **measures)
-    return _Staged(records, **seen)
-
-
-def _parse(field: StructField) -> str:
-    if field.name == "time_of_day":
-        return parse_clock(field.name)
-    if field.dataType == DateType():
-        return parse_date(field.name)
-    if field.dataType == StringType():
-        return field.name
-    return parse_integer(field.name, field.dataType.simpleString())
-
-
-def _chunk_offsets(placed: DataFrame) -> DataFrame:
-    """Per chunk, the ``shift`` from a record's position to its number, from 1, within its source."""
-    chunks = placed.groupBy(*_CHUNK).agg(F.count("position").alias("size"), F.min("position").alias("start"))
-    last_number = F.sum("size").over(Window.partitionBy("source").orderBy(F.expr(_FILE_PATH), "first_byte"))
-    return chunks.select(*_CHUNK, (last_number - F.col("size") + 1 - F.col("start")).alias("shift"))
+        appends = [partial(_append, commit, source, received) for source in SOURCES.values()]
+        notes = partial(commit.append_all, {QUARANTINE: received.rejected, IMPORTED_FILES: received.files})
+        *appended, _ = run_concurrently(store.spark, [*appends, notes])
+        added = dict(zip(SOURCES, appended, strict=True))
+        earlier_orphans = store.read(ORPHANS) if ORPHANS in store else None
+        commit.replace(ORPHANS, quality.orphans_after(commit.read, added.get, earlier_orphans))
 
 
-def _append(commit: Commit, source: Source, staged: _Staged | None, offsets: DataFrame) -> DataFrame:
+def _append(commit: Commit, source: Source, delivery: Delivery) -> DataFrame:
     """Append one source's good records, and note its highest id for the next delivery."""
-    if staged is None:
-        return commit.append(source.name, commit.store.spark.createDataFrame([], source.schema).limit(0))
-    records = staged.records.where("position IS NOT NULL")
-    if source.has_id:
-        mark = f"highest_id/{source.name}"
-        last_id = commit.store.mark(mark) or 0
-        if source.key in records.columns:
-            commit.set_mark(mark, max(last_id, staged.highest_id or 0))
-        else:
-            records = lookup(records, offsets, _CHUNK).withColumn(source.key, F.expr("position + shift") + last_id)
-            commit.set_mark(mark, last_id + staged.accepted)
-    return commit.append(source.name, records.select(*source.columns))
+    records, mark = delivery.accepted[source.name], f"highest_id/{source.name}"
+    last_id, is_numbered_here = commit.store.mark(mark) or 0, source.key not in records.columns
+    if is_numbered_here:
+        records = records.withColumn(source.key, F.col("turn") + last_id)
+        commit.set_mark(mark, last_id + delivery.counts[source.name])
+    appended = commit.append(source.name, records.select(*source.columns))
+    if source.has_id and not is_numbered_here and delivery.counts[source.name]:
+        commit.set_mark(mark, max(last_id, highest_id(appended, source.key)))
+    return appended

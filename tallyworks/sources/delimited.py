@@ -4,33 +4,21 @@ Quoting follows RFC 4180. An unquoted empty field is null and a quoted one is th
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import union_all
 from tallyworks.operators.quality import Rule
 from tallyworks.sources.files import Folder
+from tallyworks.sources.records import Syntax, read_records
 from tallyworks.sources.tables import text_schema
 
 UNSPLIT_RECORD = "unsplit_record"
 FIELD_COUNT_RULE = Rule(UNSPLIT_RECORD, "field_count", f"{UNSPLIT_RECORD} IS NULL")
 MAX_RECORDS_PER_FILE = 2_000_000
 
-# The address of a row's file, and where the stretch of it that one task reads begins.
-_ORIGIN = ("_metadata.file_path AS file", "_metadata.file_block_start AS first_byte")
-_READ_OPTIONS = {
-    # With the default marker, the empty string, Spark would also read a quoted empty field as null.
-    "nullValue": uuid4().hex,
-    "emptyValue": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": UNSPLIT_RECORD,
-    "columnPruning": False,
-    "recursiveFileLookup": True,
-}
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -61,6 +49,10 @@ class Layout:
             return path
         raise FileNotFoundError(f"{folder} has no file or folder for {table}")
 
+    def header_line(self, columns: Sequence[str]) -> str:
+        """What a file starts with, for columns whose names need no quotes."""
+        return self.separator.join(columns) + self.line_ending if self.header else ""
+
     def options(self) -> dict[str, str | bool]:
         """The options that Spark's CSV reader and writer have in common."""
         return {
@@ -83,95 +75,61 @@ TSV = Layout(separator="\t", header=False, suffix=".tsv")
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], layout: Layout) -> DataFrame:
     """Read text ``columns`` by position from a file, or from all files below a folder.
 
-    A record with too few or too many fields also has its raw text in ``UNSPLIT_RECORD``.
+    Many tasks share a file, whatever its fields hold. A record with too few or too many fields, or with
+    a quote that is never closed, also has its raw text in ``UNSPLIT_RECORD``.
     """
-    return read_with_origin(spark, path, columns, layout, F.lit(True)).drop("file", "first_byte")
+    return read_with_origin(spark, path, columns, layout, F.lit(True)).select(*columns, UNSPLIT_RECORD)
 
 
 def read_with_origin(
     spark: SparkSession, path: str, columns: Sequence[str], layout: Layout, is_wanted: Column
 ) -> DataFrame:
-    """``read_delimited`` with each record's ``file`` and ``first_byte``, for the files that a test of ``file`` picks.
-
-    Many tasks share a file. Only one in which a quoted field holds a line break is read by a single
-    task, since its records cannot be told apart from the middle. A parallel scan finds those first.
-    """
-    schema, lines = text_schema(*columns, UNSPLIT_RECORD), read_lines(spark, path).where(is_wanted)
-    whole_files = _unsplittable_files(lines, layout)
-    is_split = ~F.col("file").isin([*whole_files])
-
-    def read_csv(line_ending: str, multiline: bool) -> DataFrame:
-        options = replace(layout, line_ending=line_ending).options() | _READ_OPTIONS | {"multiLine": multiline}
-        if not multiline:
-            del options["lineSep"]
-        return spark.read.schema(schema).options(**options).csv(path).selectExpr("*", *_ORIGIN).where(is_wanted)
-
-    if layout.header:
-        parts = [read_csv("\n", multiline=False).where(is_split)]
-    else:
-        # Spark's splitting CSV reader would skip a line of nothing but tabs, which is a record of nulls.
-        line = F.expr(r"trim(TRAILING '\r' FROM line)")
-        record = F.from_csv(line, schema.toDDL(), replace(layout, line_ending="\n").options() | _READ_OPTIONS)
-        records = lines.where(is_split & (line != "")).withColumn("record", record)
-        parts = [records.select("record.*", "file", "first_byte")]
-    for ending in sorted(set(whole_files.values())):
-        files = [file for file, own_ending in whole_files.items() if own_ending == ending]
-        parts.append(read_csv(ending, multiline=True).where(F.col("file").isin(files)))
-    return union_all(parts)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` up to a line feed, with its ``file`` and ``first_byte``."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr("value AS line", *_ORIGIN)
+    """``read_delimited`` with a ``record_hash``, and with the ``file`` and ``stretch`` of ``read_records``."""
+    syntax, record = Syntax(layout.separator), F.col("record")
+    prefixed = F.concat(F.lit(layout.separator), record)
+    matched = F.regexp_extract_all(prefixed, F.lit(f"{syntax.separator}({syntax.field})"))
+    fields = F.when(record.contains('"'), matched).otherwise(F.split(record, _literal_pattern(layout.separator)))
+    is_broken = (F.size("fields") != len(columns)) | F.col("is_unfinished")
+    return (
+        read_records(spark, path, syntax, layout.header, is_wanted)
+        .withColumn("fields", fields)
+        .select(
+            *(_value_of(F.get("fields", place), syntax).alias(name) for place, name in enumerate(columns)),
+            F.when(is_broken, record).alias(UNSPLIT_RECORD),
+            F.xxhash64(record).alias("record_hash"),
+            "file",
+            "stretch",
+        )
+    )
 
 
 def write_delimited(rows: DataFrame, path: str, layout: Layout, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` to a new folder, in files of a size that one task can read back."""
+    """Write ``rows`` to a new folder, in files of a size that one task can read back.
+
+    Each task puts its own files in place, so the folder is not to be used unless this returns.
+    """
     (
         rows.write.partitionBy(*partition_by)
         .options(**layout.options())
         .options(nullValue="", emptyValue='""', maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+        .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         .csv(path)
     )
 
 
-def _unsplittable_files(lines: DataFrame, layout: Layout) -> dict[str, str]:
-    """The files with a line that is not a whole record, each with the line ending of its first record."""
-    separator = "".join(rf"\x{{{ord(character):x}}}" for character in layout.separator)
-    quoted_rest = '(?:[^"]++|"")*+"'
-    one_field = rf'(?:"{quoted_rest}|[^"\r{separator}][^\r{separator}]*+|)'
-    record_rest = rf"(?:{separator}{one_field})*+\r?\z"
-    line = F.col("line")
-    has_no_inner_return = F.instr(line, "\r").isin(F.lit(0), F.length(line))
-    is_record = (has_no_inner_return & ~line.contains('"')) | line.rlike(rf"\A{one_field}{record_rest}")
-    if layout.header:
-        # The splitting CSV reader skips blank lines and breaks lines at any carriage return.
-        is_record &= ~line.rlike(r"\A(?!\r\z)[\x00-\x20]+\z") & has_no_inner_return
-    ends_record = line.contains('"') & line.rlike(rf"\A{quoted_rest}{record_rest}")
-
-    # Both a line's place and what matters about it fit one number, which keeps the aggregate cheap.
-    mark = F.monotonically_increasing_id() * 4 + is_record.cast("int") * 2 + line.endswith("\r").cast("int")
-    stretches = (
-        lines.select("file", "first_byte", mark.alias("mark"), ends_record.alias("ends_record"))
-        .groupBy("file", "first_byte")
-        .agg(
-            F.expr("count(*) AS lines"),
-            F.expr("bit_and(mark) & 2 > 0 AS splittable"),
-            F.expr("min(mark) AS first"),
-            F.expr("max(mark) AS last"),
-            F.expr("min(mark) FILTER (WHERE ends_record) AS closing"),
-        )
-    )
-    files = stretches.groupBy("file").agg(
-        F.expr("sum(lines)"),
-        F.expr("min_by(first, first_byte)"),
-        F.expr("min_by(closing, first_byte) FILTER (WHERE closing IS NOT NULL)"),
-        F.expr("max_by(last, first_byte)"),
-        F.expr("bool_and(splittable) AS splittable"),
-    )
-    endings = {}
-    for file, count, first, closing, last, _ in files.where("NOT splittable").collect():
-        # A first line that opens a field can look like one that closes it. The last line ends a record too.
-        record_end = first if first & 2 else last if closing in (None, first) else closing
-        endings[file] = "\r" if count == 1 else "\r\n" if record_end & 1 else "\n"
-    return endings
+def read_written(spark: SparkSession, path: str, columns: Sequence[str], layout: Layout) -> DataFrame:
+    """Read back what ``write_delimited`` wrote. Such a file is bounded, so it takes one task and one scan."""
+    # With the default marker for null, the empty string, Spark would also read a quoted empty field as null.
+    options = layout.options() | {"multiLine": True, "nullValue": uuid4().hex, "emptyValue": "", "mode": "FAILFAST"}
+    return spark.read.schema(text_schema(*columns)).options(**options).csv(path)
+
+
+def _literal_pattern(text: str) -> str:
+    """Java splits much faster at a single character if it is escaped only where it must be."""
+    return "".join(f"\\{character}" if character in r".$|()[{^?*+\\" else character for character in text)
+
+
+def _value_of(raw: Column, syntax: Syntax) -> Column:
+    quoted, rest = (F.regexp_extract(raw, f'(?s)"({syntax.quoted_text})"?(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    return F.when(raw.startswith('"'), unquoted).when(raw != "", raw)

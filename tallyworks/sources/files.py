@@ -1,10 +1,11 @@
 """Small-file access on any file system that the Spark session can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def fingerprint(spark: SparkSession, folder: str) -> int:
@@ -13,6 +14,26 @@ def fingerprint(spark: SparkSession, folder: str) -> int:
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
 
 
+def decoded_path(address: str) -> Column:
+    """A column of file addresses without the percent escapes that Spark gives them."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
+def list_files(spark: SparkSession, path: str, subfolders: Sequence[str] = ()) -> DataFrame:
+    """``file, name, size, modified`` for a file, or for all files below a folder or some of its ``subfolders``.
+
+    ``file`` is the full address, ``name`` the part of it after the path, and ``modified`` is in milliseconds.
+    """
+    paths = [f"{path}/{subfolder}" for subfolder in subfolders] or [path]
+    name = F.substr(decoded_path("_metadata.file_path"), F.lit(len(Folder(spark, path).uri().rstrip("/")) + 2))
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select(
+        F.expr("_metadata.file_path AS file"),
+        name.alias("name"),
+        F.expr("_metadata.file_size AS size"),
+        F.expr("unix_millis(_metadata.file_modification_time) AS modified"),
+    )
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
@@ -60,14 +81,15 @@ class Folder:
         finally:
             stream.close()
 
-    def move(self, name: str, folder: "Folder", new_name: str) -> None:
-        """Make a file of this folder the content of ``new_name`` in another folder of the same file system."""
+    def move(self, name: str, new_name: str) -> None:
+        """Make a file below this folder the content of ``new_name``."""
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._fs.mkdirs(folder._path)
+        target = self._to_path(self.uri(), new_name)
+        self._fs.mkdirs(target.getParent())
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(self._to_path(self.uri(), name), self._to_path(folder.uri(), new_name), options)
+        context.rename(self._to_path(self.uri(), name), target, options)
 
     def child_until_exit(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""

@@ -46,13 +46,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it, in their session or the ``reader``.
 
     This cuts the lineage and outlives lost executors. Being Parquet, the table also gives later
     steps column pruning and its true size, which Spark checks before it broadcasts anything.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = _scope_folder.get() or Folder(spark, shared_folder(spark)).child_until_exit("scratch")
     path = f"{folder}/{uuid4().hex}"
     rows.write.parquet(path)

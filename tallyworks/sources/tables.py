@@ -91,6 +91,11 @@ SCHOOL_SCHEMAS = {
 SCHEMAS = RETAIL_SCHEMAS | REGISTER_SCHEMAS | SCHOOL_SCHEMAS
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which Spark knows to be empty when it plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def parquet_tables(spark: SparkSession, folder: str) -> TableReader:
     """Read ``<folder>/<table>.parquet`` on first use.
 

@@ -1,16 +1,19 @@
 """The corrupted records in these files are made up for the tests."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tallyworks.plans import school_import
-from tallyworks.plans.school_export import export_csv
+from tallyworks.plans import deliveries, school_export
+from tallyworks.plans.school_export import export_csv, read_export
 from tallyworks.plans.school_import import import_csv
 from tallyworks.school.records import SOURCES, TABLES, School
+from tallyworks.sources import publishing
 from tallyworks.sources.delimited import CSV
+from tallyworks.sources.files import Folder
 from tallyworks.sources.store import Store
 from tests.awkward import ODD_TEXTS
 from tests.examples import SCHOOL
@@ -26,7 +29,13 @@ def test_an_export_imports_back_to_the_same_school(spark, tmp_path):
         assert_same_frames(imported.table(table), original.table(table))
 
 
-def test_only_a_complete_export_replaces_the_files_of_the_one_before(spark, tmp_path):
+@pytest.mark.parametrize("from_tasks", [True, False])
+def test_only_a_complete_export_replaces_the_files_of_the_one_before(spark, tmp_path, monkeypatch, from_tasks):
+    tmp_path /= "odd name+100%"
+    if from_tasks:
+        monkeypatch.delattr(Folder, "move")
+    else:
+        monkeypatch.setitem(publishing._ARROW_SCHEMES, "file", "unknown")
     many = school(spark, peer_links=[(link, "friend", "old", "old") for link in range(50)])
     friends = school(spark, peer_links=[(9, "friend", "a", "b"), (2, "friend", "c", "d")])
     broken = many.with_tables({"peers": spark.range(1).selectExpr("raise_error('stop') nickname", "null birthday")})
@@ -44,6 +53,44 @@ def test_only_a_complete_export_replaces_the_files_of_the_one_before(spark, tmp_
     assert Path(folder, "xp/_notes.txt").read_text() == "mine"
 
 
+def test_an_export_that_stopped_while_publishing_is_not_taken_for_a_whole_one(spark, tmp_path, monkeypatch):
+    def publish_one_source(session, root, staging, blanks, suffix):
+        publishing.publish_parts(session, root, staging, {"peers": blanks["peers"]}, suffix)
+        raise RuntimeError("stopped for the test")
+
+    folder = export_csv(spark, school(spark, **SCHOOL), f"{tmp_path}/files")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(school_export, "publish_parts", publish_one_source)
+        export_csv(spark, school(spark), folder)
+    with pytest.raises(FileNotFoundError, match="no complete export"):
+        read_export(spark, folder)
+    with pytest.raises(FileNotFoundError, match="no complete export"):
+        import_csv(Store(spark, f"{tmp_path}/store"), folder)
+    assert [rows.count() for rows in read_export(spark, export_csv(spark, school(spark), folder)).values()] == [0] * 10
+
+
+def test_a_file_is_known_by_its_records_in_order_and_not_by_its_time(spark, tmp_path):
+    def load(folder, files):
+        """The checks that an import adds, in order, and the states of the files that it read."""
+        store = Store(spark, f"{tmp_path}/store")
+        last_id, readings = store.mark("highest_id/xp") or 0, len(list(tmp_path.glob("store/_manifests/*.json")))
+        import_csv(store, write_files(tmp_path / folder, files))
+        states = rows_of(store.read(deliveries.IMPORTED_FILES).where(f"reading > {readings}"), "name", "state")
+        return [check for _, check, _ in rows_of(store.read("xp").where(f"log_id > {last_id}"))], dict(states)
+
+    one, other = "check,xp\n1,0\nbad,0\n2,0\n", "check,xp\n3,0\n4,0\n"
+    assert load("d1", {"xp/a": one, "xp/b": other}) == ([1, 2, 3, 4], {"a": "new", "b": "new"})
+    assert load("d1", {}) == ([], {})
+    os.utime(tmp_path / "d1/xp/a", (10**9, 10**9))
+    assert load("d1", {"xp/b": other.replace("\n", "\r\n")}) == ([], {"a": "unchanged", "b": "unchanged"})
+    assert load("d1", {"xp/a": one + "2,0\nworse,0\n5,0\n"}) == ([2, 5], {"a": "grown"})
+    assert load("d1", {"xp/b": "check,xp\n4,0\n3,0\n"}) == ([4, 3], {"b": "rewritten"})
+    assert load("d2", {"xp/b": other}) == ([3, 4], {"b": "new"})
+    assert load("d3", {"xp/a": one, "xp/b": other}) == ([], {"a": "resent", "b": "resent"})
+    assert load("d3", {"xp/b": other + "6,0"}) == ([6], {"b": "grown"})
+    assert Store(spark, f"{tmp_path}/store").read(deliveries.QUARANTINE).count() == 2
+
+
 def test_new_files_in_a_known_folder_load_and_a_copy_elsewhere_does_not(spark, tmp_path):
     def load(folder, files, **options):
         import_csv(Store(spark, f"{tmp_path}/store"), write_files(tmp_path / folder, files), **options)
@@ -82,13 +129,13 @@ def test_ids_continue_over_deliveries_and_bad_records_take_none(spark, tmp_path)
         (3, 7, "bob", "Success", 37_815),
         (4, 9, "bob", "Failure", 0),
     ]
-    assert rows_of(store.read(school_import.QUARANTINE), "file", "violations") == [
+    assert rows_of(store.read(deliveries.QUARANTINE), "file", "violations") == [
         ("a b+c.csv", [("checking_peer", "not_null", None), ("status", "status", "start")]),
         ("a b+c.csv", [("unsplit_record", "field_count", "7,bob")]),
         ("checks.csv", [("check_date", "unreadable", "01.01.2022"), ("check_date", "not_null", "01.01.2022")]),
     ]
     assert rows_of(store.read("checks"), "check_id") == [(7,), (8,)]
-    assert rows_of(store.read(school_import.ORPHANS)) == [
+    assert rows_of(store.read(deliveries.ORPHANS)) == [
         ("checks", "task", "orphan", "T", 2),
         ("p2p", "check_id", "orphan", "9", 1),
         ("p2p", "checking_peer", "orphan", "bob", 4),
@@ -103,6 +150,16 @@ def test_a_file_that_many_tasks_read_is_still_numbered_in_line_order(spark, tmp_
     assert rows_of(store.read("xp")) == [(i, i, 0) for i in range(1, 2001)]
 
 
+def test_a_growing_file_with_quoted_line_breaks_is_numbered_in_record_order(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1024"})
+    friends = [(number, str(number), "many\nlines\n" * (number % 4) + "end") for number in range(1, 901)]
+    for size in (500, 900):
+        text = "peer1,peer2\n" + "".join(f'{one},"{other}"\n' for _, one, other in friends[:size])
+        store = Store(session, f"{tmp_path}/store")
+        import_csv(store, write_files(tmp_path / "files", {"friend.csv": text}))
+        assert rows_of(store.read("friend")) == friends[:size]
+
+
 def test_a_folder_without_any_source_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="none of the sources"):
         import_csv(Store(spark, f"{tmp_path}/store"), str(tmp_path))

@@ -1,12 +1,24 @@
 """The garbled texts and broken records in this module are made up for the tests."""
 
+import csv
+import io
 from dataclasses import replace
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.sources.delimited import CSV, TSV, UNSPLIT_RECORD, read_delimited, write_delimited
+from tallyworks.sources import records as record_reader
+from tallyworks.sources.delimited import (
+    CSV,
+    TSV,
+    UNSPLIT_RECORD,
+    read_delimited,
+    read_with_origin,
+    read_written,
+    write_delimited,
+)
 from tests.awkward import ODD_TEXTS
 from tests.support import assert_same_rows, frame, rows_of, session_with, write_files
 
@@ -24,6 +36,64 @@ def test_every_text_survives_a_round_trip(spark, tmp_path, layout, line_breaks):
     write_delimited(rows, f"{tmp_path}/table", layout)
     read = read_delimited(spark, f"{tmp_path}/table", ["a", "b"], layout)
     assert rows_of(read) == [(*row, None) for row in rows_of(rows)]
+    assert rows_of(read_written(spark, f"{tmp_path}/table", ["a", "b"], layout)) == rows_of(rows)
+
+
+def in_ranges_of(spark, size):
+    """A session that cuts files every ``size`` bytes, and hands Python three lines at a time."""
+    settings = {"files.maxPartitionBytes": size, "files.maxPartitionNum": 8, "execution.arrow.maxRecordsPerBatch": 3}
+    return session_with(spark, {f"spark.sql.{name}": value for name, value in settings.items()})
+
+
+def records_in_order(session, folder, width, layout):
+    """Each file's records, in the order of their stretches and of their arrival within each."""
+    read = read_with_origin(session, folder, [f"field{place}" for place in range(width)], layout, F.lit(True))
+    found = {}
+    for row in sorted(read.collect(), key=lambda row: row.stretch):
+        found.setdefault(row.file.rpartition("/")[2], []).append(list(row[:width]))
+    return found
+
+
+@pytest.mark.parametrize(("layout", "range_bytes"), [(CSV, 7), (TSV, 2), (TSV, 61), (CSV, 10**6)])
+def test_random_text_is_read_as_python_reads_it_wherever_the_file_is_cut(spark, tmp_path, layout, range_bytes):
+    dice, files, expected = Random(range_bytes), {}, {}
+    for name in map(str, range(12)):
+        scraps = ['"', '""', "\n", "\n", "\r\n", "\r", "a", "é😀", " ", layout.separator, layout.separator + '"']
+        weights = [dice.random() ** 2 for _ in scraps]
+        files[name] = "head" + "".join(dice.choices(scraps, weights, k=150)) + 'end"' + dice.choice(["", "\n"])
+        lines = io.StringIO(files[name], newline="")
+        records = csv.reader(lines, delimiter=layout.separator, quoting=csv.QUOTE_NOTNULL)
+        if padded := [(record + [None] * 12)[:12] for record in records if record][layout.header :]:
+            expected[name] = padded
+    assert records_in_order(in_ranges_of(spark, range_bytes), write_files(tmp_path, files), 12, layout) == expected
+
+
+def test_many_tasks_share_a_file_with_quoted_line_breaks(spark, tmp_path):
+    records = [[str(number), f'line\n"{number}",\n' * (number % 7 == 0) + "end"] for number in range(20_000)]
+    records[9_000][1] = "looks,like\nrecords,too\n" * 5_000
+    text = io.StringIO()
+    csv.writer(text).writerows([["a\nb", "c"], *records])
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "16k"})
+    folder = write_files(tmp_path, {"t": text.getvalue()})
+    assert records_in_order(session, folder, 2, CSV) == {"t": records}
+    per_task = read_delimited(session, folder, ["a", "b"], CSV).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in per_task.collect()) < len(records) / 10
+
+
+def test_a_quote_that_is_never_closed_is_reported(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"t": '1\t2\n3\t"open\n' + "5\t6\n" * 50})
+    rows = read_delimited(in_ranges_of(spark, 16), folder, ["a", "b"], TSV)
+    assert rows_of(rows, "a", F.isnotnull(UNSPLIT_RECORD)) == [("1", False), ("3", True)]
+    monkeypatch.setattr(record_reader, "MAX_FIELD_BYTES", 100)
+    with pytest.raises(ValueError, match="not closed in time"):
+        read_delimited(in_ranges_of(spark, 16), folder, ["a", "b"], TSV)
+
+
+@pytest.mark.parametrize("separator", ["|", "\\", "::"])
+def test_any_separator_will_do(spark, tmp_path, separator):
+    folder = write_files(tmp_path, {"t": 'a:b,c\n"d,\n",\n'.replace(",", separator)})
+    rows = read_delimited(spark, folder, ["a", "b"], replace(TSV, separator=separator))
+    assert rows_of(rows) == [("a:b", "c", None), (f"d{separator}\n", None, None)]
 
 
 def test_records_with_the_wrong_number_of_fields_are_marked(spark, tmp_path):
