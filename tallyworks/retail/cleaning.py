@@ -1,12 +1,14 @@
 """From the shops' all-text tables to the typed tables that the analytics read."""
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Mapping, Sequence
+from copy import copy
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import is_amount, is_datetime, to_amount, to_datetime
+from tallyworks.operators.hot_keys import fits_broadcast, hot_keys, spread_lookup
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.quality import Rule, passes
 from tallyworks.sources.scratch import materialize
@@ -52,10 +54,10 @@ def clean(table: str, raw: DataFrame) -> DataFrame:
     return rows.distinct() if table == "receipts" else rows
 
 
-def attribute_receipts(receipts: DataFrame, cards: DataFrame) -> DataFrame:
-    """Purchases: the dated receipts whose card belongs to a customer."""
-    owners = cards.select("customer_card_id", "customer_id").dropna()
-    return lookup(receipts.dropna(subset="transaction_datetime"), owners, ["customer_card_id"]).select(
+def attribute_receipts(receipts: DataFrame, cards: DataFrame, hot_cards: Mapping[str, float]) -> DataFrame:
+    """Purchases: the dated receipts whose card belongs to a customer. See ``Retail.hot_cards``."""
+    dated = receipts.dropna(subset="transaction_datetime")
+    return spread_lookup(dated, _owners(cards), "customer_card_id", hot_cards, spread_by="transaction_id").select(
         "customer_id",
         "customer_card_id",
         "transaction_id",
@@ -66,17 +68,25 @@ def attribute_receipts(receipts: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
+def _owners(cards: DataFrame) -> DataFrame:
+    return cards.select("customer_card_id", "customer_id").dropna()
+
+
 class Retail:
-    """The five cleaned retail tables, and any ``stored`` tables that were derived from them."""
+    """The five cleaned retail tables, and any ``stored`` tables that were derived from them.
+
+    Where a rough count will do, it is taken from ``read_raw``, which saves cleaning the table for it.
+    """
 
-    def __init__(self, read_cleaned: TableReader, **stored: DataFrame):
+    def __init__(self, read_cleaned: TableReader, read_raw: TableReader | None = None):
         self._read = cache(read_cleaned)
-        self.stored = stored
+        self._read_raw = read_raw or self._read
+        self.stored: dict[str, DataFrame] = {}
 
     @classmethod
     def from_raw(cls, read_raw: TableReader) -> "Retail":
         """Clean each all-text table when it is first used."""
-        return cls(lambda table: clean(table, read_raw(table)))
+        return cls(lambda table: clean(table, read_raw(table)), read_raw)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Retail":
@@ -101,11 +111,24 @@ class Retail:
 
     def storing(self, name: str, derived: DataFrame) -> "Retail":
         """The same tables with a derived one computed once, for a job that uses it many times."""
-        return Retail(self._read, **self.stored | {name: materialize(derived)})
+        return self.using(**{name: materialize(derived)})
+
+    def using(self, **derived: DataFrame) -> "Retail":
+        """The same tables with some derived ones given."""
+        retail = copy(self)
+        retail.stored = self.stored | derived
+        return retail
+
+    @cached_property
+    def hot_cards(self) -> dict[str, float]:
+        """The cards, such as a house card, whose receipts would overload a task when they are joined to the cards."""
+        return {} if fits_broadcast(_owners(self.cards)) else hot_keys(self._read_raw("receipts"), "customer_card_id")
 
     @property
     def purchases(self) -> DataFrame:
-        return self.stored["purchases"] if "purchases" in self.stored else attribute_receipts(self.receipts, self.cards)
+        if "purchases" in self.stored:
+            return self.stored["purchases"]
+        return attribute_receipts(self.receipts, self.cards, self.hot_cards)
 
     @property
     def cards(self) -> DataFrame:
