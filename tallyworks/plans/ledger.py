@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordering import highest_id, with_new_ids
-from tallyworks.plans.totals import RunningTotals
 from tallyworks.school import points
 from tallyworks.school.points import PAIR
 from tallyworks.school.records import CREDITED_STARTS, School
@@ -12,16 +11,45 @@ from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import SCHOOL_SCHEMAS
 
 # One row per ordered pair, with its balance.
-BALANCES = RunningTotals("balances", PAIR, points.sum_by_pair)
+BALANCES = "balances"
 # The ledger as recorded, one row per link id.
 LEDGER = "ledger"
 
+# The stream, if any, that keeps the balances.
+_KEEPER_MARK = f"{BALANCES}/keeper"
+
 
 def open_balances(store: Store, school: School) -> None:
     """Start the balances from the school's ledger, unless the store has them already."""
-    if BALANCES.table not in store:
+    if BALANCES not in store:
         with store.commit() as commit:
-            BALANCES.reset(commit, points.opening_balances(school))
+            commit.replace(BALANCES, points.opening_balances(school), PAIR, span="checked_peer")
+
+
+def hand_over(commit: Commit, school: School, keeper: str) -> DataFrame:
+    """Leave the balances to a stream from now on, and return them as they stand.
+
+    The stream alone knows which Starts it has counted, so no other job may credit any in this store.
+    """
+    store = commit.store
+    if store.mark(_KEEPER_MARK) or "peer_links" in store:
+        raise ValueError(f"{keeper} needs a store without a school or another stream's balances, unlike {store.root}")
+    commit.set_mark(_KEEPER_MARK, keeper)
+    balances = store.read(BALANCES) if BALANCES in store else points.opening_balances(school)
+    return commit.replace(BALANCES, balances, PAIR, span="checked_peer")
+
+
+def without_credited(log: DataFrame, school: School, store: Store) -> DataFrame:
+    """The log rows, but for Starts that the school's ledger or a batch job on the store has counted."""
+    log = school.uncredited(log)
+    return lookup(log, store.read(CREDITED_STARTS), ["log_id"], "anti") if CREDITED_STARTS in store else log
+
+
+def credit(commit: Commit, transfers: DataFrame, keeper: str | None = None) -> None:
+    """Add points per pair to the balances."""
+    if (stream := commit.store.mark(_KEEPER_MARK)) != keeper:
+        raise ValueError(f"the balances in {commit.store.root} are kept by the stream {stream}")
+    commit.accumulate(BALANCES, transfers, PAIR, points.sum_by_pair, span="checked_peer")
 
 
 def admit_starts(commit: Commit, starts: DataFrame) -> DataFrame:
@@ -42,7 +70,7 @@ def admit_starts(commit: Commit, starts: DataFrame) -> DataFrame:
 def apply_point_transfers(store: Store, reviews: DataFrame, checks: DataFrame) -> None:
     """Credit the Starts among peer-review log rows, each once however often and wherever it is given."""
     with store.commit() as commit:
-        BALANCES.upsert(commit, admit_starts(commit, points.paying_starts(reviews, checks)))
+        credit(commit, admit_starts(commit, points.paying_starts(reviews, checks)))
 
 
 def open_missing_pairs(store: Store, school: School) -> None:

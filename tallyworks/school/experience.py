@@ -1,6 +1,6 @@
 """Experience points (XP): which awards are due, which are acceptable, and what they add up to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup
@@ -13,15 +13,20 @@ def award_limits(school: School) -> DataFrame:
     return lookup(check_outcomes(school), school.tasks, ["task"], "left").select("check_id", "outcome", "max_xp")
 
 
-def vet_awards(awards: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add ``accepted`` and, for a rejected award, the ``reason``. Each award is judged alone."""
+def rejection_reason() -> Column:
+    """Why an ``xp_amount`` is not acceptable, given ``max_xp`` and the ``outcome``, which is null without a check."""
     amount = F.col("xp_amount")
-    reason = (
+    return (
         F.when(F.col("outcome").isNull(), "unknown_check")
         .when(amount < 0, "negative")
         .when(amount > F.col("max_xp"), "above_maximum")
         .when(~succeeded(), "not_successful")
     )
+
+
+def vet_awards(awards: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add ``accepted`` and, for a rejected award, the ``reason``. Each award is judged alone."""
+    reason = rejection_reason()
     return lookup(awards, limits, ["check_id"], "left").select(
         *awards.columns, reason.isNull().alias("accepted"), reason.alias("reason")
     )

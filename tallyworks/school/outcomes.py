@@ -29,15 +29,15 @@ def check_outcomes(school: School) -> DataFrame:
     A check succeeded if its peer review did and no automatic test failed. Otherwise it failed if
     either stage did, and is pending if neither has.
 
-    The summary has the counts ``p2p_starts``, ``p2p_successes``, ``p2p_failures``, the same for
-    ``auto``, ``auto_rows`` and ``awards``, and the peer review's ``start_time`` and
+    The summary has the counts ``p2p_starts``, ``p2p_successes``, ``p2p_failures``, ``p2p_rows``, the
+    same for ``auto``, and ``awards``, and the peer review's ``start_time`` and
     ``review_seconds``. Spark computes only the parts that a report goes on to use.
     """
     counts = {
         f"{stage}_{label}": f"stage = '{stage}' AND status = '{status}'"
         for stage in _STAGES
         for label, status in _STATUS_COUNTS.items()
-    } | {"auto_rows": "stage = 'auto'", "awards": "stage = 'xp'"}
+    } | {"p2p_rows": "stage = 'p2p'", "auto_rows": "stage = 'auto'", "awards": "stage = 'xp'"}
     is_verdict = f"({counts['p2p_successes']}) OR ({counts['p2p_failures']})"
     summary = school.log.groupBy("check_id").agg(
         *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()),

@@ -22,12 +22,17 @@ REVIEW = ("checked_peer", "checking_peer", "task")
 
 def screen_calls(calls: DataFrame, school: School) -> DataFrame:
     """One row per distinct call, with the ``reason`` why it is invalid, or null if it is valid."""
+    return with_reasons(calls.distinct(), school)
+
+
+def with_reasons(calls: DataFrame, school: School) -> DataFrame:
+    """``screen_calls`` that leaves copies in, and so needs no state in a stream."""
     known_names = {
         "checked_peer": school.peers.select("peer"),
         "checking_peer": school.peers.select("peer"),
         "task": school.tasks.select("task"),
     }
-    screened = calls.distinct()
+    screened = calls
     for column, names in known_names.items():
         flags = names.toDF(column).withColumn(f"known_{column}", F.lit(True))
         screened = lookup(screened, flags, [column], "left")

@@ -106,10 +106,13 @@ class School:
         """The records of one of the ``SOURCES``."""
         return SOURCES[name].select_from(self.table(SOURCES[name].table))
 
+    def uncredited(self, log: DataFrame) -> DataFrame:
+        """Some log rows, without the Starts whose points are in the ledger already."""
+        return log if self._credited is None else lookup(log, self._credited, ["log_id"], "anti")
+
     def uncredited_reviews(self) -> DataFrame:
-        """The peer-review log rows, without the Starts whose points are in the ledger already."""
-        reviews = self.source("p2p")
-        return reviews if self._credited is None else lookup(reviews, self._credited, ["log_id"], "anti")
+        """The peer-review log rows that are ``uncredited``."""
+        return self.uncredited(self.source("p2p"))
 
     @property
     def peers(self) -> DataFrame:

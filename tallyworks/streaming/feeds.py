@@ -1,7 +1,7 @@
 """Reading a table as a feed of Parquet files, and applying a feed to a store exactly once.
 
-No row of these feeds is ever too late, so there are no watermarks, and Spark's own state store
-would grow without end. What a job must remember is kept in stored tables instead, and a batch
+No row of these feeds is ever too late, so there are no watermarks. A job keeps what is small per key, such
+as a balance, in Spark's state store, and rows that it may have to look at again in stored tables. A batch
 writes only the rows that it changes.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.sources.scratch import scratch_scope
+from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import SCHEMAS
 
@@ -32,12 +32,16 @@ def apply_feed(
     job: str,
     apply_batch: Callable[[Commit, DataFrame], None],
     every: str | None = None,
+    keeps_state: bool = False,
 ) -> StreamingQuery:
     """Start applying the feed: ``every`` so often, such as ``"1 minute"``, or until it is drained.
 
     A batch's number is published with its writes, so a batch that Spark replays after a stop is
     recognised and skipped. The stream's checkpoint lives in the store, beside those numbers. If it
     is lost, numbering starts again, and the job fails rather than skip or repeat rows.
+
+    A batch of a feed that ``keeps_state`` holds the keys that changed. It is computed exactly once, even if it
+    is then skipped, since that is what moves the state on.
     """
     owner_mark, batch_mark = f"stream/{job}/id", f"stream/{job}/batch"
 
@@ -46,15 +50,20 @@ def apply_feed(
         if store.mark(owner_mark) not in (None, stream_id):
             raise RuntimeError(f"the checkpoint of {job} in {store.root} was lost; start again with a new store")
         last_applied = store.mark(batch_mark)
-        if last_applied is None or number > last_applied:
-            with scratch_scope(store.spark), store.commit() as commit:
-                apply_batch(commit, batch)
-                commit.set_mark(owner_mark, stream_id)
-                commit.set_mark(batch_mark, number)
+        with scratch_scope(store.spark):
+            if keeps_state:
+                # The stream's own session has adaptive execution turned off.
+                batch = materialize(batch, reader=store.spark)
+            if last_applied is None or number > last_applied:
+                with store.commit() as commit:
+                    apply_batch(commit, batch)
+                    commit.set_mark(owner_mark, stream_id)
+                    commit.set_mark(batch_mark, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         feed.writeStream.foreachBatch(apply_once)
+        .outputMode("update" if keeps_state else "append")
         .option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
         .trigger(**trigger)
         .start()

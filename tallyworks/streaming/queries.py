@@ -15,7 +15,7 @@ from tallyworks.retail.history import HISTORY_COLUMNS
 from tallyworks.retail.settings import STANDARD, RetailSettings
 from tallyworks.school.records import School
 from tallyworks.sources.store import Store
-from tallyworks.streaming import retail, school
+from tallyworks.streaming import retail, school, standing
 from tallyworks.streaming.feeds import read_feed
 
 
@@ -27,10 +27,10 @@ def stream_customer_metrics(
     every: str | None = None,
 ) -> DataFrame:
     """Customer metrics, kept current from receipts that may come late or twice."""
-    store, cards = store or Store.for_run(spark, "live-customers"), Retail.open(spark, folder).cards
-    receipts = _feed(spark, folder, "receipts")
-    retail.stream_customer_metrics(receipts, cards, settings.analysis_time, store, every).awaitTermination()
-    return retail.live_metrics(settings.analysis_time).read(store).select(*METRIC_COLUMNS)
+    store, static = store or Store.for_run(spark, "live-customers"), Retail.open(spark, folder)
+    receipts, time = _feed(spark, folder, "receipts"), settings.analysis_time
+    retail.stream_customer_metrics(receipts, static.cards, time, store, every, static.hot_cards).awaitTermination()
+    return store.read(retail.CUSTOMER_METRICS).select(*METRIC_COLUMNS)
 
 
 def stream_purchase_history(
@@ -49,7 +49,7 @@ def stream_point_transfers(
     """The balance of points of each pair of peers, kept current as reviews start."""
     store, static = store or Store.for_run(spark, "live-ledger"), School.open(spark, folder)
     school.stream_point_transfers(_feed(spark, folder, "check_log"), static, store, every).awaitTermination()
-    return BALANCES.read(store)
+    return store.read(BALANCES)
 
 
 def stream_xp_gate(
@@ -61,6 +61,16 @@ def stream_xp_gate(
     return judged_awards(store)
 
 
+def stream_peer_standing(
+    spark: SparkSession, folder: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
+    """Every peer's points, awards and vetted experience, corrected as checks and log rows arrive in any order."""
+    store, static = store or Store.for_run(spark, "live-standings"), School.open(spark, folder)
+    checks, log = _feed(spark, folder, "task_checks"), _feed(spark, folder, "check_log")
+    standing.stream_peer_standing(checks, log, static, store, every).awaitTermination()
+    return standing.current_standings(store, static)
+
+
 def stream_review_matching(
     spark: SparkSession, folder: str, store: Store | None = None, every: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Keeping customer metrics and the purchase history current as receipts arrive."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,61 +8,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.joins import lookup, union_all, within_ranges_of
-from tallyworks.plans.totals import RunningTotals
 from tallyworks.retail import customers, history, quality
 from tallyworks.retail.catalog import assortment
 from tallyworks.retail.cleaning import Retail, attribute_receipts, clean
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
-from tallyworks.sources.tables import RETAIL_SCHEMAS
+from tallyworks.sources.tables import RETAIL_SCHEMAS, no_rows
 from tallyworks.streaming.feeds import apply_feed
 
 CUSTOMER_METRICS = "customer_metrics"
 HISTORY = "purchase_history"
+# The quarantines of the two jobs.
+MALFORMED_RECEIPTS = "malformed_receipts"
 QUARANTINE = "malformed_rows"
-ANALYSIS_TIME_MARK = "customer_metrics/analysis_time"
-# What the two jobs remember between batches.
-COUNTED_PURCHASES = "counted_purchases"
+# What the history job remembers between batches.
 KNOWN_PURCHASES = "known_purchases"
 EARLY_LINES = "early_lines"
 
 _RECEIPT = ("transaction_id",)
 
 
-def live_metrics(analysis_time: datetime) -> RunningTotals:
-    """The stored customer metrics. Their rows hold the customers' totals too, so partial ones add up."""
-
-    def merge(totals: DataFrame) -> DataFrame:
-        return customers.with_metrics(customers.merge_totals(totals), analysis_time)
-
-    return RunningTotals(CUSTOMER_METRICS, ["customer_id"], merge)
-
-
 def stream_customer_metrics(
-    receipts: DataFrame, cards: DataFrame, analysis_time: datetime, store: Store, every: str | None = None
+    receipts: DataFrame,
+    cards: DataFrame,
+    analysis_time: datetime,
+    store: Store,
+    every: str | None = None,
+    hot_cards: Mapping[str, float] | None = None,
 ) -> StreamingQuery:
-    """Keep the ``live_metrics`` current from a feed of raw receipts.
+    """Upsert ``CUSTOMER_METRICS`` from a feed of raw receipts, so that the table is current after every batch.
 
-    A batch adds to the totals and never goes back to earlier receipts. Only a start with another
-    analysis time than the last does: it rebuilds the metrics from all the purchases seen so far.
+    Spark's state store holds the receipts seen and each customer's totals, and a batch reads no stored table.
+    Those totals end at the analysis day, so a start with another analysis time reads the feed again from its
+    first file. ``hot_cards`` are as ``Retail.hot_cards`` gives them.
     """
-    metrics = live_metrics(analysis_time)
+    runs_mark = f"{CUSTOMER_METRICS}/runs"
 
-    def metrics_of(purchases: DataFrame) -> DataFrame:
-        in_time = purchases.where(F.col("transaction_date") <= analysis_time.date())
-        return customers.with_metrics(customers.customer_totals(in_time), analysis_time)
+    def tables_of(raw: DataFrame) -> dict[str, DataFrame]:
+        purchases = attribute_receipts(clean("receipts", raw), cards, hot_cards or {})
+        totals = customers.customer_totals(purchases.where(F.col("transaction_date") <= analysis_time.date()))
+        metrics = customers.with_metrics(totals, analysis_time)
+        return {CUSTOMER_METRICS: metrics, MALFORMED_RECEIPTS: quality.malformed_rows({"receipts": raw})}
 
-    def rebuild(commit: Commit) -> None:
-        no_receipts = clean("receipts", store.spark.createDataFrame([], receipts.schema).limit(0))
-        seen = store.read(COUNTED_PURCHASES) if COUNTED_PURCHASES in store else attribute_receipts(no_receipts, cards)
-        metrics.reset(commit, metrics_of(seen))
+    def start_afresh(commit: Commit) -> None:
+        empty = tables_of(no_rows(store.spark, receipts.schema))
+        commit.replace(CUSTOMER_METRICS, empty[CUSTOMER_METRICS], ["customer_id"])
+        commit.replace(MALFORMED_RECEIPTS, empty[MALFORMED_RECEIPTS])
+        commit.set_mark(runs_mark, (store.mark(runs_mark) or 0) + 1)
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        metrics.add(commit, metrics_of(_admit(commit, {"receipts": batch}, cards, COUNTED_PURCHASES)))
+        metrics, malformed = (batch.dropna(subset=table).select(f"{table}.*") for table in batch.columns)
+        commit.upsert(CUSTOMER_METRICS, metrics, ["customer_id"])
+        commit.append(MALFORMED_RECEIPTS, malformed)
 
-    store.apply_once(ANALYSIS_TIME_MARK, rebuild, made_from=analysis_time.isoformat())
-    return apply_feed(receipts, store, "customer_metrics", apply_batch, every)
+    store.apply_once(f"{CUSTOMER_METRICS}/analysis_time", start_afresh, made_from=analysis_time.isoformat())
+    both = union_all(rows.select(F.struct("*").alias(table)) for table, rows in tables_of(receipts).items())
+    return apply_feed(both, store, f"{CUSTOMER_METRICS}_{store.mark(runs_mark)}", apply_batch, every, keeps_state=True)
 
 
 def stream_purchase_history(
@@ -78,7 +81,7 @@ def stream_purchase_history(
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         raw = {table: batch.where(F.col("feed") == table).select(*RETAIL_SCHEMAS[table].names) for table in feeds}
-        new_purchases = _admit(commit, raw, static.cards, KNOWN_PURCHASES)
+        new_purchases = _admit(commit, raw, static)
         new_lines = clean("receipt_lines", raw["receipt_lines"]).dropna(subset=_RECEIPT)
         purchases, due_lines, released = new_purchases, new_lines, 0
         if KNOWN_PURCHASES in store:
@@ -102,13 +105,13 @@ def stream_purchase_history(
     return apply_feed(both, store, "purchase_history", apply_batch, every)
 
 
-def _admit(commit: Commit, raw: dict[str, DataFrame], cards: DataFrame, seen_table: str) -> DataFrame:
+def _admit(commit: Commit, raw: dict[str, DataFrame], static: Retail) -> DataFrame:
     """Quarantine a batch's malformed rows, and store and return the purchases not seen before."""
-    purchases = attribute_receipts(clean("receipts", raw["receipts"]), cards)
+    purchases = attribute_receipts(clean("receipts", raw["receipts"]), static.cards, static.hot_cards)
     unseen, _ = run_concurrently(
         commit.store.spark,
         [
-            lambda: commit.append_unseen(seen_table, purchases, _RECEIPT, span="transaction_id"),
+            lambda: commit.append_unseen(KNOWN_PURCHASES, purchases, _RECEIPT, span="transaction_id"),
             lambda: commit.append(QUARANTINE, quality.malformed_rows(raw)),
         ],
     )

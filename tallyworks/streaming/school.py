@@ -1,16 +1,21 @@
 """Keeping the school's points, awards, reviews and attendance current as events arrive."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyworks.operators.joins import lookup, union_all, within_ranges_of
+from tallyworks.operators.joins import lookup, union_all
+from tallyworks.plans import ledger
 from tallyworks.plans.awards import route_awards
-from tallyworks.plans.ledger import BALANCES, admit_starts, open_balances
 from tallyworks.school import attendance, experience, points, recording
 from tallyworks.school.attendance import PEER_DAY
+from tallyworks.school.points import PAIR
 from tallyworks.school.recording import CALL_ORDER, REVIEW
-from tallyworks.school.records import SOURCES, START, School
+from tallyworks.school.records import SOURCES, START, STATUSES, School
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
@@ -18,7 +23,7 @@ from tallyworks.streaming.feeds import apply_feed
 
 CALLS = "valid_calls"
 INVALID_CALLS = "invalid_calls"
-OPEN_STARTS = "open_starts"
+OPENING_BALANCES = "opening_balances"
 REVIEWS = "reviews"
 SWIPES = "swipes"
 PRESENCE = "daily_presence"
@@ -27,18 +32,32 @@ _CALL = (*REVIEW, *CALL_ORDER, "status")
 
 
 def stream_point_transfers(log: DataFrame, school: School, store: Store, every: str | None = None) -> StreamingQuery:
-    """Credit each review Start in a feed of log rows to the stored balances."""
-    open_balances(store, school)
+    """Credit each review Start in a feed of log rows, so that the stored balances are current after every batch.
+
+    Spark's state store holds the ids of the Starts seen and every pair's balance, beginning with the opening
+    ones, which are a second feed. So a batch reads no stored table, and upserts just the pairs that it changed.
+    """
 
-    def apply_batch(commit: Commit, reviews: DataFrame) -> None:
-        checks = school.checks.where(within_ranges_of(reviews, "check_id"))
-        BALANCES.add(commit, admit_starts(commit, points.paying_starts(reviews, checks)))
+    def hand_over(commit: Commit) -> None:
+        commit.replace(OPENING_BALANCES, ledger.hand_over(commit, school, "point_transfers"))
 
-    return apply_feed(SOURCES["p2p"].select_from(log), store, "point_transfers", apply_batch, every)
+    def apply_batch(commit: Commit, changed: DataFrame) -> None:
+        commit.upsert(ledger.BALANCES, changed, PAIR, span="checked_peer")
+
+    store.apply_once(OPENING_BALANCES, hand_over)
+    reader = store.spark.readStream.schema(store.read(OPENING_BALANCES).schema)
+    opening = reader.parquet(*store.folders(OPENING_BALANCES))
+    reviews = ledger.without_credited(SOURCES["p2p"].select_from(log), school, store)
+    starts = points.paying_starts(reviews, school.checks).dropDuplicates(["log_id"])
+    balances = points.sum_by_pair(union_all([opening, starts.withColumn("points_amount", F.lit(1))]))
+    return apply_feed(balances, store, "point_transfers", apply_batch, every, keeps_state=True)
 
 
 def stream_xp_gate(log: DataFrame, school: School, store: Store, every: str | None = None) -> StreamingQuery:
-    """Accept or quarantine each award in a feed of log rows, by the outcomes known at the start."""
+    """Accept or quarantine each award in a feed of log rows, by the outcomes known at the start.
+
+    Where checks and verdicts keep arriving too, use ``standing.stream_peer_standing``.
+    """
     limits = materialize(experience.award_limits(school))
 
     def apply_batch(commit: Commit, awards: DataFrame) -> None:
@@ -50,31 +69,32 @@ def stream_xp_gate(log: DataFrame, school: School, store: Store, every: str | No
 def stream_review_matching(calls: DataFrame, school: School, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert ``REVIEWS``, one row per Start, from calls that come late, twice or out of order.
 
-    A batch reads only the calls since the day of its earliest one, and the Starts that are still open. For that,
-    each stored call notes the Start just before it, if there is one.
+    A batch reads only the stored calls since the day of its earliest one. For that, each stored call notes the
+    Start just before it, if there is one, and Spark's state store holds the latest call of each two peers and task.
     """
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        screened = materialize(recording.screen_calls(batch, school))
+        screened = materialize(recording.screen_calls(batch.where("stage IS NOT NULL"), school))
         commit.append_unseen(INVALID_CALLS, recording.invalid_calls(screened), ["call_id"], span="call_id")
         recent = recording.valid_calls(screened, "p2p").select(*_CALL)
-        earlier_starts = other_open_starts = recent.limit(0)
+        earlier_starts = [batch.where("stage IS NULL").select(*_CALL)]
         if CALLS in store:
-            recent, earlier_starts, other_open_starts = _with_stored_neighbours(store, recent)
-        starts = materialize(recording.starts_with_next_call(union_all([recent, earlier_starts]).distinct()))
+            recent, noted_starts = _with_stored_neighbours(store, recent)
+            earlier_starts.append(noted_starts)
+        starts = materialize(recording.starts_with_next_call(union_all([recent, *earlier_starts]).distinct()))
         before = starts.select("next.call_id", F.struct(*CALL_ORDER).alias("start_before")).dropna()
         noted = recent.join(before, "call_id", "left").withColumn("called_on", F.col("called_at").cast("date"))
-        still_open = union_all([other_open_starts, starts.where("next IS NULL").select(*_CALL)])
         run_concurrently(
             store.spark,
             [
                 lambda: commit.upsert(REVIEWS, recording.describe_reviews(starts), ["call_id"]),
                 lambda: commit.upsert(CALLS, noted, ["called_on", "call_id"], span="called_on"),
-                lambda: commit.replace(OPEN_STARTS, still_open),
             ],
         )
 
-    return apply_feed(calls.where(F.col("stage") == "p2p"), store, "review_matching", apply_batch, every)
+    calls = calls.where(F.col("stage") == "p2p")
+    both = union_all([calls, _open_starts(calls, school)])
+    return apply_feed(both, store, "review_matching", apply_batch, every, keeps_state=True)
 
 
 def stream_campus_time(swipes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -89,13 +109,36 @@ def stream_campus_time(swipes: DataFrame, store: Store, every: str | None = None
     return apply_feed(attendance.timed_swipes(swipes), store, "campus_time", apply_batch, every)
 
 
-def _with_stored_neighbours(store: Store, calls: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The calls with their reviews' stored calls since; the Starts that those may end; all other open Starts."""
+def _open_starts(calls: DataFrame, school: School) -> DataFrame:
+    """For each two peers and task that a batch has a valid call for, the Start that was open before the batch."""
+    step = [*CALL_ORDER, "status"]
+
+    def latest_per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.sort_values(step).drop_duplicates([*REVIEW], keep="last") for batch in batches)
+
+    def remember(review: tuple, batches: Iterator[pd.DataFrame], latest: GroupState) -> Iterator[pd.DataFrame]:
+        earlier = [latest.get] if latest.exists else []
+        arrived = [call for batch in batches for call in zip(*(batch[name].tolist() for name in step), strict=True)]
+        latest.update(max(earlier + arrived))
+        return (pd.DataFrame([(*review, *call)], columns=_CALL) for call in earlier if call[-1] == START)
+
+    # As text, a time keeps its order and passes through pandas whatever its year.
+    timed = calls.dropna(subset="called_at").where(F.col("status").isin(*STATUSES))
+    timed = timed.withColumn("called_at", F.col("called_at").cast("string"))
+    screened = recording.with_reasons(timed.mapInPandas(latest_per_task, timed.schema), school)
+    valid = recording.valid_calls(screened, "p2p").select(*_CALL)
+    starts = valid.groupBy(*REVIEW).applyInPandasWithState(
+        remember, valid.schema, valid.select(*step).schema, "update", GroupStateTimeout.NoTimeout
+    )
+    return starts.withColumn("called_at", F.col("called_at").cast("timestamp_ntz"))
+
+
+def _with_stored_neighbours(store: Store, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The calls together with their reviews' stored calls since, and the Starts that those stored calls ended."""
     earliest = calls.groupBy(*REVIEW).agg(F.min("called_at").alias("earliest"))
     # Parquet can skip rows by a date, but not by a time without a zone.
     earliest, seen = materialize_measured(earliest, day=F.min("earliest").cast("date").cast("string"))
     stored = store.read(CALLS).where(F.col("called_on") >= F.lit(seen["day"]).cast("date"))
     since = materialize(lookup(stored, earliest, REVIEW).where("called_at >= earliest"))
     noted = since.dropna(subset="start_before").select(*REVIEW, "start_before.*", F.lit(START).alias("status"))
-    touched, others = (lookup(store.read(OPEN_STARTS), earliest, REVIEW, how) for how in ("semi", "anti"))
-    return union_all([calls, since.select(*_CALL)]).distinct(), union_all([noted, touched]), others
+    return union_all([calls, since.select(*_CALL)]).distinct(), noted

@@ -11,15 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from tallyworks.definitions import definition
 from tallyworks.operators.joins import lookup
+from tallyworks.plans import ledger
+from tallyworks.plans.queries import apply_point_transfers
 from tallyworks.retail.queries import customer_metrics
 from tallyworks.retail.settings import RetailSettings
+from tallyworks.school.records import School
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Store
-from tallyworks.streaming import queries
+from tallyworks.streaming import queries, standing
 from tallyworks.streaming.feeds import apply_feed, read_feed
-from tallyworks.streaming.retail import EARLY_LINES, QUARANTINE
+from tallyworks.streaming.retail import EARLY_LINES, MALFORMED_RECEIPTS
 from tests import awkward
-from tests.examples import SHOPS
+from tests.examples import SCHOOL, SHOPS
 from tests.support import (
     TINY_SKEW_LIMITS,
     assert_matches_sql,
@@ -70,6 +73,59 @@ def test_awards_in_batches_are_judged_like_all_at_once(spark, tmp_path, awkward_
     assert_matches_sql(result, definition("validate_xp"), awkward_tables)
 
 
+def test_standings_ledger_and_awards_end_right_whatever_order_checks_and_log_come_in(spark, tmp_path, awkward_tables):
+    static, dice = awkward.tables(), Random(0)
+    shuffled = {feed: sorted(static.pop(feed), key=lambda _: dice.random()) for feed in ("task_checks", "check_log")}
+    batches = [{feed: rows[number::3] + rows[:9] for feed, rows in shuffled.items()} for number in range(3)]
+    standings = run_in_batches(spark, tmp_path, queries.stream_peer_standing, static, batches)
+    store = Store(spark, f"{tmp_path}/store")
+    assert_matches_sql(standings, definition("peer_standings"), awkward_tables)
+    assert_matches_sql(store.read(ledger.BALANCES), definition("point_balances"), awkward_tables)
+    assert_matches_sql(store.read(standing.AWARDS), definition("validate_xp"), awkward_tables)
+
+
+def test_a_running_stream_admits_and_withdraws_an_award_as_its_check_and_verdicts_come(spark, tmp_path):
+    folder = write_tables(tmp_path / "tables", **SCHOOL)
+    feeds = (read_feed(spark, table, f"{folder}/{table}.parquet") for table in ("task_checks", "check_log"))
+    root = f"{tmp_path}/store"
+    stream = standing.stream_peer_standing(*feeds, School.open(spark, folder), Store(spark, root), "100 milliseconds")
+
+    def after(table, *rows):
+        """Why the late award is rejected, and its peer's standing, once the stream has taken some more rows."""
+        written = Path(write_tables(tmp_path / str(rows[0][0]), **{table: rows}), f"{table}.parquet/part-0.parquet")
+        os.link(written, f"{folder}/{table}.parquet/{rows[0][0]}.parquet")
+        stream.processAllAvailable()
+        store = Store(spark, root)
+        reason = store.read(standing.AWARDS).where("log_id = 90").first().reason
+        return reason, *store.read(standing.STANDINGS).where("peer = 'ben'").first()[1:]
+
+    try:
+        early = (90, 20, "xp", None, None, None, 95), (91, 20, "p2p", "fay", "Start")
+        assert after("check_log", *early) == ("unknown_check", 5, 3, 1, 0, 90)
+        assert after("task_checks", (20, "ben", "C_basics", date(2024, 6, 5))) == ("not_successful", 5, 4, 1, 1, 90)
+        assert after("check_log", (92, 20, "p2p", "fay", "Success")) == (None, 5, 4, 2, 0, 95)
+        assert after("check_log", (93, 20, "auto", None, "Failure"), *early) == ("not_successful", 5, 4, 1, 1, 90)
+    finally:
+        stream.stop()
+
+
+def test_the_stored_ledger_is_current_after_one_row_and_a_replay_adds_nothing(spark, tmp_path):
+    def balance_after(*log_ids):
+        write_tables(folder, check_log=[(log_id, 1, "p2p", "ben", "Start") for log_id in log_ids])
+        queries.stream_point_transfers(spark, folder, Store(spark, root))
+        return {row[:2]: row[2] for row in rows_of(Store(spark, root).read(ledger.BALANCES))}["ben", "ada"]
+
+    folder, root = write_tables(tmp_path / "tables", **SCHOOL), f"{tmp_path}/store"
+    apply_point_transfers(spark, folder, Store(spark, root))
+    assert [balance_after(), balance_after(90)] == [5, 6]
+    # Without its own record of the finished batch, Spark delivers the batch again.
+    for record in Path(root, "_checkpoints/point_transfers/commits").glob("*1*"):
+        record.unlink()
+    assert [balance_after(90), balance_after(91)] == [6, 7]
+    with pytest.raises(ValueError, match="kept by the stream"):
+        apply_point_transfers(spark, folder, Store(spark, root))
+
+
 def numbered_rows(numbers):
     """For each number, a row of each feed with keys of its own; later numbers come later."""
     return {
@@ -91,7 +147,7 @@ def test_a_small_batch_does_not_read_the_earlier_state(spark, tmp_path, stream,
     folder, root = write_tables(tmp_path / "tables", **SHOPS | static | numbered_rows(range(500))), tmp_path / "store"
     stream(spark, folder, store=Store(spark, str(root)))
     # With their pages corrupted for the test, files can be skipped by their statistics but not read.
-    state = {file: file.read_bytes() for file in root.glob("*/*/*.parquet") if "open_starts" not in file.parts}
+    state = {file: file.read_bytes() for file in root.glob("*/*/*.parquet")}
     for file, content in state.items():
         pages = len(content) - 12 - int.from_bytes(content[-8:-4], "little")
         file.write_bytes(content[:4] + b"\xff" * pages + content[4 + pages :])
@@ -142,7 +198,7 @@ def test_malformed_receipts_are_quarantined(spark, tmp_path):
     folder = write_tables(tmp_path / "tables", receipts=[("1", "card", "12,5")])
     store = Store(spark, f"{tmp_path}/store")
     queries.stream_customer_metrics(spark, folder, store=store)
-    assert rows_of(store.read(QUARANTINE), "violations") == [([("transaction_summ", "amount", "12,5")],)]
+    assert rows_of(store.read(MALFORMED_RECEIPTS), "violations") == [([("transaction_summ", "amount", "12,5")],)]
 
 
 def test_a_hot_key_is_split_inside_a_batch_too(spark, tmp_path):
