@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.operators.ordering import highest_id, with_new_ids
-from tallyworks.plans.ledger import BALANCES, admit_starts, open_balances
+from tallyworks.plans.deliveries import IMPORTED_FILES, ORPHANS
+from tallyworks.plans.ledger import BALANCES, admit_starts, credit, open_balances
 from tallyworks.school import experience, points, recording
 from tallyworks.school.outcomes import check_outcomes, succeeded
 from tallyworks.school.points import PAIR
@@ -24,19 +25,23 @@ DECISIONS = "call_decisions"
 QUARANTINE = "rejected_calls"
 # For each call that took effect when a batch was closed, its check as it then stood.
 EFFECTS = "call_effects"
+# For each check that no call opened, its ``delivered_id`` in the files and its ``check_id`` in the school.
+CHECK_IDS = "delivered_check_ids"
 
 
 def start_from(store: Store, folder: str) -> None:
     """Give a store the school in ``folder`` as its first state, unless it has a school already.
 
-    That folder is left untouched. Plain Parquet tables are read in place, and a store is copied.
+    That folder is left untouched. Plain Parquet tables are read in place, and a store is copied
+    with what it knows of its deliveries, so that later ones can follow on.
     """
     if "task_checks" in store:
         return
     with store.commit() as commit:
-        if Store(store.spark, folder).tables():
+        if (source := Store(store.spark, folder)).tables():
             school = School.open(store.spark, folder)
-            commit.replace_all({table: school.table(table) for table in TABLES})
+            notes = {table: source.read(table) for table in (IMPORTED_FILES, ORPHANS, CHECK_IDS) if table in source}
+            commit.replace_all({table: school.table(table) for table in TABLES} | notes)
         else:
             for table in TABLES:
                 commit.link(table, f"{folder}/{table}.parquet", SCHOOL_SCHEMAS[table])
@@ -83,7 +88,7 @@ def _close(commit: Commit, calls: DataFrame) -> None:
 
     def record_with_points() -> None:
         logged = _record(commit, school, decided, _accepted_awards(checks))
-        BALANCES.upsert(commit, admit_starts(commit, points.paying_starts(logged.where("stage = 'p2p'"), checks)))
+        credit(commit, admit_starts(commit, points.paying_starts(logged.where("stage = 'p2p'"), checks)))
 
     effects = lookup(decided.select("call_id", "stage", "result", "checking_peer", "check_id"), checks, ["check_id"])
     effects = effects.withColumn("batch", F.lit(batch))
@@ -155,5 +160,5 @@ def _report(store: Store, calls: DataFrame) -> DataFrame:
             F.max(F.when(is_opening, F.col("checking_peer"))).alias("opened_by"),
         )
     )
-    pair_points = BALANCES.read(store).select(*PAIR, "points_amount").toDF("opened_by", "peer", "pair_points")
+    pair_points = store.read(BALANCES).select(*PAIR, "points_amount").toDF("opened_by", "peer", "pair_points")
     return lookup(checks, pair_points, ["opened_by", "peer"], "left").select(*checks.columns[:-1], "pair_points")

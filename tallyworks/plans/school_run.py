@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans import review_batches, school_export, school_import, school_reports
+from tallyworks.plans import review_batches, school_export, school_import, school_merge, school_reports
 from tallyworks.school import points
 from tallyworks.school.records import School
 from tallyworks.school.settings import STANDARD, SchoolSettings
@@ -36,16 +36,16 @@ def run_school_job(
     """Bring ``output_folder`` up to date with the files and the ``calls``.
 
     Files and calls that were applied before are recognised, so the job can be restarted after a stop or
-    run again with further calls. The files are the school's opening state: once calls have numbered
-    checks of their own, further files are refused, because their ids could clash.
+    run again with further ones. The files of the first run are the school's opening state. Records that
+    appear later are merged into the live tables, and their checks are numbered after those of the calls.
     """
     run = SchoolRun(*(f"{output_folder}/{name}" for name in SchoolRun._fields))
     imported, live = Store(spark, run.imported), Store(spark, run.live)
     if not live.tables():
         school_import.import_csv(imported, input_folder, with_ids, layout)
         review_batches.start_from(live, run.imported)
-    elif late := school_import.unseen_files(imported, input_folder, layout):
-        raise ValueError(f"{late[0].file} came after the opening import into {output_folder}")
+    else:
+        school_merge.merge_delivery(live, input_folder, with_ids, layout)
     review_batches.close_review_batch(live, calls)
 
     school = School.open(spark, run.live)
@@ -60,7 +60,7 @@ def run_school_job(
 
 
 def reconcile(spark: SparkSession, run: SchoolRun) -> DataFrame:
-    """Per peer, figures from before the calls, from the reports and from the export, to check against each other."""
+    """Per peer, figures from the opening state, from the reports and from the export, to check against each other."""
     reports, export = Store(spark, run.reports), school_export.read_export(spark, run.export, ["checks", "points"])
     ledger = export["points"].selectExpr("peer1 AS checking_peer", "peer2 AS checked_peer", "bigint(points_amount)")
     figures = (

@@ -36,7 +36,7 @@ def test_a_review_spans_batches_and_no_call_is_applied_twice(spark, tmp_path):
         (LAST_LOG_ID + 5, 9, "xp", None, None, None, 100),
     ]
     assert store.read("task_checks").count() == 10
-    assert {("eli", "fay", 1), ("ben", "ada", 4), ("cyd", "dov", 2)} <= set(rows_of(ledger.BALANCES.read(store)))
+    assert {("eli", "fay", 1), ("ben", "ada", 4), ("cyd", "dov", 2)} <= set(rows_of(store.read(ledger.BALANCES)))
     assert [change for _, change in rows_of(points_change(spark, store.root))] == [-7, 3, 2, -2, 5, -1]
     balances = rows_of(peer_scorecard(spark, store.root), "peer", "points_balance")
     assert [balance for _, balance in balances] == [-8, 3, 2, -2, 6, -1]
@@ -84,7 +84,7 @@ def test_log_rows_are_recognised_by_id_and_not_by_path(spark, tmp_path, example_
     assert run(write_tables(copy, check_log=[entry])) == [*first, new_row]
 
 
-def test_the_whole_job_shows_later_calls_once_and_refuses_later_files(spark, tmp_path):
+def test_the_whole_job_shows_later_calls_and_later_files_once(spark, tmp_path):
     def run(calls):
         folders = run_school_job(spark, files, table(spark, "review_calls", calls), f"{tmp_path}/output")
         return rows_of(reconcile(spark, folders))
@@ -101,9 +101,9 @@ def test_the_whole_job_shows_later_calls_once_and_refuses_later_files(spark, tmp
         ("eli", 4, 5, 2, 0, 0, 5),
         ("fay", 0, -1, 1, 100, 1, -1),
     ]
-    write_files(files, {"xp/late.csv": "check,xp\n1,1\n"})
-    with pytest.raises(ValueError, match="late.csv came after"):
-        run([])
+    late = {"checks": "9,cyd,SQL,2024-06-05", "p2p": "9,eli,Success,10:00", "xp": "9,70"}
+    write_files(files, {f"{source}/late.csv": f"header\n{record}\n" for source, record in late.items()})
+    assert run([])[2::3] == [("cyd", 2, 2, 1, 70, 2, 2), ("fay", 0, -1, 1, 100, 1, -1)]
 
 
 def test_a_report_run_that_stops_leaves_the_run_before(spark, tmp_path, example_tables):
