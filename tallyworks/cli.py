@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.configuration import Configuration
 from tallyworks.models.scoring import score_customers
 from tallyworks.plans import (
+    campaign_reviews,
+    deliveries,
     retail_load,
     retail_marts,
     retail_offers,
@@ -17,6 +19,7 @@ from tallyworks.plans import (
     review_batches,
     school_export,
     school_import,
+    school_merge,
     school_run,
 )
 from tallyworks.registry import QUERIES, register_views, run_query
@@ -90,6 +93,13 @@ def _refresh_groups(spark: SparkSession, args: Namespace, config: Configuration)
     return retail_marts.control_totals(store)
 
 
+def _offer_marts(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
+    """Store the marts over which SQL can call the offers and group metrics, and show their control totals."""
+    store, retail = Store(spark, args.store), Retail.open(spark, args.tables)
+    campaign_reviews.refresh_offer_marts(store, retail, config.retail.analysis_time, config.retail.margin)
+    return retail_marts.control_totals(store)
+
+
 def _score(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
     """Apply the model that was trained into a store to the customers of the analysis day."""
     return score_customers(Store(spark, args.store), Retail.open(spark, args.tables), config.retail)
@@ -98,8 +108,16 @@ def _score(spark: SparkSession, args: Namespace, config: Configuration) -> DataF
 def _import_school(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
     """Append a delivery of the school's CSV files to a store, and list what points nowhere."""
     store = Store(spark, args.store)
-    school_import.import_csv(store, args.files, args.with_ids, config.school_files)
-    return store.read(school_import.ORPHANS)
+    school_import.import_csv(store, args.files, args.with_ids, config.school_files, args.delivery)
+    return store.read(deliveries.ORPHANS)
+
+
+def _merge_school(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
+    """Merge a delivery of CSV files into a school that is in use, and say what became of every file so far."""
+    store = Store(spark, args.store)
+    school_merge.merge_delivery(store, args.files, args.with_ids, config.school_files, args.delivery)
+    files = store.read(deliveries.IMPORTED_FILES)
+    return files.selectExpr("reading", "source", "name", "state", "records - known_records AS new_records")
 
 
 def _export_school(spark: SparkSession, args: Namespace, config: Configuration) -> str:
@@ -169,9 +187,15 @@ def _parser() -> ArgumentParser:
     add("loyalty", _loyalty, "files", "store")
     add("merge-delivery", _merge_delivery, "tables", "store")
     add("refresh-groups", _refresh_groups, "store")
+    add("offer-marts", _offer_marts, "tables", "store")
     add("score", _score, "tables", "store")
+    importing = add("import-school", _import_school, "files", "store")
+    merging = add("merge-school", _merge_school, "files", "store")
+    for command in (importing, merging):
+        command.add_argument("--delivery", default="", metavar="NAME", help="what it is known by (default: its folder)")
     for command, default in (
-        (add("import-school", _import_school, "files", "store"), ["checks"]),
+        (importing, ["checks"]),
+        (merging, ["checks"]),
         (add("school", _school, "files", "calls", "folder"), ["checks"]),
         (add("export-school", _export_school, "tables", "files"), list(SOURCES)),
     ):

@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file says what a report returns in the most direct way, with no regard for
 scale, and the tests compare the Spark jobs with it. A ``-- uses:`` line names the other
-definitions that a file selects from.
+definitions that a file selects from. A file that is ``-- like:`` another has that one's whole statement,
+with the parameters changed that its ``-- but: old => new`` lines name.
 """
 
 import re
@@ -10,6 +11,8 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_LIKE = re.compile(r"^-- like: (.+)$", re.MULTILINE)
+_BUT = re.compile(r"^-- but: (.+) => (.+)$", re.MULTILINE)
 
 
 def definition(name: str) -> str:
@@ -24,7 +27,7 @@ def standalone(statement: str) -> str:
     def add_used_by(text: str) -> None:
         for name in ", ".join(_USES.findall(text)).replace(",", " ").split():
             if name not in needed:
-                body = _FILES[name].read_text(encoding="utf-8")
+                body = _body(name)
                 add_used_by(body)
                 needed[name] = body
 
@@ -33,3 +36,15 @@ def standalone(statement: str) -> str:
         return statement
     clauses = ",\n".join(f"{name} AS (\n{body})" for name, body in needed.items())
     return f"WITH {clauses}\nSELECT * FROM (\n{statement}\n)"
+
+
+def _body(name: str) -> str:
+    text = _FILES[name].read_text(encoding="utf-8")
+    if not (original := _LIKE.search(text)):
+        return text
+    statement = _USES.sub("", definition(original[1]))
+    for old, new in _BUT.findall(text):
+        if old not in statement:
+            raise ValueError(f"{name} changes {old!r}, which {original[1]} does not contain")
+        statement = statement.replace(old, new)
+    return statement

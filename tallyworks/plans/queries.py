@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.ordering import highest_id
 from tallyworks.plans import (
     awards,
+    campaign_reviews,
     derived_tables,
     ledger,
     retail_marts,
@@ -48,6 +49,24 @@ def offer_send_list(
     return retail_offers.write_send_lists(store, offers, holders)
 
 
+def offer_scenarios(
+    spark: SparkSession, folder: str, settings: RetailSettings = RetailSettings(), store: Store | None = None
+) -> DataFrame:
+    """Store the marts of the SQL functions, and show which offers a trial campaign gains, loses or changes."""
+    store = store or Store.for_run(spark, "offer-marts")
+    campaign_reviews.refresh_offer_marts(store, Retail.open(spark, folder), settings.analysis_time, settings.margin)
+    campaigns = settings.campaign, settings.trial_campaign
+    return campaign_reviews.compare_campaigns(store, *campaigns, settings.recent_margin_days)
+
+
+def offer_conflicts(
+    spark: SparkSession, folder: str, settings: RetailSettings = RetailSettings(), store: Store | None = None
+) -> DataFrame:
+    """Find where lists offer a customer different discounts on one group, and write them with only the deepest."""
+    retail, store = history.with_stored_lines(Retail.open(spark, folder)), store or Store.for_run(spark, "settled")
+    return campaign_reviews.write_settled_lists(store, retail, outreach.campaign_offers(retail, settings))
+
+
 def peer_export_csv(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Export the school's ten sources as CSV, and list the records in the files."""
     store = store or Store.for_run(spark, "school-export")
@@ -88,7 +107,7 @@ def apply_point_transfers(spark: SparkSession, folder: str, store: Store | None
     school, store = School.open(spark, folder), store or Store.for_run(spark, "ledger")
     ledger.open_balances(store, school)
     ledger.apply_point_transfers(store, school.uncredited_reviews(), school.checks)
-    return points.ledger_changes(points.opening_balances(school), ledger.BALANCES.read(store))
+    return points.ledger_changes(points.opening_balances(school), store.read(ledger.BALANCES))
 
 
 def append_with_ids(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:

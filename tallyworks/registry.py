@@ -2,22 +2,20 @@
 
 import inspect
 from collections.abc import Callable, Iterable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.configuration import Configuration
 from tallyworks.models import queries as model_queries
 from tallyworks.plans import queries as job_queries
-from tallyworks.plans.ledger import BALANCES
 from tallyworks.retail import queries as retail_queries
+from tallyworks.retail import sql_functions
 from tallyworks.retail.settings import RetailSettings
 from tallyworks.school import queries as school_queries
 from tallyworks.sources.files import Folder
 from tallyworks.sources.store import Store
 from tallyworks.sources.tables import SCHEMAS, parquet_tables
 from tallyworks.streaming import queries as stream_queries
-from tallyworks.streaming.retail import ANALYSIS_TIME_MARK, CUSTOMER_METRICS, live_metrics
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -40,14 +38,15 @@ def run_query(
 def register_views(
     spark: SparkSession, folder: str, reports: Iterable[str] = (), config: Configuration = Configuration()
 ) -> None:
-    """Make a temporary view of each table in a folder or store, and of the named ``reports`` on them."""
+    """Make a temporary view of each table in a folder or store, and of the named ``reports`` on them.
+
+    A store with the marts for it also gets the group metrics and the offers as table functions.
+    """
     store, read_input, entries = Store(spark, folder), parquet_tables(spark, folder), Folder(spark, folder).names()
     views = {table: read_input(table) for table in SCHEMAS if f"{table}.parquet" in entries}
     views |= {table: store.read(table) for table in store.tables()}
-    if BALANCES.table in store:
-        views[BALANCES.table] = BALANCES.read(store)
-    if analysis_time := store.mark(ANALYSIS_TIME_MARK):
-        views[CUSTOMER_METRICS] = live_metrics(datetime.fromisoformat(analysis_time)).read(store)
     views |= {name: run_query(name, spark, folder, config) for name in reports}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
+    if all(mart in store for mart in sql_functions.MARTS):
+        sql_functions.register_functions(spark, store.read)

@@ -1,6 +1,6 @@
 """A campaign: the settings of all four offer lists, and how each list is made from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -61,3 +61,13 @@ class Campaign:
             offers.cross_sell(retail, groups, analysis_time, self.cross_sell),
         )
         return dict(zip(OFFER_LISTS, lists, strict=True))
+
+
+# The settings that the standard campaign is compared with.
+TRIAL_CAMPAIGN = Campaign(
+    first_measured_day=date(2021, 1, 1),
+    receipts_per_card=10,
+    average_check=replace(Campaign.average_check, max_churn=3, max_discount_share=0.7),
+    visits=replace(Campaign.visits, max_churn=3, max_discount_percent=70),
+    cross_sell=CrossSellTerms(),
+)

@@ -109,7 +109,7 @@ def visit_frequency(
     retail: Retail, groups: DataFrame, analysis_time: datetime, terms: VisitTerms
 ) -> DataFrame:
     """Offers for visiting more often, one for each eligible group tied at the highest affinity."""
-    depth = _depth_rounded_up()
+    depth = depth_rounded_up()
     margin_share = as_decimal(terms.margin_percent) / 100
     eligible = groups.where(
         (F.col("group_churn_rate") <= float(terms.max_churn))
@@ -166,10 +166,25 @@ def offer_fulfilment(retail: Retail, offers: DataFrame, since: date) -> DataFram
     return targets.join(progress, "customer_id", "left").fillna(0, ["later_receipts", "qualifying_receipts"])
 
 
+def depth_to_nearest() -> Column:
+    """The smallest discount taken, to the nearest step; 0 for a group never bought at a discount."""
+    return F.coalesce(F.round(_discount_steps()), F.lit(0)) * DEPTH_STEP
+
+
+def depth_rounded_up() -> Column:
+    """The smallest discount taken, up to the next step; null, and so ineligible, without one."""
+    return F.ceil(_discount_steps()) * DEPTH_STEP
+
+
+def most_marked_up(stocked: DataFrame) -> DataFrame:
+    """Of each store's products in each group, those with the highest markup."""
+    return top_rows(stocked, ["store_id", "group_id"], [F.expr("retail_price - purchase_price").desc()], keep_ties=True)
+
+
 def _average_check_offers(
     retail: Retail, groups: DataFrame, measured: DataFrame, terms: AverageCheckTerms
 ) -> DataFrame:
-    depth = _depth_to_nearest()
+    depth = depth_to_nearest()
     eligible = groups.where(
         (F.col("group_churn_rate") < float(terms.max_churn))
         & (F.col("group_discount_share") < float(terms.max_discount_share))
@@ -200,16 +215,14 @@ def _cross_sell_candidates(
         & (F.col("group_stability_index") < float(terms.max_stability))
     ).join(stores.select("customer_id", F.col("primary_store").alias("store_id")), "customer_id")
 
-    shelf = ["store_id", "group_id"]
     markup = F.col("retail_price") - F.col("purchase_price")
-    best_skus = top_rows(stocked, shelf, [markup.desc()], keep_ties=True)
     # A customer has at most one row per SKU here.
     group_place = F.dense_rank().over(Window.partitionBy("customer_id").orderBy(*_favourite_first()))
 
-    depth = _depth_rounded_up()
+    depth = depth_rounded_up()
     cover = surplus(terms.margin_percent, markup, depth * F.col("retail_price"), AMOUNT_PLACES)
     return (
-        lookup(eligible, best_skus, shelf)
+        lookup(eligible, most_marked_up(stocked), ["store_id", "group_id"])
         .withColumn("group_place", group_place)
         .where((F.col("group_place") <= terms.groups) & (F.col("retail_price") > 0) & (cover >= 0))
         .select("customer_id", "sku_id", "group_purchase", depth.cast("bigint").alias("offer_discount_depth"))
@@ -230,16 +243,6 @@ def _discount_steps() -> Column:
     return F.col("min_discount") * (100 // DEPTH_STEP)
 
 
-def _depth_to_nearest() -> Column:
-    """The smallest discount taken, to the nearest step; 0 for a group never bought at a discount."""
-    return F.coalesce(F.round(_discount_steps()), F.lit(0)) * DEPTH_STEP
-
-
-def _depth_rounded_up() -> Column:
-    """The smallest discount taken, up to the next step; null, and so ineligible, without one."""
-    return F.ceil(_discount_steps()) * DEPTH_STEP
-
-
 def _margin_exceeds(share: Number, margin: str, bound: Column) -> Column:
     """Whether ``share`` of the margin is above ``bound``. A loss pays for no discount."""
     return surplus(share, F.greatest(F.col(margin), F.lit(0)), bound, MARGIN_PLACES) > 0

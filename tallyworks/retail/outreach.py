@@ -1,8 +1,10 @@
-"""Getting offer lists out to customers: what they would cost, and who can be reached."""
+"""Getting offer lists out to customers: what they would cost, where they conflict, and who can be reached."""
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import matches
@@ -10,7 +12,7 @@ from tallyworks.operators.joins import lookup, union_all
 from tallyworks.retail.catalog import with_group_name
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.groups import group_metrics
-from tallyworks.retail.history import counted_lines, history_in_day_parts
+from tallyworks.retail.history import CUSTOMER_GROUP, counted_lines, history_in_day_parts
 from tallyworks.retail.quality import EMAIL_PATTERN, PHONE_PATTERN
 from tallyworks.retail.settings import RetailSettings
 from tallyworks.sources.scratch import materialize
@@ -75,10 +77,8 @@ def offer_budget(retail: Retail, offers: DataFrame) -> DataFrame:
     The usual value is the list value that the customer has spent on the reward per receipt that held it.
     """
     offers = materialize(offers)
-    rewards = F.expr("stack(2, false, group_id, true, sku_id) AS (is_product, reward_id)")
-    lines = counted_lines(retail).select("customer_id", "transaction_id", "group_id", "sku_summ", rewards)
     usual = (
-        lookup(lines, offers.select(*_REWARD).distinct(), _REWARD, "semi")
+        _lines_of_rewards(counted_lines(retail), offers)
         .groupBy(*_REWARD, "group_id", "transaction_id")
         .agg(F.sum("sku_summ").alias("value"))
         .groupBy(*_REWARD, "group_id")
@@ -95,3 +95,80 @@ def offer_budget(retail: Retail, offers: DataFrame) -> DataFrame:
         )
     )
     return with_group_name(budget, retail).select("offer", "group_id", "group_name", *budget.columns[2:])
+
+
+def backtest(retail: Retail, settings: RetailSettings, replay_time: datetime, last_day: date) -> DataFrame:
+    """The campaign's offers as of ``replay_time``, and what was bought of their rewards up to ``last_day``.
+
+    The offers see no receipt after the replay day. Since they were never sent, ``discount_cost`` is what they
+    would have given away on purchases that happened anyway. Each list is judged by itself.
+    """
+    if last_day < replay_time.date():
+        raise ValueError("the last measured day must not be before the replay")
+    day, lines = F.col("transaction_date"), counted_lines(retail)
+    by_then = day <= replay_time.date()
+    then = retail.using(purchases=retail.purchases.where(by_then), counted_lines=lines.where(by_then))
+    offers = materialize(campaign_offers(then, replace(settings, analysis_time=replay_time)))
+    bought = (
+        _lines_of_rewards(lines.where(~by_then & (day <= last_day)), offers)
+        .groupBy(*_REWARD, "transaction_id")
+        .agg(
+            F.expr("count_if(sku_discount > 0) = 0 AS at_full_price"),
+            F.expr("sum(sku_summ_paid - purchase_price * sku_amount) AS margin"),
+            F.expr("sum(sku_summ) AS value"),
+        )
+        .groupBy(*_REWARD)
+        .agg(
+            F.expr("count(*) AS receipts"),
+            F.expr("count_if(at_full_price) AS at_full_price"),
+            F.expr("sum(margin) AS margin"),
+            F.expr("sum(value) AS value"),
+        )
+    )
+    return offers.join(bought, _REWARD, "left").selectExpr(
+        *offers.drop("is_product", "reward_name").columns,
+        "coalesce(receipts, 0) AS later_receipts",
+        "coalesce(at_full_price, 0) AS full_price_receipts",
+        "coalesce(margin, 0) AS later_margin",
+        "coalesce(double(value) * offer_discount_depth / 100, 0) AS discount_cost",
+    )
+
+
+def settle_conflicts(retail: Retail, offers: DataFrame) -> DataFrame:
+    """Add each offer's ``group_id``, the ``chosen_offer`` for its customer and group, and whether it ``is_withdrawn``.
+
+    Where lists offer a customer different discounts on one group, the deepest stays, and of equally deep ones
+    the first by name. Lists that all agree are no conflict. A window holds at most one group's products.
+    """
+    product_groups = retail.products.selectExpr("true AS is_product", "sku_id AS reward_id", "group_id")
+    grouped = lookup(offers, product_groups, ["is_product", "reward_id"], "left")
+    depth, rivals = F.col("offer_discount_depth"), Window.partitionBy(*CUSTOMER_GROUP)
+    return (
+        grouped.withColumn("group_id", F.coalesce("group_id", "reward_id"))
+        .withColumn("is_contested", F.min(depth).over(rivals) < F.max(depth).over(rivals))
+        .withColumn("chosen_offer", F.min(F.struct(-depth, "offer")).over(rivals)["offer"])
+        .withColumn("is_withdrawn", F.expr("is_contested AND offer != chosen_offer"))
+    )
+
+
+def conflicts(retail: Retail, settled: DataFrame) -> DataFrame:
+    """One row for each customer and group that ``settle_conflicts`` had to choose for."""
+    counted = (
+        settled.where("is_contested")
+        .groupBy(*CUSTOMER_GROUP)
+        .agg(
+            F.expr("count(DISTINCT offer) AS lists"),
+            F.expr("min(offer_discount_depth) AS lowest_depth"),
+            F.expr("max(offer_discount_depth) AS chosen_depth"),
+            F.expr("min(chosen_offer) AS chosen_offer"),
+            F.expr("count_if(NOT is_withdrawn) AS kept_rows"),
+            F.expr("count_if(is_withdrawn) AS withdrawn_rows"),
+        )
+    )
+    return with_group_name(counted, retail).select(*CUSTOMER_GROUP, "group_name", *counted.columns[2:])
+
+
+def _lines_of_rewards(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """The lines of a group or product that their customer is offered, once as each of the two that is."""
+    rewards = F.expr("stack(2, false, group_id, true, sku_id) AS (is_product, reward_id)")
+    return lookup(lines.select("*", rewards), offers.select(*_REWARD).distinct(), _REWARD, "semi")

@@ -180,6 +180,12 @@ def offer_budget(spark: SparkSession, folder: str, settings: RetailSettings = ST
     return outreach.offer_budget(retail, outreach.campaign_offers(retail, settings))
 
 
+def offer_backtest(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
+    """The offers as of an earlier day, and the discount they would have spent on purchases that happened anyway."""
+    retail = history.with_stored_lines(Retail.open(spark, folder))
+    return outreach.backtest(retail, settings, settings.replay_time, settings.analysis_day)
+
+
 def offer_fulfilment(spark: SparkSession, folder: str, settings: RetailSettings = STANDARD) -> DataFrame:
     """Which customers reached their receipt target after the measured period, and when."""
     return offers.offer_fulfilment(

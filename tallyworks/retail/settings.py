@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from tallyworks.retail.campaign import Campaign
+from tallyworks.retail.campaign import TRIAL_CAMPAIGN, Campaign
 from tallyworks.retail.groups import MarginWindow
 
 
@@ -19,6 +19,9 @@ class RetailSettings:
         margin_receipts: The receipts covered by the report of margins by receipts.
         min_shared_baskets: How often two products must be bought together to be reported.
         campaign: The terms of the four offer lists.
+        trial_campaign: The terms that the report of scenarios compares those with.
+        recent_margin_days: The days covered by the margin in that report.
+        replay_time: The moment at which a backtest makes the offers. It measures them through the analysis day.
         horizon_days: Models learn from the time before this many last days, and are tested on those.
         clusters: The number of learned customer segments.
         recommendations: The number of product groups recommended to each customer.
@@ -31,6 +34,9 @@ class RetailSettings:
     margin_receipts: int = 5
     min_shared_baskets: int = 3
     campaign: Campaign = Campaign()
+    trial_campaign: Campaign = TRIAL_CAMPAIGN
+    recent_margin_days: int = 90
+    replay_time: datetime = datetime(2022, 3, 24, 12)
     horizon_days: int = 180
     clusters: int = 6
     recommendations: int = 3

@@ -22,7 +22,6 @@ JOIN margins USING (customer_id, group_id)
 JOIN group_names USING (group_id)
 JOIN customer_snapshots USING (customer_id)
 WHERE analysis_year = 2022
-  AND group_churn_rate <= 0.5
-  AND group_discount_share < 0.35
+  AND group_churn_rate <= 0.5 AND group_discount_share < 0.35
   AND depth_rounded_up * known < 0.3 * earned
 QUALIFY group_affinity_index = max(group_affinity_index) OVER (PARTITION BY customer_id)
