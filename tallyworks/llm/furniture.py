@@ -25,19 +25,20 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-# Words of a class, id or microdata property. The first kind declares furniture at either end of a name. The
-# second has everyday meanings too, so it does only if the name's other words are all of these three kinds.
+# Words of a class, id or microdata property. The first two kinds declare furniture at the end of a name, words
+# of the third kind aside, as in "legal-notice-box". The second has everyday meanings too, as in "share-price",
+# so only the first also declares it at the start of a name.
 _TELLING_WORDS = frozenset(
     """ad ads adsense advert advertisement adverts breadcrumb breadcrumbs byline comment comments cookie disqus
-    footer gdpr masthead nav navbar newsletter pager pagination popup promo sidebar signup sponsored toolbar
-    topbar widget""".split()
+    footer gdpr masthead nav navbar newsletter pager pagination popup promo replies sidebar signup sponsored
+    subscribe toolbar topbar widget""".split()
 )
 _AMBIGUOUS_WORDS = frozenset(
     """advertising aside banner consent cookies copyright disclaimer discussion foot header login menu modal
-    navigation notice related replies reply respond share sharing side social sponsor subscribe""".split()
+    navigation notice related reply respond share sharing side social sponsor""".split()
 )
 _LAYOUT_WORDS = frozenset(
-    """area article articles bar block body bottom box buttons col column container content form icons inline
+    """area article articles bar block body bottom box buttons col column container content cta form icons inline
     inner item left links list main page panel post posts primary right secondary site stories text thread tools
     top wrap wrapper""".split()
 )
@@ -110,10 +111,11 @@ class Outline:
         return weight
 
     def _is_anchor(self, index: int, words: list[str]) -> bool:
-        """Whether an id names the topic of a section, as one that repeats the section's heading does."""
+        """Whether an id names a topic: that of a section, or of the heading that it repeats."""
         first = self._children[index][0]
-        repeats_heading = self._nodes[first].tag in HEADINGS and _words(self._labels[first]) == words
-        return (repeats_heading or self._nodes[index].tag == "section") and not _TELLING_WORDS.intersection(words)
+        if self._nodes[first].tag in HEADINGS and _words(self._labels[first]) == words:
+            return not (_TELLING_WORDS | _LAYOUT_WORDS).issuperset(words)
+        return self._nodes[index].tag == "section" and not _TELLING_WORDS.intersection(words)
 
     def _heads_comments(self, index: int) -> bool:
         return self._nodes[index].tag in HEADINGS - {"h1"} and bool(_COMMENTS_HEADING.fullmatch(self._labels[index]))
@@ -163,5 +165,5 @@ def _by_name(words: list[str]) -> float:
     furniture = (_TELLING_WORDS | _AMBIGUOUS_WORDS).intersection(words)
     if not furniture or words[0] in _DESCRIBING_WORDS:
         return PLAIN
-    is_telling = words[0] in _TELLING_WORDS or words[-1] in _TELLING_WORDS
-    return DECLARED if is_telling or _LAYOUT_WORDS.issuperset(set(words) - furniture) else SUSPECTED
+    last = next(word for word in reversed(words) if word not in _LAYOUT_WORDS)
+    return DECLARED if last in furniture or words[0] in _TELLING_WORDS else SUSPECTED

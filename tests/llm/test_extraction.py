@@ -62,6 +62,8 @@ LAYOUTS = {
     "named comments inside": f'<div><h1>Title</h1>{BODY}<div><div id="discussion">{LONG_REMARKS}</div></div></div>',
     "suspected boxes inside": f"""<div><h1>Title</h1><div class="share-it">Tell your friends</div>{BODY}
         <div class="related-reading"><p>See also <a href=1>this other page</a></div></div>""",
+    "compound names": f"""<article><h1>Title</h1>{BODY}<div class="privacy-notice-box">{A}</div></article>
+        <div class="user-replies"><p>{prose(8, 200)}<p>{prose(9, 200)}</div>""",
     "hidden parts": f"""<article><h1>Title</h1><script>x = "</p>" < 1</script><style>p {{}}</style><!-- <p>no -->
         <p hidden>no</p><div style="display: none">no</div><form>no</form><noscript>no</noscript>{BODY}</article>""",
 }
@@ -89,6 +91,11 @@ def test_a_name_deletes_neither_a_section_nor_words_in_a_sentence(box, section):
     assert main_text(page) == f"Title\n{TEXT}\nRelated work\nThe 42 dollar price, AD 1900."
 
 
+def test_an_id_that_repeats_its_heading_names_a_topic():
+    page = f'<div><h1>Title</h1>{BODY}<div id="cookie-recipe"><h2>Cookie recipe</h2><p>Bake.</div></div>'
+    assert main_text(page) == f"Title\n{TEXT}\nCookie recipe\nBake."
+
+
 def test_dense_prose_is_the_article_whatever_its_box_is_called():
     assert main_text(f'<div>{MENU}</div><div class="sidebar">{BODY}</div><div class="ad">{B}</div>') == TEXT
 
