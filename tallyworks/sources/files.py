@@ -52,6 +52,10 @@ class Folder:
         """Whether there is anything, folder or file, at the path."""
         return self._fs.exists(self._path)
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
         if not self.exists():

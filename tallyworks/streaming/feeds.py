@@ -8,8 +8,10 @@ writes only the rows that it changes.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tallyworks.sources.files import Folder
 from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import SCHEMAS
@@ -20,10 +22,60 @@ MAX_BATCH_BYTES = 256 * 2**30
 _NEVER_TOO_OLD = "36500d"
 
 
+class Chain:
+    """Streams of which each feeds the next, with the methods of a single one."""
+
+    def __init__(self, *streams: StreamingQuery):
+        self.streams = streams
+
+    def awaitTermination(self) -> None:
+        """Wait until the last stream ends or any of them fails, and then stop them all."""
+        try:
+            while not self.streams[-1].awaitTermination(1):
+                for failure in filter(None, (stream.exception() for stream in self.streams)):
+                    raise failure
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        """Wait until all rows that have arrived have passed through every stream."""
+        for stream in self.streams:
+            stream.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop every stream."""
+        for stream in self.streams:
+            stream.stop()
+
+
 def read_feed(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files that appear in a folder, or match a glob, under the table's schema."""
+    return follow_files(spark, SCHEMAS[table], path, files_per_batch)
+
+
+def follow_files(
+    spark: SparkSession, schema: StructType | str, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """``read_feed`` for any schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge=_NEVER_TOO_OLD, **limit).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge=_NEVER_TOO_OLD, **limit).parquet(path)
+
+
+def relay(
+    feed: DataFrame, store: Store, job: str, prepare: Callable[[DataFrame], DataFrame], schema: str, every: str | None
+) -> tuple[StreamingQuery, DataFrame]:
+    """Start passing each batch of a feed through ``prepare``, and give that stream and a feed of its results.
+
+    Unlike a step within a stateful stream, ``prepare`` can narrow a scan by what its batch holds, and Spark
+    splits its hot keys. After a stop it may pass a batch on twice. Without ``every``, the feed is drained first.
+    """
+    folder = f"{store.root}/_relayed/{job}"
+    Folder(store.spark, folder).create()
+    writer = feed.writeStream.foreachBatch(lambda batch, _: prepare(batch).write.parquet(folder, mode="append"))
+    stream = _start(writer, store, job, every)
+    if not every:
+        stream.awaitTermination()
+    return stream, follow_files(store.spark, schema, folder)
 
 
 def apply_feed(
@@ -60,11 +112,10 @@ def apply_feed(
                     commit.set_mark(owner_mark, stream_id)
                     commit.set_mark(batch_mark, number)
 
+    writer = feed.writeStream.foreachBatch(apply_once).outputMode("update" if keeps_state else "append")
+    return _start(writer, store, job, every)
+
+
+def _start(writer: DataStreamWriter, store: Store, job: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        feed.writeStream.foreachBatch(apply_once)
-        .outputMode("update" if keeps_state else "append")
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{job}")
-        .trigger(**trigger)
-        .start()
-    )
+    return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{job}").trigger(**trigger).start()

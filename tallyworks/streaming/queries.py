@@ -48,7 +48,8 @@ def stream_point_transfers(
 ) -> DataFrame:
     """The balance of points of each pair of peers, kept current as reviews start."""
     store, static = store or Store.for_run(spark, "live-ledger"), School.open(spark, folder)
-    school.stream_point_transfers(_feed(spark, folder, "check_log"), static, store, every).awaitTermination()
+    log, current_checks = _feed(spark, folder, "check_log"), lambda: School.open(spark, folder).checks
+    school.stream_point_transfers(log, static, store, every, current_checks).awaitTermination()
     return store.read(BALANCES)
 
 

@@ -1,6 +1,6 @@
 """Keeping the school's points, awards, reviews and attendance current as events arrive."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.joins import lookup, union_all, within_ranges_of
 from tallyworks.plans import ledger
 from tallyworks.plans.awards import route_awards
 from tallyworks.school import attendance, experience, points, recording
@@ -19,7 +19,7 @@ from tallyworks.school.records import SOURCES, START, STATUSES, School
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
-from tallyworks.streaming.feeds import apply_feed
+from tallyworks.streaming.feeds import Chain, apply_feed, follow_files, relay
 
 CALLS = "valid_calls"
 INVALID_CALLS = "invalid_calls"
@@ -29,28 +29,41 @@ SWIPES = "swipes"
 PRESENCE = "daily_presence"
 
 _CALL = (*REVIEW, *CALL_ORDER, "status")
+_PAYING_START = "log_id long, checking_peer string, checked_peer string"
 
 
-def stream_point_transfers(log: DataFrame, school: School, store: Store, every: str | None = None) -> StreamingQuery:
+def stream_point_transfers(
+    log: DataFrame,
+    school: School,
+    store: Store,
+    every: str | None = None,
+    current_checks: Callable[[], DataFrame] | None = None,
+) -> Chain:
     """Credit each review Start in a feed of log rows, so that the stored balances are current after every batch.
 
-    Spark's state store holds the ids of the Starts seen and every pair's balance, beginning with the opening
-    ones, which are a second feed. So a batch reads no stored table, and upserts just the pairs that it changed.
+    A first stream finds each Start's reviewed peer, reading only the checks in its batch's range of ids. Those
+    are the school's, or what ``current_checks`` gives at that moment. A second stream counts the Starts in
+    Spark's state store, which holds their ids and every pair's balance, beginning with the opening one. So
+    no batch reads a stored balance, and each upserts just the pairs that it changed.
     """
 
     def hand_over(commit: Commit) -> None:
         commit.replace(OPENING_BALANCES, ledger.hand_over(commit, school, "point_transfers"))
 
+    def find_peers(reviews: DataFrame) -> DataFrame:
+        checks = current_checks() if current_checks else school.checks
+        starts = points.paying_starts(reviews, checks.where(within_ranges_of(reviews, "check_id")))
+        return ledger.without_credited(starts, school, store)
+
     def apply_batch(commit: Commit, changed: DataFrame) -> None:
         commit.upsert(ledger.BALANCES, changed, PAIR, span="checked_peer")
 
     store.apply_once(OPENING_BALANCES, hand_over)
-    reader = store.spark.readStream.schema(store.read(OPENING_BALANCES).schema)
-    opening = reader.parquet(*store.folders(OPENING_BALANCES))
-    reviews = ledger.without_credited(SOURCES["p2p"].select_from(log), school, store)
-    starts = points.paying_starts(reviews, school.checks).dropDuplicates(["log_id"])
-    balances = points.sum_by_pair(union_all([opening, starts.withColumn("points_amount", F.lit(1))]))
-    return apply_feed(balances, store, "point_transfers", apply_batch, every, keeps_state=True)
+    opening = follow_files(store.spark, store.read(OPENING_BALANCES).schema, *store.folders(OPENING_BALANCES))
+    finding, starts = relay(SOURCES["p2p"].select_from(log), store, "paying_starts", find_peers, _PAYING_START, every)
+    transfers = starts.dropDuplicates(["log_id"]).withColumn("points_amount", F.lit(1))
+    balances = points.sum_by_pair(union_all([opening, transfers]))
+    return Chain(finding, apply_feed(balances, store, "point_transfers", apply_batch, every, keeps_state=True))
 
 
 def stream_xp_gate(log: DataFrame, school: School, store: Store, every: str | None = None) -> StreamingQuery:

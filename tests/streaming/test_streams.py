@@ -21,6 +21,7 @@ from tallyworks.sources.store import Store
 from tallyworks.streaming import queries, standing
 from tallyworks.streaming.feeds import apply_feed, read_feed
 from tallyworks.streaming.retail import EARLY_LINES, MALFORMED_RECEIPTS
+from tallyworks.streaming.school import stream_point_transfers
 from tests import awkward
 from tests.examples import SCHOOL, SHOPS
 from tests.support import (
@@ -84,6 +85,28 @@ def test_standings_ledger_and_awards_end_right_whatever_order_checks_and_log_com
     assert_matches_sql(store.read(standing.AWARDS), definition("validate_xp"), awkward_tables)
 
 
+def add_whole_file(folder, table, rows):
+    """Add rows to a table in such a way that a running stream never sees half a file."""
+    written = Path(write_tables(f"{folder}-{rows[0][0]}", **{table: rows}), f"{table}.parquet/part-0.parquet")
+    os.link(written, f"{folder}/{table}.parquet/{rows[0][0]}.parquet")
+
+
+def test_a_running_ledger_credits_a_review_of_a_check_that_came_after_its_start(spark, tmp_path):
+    folder, root = write_tables(tmp_path / "tables", **SCHOOL), f"{tmp_path}/store"
+    log, static = read_feed(spark, "check_log", f"{folder}/check_log.parquet"), School.open(spark, folder)
+    stream = stream_point_transfers(
+        log, static, Store(spark, root), "100 milliseconds", lambda: School.open(spark, folder).checks
+    )
+    try:
+        stream.processAllAvailable()
+        add_whole_file(folder, "task_checks", [(20, "eli", "SQL", date(2024, 6, 5))])
+        add_whole_file(folder, "check_log", [(90, 20, "p2p", "fay", "Start")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert ("fay", "eli", 1) in rows_of(Store(spark, root).read(ledger.BALANCES))
+
+
 def test_a_running_stream_admits_and_withdraws_an_award_as_its_check_and_verdicts_come(spark, tmp_path):
     folder = write_tables(tmp_path / "tables", **SCHOOL)
     feeds = (read_feed(spark, table, f"{folder}/{table}.parquet") for table in ("task_checks", "check_log"))
@@ -92,8 +115,7 @@ def test_a_running_stream_admits_and_withdraws_an_award_as_its_check_and_verdict
 
     def after(table, *rows):
         """Why the late award is rejected, and its peer's standing, once the stream has taken some more rows."""
-        written = Path(write_tables(tmp_path / str(rows[0][0]), **{table: rows}), f"{table}.parquet/part-0.parquet")
-        os.link(written, f"{folder}/{table}.parquet/{rows[0][0]}.parquet")
+        add_whole_file(folder, table, rows)
         stream.processAllAvailable()
         store = Store(spark, root)
         reason = store.read(standing.AWARDS).where("log_id = 90").first().reason
