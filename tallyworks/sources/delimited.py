@@ -10,15 +10,19 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import union_all
 from tallyworks.operators.quality import Rule
 from tallyworks.sources.files import Folder
-from tallyworks.sources.records import Syntax, read_records
+from tallyworks.sources.records import QuoteScan, Syntax
 from tallyworks.sources.tables import text_schema
 
 UNSPLIT_RECORD = "unsplit_record"
 FIELD_COUNT_RULE = Rule(UNSPLIT_RECORD, "field_count", f"{UNSPLIT_RECORD} IS NULL")
 MAX_RECORDS_PER_FILE = 2_000_000
 
+# With the default marker for null, the empty string, Spark would also read a quoted empty field as null.
+_EMPTY_FIELDS = {"nullValue": uuid4().hex, "emptyValue": ""}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -56,7 +60,7 @@ class Layout:
     def options(self) -> dict[str, str | bool]:
         """The options that Spark's CSV reader and writer have in common."""
         return {
-            "sep": self.separator,
+            "sep": self.separator.replace("\\", "\\\\"),
             "header": self.header,
             "lineSep": self.line_ending,
             "encoding": "UTF-8",
@@ -84,23 +88,28 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], layou
 def read_with_origin(
     spark: SparkSession, path: str, columns: Sequence[str], layout: Layout, is_wanted: Column
 ) -> DataFrame:
-    """``read_delimited`` with a ``record_hash``, and with the ``file`` and ``stretch`` of ``read_records``."""
-    syntax, record = Syntax(layout.separator), F.col("record")
-    prefixed = F.concat(F.lit(layout.separator), record)
-    matched = F.regexp_extract_all(prefixed, F.lit(f"{syntax.separator}({syntax.field})"))
-    fields = F.when(record.contains('"'), matched).otherwise(F.split(record, _literal_pattern(layout.separator)))
-    is_broken = (F.size("fields") != len(columns)) | F.col("is_unfinished")
-    return (
-        read_records(spark, path, syntax, layout.header, is_wanted)
-        .withColumn("fields", fields)
-        .select(
-            *(_value_of(F.get("fields", place), syntax).alias(name) for place, name in enumerate(columns)),
-            F.when(is_broken, record).alias(UNSPLIT_RECORD),
-            F.xxhash64(record).alias("record_hash"),
-            "file",
-            "stretch",
-        )
+    """``read_delimited`` for the files whose ``_metadata`` is wanted, with ``file, stretch, record_hash``.
+
+    The records of a stretch reach one task in file order, and a file's stretches ascend in that order too.
+    """
+    syntax = Syntax(layout.separator)
+    scan, options = QuoteScan(spark, path, syntax, is_wanted), layout.options() | _EMPTY_FIELDS
+    del options["lineSep"]
+    plain = (
+        spark.read.options(**options, columnNameOfCorruptRecord=UNSPLIT_RECORD, columnPruning=False)
+        .csv(path, text_schema(*columns, UNSPLIT_RECORD), recursiveFileLookup=True)
+        .where(is_wanted)
+        .selectExpr("*", "_metadata.file_path AS file", "2 * _metadata.file_block_start AS stretch")
     )
+    parts = [plain.where(scan.is_plain())]
+    if not scan.all_plain:
+        records = scan.other_records(layout.header).withColumn("fields", syntax.fields(F.col("record")))
+        values = (syntax.value(F.get("fields", place)).alias(name) for place, name in enumerate(columns))
+        unsplit = F.when((F.size("fields") != len(columns)) | F.col("is_unfinished"), F.col("record"))
+        parts.append(records.select(*values, unsplit.alias(UNSPLIT_RECORD), "file", "stretch"))
+    of_values = F.xxhash64(*(term for name in columns for term in (F.isnull(name), F.col(name))))
+    record_hash = F.when(F.isnull(UNSPLIT_RECORD), of_values).otherwise(F.xxhash64(UNSPLIT_RECORD))
+    return union_all(parts).withColumn("record_hash", record_hash)
 
 
 def write_delimited(rows: DataFrame, path: str, layout: Layout, partition_by: Sequence[str] = ()) -> None:
@@ -119,17 +128,5 @@ def write_delimited(rows: DataFrame, path: str, layout: Layout, partition_by: Se
 
 def read_written(spark: SparkSession, path: str, columns: Sequence[str], layout: Layout) -> DataFrame:
     """Read back what ``write_delimited`` wrote. Such a file is bounded, so it takes one task and one scan."""
-    # With the default marker for null, the empty string, Spark would also read a quoted empty field as null.
-    options = layout.options() | {"multiLine": True, "nullValue": uuid4().hex, "emptyValue": "", "mode": "FAILFAST"}
-    return spark.read.schema(text_schema(*columns)).options(**options).csv(path)
-
-
-def _literal_pattern(text: str) -> str:
-    """Java splits much faster at a single character if it is escaped only where it must be."""
-    return "".join(f"\\{character}" if character in r".$|()[{^?*+\\" else character for character in text)
-
-
-def _value_of(raw: Column, syntax: Syntax) -> Column:
-    quoted, rest = (F.regexp_extract(raw, f'(?s)"({syntax.quoted_text})"?(.*)', group) for group in (1, 2))
-    unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
-    return F.when(raw.startswith('"'), unquoted).when(raw != "", raw)
+    reader = spark.read.schema(text_schema(*columns)).options(**layout.options(), **_EMPTY_FIELDS)
+    return reader.csv(path, multiLine=True, mode="FAILFAST")

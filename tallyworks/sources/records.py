@@ -6,6 +6,7 @@ in, and a pass over those summaries gives every range its true state. A second s
 records where they are read. Only the pieces of records that cross into another range are shuffled.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 
@@ -24,19 +25,20 @@ MAX_FIELD_BYTES = 2**29
 # What a line does to the quote state. Bit 0 says that it ends inside a field if it began outside, and bit 1
 # that it does if it began inside. The other two values settle the state whatever it was.
 _FLIPS, _KEEPS = 0b01, 0b10
-# Files are told apart by this many hashes when a scan is to skip most of them.
+# Files are told apart by this many hashes, however many there are.
 _FILE_HASHES = 4096
 _PIECES = "range long, text string, is_first boolean, is_unfinished boolean"
 
 
 class Syntax:
-    """Regular expressions for the fields of a record.
+    """Expressions on the lines, records and fields of delimited text.
 
     A quote opens a field only at its start and is doubled within it. Any other quote is ordinary text.
     Outside quotes, a carriage return ends a record just as a line feed does.
     """
 
     def __init__(self, separator: str):
+        self._separator = separator
         self.separator = "".join(rf"\x{{{ord(character):x}}}" for character in separator)
         self.quoted_text = '(?:[^"]++|"")*+'
         self.plain_text = rf"[^\r{self.separator}]*+" if len(separator) == 1 else rf"(?:(?!{self.separator})[^\r])*+"
@@ -49,41 +51,83 @@ class Syntax:
         closes = line.rlike(rf"\A{first}(?:(?:{self.separator}|\r){self.closed_field})*+\z")
         return F.when(line.contains('"'), ~closes).otherwise(began_inside)
 
+    def is_plain(self, line: Column) -> Column:
+        """Whether a line is one well-quoted record. Spark's reader would also skip a line of blanks or tabs."""
+        field = f'(?:"{self.quoted_text}"|(?!"){self.plain_text})'
+        is_well_quoted = ~line.contains('"') | line.rlike(rf"\A{field}(?:{self.separator}{field})*+\r?\z")
+        is_blank = (line < "!") & line.rlike(r"\A(?!\r\z)[\x00-\x20]+\z")
+        return is_well_quoted & _has_no_inner_return(line) & ~is_blank
 
-def read_records(spark: SparkSession, path: str, syntax: Syntax, header: bool, is_wanted: Column) -> DataFrame:
-    """``record, is_unfinished, file, stretch`` for the files below a path whose ``_metadata`` is wanted.
+    def records(self, text: Column) -> Column:
+        """The records in a text that has no line feed outside quotes."""
+        several = F.regexp_extract_all(text, F.lit(rf"(?=[^\r]){self.field}(?:{self.separator}{self.field})*+"), 0)
+        return F.when(_has_no_inner_return(text), F.array(F.rtrim(text, F.lit("\r")))).otherwise(several)
 
-    The records of a stretch reach one task in file order, and a file's stretches are numbered in file order
-    too. Headers and empty lines are left out. A record is unfinished if its file ends within its quotes.
+    def fields(self, record: Column) -> Column:
+        """The fields of a record, still with their quotes."""
+        prefixed = F.concat(F.lit(self._separator), record)
+        matched = F.regexp_extract_all(prefixed, F.lit(f"{self.separator}({self.field})"))
+        return F.when(record.contains('"'), matched).otherwise(F.split(record, re.escape(self._separator)))
+
+    def value(self, field: Column) -> Column:
+        """What a field says: null if it is empty, and without its quotes if it has any."""
+        quoted, rest = (F.regexp_extract(field, f'(?s)"({self.quoted_text})"?(.*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
+class QuoteScan:
+    """The first scan of the files below a path whose ``_metadata`` is wanted.
+
+    It also tells apart the plain files, in which every line is a record that Spark's CSV reader gets right.
+    It does so by a bounded set of hashes, so a plain file may be taken for another, which costs only time.
     """
-    lines = _read_lines(spark, path, syntax, is_wanted)
-    file_hash = F.pmod(F.hash("file"), _FILE_HASHES)
-    ranges, seen = materialize_measured(
-        _with_true_states(_summaries(lines)),
-        any_open=F.bool_or("has_open_line"),
-        crossed_files=F.collect_set(F.when(F.col("ends_inside"), file_hash)),
-        stray_quote=F.max(F.when(F.col("open_bytes") > MAX_FIELD_BYTES, F.struct("file", "opened_in"))),
-    )
-    if seen["stray_quote"]:
-        raise ValueError("{} has a quote, after byte {}, that is not closed in time".format(*seen["stray_quote"]))
-
-    if header or seen["any_open"]:
-        whole = _pieces(lines, ranges).where("NOT (is_unfinished OR (is_first AND starts_inside))")
-    else:
-        whole = lines.selectExpr("*", "line AS text", "false AS is_first", "false AS is_unfinished")
-    parts = [whole.selectExpr("text", "is_first", "is_unfinished", "file", "2 * first_byte AS stretch")]
-    if seen["crossed_files"]:
-        crossed = F.broadcast(ranges.where("starts_inside OR ends_inside").select("range"))
-        border_lines = lines.where(file_hash.isin(seen["crossed_files"])).join(crossed, "range")
-        parts.append(_stitch(_pieces(border_lines, ranges)))
-
-    text = F.col("text")
-    several = F.regexp_extract_all(text, F.lit(rf"(?=[^\r]){syntax.field}(?:{syntax.separator}{syntax.field})*+"), 0)
-    has_no_inner_return = F.instr(text, "\r").isin(F.lit(0), F.length(text))
-    records = F.when(has_no_inner_return, F.array(F.rtrim(text, F.lit("\r")))).otherwise(several)
-    is_header = F.expr("is_first AND stretch < 2 AND pos = 0") & F.lit(header)
-    split = union_all(parts).select("*", F.posexplode(records).alias("pos", "record"))
-    return split.where((F.col("record") != "") & ~is_header).select("record", "is_unfinished", "file", "stretch")
+
+    def __init__(self, spark: SparkSession, path: str, syntax: Syntax, is_wanted: Column):
+        self._syntax, self._lines = syntax, _read_lines(spark, path, syntax, is_wanted)
+        self._ranges, seen = materialize_measured(
+            _with_true_states(_summaries(self._lines)),
+            intricate=F.collect_set(F.when(~F.col("is_plain"), _file_hash())),
+            crossed=F.collect_set(F.when(F.col("ends_inside"), _file_hash())),
+            stray_quote=F.max(F.when(F.col("open_bytes") > MAX_FIELD_BYTES, F.struct("file", "opened_in"))),
+        )
+        if seen["stray_quote"]:
+            raise ValueError("{} has a quote, after byte {}, that is not closed in time".format(*seen["stray_quote"]))
+        self._intricate, self._crossed = seen["intricate"], seen["crossed"]
+
+    @property
+    def all_plain(self) -> bool:
+        """Whether every file is plain."""
+        return not self._intricate
+
+    def is_plain(self) -> Column:
+        """Whether a row's ``file`` is plain. Spark does not open the files that such a test rules out."""
+        return ~_file_hash().isin(self._intricate)
+
+    def other_records(self, header: bool) -> DataFrame:
+        """``record, is_unfinished, file, stretch`` for the files that are not plain.
+
+        Headers and empty lines are left out, and a record is unfinished if its file ends within its quotes.
+        A range's own records are the stretch of twice its first byte, and one that leaves it is the next.
+        """
+        whole = _pieces(self._lines.where(~self.is_plain()), self._ranges)
+        whole = whole.where("NOT (is_unfinished OR (is_first AND starts_inside))")
+        parts = [whole.selectExpr("text", "is_first", "is_unfinished", "file", "2 * first_byte AS stretch")]
+        if self._crossed:
+            crossed = F.broadcast(self._ranges.where("starts_inside OR ends_inside").select("range"))
+            border_lines = self._lines.where(_file_hash().isin(self._crossed)).join(crossed, "range")
+            parts.append(_stitch(_pieces(border_lines, self._ranges)))
+        split = union_all(parts).select("*", F.posexplode(self._syntax.records(F.col("text"))).alias("pos", "record"))
+        is_header = F.expr("is_first AND stretch < 2 AND pos = 0") & F.lit(header)
+        return split.where((F.col("record") != "") & ~is_header).select("record", "is_unfinished", "file", "stretch")
+
+
+def _file_hash() -> Column:
+    return F.pmod(F.hash("file"), _FILE_HASHES)
+
+
+def _has_no_inner_return(text: Column) -> Column:
+    return ~text.contains("\r") | (F.instr(text, "\r") == F.length(text))
 
 
 def _read_lines(spark: SparkSession, path: str, syntax: Syntax, is_wanted: Column) -> DataFrame:
@@ -98,6 +142,7 @@ def _read_lines(spark: SparkSession, path: str, syntax: Syntax, is_wanted: Colum
         .select(
             F.make_valid_utf8("value").alias("line"),
             (from_outside + 2 * from_inside).alias("effect"),
+            syntax.is_plain(F.col("value")).alias("is_plain"),
             F.expr("xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS range"),
             F.expr("_metadata.file_path AS file"),
             F.expr("_metadata.file_block_start AS first_byte"),
@@ -117,7 +162,7 @@ def _summaries(lines: DataFrame) -> DataFrame:
         .agg(
             (last_settled % 2).alias("settled"),
             F.coalesce(F.max("turn") - F.shiftright(last_settled, 1), F.count("turn")).alias("flips"),
-            F.bool_or(F.col("effect") % 2 == 1).alias("has_open_line"),
+            F.bool_and("is_plain").alias("is_plain"),
             F.bool_and(F.col("effect") >= _KEEPS).alias("never_closes"),
         )
     )

@@ -20,7 +20,7 @@ from tallyworks.sources.delimited import (
     write_delimited,
 )
 from tests.awkward import ODD_TEXTS
-from tests.support import assert_same_rows, frame, rows_of, session_with, write_files
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, session_with, write_files
 
 SPECIAL = ['"', ",", "\t", "\n", "\r", "\\", " ", "#", "\0", "x"]
 MIXTURES = ["".join(characters) for length in (1, 2, 3) for characters in product(SPECIAL, repeat=length)]
@@ -68,6 +68,20 @@ def test_random_text_is_read_as_python_reads_it_wherever_the_file_is_cut(spark,
     assert records_in_order(in_ranges_of(spark, range_bytes), write_files(tmp_path, files), 12, layout) == expected
 
 
+@pytest.mark.parametrize("layout", [CSV, TSV], ids=["csv", "tsv"])
+def test_plain_lines_read_alike_beside_a_quoted_line_break_and_without(spark, tmp_path, layout):
+    dice, syntax = Random(0), record_reader.Syntax(layout.separator)
+    scraps = [*SPECIAL[5:], '"', '"', "é", "\ufeff", layout.separator, layout.separator]
+    lines = frame(spark, "line string", [("".join(dice.choices(scraps, k=dice.randint(1, 7))),) for _ in range(9_000)])
+    text = "".join(f"{line}\r\n" for (line,) in [("head",), *lines.where(syntax.is_plain(F.col("line"))).collect()])
+    plain, other = (
+        read_with_origin(spark, write_files(tmp_path / name, {"t": text + end}), ["a", "b"], layout, F.lit(True))
+        for name, end in (("plain", ""), ("other", '"one\nmore"'))
+    )
+    assert "Arrow" not in physical_plan(plain) and "Arrow" in physical_plan(other)
+    assert plain.drop("file").collect() == other.drop("file").collect()[:-1]
+
+
 def test_many_tasks_share_a_file_with_quoted_line_breaks(spark, tmp_path):
     records = [[str(number), f'line\n"{number}",\n' * (number % 7 == 0) + "end"] for number in range(20_000)]
     records[9_000][1] = "looks,like\nrecords,too\n" * 5_000
