@@ -2,8 +2,9 @@
 
 A source is first taken whole as many times as fit its target. The rest of the target is a weighted
 sample without replacement (Efraimidis and Spirakis, 2006): documents are sorted by an exponential
-draw divided by their quality, and taken while their running size is within the budget. From the
-first document that does not fit, the sample goes on in the same order with those that still do.
+draw divided by their quality, and taken while their running size is within the budget. The
+document that straddles the budget is either passed over for the next ones that fit, or taken in exchange for
+the last ones drawn, whichever ends nearer to the target.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,8 @@ from tallyworks.sources.scratch import materialize
 _SIGNS = r"[#*$%&|<>{}\\^~=_]+|[!?]{2,}"
 _SIGN_PENALTY = 10
 _DRAW_ORDER = ["key", "doc_id", "fingerprint", "row"]
+# A source's documents within its budget, or those beyond.
+_SIDE = ["origin", "fits"]
 
 
 def plainness(text: Column, size: Column) -> Column:
@@ -44,8 +47,8 @@ def mix_sources(
     expression over ``docs``; the default is ``plainness``.
 
     Returns ``doc_id, source, size, source_size, target, times``, sizes being words, then the sampling ``key``
-    and a ``fingerprint`` of source and text. Documents are taken whole at any length. Once none fits any
-    more, the first that would bring the source nearer to its target is added.
+    and a ``fingerprint`` of source and text. Documents are taken whole at any length. So a source may miss
+    its target, but by no more than half of one document.
 
     A null source is a source of its own, and the last. A null or empty text has size 0 and is taken
     only in complete epochs. A document whose quality is null, NaN or not above 0 is sampled only if all
@@ -68,9 +71,9 @@ def mix_sources(
     sampled = lookup(ranked, sources, ["origin"]).withColumns({"epochs": epochs, "budget": budget, "fits": fits})
     sampled = materialize(sampled)
 
-    is_chosen = F.col("fits") | F.coalesce(F.array_contains("closing_rows", F.col("row")), F.lit(False))
+    is_chosen = F.col("fits") != F.coalesce(F.array_contains("changed_rows", F.col("row")), F.lit(False))
     times = (F.col("epochs") + is_chosen.cast("int")).alias("times")
-    closed = lookup(sampled, _closing_rows(sampled), ["origin"], "left")
+    closed = lookup(sampled, _changed_rows(sampled), ["origin"], "left")
     return closed.select("doc_id", "origin.source", "size", "source_size", "target", times, "key", "fingerprint")
 
 
@@ -131,37 +134,60 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
         level = raised
 
 
-def _closing_rows(sampled: DataFrame) -> DataFrame:
-    """For each source, the ``closing_rows`` that fill the gap between its prefix and its budget.
+def _changed_rows(sampled: DataFrame) -> DataFrame:
+    """For each source, the ``changed_rows``: those taken although beyond its budget, or left although within it."""
+    fits, is_worthless = F.col("fits"), F.col("key") == float("inf")
+    straddling = sampled.where("reach > budget AND reach - size <= budget").select(
+        "origin",
+        F.expr("row AS straddling_row"),
+        F.expr("budget - (reach - size) AS shortfall"),
+        F.expr("reach - budget AS excess"),
+        is_worthless.alias("no_better_left"),
+    )
+    # Both sides are gone through from the budget outwards, so the order within it is reversed.
+    others = (
+        lookup(sampled.where("size > 0"), straddling, ["origin"])
+        .where((F.col("row") != F.col("straddling_row")) & (is_worthless == F.col("no_better_left")))
+        .withColumns({"gap": F.expr("if(fits, excess, shortfall)"), "key": F.expr("if(fits, -key, key)")})
+    )
+    sides = straddling.selectExpr("origin", "straddling_row", "stack(2, false, shortfall, true, excess) AS (fits, gap)")
+    rows = F.flatten(F.array_compact(F.array("filled.rows", F.when(fits, F.array("straddling_row")))))
+    miss = F.abs(F.coalesce("filled.gap", "gap"))
+    closed = sides.join(_fill_gaps(_might_fit(others)), _SIDE, "left")
+    return closed.groupBy("origin").agg(F.min_by(rows, F.struct(miss, fits)).alias("changed_rows"))
+
 
-    The gap is smaller than one document, and of each size only as many can fit as it has room for. So the
-    rows that one task goes through are bounded by the longest document, however large the source.
+def _might_fit(documents: DataFrame) -> DataFrame:
+    """Leave out the documents whose side's ``gap`` is sure to be too small by their turn.
+
+    If a document still fits, so did all earlier ones that are no larger. A gap is smaller than one document,
+    so what is left is bounded by the length of that one, however large the source.
     """
-    fits, size, is_worthless = F.col("fits"), F.col("size"), F.col("key") == float("inf")
-    gaps = sampled.groupBy("origin").agg(
-        (F.max("budget") - F.sum(F.when(fits, size).otherwise(0))).alias("gap"),
-        F.bool_or(~fits & (size > 0) & ~is_worthless).alias("has_better"),
-    )
-    waiting = lookup(sampled.where(~fits & (size > 0)), gaps, ["origin"])
-    waiting = waiting.where((size < 2 * F.col("gap")) & ~(is_worthless & F.col("has_better")))
-    for group in (["origin", "size", "slice"], ["origin", "size"]):
+    for group in ([*_SIDE, "size", "slice"], [*_SIDE, "size"]):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*_DRAW_ORDER))
-        waiting = waiting.withColumn("place", place).where("(place - 1) * size <= gap")
+        documents = documents.withColumn("place", place).where("(place - 1) * size <= gap")
+    documents = documents.withColumn("scale", F.length(F.bin("size")))
+    so_far = F.sum("size").over(Window.partitionBy(*_SIDE, "scale").orderBy(*_DRAW_ORDER))
+    smaller_scales = Window.partitionBy(*_SIDE).orderBy("scale").rangeBetween(Window.unboundedPreceding, -1)
+    overflow = F.min(F.expr("if(so_far > gap, key, NULL)")).over(smaller_scales)
+    return documents.withColumn("so_far", so_far).withColumn("overflow", overflow).where("(key > overflow) IS NOT TRUE")
 
-    def take_if_it_fits(state: Column, document: Column) -> Column:
+
+def _fill_gaps(documents: DataFrame) -> DataFrame:
+    """Per side, the rows that fit its gap in turn and then the first that narrows it, and what is left of the gap."""
+
+    def take(state: Column, document: Column) -> Column:
         rows = F.array_append(state["rows"], document["row"])
-        taken = F.struct((state["gap"] - document["size"]).alias("gap"), rows.alias("rows"))
-        return F.when(document["size"] <= state["gap"], taken).otherwise(state)
+        return F.struct((state["gap"] - document["size"]).alias("gap"), rows.alias("rows"))
 
-    def comes_nearer(document: Column) -> Column:
-        return (document["size"] < 2 * F.col("filled.gap")) & ~F.array_contains("filled.rows", document["row"])
+    def if_it_fits(state: Column, document: Column) -> Column:
+        return F.when(document["size"] <= state["gap"], take(state, document)).otherwise(state)
+
+    def if_it_narrows(state: Column, document: Column) -> Column:
+        narrows = (document["size"] < 2 * state["gap"]) & ~F.array_contains(state["rows"], document["row"])
+        return F.when(narrows, take(state, document)).otherwise(state)
 
     queue = F.sort_array(F.collect_list(F.struct(*_DRAW_ORDER, "size"))).alias("queue")
     unfilled = F.struct("gap", F.array().cast("array<long>").alias("rows"))
-    return (
-        waiting.groupBy("origin", "gap")
-        .agg(queue)
-        .withColumn("filled", F.aggregate("queue", unfilled, take_if_it_fits))
-        .withColumn("nearer", F.slice(F.filter("queue", comes_nearer)["row"], 1, 1))
-        .select("origin", F.concat("filled.rows", "nearer").alias("closing_rows"))
-    )
+    filled = F.aggregate("queue", F.aggregate("queue", unfilled, if_it_fits), if_it_narrows)
+    return documents.groupBy(*_SIDE, "gap").agg(queue).select(*_SIDE, filled.alias("filled"))

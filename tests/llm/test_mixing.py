@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,15 +42,22 @@ def test_the_sample_comes_near_its_targets_in_whole_epochs_first(spark, scattere
 
 def plain_picks(rows):
     """How often one source's rows are taken, by a sort and a running sum."""
-    rows = sorted(rows, key=lambda row: (row.key, row.doc_id))
-    epochs, gap = divmod(rows[0].target, rows[0].source_size)
-    times = {row.doc_id: epochs for row in rows}
-    for row in rows:
-        if 0 < row.size <= gap:
-            times[row.doc_id], gap = epochs + 1, gap - row.size
-    for row in [row for row in rows if times[row.doc_id] == epochs and 0 < row.size < 2 * gap][:1]:
-        times[row.doc_id] += 1
-    return times
+
+    def fill(gap, queue):
+        taken = []
+        for is_welcome in (lambda size: size <= gap, lambda size: size < 2 * gap):
+            for row in queue:
+                if is_welcome(row.size) and row not in taken:
+                    taken, gap = [*taken, row], gap - row.size
+        return abs(gap), set(taken)
+
+    epochs, budget = divmod(rows[0].target, rows[0].source_size)
+    drawn = sorted((row for row in rows if row.size), key=lambda row: (row.key, row.doc_id))
+    place, reach = next(pair for pair in enumerate(accumulate(row.size for row in drawn)) if pair[1] > budget)
+    short, added = fill(budget - (reach - drawn[place].size), drawn[place + 1 :])
+    over, returned = fill(reach - budget, drawn[:place][::-1])
+    sample = set(drawn[:place]) | added if short <= over else set(drawn[: place + 1]) - returned
+    return {row.doc_id: epochs + (row in sample) for row in rows}
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "medium_tables", "large_tables"])
@@ -59,9 +67,9 @@ def test_picks_equal_a_plain_sort_and_come_near_every_target(scattered, request,
         by_source[row.source].append(row)
     for rows in by_source.values():
         assert {row.doc_id: row.times for row in rows} == plain_picks(rows)
-        miss = abs(sum(row.times * row.size for row in rows) - rows[0].target)
-        # A source of ten documents can be held only to the size of one of them.
-        assert miss <= (0.05 * rows[0].target if len(rows) > 10 else max(row.size for row in rows) / 2)
+        # In a source of only ten documents, an average one is a tenth of all words.
+        tolerance = 0.05 if len(rows) > 10 else 0.1
+        assert sum(row.times * row.size for row in rows) == pytest.approx(rows[0].target, rel=tolerance)
 
 
 def test_a_document_that_does_not_fit_is_passed_over_but_not_for_a_worthless_one(spark):
