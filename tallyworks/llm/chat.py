@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import with_running_total
-from tallyworks.operators.joins import lookup
 from tallyworks.sources.scratch import materialize
 
 _PART = ["conv_id", "part"]

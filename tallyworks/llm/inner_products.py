@@ -28,6 +28,8 @@ from tallyworks.sources.scratch import materialize, materialize_measured
 
 # Each stretch of candidates reaches this many times as far as the one before.
 _STRETCH_GROWTH = 16
+# A wave of queries has at most this many components, which take 32 MB.
+_WAVE_COMPONENTS = 1 << 22
 # A task meets a bucket with this many queries at a time.
 _BLOCK_ROWS = 4_096
 # Products are taken pair by pair while fewer than this share of pairs survive; beyond, a matrix product is faster.
@@ -62,8 +64,8 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` candidates of highest inner product with each query.
 
-    Both tables are as ``quantize`` gives them. At most ``wave_rows`` queries are broadcast at a time, so
-    lower that for vectors of many hundred components. Neither size changes the result.
+    Both tables are as ``quantize`` gives them. At most ``wave_rows`` queries are broadcast at a time, and
+    fewer if they are wide. Neither size changes the result.
 
     Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. Of rows with the
     same id, the first vector in sort order counts. A shorter vector is padded with zeros, and a score beyond
@@ -74,6 +76,8 @@ def top_inner_products(
     spark, queries = queries.sparkSession, number_rows(_with_length(queries), ["vec_id"], "place")
     placed = number_rows(_with_length(candidates), [F.desc("length"), "vec_id"], "place")
     stored, seen = materialize_measured(placed.rows, width=F.max(F.size("vector")))
+    width = seen["width"] or 1
+    wave_rows = min(wave_rows, max(_WAVE_COMPONENTS // width, 1))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     nothing = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
 
@@ -93,7 +97,7 @@ def top_inner_products(
 
     starts = range(0, queries.count, wave_rows)
     waves = (queries.rows.where(F.col("place").between(start + 1, start + wave_rows)) for start in starts)
-    vectors = (_Vectors.of(wave.toArrow().sort_by("vec_id"), seen["width"] or 1) for wave in waves)
+    vectors = (_Vectors.of(wave.toArrow().sort_by("vec_id"), width) for wave in waves)
     return union_all([nothing, *map(search_wave, vectors)])
 
 
