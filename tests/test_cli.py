@@ -115,6 +115,9 @@ def test_from_shop_files_to_offers_and_further_reports(run, tmp_path):
     assert ("offer_average_check_by_count", "2", "1", 20, 0) in rows_of(run("loyalty", files, store))
     assert rows_of(run("run", "primary_store", store), "primary_store") == [("A",), ("B",)]
     assert rows_of(run("sql", store, "SELECT count(*) AS pairs FROM purchase_periods")) == [(3,)]
+    assert run("offer-marts", store, store).count() == 2
+    called = run("sql", store, "FROM offer_average_check_by_count(1, 3, 25, 16, 0.6)")
+    assert ("2", 30) in rows_of(called, "customer_id", "required_check_measure")
     assert run("merge-delivery", store, tmp_path / "marts").count() == 3
     assert rows_of(run("refresh-groups", tmp_path / "marts"), "margin_total") == [(8,), (Decimal("15.6"),)]
 
@@ -127,3 +130,5 @@ def test_from_school_files_through_reviews_to_reports(run, tmp_path, capsys, set
     assert rows_of(run("close-reviews", tmp_path / "imported", calls, tmp_path / "live"), "check_id") == [(9,), (10,)]
     assert rows_of(run("run", "check_success_rates", tmp_path / "live"), "total_checks") == [(10,)]
     assert rows_of(run("run", "frequent_leavers", tmp_path / "live")) == [("ada", 3)]
+    late = write_files(tmp_path / "late", {"xp.csv": "check,xp\n3,5\n"})
+    assert rows_of(run("merge-school", late, tmp_path / "live", "--delivery", "June"))[-1] == (2, "xp", "", "new", 1)
