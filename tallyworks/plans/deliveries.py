@@ -25,7 +25,7 @@ from tallyworks.sources import versions
 from tallyworks.sources.delimited import FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, read_with_origin
 from tallyworks.sources.files import Folder, decoded_path, list_files
 from tallyworks.sources.scratch import materialize, materialize_measured
-from tallyworks.sources.store import Store
+from tallyworks.sources.store import Commit, Store
 from tallyworks.sources.tables import no_rows
 from tallyworks.sources.versions import STRETCH
 
@@ -45,7 +45,7 @@ class Delivery(NamedTuple):
         files: Its rows for ``IMPORTED_FILES``.
         accepted: For every source, the new good records with their ``file`` and their ``turn`` from 1.
         counts: For every source, the number of those records.
-        rejected: The new records that break a rule, as rows for ``QUARANTINE``.
+        rejected: The new records that break a rule: their ``source, file, record, violations``.
     """
 
     name: str
@@ -54,6 +54,13 @@ class Delivery(NamedTuple):
     counts: dict[str, int]
     rejected: DataFrame
 
+    def note(self, commit: Commit, *refused: DataFrame) -> None:
+        """Store the files as read, and quarantine the rejected records with any that were ``refused`` later."""
+        rejected = union_all([self.rejected, *refused])
+        file_name = F.substring_index(decoded_path("file"), "/", -1).alias("file")
+        quarantined = rejected.select("source", file_name, "record", "violations", F.lit(self.name).alias("delivery"))
+        commit.append_all({QUARANTINE: quarantined, IMPORTED_FILES: self.files})
+
 
 def receive(store: Store, folder: str, with_ids: Collection[str], layout: Layout, name: str = "") -> Delivery | None:
     """The records in ``folder`` that the store has not read yet, or None if it knows every file as it is.
@@ -95,16 +102,10 @@ def receive(store: Store, folder: str, with_ids: Collection[str], layout: Layout
     new = lookup(placed, borders, STRETCH).where("place > last_known")
     offsets, counts = materialize_measured(_offsets(new), **_per_source(F.sum, "accepted"))
     accepted = {source: _accepted(SOURCES[source], staged.get(source), offsets) for source in SOURCES}
-    rejected = quarantined(new.where("fault.record IS NOT NULL").select("source", "file", "fault.*"), label)
+    rejected = new.where("fault.record IS NOT NULL").select("source", "file", "fault.*")
     return Delivery(label, read, accepted, {source: count or 0 for source, count in counts.items()}, rejected)
 
 
-def quarantined(records: DataFrame, delivery: str) -> DataFrame:
-    """Rows for ``QUARANTINE``, from records' ``source, file, record, violations``."""
-    file_name = F.substring_index(decoded_path("file"), "/", -1).alias("file")
-    return records.select("source", file_name, "record", "violations", F.lit(delivery).alias("delivery"))
-
-
 def _per_source(aggregate: Callable[[Column], Column], column: str) -> dict[str, Column]:
     return {source: aggregate(F.when(F.col("source") == source, F.col(column))) for source in SOURCES}
 

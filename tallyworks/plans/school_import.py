@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ordering import highest_id
-from tallyworks.plans.deliveries import IMPORTED_FILES, ORPHANS, QUARANTINE, Delivery, receive
+from tallyworks.plans.deliveries import ORPHANS, Delivery, receive
 from tallyworks.school import quality
 from tallyworks.school.records import SOURCES, Source
 from tallyworks.session import run_concurrently
@@ -28,15 +28,14 @@ def import_csv(
     of the others are numbered in the order of file path and line, after the source's highest id
     so far. To load a folder that equals an earlier one anew, give it a ``delivery`` name.
 
-    Records that break a rule go to ``QUARANTINE`` and take no id. Those that point nowhere do
-    load, and ``ORPHANS`` lists what is unmatched after the delivery.
+    Records that break a rule go to ``deliveries.QUARANTINE`` and take no id. Those that point nowhere
+    do load, and ``ORPHANS`` lists what is unmatched after the delivery.
     """
     if (received := receive(store, folder, with_ids, layout, delivery)) is None:
         return
     with store.commit() as commit:
         appends = [partial(_append, commit, source, received) for source in SOURCES.values()]
-        notes = partial(commit.append_all, {QUARANTINE: received.rejected, IMPORTED_FILES: received.files})
-        *appended, _ = run_concurrently(store.spark, [*appends, notes])
+        *appended, _ = run_concurrently(store.spark, [*appends, partial(received.note, commit)])
         added = dict(zip(SOURCES, appended, strict=True))
         earlier_orphans = store.read(ORPHANS) if ORPHANS in store else None
         commit.replace(ORPHANS, quality.orphans_after(commit.read, added.get, earlier_orphans))

@@ -15,7 +15,7 @@ from tallyworks.operators.joins import lookup, union_all, within_ranges_of
 from tallyworks.operators.ordering import highest_id, number_rows, with_new_ids
 from tallyworks.operators.quality import Rule, passes, violations
 from tallyworks.plans import ledger
-from tallyworks.plans.deliveries import IMPORTED_FILES, ORPHANS, QUARANTINE, Delivery, quarantined, receive
+from tallyworks.plans.deliveries import ORPHANS, Delivery, receive
 from tallyworks.plans.review_batches import CHECK_IDS, DECISIONS
 from tallyworks.school import points, quality
 from tallyworks.school.outcomes import check_outcomes
@@ -44,13 +44,16 @@ def merge_delivery(
     stored id, in the order of their delivered ids. Log, link and tracking records are numbered in file order.
     A log record follows its check, from whichever delivery, and a delivered Start moves no point.
 
-    ``QUARANTINE`` takes the records that break a rule, those that name a check which was not delivered, and
+    The quarantine takes the records that break a rule, those that name a check which was not delivered, and
     those whose nickname, title or check id came before. All of a delivery is published at once, or none of it.
     """
     if (received := receive(store, folder, with_ids, layout, delivery)) is None:
         return
     school = School(lambda table: store.read(table) if table in store else no_rows(store.spark, SCHOOL_SCHEMAS[table]))
     with store.commit() as commit:
+        if "task_checks" in store and not any(received.counts.values()):
+            received.note(commit)
+            return
         steps = [
             partial(_merge_checks_and_log, commit, school, received),
             *(partial(_merge_named, commit, school, received, SOURCES[name]) for name in ("peers", "tasks")),
@@ -58,8 +61,7 @@ def merge_delivery(
         ]
         merged = run_concurrently(store.spark, steps)
         added = School({table: rows for part in merged for table, rows in part.added.items()}.get)
-        refused = [quarantined(records, received.name) for part in merged for records in part.refused]
-        commit.append_all({QUARANTINE: union_all([received.rejected, *refused]), IMPORTED_FILES: received.files})
+        received.note(commit, *(records for part in merged for records in part.refused))
         earlier_orphans = store.read(ORPHANS) if ORPHANS in store else None
         commit.replace(ORPHANS, quality.orphans_after(School(commit.read).source, added.source, earlier_orphans))
         if ledger.BALANCES in store and received.counts["points"]:

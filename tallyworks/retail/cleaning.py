@@ -48,9 +48,14 @@ def typed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(f"{_CONVERSIONS.get(name, str)(name)} AS {name}" for name in columns))
 
 
+def well_formed(table: str, raw: DataFrame) -> DataFrame:
+    """Leave out malformed rows and type the others."""
+    return typed(raw.where(passes(format_rules(table))), RETAIL_SCHEMAS[table].names)
+
+
 def clean(table: str, raw: DataFrame) -> DataFrame:
-    """Leave out malformed rows, type the others and keep one copy of each resent receipt."""
-    rows = typed(raw.where(passes(format_rules(table))), RETAIL_SCHEMAS[table].names)
+    """The ``well_formed`` rows, with one copy of each resent receipt."""
+    rows = well_formed(table, raw)
     return rows.distinct() if table == "receipts" else rows
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.operators.joins import lookup, union_all, within_ranges_of
 from tallyworks.retail import customers, history, quality
 from tallyworks.retail.catalog import assortment
-from tallyworks.retail.cleaning import Retail, attribute_receipts, clean
+from tallyworks.retail.cleaning import Retail, attribute_receipts, clean, well_formed
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
@@ -39,14 +39,14 @@ def stream_customer_metrics(
 ) -> StreamingQuery:
     """Upsert ``CUSTOMER_METRICS`` from a feed of raw receipts, so that the table is current after every batch.
 
-    Spark's state store holds the receipts seen and each customer's totals, and a batch reads no stored table.
+    Spark's state store holds the ids seen and each customer's totals, and a batch reads no stored table.
     Those totals end at the analysis day, so a start with another analysis time reads the feed again from its
     first file. ``hot_cards`` are as ``Retail.hot_cards`` gives them.
     """
     runs_mark = f"{CUSTOMER_METRICS}/runs"
 
     def tables_of(raw: DataFrame) -> dict[str, DataFrame]:
-        purchases = attribute_receipts(clean("receipts", raw), cards, hot_cards or {})
+        purchases = attribute_receipts(well_formed("receipts", raw).dropDuplicates([*_RECEIPT]), cards, hot_cards or {})
         totals = customers.customer_totals(purchases.where(F.col("transaction_date") <= analysis_time.date()))
         metrics = customers.with_metrics(totals, analysis_time)
         return {CUSTOMER_METRICS: metrics, MALFORMED_RECEIPTS: quality.malformed_rows({"receipts": raw})}
@@ -72,9 +72,9 @@ def stream_purchase_history(
 ) -> StreamingQuery:
     """Upsert ``HISTORY`` from separate feeds of raw receipts and lines.
 
-    ``static`` supplies the cards, products and prices. A line is counted when it arrives if its
-    receipt is known by then. Otherwise it waits in ``EARLY_LINES`` and is counted in the one batch
-    in which that receipt is new.
+    ``static`` supplies the cards, products and prices, and says which cards are hot. A line is counted
+    when it arrives if its receipt is known by then. Otherwise it waits in ``EARLY_LINES`` and is counted
+    in the one batch in which that receipt is new.
     """
     feeds = {"receipts": receipts, "receipt_lines": lines}
     stocked = materialize(assortment(static))
