@@ -79,7 +79,8 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, that with the longer host, and then the first.
     Without one, ``rule`` is null and the address is allowed if its ``chance`` reaches ``min_chance``. The
     ``model`` is by default fitted on the addresses in ``pages`` that the rules decide. If those are not of
-    both kinds, every chance is one half.
+    both kinds, every chance is one half. Each address is tested against each rule, so label addresses by a
+    join instead if a list has thousands of entries, and give those to ``fit_url_model``.
 
     An address that is null or has no ``://`` has an empty host and path, and null is scored like the empty
     address. Addresses are scored whole at any length. Repeated rows are counted and returned as often as
