@@ -94,8 +94,11 @@ def receive(store: Store, folder: str, with_ids: Collection[str], layout: Layout
         versions.compare_with_ledger(files, numbered, ledger, label, may_be_resent=not name),
         files=F.count("*"),
         known=F.sum("known_records"),
+        resent=F.count_if(F.col("state") == versions.RESENT),
     )
     _log.info("read %(files)d files of %(folder)s; %(known)d of their records were known", seen | {"folder": folder})
+    if seen["resent"]:
+        _log.warning("%s repeats an earlier delivery and adds nothing; name the delivery to load it anew", folder)
 
     # Less a stretch's shift, the number of a file's known records is the last known place in that stretch.
     borders = shifts.join(read, ["source", "file"]).selectExpr(*STRETCH, "known_records - shift AS last_known")

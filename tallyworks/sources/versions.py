@@ -19,19 +19,21 @@ LEDGER_SCHEMA = """delivery string, source string, name string, state string, re
     digest long, file string, size long, modified long, reading long, folder_digests array<long>"""
 STRETCH = ("source", "file", "stretch")
 
-_NAME = ["source", "name"]
+_FILE, _NAME = ["source", "file"], ["source", "name"]
 _CONTENT = [*_NAME, "records", "digest"]
+# Digests are added up in blocks of this many records, each of which ends early where an earlier version did.
+_BLOCK_RECORDS = 1 << 16
 
 
 def files_to_examine(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The listed files, but for those that the ledger has at the same address with the same size and time."""
-    return listing.join(ledger, ["source", "file", "size", "modified"], "anti")
+    return listing.join(ledger, [*_FILE, "size", "modified"], "anti")
 
 
 def number_records(records: DataFrame) -> DataFrame:
     """Per stretch, the ``shift`` from its records' consecutive ``place`` to their numbers in the file."""
     stretches = records.groupBy(*STRETCH).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-    last_number = F.sum("size").over(Window.partitionBy("source", "file").orderBy("stretch"))
+    last_number = F.sum("size").over(Window.partitionBy(*_FILE).orderBy("stretch"))
     return materialize(stretches.select(*STRETCH, (last_number - F.col("last_place")).alias("shift")))
 
 
@@ -40,27 +42,17 @@ def compare_with_ledger(
 ) -> DataFrame:
     """The ledger's rows for some listed ``files``, given the ``number`` and ``record_hash`` of all their ``records``.
 
-    A file is unchanged if it equals any earlier version, and has grown if it starts with the latest one.
+    A file is unchanged if it equals any earlier version, and has grown if it starts with a whole one.
     Otherwise all its records count as new. If the files ``may_be_resent``, and together are just what was
     read at once before or made up a whole delivery, wherever that was, none of their records is new.
     """
     versions = ledger.where(F.col("delivery") == delivery)
     latest = top_rows(versions, _NAME, [F.desc("reading")])
-    files = files.join(latest.select(*_NAME, F.struct("records", "digest").alias("latest")), _NAME, "left")
-    term = F.xxhash64("number", "record_hash")
-    digests = (
-        lookup(records, files.select("source", "file", "latest"), ["source", "file"])
-        .groupBy("source", "file")
-        .agg(
-            F.count("*").alias("records"),
-            F.bit_xor(term).alias("digest"),
-            F.bit_xor(F.when(F.col("number") <= F.col("latest.records"), term)).alias("start_digest"),
-        )
-    )
+    earlier = files.select(*_NAME, "file").join(versions.select(*_CONTENT).distinct(), _NAME).drop("name")
     read = materialize(
-        files.join(digests, ["source", "file"], "left")
-        .fillna(0, ["records", "digest", "start_digest"])
-        .join(versions.select(*_CONTENT, F.lit(True).alias("is_known")).distinct(), _CONTENT, "left")
+        files.join(_digests(records, earlier), _FILE, "left")
+        .join(latest.selectExpr(*_NAME, "records AS last_records"), _NAME, "left")
+        .fillna(0, ["records", "digest", "known_records"])
     )
 
     in_delivery = union_all([read.withColumn("is_read", F.lit(True)), latest.join(read, _NAME, "anti")])
@@ -69,19 +61,40 @@ def compare_with_ledger(
     folder_digests = list(in_delivery.agg(*combined).first())
     is_resent = may_be_resent and not ledger.where(F.array_contains("folder_digests", folder_digests[0])).isEmpty()
     state = (
-        F.when(F.col("is_known"), UNCHANGED)
+        F.when(F.expr("last_records IS NOT NULL AND known_records = records"), UNCHANGED)
         .when(F.lit(is_resent), RESENT)
-        .when(F.isnull("latest"), NEW)
-        .when(F.expr("records > latest.records AND start_digest = latest.digest"), GROWN)
+        .when(F.isnull("last_records"), NEW)
+        .when(F.expr("known_records > 0 OR last_records = 0"), GROWN)
         .otherwise(REWRITTEN)
     )
-    known = F.when(state.isin(UNCHANGED, RESENT), F.col("records")).when(state == GROWN, F.col("latest.records"))
     return read.withColumns(
         {
             "delivery": F.lit(delivery),
             "state": state,
-            "known_records": F.zeroifnull(known),
+            "known_records": F.col("records" if is_resent else "known_records"),
             "reading": F.lit(highest_id(ledger, "reading") + 1).cast("long"),
             "folder_digests": F.lit(folder_digests).cast("array<long>"),
         }
     ).select(*ledger.columns)
+
+
+def _digests(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each file's ``records`` and ``digest``, and its ``known_records``: the most that are an ``earlier`` version."""
+    block = [*_FILE, "block"]
+    cuts = earlier.withColumn("block", F.expr(f"records div {_BLOCK_RECORDS}")).groupBy(*block)
+    cuts = cuts.agg(F.collect_set("records").alias("cuts"))
+    pieces = (
+        lookup(records.withColumn("block", F.expr(f"number div {_BLOCK_RECORDS}")), cuts, block, "left")
+        .groupBy(*block, F.expr("size(filter(cuts, cut -> cut < number))"))
+        .agg(F.max("number").alias("records"), F.bit_xor(F.xxhash64("number", "record_hash")).alias("piece"))
+    )
+    starts = pieces.withColumn("digest", F.bit_xor("piece").over(Window.partitionBy(*_FILE).orderBy("records")))
+    return (
+        starts.join(earlier.withColumn("known", F.col("records")), [*_FILE, "records", "digest"], "left")
+        .groupBy(*_FILE)
+        .agg(
+            F.max("records").alias("records"),
+            F.max_by("digest", "records").alias("digest"),
+            F.max("known").alias("known_records"),
+        )
+    )

@@ -11,7 +11,7 @@ from tallyworks.plans import deliveries, school_export
 from tallyworks.plans.school_export import export_csv, read_export
 from tallyworks.plans.school_import import import_csv
 from tallyworks.school.records import SOURCES, TABLES, School
-from tallyworks.sources import publishing
+from tallyworks.sources import publishing, versions
 from tallyworks.sources.delimited import CSV
 from tallyworks.sources.files import Folder
 from tallyworks.sources.store import Store
@@ -84,11 +84,13 @@ def test_a_file_is_known_by_its_records_in_order_and_not_by_its_time(spark, tmp_
     os.utime(tmp_path / "d1/xp/a", (10**9, 10**9))
     assert load("d1", {"xp/b": other.replace("\n", "\r\n")}) == ([], {"a": "unchanged", "b": "unchanged"})
     assert load("d1", {"xp/a": one + "2,0\nworse,0\n5,0\n"}) == ([2, 5], {"a": "grown"})
+    assert load("d1", {"xp/a": one}) == ([], {"a": "unchanged"})
+    assert load("d1", {"xp/a": one + '2,0\nworse,0\n5,0\n7,0\n"wor\nst",0'}) == ([7], {"a": "grown"})
     assert load("d1", {"xp/b": "check,xp\n4,0\n3,0\n"}) == ([4, 3], {"b": "rewritten"})
     assert load("d2", {"xp/b": other}) == ([3, 4], {"b": "new"})
     assert load("d3", {"xp/a": one, "xp/b": other}) == ([], {"a": "resent", "b": "resent"})
     assert load("d3", {"xp/b": other + "6,0"}) == ([6], {"b": "grown"})
-    assert Store(spark, f"{tmp_path}/store").read(deliveries.QUARANTINE).count() == 2
+    assert Store(spark, f"{tmp_path}/store").read(deliveries.QUARANTINE).count() == 3
 
 
 def test_new_files_in_a_known_folder_load_and_a_copy_elsewhere_does_not(spark, tmp_path):
@@ -150,7 +152,8 @@ def test_a_file_that_many_tasks_read_is_still_numbered_in_line_order(spark, tmp_
     assert rows_of(store.read("xp")) == [(i, i, 0) for i in range(1, 2001)]
 
 
-def test_a_growing_file_with_quoted_line_breaks_is_numbered_in_record_order(spark, tmp_path):
+def test_a_growing_file_with_quoted_line_breaks_is_numbered_in_record_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_BLOCK_RECORDS", 64)
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1024"})
     friends = [(number, str(number), "many\nlines\n" * (number % 4) + "end") for number in range(1, 901)]
     for size in (500, 900):
