@@ -83,9 +83,9 @@ def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     A row is known by its id, source and text, any of which may be null. Of rows that agree in all three,
     the same one stands for all on every run. Texts are never cut, and no rows give no rows.
     """
-    times = mix.groupBy(F.struct("doc_id", "fingerprint").alias("document")).agg(F.sum("times").alias("times"))
-    rows = docs.select(F.struct("doc_id", _fingerprint()).alias("document"), F.struct("*").alias("row"))
-    taken = one_row_each(rows.join(times.where("times > 0"), "document"), ["document"])
+    id_hash, keys = F.xxhash64("doc_id").alias("id_hash"), ["id_hash", "fingerprint"]
+    times = mix.groupBy(id_hash, "fingerprint").agg(F.sum("times").alias("times")).where("times > 0")
+    taken = one_row_each(docs.select(id_hash, _fingerprint(), F.struct("*").alias("row")).join(times, keys), keys)
     return taken.select(F.inline(F.array_repeat("row", F.col("times").cast("int"))))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
 from tallyworks.llm.mixing import mix_sources, repeat_documents
+from tallyworks.sources.scratch import materialize
 from tests.llm.support import run_corpus_sql, with_clashing_columns, words_of
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -86,6 +87,11 @@ def test_rows_that_share_an_id_keep_their_own_texts(spark):
     assert rows_of(repeated) == rows_of(docs.union(docs))
 
 
+def test_repeating_shuffles_the_texts_and_their_counts_once_each(scattered, small_tables):
+    docs = queries.read_table(scattered, small_tables, "documents")
+    assert physical_plan(repeat_documents(docs, materialize(mix_sources(docs, (1,))))).count("Exchange") == 2
+
+
 def test_quality_weights_the_fractional_epoch_of_a_source_in_many_slices(scattered):
     docs = scattered.range(30_000).selectExpr("id AS doc_id", "'hot' AS source", "'w' AS text", "id % 3 AS grade")
     mix = mix_sources(docs, {"hot": 1}, budget_share=0.05, quality=F.col("grade") ** 2)
