@@ -108,14 +108,14 @@ def _score(spark: SparkSession, args: Namespace, config: Configuration) -> DataF
 def _import_school(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
     """Append a delivery of the school's CSV files to a store, and list what points nowhere."""
     store = Store(spark, args.store)
-    school_import.import_csv(store, args.files, args.with_ids, config.school_files, args.delivery)
+    school_import.import_csv(store, args.files, args.with_ids, config.school_files, args.delivery, args.corrected)
     return store.read(deliveries.ORPHANS)
 
 
 def _merge_school(spark: SparkSession, args: Namespace, config: Configuration) -> DataFrame:
     """Merge a delivery of CSV files into a school that is in use, and say what became of every file so far."""
     store = Store(spark, args.store)
-    school_merge.merge_delivery(store, args.files, args.with_ids, config.school_files, args.delivery)
+    school_merge.merge_delivery(store, args.files, args.with_ids, config.school_files, args.delivery, args.corrected)
     files = store.read(deliveries.IMPORTED_FILES)
     return files.selectExpr("reading", "source", "name", "state", "records - known_records AS new_records")
 
@@ -193,6 +193,7 @@ def _parser() -> ArgumentParser:
     merging = add("merge-school", _merge_school, "files", "store")
     for command in (importing, merging):
         command.add_argument("--delivery", default="", metavar="NAME", help="what it is known by (default: its folder)")
+        command.add_argument("--corrected", action="store_true", help="add only what this delivery lacked before")
     for command, default in (
         (importing, ["checks"]),
         (merging, ["checks"]),

@@ -6,7 +6,7 @@ neither sorted nor shuffled.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from tallyworks.plans.school_export import refuse_unfinished_export
 from tallyworks.school import quality
 from tallyworks.school.records import SOURCES, Source
 from tallyworks.session import run_concurrently
-from tallyworks.sources import versions
+from tallyworks.sources import corrections, versions
 from tallyworks.sources.delimited import FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, read_with_origin
 from tallyworks.sources.files import Folder, decoded_path, list_files
 from tallyworks.sources.scratch import materialize, materialize_measured
@@ -33,6 +33,8 @@ QUARANTINE = "rejected_records"
 ORPHANS = "orphans"
 # A row for each version of a file that was read, with its state and how many of its records were new.
 IMPORTED_FILES = "imported_files"
+# A hash of each record that a delivery has brought, good or bad, for a later correction to be compared with.
+FINGERPRINTS = "record_fingerprints"
 
 _log = logging.getLogger(__name__)
 
@@ -46,6 +48,7 @@ class Delivery(NamedTuple):
         accepted: For every source, the new good records with their ``file`` and their ``turn`` from 1.
         counts: For every source, the number of those records.
         rejected: The new records that break a rule: their ``source, file, record, violations``.
+        fingerprints: Its rows for ``FINGERPRINTS``.
     """
 
     name: str
@@ -53,22 +56,29 @@ class Delivery(NamedTuple):
     accepted: dict[str, DataFrame]
     counts: dict[str, int]
     rejected: DataFrame
+    fingerprints: DataFrame
 
     def note(self, commit: Commit, *refused: DataFrame) -> None:
         """Store the files as read, and quarantine the rejected records with any that were ``refused`` later."""
         rejected = union_all([self.rejected, *refused])
         file_name = F.substring_index(decoded_path("file"), "/", -1).alias("file")
         quarantined = rejected.select("source", file_name, "record", "violations", F.lit(self.name).alias("delivery"))
-        commit.append_all({QUARANTINE: quarantined, IMPORTED_FILES: self.files})
+        commit.append_all({QUARANTINE: quarantined, IMPORTED_FILES: self.files, FINGERPRINTS: self.fingerprints})
 
 
-def receive(store: Store, folder: str, with_ids: Collection[str], layout: Layout, name: str = "") -> Delivery | None:
+def receive(
+    store: Store, folder: str, with_ids: Collection[str], layout: Layout, name: str = "", corrected: bool = False
+) -> Delivery | None:
     """The records in ``folder`` that the store has not read yet, or None if it knows every file as it is.
 
     Within a delivery, a file that was touched or uploaded again adds nothing, one that grew adds its further
     records, and one with other content adds all of them. Equal records in another delivery are new. But a
     folder without a ``name`` that holds just what an earlier one held is taken for that one, sent again.
     A file must be complete, up to the end of a record, whenever this runs.
+
+    If the delivery is ``corrected``, each source in the folder is one that was read before, in full and with
+    any edits. It adds just the records that it now has more often, even if others moved between its files.
+    Stored records that it no longer has stay stored, and their number is logged.
     """
     spark, label = store.spark, name or Folder(store.spark, folder).uri()
     refuse_unfinished_export(spark, folder)
@@ -76,8 +86,11 @@ def receive(store: Store, folder: str, with_ids: Collection[str], layout: Layout
     if not paths:
         raise FileNotFoundError(f"{folder} holds none of the sources {', '.join(SOURCES)}")
     ledger = store.read(IMPORTED_FILES) if IMPORTED_FILES in store else no_rows(spark, versions.LEDGER_SCHEMA)
+    if corrected and (FINGERPRINTS not in store or ledger.where(F.col("delivery") == label).isEmpty()):
+        raise ValueError(f"{store.root} has no delivery {label} to correct")
     listing = union_all(list_files(spark, path).withColumn("source", F.lit(source)) for source, path in paths.items())
-    files, oldest = materialize_measured(versions.files_to_examine(listing, ledger), **_per_source(F.min, "modified"))
+    examined = listing if corrected else versions.files_to_examine(listing, ledger)
+    files, oldest = materialize_measured(examined, **_per_source(F.min, "modified"))
     if not (changed := [source for source in SOURCES if oldest[source] is not None]):
         return None
 
@@ -87,26 +100,60 @@ def receive(store: Store, folder: str, with_ids: Collection[str], layout: Layout
         return _stage(source, read_with_origin(spark, paths[source.name], columns, layout, is_recent))
 
     staged = dict(zip(changed, run_concurrently(spark, [partial(stage, SOURCES[s]) for s in changed]), strict=True))
-    placed = union_all(rows.select(*STRETCH, "place", "record_hash", "position", "fault") for rows in staged.values())
+    placed = _placed(staged)
     shifts = versions.number_records(placed)
     numbered = lookup(placed, shifts, STRETCH).withColumn("number", F.expr("place + shift"))
     read, seen = materialize_measured(
-        versions.compare_with_ledger(files, numbered, ledger, label, may_be_resent=not name),
+        versions.compare_with_ledger(files, numbered, ledger, label, may_be_resent=not (name or corrected)),
         files=F.count("*"),
-        known=F.sum("known_records"),
         resent=F.count_if(F.col("state") == versions.RESENT),
     )
-    _log.info("read %(files)d files of %(folder)s; %(known)d of their records were known", seen | {"folder": folder})
     if seen["resent"]:
         _log.warning("%s repeats an earlier delivery and adds nothing; name the delivery to load it anew", folder)
 
     # Less a stretch's shift, the number of a file's known records is the last known place in that stretch.
-    borders = shifts.join(read, ["source", "file"]).selectExpr(*STRETCH, "known_records - shift AS last_known")
-    new = lookup(placed, borders, STRETCH).where("place > last_known")
+    known, own = (0, 0) if corrected else ("known_records", "own_records")
+    borders = shifts.join(read, ["source", "file"])
+    borders = borders.selectExpr(*STRETCH, f"{known} - shift AS last_known", f"{own} - shift AS last_own")
+    if corrected:
+        read, staged = _without_known_copies(store, label, read, staged)
+    bordered = lookup(_placed(staged), borders, STRETCH)
+    new = bordered.where("place > last_known")
     offsets, counts = materialize_measured(_offsets(new), **_per_source(F.sum, "accepted"))
-    accepted = {source: _accepted(SOURCES[source], staged.get(source), offsets) for source in SOURCES}
-    rejected = new.where("fault.record IS NOT NULL").select("source", "file", "fault.*")
-    return Delivery(label, read, accepted, {source: count or 0 for source, count in counts.items()}, rejected)
+    counts = {source: count or 0 for source, count in counts.items()}
+    _log.info("read %d files of %s, with %d new good records", seen["files"], folder, sum(counts.values()))
+    return Delivery(
+        name=label,
+        files=read.select(*ledger.columns),
+        accepted={source: _accepted(SOURCES[source], staged.get(source), offsets) for source in SOURCES},
+        counts=counts,
+        rejected=new.where("fault.record IS NOT NULL").select("source", "file", "fault.*"),
+        fingerprints=bordered.where("place > last_own").select(
+            F.lit(label).alias("delivery"), "source", "record_hash", F.isnotnull("position").alias("is_good")
+        ),
+    )
+
+
+def _placed(staged: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(rows.select(*STRETCH, "place", "record_hash", "position", "fault") for rows in staged.values())
+
+
+def _without_known_copies(
+    store: Store, delivery: str, files: DataFrame, staged: Mapping[str, DataFrame]
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The ledger's rows for corrected ``files``, and their new records alone, in consecutive positions again."""
+    earlier = store.read(FINGERPRINTS).where((F.col("delivery") == delivery) & F.col("source").isin(*staged))
+    matches, seen = materialize_measured(corrections.match_copies(_placed(staged), earlier), missing=F.sum("missing"))
+    if seen["missing"]:
+        _log.warning("%d good records of %s are not in its correction, but stay stored", seen["missing"], delivery)
+    good_so_far = F.count("position").over(Window.partitionBy(*STRETCH).orderBy("place"))
+
+    def restage(records: DataFrame) -> DataFrame:
+        new = corrections.unknown_copies(records, matches)
+        return materialize(new.withColumn("position", F.when(F.isnotnull("position"), good_so_far)))
+
+    restaged = run_concurrently(store.spark, [partial(restage, records) for records in staged.values()])
+    return corrections.with_known_records(files, matches), dict(zip(staged, restaged, strict=True))
 
 
 def _per_source(aggregate: Callable[[Column], Column], column: str) -> dict[str, Column]:

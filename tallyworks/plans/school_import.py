@@ -21,17 +21,19 @@ def import_csv(
     with_ids: Collection[str] = ("checks",),
     layout: Layout = CSV,
     delivery: str = "",
+    corrected: bool = False,
 ) -> None:
     """Import the records in ``folder`` that the store does not have yet; see ``deliveries.receive``.
 
     Any source may be absent. Files of the sources ``with_ids`` start with the id column. Records
     of the others are numbered in the order of file path and line, after the source's highest id
-    so far. To load a folder that equals an earlier one anew, give it a ``delivery`` name.
+    so far. To load a folder that equals an earlier one anew, give it a ``delivery`` name. To load
+    only what was mended or inserted in a delivery that was read before, say that it is ``corrected``.
 
     Records that break a rule go to ``deliveries.QUARANTINE`` and take no id. Those that point nowhere
     do load, and ``ORPHANS`` lists what is unmatched after the delivery.
     """
-    if (received := receive(store, folder, with_ids, layout, delivery)) is None:
+    if (received := receive(store, folder, with_ids, layout, delivery, corrected)) is None:
         return
     with store.commit() as commit:
         appends = [partial(_append, commit, source, received) for source in SOURCES.values()]

@@ -36,7 +36,12 @@ class _Merged(NamedTuple):
 
 
 def merge_delivery(
-    store: Store, folder: str, with_ids: Collection[str] = ("checks",), layout: Layout = CSV, delivery: str = ""
+    store: Store,
+    folder: str,
+    with_ids: Collection[str] = ("checks",),
+    layout: Layout = CSV,
+    delivery: str = "",
+    corrected: bool = False,
 ) -> None:
     """Add the records in ``folder`` that are new (see ``deliveries.receive``) to the store's school, or start one.
 
@@ -47,7 +52,7 @@ def merge_delivery(
     The quarantine takes the records that break a rule, those that name a check which was not delivered, and
     those whose nickname, title or check id came before. All of a delivery is published at once, or none of it.
     """
-    if (received := receive(store, folder, with_ids, layout, delivery)) is None:
+    if (received := receive(store, folder, with_ids, layout, delivery, corrected)) is None:
         return
     school = School(lambda table: store.read(table) if table in store else no_rows(store.spark, SCHOOL_SCHEMAS[table]))
     with store.commit() as commit:

@@ -45,6 +45,7 @@ def compare_with_ledger(
     A file is unchanged if it equals any earlier version, and has grown if it starts with a whole one.
     Otherwise all its records count as new. If the files ``may_be_resent``, and together are just what was
     read at once before or made up a whole delivery, wherever that was, none of their records is new.
+    A further column, ``own_records``, counts only the records that are known from this same delivery.
     """
     versions = ledger.where(F.col("delivery") == delivery)
     latest = top_rows(versions, _NAME, [F.desc("reading")])
@@ -72,10 +73,11 @@ def compare_with_ledger(
             "delivery": F.lit(delivery),
             "state": state,
             "known_records": F.col("records" if is_resent else "known_records"),
+            "own_records": F.col("known_records"),
             "reading": F.lit(highest_id(ledger, "reading") + 1).cast("long"),
             "folder_digests": F.lit(folder_digests).cast("array<long>"),
         }
-    ).select(*ledger.columns)
+    ).select(*ledger.columns, "own_records")
 
 
 def _digests(records: DataFrame, earlier: DataFrame) -> DataFrame:
