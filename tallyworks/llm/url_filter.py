@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.character_model import CharacterModel, MarkovSettings, fit_class_models, spell
 from tallyworks.llm.columns import lower_ascii, uniform
 from tallyworks.llm.tasks import text_chunks, whole_text
+from tallyworks.llm.url_lists import with_longest_rule
 
 ALLOW, BLOCK = "allow", "block"
 # This share of the labelled addresses is kept from the models, to calibrate them on.
@@ -69,7 +70,7 @@ class UrlModel(NamedTuple):
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     model: UrlModel | None = None,
     min_chance: float = 0.5,
     keep: Sequence[str] = ("page_id",),
@@ -79,15 +80,20 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, that with the longer host, and then the first.
     Without one, ``rule`` is null and the address is allowed if its ``chance`` reaches ``min_chance``. The
     ``model`` is by default fitted on the addresses in ``pages`` that the rules decide. If those are not of
-    both kinds, every chance is one half. Each address is tested against each rule, so label addresses by a
-    join instead if a list has thousands of entries, and give those to ``fit_url_model``.
+    both kinds, every chance is one half.
+
+    A sequence of rules is tested against each address without a shuffle. Give a long list as a table of
+    ``verdict, host, path`` instead, which is joined (see ``url_lists``); where it contradicts itself, it blocks.
 
     An address that is null or has no ``://`` has an empty host and path, and null is scored like the empty
     address. Addresses are scored whole at any length. Repeated rows are counted and returned as often as
     they occur. Other columns are ignored, and no rows give no rows.
     """
     ruled = pages.select(F.struct(*keep).alias("kept"), "url", *_host_and_path())
-    ruled = ruled.withColumn("fitting", _longest_rule(rules))
+    if isinstance(rules, DataFrame):
+        ruled = with_longest_rule(ruled, rules, (ALLOW, BLOCK))
+    else:
+        ruled = ruled.withColumn("fitting", _longest_rule(rules))
     if model is None:
         model = fit_url_model(ruled.select("url", (F.col("fitting.verdict") == ALLOW).alias("accepted")))
     chance = model.chance(F.col("log_ratio"))

@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import astuple
 from random import Random
+from unittest.mock import ANY
 
 import pyarrow as pa
 import pytest
@@ -112,6 +114,47 @@ def test_without_examples_of_both_kinds_the_rest_is_allowed(spark):
     assert rows_of(judge_urls(pages(spark, []), URL_RULES)) == []
 
 
+def rule_table(spark, rules):
+    return frame(spark, "verdict string, host string, path string", rules).selectExpr("*", "1 domain", "1 prefix")
+
+
+def test_a_table_of_rules_decides_like_a_sequence(scattered):
+    dice = Random(3)
+
+    def host(labels):
+        return ".".join(dice.choices(["a", "b", "ab", "é", ""], k=dice.randint(1, labels)))
+
+    def path(length):
+        return "/" + "".join(dice.choices("x/😀", k=dice.randrange(length)))
+
+    places = sorted({(host(3), path(4)) for _ in range(40)} | {("b", "")})
+    rules = [UrlRule(dice.choice([ALLOW, BLOCK]), *place) for place in places]
+    urls = [f"http://{host(5)}{path(6)}" for _ in range(400)]
+    urls += [None, "", "http://B", *urls[:9], f"http://{'a.' * 50_000}b{'/x' * 50_000}"]
+    joined = judge_urls(pages(scattered, urls), rule_table(scattered, map(astuple, rules))).collect()
+    assert_same_rows(joined, judge_urls(pages(scattered, urls), rules).collect())
+    assert len({row.rule for row in joined}) > 10
+
+
+def test_a_list_with_many_rules_for_one_host_is_not_multiplied_by_its_addresses(scattered):
+    ids = scattered.range(150_000).selectExpr("id AS page_id", "if(id % 3 = 0, 'hub', 's' || id) || '.example' AS host")
+    rules = ids.selectExpr("if(page_id % 2 = 0, 'allow', 'block') AS verdict", "host", "'/' || page_id || '/' AS path")
+    urls = ids.selectExpr("page_id", "'https://www.' || host || '/' || page_id || '/index' AS url")
+    right = "verdict = if(page_id % 2 = 0, 'allow', 'block') AND endswith(rule, '.example/' || page_id || '/')"
+    assert judge_urls(urls, rules).where(right).count() == 150_000
+
+
+def test_odd_rows_in_a_table_of_rules(spark):
+    rules = [(ALLOW, "Example.ORG", None), (BLOCK, "example.org", "/"), (BLOCK, None, "/"), *[(ALLOW, "net", "")] * 2]
+    urls = pages(spark, ["http://example.org/a", "http://example.net", "http:///"])
+    judged = judge_urls(urls, rule_table(spark, rules))
+    assert rows_of(judged, "rule", "verdict") == [("example.org/", BLOCK), ("net", ALLOW), (None, ANY)]
+    assert rows_of(judge_urls(urls, rule_table(spark, [])), "rule", "verdict") == [(None, ALLOW)] * 3
+    assert rows_of(judge_urls(pages(spark, []), rule_table(spark, rules))) == []
+    with pytest.raises(ValueError, match="2 rules"):
+        judge_urls(urls, rule_table(spark, [("deny", "org", "/"), (None, "net", "/"), (ALLOW, "net", "/")]))
+
+
 def test_the_sample_pages_are_ruled_as_in_sql(spark, medium_tables):
     judged = url_verdicts(spark, medium_tables)
     ruled = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict)")
