@@ -22,6 +22,7 @@ class SchoolSettings:
         report_day: The one day that the daily attendance reports cover, or None for all days.
         long_absence: The seconds beyond which an absence from campus is long.
         most_befriended: The length of the list of peers with the most friends.
+        award_hold_hours: How long after its arrival an award's decision may still change.
     """
 
     completed_block: str = "DO"
@@ -37,6 +38,7 @@ class SchoolSettings:
     report_day: date | None = None
     long_absence: int = 3600
     most_befriended: int = 10
+    award_hold_hours: int = 7 * 24
 
 
 STANDARD = SchoolSettings()

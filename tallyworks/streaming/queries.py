@@ -5,6 +5,8 @@ It works off the files that it has not seen yet and returns its stored result. G
 such as ``"1 minute"``, it keeps looking for new files until it is stopped.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.awards import judged_awards
@@ -14,8 +16,9 @@ from tallyworks.retail.customers import METRIC_COLUMNS
 from tallyworks.retail.history import HISTORY_COLUMNS
 from tallyworks.retail.settings import STANDARD, RetailSettings
 from tallyworks.school.records import School
+from tallyworks.school.settings import SchoolSettings
 from tallyworks.sources.store import Store
-from tallyworks.streaming import retail, school, standing
+from tallyworks.streaming import retail, school, settlement, standing
 from tallyworks.streaming.feeds import read_feed
 
 
@@ -72,6 +75,21 @@ def stream_peer_standing(
     return standing.current_standings(store, static)
 
 
+def stream_award_settlement(
+    spark: SparkSession,
+    folder: str,
+    settings: SchoolSettings = SchoolSettings(),
+    store: Store | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Every experience award's decision, which follows late checks and verdicts for a while and is then final."""
+    store, static = store or Store.for_run(spark, "settled-awards"), School.open(spark, folder)
+    checks, log = _feed(spark, folder, "task_checks"), _feed(spark, folder, "check_log")
+    hold = timedelta(hours=settings.award_hold_hours)
+    settlement.stream_award_settlement(checks, log, static, store, hold, every).awaitTermination()
+    return store.read(settlement.DECISIONS).drop("deadline")
+
+
 def stream_review_matching(
     spark: SparkSession, folder: str, store: Store | None = None, every: str | None = None
 ) -> DataFrame:

@@ -1,24 +1,23 @@
 """Keeping every peer's points and vetted experience current while checks and their log arrive in any order.
 
-Spark's state store keeps a few counts per check, fed by both feeds. They say whether the check is listed,
-has passed its review and has failed its test, which is all that its Starts and awards are judged by. Each
-of the three turns true at most once. Only then are the check's earlier Starts and awards read again: what
-they counted for before is taken back, and what they count for now is added.
+A check's outcome changes at most three times (see ``check_facts``). Only then are its earlier Starts and awards
+read again: what they counted for before is taken back, and what they count for now is added.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.plans import ledger
 from tallyworks.school import experience, points
-from tallyworks.school.outcomes import PENDING
 from tallyworks.school.points import PAIR
-from tallyworks.school.records import FAILURE, START, SUCCESS, School
+from tallyworks.school.records import School
 from tallyworks.session import run_concurrently
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
+from tallyworks.streaming import check_facts
+from tallyworks.streaming.check_facts import ATTEMPT
 from tallyworks.streaming.feeds import apply_feed
 
 STANDINGS = "standings"
@@ -31,9 +30,6 @@ ACCEPTED_AMOUNTS = "accepted_amounts"
 FIGURES = ("points_earned", "points_paid", "accepted_awards", "rejected_awards", "xp")
 
 _JOB = "peer_standing"
-_FACTS = ("listed", "passed", "failed")
-_ENTRY_KINDS = ("start", "award")
-_ATTEMPT = ["peer", "task"]
 
 
 def stream_peer_standing(
@@ -51,9 +47,8 @@ def stream_peer_standing(
         commit.replace(STANDINGS, _sum_by_peer(union_all([school.peers, _by_side(opening)])), ["peer"])
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        arrived = batch.where("kind IS NOT NULL")
-        touched = materialize(_before_and_after(batch.where("kind IS NULL"), arrived, school))
-        judged = materialize(_judge(commit, arrived, touched))
+        touched = materialize(check_facts.touched_checks(batch, school))
+        judged = materialize(_judge(commit, check_facts.entries(batch), touched))
         awards = judged.where("kind = 'award'")
         decisions = awards.where("sign > 0").selectExpr(
             "log_id", "check_id", "xp_amount", "reason IS NULL AS accepted", "reason"
@@ -73,10 +68,8 @@ def stream_peer_standing(
         commit.accumulate(STANDINGS, changes, ["peer"], _sum_by_peer, span="peer")
 
     store.apply_once(STANDINGS, open_standings)
-    events = _events(checks, ledger.without_credited(log, school, store))
-    attempt = (F.max(column).alias(column) for column in _ATTEMPT)
-    states = events.dropna(subset="check_id").groupBy("check_id").agg(*attempt, *_counts())
-    return apply_feed(union_all([events, states]), store, _JOB, apply_batch, every, keeps_state=True)
+    feed = check_facts.follow_checks(checks, ledger.without_credited(log, school, store))
+    return apply_feed(feed, store, _JOB, apply_batch, every, keeps_state=True)
 
 
 def current_standings(store: Store, school: School) -> DataFrame:
@@ -84,48 +77,8 @@ def current_standings(store: Store, school: School) -> DataFrame:
     return school.peers.select("peer").join(store.read(STANDINGS), "peer", "left").fillna(0)
 
 
-def _events(checks: DataFrame, log: DataFrame) -> DataFrame:
-    """The rows of both feeds that matter, each with its ``kind``: a fact about its check, or an entry to judge."""
-    stage, status = F.col("stage"), F.col("status")
-    kind = (
-        F.when(stage == "xp", "award")
-        .when((stage == "p2p") & (status == START) & F.isnotnull("checking_peer"), "start")
-        .when((stage == "p2p") & (status == SUCCESS), "passed")
-        .when((stage == "auto") & (status == FAILURE), "failed")
-    )
-    logged = log.select("check_id", "log_id", "checking_peer", "xp_amount", kind.alias("kind")).dropna(subset="kind")
-    return union_all([checks.selectExpr("check_id", *_ATTEMPT, "'listed' AS kind"), logged])
-
-
-def _counts(prefix: str = "") -> list[Column]:
-    """The number of a check's rows of each fact, and of its entries."""
-    kinds = {fact: [fact] for fact in _FACTS} | {"entries": list(_ENTRY_KINDS)}
-    return [F.count_if(F.col("kind").isin(counted)).alias(prefix + name) for name, counted in kinds.items()]
-
-
-def _before_and_after(states: DataFrame, arrived: DataFrame, school: School) -> DataFrame:
-    """Each touched check's outcome ``before`` and ``after`` the batch, and whether it has earlier entries to redo."""
-
-    def outcome(listed: Column, passed: Column, failed: Column) -> Column:
-        return F.when(listed > 0, F.when(failed > 0, FAILURE).when(passed > 0, SUCCESS).otherwise(PENDING))
-
-    before = outcome(*(F.col(fact) - F.col(f"new_{fact}") for fact in _FACTS))
-    after = outcome(*map(F.col, _FACTS))
-    counted = states.join(arrived.groupBy("check_id").agg(*_counts("new_")), "check_id")
-    return lookup(counted, school.tasks, ["task"], "left").select(
-        "check_id",
-        *_ATTEMPT,
-        "max_xp",
-        before.alias("before"),
-        after.alias("after"),
-        (~before.eqNullSafe(after) & F.expr("entries > new_entries")).alias("is_redone"),
-    )
-
-
-def _judge(commit: Commit, arrived: DataFrame, touched: DataFrame) -> DataFrame:
+def _judge(commit: Commit, entries: DataFrame, touched: DataFrame) -> DataFrame:
     """The new and the redone entries as they now count (``sign`` 1), and the latter as they did before (-1)."""
-    entries = arrived.where(F.col("kind").isin(*_ENTRY_KINDS))
-    entries = entries.select("check_id", "log_id", "kind", "checking_peer", "xp_amount").distinct()
     signed = [commit.append_unseen(ENTRIES, entries, ["log_id"], span="log_id").withColumn("sign", F.lit(1))]
     if ENTRIES in commit.store:
         redone = commit.store.matching(ENTRIES, touched.where("is_redone"), ["check_id"], span="check_id")
@@ -148,18 +101,18 @@ def _experience_gains(commit: Commit, awards: DataFrame) -> DataFrame:
 
     All accepted amounts are counted, so that the next best one is known when the best is withdrawn.
     """
-    keys = [*_ATTEMPT, "xp_amount"]
+    keys = [*ATTEMPT, "xp_amount"]
     accepted = awards.where("reason IS NULL AND xp_amount IS NOT NULL")
     changes = materialize(accepted.groupBy(*keys).agg(F.sum("sign").alias("awards")).where("awards != 0"))
     parts = [changes.withColumn("counted_before", F.lit(False))]
     if ACCEPTED_AMOUNTS in commit.store:
-        stored = commit.store.matching(ACCEPTED_AMOUNTS, changes, _ATTEMPT, span="peer")
+        stored = commit.store.matching(ACCEPTED_AMOUNTS, changes, ATTEMPT, span="peer")
         parts.append(stored.withColumn("counted_before", F.col("awards") > 0))
     amounts = union_all(parts).groupBy(*keys)
     amounts = materialize(amounts.agg(F.sum("awards").alias("awards"), F.max("counted_before").alias("counted_before")))
     commit.upsert(ACCEPTED_AMOUNTS, amounts.drop("counted_before"), keys, span="peer")
     gain = F.expr("max(if(awards > 0, xp_amount, 0)) - max(if(counted_before, xp_amount, 0)) AS xp")
-    return amounts.groupBy(*_ATTEMPT).agg(gain)
+    return amounts.groupBy(*ATTEMPT).agg(gain)
 
 
 def _by_side(balances: DataFrame) -> DataFrame:

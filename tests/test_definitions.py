@@ -20,6 +20,7 @@ DEFINED_AS = {
     "stream_point_transfers": "point_balances",
     "stream_xp_gate": "validate_xp",
     "stream_peer_standing": "peer_standings",
+    "stream_award_settlement": "award_decisions",
     "stream_review_matching": "matched_reviews",
     "stream_campus_time": "daily_presence",
 }
