@@ -22,7 +22,7 @@ from tallyworks.school import quality
 from tallyworks.school.records import SOURCES, Source
 from tallyworks.session import run_concurrently
 from tallyworks.sources import corrections, versions
-from tallyworks.sources.delimited import FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, read_with_origin
+from tallyworks.sources.delimited import FIELD_COUNT_RULE, UNSPLIT_RECORD, Layout, TableFiles, read_together
 from tallyworks.sources.files import Folder, decoded_path, list_files
 from tallyworks.sources.scratch import materialize, materialize_measured
 from tallyworks.sources.store import Commit, Store
@@ -94,12 +94,14 @@ def receive(
     if not (changed := [source for source in SOURCES if oldest[source] is not None]):
         return None
 
-    def stage(source: Source) -> DataFrame:
+    def recent_files(source: Source) -> TableFiles:
         columns = source.columns if source.name in with_ids else source.fields
         is_recent = F.unix_millis("_metadata.file_modification_time") >= oldest[source.name]
-        return _stage(source, read_with_origin(spark, paths[source.name], columns, layout, is_recent))
+        return TableFiles(paths[source.name], columns, is_recent)
 
-    staged = dict(zip(changed, run_concurrently(spark, [partial(stage, SOURCES[s]) for s in changed]), strict=True))
+    texts = read_together(spark, [recent_files(SOURCES[source]) for source in changed], layout)
+    stages = [partial(_stage, SOURCES[source], text) for source, text in zip(changed, texts, strict=True)]
+    staged = dict(zip(changed, run_concurrently(spark, stages), strict=True))
     placed = _placed(staged)
     shifts = versions.number_records(placed)
     numbered = lookup(placed, shifts, STRETCH).withColumn("number", F.expr("place + shift"))

@@ -5,6 +5,7 @@ Quoting follows RFC 4180. An unquoted empty field is null and a quoted one is th
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import union_all
 from tallyworks.operators.quality import Rule
 from tallyworks.sources.files import Folder
-from tallyworks.sources.records import QuoteScan, Syntax
+from tallyworks.sources.records import QuoteScan, Syntax, scan_quotes
 from tallyworks.sources.tables import text_schema
 
 UNSPLIT_RECORD = "unsplit_record"
@@ -76,6 +77,14 @@ CSV = Layout(separator=",", header=True, suffix=".csv")
 TSV = Layout(separator="\t", header=False, suffix=".tsv")
 
 
+class TableFiles(NamedTuple):
+    """The files at or below a ``path`` whose ``_metadata`` is wanted, and the names of their ``columns``."""
+
+    path: str
+    columns: Sequence[str]
+    is_wanted: Column
+
+
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], layout: Layout) -> DataFrame:
     """Read text ``columns`` by position from a file, or from all files below a folder.
 
@@ -92,8 +101,18 @@ def read_with_origin(
 
     The records of a stretch reach one task in file order, and a file's stretches ascend in that order too.
     """
-    syntax = Syntax(layout.separator)
-    scan, options = QuoteScan(spark, path, syntax, is_wanted), layout.options() | _EMPTY_FIELDS
+    return read_together(spark, [TableFiles(path, columns, is_wanted)], layout)[0]
+
+
+def read_together(spark: SparkSession, tables: Sequence[TableFiles], layout: Layout) -> list[DataFrame]:
+    """``read_with_origin`` for several tables, which share the one job that looks for quoted line breaks."""
+    scans = scan_quotes(spark, [(table.path, table.is_wanted) for table in tables], Syntax(layout.separator))
+    return [_read_scanned(spark, table, scan, layout) for table, scan in zip(tables, scans, strict=True)]
+
+
+def _read_scanned(spark: SparkSession, table: TableFiles, scan: QuoteScan, layout: Layout) -> DataFrame:
+    path, columns, is_wanted = table
+    syntax, options = Syntax(layout.separator), layout.options() | _EMPTY_FIELDS
     del options["lineSep"]
     plain = (
         spark.read.options(**options, columnNameOfCorruptRecord=UNSPLIT_RECORD, columnPruning=False)

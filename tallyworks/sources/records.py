@@ -7,7 +7,7 @@ records where they are read. Only the pieces of records that cross into another
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -77,23 +77,15 @@ class Syntax:
 
 
 class QuoteScan:
-    """The first scan of the files below a path whose ``_metadata`` is wanted.
+    """What the first scan found in the files below a path.
 
     It also tells apart the plain files, in which every line is a record that Spark's CSV reader gets right.
     It does so by a bounded set of hashes, so a plain file may be taken for another, which costs only time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, syntax: Syntax, is_wanted: Column):
-        self._syntax, self._lines = syntax, _read_lines(spark, path, syntax, is_wanted)
-        self._ranges, seen = materialize_measured(
-            _with_true_states(_summaries(self._lines)),
-            intricate=F.collect_set(F.when(~F.col("is_plain"), _file_hash())),
-            crossed=F.collect_set(F.when(F.col("ends_inside"), _file_hash())),
-            stray_quote=F.max(F.when(F.col("open_bytes") > MAX_FIELD_BYTES, F.struct("file", "opened_in"))),
-        )
-        if seen["stray_quote"]:
-            raise ValueError("{} has a quote, after byte {}, that is not closed in time".format(*seen["stray_quote"]))
-        self._intricate, self._crossed = seen["intricate"], seen["crossed"]
+    def __init__(self, syntax: Syntax, lines: DataFrame, ranges: DataFrame, intricate: list[int], crossed: list[int]):
+        self._syntax, self._lines, self._ranges = syntax, lines, ranges
+        self._intricate, self._crossed = intricate, crossed
 
     @property
     def all_plain(self) -> bool:
@@ -122,6 +114,28 @@ class QuoteScan:
         return split.where((F.col("record") != "") & ~is_header).select("record", "is_unfinished", "file", "stretch")
 
 
+def scan_quotes(spark: SparkSession, paths: Sequence[tuple[str, Column]], syntax: Syntax) -> list[QuoteScan]:
+    """Scan the files below several paths in one job. Each path comes with a test of its files' ``_metadata``."""
+    lines = [_read_lines(spark, path, syntax, is_wanted) for path, is_wanted in paths]
+    summaries = _summaries(union_all(own.withColumn("path", F.lit(number)) for number, own in enumerate(lines)))
+
+    def hashes_per_path(test: Column) -> Column:
+        return F.array(*(F.collect_set(F.when(test & (F.col("path") == n), _file_hash())) for n in range(len(paths))))
+
+    ranges, seen = materialize_measured(
+        _with_true_states(summaries),
+        intricate=hashes_per_path(~F.col("is_plain")),
+        crossed=hashes_per_path(F.col("ends_inside")),
+        stray_quote=F.max(F.when(F.col("open_bytes") > MAX_FIELD_BYTES, F.struct("file", "opened_in"))),
+    )
+    if seen["stray_quote"]:
+        raise ValueError("{} has a quote, after byte {}, that is not closed in time".format(*seen["stray_quote"]))
+    return [
+        QuoteScan(syntax, own, ranges.where(F.col("path") == number), *hashes)
+        for number, (own, *hashes) in enumerate(zip(lines, seen["intricate"], seen["crossed"], strict=True))
+    ]
+
+
 def _file_hash() -> Column:
     return F.pmod(F.hash("file"), _FILE_HASHES)
 
@@ -158,7 +172,7 @@ def _summaries(lines: DataFrame) -> DataFrame:
     last_settled = F.max(F.when(F.col("effect") != _FLIPS, 2 * F.col("turn") + F.col("effect") % 2))
     return (
         lines.withColumn("turn", turn)
-        .groupBy("range", "file", "first_byte", "end_byte")
+        .groupBy("path", "range", "file", "first_byte", "end_byte")
         .agg(
             (last_settled % 2).alias("settled"),
             F.coalesce(F.max("turn") - F.shiftright(last_settled, 1), F.count("turn")).alias("flips"),
@@ -170,7 +184,7 @@ def _summaries(lines: DataFrame) -> DataFrame:
 
 def _with_true_states(summaries: DataFrame) -> DataFrame:
     """Add whether each range starts and ends inside a field, and in which range that field's record began."""
-    so_far = Window.partitionBy("file").orderBy("first_byte")
+    so_far = Window.partitionBy("path", "file").orderBy("first_byte")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     # Less all flips before it, a settled state says how the file would have begun if it only had flips.
     origin = F.last(F.expr("settled - (all_flips - flips)"), ignorenulls=True).over(so_far)

@@ -14,7 +14,9 @@ from tallyworks.sources.delimited import (
     CSV,
     TSV,
     UNSPLIT_RECORD,
+    TableFiles,
     read_delimited,
+    read_together,
     read_with_origin,
     read_written,
     write_delimited,
@@ -156,3 +158,14 @@ def test_a_table_is_a_file_or_a_folder_under_its_configured_name(spark, tmp_path
     layout = replace(CSV, names={"renamed": "Other"})
     found = [layout.locate(spark, folder, table) for table in ("one", "many", "renamed", "absent")]
     assert found == [f"{folder}/one.csv", f"{folder}/many", f"{folder}/Other.csv", None]
+
+
+def test_tables_that_share_a_scan_keep_their_own_records_and_readers(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "128"})
+    plain, broken = [str(number) for number in range(90)], [f"{number}\nlines\n" for number in range(30)]
+    files = {"plain": "\n".join(plain), "broken": "".join(f'"{text}"\n' for text in broken), "empty": ""}
+    folder, names = write_files(tmp_path, files), ["broken", "plain", "empty", "broken"]
+    read = read_together(session, [TableFiles(f"{folder}/{name}", ["a"], F.lit(True)) for name in names], TSV)
+    for rows, expected in zip(read, [broken, plain, [], broken], strict=True):
+        assert rows_of(rows, "a") == sorted((text,) for text in expected)
+    assert ["MapInArrow" in physical_plan(rows) for rows in read] == [True, False, False, True]
