@@ -1,6 +1,6 @@
 """Reading a table as a feed of Parquet files, and applying a feed to a store exactly once.
 
-No row of these feeds is ever too late, so there are no watermarks. A job keeps what is small per key, such
+No row is ever dropped for being late, so there are no watermarks. A job keeps what is small per key, such
 as a balance, in Spark's state store, and rows that it may have to look at again in stored tables. A batch
 writes only the rows that it changes.
 """
