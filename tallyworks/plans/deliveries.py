@@ -88,6 +88,8 @@ def receive(
     ledger = store.read(IMPORTED_FILES) if IMPORTED_FILES in store else no_rows(spark, versions.LEDGER_SCHEMA)
     if corrected and (FINGERPRINTS not in store or ledger.where(F.col("delivery") == label).isEmpty()):
         raise ValueError(f"{store.root} has no delivery {label} to correct")
+    if corrected and not ledger.where((F.col("delivery") == label) & (F.col("state") == versions.RESENT)).isEmpty():
+        raise ValueError(f"{label} repeated an earlier delivery; name that one to correct it")
     listing = union_all(list_files(spark, path).withColumn("source", F.lit(source)) for source, path in paths.items())
     examined = listing if corrected else versions.files_to_examine(listing, ledger)
     files, oldest = materialize_measured(examined, **_per_source(F.min, "modified"))
@@ -114,23 +116,21 @@ def receive(
         _log.warning("%s repeats an earlier delivery and adds nothing; name the delivery to load it anew", folder)
 
     # Less a stretch's shift, the number of a file's known records is the last known place in that stretch.
-    known, own = (0, 0) if corrected else ("known_records", "own_records")
-    borders = shifts.join(read, ["source", "file"])
-    borders = borders.selectExpr(*STRETCH, f"{known} - shift AS last_known", f"{own} - shift AS last_own")
+    known = 0 if corrected else "known_records"
+    borders = shifts.join(read, ["source", "file"]).selectExpr(*STRETCH, f"{known} - shift AS last_known")
     if corrected:
         read, staged = _without_known_copies(store, label, read, staged)
-    bordered = lookup(_placed(staged), borders, STRETCH)
-    new = bordered.where("place > last_known")
+    new = lookup(_placed(staged), borders, STRETCH).where("place > last_known")
     offsets, counts = materialize_measured(_offsets(new), **_per_source(F.sum, "accepted"))
     counts = {source: count or 0 for source, count in counts.items()}
     _log.info("read %d files of %s, with %d new good records", seen["files"], folder, sum(counts.values()))
     return Delivery(
         name=label,
-        files=read.select(*ledger.columns),
+        files=read,
         accepted={source: _accepted(SOURCES[source], staged.get(source), offsets) for source in SOURCES},
         counts=counts,
         rejected=new.where("fault.record IS NOT NULL").select("source", "file", "fault.*"),
-        fingerprints=bordered.where("place > last_own").select(
+        fingerprints=new.select(
             F.lit(label).alias("delivery"), "source", "record_hash", F.isnotnull("position").alias("is_good")
         ),
     )

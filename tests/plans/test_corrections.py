@@ -8,6 +8,7 @@ import pytest
 from tallyworks.plans import deliveries
 from tallyworks.plans.school_import import import_csv
 from tallyworks.plans.school_merge import merge_delivery
+from tallyworks.sources.files import Folder
 from tallyworks.sources.store import Store
 from tests.support import rows_of, session_with, stopped_before_commit, write_files
 
@@ -58,11 +59,14 @@ def test_a_correction_read_by_many_tasks_equals_a_plain_count_of_copies(spark, t
     assert f" {(+unmatched).total()} good records of may are not in its correction" in caplog.text
 
 
-def test_a_resent_folder_can_be_corrected_and_other_deliveries_do_not_count(spark, tmp_path):
+def test_a_resent_folder_is_corrected_as_its_original_and_other_deliveries_do_not_count(spark, tmp_path):
     root = f"{tmp_path}/store"
     for folder, checks in (("other", [3]), ("first", [1, 2]), ("resent", [1, 2])):
         import_csv(Store(spark, root), write_files(tmp_path / folder, {"xp.csv": awards(*checks)}))
-    import_csv(Store(spark, root), write_files(tmp_path / "resent", {"xp.csv": awards(1, 3, 2)}), corrected=True)
+    mended = write_files(tmp_path / "resent", {"xp.csv": awards(1, 3, 2)})
+    with pytest.raises(ValueError, match="repeated an earlier delivery"):
+        import_csv(Store(spark, root), mended, corrected=True)
+    import_csv(Store(spark, root), mended, delivery=Folder(spark, f"{tmp_path}/first").uri(), corrected=True)
     assert stored_checks(spark, root) == [3, 1, 2, 3]
     with pytest.raises(ValueError, match="no delivery misspelt"):
         import_csv(Store(spark, root), f"{tmp_path}/first", delivery="misspelt", corrected=True)
