@@ -120,7 +120,8 @@ def receive(
     borders = shifts.join(read, ["source", "file"]).selectExpr(*STRETCH, f"{known} - shift AS last_known")
     if corrected:
         read, staged = _without_known_copies(store, label, read, staged)
-    new = lookup(_placed(staged), borders, STRETCH).where("place > last_known")
+    # Only when the borders are stored does Spark see how few they are, and leave the records where they lie.
+    new = lookup(_placed(staged), materialize(borders), STRETCH).where("place > last_known")
     offsets, counts = materialize_measured(_offsets(new), **_per_source(F.sum, "accepted"))
     counts = {source: count or 0 for source, count in counts.items()}
     _log.info("read %d files of %s, with %d new good records", seen["files"], folder, sum(counts.values()))

@@ -82,11 +82,14 @@ def _digests(records: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each file's ``records`` and ``digest``, and its ``known_records``: the most that are an ``earlier`` version."""
     block = [*_FILE, "block"]
     cuts = earlier.withColumn("block", F.expr(f"records div {_BLOCK_RECORDS}")).groupBy(*block)
-    cuts = cuts.agg(F.collect_set("records").alias("cuts"))
-    pieces = (
-        lookup(records.withColumn("block", F.expr(f"number div {_BLOCK_RECORDS}")), cuts, block, "left")
-        .groupBy(*block, F.expr("size(filter(cuts, cut -> cut < number))"))
-        .agg(F.max("number").alias("records"), F.bit_xor(F.xxhash64("number", "record_hash")).alias("piece"))
+    # Stored cuts have a known size, so that a few of them are joined without a shuffle of the records.
+    cuts = materialize(cuts.agg(F.collect_set("records").alias("cuts")))
+    records, piece = records.withColumn("block", F.expr(f"number div {_BLOCK_RECORDS}")), block
+    if not cuts.isEmpty():
+        records = lookup(records, cuts, block, "left")
+        piece = [*block, F.expr("size(filter(cuts, cut -> cut < number))")]
+    pieces = records.groupBy(*piece).agg(
+        F.max("number").alias("records"), F.bit_xor(F.xxhash64("number", "record_hash")).alias("piece")
     )
     starts = pieces.withColumn("digest", F.bit_xor("piece").over(Window.partitionBy(*_FILE).orderBy("records")))
     return (

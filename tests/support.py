@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyworks.retail.cleaning import Retail
@@ -147,6 +148,34 @@ def executed_plan(result):
     return physical_plan(result).split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result):
+    """For each shuffle in the plan, the names of the columns that it moves."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
+@contextmanager
+def noting_shuffles():
+    """Collect the ``shuffled_columns`` of all the tables that are written in the block."""
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **options):
+        shuffles.extend(shuffled_columns(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield shuffles
+
+
 @contextmanager
 def stopped_before_commit(number=1):
     """Expect the block to die after writing its rows, just before its ``number``-th commit is published."""
