@@ -6,12 +6,13 @@ one key compress so well that it may never see them as too many. These joins go
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import lookup, union_all
+from tallyworks.operators.sizing import broadcast_limit, in_bounded_tasks, tasks_for
 
 # The most keys that can count as hot, however many partitions there are.
 MAX_HOT_KEYS = 4096
@@ -20,16 +21,19 @@ MAX_HOT_KEYS = 4096
 _COUNTERS_PER_KEY = 32
 # A hot key is cut into about this many parts for each partition that it would fill, so that they even out.
 _PARTS_PER_PARTITION = 16
+# Each part of a cluster gets a copy of many rows, so there are fewer of those.
+_CLUSTER_PARTS_PER_TASK = 4
 _SALT = "_salt"
+_MATCH = "_match"
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
+def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> dict[object, float]:
     """The keys that would fill half a shuffle partition or more on their own, each with its share of the rows.
 
     One pass keeps a frequent-items sketch of bounded size in each task. A key near the limit may be found or
     not, which changes only how a join is spread. Null joins nothing and is not counted.
     """
-    most = min(2 * _partitions(rows), MAX_HOT_KEYS)
+    most = min(2 * (partitions or _partitions(rows)), MAX_HOT_KEYS)
     sketch = F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(most * _COUNTERS_PER_KEY))
     top, total = rows.dropna(subset=key).agg(sketch, F.count("*")).first()
     return {value: count / total for value, count in top if count * most >= total}
@@ -44,25 +48,44 @@ def spread_lookup(
     """
     if not hot:
         return lookup(many, one, [key], how)
-    parts = _parts_of(F.col(key), hot, _partitions(many))
+    parts = _parts_of(F.col(key), hot, _partitions(many) * _PARTS_PER_PARTITION)
     salted = many.withColumn(_SALT, F.pmod(F.hash(spread_by), parts))
     copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
     return lookup(salted, copied, [key, _SALT], how).drop(_SALT)
 
 
+def clustered_lookup(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], hot: Mapping[object, float], spread_by: str, part: str
+) -> DataFrame:
+    """An inner join that leaves its rows partitioned by just the first of the ``keys`` and the new column ``part``.
+
+    An aggregate that groups by those two, among others, then needs no shuffle. The rows of the first key's
+    ``hot`` values are dealt over several parts by a hash of column ``spread_by``, which must never be null.
+    """
+    parts = _parts_of(F.col(keys[0]), hot, tasks_for(many) * _CLUSTER_PARTS_PER_TASK)
+    match = F.struct(*(column for column in one.columns if column not in keys)).alias(_MATCH)
+    dealt = many.withColumn(part, F.pmod(F.xxhash64(spread_by), parts).cast("int"))
+    copied = one.select(*keys, match, F.explode(F.sequence(F.lit(0), parts - 1)).alias(part))
+    return (
+        in_bounded_tasks(union_all([dealt, copied]).dropna(subset=[*keys]), keys[0], part)
+        .withColumn(_MATCH, F.collect_list(_MATCH).over(Window.partitionBy(*keys, part)))
+        .where(F.col(spread_by).isNotNull())
+        .select(*dealt.columns, F.inline(_MATCH))
+    )
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark puts the rows' size within its limit for broadcasts, so that a join to them shuffles nothing."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= broadcast_limit(rows)
 
 
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _parts_of(key: Column, hot: Mapping[object, float], partitions: int) -> Column:
+def _parts_of(key: Column, hot: Mapping[object, float], all_parts: int) -> Column:
     """The number of parts of a key: a power of two, so that a few set lookups find it, and 1 unless it is hot."""
     keys_by_parts = defaultdict(list)
     for value, share in hot.items():
-        keys_by_parts[2 ** math.ceil(math.log2(max(share * partitions * _PARTS_PER_PARTITION, 1)))].append(value)
+        keys_by_parts[2 ** math.ceil(math.log2(max(share * all_parts, 1)))].append(value)
     return F.coalesce(*(F.when(key.isin(values), parts) for parts, values in keys_by_parts.items()), F.lit(1))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.groups import MarginWindow, group_metrics
-from tallyworks.retail.history import CUSTOMER_GROUP, MONEY_TYPE, merge_periods, purchase_history, purchase_periods
+from tallyworks.retail.history import (
+    CUSTOMER_GROUP,
+    MONEY_TYPE,
+    SKUS,
+    merge_periods,
+    purchase_history,
+    purchase_periods,
+)
 from tallyworks.sources.store import Commit, Store
 
 HISTORY = "purchase_history"
@@ -15,9 +22,14 @@ PERIODS = "purchase_periods"
 GROUPS = "groups"
 
 
-def write_marts(commit: Commit, retail: Retail, analysis_day: date, window: MarginWindow = MarginWindow()) -> None:
-    """Write the history, then the periods and groups from the history as it was written."""
-    history = commit.replace(HISTORY, purchase_history(retail), span="transaction_date")
+def write_marts(
+    commit: Commit, retail: Retail, analysis_day: date, window: MarginWindow = MarginWindow(), itemized: bool = False
+) -> None:
+    """Write the history, then the periods and groups from the history as it was written.
+
+    An ``itemized`` history also serves cross-selling; see ``history.with_sku_receipts``.
+    """
+    history = commit.replace(HISTORY, purchase_history(retail, itemized), span="transaction_date")
     commit.replace(PERIODS, purchase_periods(history), keys=CUSTOMER_GROUP)
     commit.replace(GROUPS, group_metrics(history, analysis_day, window))
 
@@ -34,8 +46,9 @@ def merge_delivery(store: Store, delivery: Retail) -> DataFrame:
     Receipts that the history has already are skipped, so a delivery can safely be repeated. Only
     new history rows and the periods that they touch are written, and those periods are returned.
     """
+    rows = purchase_history(delivery, itemized=HISTORY in store and SKUS in store.read(HISTORY).columns)
     with store.commit() as commit:
-        added = commit.append_unseen(HISTORY, purchase_history(delivery), ["transaction_id"], "transaction_date")
+        added = commit.append_unseen(HISTORY, rows, ["transaction_id"], "transaction_date")
         return commit.accumulate(PERIODS, purchase_periods(added), CUSTOMER_GROUP, merge_periods)
 
 

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import union_all
 from tallyworks.plans.retail_load import read_analysis_time, read_raw_tables, split_tables
-from tallyworks.plans.retail_marts import GROUPS, write_marts
+from tallyworks.plans.retail_marts import GROUPS, HISTORY, write_marts
 from tallyworks.plans.retail_split_load import is_split, write_split_tables
 from tallyworks.retail import outreach
 from tallyworks.retail.campaign import OFFER_LISTS, Campaign
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.groups import MarginWindow
-from tallyworks.retail.history import with_stored_lines
 from tallyworks.sources.delimited import TSV, Layout
 from tallyworks.sources.files import fingerprint
 from tallyworks.sources.scratch import materialize
@@ -41,7 +40,8 @@ def run_loyalty_job(
 
     @cache
     def loaded() -> Retail:
-        return with_stored_lines(Retail.from_store(store))
+        retail = Retail.from_store(store)
+        return retail.storing("purchases", retail.purchases)
 
     def load(commit: Commit) -> None:
         if is_split(spark, input_folder, layout):
@@ -50,10 +50,11 @@ def run_loyalty_job(
             commit.replace_all(split_tables(read_raw_tables(spark, input_folder, layout)))
 
     def marts(commit: Commit) -> None:
-        write_marts(commit, loaded(), analysis_time.date(), margin)
+        write_marts(commit, loaded(), analysis_time.date(), margin, itemized=True)
 
     def offers(commit: Commit) -> None:
-        commit.replace_all(campaign.offer_lists(loaded(), store.read(GROUPS), analysis_time))
+        retail = loaded().using(history=store.read(HISTORY))
+        commit.replace_all(campaign.offer_lists(retail, store.read(GROUPS), analysis_time))
 
     files = f"{fingerprint(spark, input_folder)} {layout}"
     store.apply_once("load", load, made_from=files)

@@ -135,6 +135,13 @@ class Retail:
             return self.stored["purchases"]
         return attribute_receipts(self.receipts, self.cards, self.hot_cards)
 
+    @property
+    def receipt_stores(self) -> DataFrame:
+        """``transaction_id, store_id`` of every purchase, and perhaps of copies and of other receipts."""
+        if "purchases" in self.stored:
+            return self.purchases.select("transaction_id", "store_id")
+        return self._read_raw("receipts").selectExpr("transaction_id", "transaction_store_id AS store_id")
+
     @property
     def cards(self) -> DataFrame:
         return self._read("loyalty_cards")

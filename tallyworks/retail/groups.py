@@ -13,7 +13,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.hot_keys import hot_keys
+from tallyworks.operators.joins import union_all
 from tallyworks.operators.ranking import top_rows
+from tallyworks.operators.sizing import has_small_input, in_bounded_tasks, reads_one_table, tasks_for
 from tallyworks.retail.history import CUSTOMER_GROUP, DAY_PART, RECEIPT_GROUP, in_day_parts, margin
 
 GROUP_COLUMNS = (
@@ -177,8 +180,25 @@ def _daily_terms(history: DataFrame) -> DataFrame:
     )
 
 
+def _terms_by_customer(history: DataFrame) -> DataFrame:
+    """The terms with their ``day`` and ``visits``, all those of a customer in one task.
+
+    Shrinking a history that is not in day parts takes a shuffle, which only the busiest customers are worth.
+    Telling them apart reads the history again, so it is done only for a stored one.
+    """
+    day = F.unix_date("transaction_date")
+    if "salt" in history.columns or has_small_input(history) or not reads_one_table(history):
+        return _daily_terms(history).withColumn("day", day)
+    busy = hot_keys(history, "customer_id", tasks_for(history))
+    is_busy = F.col("customer_id").isin([*busy]).eqNullSafe(True)
+    terms = union_all([_terms(history.where(~is_busy)), _daily_terms(history.where(is_busy))])
+    receipt = Window.partitionBy("customer_id", "day", "transaction_id").orderBy("group_id")
+    visits = F.coalesce("visits", (F.row_number().over(receipt) == 1).cast("long"))
+    return in_bounded_tasks(terms, "customer_id").withColumn("day", day).withColumn("visits", visits)
+
+
 def _timeline(history: DataFrame) -> DataFrame:
-    """The daily terms with the customer's running visits, and the group's gaps, span and purchases."""
+    """The terms with the customer's running visits, and the group's gaps, span and purchases."""
     through_day = Window.partitionBy("customer_id").orderBy("day")
     before_day = through_day.rangeBetween(Window.unboundedPreceding, -1)
     group = Window.partitionBy(*CUSTOMER_GROUP).orderBy("day")
@@ -190,4 +210,4 @@ def _timeline(history: DataFrame) -> DataFrame:
         "span": F.max("day").over(whole_group) - F.min("day").over(whole_group) + 1,
         "group_purchases": F.sum("purchases").over(whole_group),
     }
-    return _daily_terms(history).withColumn("day", F.unix_date("transaction_date")).withColumns(running)
+    return _terms_by_customer(history).withColumns(running)

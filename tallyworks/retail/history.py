@@ -2,10 +2,12 @@
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.hot_keys import clustered_lookup, hot_keys
 from tallyworks.operators.joins import lookup
+from tallyworks.operators.sizing import has_small_input, tasks_for
 from tallyworks.retail.catalog import assortment
 from tallyworks.retail.cleaning import Retail
 
@@ -16,11 +18,15 @@ CUSTOMER_GROUP = ("customer_id", "group_id")
 RECEIPT_GROUP = ("customer_id", "transaction_id", "transaction_date", "group_id")
 DAY_PART = ("customer_id", "transaction_date", "salt")
 HISTORY_COLUMNS = (*RECEIPT_GROUP, "group_cost", "group_summ", "group_sum_paid")
+# What a line needs to know of its purchase.
+PURCHASE_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "store_id")
+# In an itemized history, the different SKUs among the lines of a row.
+SKUS = "sku_ids"
 
 
 def price_lines(lines: DataFrame, purchases: DataFrame, prices: DataFrame) -> DataFrame:
     """The lines of ``purchases`` whose SKU has one of the ``prices`` in their store, with that row."""
-    receipts = purchases.select("transaction_id", "customer_id", "transaction_date", "store_id")
+    receipts = purchases.select(*PURCHASE_COLUMNS)
     return lookup(lookup(lines, receipts, ["transaction_id"]), prices, ["store_id", "sku_id"])
 
 
@@ -47,12 +53,12 @@ def in_day_parts(rows: DataFrame) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64("transaction_id"), salts)).repartition(*DAY_PART)
 
 
-def summarize_lines(lines: DataFrame, *carried: str) -> DataFrame:
+def summarize_lines(lines: DataFrame, *carried: str, itemized: bool = False) -> DataFrame:
     """One history row per receipt and group of the priced ``lines``.
 
     Besides the three sums, a row says whether any line was discounted and by how little, so that
     group metrics never return to the lines. That rate is a 20-place decimal, which is enough to
-    round any discount to a step of five percent exactly.
+    round any discount to a step of five percent exactly. An ``itemized`` row also has its ``SKUS``.
     """
     discount, list_value = F.col("sku_discount"), F.col("sku_summ")
     return lines.groupBy(*RECEIPT_GROUP, *carried).agg(
@@ -61,9 +67,25 @@ def summarize_lines(lines: DataFrame, *carried: str) -> DataFrame:
         F.sum("sku_summ_paid").alias("group_sum_paid"),
         F.bool_or(discount > 0).alias("discounted"),
         F.min(F.when(discount > 0, F.try_divide(discount, list_value))).alias("min_discount"),
+        *([F.sort_array(F.collect_set("sku_id")).alias(SKUS)] if itemized else []),
     )
 
 
+def summarize_sales(sales: DataFrame, prices: DataFrame, receipts: DataFrame, itemized: bool = False) -> DataFrame:
+    """Price and summarize lines that have their ``PURCHASE_COLUMNS``. ``receipts`` are as ``Retail.receipt_stores``.
+
+    Lines meet their prices store by store, and a busy store is split between receipts. The lines of a receipt
+    thus stay in one task, and are summed without a further shuffle. That is not so if an id is used in two stores.
+    """
+    product = ["store_id", "sku_id"]
+    prices = prices.select(*product, "group_id", "purchase_price")
+    if has_small_input(sales) or _share_an_id_between_stores(receipts):
+        return summarize_lines(lookup(sales, prices, product), itemized=itemized)
+    busy = hot_keys(receipts, "store_id", tasks_for(sales))
+    priced = clustered_lookup(sales, prices, product, busy, spread_by="transaction_id", part="store_part")
+    return summarize_lines(priced, "store_id", "store_part", itemized=itemized).drop("store_id", "store_part")
+
+
 def merge_history(parts: DataFrame) -> DataFrame:
     """Add up history rows that were built from different lines of the same receipt."""
     return parts.groupBy(*RECEIPT_GROUP).agg(
@@ -75,9 +97,31 @@ def merge_history(parts: DataFrame) -> DataFrame:
     )
 
 
-def purchase_history(retail: Retail) -> DataFrame:
+def purchase_history(retail: Retail, itemized: bool = False) -> DataFrame:
     """The history of all purchases, including those after any analysis day."""
-    return summarize_lines(counted_lines(retail))
+    if "counted_lines" in retail.stored:
+        return summarize_lines(counted_lines(retail), itemized=itemized)
+    return summarize_purchases(retail, itemized)
+
+
+def summarize_purchases(retail: Retail, itemized: bool = False) -> DataFrame:
+    """The history of just ``retail.purchases``, whichever lines are stored."""
+    sales = retail.lines.join(retail.purchases.select(*PURCHASE_COLUMNS), "transaction_id")
+    sales = sales.select(*PURCHASE_COLUMNS, *retail.lines.drop("transaction_id").columns)
+    return summarize_sales(sales, assortment(retail), retail.receipt_stores, itemized)
+
+
+def with_sku_receipts(retail: Retail, products: DataFrame) -> DataFrame:
+    """The distinct rows whose customer bought their SKU in their group, and on how many ``sku_receipts``.
+
+    A stored ``history`` that is itemized answers this without a return to the lines.
+    """
+    keys, history = [*CUSTOMER_GROUP, "sku_id"], retail.stored.get("history")
+    if history is None or SKUS not in history.columns:
+        bought = lookup(counted_lines(retail), products, keys).groupBy(*products.columns)
+        return bought.agg(F.count_distinct("transaction_id").alias("sku_receipts"))
+    bought = history.select(*CUSTOMER_GROUP, F.explode(SKUS).alias("sku_id")).groupBy(*keys)
+    return products.join(bought.agg(F.count("*").alias("sku_receipts")), keys).distinct()
 
 
 def history_in_day_parts(retail: Retail) -> DataFrame:
@@ -137,3 +181,9 @@ def approx_group_reach(history: DataFrame, sketch_bits: int = 13) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_estimate"),
         )
     )
+
+
+def _share_an_id_between_stores(receipts: DataFrame) -> bool:
+    stores = in_bounded_tasks(receipts.select("transaction_id", "store_id").dropna(), "transaction_id")
+    previous = F.lag("store_id").over(Window.partitionBy("transaction_id").orderBy("store_id"))
+    return stores.withColumn("previous", previous).where("previous != store_id").count() > 0

@@ -25,7 +25,7 @@ from tallyworks.operators.ranking import top_rows
 from tallyworks.retail import customers
 from tallyworks.retail.catalog import assortment, with_group_name
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.history import MARGIN_PLACES, counted_lines
+from tallyworks.retail.history import CUSTOMER_GROUP, MARGIN_PLACES, with_sku_receipts
 
 # Discounts are offered in steps of this many percent.
 DEPTH_STEP = 5
@@ -134,15 +134,15 @@ def visit_frequency(
 def cross_sell(retail: Retail, groups: DataFrame, analysis_time: datetime, terms: CrossSellTerms) -> DataFrame:
     """Offers on products that the customer has tried and that earn most in their primary store.
 
-    This returns to the lines that the ``groups`` were made of; see ``history.with_stored_lines``.
+    This needs the SKUs that the ``groups`` were made of; see ``history.with_sku_receipts``.
     """
     stores = customers.primary_store(customers.purchases_through(retail, analysis_time.date()))
     candidates = _cross_sell_candidates(groups, stores, assortment(retail), terms)
     offers = (
-        lookup(counted_lines(retail), candidates, ["customer_id", "sku_id"])
-        .groupBy(*candidates.columns)
-        .agg(F.count_distinct("transaction_id").alias("sku_receipts"))
+        with_sku_receipts(retail, candidates)
         .where(F.col("sku_receipts") / F.col("group_purchase") <= float(terms.max_sku_share))
+        .drop("group_id")
+        .distinct()
     )
     return lookup(offers, retail.products, ["sku_id"]).select(
         "customer_id", "sku_id", "sku_name", "offer_discount_depth"
@@ -225,7 +225,7 @@ def _cross_sell_candidates(
         lookup(eligible, most_marked_up(stocked), ["store_id", "group_id"])
         .withColumn("group_place", group_place)
         .where((F.col("group_place") <= terms.groups) & (F.col("retail_price") > 0) & (cover >= 0))
-        .select("customer_id", "sku_id", "group_purchase", depth.cast("bigint").alias("offer_discount_depth"))
+        .select(*CUSTOMER_GROUP, "sku_id", "group_purchase", depth.cast("bigint").alias("offer_discount_depth"))
     )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tallyworks.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# How scratch tables and stored tables are compressed.
+COMPRESSION = "zstd"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,7 +57,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     folder = _scope_folder.get() or Folder(spark, shared_folder(spark)).child_until_exit("scratch")
     path = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)
 
 

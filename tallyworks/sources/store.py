@@ -24,7 +24,7 @@ from tallyworks.operators.joins import lookup, union_all, within_ranges_of
 from tallyworks.operators.ranking import top_rows
 from tallyworks.session import run_concurrently
 from tallyworks.sources.files import Folder
-from tallyworks.sources.scratch import materialize, new_run_folder
+from tallyworks.sources.scratch import COMPRESSION, materialize, new_run_folder
 
 # Frequent batches leave many small folders. This many of one generation are rewritten as a single
 # folder of the next, so a table keeps few folders without ever being rewritten for each batch.
@@ -207,7 +207,7 @@ class Commit:
 
     def _write(self, name: str, rows: DataFrame, generation: int) -> dict:
         part = {"folder": f"{name}/{uuid4().hex}", "generation": generation}
-        rows.write.parquet(self.store._path(part))
+        rows.write.parquet(self.store._path(part), compression=COMPRESSION)
         return part
 
     def _compact(self, name: str, table: dict, span: str | None) -> None:

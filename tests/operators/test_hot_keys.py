@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.hot_keys import hot_keys, spread_lookup
+from tallyworks.operators.hot_keys import clustered_lookup, hot_keys, spread_lookup
 from tallyworks.retail.cleaning import Retail, attribute_receipts
-from tests.support import assert_same_frames, frame, session_with
+from tests.support import assert_same_frames, frame, rows_of, session_with
 
 RECEIPTS = 90_000
 
@@ -52,6 +52,16 @@ def test_spreading_changes_no_result_even_if_the_wrong_keys_are_called_hot(scatt
     assert_same_frames(spread, many.join(one, "key", how))
 
 
+def test_a_clustered_lookup_equals_a_plain_join(scattered):
+    asked = [(key, item, n) for key in ("x", "y", "z", None) for item in (1, 2, None) for n in range(9)]
+    many = frame(scattered, "key string, item int, id int", asked)
+    known = [("x", 1, 1), ("x", 1, 1), ("x", 2, None), ("y", 2, 3), ("y", None, 4), (None, 1, 5), ("w", 1, 6)]
+    one = frame(scattered, "key string, item int, value int", known)
+    joined = clustered_lookup(many, one, ["key", "item"], {"x": 0.5}, "id", "part")
+    assert_same_frames(joined.drop("part"), many.join(one, ["key", "item"]))
+    assert len(set(rows_of(joined.where("key = 'x'"), "part"))) > 1
+
+
 def test_no_task_gets_a_fifth_of_the_receipts_when_one_card_has_a_third(unsplit):
     retail = shops_with_a_house_card(unsplit)
     spread = rows_per_task(retail.purchases)
