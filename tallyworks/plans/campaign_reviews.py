@@ -12,7 +12,6 @@ from tallyworks.retail import outreach, sql_functions
 from tallyworks.retail.campaign import OFFER_LISTS, Campaign
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.groups import MarginWindow
-from tallyworks.retail.history import with_stored_lines
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Store
 
@@ -62,9 +61,9 @@ def refresh_offer_marts(
     store: Store, retail: Retail, analysis_time: datetime, window: MarginWindow = MarginWindow()
 ) -> None:
     """Rebuild the three marts and those of the SQL functions from one snapshot, and publish them together."""
-    retail = with_stored_lines(retail)
+    retail = retail.storing("purchases", retail.purchases)
     with store.commit() as commit:
-        write_marts(commit, retail, analysis_time.date(), window)
+        write_marts(commit, retail, analysis_time.date(), window, itemized=True)
         commit.replace_all(sql_functions.offer_marts(retail, commit.read(HISTORY), commit.read(GROUPS), analysis_time))
 
 

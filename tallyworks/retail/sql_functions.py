@@ -20,7 +20,7 @@ from tallyworks.retail import customers, offers
 from tallyworks.retail.catalog import assortment, with_group_name
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.groups import MAX_MARGIN_AMOUNT
-from tallyworks.retail.history import CUSTOMER_GROUP, MARGIN_PLACES, RECEIPT_GROUP, counted_lines, margin
+from tallyworks.retail.history import CUSTOMER_GROUP, MARGIN_PLACES, RECEIPT_GROUP, margin, with_sku_receipts
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import TableReader
 
@@ -152,7 +152,8 @@ def offer_marts(retail: Retail, history: DataFrame, groups: DataFrame, analysis_
         }
     )
     named = with_group_name(lookup(rewards, visits, ["customer_id"], "left"), retail)
-    marts = (purchases.drop("transaction_summ", "store_id"), margins, named, _products(retail, rewards, analysis_time))
+    products = _products(retail.using(history=history), rewards, analysis_time)
+    marts = (purchases.drop("transaction_summ", "store_id"), margins, named, products)
     return dict(zip(MARTS, marts, strict=True))
 
 
@@ -186,9 +187,8 @@ def _products(retail: Retail, rewards: DataFrame, analysis_time: datetime) -> Da
     discounted = rewards.dropna(subset="min_discount").select(*CUSTOMER_GROUP, *metrics, "group_purchase")
     shelves = discounted.join(stores.selectExpr("customer_id", "primary_store AS store_id"), "customer_id")
     products = materialize(lookup(shelves, offers.most_marked_up(assortment(retail)), ["store_id", "group_id"]))
-    tried = ["customer_id", "sku_id"]
-    receipts = lookup(counted_lines(retail), products.select(*tried), tried).groupBy(*tried)
-    receipts = receipts.agg(F.count_distinct("transaction_id").alias("sku_receipts"))
+    tried = [*CUSTOMER_GROUP, "sku_id"]
+    receipts = with_sku_receipts(retail, products.select(*tried))
     named = lookup(products.join(receipts, tried, "left"), retail.products.select("sku_id", "sku_name"), ["sku_id"])
     return named.select(
         *CUSTOMER_GROUP,

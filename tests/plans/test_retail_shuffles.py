@@ -1,8 +1,9 @@
 """What the retail jobs move between tasks when no table fits a broadcast."""
 
-from tallyworks.plans import retail_marts, retail_offers
+from tallyworks.plans import campaign_reviews, retail_marts, retail_offers
 from tallyworks.retail import history
-from tests.examples import SHOP_FILES, SHOPS
+from tallyworks.sources.store import Store
+from tests.examples import ANALYSIS_TIME, SHOP_FILES, SHOPS
 from tests.support import assert_same_frames, noting_shuffles, rows_of, shops, write_files
 
 
@@ -22,3 +23,9 @@ def test_an_id_that_is_used_in_two_stores_still_has_one_row_per_group(spark, sca
     found = history.purchase_history(shops(scattered, **rows))
     assert_same_frames(found, history.summarize_lines(history.counted_lines(shops(spark, **rows))))
     assert set(rows_of(found.groupBy("transaction_id", "group_id").count(), "count")) == {(1,)}
+
+
+def test_the_offer_marts_move_the_lines_only_to_their_receipts_and_prices(scattered, tmp_path):
+    with noting_shuffles() as shuffles:
+        campaign_reviews.refresh_offer_marts(Store(scattered, str(tmp_path)), shops(scattered, **SHOPS), ANALYSIS_TIME)
+    assert moves_of(shuffles, "transaction_id", "sku_id") == 2
