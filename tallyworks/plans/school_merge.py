@@ -4,7 +4,7 @@ Review calls number the checks that they open, and whoever sends the files numbe
 So delivered checks get ids of the school's own, and a stored map leads delivered log records to them.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup, union_all, within_ranges_of
-from tallyworks.operators.ordering import highest_id, number_rows, with_new_ids
+from tallyworks.operators.ordering import highest_id, number_rows
 from tallyworks.operators.quality import Rule, passes, violations
 from tallyworks.plans import ledger
 from tallyworks.plans.deliveries import ORPHANS, Delivery, receive
@@ -134,12 +134,25 @@ def _merge_checks_and_log(commit: Commit, school: School, delivery: Delivery) ->
     log = materialize(lookup(log, live_ids, ["check_id"], "left"))
     rules = [Rule("check_id", "undelivered_check", "check_id IS NULL OR live_id IS NOT NULL")]
     entries = log.where(passes(rules)).withColumn("check_id", F.col("live_id")).drop("file")
-    entries = with_new_ids(entries, SCHOOL_SCHEMAS["check_log"], ["stage", "turn"], highest_id(school.log, "log_id"))
+    gaps = dict.fromkeys(stages, 0) | dict(log.where(~passes(rules)).groupBy("stage").count().collect())
+    entries = _with_log_ids(entries, delivery, gaps, highest_id(school.log, "log_id"))
     tables = {"task_checks": checks.select(*SOURCES["checks"].columns), "check_log": entries}
     strays = [_refused(source, log.where(F.col("stage") == name), rules) for name, source in stages.items()]
     return _Merged({table: commit.append(table, rows) for table, rows in tables.items()}, [repeats, *strays])
 
 
+def _with_log_ids(entries: DataFrame, delivery: Delivery, gaps: Mapping[str, int], last_id: int) -> DataFrame:
+    """Number log records by stage and turn. A stage is sorted only if refused records left ``gaps`` in its turns."""
+    numbered = []
+    for stage in sorted(gaps):
+        records = entries.where(F.col("stage") == stage)
+        if gaps[stage]:
+            records = number_rows(records, ["turn"], "turn").rows
+        numbered.append(records.withColumn("log_id", F.col("turn") + last_id))
+        last_id += delivery.counts[stage] - gaps[stage]
+    return union_all(numbered).select(*SCHOOL_SCHEMAS["check_log"].names)
+
+
 def _first_of_each_key(source: Source, records: DataFrame, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records whose key is neither stored nor earlier in the delivery, and the others as refused ones."""
     stored = stored_keys.where(within_ranges_of(records, source.key)).withColumn("turn", F.lit(0))

@@ -1,6 +1,7 @@
 """What the school's jobs move between tasks. The records are made up for the tests."""
 
 from tallyworks.plans.school_import import import_csv
+from tallyworks.plans.school_merge import merge_delivery
 from tallyworks.sources.store import Store
 from tests.support import noting_shuffles, rows_of, session_with, write_files
 
@@ -12,3 +13,20 @@ def test_an_import_shuffles_no_records(spark, tmp_path):
         import_csv(store, write_files(tmp_path / "files", {"tracking.csv": swipes}))
     assert [columns for columns in shuffles if columns & {"record_hash", "place"}] == []
     assert rows_of(store.read("tracking"), "track_id", "time_of_day") == [(1, 32_700), (2, 64_807)]
+
+
+def test_a_merge_sorts_only_the_stages_that_lost_a_record(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    files = {
+        "checks.csv": "id,peer,task,date\n1,ann,A,2022-01-01\n2,bob,A,2022-01-01\n",
+        "auto.csv": "check,status,time\n2,Start,9:00\n1,Start,9:01\n",
+        "xp.csv": "check,xp\n1,5\n",
+    }
+    with noting_shuffles() as shuffles:
+        merge_delivery(store, write_files(tmp_path / "whole", files))
+    assert [columns for columns in shuffles if "status" in columns] == []
+
+    files = {"auto.csv": "check,status,time\n7,Start,9:02\n2,Success,9:03\n", "xp.csv": "check,xp\n2,6\n"}
+    merge_delivery(store, write_files(tmp_path / "with_stray", files))
+    expected = [(1, "auto", 2), (2, "auto", 1), (3, "xp", 1), (4, "auto", 2), (5, "xp", 2)]
+    assert rows_of(store.read("check_log"), "log_id", "stage", "check_id") == expected
