@@ -5,16 +5,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import within_ranges_of
 from tallyworks.retail.cleaning import Retail
 from tallyworks.retail.groups import MarginWindow, group_metrics
 from tallyworks.retail.history import (
     CUSTOMER_GROUP,
     MONEY_TYPE,
+    PURCHASE_COLUMNS,
     SKUS,
     merge_periods,
     purchase_history,
     purchase_periods,
+    summarize_purchases,
 )
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import Commit, Store
 
 HISTORY = "purchase_history"
@@ -46,9 +50,9 @@ def merge_delivery(store: Store, delivery: Retail) -> DataFrame:
     Receipts that the history has already are skipped, so a delivery can safely be repeated. Only
     new history rows and the periods that they touch are written, and those periods are returned.
     """
-    rows = purchase_history(delivery, itemized=HISTORY in store and SKUS in store.read(HISTORY).columns)
+    rows = _unseen_history(store.read(HISTORY), delivery) if HISTORY in store else purchase_history(delivery)
     with store.commit() as commit:
-        added = commit.append_unseen(HISTORY, rows, ["transaction_id"], "transaction_date")
+        added = commit.append(HISTORY, rows, span="transaction_date")
         return commit.accumulate(PERIODS, purchase_periods(added), CUSTOMER_GROUP, merge_periods)
 
 
@@ -84,5 +88,13 @@ def periods_with_takings(store: Store) -> DataFrame:
     return store.read(PERIODS).drop("min_discount").join(takings, [*CUSTOMER_GROUP], "left")
 
 
+def _unseen_history(stored: DataFrame, delivery: Retail) -> DataFrame:
+    """What a delivery adds to the ``stored`` history. Known receipts are left out before their lines are priced."""
+    purchases = materialize(delivery.purchases.select(*PURCHASE_COLUMNS))
+    known = stored.where(within_ranges_of(purchases, "transaction_date")).select("transaction_id").distinct()
+    unseen = delivery.storing("purchases", purchases.join(known, "transaction_id", "anti"))
+    return summarize_purchases(unseen, itemized=SKUS in stored.columns)
+
+
 def _paid_total() -> Column:
     return F.sum("group_sum_paid").cast(MONEY_TYPE).alias("paid_total")

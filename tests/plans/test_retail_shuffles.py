@@ -29,3 +29,12 @@ def test_the_offer_marts_move_the_lines_only_to_their_receipts_and_prices(scatte
     with noting_shuffles() as shuffles:
         campaign_reviews.refresh_offer_marts(Store(scattered, str(tmp_path)), shops(scattered, **SHOPS), ANALYSIS_TIME)
     assert moves_of(shuffles, "transaction_id", "sku_id") == 2
+
+
+def test_a_delivery_is_merged_without_moving_history_rows(scattered, tmp_path):
+    store = Store(scattered, str(tmp_path))
+    retail_marts.merge_delivery(store, shops(scattered, **SHOPS | {"receipts": SHOPS["receipts"][:2]}))
+    with noting_shuffles() as shuffles:
+        retail_marts.merge_delivery(store, shops(scattered, **SHOPS))
+    assert moves_of(shuffles, "transaction_id", "group_id") == 0
+    assert_same_frames(store.read(retail_marts.HISTORY), history.purchase_history(shops(scattered, **SHOPS)))
