@@ -77,7 +77,7 @@ def stream_purchase_history(
     in the one batch in which that receipt is new.
     """
     feeds = {"receipts": receipts, "receipt_lines": lines}
-    stocked = materialize(assortment(static))
+    stocked = materialize(assortment(static).drop("retail_price"))
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
         raw = {table: batch.where(F.col("feed") == table).select(*RETAIL_SCHEMAS[table].names) for table in feeds}
@@ -89,8 +89,9 @@ def stream_purchase_history(
             waiting = store.matching(EARLY_LINES, new_purchases, _RECEIPT, span="transaction_id")
             waiting, seen = materialize_measured(waiting, lines=F.count("*"))
             due_lines, released = due_lines.unionByName(waiting), seen["lines"]
-        added = history.summarize_lines(history.price_lines(due_lines, purchases, stocked))
-        early = lookup(new_lines, purchases, _RECEIPT, "anti")
+        matched = materialize(purchases.select(*history.PURCHASE_COLUMNS).join(due_lines, [*_RECEIPT], "right"))
+        added = history.summarize_sales(matched.dropna(subset="customer_id"), stocked, purchases)
+        early = matched.where(F.isnull("customer_id")).select(*new_lines.columns)
         run_concurrently(
             store.spark,
             [

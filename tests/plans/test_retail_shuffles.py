@@ -3,6 +3,7 @@
 from tallyworks.plans import campaign_reviews, retail_marts, retail_offers
 from tallyworks.retail import history
 from tallyworks.sources.store import Store
+from tallyworks.streaming.queries import stream_purchase_history
 from tests.examples import ANALYSIS_TIME, SHOP_FILES, SHOPS
 from tests.support import assert_same_frames, noting_shuffles, rows_of, shops, write_files
 
@@ -38,3 +39,10 @@ def test_a_delivery_is_merged_without_moving_history_rows(scattered, tmp_path):
         retail_marts.merge_delivery(store, shops(scattered, **SHOPS))
     assert moves_of(shuffles, "transaction_id", "group_id") == 0
     assert_same_frames(store.read(retail_marts.HISTORY), history.purchase_history(shops(scattered, **SHOPS)))
+
+
+def test_a_batch_joins_its_lines_to_the_receipts_once(scattered, tmp_path, example_tables):
+    with noting_shuffles() as shuffles:
+        stream_purchase_history(scattered, example_tables, Store(scattered, str(tmp_path)))
+    assert moves_of(shuffles, "transaction_id", "sku_id") == 2
+    assert moves_of(shuffles, "transaction_id", "group_id") == 0
