@@ -188,7 +188,7 @@ def _terms_by_customer(history: DataFrame) -> DataFrame:
     """
     day = F.unix_date("transaction_date")
     if "salt" in history.columns or has_small_input(history) or not reads_one_table(history):
-        return _daily_terms(history).withColumn("day", day)
+        return in_bounded_tasks(_daily_terms(history), "customer_id").withColumn("day", day)
     busy = hot_keys(history, "customer_id", tasks_for(history))
     is_busy = F.col("customer_id").isin([*busy]).eqNullSafe(True)
     terms = union_all([_terms(history.where(~is_busy)), _daily_terms(history.where(is_busy))])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.hot_keys import clustered_lookup, hot_keys
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.sizing import has_small_input, tasks_for
+from tallyworks.operators.sizing import has_small_input, in_bounded_tasks, tasks_for
 from tallyworks.retail.catalog import assortment
 from tallyworks.retail.cleaning import Retail
 
@@ -50,7 +50,7 @@ def in_day_parts(rows: DataFrame) -> DataFrame:
     root of the number of tasks balances the two.
     """
     salts = isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.withColumn("salt", F.pmod(F.xxhash64("transaction_id"), salts)).repartition(*DAY_PART)
+    return in_bounded_tasks(rows.withColumn("salt", F.pmod(F.xxhash64("transaction_id"), salts)), *DAY_PART)
 
 
 def summarize_lines(lines: DataFrame, *carried: str, itemized: bool = False) -> DataFrame:

@@ -1,15 +1,17 @@
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tallyworks.definitions import standalone
+from tallyworks.definitions import definition, standalone
+from tallyworks.operators import sizing
 from tallyworks.retail import groups, history, queries
 from tallyworks.retail.groups import MarginWindow
 from tallyworks.retail.settings import RetailSettings
 from tallyworks.sources.scratch import materialize
 from tests.examples import ANALYSIS_TIME, SHOPS
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, shops
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, shops
 
 DAY = ANALYSIS_TIME.date()
 
@@ -81,3 +83,13 @@ def test_the_view_by_receipts_differs_only_in_its_margin(scattered, awkward_tabl
 def test_other_margin_windows_are_refused(mode, amount):
     with pytest.raises(ValueError, match="margin"):
         MarginWindow(mode, amount)
+
+
+def test_affinity_takes_more_tasks_rather_than_larger_ones(spark, medium_tables, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism + 1
+    size = sizing.input_bytes(queries.group_affinity(spark, medium_tables))
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_TASK", size // tasks + 1)
+    affinity = queries.group_affinity(spark, medium_tables)
+    assert re.findall(r"hashpartitioning\(customer_id.*, (\d+)\)", physical_plan(affinity)) == [str(tasks)] * 2
+    assert_matches_sql(affinity, definition("group_affinity"), medium_tables)
+    assert affinity.rdd.getNumPartitions() == tasks
