@@ -17,7 +17,17 @@ from tallyworks.operators.hot_keys import hot_keys
 from tallyworks.operators.joins import union_all
 from tallyworks.operators.ranking import top_rows
 from tallyworks.operators.sizing import has_small_input, in_bounded_tasks, reads_one_table, tasks_for
-from tallyworks.retail.history import CUSTOMER_GROUP, DAY_PART, RECEIPT_GROUP, in_day_parts, margin
+from tallyworks.retail.cleaning import Retail
+from tallyworks.retail.history import (
+    CUSTOMER_GROUP,
+    DAY_PART,
+    RECEIPT_GROUP,
+    history_in_day_parts,
+    in_day_parts,
+    margin,
+    purchase_history,
+)
+from tallyworks.sources.scratch import materialize
 
 GROUP_COLUMNS = (
     *CUSTOMER_GROUP,
@@ -50,6 +60,11 @@ class MarginWindow:
             raise ValueError(f"margin amount must be a whole number from 0 to {MAX_MARGIN_AMOUNT}")
 
 
+def history_for(retail: Retail, window: MarginWindow) -> DataFrame:
+    """The history as ``group_metrics`` takes it best. A margin by receipts reads it again, so then it is stored."""
+    return materialize(purchase_history(retail)) if window.mode == "receipts" else history_in_day_parts(retail)
+
+
 def group_metrics(history: DataFrame, analysis_day: date, window: MarginWindow = MarginWindow()) -> DataFrame:
     """All the metrics; no rows at all for an empty margin window.
 

@@ -11,8 +11,8 @@ from tallyworks.functions.parsing import matches
 from tallyworks.operators.joins import lookup, union_all
 from tallyworks.retail.catalog import with_group_name
 from tallyworks.retail.cleaning import Retail
-from tallyworks.retail.groups import group_metrics
-from tallyworks.retail.history import CUSTOMER_GROUP, counted_lines, history_in_day_parts
+from tallyworks.retail.groups import group_metrics, history_for
+from tallyworks.retail.history import CUSTOMER_GROUP, counted_lines
 from tallyworks.retail.quality import EMAIL_PATTERN, PHONE_PATTERN
 from tallyworks.retail.settings import RetailSettings
 from tallyworks.sources.scratch import materialize
@@ -25,7 +25,8 @@ _REWARD = ["customer_id", "is_product", "reward_id"]
 
 def campaign_offers(retail: Retail, settings: RetailSettings) -> DataFrame:
     """The campaign's four lists, made from one computation of the group metrics, as one."""
-    groups = materialize(group_metrics(history_in_day_parts(retail), settings.analysis_day, settings.margin))
+    history = history_for(retail, settings.margin)
+    groups = materialize(group_metrics(history, settings.analysis_day, settings.margin))
     return combine_lists(settings.campaign.offer_lists(retail, groups, settings.analysis_time))
 
 

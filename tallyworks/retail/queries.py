@@ -226,4 +226,4 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _group_metrics(retail: Retail, settings: RetailSettings) -> DataFrame:
-    return groups.group_metrics(history.history_in_day_parts(retail), settings.analysis_day, settings.margin)
+    return groups.group_metrics(groups.history_for(retail, settings.margin), settings.analysis_day, settings.margin)

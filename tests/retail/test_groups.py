@@ -11,7 +11,15 @@ from tallyworks.retail.groups import MarginWindow
 from tallyworks.retail.settings import RetailSettings
 from tallyworks.sources.scratch import materialize
 from tests.examples import ANALYSIS_TIME, SHOPS
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, shops
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    noting_shuffles,
+    physical_plan,
+    rows_of,
+    shops,
+    shuffled_columns,
+)
 
 DAY = ANALYSIS_TIME.date()
 
@@ -93,3 +101,9 @@ def test_affinity_takes_more_tasks_rather_than_larger_ones(spark, medium_tables,
     assert re.findall(r"hashpartitioning\(customer_id.*, (\d+)\)", physical_plan(affinity)) == [str(tasks)] * 2
     assert_matches_sql(affinity, definition("group_affinity"), medium_tables)
     assert affinity.rdd.getNumPartitions() == tasks
+
+
+def test_the_view_by_receipts_prices_the_lines_once(scattered, example_tables):
+    with noting_shuffles() as shuffles:
+        shuffles += shuffled_columns(queries.groups_view_by_receipts(scattered, example_tables))
+    assert sum("sku_amount" in columns for columns in shuffles) == 2
